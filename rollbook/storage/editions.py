@@ -1,0 +1,144 @@
+"""What tasks do to write and read the upload folder. Nothing here holds more than one Arrow batch.
+
+Writing takes two steps. Each task first *spools* its sorted range of records to one scratch file and
+reports the *pieces*, the stretches of that file that belong to one upload file. The pieces of a school
+and year are then copied into its files, where they become *sections* that can be read back in parallel.
+Every task attempt writes under names of its own, so retries and speculative attempts do no harm.
+"""
+
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping, Set
+from dataclasses import dataclass
+from itertools import chain, groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext, cloudpickle
+
+from rollbook.storage.files import Location, unique_name
+
+# Tasks carry this module with them, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LINE_ENDING = "\r\n"
+RECEIPT = "receipt.json"
+
+_SCHOOL_YEAR = {"school_number": pa.int64(), "school_year": pa.int32()}
+_FILE = {**_SCHOOL_YEAR, "file_name": pa.string()}
+_BYTES = {"offset": pa.int64(), "length": pa.int64()}
+_NUMBERS = pa.map_(pa.string(), pa.int64())
+
+PIECES = pa.schema({**_FILE, **_BYTES, "row_count": pa.int64(), "spool": pa.string()})
+SECTIONS = pa.schema({**_FILE, **_BYTES, "first_line_no": pa.int64(), "edition": pa.string()})
+SECTION_TEXTS = pa.schema({**_FILE, "first_line_no": pa.int64(), "text": pa.string()})
+RECEIPTS = pa.schema({**_SCHOOL_YEAR, "folder": pa.string(), "sources": _NUMBERS, "row_counts": _NUMBERS})
+
+# A section's text can be as large as an Arrow batch of records, so results go back a few at a time.
+_RESULTS_PER_BATCH = 64
+
+Batches = Iterator[pa.RecordBatch]
+RowTask = Callable[[Iterator[dict]], Iterator[dict]]
+
+
+def run_on_rows(task: RowTask, schema: pa.Schema, batches: Batches) -> Batches:
+    """Run a task that takes and yields rows as dictionaries under ``mapInArrow``."""
+    results = task(row for batch in batches for row in batch.to_pylist())
+    while rows := list(islice(results, _RESULTS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+@dataclass(frozen=True)
+class Editions:
+    """The editions of one kind of upload files."""
+
+    root: Location
+    kind: str
+
+    def folder_of(self, row: dict) -> Location:
+        """The folder that holds all editions of a row's school and year."""
+        return self.root / row["school_number"] / row["school_year"] / self.kind
+
+    def read_receipts(self, school_years: Iterator[dict]) -> Iterator[dict]:
+        """The receipt of the newest finished edition of each school and year."""
+        for school_year in school_years:
+            folder = self.folder_of(school_year)
+            for edition in (folder / name for name in reversed(folder.names())):
+                if (edition / RECEIPT).exists():
+                    yield {**school_year, "folder": edition.uri, **(edition / RECEIPT).read_json()}
+                    break
+
+    def read_sections(self, sections: Iterator[dict]) -> Iterator[dict]:
+        """The text of each section."""
+        for section in sections:
+            path = self.folder_of(section) / section["edition"] / section["file_name"]
+            yield {**section, "text": _read_range(path, section).decode()}
+
+
+@dataclass(frozen=True)
+class EditionWriter:
+    """Writes one run's editions. ``stamp`` is the time of the run, by which editions are ordered."""
+
+    editions: Editions
+    spools: Location
+    stamp: str
+    headers: Mapping[str, str]
+    optional: Set[str]
+
+    def spool(self, records: Batches) -> Batches:
+        """Write sorted records to a scratch file and yield its pieces. Spools sort by name as ranges do."""
+        name = f"{TaskContext.get().partitionId():010d}-{unique_name()}"
+        with (self.spools / name).create() as target:
+            for batch in records:
+                lines = pc.binary_join_element_wise(batch["line"].cast(pa.string()), LINE_ENDING, "")
+                lengths = pc.binary_length(lines).cast(pa.int64())
+                offsets = pc.subtract(pc.cumulative_sum(lengths, start=target.tell()), lengths)
+                target.write(pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "")[0].as_buffer())
+
+                placed = pa.table({**{key: batch[key] for key in _FILE}, "offset": offsets, "length": lengths})
+                pieces = placed.group_by(list(_FILE), use_threads=False).aggregate(
+                    [("offset", "min"), ("length", "sum"), ("length", "count")]
+                )
+                pieces = pieces.append_column("spool", pa.repeat(name, len(pieces)))
+                yield from pieces.rename_columns(PIECES.names).cast(PIECES).to_batches()
+
+    def assemble(self, work: Iterator[dict]) -> Iterator[dict]:
+        """Write editions and yield their sections.
+
+        ``work`` holds, for one school and year after another, a row that asks for the edition and then
+        the pieces of its files in order.
+        """
+        for _, rows in groupby(work, itemgetter(*_SCHOOL_YEAR)):
+            request = next(rows)
+            if request["file_name"] is not None:
+                raise ValueError(f"Records for a school and year that is not being published: {request}")
+            yield from self._write_edition(request, rows)
+
+    def _write_edition(self, request: dict, pieces: Iterator[dict]) -> Iterator[dict]:
+        edition = f"{self.stamp}-{unique_name()}"
+        folder = self.editions.folder_of(request) / edition
+        folder.make_folder()
+
+        row_counts = {}
+        with_records = groupby(pieces, itemgetter("file_name"))
+        header_only = ((name, ()) for name in self.headers if name not in {*row_counts, *self.optional})
+        for name, file_pieces in chain(with_records, header_only):
+            with (folder / name).create() as target:
+                line_no = 0
+                for content, line_count in self._contents(name, file_pieces):
+                    section = {"offset": target.tell(), "length": len(content), "first_line_no": line_no}
+                    yield {**request, **section, "file_name": name, "edition": edition}
+                    target.write(content)
+                    line_no += line_count
+            row_counts[name] = line_no - 1
+        (folder / RECEIPT).write_json({"sources": dict(request.get("sources", ())), "row_counts": row_counts})
+
+    def _contents(self, file_name: str, pieces: Iterable[dict]) -> Iterator[tuple[bytes, int]]:
+        yield (self.headers[file_name] + LINE_ENDING).encode(), 1
+        for piece in pieces:
+            yield _read_range(self.spools / piece["spool"], piece), piece["row_count"]
+
+
+def _read_range(file: Location, part: dict) -> bytes:
+    with file.open() as source:
+        return source.read_at(part["length"], part["offset"])
