@@ -1,0 +1,12 @@
+"""The dates of the 2025 reporting cycle. Dated jobs use them unless given others, so reruns agree."""
+
+from datetime import UTC, date, datetime
+
+# Files received before this instant make up the first upload of semester 2.
+FIRST_UPLOAD = datetime(2025, 8, 15, tzinfo=UTC)
+
+# Enrolments are counted as they stand at this instant.
+CENSUS = datetime(2025, 8, 31, tzinfo=UTC)
+
+# The day on which the year's final export is run.
+FINAL_EXPORT = date(2025, 10, 1)
