@@ -59,7 +59,6 @@ def renumbered_classes(saves: DataFrame) -> DataFrame:
     )
     class_key = [*SUBJECT, "school_class_code"]
     numbers = numbers.where(F.col("stage").isNotNull()).select("file_id", *class_key, "class_number")
-    numbers = materialize(numbers, "numbers")
 
     def numbers_of(save: str) -> DataFrame:
         return numbers.withColumnsRenamed({name: f"{save}_{name}" for name in ("file_id", "class_number")})

@@ -10,30 +10,37 @@ Group columns must not be null.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-# Positions are unique within a table, so a block spans at most 2**16 of its rows.
-POSITION_BLOCK_BITS = 16
+from rollbook.storage.scratch import materialize
 
 
-def position_block(position: str) -> Column:
-    """The block of a source position."""
-    return F.shiftright(position, POSITION_BLOCK_BITS)
+def position_block(position: str, bits: int = 16) -> Column:
+    """The block of a source position. Positions are unique, so a block spans at most ``2**bits`` records."""
+    return F.shiftright(position, bits)
 
 
 def with_dense_rank(
     rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:
-    """Number the distinct values of ``order`` in each group from 1, without gaps."""
-    in_block = Window.partitionBy(*group, "_block").orderBy(*order)
-    ranked = rows.withColumn("_block", block).withColumn(name, F.dense_rank().over(in_block))
-    block_sizes = ranked.groupBy(*group, "_block").agg(F.max(name).alias("_summary"))
-    return (
-        _with_earlier_blocks(ranked, block_sizes, group, F.sum)
-        .withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0)))
-        .select(*rows.columns, name)
-    )
+    """Number the distinct values of ``order`` in each group from 1, without gaps. Reads ``rows`` twice."""
+    return _continue_ranks(_rank_in_blocks(rows, name, group, order, block), name, group)
+
+
+def stored_dense_rank(
+    rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str], block: Column
+) -> DataFrame:
+    """``with_dense_rank`` for rows that are costly to compute: reads them once and materializes the result.
+
+    If all rows turn out to lie in the same block, their ranks are final and the second pass is skipped.
+    """
+    blocks = Observation()
+    ranked = _rank_in_blocks(rows, name, group, order, block)
+    ranked = materialize(ranked.observe(blocks, (F.min("_block") < F.max("_block")).alias("several")), name)
+    if not blocks.get["several"]:
+        return ranked.drop("_block")
+    return materialize(_continue_ranks(ranked, name, group), name)
 
 
 def with_previous(
@@ -50,6 +57,23 @@ def with_previous(
     )
 
 
+def _rank_in_blocks(
+    rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str], block: Column
+) -> DataFrame:
+    in_block = Window.partitionBy(*group, "_block").orderBy(*order)
+    return rows.withColumn("_block", block).withColumn(name, F.dense_rank().over(in_block).cast("long"))
+
+
+def _continue_ranks(ranked: DataFrame, name: str, group: Sequence[str]) -> DataFrame:
+    """Let the ranks of each block carry on from those of the blocks before it."""
+    block_sizes = ranked.groupBy(*group, "_block").agg(F.max(name).alias("_summary"))
+    return (
+        _with_earlier_blocks(ranked, block_sizes, group, F.sum)
+        .withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0)))
+        .select(*ranked.drop("_block").columns)
+    )
+
+
 def _with_earlier_blocks(
     rows: DataFrame, summaries: DataFrame, group: Sequence[str], combine: Callable[[str], Column]
 ) -> DataFrame:

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from rollbook.functions.codes import has_swd_marker, stage_number, subject_parts
 from rollbook.keys import SUBJECT
 from rollbook.operators.joins import splittable_join
-from rollbook.operators.ordered import position_block, with_dense_rank
+from rollbook.operators.ordered import position_block, stored_dense_rank
 from rollbook.plans.assignments import assignments, listed_assignments
 from rollbook.plans.lessons import lesson_entries
 from rollbook.sources.tables import Timetable
-from rollbook.storage.scratch import materialize
 
 
 class Cohort(Enum):
@@ -73,7 +72,7 @@ def offerings(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataF
 def numbered_offerings(
     timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM, lessons: DataFrame | None = None
 ) -> DataFrame:
-    """The offerings that have a student, each with its ``class_number``.
+    """The offerings that have a student, each with its ``class_number``, computed once and stored.
 
     The class codes of one term, cohort and subject are numbered from 1 in the order in which ``lessons``
     (by default the timetable's own) first mention them. A class whose stage is not a digit has number 0.
@@ -81,12 +80,12 @@ def numbered_offerings(
     term = timetable.term
     mentions = _first_mentions(lesson_entries(timetable.students) if lessons is None else lessons, term)
     attended = splittable_join(offerings(timetable, cohort), mentions, [*term, "class_code"])
-    ranked = with_dense_rank(
-        materialize(attended, "offerings"),
+    ranked = stored_dense_rank(
+        attended,
         "rank",
         group=[*term, "swd", *SUBJECT],
         order=["first_mention"],
-        block=position_block("first_student_pos"),
+        block=position_block("first_student_pos", bits=20),
     )
     number = F.when(stage_number(F.col("stage")).isNotNull(), F.col("rank").cast("int")).otherwise(0)
     return ranked.withColumn("class_number", number).drop("rank", "first_mention", "first_student_pos")

@@ -5,8 +5,8 @@ is not atomic. So each write adds a folder of Parquet files and then a numbered
 folders in use. For every key, a reader takes the rows of the newest folder that mentions it::
 
     enrolments/_receipts/00000002.json
-    enrolments/00000001-<id>/school_year=2025/school_block=1/part-....parquet
-    enrolments/00000002-<id>/school_year=2025/school_block=1/part-....parquet
+    enrolments/00000001-<id>/school_year=2025/school_block=0/part-....parquet
+    enrolments/00000002-<id>/school_year=2025/school_block=0/part-....parquet
 
 A table has one writer at a time.
 """
@@ -23,10 +23,10 @@ from rollbook.operators.joins import splittable_join
 from rollbook.storage.files import locate, unique_name
 
 # Schools with neighbouring numbers share a partition, which keeps files large and reads selective.
-SCHOOLS_PER_BLOCK = 10_000
+SCHOOLS_PER_BLOCK = 100_000
 
 # Tasks that share the writing of one partition. Spark adds more for a partition that is oversized.
-WRITERS_PER_PARTITION = 4
+WRITERS_PER_PARTITION = 16
 
 # A table that has reached this many folders is rewritten as one by its next write.
 MAX_FOLDERS = 16
