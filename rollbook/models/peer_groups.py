@@ -19,7 +19,8 @@ def peer_groups(timetable: Timetable, groups: int = 4) -> DataFrame:
 
     A school's mix is each subject's share of its students over all years, so its size does not matter.
     """
-    counts = materialize(subject_takers(timetable).groupBy("school_number", "sace_code").count(), "counts")
+    takers = subject_takers(timetable, subject=["sace_code"])
+    counts = materialize(takers.groupBy("school_number", "sace_code").count(), "counts")
     subjects = _subjects(counts)
     index = F.array_position(F.from_json(F.lit(json.dumps(subjects)), "array<string>"), F.col("sace_code")) - 1
     per_school = counts.groupBy("school_number").agg(

@@ -1,5 +1,7 @@
 """Enrolments: which student takes which accredited class."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,10 +87,10 @@ def certificate_lessons(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM
     return splittable_join(lesson_entries(timetable.students), classes, [*TERM, "class_code"])
 
 
-def subject_takers(timetable: Timetable) -> DataFrame:
-    """Each mainstream Stage 1 or 2 subject of each student with a code, once per school and year."""
+def subject_takers(timetable: Timetable, subject: Sequence[str] = ("stage", "sace_code")) -> DataFrame:
+    """Each mainstream Stage 1 or 2 ``subject`` of each student with a code, once per school and year."""
     lessons = certificate_lessons(timetable).where(F.col("student_code").isNotNull())
-    return lessons.select(*SCHOOL_YEAR, "student_code", "stage", "sace_code").distinct()
+    return lessons.select(*SCHOOL_YEAR, "student_code", *subject).distinct()
 
 
 def registered_lessons(timetable: Timetable) -> DataFrame:

@@ -50,11 +50,13 @@ def offerings(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataF
     more for each further staff code that a teacher is listed under.
     """
     term = timetable.term
-    staff = timetable.teachers.select(*term, "teacher_id", "staff_code").distinct()
+    staff = timetable.teachers.groupBy(*term, "teacher_id").agg(
+        F.count_distinct(F.struct("staff_code")).alias("copies")
+    )
     staffing = (
         splittable_join(assignments(timetable.slots, term), staff, [*term, "teacher_id"])
         .groupBy(*term, "class_name_id")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.sum("copies").alias("copies"))
     )
     classes = (
         _accredited(timetable, cohort)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.keys import SCHOOL_YEAR, SEMESTERS, TERM
@@ -49,6 +49,10 @@ class Timetable:
         """The four tables, in the order of ``RECORD_TABLES``."""
         return self.teachers, self.class_names, self.slots, self.students
 
+    def where(self, condition: Column | str) -> "Timetable":
+        """The records of some schools, years or semesters. The condition reaches the scan of every table."""
+        return Timetable(*(table.where(condition) for table in self.tables()), self.term)
+
     def school_years(self) -> DataFrame:
         """Every school and year that has a record of any kind."""
         return reduce(DataFrame.union, (table.select(*SCHOOL_YEAR) for table in self.tables())).distinct()

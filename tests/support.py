@@ -69,6 +69,12 @@ def assert_matches_sql(actual, data_dir, statement):
     assert list(found - wanted)[:5] == list(wanted - found)[:5] == []
 
 
+def snapshot(folder):
+    """Every file under a folder, with its content and the time it was last written."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in files}
+
+
 def _hashable(value):
     if isinstance(value, dict):
         value = list(value.values())
