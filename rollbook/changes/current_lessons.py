@@ -11,6 +11,7 @@ from rollbook.changes.events import (
     deciding_changes,
     is_add,
 )
+from rollbook.concurrency import concurrently
 from rollbook.keys import LESSON
 from rollbook.plans.lessons import named_lessons
 from rollbook.storage.keyed_table import KeyedTable
@@ -27,6 +28,7 @@ class CurrentLessons:
     def __init__(self, spark: SparkSession, output_dir: str):
         schema = f"""{LESSON_SCHEMA}, held boolean, in_opening_list boolean,
             last_change_id bigint, last_changed_at timestamp"""
+        self.spark = spark
         self.table = KeyedTable(spark, f"{output_dir}/current_lessons", schema, key=LESSON)
         self.quarantine = change_log(spark, f"{output_dir}/uncounted_changes", "problem string")
 
@@ -40,9 +42,12 @@ class CurrentLessons:
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch, and quarantine those of its changes that do not count."""
         uncounted = changes.withColumn("problem", change_problem()).where(F.col("problem").isNotNull())
-        self.quarantine.replace(uncounted.distinct())
-        with scratch_scope(changes.sparkSession):
-            self.table.replace(self.updates(changes))
+        with scratch_scope(self.spark):
+            concurrently(
+                self.spark,
+                lambda: self.quarantine.replace(uncounted.distinct()),
+                lambda: self.table.replace(self.updates(changes)),
+            )
 
     def updates(self, changes: DataFrame) -> DataFrame:
         """The new rows of the lessons that a batch has a newer change for, and whether each ``was_held``."""

@@ -1,10 +1,11 @@
 """Loading documents into the four record tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.concurrency import concurrently
 from rollbook.keys import TERM
 from rollbook.sources.documents import extract_records
 from rollbook.sources.tables import RECORD_TABLES, SCHEMAS, Timetable
@@ -19,8 +20,9 @@ class RecordStore:
 
     def load(self, documents: DataFrame) -> None:
         """Replace the records of the documents' terms, also where an array has become empty."""
-        for table, records in zip(self._tables, extract_records(documents).tables(), strict=True):
-            table.replace(records, keys=documents)
+        loads = zip(self._tables, extract_records(documents).tables(), strict=True)
+        steps = (partial(table.replace, records, keys=documents) for table, records in loads)
+        concurrently(documents.sparkSession, *steps)
 
     def read(self, school_number: int | None = None, school_year: int | None = None) -> Timetable:
         """The stored records, ready for any job that takes a ``Timetable``."""

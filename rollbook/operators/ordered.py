@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rollbook.storage.scratch import materialize
 
 
-def position_block(position: str, bits: int = 16) -> Column:
+def position_block(position: Column | str, bits: int = 16) -> Column:
     """The block of a source position. Positions are unique, so a block spans at most ``2**bits`` records."""
     return F.shiftright(position, bits)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.concurrency import concurrently
 from rollbook.functions.codes import subject_parts
 from rollbook.functions.results_due import class_results_due
 from rollbook.keys import SCHOOL_YEAR, TERM
@@ -13,6 +14,7 @@ from rollbook.plans.layouts import CLASSES
 from rollbook.plans.offerings import Cohort, numbered_offerings
 from rollbook.plans.teachers import ROSTER_ORDER, with_teacher_code
 from rollbook.sources.tables import Timetable
+from rollbook.storage.scratch import materialize
 
 # Classes are listed by semester, then by their teacher's place on the roster, then by first slot.
 CLASS_ORDER = ("semester", "roster_semester", "teacher_pos", "first_slot_pos")
@@ -63,15 +65,24 @@ def class_number_lookup(numbered: DataFrame) -> DataFrame:
     return lookup.withColumnsRenamed({"class_code": "school_class_code", "semester": "first_semester"})
 
 
-def class_rows(timetable: Timetable, numbered: DataFrame | None = None) -> DataFrame:
-    """The mainstream class upload rows, with the numbers of the ``numbered`` offerings.
+def class_rows(timetable: Timetable) -> DataFrame:
+    """The mainstream class upload rows, with the class numbers that the enrolments use.
 
     Numbers restart each semester but are looked up for the whole year. A class has a row for each number
     its code has had, or one row without a number if nobody takes it.
     """
-    numbers = class_number_lookup(numbered_offerings(timetable) if numbered is None else numbered)
-    rows = splittable_join(year_classes(timetable), numbers, [*SCHOOL_YEAR, "school_class_code"], "left")
-    return CLASSES.arrange(rows, order=[*CLASS_ORDER, "first_semester", "class_pos"])
+    return class_rows_and_offerings(timetable)[0]
+
+
+def class_rows_and_offerings(timetable: Timetable) -> tuple[DataFrame, DataFrame]:
+    """The class rows and the numbered offerings behind them, for jobs that build the enrolments as well."""
+    numbered, classes = concurrently(
+        timetable.teachers.sparkSession,
+        lambda: numbered_offerings(timetable),
+        lambda: materialize(year_classes(timetable), "classes"),
+    )
+    rows = splittable_join(classes, class_number_lookup(numbered), [*SCHOOL_YEAR, "school_class_code"], "left")
+    return CLASSES.arrange(rows, order=[*CLASS_ORDER, "first_semester", "class_pos"]), numbered
 
 
 def swd_class_rows(timetable: Timetable) -> DataFrame:

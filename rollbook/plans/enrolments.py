@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import (
@@ -20,9 +20,9 @@ from rollbook.plans.offerings import Cohort, numbered_offerings, taught_classes
 from rollbook.sources.tables import Timetable
 
 
-def seats(lessons: DataFrame, offerings: DataFrame) -> DataFrame:
-    """Lessons with their offerings. Each row stands for ``copies`` identical enrolment rows."""
-    return splittable_join(lessons, offerings, [*TERM, "class_code"])
+def join_classes(lessons: DataFrame, classes: DataFrame) -> DataFrame:
+    """Join lessons to the classes that have their code in the same term."""
+    return splittable_join(lessons, classes, [*TERM, "class_code"])
 
 
 def enrolment_rows(lessons: DataFrame, numbered: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def enrolment_rows(lessons: DataFrame, numbered: DataFrame) -> DataFrame:
     then by the student's own list, then by the class list.
     """
     school = F.col("school_number")
-    rows = seats(lessons, numbered).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = join_classes(lessons, numbered).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
     return ENROLMENTS.arrange(
         rows.withColumns(
             {
@@ -54,19 +54,21 @@ def enrolments(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> Data
     return enrolment_rows(distinct_lessons(timetable.students), numbered_offerings(timetable, cohort))
 
 
+def enrolment_row_count() -> Column:
+    """The aggregate ``enrolment_rows``, from seat counts joined to offerings, without building those rows."""
+    return F.sum(F.col("seat_count") * F.col("copies")).alias("enrolment_rows")
+
+
 def class_rolls(offerings: DataFrame, students: DataFrame, *details: str) -> DataFrame:
     """The ``student_count`` and ``enrolment_rows`` of each class code and subject that has enrolments.
 
     ``details`` are further columns of the offerings to keep. ``stage`` becomes an integer.
     """
     return (
-        seats(roll_counts(students), offerings)
+        join_classes(roll_counts(students), offerings)
         .withColumns({"stage": stage_number(F.col("stage")), "school_class_code": F.col("class_code")})
         .groupBy(*TERM, *SUBJECT, "school_class_code", *details)
-        .agg(
-            F.max("student_count").alias("student_count"),
-            F.sum(F.col("seat_count") * F.col("copies")).alias("enrolment_rows"),
-        )
+        .agg(F.max("student_count").alias("student_count"), enrolment_row_count())
     )
 
 
@@ -83,8 +85,7 @@ def certificate_lessons(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM
     Reports that count distinct students start here, since they need neither class numbers nor a row per
     teacher.
     """
-    classes = certificate_classes(timetable, cohort)
-    return splittable_join(lesson_entries(timetable.students), classes, [*TERM, "class_code"])
+    return join_classes(lesson_entries(timetable.students), certificate_classes(timetable, cohort))
 
 
 def subject_takers(timetable: Timetable, subject: Sequence[str] = ("stage", "sace_code")) -> DataFrame:

@@ -1,12 +1,10 @@
 """Students' lesson lists as rows. ``(student_pos, lesson_no)`` is a lesson's place in the source."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import registration_number
-from rollbook.keys import TERM
+from rollbook.keys import LESSON, TERM
 from rollbook.operators.groups import first_per_key
 from rollbook.operators.joins import splittable_join
 
@@ -28,45 +26,55 @@ def student_lesson_rows(students: DataFrame) -> DataFrame:
     )
 
 
-def distinct_lessons(
-    students: DataFrame, student: Sequence[str] = (*TERM, "student_code", "bos_code")
-) -> DataFrame:
-    """Each class code of each ``student`` once, at its first place. Null student columns equal each other.
+def distinct_lessons(students: DataFrame) -> DataFrame:
+    """One row per *seat*, at its first place.
 
-    Lessons outnumber students several times over and nearly every student is listed once, so most repeats
-    can be removed inside the student's own list. Only students who are listed again have their lessons
-    shuffled. They are found by a hash, and a collision merely sends one more student the longer way.
+    A seat is a distinct student code, registration number and class code in a term. The first two may be null.
     """
-    listings = students.select(*student, "student_pos", "lessons", F.xxhash64(*student).alias("_student"))
-    relisted = listings.groupBy("_student").count().where(F.col("count") > 1).select("_student")
+    listed_once, listed_again = _split_by_listings(students)
+    merged = first_per_key(listed_again, [*LESSON, "bos_code"], ["student_pos", "lesson_no"])
+    return listed_once.unionByName(merged)
 
-    def lessons_of(how: str) -> DataFrame:
-        chosen = splittable_join(listings, relisted, ["_student"], how).drop("_student")
-        entries = _unnest(chosen, F.posexplode(F.array_distinct("lessons.class_code")))
-        return entries.where(F.col("class_code").isNotNull())
 
-    merged = first_per_key(lessons_of("semi"), [*student, "class_code"], ["student_pos", "lesson_no"])
-    return lessons_of("anti").unionByName(merged)
+def seat_counts(students: DataFrame) -> DataFrame:
+    """One row per term, student code and class code, with its ``seat_count``. Null counts as a student code."""
+    listed_once, listed_again = _split_by_listings(students)
+    merged = listed_again.groupBy(*LESSON).agg(F.count_distinct(F.struct("bos_code")).alias("seat_count"))
+    return listed_once.select(*LESSON, F.lit(1).alias("seat_count")).unionByName(merged)
 
 
 def named_lessons(students: DataFrame) -> DataFrame:
     """The distinct pairs of a non-null student code and class code in each term."""
-    named = students.where(F.col("student_code").isNotNull())
-    return distinct_lessons(named, (*TERM, "student_code")).drop("student_pos", "lesson_no")
+    return seat_counts(students.where(F.col("student_code").isNotNull())).select(*LESSON)
 
 
 def roll_counts(students: DataFrame) -> DataFrame:
-    """Per term and class code, the distinct non-null student codes and the ``seat_count``.
-
-    A seat is a distinct student code and registration number, either of which may be null.
-    """
+    """Per term and class code, the number of distinct non-null student codes and of seats."""
     return (
-        distinct_lessons(students)
+        seat_counts(students)
         .groupBy(*TERM, "class_code")
-        .agg(F.count_distinct("student_code").alias("student_count"), F.count("*").alias("seat_count"))
+        .agg(F.count("student_code").alias("student_count"), F.sum("seat_count").alias("seat_count"))
     )
 
 
+def _split_by_listings(students: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each list's distinct class codes: those of students whom their term lists once, and those of the rest.
+
+    Lessons outnumber students several times over, and nearly every student is listed once. Those lessons are
+    distinct as they stand, which saves shuffling them. Students are compared by a hash, and a collision
+    merely sends one more of them the longer way.
+    """
+    listings = students.withColumn("_student", F.xxhash64(*TERM, "student_code"))
+    repeated = listings.groupBy("_student").count().where(F.col("count") > 1)
+
+    def lessons_of(how: str) -> DataFrame:
+        chosen = splittable_join(listings, repeated, ["_student"], how).drop("_student")
+        entries = _unnest(chosen, F.posexplode(F.array_distinct("lessons.class_code")))
+        return entries.where(F.col("class_code").isNotNull())
+
+    return lessons_of("anti"), lessons_of("semi")
+
+
 def _unnest(students: DataFrame, generator: Column) -> DataFrame:
     carried = (name for name in students.columns if name != "lessons")
     entries = students.select(*carried, generator.alias("lesson_no", "class_code"))

@@ -1,12 +1,14 @@
 """Which upload file each teacher, class and enrolment row goes to."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import csv_record
 from rollbook.keys import SCHOOL_YEAR
+from rollbook.operators.ordered import position_block
 from rollbook.plans.layouts import CLASSES, ENROLMENTS, TEACHERS, Layout
 from rollbook.storage.upload_folder import CsvFiles
 
@@ -51,7 +53,9 @@ def class_files(classes: DataFrame, prefix: str = "") -> CsvFiles:
 
 def enrolment_files(enrolments: DataFrame, prefix: str = "") -> CsvFiles:
     """The three enrolment files. Stage 2 is enrolled once for the year, from semester 1."""
-    return _routed_files(enrolments, ENROLMENTS, ENROLMENT_FILES, prefix)
+    student_pos = F.col("source_order")[0]
+    files = _routed_files(enrolments, ENROLMENTS, ENROLMENT_FILES, prefix)
+    return replace(files, block=position_block(student_pos, bits=12))
 
 
 def duplicate_report(duplicates: DataFrame) -> CsvFiles:

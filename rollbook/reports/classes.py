@@ -7,7 +7,7 @@ from rollbook.functions.codes import is_certificate_stage, stage_number
 from rollbook.keys import SCHOOL_YEAR, SUBJECT, TERM
 from rollbook.operators.joins import splittable_join
 from rollbook.operators.overlap import best_overlaps
-from rollbook.plans.enrolments import certificate_classes, class_rolls, seats
+from rollbook.plans.enrolments import certificate_classes, class_rolls, join_classes
 from rollbook.plans.lessons import named_lessons
 from rollbook.plans.offerings import Cohort, numbered_offerings
 from rollbook.sources.tables import Timetable
@@ -29,7 +29,7 @@ def class_size_quantiles(timetable: Timetable, rank_error: float = 0.001) -> Dat
     sizes = named_lessons(timetable.students).groupBy(*TERM, "class_code").agg(F.count("*").alias("size"))
     quantiles = F.percentile_approx("size", list(SIZE_QUANTILES.values()), round(1 / rank_error))
     return (
-        seats(sizes, certificate_classes(timetable))
+        join_classes(sizes, certificate_classes(timetable))
         .groupBy("school_year", "stage", "sace_code")
         .agg(
             F.count("*").alias("class_count"),
@@ -49,7 +49,7 @@ def successors(timetable: Timetable) -> DataFrame:
         .distinct(),
         "classes",
     )
-    rolls = materialize(seats(named_lessons(timetable.students), classes), "rolls")
+    rolls = materialize(join_classes(named_lessons(timetable.students), classes), "rolls")
 
     def rolls_of(semester: int) -> DataFrame:
         return rolls.where(F.col("semester") == semester).select(

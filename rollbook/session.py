@@ -10,6 +10,8 @@ SETTINGS = {
     # Hot join keys are split at run time; see rollbook.operators.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where every partition of a join's small side turns out to be below this size, lessons need no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # No delivery is ever too late, so streams remember every id. That state belongs on disk, not the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

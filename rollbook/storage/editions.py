@@ -1,6 +1,6 @@
 """What tasks do to write and read the upload folder. Nothing here holds more than one Arrow batch.
 
-Writing takes two steps. Each task first *spools* its sorted range of records to one scratch file and
+Writing takes two steps. Each task first *spools* its sorted records to one scratch file and
 reports the *pieces*, the stretches of that file that belong to one upload file. The pieces of a school
 and year are then copied into its files, where they become *sections* that can be read back in parallel.
 Every task attempt writes under names of its own, so retries and speculative attempts do no harm.
@@ -26,10 +26,11 @@ RECEIPT = "receipt.json"
 
 _SCHOOL_YEAR = {"school_number": pa.int64(), "school_year": pa.int32()}
 _FILE = {**_SCHOOL_YEAR, "file_name": pa.string()}
+_BLOCK = {**_FILE, "block": pa.int64()}
 _BYTES = {"offset": pa.int64(), "length": pa.int64()}
 _NUMBERS = pa.map_(pa.string(), pa.int64())
 
-PIECES = pa.schema({**_FILE, **_BYTES, "row_count": pa.int64(), "spool": pa.string()})
+PIECES = pa.schema({**_BLOCK, **_BYTES, "row_count": pa.int64(), "spool": pa.string()})
 SECTIONS = pa.schema({**_FILE, **_BYTES, "first_line_no": pa.int64(), "edition": pa.string()})
 SECTION_TEXTS = pa.schema({**_FILE, "first_line_no": pa.int64(), "text": pa.string()})
 RECEIPTS = pa.schema({**_SCHOOL_YEAR, "folder": pa.string(), "sources": _NUMBERS, "row_counts": _NUMBERS})
@@ -91,16 +92,9 @@ class EditionWriter:
         with (self.spools / name).create() as target:
             for batch in records:
                 lines = pc.binary_join_element_wise(batch["line"].cast(pa.string()), LINE_ENDING, "")
-                lengths = pc.binary_length(lines).cast(pa.int64())
-                offsets = pc.subtract(pc.cumulative_sum(lengths, start=target.tell()), lengths)
-                target.write(pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "")[0].as_buffer())
-
-                placed = pa.table({**{key: batch[key] for key in _FILE}, "offset": offsets, "length": lengths})
-                pieces = placed.group_by(list(_FILE), use_threads=False).aggregate(
-                    [("offset", "min"), ("length", "sum"), ("length", "count")]
-                )
-                pieces = pieces.append_column("spool", pa.repeat(name, len(pieces)))
-                yield from pieces.rename_columns(PIECES.names).cast(PIECES).to_batches()
+                yield from _pieces(batch, pc.binary_length(lines), name, target.tell()).to_batches()
+                all_lines = pa.ListArray.from_arrays([0, len(lines)], lines)
+                target.write(pc.binary_join(all_lines, "")[0].as_buffer())
 
     def assemble(self, work: Iterator[dict]) -> Iterator[dict]:
         """Write editions and yield their sections.
@@ -139,6 +133,18 @@ class EditionWriter:
             yield _read_range(self.spools / piece["spool"], piece), piece["row_count"]
 
 
+def _pieces(records: pa.RecordBatch, lengths: pa.Array, spool: str, start: int) -> pa.Table:
+    """Where each block's records lie in a spool, if they are written to it in order from ``start``."""
+    lengths = lengths.cast(pa.int64())
+    offsets = pc.subtract(pc.cumulative_sum(lengths, start=start), lengths)
+    placed = pa.table({**{key: records[key] for key in _BLOCK}, "offset": offsets, "length": lengths})
+    pieces = placed.group_by(list(_BLOCK), use_threads=False).aggregate(
+        [("offset", "min"), ("length", "sum"), ("length", "count")]
+    )
+    pieces = pieces.append_column("spool", pa.repeat(spool, len(pieces)))
+    return pieces.rename_columns(PIECES.names).cast(PIECES)
+
+
 def _read_range(file: Location, part: dict) -> bytes:
     with file.open() as source:
         return source.read_at(part["length"], part["offset"])

@@ -91,12 +91,12 @@ class TestUploadFolder:
 
     @pytest.fixture
     def file(self, spark):
-        def of_school_one(name, lines, optional=False):
+        def of_school_one(name, lines, **options):
             rows = [(1, 2025, name, [number], line) for number, line in enumerate(lines)]
             schema = """school_number bigint, school_year int,
                 file_name string, source_order array<bigint>, line string"""
             records = spark.createDataFrame(random.Random(5).sample(rows, len(rows)), schema)
-            return CsvFiles([name], "H1,H2", records, optional)
+            return CsvFiles([name], "H1,H2", records, **options)
 
         return of_school_one
 
@@ -108,7 +108,8 @@ class TestUploadFolder:
             for path in Path(row.folder.removeprefix("file:")).glob("*.csv")
         }
 
-    def test_a_large_file_is_written_by_many_tasks_and_stays_in_order(self, uploads, years, file, settings):
+    @pytest.mark.parametrize("block", [None, "source_order[0] div 64"], ids=["in ranges", "in blocks"])
+    def test_many_tasks_write_a_large_file_in_order(self, uploads, years, file, settings, block):
         settings(
             {
                 "spark.sql.shuffle.partitions": "12",
@@ -117,7 +118,7 @@ class TestUploadFolder:
             }
         )
         lines = [f'{number},"é𠮷 ""x""\r\ny"' if number % 7 else f"{number}," for number in range(1000)]
-        sections = uploads.publish(years, [file("big.csv", lines)])
+        sections = uploads.publish(years, [file("big.csv", lines, block=block and F.expr(block))])
 
         whole = "".join(f"{line}\r\n" for line in ["H1,H2", *lines])
         assert self.contents(uploads, years) == {(1, "big.csv"): whole, (2, "big.csv"): "H1,H2\r\n"}
