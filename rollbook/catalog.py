@@ -37,7 +37,7 @@ def sql_statements() -> dict[str, str]:
     }
 
 
-def reference_sql(name: str) -> str:
+def defining_sql(name: str) -> str:
     """One DuckDB query over the input tables that gives the same rows as the job of that name.
 
     The SQL spells the rules out step by step with no regard for scale, and the tests hold the jobs to it.

@@ -56,7 +56,7 @@ def amended_lessons(students: DataFrame, changes: DataFrame) -> DataFrame:
         "queue_no",
         group=_STUDENT,
         order=CHANGE_ORDER,
-        block=period_number(F.col("changed_at"), timedelta(hours=1)),
+        block=period_number(F.col("changed_at"), timedelta(minutes=1)),
     )
     new = queued.join(lesson_entries(listings).select(*LESSON).distinct(), list(LESSON), "anti")
     first_listings = first_per_key(

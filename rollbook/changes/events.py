@@ -21,18 +21,20 @@ LESSON_SCHEMA = "school_number bigint, school_year int, semester int, student_co
 
 
 def is_add() -> Column:
+    """Whether a change adds its lesson."""
     return F.col("change_kind") == ADD
 
 
 def change_problem() -> Column:
     """Why a change cannot be applied to a lesson, or null if it can."""
-    complete = F.col("student_code").isNotNull() & F.col("class_code").isNotNull()
-    return F.when(F.col("change_kind").isin(ADD, DROP), F.when(~complete, "missing_code")).otherwise("bad_kind")
+    kind = F.col("change_kind")
+    lacks_code = F.col("student_code").isNull() | F.col("class_code").isNull()
+    return F.when(kind.isNull() | ~kind.isin(ADD, DROP), "bad_kind").when(lacks_code, "missing_code")
 
 
 def counted(changes: DataFrame) -> DataFrame:
     """The adds and drops that name a student and a class."""
-    return changes.where(F.col("change_kind").isin(ADD, DROP)).dropna(subset=["student_code", "class_code"])
+    return changes.where(change_problem().isNull())
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:

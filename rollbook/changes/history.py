@@ -23,7 +23,7 @@ def spells(opening: DataFrame, changes: DataFrame) -> DataFrame:
     in_order = {
         "group": LESSON,
         "order": CHANGE_ORDER,
-        "block": period_number(F.col("changed_at"), timedelta(hours=1)),
+        "block": period_number(F.col("changed_at"), timedelta(minutes=1)),
     }
     events = changes.select(*LESSON, *CHANGE_ORDER, is_add().alias("held"))
     events = flag_matches(with_previous(events, "was_held", "held", **in_order), opening, LESSON, "opening")

@@ -37,4 +37,5 @@ def lesson_history(
 
 def census_enrolments(spark: SparkSession, data_dir: str, census: datetime = CENSUS) -> DataFrame:
     """Rebuild the enrolments as they stood at the census, with the lesson changes up to then applied."""
-    return enrolments_at(read_timetable(spark, data_dir), read_table(spark, data_dir, "lesson_changes"), census)
+    changes = read_table(spark, data_dir, "lesson_changes")
+    return enrolments_at(read_timetable(spark, data_dir), changes, census)

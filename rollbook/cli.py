@@ -19,9 +19,6 @@ from rollbook.storage.scratch import materialize, scratch_scope
 # The console shows this much of a table. The whole of it is in the output folder.
 PREVIEW_ROWS = 20
 
-# The options of ``run`` that are passed on to the jobs that take them.
-_JOB_OPTIONS = ("output_dir", "run_date", "first_upload", "census", "batches")
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Its scratch data is removed when it ends."""
@@ -61,8 +58,9 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = catalog.jobs()[options.job]
-    given = {name: getattr(options, name) for name in _JOB_OPTIONS if name in inspect.signature(job).parameters}
-    result = job(spark, options.data_dir, **{name: value for name, value in given.items() if value is not None})
+    accepted = inspect.signature(job).parameters
+    given = {name: value for name, value in vars(options).items() if name in accepted and value is not None}
+    result = job(spark, **given)
     path = f"{options.output_dir}/results/{options.job}/{time_stamp()}"
     result.write.parquet(path)
     _show(f"Written to {path}", spark.read.parquet(path))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.exports.bundle import BundleExport
+from rollbook.exports.corrected import corrected_files
 from rollbook.exports.tables import export_table
-from rollbook.keys import SCHOOL_YEAR
 from rollbook.operators.joins import splittable_join
 from rollbook.plans import lessons, upload_files
-from rollbook.plans.classes import class_rows, staffed_classes, swd_class_rows
+from rollbook.plans.classes import class_rows, staffed_classes, swd_class_rows, year_numbers
 from rollbook.plans.enrolments import enrolments
 from rollbook.plans.layouts import CLASSES
-from rollbook.plans.offerings import Cohort
+from rollbook.plans.offerings import Cohort, numbered_offerings
 from rollbook.plans.teachers import roster, teacher_rows
 from rollbook.quality.class_codes import duplicate_classes, overlong_classes
 from rollbook.reporting_dates import FINAL_EXPORT, FIRST_UPLOAD
@@ -48,10 +48,9 @@ def export_bundle_refresh(
     """
     files = read_table(spark, data_dir, "timetable_files")
     bundles = BundleExport(spark, output_folder(spark, output_dir))
-    if not bundles.verdicts.is_written():
-        bundles.export(bundles.admit(files.where(F.col("received_at") < first_upload)).current)
-    outcomes = bundles.refresh(bundles.admit(files).current)
-    return bundles.current_files(outcomes).join(outcomes, list(SCHOOL_YEAR))
+    if not bundles.seen_files.is_written():
+        bundles.take_new_deliveries(files.where(F.col("received_at") < first_upload))
+    return bundles.take_new_deliveries(files)
 
 
 def swd_export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,7 +95,8 @@ def swd_class_export(spark: SparkSession, data_dir: str, output_dir: str | None
 def enrolment_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each school and year's three enrolment files from the record tables, in source order."""
     timetable = read_timetable(spark, data_dir)
-    return _publish(upload_files.enrolment_files(enrolments(timetable)), "enrolments", timetable, output_dir)
+    rows = enrolments(timetable)
+    return _publish([upload_files.enrolment_files(rows)], "enrolments", timetable, output_dir)
 
 
 def class_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,24 +105,45 @@ def class_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     timetable = read_timetable(spark, data_dir)
     classes = materialize(class_rows(timetable), "classes")
     _store(overlong_classes(classes), "overlong_class_codes", timetable, output_dir)
-    return _publish(upload_files.class_files(classes), "classes", timetable, output_dir)
+    return _publish([upload_files.class_files(classes)], "classes", timetable, output_dir)
 
 
 def teacher_csv_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each school and year's teacher file from the record tables, in roster order."""
     timetable = read_timetable(spark, data_dir)
     rows = teacher_rows(timetable.teachers, staffed_classes(timetable))
-    return _publish(upload_files.teacher_file(rows), "teachers", timetable, output_dir)
+    return _publish([upload_files.teacher_file(rows)], "teachers", timetable, output_dir)
 
 
 def duplicate_class_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the class rows that share a class code, and write them out for review before the upload."""
     timetable = read_timetable(spark, data_dir)
     duplicates = duplicate_classes(materialize(class_rows(timetable), "classes"))
-    _publish(upload_files.duplicate_report(duplicates), "duplicates", timetable, output_dir)
+    _publish([upload_files.duplicate_report(duplicates)], "duplicates", timetable, output_dir)
     return duplicates.select(*CLASSES.columns)
 
 
+def corrected_upload_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write upload files in which duplicate rows, over-long codes and missing numbers are put right."""
+    timetable = read_timetable(spark, data_dir)
+    return _publish(corrected_files(timetable), "corrected", timetable, output_dir)
+
+
+def route_class_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, without writing, how many class rows each file would take and how many no file would."""
+    return upload_files.routing(class_rows(read_timetable(spark, data_dir)), upload_files.CLASS_FILES)
+
+
+def route_enrolment_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, without writing, how many enrolment rows each file would take and how many no file would."""
+    return upload_files.routing(enrolments(read_timetable(spark, data_dir)), upload_files.ENROLMENT_FILES)
+
+
+def class_number_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the numbers under which each mainstream class code is uploaded during a year."""
+    return year_numbers(numbered_offerings(read_timetable(spark, data_dir))).drop("class_pos")
+
+
 def teacher_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the semesters' teacher lists into one numbered roster per school and year."""
     return roster(read_table(spark, data_dir, "teachers"))
@@ -141,7 +162,8 @@ def _store(rows: DataFrame, name: str, source: Timetable, output_dir: str | None
     return table.read().drop("school_number")
 
 
-def _publish(files: CsvFiles, kind: str, source: Timetable, output_dir: str | None) -> DataFrame:
-    spark = files.records.sparkSession
+def _publish(files: list[CsvFiles], kind: str, source: Timetable, output_dir: str | None) -> DataFrame:
+    """Write the files of every school and year of ``source``, and read their records back."""
+    spark = source.teachers.sparkSession
     uploads = UploadFolder(spark, f"{output_folder(spark, output_dir)}/uploads", kind)
-    return uploads.read_records(uploads.publish(source.school_years(), [files]))
+    return uploads.read_records(uploads.publish(source.school_years(), files))

@@ -9,12 +9,15 @@ from rollbook.operators.joins import splittable_join
 from rollbook.plans.assignments import listed_assignments
 from rollbook.storage.scratch import materialize
 
+_TEACHER = (*SCHOOL_YEAR, "teacher_id")
+_TEAM = (*SCHOOL_YEAR, "team_id")
+
 
 def teams(teachers: DataFrame, slots: DataFrame) -> DataFrame:
-    """The members of each school and year's teams of two or more. A team is named for its least teacher id."""
-    teacher, class_id, team = [*SCHOOL_YEAR, "teacher_id"], [*TERM, "class_name_id"], [*SCHOOL_YEAR, "team_id"]
+    """The members of each school and year's teams of two or more, named for their least teacher id."""
+    class_id = [*TERM, "class_name_id"]
     taught = materialize(listed_assignments(teachers, slots).select(*class_id, "teacher_id"), "assignments")
-    members = linked_groups(taught, teacher, class_id).select(*teacher, F.col("leader.teacher_id").alias("team_id"))
-    members = materialize(members, "members")
-    sizes = members.groupBy(*team).agg(F.count("*").alias("team_size"))
-    return splittable_join(members, sizes, team).select(*members.columns, "team_size")
+    groups = linked_groups(taught, _TEACHER, class_id)
+    members = materialize(groups.select(*_TEACHER, F.col("leader.teacher_id").alias("team_id")), "members")
+    sizes = members.groupBy(*_TEAM).agg(F.count("*").alias("team_size"))
+    return splittable_join(members, sizes, _TEAM).select(*members.columns, "team_size")

@@ -15,14 +15,13 @@ def field_profile(files: DataFrame) -> DataFrame:
     """Per year, array and member name in the current files: how often it is present, null and absent."""
     array = ["school_year", "array_name"]
     shapes = materialize(_object_shapes(files), "shapes")
+    is_null = F.array_contains("null_members", F.col("field_name"))
     fields = (
         shapes.withColumn("field_name", F.explode("members"))
         .groupBy(*array, "field_name")
         .agg(
             F.sum("objects").alias("record_count"),
-            F.sum(
-                F.when(F.array_contains("null_members", F.col("field_name")), F.col("objects")).otherwise(0)
-            ).alias("null_count"),
+            F.sum(F.when(is_null, F.col("objects")).otherwise(0)).alias("null_count"),
             F.count_distinct("file_id").alias("file_count"),
         )
     )
@@ -47,10 +46,11 @@ def _object_shapes(files: DataFrame) -> DataFrame:
         .unpivot(["file_id", "school_year"], list(ARRAY_NAMES), "array_name", "elements")
         .withColumn("object", F.explode("elements"))
     )
+    null_members = F.filter(F.map_entries("object"), lambda member: member["value"].isNull())
     return objects.groupBy(
         "file_id",
         "school_year",
         "array_name",
         F.array_distinct(F.map_keys("object")).alias("members"),
-        F.filter(F.map_entries("object"), lambda member: member["value"].isNull())["key"].alias("null_members"),
+        null_members["key"].alias("null_members"),
     ).agg(F.count("*").alias("objects"))

@@ -11,12 +11,16 @@ from rollbook.sources.documents import extract_records
 from rollbook.sources.tables import RECORD_TABLES, SCHEMAS, Timetable
 from rollbook.storage.keyed_table import KeyedTable
 
+_RECORD_TYPES = ("teacher", "class", "slot", "student")
+
 
 class RecordStore:
     """The record tables of loaded documents, in which each term can be replaced alone."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._tables = [KeyedTable(spark, f"{output_dir}/{name}", SCHEMAS[name], TERM) for name in RECORD_TABLES]
+        self._tables = [
+            KeyedTable(spark, f"{output_dir}/{name}", SCHEMAS[name], key=TERM) for name in RECORD_TABLES
+        ]
 
     def load(self, documents: DataFrame) -> None:
         """Replace the records of the documents' terms, also where an array has become empty."""
@@ -38,7 +42,7 @@ def stack_records(timetable: Timetable) -> DataFrame:
             F.col(f"{record_type}_pos").cast("int").alias("record_pos"),
             *table.drop(f"{record_type}_pos", *TERM).columns,
         )
-        for record_type, table in zip(("teacher", "class", "slot", "student"), timetable.tables(), strict=True)
+        for record_type, table in zip(_RECORD_TYPES, timetable.tables(), strict=True)
     )
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), typed)
     return stacked.withColumn("lesson_codes", F.col("lessons.class_code")).drop("lessons")

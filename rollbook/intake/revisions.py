@@ -52,7 +52,7 @@ def renumbered_classes(saves: DataFrame) -> DataFrame:
         value="new_file_id",
         group=TERM,
         order=["saved_at", "new_file_id"],
-        block=period_number(F.col("saved_at"), timedelta(hours=1)),
+        block=period_number(F.col("saved_at"), timedelta(minutes=1)),
     )
     numbers = numbered_offerings(extract_records(saves, term=["file_id"])).withColumns(
         {"stage": stage_number(F.col("stage")), "school_class_code": F.col("class_code")}

@@ -1,10 +1,6 @@
--- The class records of whichever documents the caller has chosen.
-SELECT class_pos, school_number, school_year, semester, record ->> 'ClassNameID' AS class_name_id,
-       record ->> 'Code' AS class_code, record ->> 'SubjectCode' AS subject_code,
-       record ->> 'BOSClassCode1' AS bos_class_code
-FROM (
-    SELECT * EXCLUDE (records), unnest(records) AS record, generate_subscripts(records, 1) AS class_pos
-    FROM (
-        SELECT school_number, school_year, semester, document -> '$.ClassNames[*]' AS records FROM chosen_documents
-    )
-)
+-- Uses: document_records
+SELECT record_pos AS class_pos, school_number, school_year, semester,
+       record ->> 'ClassNameID' AS class_name_id, record ->> 'Code' AS class_code,
+       record ->> 'SubjectCode' AS subject_code, record ->> 'BOSClassCode1' AS bos_class_code
+FROM document_records
+WHERE array_name = 'ClassNames'

@@ -1,7 +1,5 @@
--- The slot records of whichever documents the caller has chosen.
-SELECT slot_pos, school_number, school_year, semester, record ->> 'ClassNameID' AS class_name_id,
-       record ->> 'TeacherID' AS teacher_id
-FROM (
-    SELECT * EXCLUDE (records), unnest(records) AS record, generate_subscripts(records, 1) AS slot_pos
-    FROM (SELECT school_number, school_year, semester, document -> '$.Timetable[*]' AS records FROM chosen_documents)
-)
+-- Uses: document_records
+SELECT record_pos AS slot_pos, school_number, school_year, semester,
+       record ->> 'ClassNameID' AS class_name_id, record ->> 'TeacherID' AS teacher_id
+FROM document_records
+WHERE array_name = 'Timetable'

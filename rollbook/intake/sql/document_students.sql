@@ -1,11 +1,9 @@
--- The student records of whichever documents the caller has chosen.
-SELECT student_pos, school_number, school_year, semester, record ->> 'Code' AS student_code,
+-- Uses: document_records
+SELECT record_pos AS student_pos, school_number, school_year, semester, record ->> 'Code' AS student_code,
        record ->> 'BOSCode' AS bos_code,
        [
            {'class_code': entry ->> 'ClassCode'}
            FOR entry IN from_json(record -> 'StudentLessons', '["JSON"]')
        ] AS lessons
-FROM (
-    SELECT * EXCLUDE (records), unnest(records) AS record, generate_subscripts(records, 1) AS student_pos
-    FROM (SELECT school_number, school_year, semester, document -> '$.Students[*]' AS records FROM chosen_documents)
-)
+FROM document_records
+WHERE array_name = 'Students'

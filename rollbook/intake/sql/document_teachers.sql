@@ -1,8 +1,6 @@
--- The teacher records of whichever documents the caller has chosen.
-SELECT teacher_pos, school_number, school_year, semester, record ->> 'TeacherID' AS teacher_id,
+-- Uses: document_records
+SELECT record_pos AS teacher_pos, school_number, school_year, semester, record ->> 'TeacherID' AS teacher_id,
        record ->> 'Code' AS staff_code, record ->> 'FirstName' AS first_name,
        record ->> 'LastName' AS last_name, record ->> 'Salutation' AS salutation
-FROM (
-    SELECT * EXCLUDE (records), unnest(records) AS record, generate_subscripts(records, 1) AS teacher_pos
-    FROM (SELECT school_number, school_year, semester, document -> '$.Teachers[*]' AS records FROM chosen_documents)
-)
+FROM document_records
+WHERE array_name = 'Teachers'

@@ -34,9 +34,11 @@ def forecast_demand(timetable: Timetable) -> DataFrame:
 
 
 def forecast_from_counts(counts: DataFrame, school_year: int | None) -> DataFrame:
-    """Forecast any year, also a future one, from ``stage1`` and ``stage2`` counts per school, year and subject."""
+    """Forecast any year, even a future one, from ``stage1`` and ``stage2`` counts of schools' subjects."""
     examples = materialize(_examples(counts), "examples")
-    training = examples.where(F.col("school_year") < school_year)
+    # A year for which nobody has delivered anything says nothing about demand.
+    known_years = counts.select("school_year").where(F.col("school_year") < school_year).distinct()
+    training = splittable_join(examples, known_years, ["school_year"], "semi")
     wanted = examples.where(F.col("school_year") == school_year)
 
     size, least, greatest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()

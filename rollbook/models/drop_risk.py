@@ -23,12 +23,13 @@ from rollbook.storage.scratch import materialize
 # All are categories. The packed code's parts carry over to schools whose own subject labels are new.
 FEATURES = ("subject_code", "stage", "sace_code", "year_level", "is_listed")
 HASHED_FEATURES = 2**16
+EXAMPLES_PER_TASK = 500_000
 
 _CLASS = (*TERM, "class_code")
 
 
 def score_lessons(students: DataFrame, class_names: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each lesson of the latest year, whether it was ever dropped, and the chance of that from earlier years."""
+    """Each lesson of the latest year, whether it was ever dropped, and the chance learned for that."""
     year = latest_year(students)
     drops = changes.where(F.col("change_kind") == DROP)
     lessons = materialize(flag_matches(named_lessons(students), drops, LESSON, "dropped"), "lessons")
@@ -41,8 +42,10 @@ def score_lessons(students: DataFrame, class_names: DataFrame, changes: DataFram
 
 
 def _class_features(lessons: DataFrame, class_names: DataFrame) -> DataFrame:
-    outcomes = lessons.groupBy(*_CLASS).agg(F.count("*").alias("lessons"), F.count_if("dropped").alias("drops"))
-    details = first_per_key(class_names, _CLASS, ["class_pos"], ["class_pos", "subject_code", "bos_class_code"])
+    outcomes = lessons.groupBy(*_CLASS).agg(
+        F.count("*").alias("lessons"), F.count_if("dropped").alias("drops")
+    )
+    details = first_per_key(class_names, _CLASS, ["class_pos"])
     derived = {
         **subject_parts(F.col("bos_class_code")),
         "year_level": F.regexp_extract("class_code", r"\A[0-9]*", 0),
@@ -68,5 +71,8 @@ def _fit_and_score(training: DataFrame, classes: DataFrame) -> DataFrame:
         # The loss is a mean, so this penalty equals a normal prior of spread 0.5 on every coefficient.
         LogisticRegression(weightCol="weight", regParam=4 / lessons, standardization=False, maxIter=30),
     ]
-    model = Pipeline(stages=stages).fit(materialize(examples, "examples"))
+    # A fixed arrangement of the examples makes the fit repeatable, whatever the layout of the input.
+    examples = materialize(examples, "examples")
+    arranged = examples.repartition(1 + examples.count() // EXAMPLES_PER_TASK, *FEATURES)
+    model = Pipeline(stages=stages).fit(arranged.sortWithinPartitions(*FEATURES, "label"))
     return model.transform(classes).withColumn("drop_probability", vector_to_array("probability")[1])

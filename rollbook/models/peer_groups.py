@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.k_means import k_means
@@ -22,22 +22,33 @@ def peer_groups(timetable: Timetable, groups: int = 4) -> DataFrame:
     takers = subject_takers(timetable, subject=["sace_code"])
     counts = materialize(takers.groupBy("school_number", "sace_code").count(), "counts")
     subjects = _subjects(counts)
-    index = F.array_position(F.from_json(F.lit(json.dumps(subjects)), "array<string>"), F.col("sace_code")) - 1
-    per_school = counts.groupBy("school_number").agg(
-        F.sort_array(F.collect_list(F.struct(index.alias("index"), "count"))).alias("counts"),
-        F.sum("count").alias("total"),
-    )
-    shares = F.transform(
-        "counts", lambda entry: F.struct(entry["index"].alias("index"), (entry["count"] / F.col("total")).alias("value"))
-    )
-    profiles = materialize(per_school.select("school_number", shares.alias("vector")), "profiles")
+    profiles = materialize(_profiles(counts, subjects), "profiles")
     return k_means(profiles, len(subjects), groups).select(
-        "school_number", F.size("vector").alias("subject_count"), F.col("group").alias("peer_group"), "distance"
+        "school_number",
+        F.size("vector").alias("subject_count"),
+        F.col("group").alias("peer_group"),
+        "distance",
     )
 
 
 def _subjects(counts: DataFrame) -> list[str]:
     subjects = counts.select("sace_code").distinct()
     if subjects.count() > MAX_SUBJECTS:
-        raise ValueError(f"There are over {MAX_SUBJECTS} subjects; look at the malformed subject codes first.")
+        raise ValueError(f"There are over {MAX_SUBJECTS} subjects; check the malformed subject codes first.")
     return sorted(subject for (subject,) in subjects.collect())
+
+
+def _profiles(counts: DataFrame, subjects: list[str]) -> DataFrame:
+    """Each school's shares, as a sparse vector over ``subjects``."""
+
+    def share(entry: Column) -> Column:
+        return entry.withField("value", entry["value"] / F.col("total"))
+
+    all_subjects = F.from_json(F.lit(json.dumps(subjects)), "array<string>")
+    index = F.array_position(all_subjects, F.col("sace_code")) - 1
+    entries = F.collect_list(F.struct(index.alias("index"), F.col("count").alias("value")))
+    return (
+        counts.groupBy("school_number")
+        .agg(F.sort_array(entries).alias("entries"), F.sum("count").alias("total"))
+        .select("school_number", F.transform("entries", share).alias("vector"))
+    )

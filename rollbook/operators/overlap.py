@@ -28,14 +28,16 @@ def best_overlaps(
     """For each left ``set`` that shares a member with a right one in its scope, the best such ``match``.
 
     Both inputs hold distinct rows of the scope, ``set`` and ``member``. The result also has the number of
-    ``shared`` members and the ``overlap``, which divides it by the size of the union. Ties go to the least set.
+    ``shared`` members and the ``overlap``, which divides it by the size of the union. Ties go to the least
+    set.
     """
     member, a_set = [*scope, "member"], [*scope, "set"]
     common = materialize(right.groupBy(*member).count().where(F.col("count") > common_above), "common")
     left, right = (flag_matches(family, common, member, "is_common") for family in (left, right))
     right_sets = _summarise(right, a_set)
 
-    representatives = first_per_key(right_sets.where(F.size("common") > 0), [*scope, "common"], ["size", "set"])
+    with_common = right_sets.where(F.size("common") > 0)
+    representatives = first_per_key(with_common, [*scope, "common"], ["size", "set"])
     reachable = (
         right.where(~F.col("is_common"))
         .select(*a_set, "member")

@@ -16,14 +16,15 @@ from rollbook.plans.teachers import ROSTER_ORDER, with_teacher_code
 from rollbook.sources.tables import Timetable
 from rollbook.storage.scratch import materialize
 
+CLASS_DETAILS = ("class_code", "subject_code", "bos_class_code")
+
 # Classes are listed by semester, then by their teacher's place on the roster, then by first slot.
 CLASS_ORDER = ("semester", "roster_semester", "teacher_pos", "first_slot_pos")
 
 
 def class_details(class_names: DataFrame) -> DataFrame:
     """What each class id means in its term. Where an id is listed twice, the first listing counts."""
-    details = ["class_code", "subject_code", "bos_class_code"]
-    return first_per_key(class_names, [*TERM, "class_name_id"], ["class_pos"], keep=details)
+    return first_per_key(class_names, [*TERM, "class_name_id"], ["class_pos"], keep=CLASS_DETAILS)
 
 
 def staffed_classes(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataFrame:
@@ -58,7 +59,7 @@ def year_classes(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> Da
     )
 
 
-def class_number_lookup(numbered: DataFrame) -> DataFrame:
+def year_numbers(numbered: DataFrame) -> DataFrame:
     """The distinct numbers that each class code has in a year, and where each of them first occurs."""
     first_use = ["semester", "class_pos"]
     lookup = first_per_key(numbered, [*SCHOOL_YEAR, "class_code", "class_number"], first_use, keep=first_use)
@@ -81,7 +82,7 @@ def class_rows_and_offerings(timetable: Timetable) -> tuple[DataFrame, DataFrame
         lambda: numbered_offerings(timetable),
         lambda: materialize(year_classes(timetable), "classes"),
     )
-    rows = splittable_join(classes, class_number_lookup(numbered), [*SCHOOL_YEAR, "school_class_code"], "left")
+    rows = splittable_join(classes, year_numbers(numbered), [*SCHOOL_YEAR, "school_class_code"], "left")
     return CLASSES.arrange(rows, order=[*CLASS_ORDER, "first_semester", "class_pos"]), numbered
 
 

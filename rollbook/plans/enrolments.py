@@ -28,27 +28,32 @@ def join_classes(lessons: DataFrame, classes: DataFrame) -> DataFrame:
 def enrolment_rows(lessons: DataFrame, numbered: DataFrame) -> DataFrame:
     """The upload rows of distinct ``lessons`` in ``numbered`` offerings.
 
-    A team-taught class gives its students one identical row per teacher. Rows are ordered by student,
-    then by the student's own list, then by the class list.
+    A team-taught class gives its students one identical row per teacher.
     """
-    school = F.col("school_number")
     rows = join_classes(lessons, numbered).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return ENROLMENTS.arrange(
-        rows.withColumns(
-            {
-                "registration_number": registration_number(F.col("bos_code")),
-                "stage": stage_number(F.col("stage")),
-                "results_due": enrolment_results_due(F.col("class_code"), F.col("semester")),
-                "teaching_school_number": school,
-                "assessment_school_number": school,
-                "school_class_code": F.col("class_code"),
-                "ed_id": F.col("student_code"),
-            }
-        ),
-        order=["student_pos", "lesson_no", "class_pos"],
+    results_due = enrolment_results_due(F.col("class_code"), F.col("semester"))
+    return arrange_enrolments(
+        rows.withColumns({"school_class_code": F.col("class_code"), "results_due": results_due})
     )
 
 
+def arrange_enrolments(lessons: DataFrame) -> DataFrame:
+    """Put lessons that are joined to their classes into the upload layout.
+
+    Rows are ordered by student, then by the student's own list, then by the class list.
+    """
+    filled = lessons.withColumns(
+        {
+            "registration_number": registration_number(F.col("bos_code")),
+            "stage": stage_number(F.col("stage")),
+            "teaching_school_number": F.col("school_number"),
+            "assessment_school_number": F.col("school_number"),
+            "ed_id": F.col("student_code"),
+        }
+    )
+    return ENROLMENTS.arrange(filled, order=["student_pos", "lesson_no", "class_pos"])
+
+
 def enrolments(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataFrame:
     """The enrolment upload rows of one cohort."""
     return enrolment_rows(distinct_lessons(timetable.students), numbered_offerings(timetable, cohort))

@@ -29,7 +29,8 @@ def student_lesson_rows(students: DataFrame) -> DataFrame:
 def distinct_lessons(students: DataFrame) -> DataFrame:
     """One row per *seat*, at its first place.
 
-    A seat is a distinct student code, registration number and class code in a term. The first two may be null.
+    A seat is a distinct student code, registration number and class code in a term. Null student codes and
+    null numbers count as values.
     """
     listed_once, listed_again = _split_by_listings(students)
     merged = first_per_key(listed_again, [*LESSON, "bos_code"], ["student_pos", "lesson_no"])
@@ -37,7 +38,7 @@ def distinct_lessons(students: DataFrame) -> DataFrame:
 
 
 def seat_counts(students: DataFrame) -> DataFrame:
-    """One row per term, student code and class code, with its ``seat_count``. Null counts as a student code."""
+    """One row per term, student code and class code, with its ``seat_count``. Null student codes stay."""
     listed_once, listed_again = _split_by_listings(students)
     merged = listed_again.groupBy(*LESSON).agg(F.count_distinct(F.struct("bos_code")).alias("seat_count"))
     return listed_once.select(*LESSON, F.lit(1).alias("seat_count")).unionByName(merged)

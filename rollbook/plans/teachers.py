@@ -53,9 +53,12 @@ def teacher_rows(teachers: DataFrame, classes: DataFrame) -> DataFrame:
     names = first_per_key(teachers, [*SCHOOL_YEAR, *NAME], ROSTER_ORDER, keep=ROSTER_ORDER)
     code = [*SCHOOL_YEAR, "teacher_code"]
     teaching = splittable_join(with_teacher_code(names), classes.select(*code).distinct(), code, "semi")
-    return TEACHERS.arrange(
-        teaching.withColumn("initials", initial(F.col("first_name"))).withColumnsRenamed(
-            {"first_name": "given_names", "last_name": "family_name", "salutation": "title"}
-        ),
-        order=ROSTER_ORDER,
+    return arrange_teachers(teaching)
+
+
+def arrange_teachers(teachers: DataFrame) -> DataFrame:
+    """Put teacher records that have their upload code into the upload layout, in roster order."""
+    renamed = teachers.withColumn("initials", initial(F.col("first_name"))).withColumnsRenamed(
+        {"first_name": "given_names", "last_name": "family_name", "salutation": "title"}
     )
+    return TEACHERS.arrange(renamed, order=ROSTER_ORDER)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_text import csv_record
-from rollbook.keys import SCHOOL_YEAR
+from rollbook.keys import SCHOOL_YEAR, TERM
 from rollbook.operators.ordered import position_block
 from rollbook.plans.layouts import CLASSES, ENROLMENTS, TEACHERS, Layout
 from rollbook.storage.upload_folder import CsvFiles
@@ -41,6 +41,12 @@ def routed_file(routes: Routes, stage: Column, semester: Column) -> Column:
     return F.coalesce(*choices)
 
 
+def routing(rows: DataFrame, routes: Routes) -> DataFrame:
+    """Count upload rows by term and stage, beside the file that takes them (null if none does)."""
+    file_name = routed_file(routes, F.col("stage"), F.col("semester"))
+    return rows.groupBy(*TERM, "stage", file_name.alias("file_name")).agg(F.count("*").alias("row_count"))
+
+
 def teacher_file(teachers: DataFrame) -> CsvFiles:
     """The one teacher file."""
     return CsvFiles([TEACHER_FILE], TEACHERS.csv_header, _records(teachers, TEACHERS, F.lit(TEACHER_FILE)))

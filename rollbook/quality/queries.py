@@ -19,7 +19,7 @@ def upload_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_class_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each repeated class code: co-teaching, a handover, renumbering or two classes under one code."""
+    """Explain each repeated class code: co-teaching, a handover, renumbering or a shared code."""
     timetable = read_timetable(spark, data_dir)
     return class_codes.duplicate_causes(class_rows(timetable), timetable.class_names)
 

@@ -14,6 +14,7 @@ from rollbook.functions.codes import (
 )
 from rollbook.keys import TERM
 from rollbook.operators.joins import flag_matches, splittable_join
+from rollbook.plans.assignments import assignments
 from rollbook.plans.lessons import lesson_entries
 from rollbook.plans.upload_files import ENROLMENT_FILES, routed_file
 from rollbook.sources.tables import Timetable
@@ -21,7 +22,15 @@ from rollbook.sources.tables import Timetable
 _CLASS_LISTING = ("class_pos", *TERM, "class_code", "bos_class_code")
 
 # How far a lesson can get on its way to an enrolment file, from least to furthest.
-LESSON_OUTCOMES = ("unknown_class", "unscheduled", "no_teacher", "not_accredited", "swd", "not_filed", "filed")
+LESSON_OUTCOMES = (
+    "unknown_class",
+    "unscheduled",
+    "no_teacher",
+    "not_accredited",
+    "swd",
+    "not_filed",
+    "filed",
+)
 
 
 def malformed_codes(class_names: DataFrame) -> DataFrame:
@@ -88,9 +97,8 @@ def lesson_fates(timetable: Timetable) -> DataFrame:
     Where several classes have a lesson's code, the one that gets furthest decides.
     """
     class_id, class_code = [*TERM, "class_name_id"], [*TERM, "class_code"]
-    assignments = timetable.slots.select(*class_id, "teacher_id").distinct()
     scheduled = (
-        flag_matches(assignments, timetable.teachers, [*TERM, "teacher_id"], "listed")
+        flag_matches(assignments(timetable.slots), timetable.teachers, [*TERM, "teacher_id"], "listed")
         .groupBy(*class_id)
         .agg(F.bool_or("listed").alias("staffed"))
     )

@@ -52,7 +52,7 @@ def semester_differences(teachers: DataFrame) -> DataFrame:
     identified = teachers.where(F.col("teacher_id").isNotNull())
 
     def listing(semester: int, side: str) -> DataFrame:
-        first = first_per_key(identified.where(F.col("semester") == semester), teacher, ["teacher_pos"], DETAILS)
+        first = first_per_key(identified.where(F.col("semester") == semester), teacher, ["teacher_pos"])
         return with_teacher_code(first).select(
             *teacher, F.struct(*DETAILS).alias(side), F.col("teacher_code").alias(f"code_{side}")
         )

@@ -53,7 +53,9 @@ def successors(timetable: Timetable) -> DataFrame:
 
     def rolls_of(semester: int) -> DataFrame:
         return rolls.where(F.col("semester") == semester).select(
-            *subject, F.struct("class_number", "class_code").alias("set"), F.col("student_code").alias("member")
+            *subject,
+            F.struct("class_number", "class_code").alias("set"),
+            F.col("student_code").alias("member"),
         )
 
     return best_overlaps(rolls_of(1), rolls_of(2), subject).select(

@@ -77,9 +77,12 @@ def frequent_subject_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return subjects.subjects_taken_together(read_timetable(spark, data_dir))
 
 
-def approx_students_per_subject(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_students_per_subject(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a small sketch of each subject's students per year, and estimate distinct students from them."""
     timetable = read_timetable(spark, data_dir)
     sketches = subjects.sketch_table(spark, output_folder(spark, output_dir))
-    sketches.replace(subjects.student_sketches(timetable), timetable.students.select("school_year").distinct())
+    years = timetable.students.select("school_year").distinct()
+    sketches.replace(subjects.student_sketches(timetable), keys=years)
     return subjects.student_estimates(sketches.read())

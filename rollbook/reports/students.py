@@ -57,11 +57,11 @@ def broken_full_year_subjects(timetable: Timetable) -> DataFrame:
         SCHOOL_YEAR,
     )
     stayers = in_both_semesters(timetable.students, _STUDENT)
-    return flag_matches(breaks, stayers, _STUDENT, "in_both_semesters").select(*held.columns, "in_both_semesters")
+    return flag_matches(breaks, stayers, _STUDENT, "in_both_semesters")
 
 
 def students_of_several_schools(timetable: Timetable) -> DataFrame:
-    """The registration numbers that several schools enrol in one semester, and the school with most subjects."""
+    """The registration numbers that several schools enrol in one semester, and their main school."""
     student, subject = ["school_year", "semester", "bos_code"], ["stage", "sace_code"]
     # Few students are listed at two schools at once, so only their lessons are unnested.
     listed_twice = (
@@ -70,9 +70,9 @@ def students_of_several_schools(timetable: Timetable) -> DataFrame:
         .agg((F.min("school_number") != F.max("school_number")).alias("at_several"))
         .where("at_several")
     )
-    candidates = replace(timetable, students=splittable_join(timetable.students, listed_twice, student, "semi"))
-    taken = certificate_lessons(candidates).select(*student, "school_number", *subject).distinct()
-    taken = materialize(taken, "subjects")
+    candidates = splittable_join(timetable.students, listed_twice, student, "semi")
+    lessons = certificate_lessons(replace(timetable, students=candidates))
+    taken = materialize(lessons.select(*student, "school_number", *subject).distinct(), "subjects")
 
     schools = (
         taken.groupBy(*student, "school_number")

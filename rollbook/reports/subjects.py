@@ -137,5 +137,6 @@ def student_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def _with_district(per_school: DataFrame, schools: DataFrame) -> DataFrame:
-    placed = splittable_join(per_school, schools.select("school_number", "district"), ["school_number"], "left")
+    districts = schools.select("school_number", "district")
+    placed = splittable_join(per_school, districts, ["school_number"], "left")
     return placed.fillna(UNKNOWN_DISTRICT, ["district"])

@@ -1,62 +1,66 @@
 """What each teacher teaches, and how much."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.keys import SCHOOL_YEAR, TERM
 from rollbook.operators.joins import splittable_join
+from rollbook.operators.unions import union_sizes
 from rollbook.plans.assignments import assignments
-from rollbook.plans.classes import class_details
+from rollbook.plans.classes import CLASS_DETAILS, class_details
 from rollbook.plans.lessons import lesson_entries
 from rollbook.sources.tables import Timetable
 from rollbook.storage.scratch import materialize
 
+_CLASS_ID = (*TERM, "class_name_id")
+
 
 def year_assignments(timetable: Timetable) -> DataFrame:
     """Every teacher's classes of a year, with teachers who have none and slots whose class is unknown."""
     teacher = [*SCHOOL_YEAR, "teacher_id"]
-    staff = timetable.teachers.where(F.col("teacher_id").isNotNull()).select(*teacher).distinct()
-    taught = splittable_join(
-        assignments(timetable.slots), class_details(timetable.class_names), [*TERM, "class_name_id"], "left"
-    )
-    # An inner and an anti join, unlike one outer join, let Spark split a teacher with very many classes.
-    idle = staff.join(timetable.slots.select(*teacher).distinct(), teacher, "anti")
+    staff = _identified(timetable.teachers, teacher)
+    details = class_details(timetable.class_names)
+    taught = splittable_join(assignments(timetable.slots), details, _CLASS_ID, "left")
+    # A semi and an anti join, unlike one outer join, let Spark split a teacher with very many classes.
+    idle = staff.join(_identified(timetable.slots, teacher), teacher, "anti")
     return (
         splittable_join(taught, staff, teacher, "semi")
         .unionByName(idle.withColumn("slot_count", F.lit(0)), allowMissingColumns=True)
-        .select(
-            *teacher, "semester", "class_name_id", "class_code", "subject_code", "bos_class_code", "slot_count"
-        )
+        .select(*teacher, "semester", "class_name_id", *CLASS_DETAILS, "slot_count")
     )
 
 
 def semester_loads(timetable: Timetable) -> DataFrame:
     """Each listed teacher's periods, classes, accredited classes and distinct students in a term."""
     teacher = [*TERM, "teacher_id"]
-    classes = materialize(
-        splittable_join(
-            assignments(timetable.slots).select(*teacher, "class_name_id"),
-            timetable.class_names.select(
-                *TERM, "class_name_id", "class_code", F.col("bos_class_code").isNotNull().alias("accredited")
-            ).distinct(),
-            [*TERM, "class_name_id"],
-        ),
-        "classes",
+    slots = timetable.slots.dropna(subset="teacher_id")
+    listings = timetable.class_names.groupBy(*_CLASS_ID, "class_code").agg(
+        F.bool_or(F.col("bos_class_code").isNotNull()).alias("accredited")
     )
-    slot_counts = timetable.slots.groupBy(*teacher).agg(F.count("*").alias("slot_count"))
+    classes = materialize(splittable_join(assignments(slots), listings, _CLASS_ID), "classes")
+
+    slot_counts = slots.groupBy(*teacher).agg(F.count("*").alias("slot_count"))
     class_counts = (
         classes.groupBy(*teacher, "class_name_id")
         .agg(F.bool_or("accredited").alias("accredited"))
         .groupBy(*teacher)
         .agg(F.count("*").alias("class_count"), F.count_if("accredited").alias("accredited_class_count"))
     )
-    class_codes = classes.select(*teacher, "class_code").distinct()
-    student_counts = (
-        splittable_join(lesson_entries(timetable.students), class_codes, [*TERM, "class_code"])
-        .groupBy(*teacher)
-        .agg(F.count_distinct("student_code").alias("student_count"))
-    )
-    loads = timetable.teachers.where(F.col("teacher_id").isNotNull()).select(*teacher).distinct()
-    for counts in (slot_counts, class_counts, student_counts):
+    loads = _identified(timetable.teachers, teacher)
+    for counts in (slot_counts, class_counts, _student_counts(classes, timetable.students)):
         loads = loads.join(counts, teacher, "left")
     return loads.fillna(0, ["slot_count", "class_count", "accredited_class_count", "student_count"])
+
+
+def _student_counts(classes: DataFrame, students: DataFrame) -> DataFrame:
+    class_code = F.col("class_code").alias("set")
+    teachers = classes.select(*TERM, class_code, F.col("teacher_id").alias("owner")).dropna().distinct()
+    rolls = lesson_entries(students).select(*TERM, class_code, F.col("student_code").alias("member")).dropna()
+    sizes = union_sizes(teachers, rolls, TERM)
+    return sizes.withColumnsRenamed({"owner": "teacher_id", "size": "student_count"})
+
+
+def _identified(rows: DataFrame, teacher: Sequence[str]) -> DataFrame:
+    return rows.select(*teacher).dropna().distinct()

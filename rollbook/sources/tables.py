@@ -12,7 +12,8 @@ from rollbook.keys import SCHOOL_YEAR, SEMESTERS, TERM
 _TERM = "school_number bigint, school_year int, semester int"
 
 SCHEMAS = {
-    "schools": "school_number bigint, school_name string, district string, channel string, swd_export boolean",
+    "schools": """school_number bigint, school_name string,
+        district string, channel string, swd_export boolean""",
     "timetable_files": """file_id bigint, school_number bigint, file_name string,
         saved_at timestamp, received_at timestamp, json_text string""",
     "teachers": f"""teacher_pos bigint, {_TERM},

@@ -28,8 +28,9 @@ SCHOOLS_PER_BLOCK = 100_000
 # Tasks that share the writing of one partition. Spark adds more for a partition that is oversized.
 WRITERS_PER_PARTITION = 16
 
-# A table that has reached this many folders is rewritten as one by its next write.
-MAX_FOLDERS = 16
+# Every 8th write takes in the 7 before it, every 64th the 63 before it, and so on. Readers thus face few
+# folders, and a row is rewritten only logarithmically often.
+MERGE_EVERY = 8
 
 
 @dataclass(frozen=True)
@@ -64,20 +65,20 @@ class KeyedTable:
             wanted &= F.col("school_block") == _school_block(F.lit(school_number))
         if school_year is not None:
             wanted &= F.col("school_year") == school_year
-        return self._current_rows(self._scan(self._receipt().folders, wanted))
+        return self._current_rows(self._receipt().folders, wanted)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``keys``, which has some or all of the key columns.
+        """The current rows that match a row of ``keys``, which has the school, the year or both.
 
         Only the partitions that hold these keys are read.
         """
         folders = self._receipt().folders
         if not folders:
-            return self._current_rows([])
+            return self.read()
         partitions = _partition_values(keys.columns)
         touched = keys.agg(*(F.collect_set(value).alias(name) for name, value in partitions.items())).first()
         wanted = reduce(Column.__and__, (F.col(name).isin(touched[name]) for name in partitions))
-        return splittable_join(self._current_rows(self._scan(folders, wanted)), keys, keys.columns, "semi")
+        return splittable_join(self._current_rows(folders, wanted), keys, keys.columns, "semi")
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Make ``rows`` the only rows of their keys, in one atomic step.
@@ -90,21 +91,27 @@ class KeyedTable:
             return
         update = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._columns()))
         update = update.withColumn("is_row", F.lit(True))
-        kept = receipt.folders
-        if kept and keys is not None:
+        if keys is not None:
+            # A marker mentions its key, and so hides that key's rows in older folders.
             emptied = keys.select(*self.key, F.lit(False).alias("is_row"))
             update = update.unionByName(emptied, allowMissingColumns=True)
-        if len(kept) >= MAX_FOLDERS:
-            update = self._current_rows([*self._scan(kept, F.lit(True)), update])
-            update, kept = update.withColumn("is_row", F.lit(True)), []
 
         version = receipt.version + 1
+        merged = [name for name in receipt.folders if name >= f"{_first_merged(version):08d}"]
+        kept = [name for name in receipt.folders if name not in merged]
+        update = self._newest_per_key([*self._scan(merged, F.lit(True)), update])
         folder = f"{version:08d}-{unique_name()}"
-        self._write(update, folder)
+        self._write(update if kept else update.where("is_row"), folder)
         receipt = _Receipt(version, [*kept, folder], receipt.last_batch_id if batch_id is None else batch_id)
         (self.location / "_receipts").make_folder()
         (self.location / "_receipts" / f"{version:08d}.json").write_json(asdict(receipt))
 
+    def unused_folders(self) -> list[str]:
+        """The folders that later writes have taken in, or that were never finished, for housekeeping."""
+        receipt = self._receipt()
+        earlier = (name for name in self.location.names() if "0" < name < f"{receipt.version + 1:08d}")
+        return [(self.location / name).uri for name in earlier if name not in receipt.folders]
+
     def _receipt(self) -> _Receipt:
         receipts = self.location / "_receipts"
         names = [name for name in receipts.names() if name.endswith(".json")]
@@ -130,17 +137,28 @@ class KeyedTable:
         scans = (self.spark.read.schema(stored).parquet((self.location / name).uri) for name in folders)
         return [scan.where(wanted).drop("school_block") for scan in scans]
 
-    def _current_rows(self, writes: Sequence[DataFrame]) -> DataFrame:
-        """Combine writes, oldest first. The oldest and largest is only filtered, never grouped."""
-        if not writes:
+    def _current_rows(self, folders: Sequence[str], wanted: Column) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self._columns()).limit(0)
-        rows, *later = (write.withColumn("_write", F.lit(number)) for number, write in enumerate(writes))
-        if later:
-            updates = reduce(DataFrame.unionByName, later)
-            newest = updates.groupBy(*self.key).agg(F.max("_write").alias("_newest"))
-            rows = splittable_join(rows.unionByName(updates), newest, self.key, "left")
-            rows = rows.where(F.col("_write") == F.coalesce("_newest", F.lit(0)))
-        return rows.where("is_row").select(*self.schema.names)
+        return self._newest_per_key(self._scan(folders, wanted)).where("is_row").select(*self.schema.names)
+
+    def _newest_per_key(self, writes: Sequence[DataFrame]) -> DataFrame:
+        """Combine writes, oldest first. The oldest and largest is only filtered, never grouped."""
+        if len(writes) == 1:
+            return writes[0]
+        oldest, *later = (write.withColumn("_write", F.lit(number)) for number, write in enumerate(writes))
+        updates = reduce(DataFrame.unionByName, later)
+        newest = updates.groupBy(*self.key).agg(F.max("_write").alias("_newest"))
+        rows = splittable_join(oldest.unionByName(updates), newest, self.key, "left")
+        return rows.where(F.col("_write") == F.coalesce("_newest", F.lit(0))).drop("_write", "_newest")
+
+
+def _first_merged(version: int) -> int:
+    """The earliest of the writes that a write takes in, counting itself."""
+    span = 1
+    while version % (span * MERGE_EVERY) == 0:
+        span *= MERGE_EVERY
+    return version - span + 1
 
 
 def _partition_values(columns: Sequence[str]) -> dict[str, Column]:

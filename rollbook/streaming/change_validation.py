@@ -26,8 +26,8 @@ def validate(changes: DataFrame, students: DataFrame, class_names: DataFrame) ->
         F.when(~F.col("is_listed"), "unknown_student").when(F.col("class_pos").isNull(), "unknown_class"),
         F.lit(ACCEPTED),
     )
-    matched = splittable_join(flag_matches(changes, students, student, "is_listed"), classes, class_code, "left")
-    return matched.select(
+    flagged = flag_matches(changes, students, student, "is_listed")
+    return splittable_join(flagged, classes, class_code, "left").select(
         *changes.columns,
         status.alias("status"),
         F.when(status == ACCEPTED, F.col("bos_class_code")).alias("bos_class_code"),

@@ -30,9 +30,13 @@ class ClassRolls(StreamJob):
         """Start the rolls from the students' lists, unless they have been started before."""
         self.lessons.open(students)
         if not self.counts.is_written():
-            sizes = self.lessons.read().groupBy(*_CLASS).agg(F.count("*").alias("opening_count"))
-            unchanged = {"current_count": F.col("opening_count"), "joined_count": F.lit(0), "left_count": F.lit(0)}
-            self.counts.replace(sizes.withColumns(unchanged))
+            opening = (
+                F.count("*").alias("opening_count"),
+                F.count("*").alias("current_count"),
+                F.lit(0).alias("joined_count"),
+                F.lit(0).alias("left_count"),
+            )
+            self.counts.replace(self.lessons.read().groupBy(*_CLASS).agg(*opening))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return counted(stream)

@@ -23,7 +23,8 @@ class DailyChanges(StreamJob):
         super().__init__(spark, output_dir)
         schema = """school_number bigint, change_date date,
             add_count bigint, drop_count bigint, other_count bigint, late_count bigint"""
-        self.days = KeyedTable(spark, f"{output_dir}/{self.name}", schema, key=["school_number", "change_date"])
+        key = ["school_number", "change_date"]
+        self.days = KeyedTable(spark, f"{output_dir}/{self.name}", schema, key)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         adds, drops = (F.count_if(F.col("change_kind") == kind) for kind in (ADD, DROP))

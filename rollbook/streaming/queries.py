@@ -1,4 +1,4 @@
-"""The streaming jobs, run over whatever a data folder has received since their last run in an output folder."""
+"""The streaming jobs, run over whatever a data folder has received since their last run."""
 
 from pyspark.sql import DataFrame, SparkSession
 

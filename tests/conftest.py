@@ -5,18 +5,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from rollbook.catalog import jobs
 from rollbook.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import physical_plan, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # The data is tiny, so compiling code would take longer than running it.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # The data is tiny, so compiling whole stages would take longer than running them.
         "spark.sql.codegen.wholeStage": "false",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "2",
@@ -47,6 +49,24 @@ def settings(spark):
     change(dict(before))
 
 
+@pytest.fixture
+def run_distributed(spark, monkeypatch):
+    """Runs a job by name, and fails if anything that it writes or returns has a plan that cannot scale."""
+
+    def checked(rows):
+        plan = physical_plan(rows)
+        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition"):
+            assert operator not in plan
+        return rows
+
+    def checked_write(writer, path, write=DataFrameWriter.parquet):
+        checked(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+    return lambda name, data_dir: checked(jobs()[name](spark, data_dir))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

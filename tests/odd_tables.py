@@ -58,7 +58,8 @@ def odd_tables(seed=1):
         positions = draw.sample(range(len(rows)), len(rows))
         offset = draw.choice([-(2**62), 2**62])
         tables[name] = [
-            row | {array.position: offset + position * 50_000} for row, position in zip(rows, positions, strict=True)
+            row | {array.position: offset + position * 50_000}
+            for row, position in zip(rows, positions, strict=True)
         ]
     return tables | {
         "schools": _schools(),
@@ -69,7 +70,8 @@ def odd_tables(seed=1):
 
 def _records(draw, name):
     size = 0 if draw.random() < 0.08 else _SIZES[name]
-    records = [{column: draw.choice(values) for column, values in _CHOICES[name].items()} for _ in range(size)]
+    choices = _CHOICES[name].items()
+    records = [{column: draw.choice(values) for column, values in choices} for _ in range(size)]
     if name == "students":
         entries = [*({"class_code": code} for code in [*_CLASS_CODES, "UNLISTED"]), None]
         for student in records:
@@ -92,14 +94,16 @@ def _files(draw):
     for school, year, semester in product(FILE_SCHOOLS, (2024, 2025), (1, 2)):
         for _ in range(draw.randrange(1, 6)):
             name, text = f"TTD_{year}_S{semester}.tfx", _document(draw)
-            saved_at = datetime(2025, 8, 12, tzinfo=UTC) + timedelta(minutes=draw.choice([0, 0, 20, 900, 3000]))
+            broken = [text[:-1], text + "{}", f"[{text}]", "{}", "", None]
+            minutes = draw.choice([0, 0, 20, 900, 3000])
+            saved_at = datetime(2025, 8, 12, tzinfo=UTC) + timedelta(minutes=minutes)
             files.append(
                 {
                     "school_number": school,
                     "file_name": draw.choice([name] * 20 + [name.lower(), name + "\n", name + ".bak"]),
                     "saved_at": saved_at,
                     "received_at": saved_at + timedelta(days=draw.choice([0, 0, 0, 3])),
-                    "json_text": draw.choice([text] * 25 + [text[:-1], text + "{}", f"[{text}]", "{}", "", None]),
+                    "json_text": draw.choice([text] * 25 + broken),
                 }
             )
     return _with_ids(draw, files, "file_id")

@@ -14,7 +14,7 @@ def document(teachers=(), classes=(), slots=(), students=()):
         pairs = (zip(members.split(), record, strict=True) for record in records)
         return [{member: value for member, value in record if value is not None} for record in pairs]
 
-    students = [(code, number, [{"ClassCode": c} for c in lessons.split()]) for code, number, lessons in students]
+    students = [(*codes, [{"ClassCode": code} for code in lessons.split()]) for *codes, lessons in students]
     arrays = {
         "Teachers": objects("TeacherID Code FirstName LastName Salutation", teachers),
         "ClassNames": objects("ClassNameID Code SubjectCode BOSClassCode1", classes),

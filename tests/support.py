@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rollbook.catalog import reference_sql
+from rollbook.catalog import defining_sql
 from rollbook.sources.tables import SCHEMAS
 
 
@@ -47,7 +47,7 @@ def query(data_dir, sql):
 
 def expected(data_dir, statement):
     """The result of one of the library's SQL statements."""
-    return query(data_dir, reference_sql(statement))
+    return query(data_dir, defining_sql(statement))
 
 
 def tuples(rows):
@@ -69,6 +69,10 @@ def assert_matches_sql(actual, data_dir, statement):
     assert list(found - wanted)[:5] == list(wanted - found)[:5] == []
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def snapshot(folder):
     """Every file under a folder, with its content and the time it was last written."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())

@@ -37,7 +37,8 @@ def test_late_and_repeated_batches_give_the_same_lessons(spark, odd_dir, newest_
         FROM lesson_changes
         WHERE (change_kind IN ('add', 'drop') AND student_code || class_code IS NOT NULL) IS NOT TRUE
     """
-    assert tuples(lessons.quarantine.read().select("change_id", "problem")) == tuples(query(odd_dir, uncounted))
+    quarantined = lessons.quarantine.read().select("change_id", "problem")
+    assert tuples(quarantined) == tuples(query(odd_dir, uncounted))
 
 
 def test_late_changes_correct_the_stored_spells(spark, odd_dir, newest_first, tmp_path):

@@ -35,7 +35,8 @@ def test_only_exact_names_are_timetables(spark):
 def test_a_document_is_one_whole_object_with_four_arrays_of_objects(spark):
     texts = [None, "", "null", "7", "<html>", EMPTY[:-1], f"[{EMPTY}]", EMPTY.replace('"', "'")]
     texts += [EMPTY + ending for ending in (" x", "]", "}", EMPTY, f",{EMPTY}")]
-    texts += [EMPTY.replace("[]", value, 1) for value in ("null", "{}", '""', "[1]", "[null]", "[[]]", "[{},]")]
+    not_arrays_of_objects = ("null", "{}", '""', "[1]", "[null]", "[[]]", "[{},]")
+    texts += [EMPTY.replace("[]", value, 1) for value in not_arrays_of_objects]
     texts += [EMPTY.replace("Students", "students"), EMPTY.replace("{", '{"Load": NaN, ')]
     assert problems(spark, [("TTD_2025_S1.tfx", text) for text in texts]) == ["bad_content"] * len(texts)
 
@@ -65,12 +66,20 @@ def test_folders_are_read_in_the_given_encoding(spark, tmp_path, written_as, rea
 
 def test_loading_a_term_again_replaces_it_and_leaves_the_others(spark, tmp_path):
     store = RecordStore(spark, tmp_path)
-    for files in ([save(1, 41, 1, SEMESTER_1), save(2, 41, 2, TIDY)], [save(3, 41, 1, document(slots=[(7, 8)]))]):
+    first = [save(1, 41, 1, SEMESTER_1), save(2, 41, 2, TIDY)]
+    second = [save(3, 41, 1, document(slots=[(7, 8)]))]
+    for files in (first, second):
         store.load(take_in(frame(spark, "timetable_files", files)).current)
 
     assert_rows(
         stack_records(store.read()).select("semester", "record_type", "record_pos", "teacher_id"),
-        [(1, "slot", 1, "8"), (2, "teacher", 1, "1"), (2, "class", 1, None), (2, "slot", 1, "1"), (2, "student", 1, None)],
+        [
+            (1, "slot", 1, "8"),
+            (2, "teacher", 1, "1"),
+            (2, "class", 1, None),
+            (2, "slot", 1, "1"),
+            (2, "student", 1, None),
+        ],
     )
     exported = enrolments(store.read(school_number=41, school_year=2025))
     assert_rows(exported.select("semester", "student_code", "class_number"), [(2, "S01", 1)])

@@ -45,8 +45,9 @@ def test_suggestions_ignore_the_codes_of_their_own_year(spark, odd_dir):
 
 
 def test_nothing_is_suggested_without_an_earlier_year(spark):
-    only = {"class_pos": 1, "school_number": 1, "school_year": LATEST, "semester": 1, "bos_class_code": "1ENG10SWD"}
-    assert_rows(suggest_codes(frame(spark, "class_names", [only])), [(1, 1, LATEST, 1, None, "1ENG10", None, None)])
+    listing = {"class_pos": 1, "school_number": 1, "school_year": LATEST, "semester": 1}
+    only = frame(spark, "class_names", [listing | {"bos_class_code": "1ENG10SWD"}])
+    assert_rows(suggest_codes(only), [(1, 1, LATEST, 1, None, "1ENG10", None, None)])
 
 
 def area_under_curve(outcomes, scores):
@@ -56,11 +57,11 @@ def area_under_curve(outcomes, scores):
 
 def test_drop_risk_ranks_as_well_as_subject_rates_and_is_calibrated(spark, medium_dir):
     lessons = expected(medium_dir, "opening_lessons").to_pandas()
-    drops = query(medium_dir, f"SELECT DISTINCT {', '.join(LESSON)} FROM lesson_changes WHERE change_kind = 'drop'")
-    lessons["dropped"] = lessons.merge(drops.to_pandas(), how="left", indicator="side").side == "both"
-    subjects = f"""SELECT {", ".join(TERM)}, class_code, first(subject_code ORDER BY class_pos) AS subject_code
-        FROM class_names GROUP BY ALL"""
-    lessons = lessons.merge(query(medium_dir, subjects).to_pandas(), how="left")
+    drops = query(medium_dir, "FROM lesson_changes WHERE change_kind = 'drop'").to_pandas()[list(LESSON)]
+    lessons["dropped"] = lessons.merge(drops.drop_duplicates(), how="left", indicator="side").side == "both"
+    class_code = [*TERM, "class_code"]
+    classes = query(medium_dir, "FROM class_names ORDER BY class_pos").to_pandas().drop_duplicates(class_code)
+    lessons = lessons.merge(classes, on=class_code, how="left")
     training, latest = lessons[lessons.school_year < LATEST], lessons[lessons.school_year == LATEST]
 
     result = queries.lesson_drop_risk(spark, medium_dir).toPandas()
@@ -80,9 +81,10 @@ def test_drop_risk_ignores_the_changes_of_its_own_year(spark, odd_dir):
     )
 
     def risks(known_changes):
-        return {row[:5]: row.drop_probability for row in score_lessons(students, class_names, known_changes).collect()}
+        scored = score_lessons(students, class_names, known_changes).collect()
+        return {row[:5]: row.drop_probability for row in scored}
 
-    assert risks(changes) == pytest.approx(risks(changes.where(F.col("school_year") < LATEST)))
+    assert risks(changes) == risks(changes.where(F.col("school_year") < LATEST))
     assert set(risks(changes.where(F.col("school_year") == LATEST)).values()) == {0.0}
 
 
@@ -103,7 +105,8 @@ def test_forecast_beats_repeating_last_year(spark, request, folder):
     result = result.set_index(["school_number", "sace_code"]).sort_index()
     assert result.index.equals(before.index)
     assert (result.school_year == LATEST).all()
-    assert (result[["stage1_before", "stage2_before", "actual_students"]] == np.c_[before, actual]).all(axis=None)
+    assert np.array_equal(result[["stage1_before", "stage2_before"]], before)
+    assert np.array_equal(result.actual_students, actual)
     assert result.forecast_students.between(0, np.inf, inclusive="left").all()
 
     def error(forecast):
@@ -127,7 +130,8 @@ def test_peer_groups_are_settled_around_their_means(spark, request, folder):
     counts = takers.groupby(["school_number", "sace_code"]).size().unstack(fill_value=0)
     profiles = counts.div(counts.sum(axis=1), axis=0)
 
-    result = queries.school_subject_clusters(spark, data_dir).toPandas().set_index("school_number").sort_index()
+    result = queries.school_subject_clusters(spark, data_dir).toPandas()
+    result = result.set_index("school_number").sort_index()
     assert result.subject_count.to_dict() == (counts > 0).sum(axis=1).to_dict()
     means = profiles.groupby(result.peer_group).mean()
     assert list(means.index) == [1, 2, 3, 4][: len(profiles)]

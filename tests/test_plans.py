@@ -1,32 +1,16 @@
-"""What no job may do at any size, and that all of them cope with having nothing to do."""
+"""Jobs read no more than they need, and cope with having nothing to do."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from rollbook.catalog import jobs
 from rollbook.plans.offerings import taught_classes
 from rollbook.sources.tables import read_timetable
-
-
-def physical_plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import physical_plan
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_job_plans_are_distributed_and_accept_empty_tables(spark, empty_dir, monkeypatch, name):
-    plans = []
-
-    def recording_write(writer, *arguments, write=DataFrameWriter.parquet):
-        plans.append(physical_plan(writer._df))
-        write(writer, *arguments)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    result = jobs()[name](spark, empty_dir)
-    plans.append(physical_plan(result))
-
-    assert result.collect() == []
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition"):
-        assert not any(operator in plan for plan in plans)
+def test_job_accepts_empty_tables(run_distributed, empty_dir, name):
+    assert run_distributed(name, empty_dir).collect() == []
 
 
 def test_scans_read_only_the_chosen_school_and_the_needed_columns(spark, odd_dir, settings):

@@ -72,12 +72,14 @@ class TestKeyedTable:
         assert_rows(table.read(), [(1, 2025, "kept"), (2, 2025, "later")])
 
     def test_keeps_its_rows_when_folders_are_merged(self, table, rows, monkeypatch):
-        monkeypatch.setattr(keyed_table, "MAX_FOLDERS", 2)
+        monkeypatch.setattr(keyed_table, "MERGE_EVERY", 2)
         table.replace(rows((1, 2025, "a"), (2, 2025, "b"), (3, 2025, "c")))
-        table.replace(rows((1, 2025, "d")))
-        table.replace(rows((4, 2025, "e")), keys=rows((2, 2025, "")))
-        assert_rows(table.read(), [(1, 2025, "d"), (3, 2025, "c"), (4, 2025, "e")])
-        assert all("/00000003-" in file for file in table.read().inputFiles())
+        for value in "def":
+            table.replace(rows((1, 2025, value)))
+        table.replace(rows(), keys=rows((2, 2025, "")))
+        table.replace(rows((4, 2025, "g")))
+        assert_rows(table.read(), [(1, 2025, "f"), (3, 2025, "c"), (4, 2025, "g")])
+        assert [int(Path(folder).name[:8]) for folder in table.unused_folders()] == [1, 2, 3, 5]
 
 
 class TestUploadFolder:
