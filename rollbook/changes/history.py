@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.changes.events import CHANGE_ORDER, LESSON_SCHEMA, change_log, counted, is_add
+from rollbook.concurrency import concurrently
 from rollbook.functions.instants import period_number
 from rollbook.keys import LESSON
 from rollbook.operators.joins import flag_matches
@@ -53,6 +54,7 @@ class LessonHistory:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         schema = f"{LESSON_SCHEMA}, spell_no int, valid_from timestamp, valid_to timestamp"
+        self.spark = spark
         self.table = KeyedTable(spark, f"{output_dir}/lesson_history", schema, key=LESSON)
         self._log = change_log(spark, f"{output_dir}/lesson_history_changes")
 
@@ -63,13 +65,22 @@ class LessonHistory:
 
     def apply(self, changes: DataFrame) -> None:
         """Log a batch of changes and correct the spells of their lessons."""
-        with scratch_scope(changes.sparkSession):
+        with scratch_scope(self.spark):
             arrived = materialize(counted(changes).distinct(), "changes")
-            self._log.replace(arrived)
-            touched = arrived.select(*LESSON).distinct()
-            opening = self.table.lookup(touched).where(F.col("valid_from").isNull()).select(*LESSON)
-            logged = self._log.lookup(touched)
-            self.table.replace(spells(materialize(opening, "opening"), materialize(logged, "logged")))
+            opening, logged = concurrently(
+                self.spark, lambda: self._held_at_first(arrived), lambda: self._log_and_recall(arrived)
+            )
+            self.table.replace(spells(opening, logged))
+
+    def _held_at_first(self, changes: DataFrame) -> DataFrame:
+        """Those of the changes' lessons that the opening lists had."""
+        stored = self.table.lookup(changes.select(*LESSON).distinct())
+        return materialize(stored.where(F.col("valid_from").isNull()).select(*LESSON), "opening")
+
+    def _log_and_recall(self, changes: DataFrame) -> DataFrame:
+        """Log the changes, and return everything that is logged for their lessons."""
+        self._log.replace(changes)
+        return materialize(self._log.lookup(changes.select(*LESSON).distinct()), "logged")
 
 
 def _opening_spells(lessons: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ The model is a logistic regression on what is known about the lesson's class. Le
 are counted first and enter the fit as two weighted rows, so it stays small however many lessons there are.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from rollbook.operators.groups import first_per_key
 from rollbook.operators.joins import flag_matches, splittable_join
 from rollbook.plans.lessons import named_lessons
 from rollbook.sources.tables import latest_year
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import materialize, scratch_folder
 
 # All are categories. The packed code's parts carry over to schools whose own subject labels are new.
 FEATURES = ("subject_code", "stage", "sace_code", "year_level", "is_listed")
@@ -60,19 +59,22 @@ def _fit_and_score(training: DataFrame, classes: DataFrame) -> DataFrame:
     if not drops or drops == lessons:
         return classes.withColumn("drop_probability", F.lit(1.0 if drops else 0.0))
 
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    # The loss is a mean, so this penalty equals a normal prior of spread 0.5 on every coefficient.
+    learner = LogisticRegression(weightCol="weight", regParam=4 / lessons, standardization=False, maxIter=30)
+    # A freshly fitted model holds on to the session, which cannot always be sent to tasks. A loaded one is
+    # free of it.
+    saved = scratch_folder(classes.sparkSession, "model").uri
+    learner.fit(hasher.transform(_examples(training))).save(saved)
+    scored = LogisticRegressionModel.load(saved).transform(hasher.transform(classes))
+    return scored.withColumn("drop_probability", vector_to_array("probability")[1])
+
+
+def _examples(training: DataFrame) -> DataFrame:
+    """A kept and a dropped example per combination of features, weighted by their lessons."""
     weights = F.array(F.sum("lessons") - F.sum("drops"), F.sum("drops"))
-    examples = (
-        training.groupBy(*FEATURES)
-        .agg(weights.alias("weights"))
-        .select(*FEATURES, F.posexplode("weights").alias("label", "weight"))
-    )
-    stages = [
-        FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES),
-        # The loss is a mean, so this penalty equals a normal prior of spread 0.5 on every coefficient.
-        LogisticRegression(weightCol="weight", regParam=4 / lessons, standardization=False, maxIter=30),
-    ]
-    # A fixed arrangement of the examples makes the fit repeatable, whatever the layout of the input.
-    examples = materialize(examples, "examples")
-    arranged = examples.repartition(1 + examples.count() // EXAMPLES_PER_TASK, *FEATURES)
-    model = Pipeline(stages=stages).fit(arranged.sortWithinPartitions(*FEATURES, "label"))
-    return model.transform(classes).withColumn("drop_probability", vector_to_array("probability")[1])
+    totals = training.groupBy(*FEATURES).agg(weights.alias("weights"))
+    examples = materialize(totals.select(*FEATURES, F.posexplode("weights").alias("label", "weight")), "fit")
+    # A fixed arrangement makes the fit repeatable, whatever the layout of the input.
+    tasks = 1 + examples.count() // EXAMPLES_PER_TASK
+    return examples.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES, "label")

@@ -10,7 +10,7 @@ Group columns must not be null.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.storage.scratch import materialize
@@ -35,10 +35,9 @@ def stored_dense_rank(
 
     If all rows turn out to lie in the same block, their ranks are final and the second pass is skipped.
     """
-    blocks = Observation()
-    ranked = _rank_in_blocks(rows, name, group, order, block)
-    ranked = materialize(ranked.observe(blocks, (F.min("_block") < F.max("_block")).alias("several")), name)
-    if not blocks.get["several"]:
+    ranked = materialize(_rank_in_blocks(rows, name, group, order, block), name)
+    first_block, last_block = ranked.agg(F.min("_block"), F.max("_block")).first()
+    if first_block == last_block:
         return ranked.drop("_block")
     return materialize(_continue_ranks(ranked, name, group), name)
 

@@ -18,6 +18,7 @@ from rollbook.plans.assignments import assignments
 from rollbook.plans.lessons import lesson_entries
 from rollbook.plans.upload_files import ENROLMENT_FILES, routed_file
 from rollbook.sources.tables import Timetable
+from rollbook.storage.scratch import materialize
 
 _CLASS_LISTING = ("class_pos", *TERM, "class_code", "bos_class_code")
 
@@ -88,7 +89,14 @@ def repeated_keys(timetable: Timetable) -> DataFrame:
         (timetable.students, "student_pos", "student_code"),
         (timetable.students, "student_pos", "bos_code"),
     )
-    return reduce(DataFrame.unionByName, (_repeats(*key) for key in keys))
+    repeats = materialize(reduce(DataFrame.unionByName, (_repeats(*key) for key in keys)), "repeats")
+    value = ["key_name", *TERM, "key_value"]
+    verdicts = repeats.groupBy(*value).agg(
+        F.count("*").alias("record_count"), (F.min("content") != F.max("content")).alias("conflicting")
+    )
+    return splittable_join(repeats, verdicts, value).select(
+        "key_name", "record_pos", *TERM, "key_value", "record_count", "conflicting"
+    )
 
 
 def lesson_fates(timetable: Timetable) -> DataFrame:
@@ -137,17 +145,11 @@ def _unmatched(link: str, references: DataFrame, column: str, targets: DataFrame
 def _repeats(records: DataFrame, position: str, column: str) -> DataFrame:
     """Repeats are rare, so they are found from the key alone before any whole record is compared."""
     key = [*TERM, column]
-    counts = records.where(F.col(column).isNotNull()).groupBy(*key).agg(F.count("*").alias("record_count"))
-    repeats = splittable_join(records, counts.where(F.col("record_count") > 1), key)
-    content = F.struct(*records.drop(position, *key).columns)
-    verdicts = repeats.groupBy(*key).agg(
-        F.count("*").alias("record_count"), (F.min(content) != F.max(content)).alias("conflicting")
-    )
-    return splittable_join(records, verdicts, key).select(
+    repeated = records.groupBy(*key).count().where(F.col("count") > 1)
+    return splittable_join(records, repeated, key, "semi").select(
         F.lit(column).alias("key_name"),
         F.col(position).alias("record_pos"),
         *TERM,
         F.col(column).alias("key_value"),
-        "record_count",
-        "conflicting",
+        F.to_json(F.struct(*records.drop(position, *key).columns)).alias("content"),
     )

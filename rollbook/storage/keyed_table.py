@@ -65,7 +65,7 @@ class KeyedTable:
             wanted &= F.col("school_block") == _school_block(F.lit(school_number))
         if school_year is not None:
             wanted &= F.col("school_year") == school_year
-        return self._current_rows(self._receipt().folders, wanted)
+        return self._current_rows(self._scan(self._receipt().folders, wanted))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of ``keys``, which has the school, the year or both.
@@ -78,7 +78,7 @@ class KeyedTable:
         partitions = _partition_values(keys.columns)
         touched = keys.agg(*(F.collect_set(value).alias(name) for name, value in partitions.items())).first()
         wanted = reduce(Column.__and__, (F.col(name).isin(touched[name]) for name in partitions))
-        return splittable_join(self._current_rows(folders, wanted), keys, keys.columns, "semi")
+        return self._current_rows(self._scan(folders, wanted), keys)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Make ``rows`` the only rows of their keys, in one atomic step.
@@ -137,20 +137,23 @@ class KeyedTable:
         scans = (self.spark.read.schema(stored).parquet((self.location / name).uri) for name in folders)
         return [scan.where(wanted).drop("school_block") for scan in scans]
 
-    def _current_rows(self, folders: Sequence[str], wanted: Column) -> DataFrame:
-        if not folders:
+    def _current_rows(self, writes: Sequence[DataFrame], keys: DataFrame | None = None) -> DataFrame:
+        if not writes:
             return self.spark.createDataFrame([], self._columns()).limit(0)
-        return self._newest_per_key(self._scan(folders, wanted)).where("is_row").select(*self.schema.names)
+        return self._newest_per_key(writes, keys).where("is_row").select(*self.schema.names)
 
-    def _newest_per_key(self, writes: Sequence[DataFrame]) -> DataFrame:
+    def _newest_per_key(self, writes: Sequence[DataFrame], keys: DataFrame | None = None) -> DataFrame:
         """Combine writes, oldest first. The oldest and largest is only filtered, never grouped."""
-        if len(writes) == 1:
-            return writes[0]
-        oldest, *later = (write.withColumn("_write", F.lit(number)) for number, write in enumerate(writes))
-        updates = reduce(DataFrame.unionByName, later)
-        newest = updates.groupBy(*self.key).agg(F.max("_write").alias("_newest"))
-        rows = splittable_join(oldest.unionByName(updates), newest, self.key, "left")
-        return rows.where(F.col("_write") == F.coalesce("_newest", F.lit(0))).drop("_write", "_newest")
+        numbered = [write.withColumn("_write", F.lit(number)) for number, write in enumerate(writes)]
+        rows = reduce(DataFrame.unionByName, numbered)
+        if keys is not None:
+            rows = splittable_join(rows, keys, keys.columns, "semi")
+        if len(writes) > 1:
+            later = reduce(DataFrame.unionByName, numbered[1:])
+            newest = later.groupBy(*self.key).agg(F.max("_write").alias("_newest"))
+            rows = splittable_join(rows, newest, self.key, "left")
+            rows = rows.where(F.col("_write") == F.coalesce("_newest", F.lit(0)))
+        return rows.drop("_write", "_newest")
 
 
 def _first_merged(version: int) -> int:

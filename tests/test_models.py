@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from rollbook.keys import LESSON, TERM
@@ -88,6 +89,11 @@ def test_drop_risk_ignores_the_changes_of_its_own_year(spark, odd_dir):
     assert set(risks(changes.where(F.col("school_year") == LATEST)).values()) == {0.0}
 
 
+def test_drop_risk_works_in_a_session_that_has_observed_metrics(spark, odd_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert queries.lesson_drop_risk(spark, odd_dir).collect()
+
+
 def stage_counts(data_dir):
     enrolments = expected(data_dir, "certificate_enrolments").to_pandas()
     students = enrolments.groupby(["school_year", "school_number", "sace_code", "stage"]).student_code
