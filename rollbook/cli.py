@@ -12,7 +12,7 @@ from rollbook import catalog
 from rollbook.exports.bundle import BundleExport, files_of_year
 from rollbook.keys import SCHOOL_YEAR
 from rollbook.session import build_session
-from rollbook.sources.folders import ENCODINGS, read_timetable_folder
+from rollbook.sources.folders import DEFAULT_ENCODING, read_timetable_folder
 from rollbook.storage.files import time_stamp
 from rollbook.storage.scratch import materialize, scratch_scope
 
@@ -103,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     years.add_argument("--all-years", action="store_true")
     export.add_argument("--only-changed", action="store_true", help="skip years whose files are up to date")
     export.add_argument("--swd", action="store_true", help="also write the disability-unit files")
-    export.add_argument("--encoding", choices=ENCODINGS, default=ENCODINGS[0], help="of the .tfx files")
+    export.add_argument("--encoding", default=DEFAULT_ENCODING, help="of the .tfx files; default: UTF-8")
 
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
     run.set_defaults(command=_run_job)

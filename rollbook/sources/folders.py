@@ -1,44 +1,67 @@
-"""Saved timetables in folders, read as rows of the ``timetable_files`` table."""
+"""Saved timetables in folders, read as rows of the ``timetable_files`` table.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark's file sources pass over empty files, which must be quarantined, and decode few encodings. So tasks list
+and read their own share of the schools' folders.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.storage.file_tasks import map_rows, share_out
 from rollbook.storage.files import locate
 
-ENCODINGS = ("utf-8", "windows-1252", "iso-8859-1")
+# UTF-8, with or without a byte order mark.
+DEFAULT_ENCODING = "utf-8-sig"
+
+_FILES = pa.schema(
+    {
+        "school_number": pa.int64(),
+        "file_name": pa.string(),
+        "saved_at": pa.timestamp("us", "UTC"),
+        "json_text": pa.string(),
+    }
+)
 
 
 def read_timetable_folder(
-    spark: SparkSession, folder: str, school_number: int | None = None, encoding: str = "utf-8"
+    spark: SparkSession, folder: str, school_number: int | None = None, encoding: str = DEFAULT_ENCODING
 ) -> DataFrame:
-    """Read the files that lie directly in ``<folder>/<school number>/``, of all schools or of one.
+    """Read the timetables that lie directly in ``<folder>/<school number>/``, of all schools or of one.
 
-    Every file is read, so that wrongly named ones are reported and not overlooked. A file was saved when it
-    was last modified. Its id follows from its school, name and content: saving it unchanged is no new save.
+    For one school, ``folder`` may also be that school's own. Copies and backups are read too, so that they
+    are reported and not overlooked, and text that cannot be decoded is null. A file was saved when it was
+    last modified. Its id follows from its school, name and text: saving it unchanged is no new save.
     """
     root = locate(spark, folder)
-    searched = root if school_number is None else root / school_number
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(searched.uri)
-
-    steps = F.split(F.substr("path", F.lit(len(root.uri) + 2)), "/")
-    school, name = F.get(steps, 0).try_cast("bigint"), F.get(steps, 1)
-    return files.where(school.isNotNull() & (F.size(steps) == 2)).select(
-        F.xxhash64(school, name, "content").alias("file_id"),
-        school.alias("school_number"),
-        name.alias("file_name"),
-        F.col("modificationTime").alias("saved_at"),
-        F.col("modificationTime").alias("received_at"),
-        _decode(F.col("content"), encoding).alias("json_text"),
-    )
+    if not root.exists():
+        raise FileNotFoundError(root.uri)
+    if school_number is None:
+        schools = [(int(name), name) for name in root.names() if name.isdecimal()]
+    else:
+        schools = [(school_number, str(school_number) if (root / school_number).exists() else None)]
 
+    def read_files(rows: Iterator[dict]) -> Iterator[dict]:
+        for school in rows:
+            own_folder = root / school["folder"] if school["folder"] else root
+            for file in own_folder.entries():
+                if not (file.is_file and ".tfx" in file.base_name.lower()):
+                    continue
+                with (own_folder / file.base_name).open() as source:
+                    try:
+                        text = source.read().decode(encoding)
+                    except UnicodeDecodeError:
+                        text = None
+                yield {**school, "file_name": file.base_name, "saved_at": file.mtime, "json_text": text}
 
-def _decode(content: Column, encoding: str) -> Column:
-    """Bytes as text. Invalid UTF-8 gives null, which makes a bad file and not a failed job."""
-    if encoding not in ENCODINGS:
-        raise ValueError(f"The encoding must be one of {', '.join(ENCODINGS)}, not {encoding}.")
-    if encoding == "utf-8":
-        return F.ltrim(F.try_validate_utf8(content.cast("string")), F.lit("\N{BYTE ORDER MARK}"))
-    # Latin-1 is the only single-byte encoding that Spark decodes; any other is a translation of it.
-    every_byte = bytes(range(256))
-    as_latin_1, as_wanted = every_byte.decode("iso-8859-1"), every_byte.decode(encoding, "replace")
-    return F.translate(F.decode(content, "iso-8859-1"), as_latin_1[128:], as_wanted[128:])
+    work = share_out(spark.createDataFrame(schools, "school_number bigint, folder string"), ["school_number"])
+    return map_rows(work, read_files, _FILES).select(
+        F.xxhash64("school_number", "file_name", "json_text").alias("file_id"),
+        "school_number",
+        "file_name",
+        "saved_at",
+        F.col("saved_at").alias("received_at"),
+        "json_text",
+    )

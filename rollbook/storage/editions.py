@@ -7,9 +7,9 @@ Every task attempt writes under names of its own, so retries and speculative att
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator, Mapping, Set
+from collections.abc import Iterable, Iterator, Mapping, Set
 from dataclasses import dataclass
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -35,18 +35,7 @@ SECTIONS = pa.schema({**_FILE, **_BYTES, "first_line_no": pa.int64(), "edition":
 SECTION_TEXTS = pa.schema({**_FILE, "first_line_no": pa.int64(), "text": pa.string()})
 RECEIPTS = pa.schema({**_SCHOOL_YEAR, "folder": pa.string(), "sources": _NUMBERS, "row_counts": _NUMBERS})
 
-# A section's text can be as large as an Arrow batch of records, so results go back a few at a time.
-_RESULTS_PER_BATCH = 64
-
 Batches = Iterator[pa.RecordBatch]
-RowTask = Callable[[Iterator[dict]], Iterator[dict]]
-
-
-def run_on_rows(task: RowTask, schema: pa.Schema, batches: Batches) -> Batches:
-    """Run a task that takes and yields rows as dictionaries under ``mapInArrow``."""
-    results = task(row for batch in batches for row in batch.to_pylist())
-    while rows := list(islice(results, _RESULTS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 @dataclass(frozen=True)

@@ -1,0 +1,29 @@
+"""Running file work in tasks, where each row stands for a file or folder to read or write."""
+
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+# A result can hold a whole document or section of a file, so results go back a few at a time.
+_RESULTS_PER_BATCH = 64
+
+RowTask = Callable[[Iterator[dict]], Iterator[dict]]
+
+
+def share_out(work: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Spread rows over all cores. They are small but slow to work off, so their tasks must not be merged."""
+    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, *by)
+
+
+def map_rows(work: DataFrame, task: RowTask, schema: pa.Schema) -> DataFrame:
+    """Run ``task`` on each partition. It takes and yields rows as dictionaries."""
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = task(row for batch in batches for row in batch.to_pylist())
+        while rows := list(islice(results, _RESULTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return work.mapInArrow(on_batches, from_arrow_schema(schema))

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from functools import cache
 
 from pyarrow import NativeFile
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
@@ -30,10 +30,12 @@ class Location:
     def exists(self) -> bool:
         return self.filesystem.get_file_info(self.path).type != FileType.NotFound
 
+    def entries(self) -> list[FileInfo]:
+        """What lies directly in this folder; nothing if it does not exist."""
+        return self.filesystem.get_file_info(FileSelector(self.path, allow_not_found=True))
+
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        entries = self.filesystem.get_file_info(FileSelector(self.path, allow_not_found=True))
-        return sorted(entry.base_name for entry in entries)
+        return sorted(entry.base_name for entry in self.entries())
 
     def make_folder(self) -> None:
         self.filesystem.create_dir(self.path)

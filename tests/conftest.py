@@ -5,12 +5,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from rollbook.catalog import jobs
 from rollbook.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import physical_plan, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,8 +25,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
-    # Four cores, and up to two attempts per task.
-    session = build_session("local[4, 2]", settings)
+    # Eight cores, and up to two attempts per task.
+    session = build_session("local[8, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -49,24 +47,6 @@ def settings(spark):
     change(dict(before))
 
 
-@pytest.fixture
-def run_distributed(spark, monkeypatch):
-    """Runs a job by name, and fails if anything that it writes or returns has a plan that cannot scale."""
-
-    def checked(rows):
-        plan = physical_plan(rows)
-        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition"):
-            assert operator not in plan
-        return rows
-
-    def checked_write(writer, path, write=DataFrameWriter.parquet):
-        checked(writer._df)
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
-    return lambda name, data_dir: checked(jobs()[name](spark, data_dir))
-
-
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

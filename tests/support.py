@@ -64,7 +64,7 @@ def assert_matches_sql(actual, data_dir, statement):
     """The columns and rows are those of the statement, which must not be empty."""
     wanted = expected(data_dir, statement)
     assert wanted.num_rows > 0
-    assert actual.columns == wanted.column_names
+    assert actual.schema.names == wanted.schema.names
     found, wanted = tuples(actual), tuples(wanted)
     assert list(found - wanted)[:5] == list(wanted - found)[:5] == []
 

@@ -6,7 +6,7 @@ from rollbook.intake.deliveries import take_in
 from rollbook.intake.records import RecordStore, stack_records
 from rollbook.plans.enrolments import enrolments
 from rollbook.sources.documents import parse_documents
-from rollbook.sources.folders import read_timetable_folder
+from rollbook.sources.folders import DEFAULT_ENCODING, read_timetable_folder
 from tests.sample_school import SEMESTER_1, TIDY, document, save
 from tests.support import assert_rows, frame
 
@@ -53,7 +53,11 @@ def test_sparse_and_padded_documents_are_good(spark):
 
 @pytest.mark.parametrize(
     "written_as, read_as, text",
-    [("utf-8-sig", "utf-8", "Zoë’s"), ("cp1252", "windows-1252", "Zoë’s"), ("cp1252", "utf-8", None)],
+    [
+        ("utf-8-sig", DEFAULT_ENCODING, "Zoë’s"),
+        ("cp1252", "windows-1252", "Zoë’s"),
+        ("cp1252", DEFAULT_ENCODING, None),
+    ],
 )
 def test_folders_are_read_in_the_given_encoding(spark, tmp_path, written_as, read_as, text):
     root = tmp_path / "saved timetables"
@@ -64,6 +68,21 @@ def test_folders_are_read_in_the_given_encoding(spark, tmp_path, written_as, rea
     assert_rows(files.select("school_number", "file_name", "json_text"), [(41, "a b.tfx", text)])
 
 
+@pytest.mark.parametrize("folder", ["", "41"], ids=["among all schools", "its own folder"])
+def test_one_school_is_read_alone(spark, tmp_path, folder):
+    for name in ("41/a.tfx", "41/b.TFX.bak", "41/notes.txt", "41/old/c.tfx", "42/d.tfx"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("{}")
+    files = read_timetable_folder(spark, tmp_path / folder, school_number=41)
+    assert_rows(files.select("school_number", "file_name"), [(41, "a.tfx"), (41, "b.TFX.bak")])
+
+
+def test_an_empty_file_is_read_so_that_it_can_be_quarantined(spark, tmp_path):
+    (tmp_path / "TTD_2025_S1.tfx").touch()
+    rejected = take_in(read_timetable_folder(spark, tmp_path, school_number=41)).rejected
+    assert_rows(rejected.select("problem", "json_text"), [("bad_content", "")])
+
+
 def test_loading_a_term_again_replaces_it_and_leaves_the_others(spark, tmp_path):
     store = RecordStore(spark, tmp_path)
     first = [save(1, 41, 1, SEMESTER_1), save(2, 41, 2, TIDY)]
