@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.storage.file_tasks import map_rows, share_out
 from rollbook.storage.files import locate
+from rollbook.storage.task_files import map_rows, share_out
 
 # UTF-8, with or without a byte order mark.
 DEFAULT_ENCODING = "utf-8-sig"
@@ -35,11 +35,11 @@ def read_timetable_folder(
     are reported and not overlooked, and text that cannot be decoded is null. A file was saved when it was
     last modified. Its id follows from its school, name and text: saving it unchanged is no new save.
     """
-    root = locate(spark, folder)
+    root = locate(spark, folder).for_tasks()
     if not root.exists():
         raise FileNotFoundError(root.uri)
     if school_number is None:
-        schools = [(int(name), name) for name in root.names() if name.isdecimal()]
+        schools = [(int(name), name) for name in root.folder_names() if name.isdecimal()]
     else:
         schools = [(school_number, str(school_number) if (root / school_number).exists() else None)]
 
@@ -49,11 +49,10 @@ def read_timetable_folder(
             for file in own_folder.entries():
                 if not (file.is_file and ".tfx" in file.base_name.lower()):
                     continue
-                with (own_folder / file.base_name).open() as source:
-                    try:
-                        text = source.read().decode(encoding)
-                    except UnicodeDecodeError:
-                        text = None
+                try:
+                    text = (own_folder / file.base_name).read().decode(encoding)
+                except UnicodeDecodeError:
+                    text = None
                 yield {**school, "file_name": file.base_name, "saved_at": file.mtime, "json_text": text}
 
     work = share_out(spark.createDataFrame(schools, "school_number bigint, folder string"), ["school_number"])

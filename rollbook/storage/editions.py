@@ -6,6 +6,7 @@ and year are then copied into its files, where they become *sections* that can b
 Every task attempt writes under names of its own, so retries and speculative attempts do no harm.
 """
 
+import json
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Set
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 
-from rollbook.storage.files import Location, unique_name
+from rollbook.storage.task_files import TaskLocation, unique_name
 
 # Tasks carry this module with them, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,10 +43,10 @@ Batches = Iterator[pa.RecordBatch]
 class Editions:
     """The editions of one kind of upload files."""
 
-    root: Location
+    root: TaskLocation
     kind: str
 
-    def folder_of(self, row: dict) -> Location:
+    def folder_of(self, row: dict) -> TaskLocation:
         """The folder that holds all editions of a row's school and year."""
         return self.root / row["school_number"] / row["school_year"] / self.kind
 
@@ -53,16 +54,16 @@ class Editions:
         """The receipt of the newest finished edition of each school and year."""
         for school_year in school_years:
             folder = self.folder_of(school_year)
-            for edition in (folder / name for name in reversed(folder.names())):
+            for edition in (folder / name for name in reversed(folder.folder_names())):
                 if (edition / RECEIPT).exists():
-                    yield {**school_year, "folder": edition.uri, **(edition / RECEIPT).read_json()}
+                    yield {**school_year, "folder": edition.uri, **json.loads((edition / RECEIPT).read())}
                     break
 
     def read_sections(self, sections: Iterator[dict]) -> Iterator[dict]:
         """The text of each section."""
         for section in sections:
             path = self.folder_of(section) / section["edition"] / section["file_name"]
-            yield {**section, "text": _read_range(path, section).decode()}
+            yield {**section, "text": path.read(section["offset"], section["length"]).decode()}
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ class EditionWriter:
     """Writes one run's editions. ``stamp`` is the time of the run, by which editions are ordered."""
 
     editions: Editions
-    spools: Location
+    spools: TaskLocation
     stamp: str
     headers: Mapping[str, str]
     optional: Set[str]
@@ -119,7 +120,7 @@ class EditionWriter:
     def _contents(self, file_name: str, pieces: Iterable[dict]) -> Iterator[tuple[bytes, int]]:
         yield (self.headers[file_name] + LINE_ENDING).encode(), 1
         for piece in pieces:
-            yield _read_range(self.spools / piece["spool"], piece), piece["row_count"]
+            yield (self.spools / piece["spool"]).read(piece["offset"], piece["length"]), piece["row_count"]
 
 
 def _pieces(records: pa.RecordBatch, lengths: pa.Array, spool: str, start: int) -> pa.Table:
@@ -132,8 +133,3 @@ def _pieces(records: pa.RecordBatch, lengths: pa.Array, spool: str, start: int)
     )
     pieces = pieces.append_column("spool", pa.repeat(spool, len(pieces)))
     return pieces.rename_columns(PIECES.names).cast(PIECES)
-
-
-def _read_range(file: Location, part: dict) -> bytes:
-    with file.open() as source:
-        return source.read_at(part["length"], part["offset"])

@@ -1,76 +1,78 @@
-"""File access that works the same in the application and inside tasks, on any shared file system."""
+"""Files and folders as the application sees them: through Hadoop, on any file system that Spark can use."""
 
 import json
-import sys
-import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from functools import cache
 
-from pyarrow import NativeFile
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
-from pyspark import cloudpickle
+from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
-# Tasks carry this module with them, so executors need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from rollbook.storage.task_files import TaskLocation, unique_name
 
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder. Spark knows it by ``uri``, and Arrow's ``filesystem`` by ``path``."""
+    """A file or folder, made by ``locate``. It cannot be sent to tasks; ``for_tasks`` gives one that can."""
 
     uri: str
-    filesystem: FileSystem
-    path: str
+    spark: SparkSession
+    filesystem: JavaObject
 
     def __truediv__(self, name: object) -> "Location":
-        return Location(f"{self.uri}/{name}", self.filesystem, f"{self.path}/{name}")
+        return replace(self, uri=f"{self.uri}/{name}")
 
     def exists(self) -> bool:
-        return self.filesystem.get_file_info(self.path).type != FileType.NotFound
-
-    def entries(self) -> list[FileInfo]:
-        """What lies directly in this folder; nothing if it does not exist."""
-        return self.filesystem.get_file_info(FileSelector(self.path, allow_not_found=True))
-
-    def names(self) -> list[str]:
-        return sorted(entry.base_name for entry in self.entries())
+        return self.filesystem.exists(self._path)
 
     def make_folder(self) -> None:
-        self.filesystem.create_dir(self.path)
-
-    def open(self) -> NativeFile:
-        return self.filesystem.open_input_file(self.path)
-
-    def create(self) -> NativeFile:
-        return self.filesystem.open_output_stream(self.path, compression=None)
+        self.filesystem.mkdirs(self._path)
 
     def read_json(self) -> dict:
-        with self.open() as source:
-            return json.loads(source.read())
+        with closing(self.filesystem.open(self._path)) as source:
+            return json.loads(source.readAllBytes())
 
     def write_json(self, content: dict) -> None:
         """Write a new file that appears whole or not at all."""
-        folder = self.path.rpartition("/")[0]
-        draft = f"{folder}/.draft-{unique_name()}"
-        with self.filesystem.open_output_stream(draft, compression=None) as target:
+        draft = _hadoop_path(self.spark, f"{self.uri}.draft-{unique_name()}")
+        with closing(self.filesystem.create(draft, False)) as target:
             target.write(json.dumps(content, indent=2).encode())
-        self.filesystem.move(draft, self.path)
+        if self.exists() or not self.filesystem.rename(draft, self._path):
+            raise FileExistsError(f"Another writer has made {self.uri}.")
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Location"]:
+        """Make a new folder in this one, and remove that new folder when the block ends."""
+        folder = self / f"temporary-{unique_name()}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            self.filesystem.delete(folder._path, True)
+
+    def for_tasks(self) -> TaskLocation:
+        """The same place as Arrow reaches it, which knows nothing of Hadoop's mount points."""
+        path = self._path
+        if not self.exists():
+            return replace(self, uri=path.getParent().toString()).for_tasks() / path.getName()
+        real = self.filesystem.resolvePath(path).toUri()
+        # Hadoop and Arrow spell the scheme of S3 differently.
+        scheme = "s3" if real.getScheme() == "s3a" else real.getScheme()
+        filesystem, root = FileSystem.from_uri(f"{scheme}://{real.getAuthority() or ''}/")
+        return TaskLocation(self.uri, filesystem, (root.rstrip("/") + real.getPath()).rstrip("/"))
+
+    @property
+    def _path(self) -> JavaObject:
+        return _hadoop_path(self.spark, self.uri)
 
 
 def locate(spark: SparkSession, path: str) -> Location:
     """Resolve a path as Spark does, against the cluster's default file system and working folder."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    qualified = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path)
-    uri = qualified.toUri()
-    filesystem, root = _filesystem(uri.getScheme(), uri.getAuthority() or "")
-    return Location(qualified.toString(), filesystem, root.rstrip("/") + uri.getPath())
-
-
-def unique_name() -> str:
-    """A name that no other run or task attempt uses."""
-    return uuid.uuid4().hex[:16]
+    given = _hadoop_path(spark, str(path))
+    filesystem = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    return Location(filesystem.makeQualified(given).toString(), spark, filesystem)
 
 
 def time_stamp() -> str:
@@ -78,7 +80,5 @@ def time_stamp() -> str:
     return datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
 
 
-@cache
-def _filesystem(scheme: str, authority: str) -> tuple[FileSystem, str]:
-    # Hadoop and Arrow spell the scheme of S3 differently.
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return spark._jvm.org.apache.hadoop.fs.Path(path)

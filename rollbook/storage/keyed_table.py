@@ -11,6 +11,7 @@ folders in use. For every key, a reader takes the rows of the newest folder that
 A table has one writer at a time.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.operators.joins import splittable_join
-from rollbook.storage.files import locate, unique_name
+from rollbook.storage.files import Location, locate
+from rollbook.storage.task_files import unique_name
 
 # Schools with neighbouring numbers share a partition, which keeps files large and reads selective.
 SCHOOLS_PER_BLOCK = 100_000
@@ -65,14 +67,14 @@ class KeyedTable:
             wanted &= F.col("school_block") == _school_block(F.lit(school_number))
         if school_year is not None:
             wanted &= F.col("school_year") == school_year
-        return self._current_rows(self._scan(self._receipt().folders, wanted))
+        return self._current_rows(self._scan(self.folders_in_use(), wanted))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of ``keys``, which has the school, the year or both.
 
         Only the partitions that hold these keys are read.
         """
-        folders = self._receipt().folders
+        folders = self.folders_in_use()
         if not folders:
             return self.read()
         partitions = _partition_values(keys.columns)
@@ -103,19 +105,22 @@ class KeyedTable:
         folder = f"{version:08d}-{unique_name()}"
         self._write(update if kept else update.where("is_row"), folder)
         receipt = _Receipt(version, [*kept, folder], receipt.last_batch_id if batch_id is None else batch_id)
-        (self.location / "_receipts").make_folder()
-        (self.location / "_receipts" / f"{version:08d}.json").write_json(asdict(receipt))
+        self._receipt_file(version).write_json(asdict(receipt))
 
-    def unused_folders(self) -> list[str]:
-        """The folders that later writes have taken in, or that were never finished, for housekeeping."""
-        receipt = self._receipt()
-        earlier = (name for name in self.location.names() if "0" < name < f"{receipt.version + 1:08d}")
-        return [(self.location / name).uri for name in earlier if name not in receipt.folders]
+    def folders_in_use(self) -> list[str]:
+        """The names of the folders that hold the current rows. Between writes, others can be cleared away."""
+        return self._receipt().folders
 
     def _receipt(self) -> _Receipt:
-        receipts = self.location / "_receipts"
-        names = [name for name in receipts.names() if name.endswith(".json")]
-        return _Receipt(**(receipts / names[-1]).read_json()) if names else _Receipt()
+        """The latest receipt. They are numbered without gaps, so it is found without listing them all."""
+        beyond = 1
+        while self._receipt_file(beyond).exists():
+            beyond *= 2
+        version = bisect_left(range(1, beyond), True, key=lambda n: not self._receipt_file(n).exists())
+        return _Receipt(**self._receipt_file(version).read_json()) if version else _Receipt()
+
+    def _receipt_file(self, version: int) -> Location:
+        return self.location / "_receipts" / f"{version:08d}.json"
 
     def _columns(self) -> StructType:
         return self.schema.toNullable()

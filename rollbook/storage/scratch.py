@@ -10,15 +10,20 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.storage.files import Location, locate, unique_name
+from rollbook.storage.files import Location, locate
+from rollbook.storage.task_files import unique_name
 
 _enclosing_scope: ContextVar[Location | None] = ContextVar("enclosing_scope", default=None)
 
 
+def scratch_space(spark: SparkSession) -> Location:
+    """The folder of the enclosing ``scratch_scope``, or else that of the whole application."""
+    return _enclosing_scope.get() or _shared_folder(spark) / f"rollbook-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A folder name that nothing else uses. Inside ``scratch_scope`` it is removed with the scope."""
-    parent = _enclosing_scope.get() or _shared_folder(spark) / f"rollbook-{spark.sparkContext.applicationId}"
-    return parent / f"{label}-{unique_name()}"
+    return scratch_space(spark) / f"{label}-{unique_name()}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -32,14 +37,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[Location]:
 
     DataFrames that are materialized inside the block must not be used after it.
     """
-    folder = scratch_folder(spark, "scope")
-    folder.make_folder()
-    token = _enclosing_scope.set(folder)
-    try:
-        yield folder
-    finally:
-        _enclosing_scope.reset(token)
-        folder.filesystem.delete_dir(folder.path)
+    with scratch_space(spark).temporary_folder() as folder:
+        token = _enclosing_scope.set(folder)
+        try:
+            yield folder
+        finally:
+            _enclosing_scope.reset(token)
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:

@@ -7,13 +7,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from rollbook.exports.queries import class_csv_files
 from rollbook.keys import SCHOOL_YEAR
-from rollbook.storage import keyed_table
-from rollbook.storage.files import Location
+from rollbook.storage import keyed_table, scratch
+from rollbook.storage.files import Location, locate
 from rollbook.storage.keyed_table import KeyedTable
 from rollbook.storage.scratch import materialize, scratch_scope
 from rollbook.storage.upload_folder import CsvFiles, UploadFolder
-from tests.support import assert_rows, snapshot
+from tests.support import assert_matches_sql, assert_rows, snapshot
 
 SCHEMA = "school_number bigint, school_year int, value string"
 
@@ -22,11 +23,18 @@ def test_a_scratch_scope_removes_its_own_data_and_nothing_else(spark):
     outside = materialize(spark.range(3), "outside")
     with scratch_scope(spark) as scope:
         inside = materialize(spark.range(2), "inside")
-        assert all(scope.path in file for file in inside.inputFiles())
+        assert all(scope.uri.removeprefix("file:") in file for file in inside.inputFiles())
     assert not scope.exists()
     assert outside.count() == 3
 
 
+def test_jobs_work_on_a_file_system_that_only_hadoop_knows(spark, odd_dir, tmp_path, monkeypatch):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: locate(spark, "viewfs://cluster/shared/scratch"))
+    assert_matches_sql(class_csv_files(spark, odd_dir), odd_dir, "class_csv_files")
+    assert list(tmp_path.glob("scratch/*/output-*/uploads/1/2025/classes/*/Stage2_CLASSIMP.csv"))
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -79,7 +87,7 @@ class TestKeyedTable:
         table.replace(rows(), keys=rows((2, 2025, "")))
         table.replace(rows((4, 2025, "g")))
         assert_rows(table.read(), [(1, 2025, "f"), (3, 2025, "c"), (4, 2025, "g")])
-        assert [int(Path(folder).name[:8]) for folder in table.unused_folders()] == [1, 2, 3, 5]
+        assert [int(folder[:8]) for folder in table.folders_in_use()] == [4, 6]
 
 
 class TestUploadFolder:

@@ -32,7 +32,7 @@ def test_stream_survives_a_stop(spark, tmp_path, monkeypatch, name, source, stop
 
     def replace_and_stop(table, *arguments, replace=KeyedTable.replace, **options):
         replace(table, *arguments, **options)
-        if table.location.path.endswith(f"/{stop_after}"):
+        if table.location.uri.endswith(f"/{stop_after}"):
             raise InterruptedError("stopped by the test")
 
     run()
