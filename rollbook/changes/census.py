@@ -9,7 +9,7 @@ from rollbook.changes.events import CHANGE_ORDER, deciding_changes, is_add
 from rollbook.functions.instants import period_number
 from rollbook.keys import LESSON, SUBJECT, TERM
 from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import flag_matches, splittable_join
 from rollbook.operators.ordered import with_dense_rank
 from rollbook.plans.enrolments import enrolment_rows
 from rollbook.plans.lessons import distinct_lessons, lesson_entries
@@ -25,9 +25,15 @@ def enrolments_at(timetable: Timetable, changes: DataFrame, instant: datetime) -
 
     Classes are numbered afresh, because a change can alter which of them is mentioned first.
     """
-    lessons = amended_lessons(timetable.students, changes.where(F.col("changed_at") < instant))
-    lessons = materialize(lessons, "lessons")
-    return enrolment_rows(lessons, numbered_offerings(timetable, lessons=lessons)).select(
+    decided = materialize(deciding_changes(changes.where(F.col("changed_at") < instant)), "decided")
+    # Most students change nothing, and their lessons never meet the changes.
+    students = materialize(flag_matches(timetable.students, decided, _STUDENT, "is_changed"), "students")
+    unchanged = students.where(~F.col("is_changed")).drop("is_changed")
+    changed = students.where("is_changed").drop("is_changed")
+    amended = materialize(amended_lessons(changed, decided), "lessons")
+
+    numbered = numbered_offerings(timetable, lessons=lesson_entries(unchanged).unionByName(amended))
+    return enrolment_rows(distinct_lessons(unchanged).unionByName(amended), numbered).select(
         *TERM,
         "student_code",
         "registration_number",
@@ -38,29 +44,23 @@ def enrolments_at(timetable: Timetable, changes: DataFrame, instant: datetime) -
     )
 
 
-def amended_lessons(students: DataFrame, changes: DataFrame) -> DataFrame:
-    """The students' distinct lessons once each lesson's last change is applied.
+def amended_lessons(students: DataFrame, decided: DataFrame) -> DataFrame:
+    """The students' distinct lessons once each lesson's deciding change is applied.
 
     A drop takes the class off every listing of the student. An add of a class that no listing has goes to
     the end of the first one, in the order of the changes. Changes for unlisted students do nothing.
     """
-    decided = materialize(deciding_changes(changes), "decided")
     kept = splittable_join(distinct_lessons(students), decided.where(~is_add()), LESSON, "anti")
-
-    adds = decided.where(is_add())
-    listings = materialize(
-        splittable_join(students, adds.select(*_STUDENT).distinct(), _STUDENT, "semi"), "listings"
-    )
     queued = with_dense_rank(
-        adds,
+        decided.where(is_add()),
         "queue_no",
         group=_STUDENT,
         order=CHANGE_ORDER,
         block=period_number(F.col("changed_at"), timedelta(minutes=1)),
     )
-    new = queued.join(lesson_entries(listings).select(*LESSON).distinct(), list(LESSON), "anti")
+    new = queued.join(lesson_entries(students).select(*LESSON).distinct(), list(LESSON), "anti")
     first_listings = first_per_key(
-        listings.withColumn("listed", F.greatest(F.size("lessons"), F.lit(0))),
+        students.withColumn("listed", F.greatest(F.size("lessons"), F.lit(0))),
         _STUDENT,
         order=["student_pos"],
         keep=["student_pos", "bos_code", "listed"],

@@ -15,7 +15,7 @@ from rollbook.functions.codes import subject_parts
 from rollbook.keys import LESSON, TERM
 from rollbook.operators.groups import first_per_key
 from rollbook.operators.joins import flag_matches, splittable_join
-from rollbook.plans.lessons import named_lessons
+from rollbook.plans.lessons import lesson_entries, named_lessons
 from rollbook.sources.tables import latest_year
 from rollbook.storage.scratch import materialize, scratch_folder
 
@@ -29,21 +29,27 @@ _CLASS = (*TERM, "class_code")
 
 def score_lessons(students: DataFrame, class_names: DataFrame, changes: DataFrame) -> DataFrame:
     """Each lesson of the latest year, whether it was ever dropped, and the chance learned for that."""
-    year = latest_year(students)
-    drops = changes.where(F.col("change_kind") == DROP)
-    lessons = materialize(flag_matches(named_lessons(students), drops, LESSON, "dropped"), "lessons")
-    classes = materialize(_class_features(lessons, class_names), "classes")
-
-    is_latest = F.col("school_year") == year
+    is_latest = F.col("school_year") == latest_year(students)
+    dropped = materialize(_dropped_lessons(students, changes), "dropped")
+    classes = materialize(_class_features(students, dropped, class_names), "classes")
     risks = _fit_and_score(classes.where(~is_latest), classes.where(is_latest))
-    scored = splittable_join(lessons.where(is_latest), risks.select(*_CLASS, "drop_probability"), _CLASS)
-    return scored.select(*LESSON, "dropped", "drop_probability")
+
+    lessons = flag_matches(named_lessons(students.where(is_latest)), dropped, LESSON, "dropped")
+    risks = materialize(risks.select(*_CLASS, "drop_probability"), "risks")
+    return splittable_join(lessons, risks, _CLASS).select(*LESSON, "dropped", "drop_probability")
+
+
+def _dropped_lessons(students: DataFrame, changes: DataFrame) -> DataFrame:
+    drops = changes.where(F.col("change_kind") == DROP)
+    dropping = splittable_join(students, drops, [*TERM, "student_code"], "semi")
+    return splittable_join(lesson_entries(dropping), drops, LESSON, "semi").select(*LESSON).distinct()
 
 
-def _class_features(lessons: DataFrame, class_names: DataFrame) -> DataFrame:
-    outcomes = lessons.groupBy(*_CLASS).agg(
-        F.count("*").alias("lessons"), F.count_if("dropped").alias("drops")
-    )
+def _class_features(students: DataFrame, dropped: DataFrame, class_names: DataFrame) -> DataFrame:
+    """Each class code that has lessons, with its features and how many of its lessons were dropped."""
+    sizes = named_lessons(students).groupBy(*_CLASS).agg(F.count("*").alias("lessons"))
+    drops = dropped.groupBy(*_CLASS).agg(F.count("*").alias("drops"))
+    outcomes = sizes.join(drops, list(_CLASS), "left").fillna(0, ["drops"])
     details = first_per_key(class_names, _CLASS, ["class_pos"])
     derived = {
         **subject_parts(F.col("bos_class_code")),

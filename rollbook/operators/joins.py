@@ -11,14 +11,15 @@ def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
 
     Spark splits an oversized join partition only if both inputs come straight from a shuffle and no
     later step relies on the join's partitioning. The everyday case fails that test: rows joined to
-    their own per-key aggregate, or grouped by the join key afterwards. Joining on one more, derived,
-    column gives the join a partitioning of its own. That column is a hash of the last key, which by
-    convention is the most selective, so it also makes a better sort prefix than a school number.
+    their own per-key aggregate, or grouped by the join key afterwards. Joining on a hash of the key
+    as well as on the key gives the join a partitioning of its own. The hash also sorts faster than a key
+    that starts with a school number.
 
     There is no broadcast hint, because every table grows with the number of schools. Spark still
     broadcasts a side whose size is below its threshold.
     """
-    key_hash = F.xxhash64(F.col(on[-1]).cast("string"))
+    # Hashing the text lets an int on one side meet a bigint on the other.
+    key_hash = F.expr("xxhash64(" + ", ".join(f"string(`{name}`)" for name in on) + ")")
     return (
         left.withColumn("_key_hash", key_hash)
         .join(right.withColumn("_key_hash", key_hash), ["_key_hash", *on], how)

@@ -46,7 +46,7 @@ class KeyedTable:
     """A table with a declared ``schema``, whose rows are replaced in units of ``key``.
 
     A key may have any number of rows, and its columns are never null. Files are partitioned by the year
-    and by blocks of schools, as far as the key has them.
+    and by blocks of schools, as far as the key has them, and sorted by the key's first column.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]):
@@ -132,7 +132,7 @@ class KeyedTable:
             update.withColumns({**partitions, "_writer": writer})
             .hint("rebalance", *partitions, "_writer")
             .drop("_writer")
-            .sortWithinPartitions(*dict.fromkeys([*partitions, *self.key]))
+            .sortWithinPartitions(*partitions, self.key[0])
             .write.partitionBy(*partitions)
             .parquet((self.location / folder).uri)
         )
