@@ -9,7 +9,7 @@ from rollbook.changes.events import CHANGE_ORDER, deciding_changes, is_add
 from rollbook.functions.instants import period_number
 from rollbook.keys import LESSON, SUBJECT, TERM
 from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import flag_matches, splittable_join
+from rollbook.operators.joins import anti_join, flag_matches, splittable_join
 from rollbook.operators.ordered import with_dense_rank
 from rollbook.plans.enrolments import enrolment_rows
 from rollbook.plans.lessons import distinct_lessons, lesson_entries
@@ -50,7 +50,7 @@ def amended_lessons(students: DataFrame, decided: DataFrame) -> DataFrame:
     A drop takes the class off every listing of the student. An add of a class that no listing has goes to
     the end of the first one, in the order of the changes. Changes for unlisted students do nothing.
     """
-    kept = splittable_join(distinct_lessons(students), decided.where(~is_add()), LESSON, "anti")
+    kept = anti_join(distinct_lessons(students), decided.where(~is_add()), LESSON)
     queued = with_dense_rank(
         decided.where(is_add()),
         "queue_no",
@@ -58,7 +58,7 @@ def amended_lessons(students: DataFrame, decided: DataFrame) -> DataFrame:
         order=CHANGE_ORDER,
         block=period_number(F.col("changed_at"), timedelta(minutes=1)),
     )
-    new = queued.join(lesson_entries(students).select(*LESSON).distinct(), list(LESSON), "anti")
+    new = anti_join(queued, lesson_entries(students), LESSON)
     first_listings = first_per_key(
         students.withColumn("listed", F.greatest(F.size("lessons"), F.lit(0))),
         _STUDENT,

@@ -74,13 +74,13 @@ class LessonHistory:
 
     def _held_at_first(self, changes: DataFrame) -> DataFrame:
         """Those of the changes' lessons that the opening lists had."""
-        stored = self.table.lookup(changes.select(*LESSON).distinct())
+        stored = self.table.lookup(changes.select(*LESSON))
         return materialize(stored.where(F.col("valid_from").isNull()).select(*LESSON), "opening")
 
     def _log_and_recall(self, changes: DataFrame) -> DataFrame:
         """Log the changes, and return everything that is logged for their lessons."""
         self._log.replace(changes)
-        return materialize(self._log.lookup(changes.select(*LESSON).distinct()), "logged")
+        return materialize(self._log.lookup(changes.select(*LESSON)), "logged")
 
 
 def _opening_spells(lessons: DataFrame) -> DataFrame:

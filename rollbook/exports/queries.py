@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.exports.bundle import BundleExport
 from rollbook.exports.corrected import corrected_files
 from rollbook.exports.tables import export_table
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import semi_join
 from rollbook.plans import lessons, upload_files
 from rollbook.plans.classes import class_rows, staffed_classes, swd_class_rows, year_numbers
 from rollbook.plans.enrolments import enrolments
@@ -56,7 +56,7 @@ def export_bundle_refresh(
 def swd_export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the separate disability-unit class and enrolment files for the schools that ask for them."""
     asking = read_table(spark, data_dir, "schools").where("swd_export")
-    files = splittable_join(read_table(spark, data_dir, "timetable_files"), asking, ["school_number"], "semi")
+    files = semi_join(read_table(spark, data_dir, "timetable_files"), asking, ["school_number"])
     bundles = BundleExport(spark, output_folder(spark, output_dir))
     return bundles.swd.read_records(bundles.export_swd(bundles.admit(files).current))
 

@@ -8,6 +8,8 @@ Text is cut by Unicode code point and is never trimmed or changed in case.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollbook.functions.names import plain_letters
+
 # Marks a disability-unit class, which is uploaded apart from the mainstream ones.
 SWD_MARKER = "SWD"
 
@@ -66,6 +68,11 @@ def teacher_code(first_name: Column, last_name: Column) -> Column:
     return F.concat(F.substring(first_name, 1, MAX_TEACHER_CODE_LENGTH - 1), initial(last_name))
 
 
+def plain_teacher_code(first_name: Column, last_name: Column) -> Column:
+    """The teacher code of the names' plain letters. Any other character makes the upload fail."""
+    return teacher_code(plain_letters(first_name), plain_letters(last_name))
+
+
 def registration_number(bos_code: Column) -> Column:
     """A student's registration number as it is uploaded: blank where the timetable has none."""
     return F.coalesce(bos_code, F.lit(""))

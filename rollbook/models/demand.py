@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.keys import SCHOOL_YEAR
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import semi_join, splittable_join
 from rollbook.plans.enrolments import subject_takers
 from rollbook.sources.tables import Timetable, latest_year
 from rollbook.storage.scratch import materialize
@@ -37,8 +37,7 @@ def forecast_from_counts(counts: DataFrame, school_year: int | None) -> DataFram
     """Forecast any year, even a future one, from ``stage1`` and ``stage2`` counts of schools' subjects."""
     examples = materialize(_examples(counts), "examples")
     # A year for which nobody has delivered anything says nothing about demand.
-    known_years = counts.select("school_year").where(F.col("school_year") < school_year).distinct()
-    training = splittable_join(examples, known_years, ["school_year"], "semi")
+    training = semi_join(examples, counts.where(F.col("school_year") < school_year), ["school_year"])
     wanted = examples.where(F.col("school_year") == school_year)
 
     size, least, greatest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()

@@ -14,7 +14,7 @@ from rollbook.changes.events import DROP
 from rollbook.functions.codes import subject_parts
 from rollbook.keys import LESSON, TERM
 from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import flag_matches, splittable_join
+from rollbook.operators.joins import flag_matches, semi_join, splittable_join
 from rollbook.plans.lessons import lesson_entries, named_lessons
 from rollbook.sources.tables import latest_year
 from rollbook.storage.scratch import materialize, scratch_folder
@@ -41,8 +41,8 @@ def score_lessons(students: DataFrame, class_names: DataFrame, changes: DataFram
 
 def _dropped_lessons(students: DataFrame, changes: DataFrame) -> DataFrame:
     drops = changes.where(F.col("change_kind") == DROP)
-    dropping = splittable_join(students, drops, [*TERM, "student_code"], "semi")
-    return splittable_join(lesson_entries(dropping), drops, LESSON, "semi").select(*LESSON).distinct()
+    dropping = semi_join(students, drops, [*TERM, "student_code"])
+    return semi_join(lesson_entries(dropping), drops, LESSON).select(*LESSON).distinct()
 
 
 def _class_features(students: DataFrame, dropped: DataFrame, class_names: DataFrame) -> DataFrame:

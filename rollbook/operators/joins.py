@@ -27,6 +27,16 @@ def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
     )
 
 
+def semi_join(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key ``others`` has. A key may be hot on either side."""
+    return splittable_join(rows, others.select(*on).distinct(), on, "semi")
+
+
+def anti_join(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key ``others`` lacks, null keys included. A key may be hot on either side."""
+    return splittable_join(rows, others.select(*on).distinct(), on, "anti")
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add a never-null column that says whether ``others`` has the row's key. Null keys never match."""
     keys = others.select(*on).distinct().withColumn(flag, F.lit(True))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import flag_matches, splittable_join
+from rollbook.operators.joins import anti_join, flag_matches, splittable_join
 from rollbook.storage.scratch import materialize
 
 # A set with more owners than this is crowded. The value affects the cost and not the result.
@@ -39,7 +39,7 @@ def union_sizes(
     shared = splittable_join(crowds_of, _count_members(covered, crowds), crowds).drop("crowds")
 
     other_sets = splittable_join(owners.where(~F.col("is_crowded")), crowds_of, owner, "left")
-    outside = splittable_join(splittable_join(members, other_sets, a_set), covered, covered.columns, "anti")
+    outside = anti_join(splittable_join(members, other_sets, a_set), covered, covered.columns)
     return shared.unionByName(_count_members(outside, owner)).groupBy(*owner).agg(F.sum("size").alias("size"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.keys import TERM
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import semi_join
 
 
 def assignments(slots: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
@@ -18,6 +18,5 @@ def assignments(slots: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
 
 def listed_assignments(teachers: DataFrame, slots: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     """The assignments that have a class id, and a teacher who is listed in the same term."""
-    teacher = [*term, "teacher_id"]
     with_class = assignments(slots.where(F.col("class_name_id").isNotNull()), term)
-    return splittable_join(with_class, teachers.select(*teacher).distinct(), teacher, "semi")
+    return semi_join(with_class, teachers, [*term, "teacher_id"])

@@ -12,10 +12,10 @@ from rollbook.functions.codes import (
     stage_number,
 )
 from rollbook.functions.results_due import enrolment_results_due
-from rollbook.keys import SCHOOL_YEAR, SUBJECT, TERM
-from rollbook.operators.joins import splittable_join
+from rollbook.keys import LESSON, SCHOOL_YEAR, SUBJECT, TERM
+from rollbook.operators.joins import semi_join, splittable_join
 from rollbook.plans.layouts import ENROLMENTS
-from rollbook.plans.lessons import distinct_lessons, lesson_entries, roll_counts
+from rollbook.plans.lessons import distinct_lessons, lesson_entries, named_lessons, roll_counts
 from rollbook.plans.offerings import Cohort, numbered_offerings, taught_classes
 from rollbook.sources.tables import Timetable
 
@@ -93,6 +93,12 @@ def certificate_lessons(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM
     return join_classes(lesson_entries(timetable.students), certificate_classes(timetable, cohort))
 
 
+def distinct_certificate_lessons(timetable: Timetable) -> DataFrame:
+    """The distinct pairs of a student code and a mainstream Stage 1 or 2 class code in each term."""
+    lessons = named_lessons(timetable.students)
+    return semi_join(lessons, certificate_classes(timetable), [*TERM, "class_code"]).select(*LESSON)
+
+
 def subject_takers(timetable: Timetable, subject: Sequence[str] = ("stage", "sace_code")) -> DataFrame:
     """Each mainstream Stage 1 or 2 ``subject`` of each student with a code, once per school and year."""
     lessons = certificate_lessons(timetable).where(F.col("student_code").isNotNull())

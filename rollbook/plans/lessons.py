@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.codes import registration_number
 from rollbook.keys import LESSON, TERM
 from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import anti_join, semi_join
 
 
 def lesson_entries(students: DataFrame) -> DataFrame:
@@ -67,13 +67,13 @@ def _split_by_listings(students: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     listings = students.withColumn("_student", F.xxhash64(*TERM, "student_code"))
     repeated = listings.groupBy("_student").count().where(F.col("count") > 1)
+    once, again = anti_join(listings, repeated, ["_student"]), semi_join(listings, repeated, ["_student"])
+    return _distinct_in_list(once.drop("_student")), _distinct_in_list(again.drop("_student"))
 
-    def lessons_of(how: str) -> DataFrame:
-        chosen = splittable_join(listings, repeated, ["_student"], how).drop("_student")
-        entries = _unnest(chosen, F.posexplode(F.array_distinct("lessons.class_code")))
-        return entries.where(F.col("class_code").isNotNull())
 
-    return lessons_of("anti"), lessons_of("semi")
+def _distinct_in_list(students: DataFrame) -> DataFrame:
+    entries = _unnest(students, F.posexplode(F.array_distinct("lessons.class_code")))
+    return entries.where(F.col("class_code").isNotNull())
 
 
 def _unnest(students: DataFrame, generator: Column) -> DataFrame:

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.codes import has_swd_marker, stage_number, subject_parts
 from rollbook.keys import SUBJECT
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import semi_join, splittable_join
 from rollbook.operators.ordered import position_block, stored_dense_rank
 from rollbook.plans.assignments import assignments, listed_assignments
 from rollbook.plans.lessons import lesson_entries
 from rollbook.sources.tables import Timetable
 
+# One task numbers the classes of a subject that are first mentioned by the same million students.
+_NUMBERING_BLOCK_BITS = 20
+
 
 class Cohort(Enum):
     """Which accredited classes a job is about. The disability unit (SWD) is uploaded separately."""
@@ -36,9 +39,8 @@ class Cohort(Enum):
 def taught_classes(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataFrame:
     """The distinct class codes and subjects of a cohort that have a slot with a listed teacher."""
     term = timetable.term
-    class_id = [*term, "class_name_id"]
-    staffed = listed_assignments(timetable.teachers, timetable.slots, term).select(*class_id).distinct()
-    taught = splittable_join(_accredited(timetable, cohort), staffed, class_id, "semi")
+    staffed = listed_assignments(timetable.teachers, timetable.slots, term)
+    taught = semi_join(_accredited(timetable, cohort), staffed, [*term, "class_name_id"])
     subjects = taught.withColumns(subject_parts(F.col("bos_class_code")))
     return subjects.select(*term, "class_code", *SUBJECT).distinct()
 
@@ -87,7 +89,7 @@ def numbered_offerings(
         "rank",
         group=[*term, "swd", *SUBJECT],
         order=["first_mention"],
-        block=position_block("first_student_pos", bits=20),
+        block=position_block("first_student_pos", bits=_NUMBERING_BLOCK_BITS),
     )
     number = F.when(stage_number(F.col("stage")).isNotNull(), F.col("rank").cast("int")).otherwise(0)
     return ranked.withColumn("class_number", number).drop("rank", "first_mention", "first_student_pos")

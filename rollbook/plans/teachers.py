@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.codes import initial, teacher_code
 from rollbook.keys import SCHOOL_YEAR
 from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import semi_join
 from rollbook.operators.ordered import position_block, with_dense_rank
 from rollbook.plans.layouts import TEACHERS
 
@@ -51,9 +51,7 @@ def teacher_rows(teachers: DataFrame, classes: DataFrame) -> DataFrame:
     The match is on the code and not on the person, so a namesake who teaches nothing is uploaded too.
     """
     names = first_per_key(teachers, [*SCHOOL_YEAR, *NAME], ROSTER_ORDER, keep=ROSTER_ORDER)
-    code = [*SCHOOL_YEAR, "teacher_code"]
-    teaching = splittable_join(with_teacher_code(names), classes.select(*code).distinct(), code, "semi")
-    return arrange_teachers(teaching)
+    return arrange_teachers(semi_join(with_teacher_code(names), classes, [*SCHOOL_YEAR, "teacher_code"]))
 
 
 def arrange_teachers(teachers: DataFrame) -> DataFrame:

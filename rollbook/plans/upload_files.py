@@ -29,6 +29,9 @@ ENROLMENT_FILES: Routes = {
 DUPLICATE_REPORT = "Duplicate_Classes.csv"
 SWD_PREFIX = "SWD_"
 
+# An enrolment file is sorted in stretches of at most 4,096 students.
+_STUDENT_BLOCK_BITS = 12
+
 
 def routed_file(routes: Routes, stage: Column, semester: Column) -> Column:
     """The name of the file that takes a row, or null if none does."""
@@ -61,7 +64,7 @@ def enrolment_files(enrolments: DataFrame, prefix: str = "") -> CsvFiles:
     """The three enrolment files. Stage 2 is enrolled once for the year, from semester 1."""
     student_pos = F.col("source_order")[0]
     files = _routed_files(enrolments, ENROLMENTS, ENROLMENT_FILES, prefix)
-    return replace(files, block=position_block(student_pos, bits=12))
+    return replace(files, block=position_block(student_pos, bits=_STUDENT_BLOCK_BITS))
 
 
 def duplicate_report(duplicates: DataFrame) -> CsvFiles:

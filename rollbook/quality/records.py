@@ -13,7 +13,7 @@ from rollbook.functions.codes import (
     subject_suffix,
 )
 from rollbook.keys import TERM
-from rollbook.operators.joins import flag_matches, splittable_join
+from rollbook.operators.joins import flag_matches, semi_join, splittable_join
 from rollbook.plans.assignments import assignments
 from rollbook.plans.lessons import lesson_entries
 from rollbook.plans.upload_files import ENROLMENT_FILES, routed_file
@@ -146,7 +146,7 @@ def _repeats(records: DataFrame, position: str, column: str) -> DataFrame:
     """Repeats are rare, so they are found from the key alone before any whole record is compared."""
     key = [*TERM, column]
     repeated = records.groupBy(*key).count().where(F.col("count") > 1)
-    return splittable_join(records, repeated, key, "semi").select(
+    return semi_join(records, repeated, key).select(
         F.lit(column).alias("key_name"),
         F.col(position).alias("record_pos"),
         *TERM,

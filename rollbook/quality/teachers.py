@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.keys import SCHOOL_YEAR, TERM
 from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import semi_join
 from rollbook.plans.assignments import listed_assignments
 from rollbook.plans.classes import staffed_classes, year_classes
 from rollbook.plans.offerings import Cohort
@@ -66,7 +66,7 @@ def semester_differences(teachers: DataFrame) -> DataFrame:
         .where(~F.col("before").eqNullSafe(F.col("after")))
         .select(*teacher, difference.alias("difference"), "code_before", "code_after")
     )
-    return splittable_join(differing, in_both_semesters(teachers, SCHOOL_YEAR), SCHOOL_YEAR, "semi")
+    return semi_join(differing, in_both_semesters(teachers, SCHOOL_YEAR), SCHOOL_YEAR)
 
 
 def left_out_swd_teachers(timetable: Timetable) -> DataFrame:

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.codes import is_certificate_stage, stage_number
 from rollbook.keys import SCHOOL_YEAR, SUBJECT, TERM
-from rollbook.operators.joins import splittable_join
 from rollbook.operators.overlap import best_overlaps
-from rollbook.plans.enrolments import certificate_classes, class_rolls, join_classes
+from rollbook.plans.enrolments import (
+    certificate_classes,
+    class_rolls,
+    distinct_certificate_lessons,
+    join_classes,
+)
 from rollbook.plans.lessons import named_lessons
 from rollbook.plans.offerings import Cohort, numbered_offerings
 from rollbook.sources.tables import Timetable
@@ -75,14 +79,8 @@ def audit_sample(timetable: Timetable, size: int = 20, seed: int = 0) -> DataFra
     The enrolments with the lowest hashes are drawn, so the sample depends on nothing but the school's own
     data and the seed. Spark applies the limit in every task before the shuffle.
     """
-    class_code = [*TERM, "class_code"]
-    classes = certificate_classes(timetable).select(*class_code).distinct()
-    population = materialize(
-        splittable_join(named_lessons(timetable.students), classes, class_code, "semi").select(
-            *TERM, "student_code", F.col("class_code").alias("school_class_code")
-        ),
-        "population",
-    )
+    enrolled = distinct_certificate_lessons(timetable).withColumnRenamed("class_code", "school_class_code")
+    population = materialize(enrolled, "population")
     lot = F.xxhash64(F.lit(seed), *population.columns)
     draw = F.row_number().over(Window.partitionBy(*SCHOOL_YEAR).orderBy(lot, *population.columns))
     sample = population.withColumn("draw", draw).where(F.col("draw") <= size).drop("draw")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.codes import is_registration_number
 from rollbook.functions.results_due import FULL_YEAR_CREDITS, SEMESTER_CREDITS
 from rollbook.keys import SCHOOL_YEAR, SEMESTERS, SUBJECT
-from rollbook.operators.joins import flag_matches, splittable_join
+from rollbook.operators.joins import flag_matches, semi_join, splittable_join
 from rollbook.plans.enrolments import certificate_lessons, registered_lessons
 from rollbook.plans.offerings import Cohort
 from rollbook.sources.tables import Timetable, in_both_semesters, latest_year
@@ -70,7 +70,7 @@ def students_of_several_schools(timetable: Timetable) -> DataFrame:
         .agg((F.min("school_number") != F.max("school_number")).alias("at_several"))
         .where("at_several")
     )
-    candidates = splittable_join(timetable.students, listed_twice, student, "semi")
+    candidates = semi_join(timetable.students, listed_twice, student)
     lessons = certificate_lessons(replace(timetable, students=candidates))
     taken = materialize(lessons.select(*student, "school_number", *subject).distinct(), "subjects")
 

@@ -7,10 +7,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.keys import SCHOOL_YEAR, TERM
-from rollbook.operators.joins import splittable_join
-from rollbook.plans.enrolments import certificate_classes, registered_lessons, subject_takers
-from rollbook.plans.lessons import named_lessons
+from rollbook.keys import SCHOOL_YEAR
+from rollbook.operators.joins import semi_join, splittable_join
+from rollbook.plans.enrolments import distinct_certificate_lessons, registered_lessons, subject_takers
 from rollbook.sources.tables import Timetable
 from rollbook.storage.keyed_table import KeyedTable
 from rollbook.storage.scratch import materialize
@@ -23,15 +22,13 @@ SKETCH_PRECISION = 14
 
 def enrolment_totals(timetable: Timetable, schools: DataFrame) -> DataFrame:
     """Each year's distinct students, classes and enrolments per school, per district and overall."""
-    class_code = [*TERM, "class_code"]
-    classes = certificate_classes(timetable).select(*class_code).distinct()
     counts = {
         "student_count": F.count_distinct("student_code"),
         "class_count": F.count_distinct("semester", "class_code"),
         "enrolment_count": F.count("*"),
     }
     per_school = (
-        splittable_join(named_lessons(timetable.students), classes, class_code, "semi")
+        distinct_certificate_lessons(timetable)
         .groupBy(*SCHOOL_YEAR)
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
@@ -96,7 +93,7 @@ def subjects_taken_together(
     # A rare subject is in no frequent set. Leaving it out bounds a basket by the frequent subjects.
     frequent = takers.groupBy("sace_code").count().where(F.col("count") >= needed)
     baskets = materialize(
-        splittable_join(takers, frequent, ["sace_code"], "semi")
+        semi_join(takers, frequent, ["sace_code"])
         .groupBy(*student)
         .agg(F.collect_list("sace_code").alias("items"))
         .select("items"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.keys import SCHOOL_YEAR, TERM
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import semi_join, splittable_join
 from rollbook.operators.unions import union_sizes
 from rollbook.plans.assignments import assignments
 from rollbook.plans.classes import CLASS_DETAILS, class_details
@@ -26,7 +26,7 @@ def year_assignments(timetable: Timetable) -> DataFrame:
     # A semi and an anti join, unlike one outer join, let Spark split a teacher with very many classes.
     idle = staff.join(_identified(timetable.slots, teacher), teacher, "anti")
     return (
-        splittable_join(taught, staff, teacher, "semi")
+        semi_join(taught, staff, teacher)
         .unionByName(idle.withColumn("slot_count", F.lit(0)), allowMissingColumns=True)
         .select(*teacher, "semester", "class_name_id", *CLASS_DETAILS, "slot_count")
     )

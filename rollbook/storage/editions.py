@@ -105,6 +105,7 @@ class EditionWriter:
 
         row_counts = {}
         with_records = groupby(pieces, itemgetter("file_name"))
+        # This is evaluated lazily, once the files that have records are written.
         header_only = ((name, ()) for name in self.headers if name not in {*row_counts, *self.optional})
         for name, file_pieces in chain(with_records, header_only):
             with (folder / name).create() as target:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import semi_join, splittable_join
 from rollbook.storage.files import Location, locate
 from rollbook.storage.task_files import unique_name
 
@@ -152,7 +152,7 @@ class KeyedTable:
         numbered = [write.withColumn("_write", F.lit(number)) for number, write in enumerate(writes)]
         rows = reduce(DataFrame.unionByName, numbered)
         if keys is not None:
-            rows = splittable_join(rows, keys, keys.columns, "semi")
+            rows = semi_join(rows, keys, keys.columns)
         if len(writes) > 1:
             later = reduce(DataFrame.unionByName, numbered[1:])
             newest = later.groupBy(*self.key).agg(F.max("_write").alias("_newest"))

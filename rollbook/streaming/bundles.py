@@ -36,7 +36,7 @@ class BundleStream(StreamJob):
         self.bundles.quarantine.replace(batch.where(~is_good).dropDuplicates(["file_id"]))
 
         arrived = batch.where(is_good).select(*self.current_saves.schema.names)
-        stored = self.current_saves.lookup(arrived.select(*SCHOOL_YEAR).distinct())
+        stored = self.current_saves.lookup(arrived.select(*SCHOOL_YEAR))
         contenders = arrived.withColumn("is_stored", F.lit(False)).unionByName(
             stored.withColumn("is_stored", F.lit(True))
         )

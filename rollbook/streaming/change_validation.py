@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from rollbook.changes.events import change_log, change_problem
 from rollbook.keys import LESSON, TERM
 from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import flag_matches, splittable_join
+from rollbook.operators.joins import flag_matches, semi_join, splittable_join
 from rollbook.storage.scratch import materialize
 from rollbook.streaming.job import StreamJob
+from rollbook.streaming.redeliveries import first_deliveries
 
 ACCEPTED = "accepted"
 
@@ -17,8 +18,8 @@ def validate(changes: DataFrame, students: DataFrame, class_names: DataFrame) ->
     """Add each change's ``status``, and for accepted changes the packed code of their class."""
     student, class_code = [*TERM, "student_code"], [*TERM, "class_code"]
     # A batch is far smaller than the timetable, which is cut down to the batch's keys before it is grouped.
-    students = splittable_join(students, changes.select(*student).distinct(), student, "semi")
-    class_names = splittable_join(class_names, changes.select(*class_code).distinct(), class_code, "semi")
+    students = semi_join(students, changes, student)
+    class_names = semi_join(class_names, changes, class_code)
     classes = first_per_key(class_names, class_code, ["class_pos"], keep=["class_pos", "bos_class_code"])
 
     status = F.coalesce(
@@ -48,7 +49,7 @@ class ChangeValidation(StreamJob):
         self.quarantine = change_log(spark, f"{output_dir}/quarantined_changes", *verdict)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["change_id"])
+        return first_deliveries(stream, "change_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         checked = materialize(validate(batch, self.students, self.class_names), "checked")

@@ -11,6 +11,7 @@ from rollbook.operators.joins import flag_matches
 from rollbook.sources.documents import parse_documents
 from rollbook.storage.keyed_table import KeyedTable
 from rollbook.streaming.job import StreamJob
+from rollbook.streaming.redeliveries import first_deliveries
 
 
 class ClassCodeAlerts(StreamJob):
@@ -31,11 +32,9 @@ class ClassCodeAlerts(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         offending = F.filter("ClassNames", lambda c: is_overlong(c["Code"]) & c["BOSClassCode1"].isNotNull())
         codes = F.array_append(F.array_distinct(offending["Code"]), F.lit(None).cast("string"))
+        good = parse_documents(stream).where(F.col("problem").isNull())
         return (
-            parse_documents(stream)
-            .where(F.col("problem").isNull())
-            .select(*TERM, *SAVE_ORDER, codes.alias("codes"))
-            .dropDuplicates(["file_id"])
+            first_deliveries(good.select(*TERM, *SAVE_ORDER, codes.alias("codes")), "file_id")
             .withColumn("class_code", F.explode("codes"))
             .groupBy(*TERM, "class_code")
             .agg(

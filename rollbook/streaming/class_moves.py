@@ -72,7 +72,7 @@ class ClassMoves(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._log.replace(batch.distinct())
-        self.moves.replace(pair_drops(self._log.lookup(batch.select(*_STUDENT).distinct())))
+        self.moves.replace(pair_drops(self._log.lookup(batch.select(*_STUDENT))))
 
     def result(self) -> DataFrame:
         return self.moves.read()

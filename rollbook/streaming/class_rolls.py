@@ -51,7 +51,7 @@ class ClassRolls(StreamJob):
             F.when(F.col("in_opening_list"), 0).otherwise(step).alias("joined_count"),
             F.when(F.col("in_opening_list"), -step).otherwise(0).alias("left_count"),
         )
-        stored = self.counts.lookup(updates.select(*_CLASS).distinct())
+        stored = self.counts.lookup(updates.select(*_CLASS))
         counts = stored.unionByName(movements).groupBy(*_CLASS).agg(*(F.sum(c).alias(c) for c in _COUNTS))
         # Counts go first. Once the lessons are written, a replay could no longer tell what had moved.
         self.counts.replace(counts, batch_id=batch_id)

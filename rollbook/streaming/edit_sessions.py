@@ -9,6 +9,7 @@ from rollbook.functions.instants import more_than_apart, period_number
 from rollbook.keys import TERM
 from rollbook.storage.keyed_table import KeyedTable
 from rollbook.streaming.job import StreamJob
+from rollbook.streaming.redeliveries import first_deliveries
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -40,7 +41,7 @@ class EditSessions(StreamJob):
         self.sessions = KeyedTable(spark, f"{output_dir}/{self.name}", schema, key=TERM)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["change_id"]).select(
+        return first_deliveries(stream.select("change_id", *TERM, "changed_at"), "change_id").select(
             *TERM,
             F.col("changed_at").alias("first_changed_at"),
             F.col("changed_at").alias("last_changed_at"),
@@ -48,7 +49,7 @@ class EditSessions(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.sessions.lookup(batch.select(*TERM).distinct())
+        stored = self.sessions.lookup(batch.select(*TERM))
         self.sessions.replace(merge_sessions(stored.unionByName(batch)), batch_id=batch_id)
 
     def result(self) -> DataFrame:

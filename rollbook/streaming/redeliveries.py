@@ -1,0 +1,22 @@
+"""Letting each row of a stream through once, however often and however late it is delivered."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop the rows whose id has been seen before. Rows with the same id are copies of each other.
+
+    Spark's streaming deduplication, unlike an aggregate, shuffles every copy to the one task that owns the
+    id. So copies are first thinned out where they are read, and a storm of redeliveries makes no hot task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
