@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -26,6 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command is _list_jobs:
         _list_jobs()
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("rollbook").setLevel(logging.INFO)
     spark = build_session()
     with scratch_scope(spark):
         options.command(spark, options)

@@ -11,6 +11,7 @@ folders in use. For every key, a reader takes the rows of the newest folder that
 A table has one writer at a time.
 """
 
+import logging
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -24,6 +25,8 @@ from rollbook.operators.joins import semi_join, splittable_join
 from rollbook.storage.files import Location, locate
 from rollbook.storage.task_files import unique_name
 
+log = logging.getLogger(__name__)
+
 # Schools with neighbouring numbers share a partition, which keeps files large and reads selective.
 SCHOOLS_PER_BLOCK = 100_000
 
@@ -90,6 +93,7 @@ class KeyedTable:
         """
         receipt = self._receipt()
         if batch_id is not None and batch_id <= receipt.last_batch_id:
+            log.info("%s already has batch %d", self.location.uri, batch_id)
             return
         update = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._columns()))
         update = update.withColumn("is_row", F.lit(True))
@@ -106,6 +110,7 @@ class KeyedTable:
         self._write(update if kept else update.where("is_row"), folder)
         receipt = _Receipt(version, [*kept, folder], receipt.last_batch_id if batch_id is None else batch_id)
         self._receipt_file(version).write_json(asdict(receipt))
+        log.info("Wrote version %d of %s", version, self.location.uri)
 
     def folders_in_use(self) -> list[str]:
         """The names of the folders that hold the current rows. Between writes, others can be cleared away."""

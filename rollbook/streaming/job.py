@@ -1,5 +1,6 @@
 """What all streaming jobs share: a checkpointed query that hands each micro-batch to the job."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.storage.scratch import materialize, scratch_scope
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A job whose tables and checkpoint live in one output folder, so that it resumes where it stopped.
@@ -56,3 +59,4 @@ class StreamJob(ABC):
         # the stream's session has adaptive execution, and with it the splitting of hot keys, turned off.
         with scratch_scope(self.spark):
             self.apply(materialize(batch, "batch", self.spark), batch_id)
+        log.info("Stream %s has applied batch %d", self.name, batch_id)
