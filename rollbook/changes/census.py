@@ -1,5 +1,6 @@
 """Enrolments as they stood at an instant."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -7,17 +8,15 @@ from pyspark.sql import functions as F
 
 from rollbook.changes.events import CHANGE_ORDER, deciding_changes, is_add
 from rollbook.functions.instants import period_number
-from rollbook.keys import LESSON, SUBJECT, TERM
+from rollbook.keys import SUBJECT, TERM
 from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import anti_join, flag_matches, splittable_join
+from rollbook.operators.joins import anti_join, semi_join, splittable_join
 from rollbook.operators.ordered import with_dense_rank
 from rollbook.plans.enrolments import enrolment_rows
 from rollbook.plans.lessons import distinct_lessons, lesson_entries
-from rollbook.plans.offerings import numbered_offerings
-from rollbook.sources.tables import Timetable
+from rollbook.plans.offerings import number_classes, offerings
 from rollbook.storage.scratch import materialize
-
-_STUDENT = (*TERM, "student_code")
+from rollbook.timetable import Part, Timetable, united
 
 
 def enrolments_at(timetable: Timetable, changes: DataFrame, instant: datetime) -> DataFrame:
@@ -26,14 +25,7 @@ def enrolments_at(timetable: Timetable, changes: DataFrame, instant: datetime) -
     Classes are numbered afresh, because a change can alter which of them is mentioned first.
     """
     decided = materialize(deciding_changes(changes.where(F.col("changed_at") < instant)), "decided")
-    # Most students change nothing, and their lessons never meet the changes.
-    students = materialize(flag_matches(timetable.students, decided, _STUDENT, "is_changed"), "students")
-    unchanged = students.where(~F.col("is_changed")).drop("is_changed")
-    changed = students.where("is_changed").drop("is_changed")
-    amended = materialize(amended_lessons(changed, decided), "lessons")
-
-    numbered = numbered_offerings(timetable, lessons=lesson_entries(unchanged).unionByName(amended))
-    return enrolment_rows(distinct_lessons(unchanged).unionByName(amended), numbered).select(
+    return united(_amended_enrolments(*part) for part in timetable.parts_with(decided)).select(
         *TERM,
         "student_code",
         "registration_number",
@@ -44,28 +36,35 @@ def enrolments_at(timetable: Timetable, changes: DataFrame, instant: datetime) -
     )
 
 
-def amended_lessons(students: DataFrame, decided: DataFrame) -> DataFrame:
+def amended_lessons(students: DataFrame, decided: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     """The students' distinct lessons once each lesson's deciding change is applied.
 
     A drop takes the class off every listing of the student. An add of a class that no listing has goes to
     the end of the first one, in the order of the changes. Changes for unlisted students do nothing.
     """
-    kept = anti_join(distinct_lessons(students), decided.where(~is_add()), LESSON)
+    student, lesson = [*term, "student_code"], [*term, "student_code", "class_code"]
+    kept = anti_join(distinct_lessons(students, term), decided.where(~is_add()), lesson)
     queued = with_dense_rank(
         decided.where(is_add()),
         "queue_no",
-        group=_STUDENT,
+        group=student,
         order=CHANGE_ORDER,
         block=period_number(F.col("changed_at"), timedelta(minutes=1)),
     )
-    new = anti_join(queued, lesson_entries(students), LESSON)
+    adding = semi_join(students, decided.where(is_add()), student)
+    new = anti_join(queued, lesson_entries(adding), lesson)
     first_listings = first_per_key(
-        students.withColumn("listed", F.greatest(F.size("lessons"), F.lit(0))),
-        _STUDENT,
+        adding.withColumn("listed", F.greatest(F.size("lessons"), F.lit(0))),
+        student,
         order=["student_pos"],
         keep=["student_pos", "bos_code", "listed"],
     )
-    appended = splittable_join(new, first_listings, _STUDENT).withColumn(
+    appended = splittable_join(new, first_listings, student).withColumn(
         "lesson_no", (F.col("listed") + F.col("queue_no")).cast("int")
     )
     return kept.unionByName(appended.select(*kept.columns))
+
+
+def _amended_enrolments(part: Part, decided: DataFrame) -> DataFrame:
+    lessons = part.placed(materialize(amended_lessons(part.students, decided, part.term), "lessons"))
+    return enrolment_rows(lessons, number_classes(offerings(part), lessons, part.term), part.term)

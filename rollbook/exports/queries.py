@@ -10,16 +10,17 @@ from rollbook.exports.corrected import corrected_files
 from rollbook.exports.tables import export_table
 from rollbook.operators.joins import semi_join
 from rollbook.plans import lessons, upload_files
-from rollbook.plans.classes import class_rows, staffed_classes, swd_class_rows, year_numbers
+from rollbook.plans.classes import class_rows, class_teacher_rows, swd_class_rows, year_numbers
 from rollbook.plans.enrolments import enrolments
 from rollbook.plans.layouts import CLASSES
 from rollbook.plans.offerings import Cohort, numbered_offerings
-from rollbook.plans.teachers import roster, teacher_rows
+from rollbook.plans.teachers import roster
 from rollbook.quality.class_codes import duplicate_classes, overlong_classes
 from rollbook.reporting_dates import FINAL_EXPORT, FIRST_UPLOAD
-from rollbook.sources.tables import Timetable, read_table, read_timetable
+from rollbook.sources.tables import read_table, read_timetable
 from rollbook.storage.scratch import materialize, output_folder
 from rollbook.storage.upload_folder import CsvFiles, UploadFolder
+from rollbook.timetable import Timetable
 
 
 def export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,8 +77,7 @@ def class_export(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def teacher_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the teachers to upload: everyone whose code appears on a mainstream class."""
     timetable = read_timetable(spark, data_dir)
-    rows = teacher_rows(timetable.teachers, staffed_classes(timetable))
-    return _store(rows, "teacher_export", timetable, output_dir)
+    return _store(class_teacher_rows(timetable), "teacher_export", timetable, output_dir)
 
 
 def swd_enrolment_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,8 +95,8 @@ def swd_class_export(spark: SparkSession, data_dir: str, output_dir: str | None
 def enrolment_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each school and year's three enrolment files from the record tables, in source order."""
     timetable = read_timetable(spark, data_dir)
-    rows = enrolments(timetable)
-    return _publish([upload_files.enrolment_files(rows)], "enrolments", timetable, output_dir)
+    files = [upload_files.enrolment_files(enrolments(part)) for part in timetable.parts]
+    return _publish(files, "enrolments", timetable, output_dir)
 
 
 def class_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,8 +111,8 @@ def class_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 def teacher_csv_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each school and year's teacher file from the record tables, in roster order."""
     timetable = read_timetable(spark, data_dir)
-    rows = teacher_rows(timetable.teachers, staffed_classes(timetable))
-    return _publish([upload_files.teacher_file(rows)], "teachers", timetable, output_dir)
+    files = [upload_files.teacher_file(class_teacher_rows(part)) for part in timetable.parts]
+    return _publish(files, "teachers", timetable, output_dir)
 
 
 def duplicate_class_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rollbook.concurrency import concurrently
 from rollbook.keys import TERM
 from rollbook.sources.documents import extract_records
-from rollbook.sources.tables import RECORD_TABLES, SCHEMAS, Timetable
+from rollbook.sources.tables import RECORD_TABLES, SCHEMAS
 from rollbook.storage.keyed_table import KeyedTable
+from rollbook.timetable import Timetable
 
 _RECORD_TYPES = ("teacher", "class", "slot", "student")
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from rollbook.keys import SCHOOL_YEAR
 from rollbook.operators.joins import semi_join, splittable_join
 from rollbook.plans.enrolments import subject_takers
-from rollbook.sources.tables import Timetable, latest_year
+from rollbook.sources.tables import latest_year
 from rollbook.storage.scratch import materialize
+from rollbook.timetable import Timetable
 
 # The forecast of no change weighs as much as this many examples.
 PRIOR_EXAMPLES = 10

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.k_means import k_means
 from rollbook.plans.enrolments import subject_takers
-from rollbook.sources.tables import Timetable
 from rollbook.storage.scratch import materialize
+from rollbook.timetable import Timetable
 
 # The model has one number per group and subject. Three letters allow 17,576 subjects; the rest is for typos.
 MAX_SUBJECTS = 250_000

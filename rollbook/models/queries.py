@@ -16,9 +16,8 @@ def subject_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lesson_drop_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely each lesson of the latest year is to be dropped, and so to need amending."""
-    timetable = read_timetable(spark, data_dir)
-    changes = read_table(spark, data_dir, "lesson_changes")
-    return score_lessons(timetable.students, timetable.class_names, changes)
+    tables = (read_table(spark, data_dir, name) for name in ("students", "class_names", "lesson_changes"))
+    return score_lessons(*tables)
 
 
 def subject_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

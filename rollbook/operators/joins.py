@@ -1,10 +1,12 @@
-"""Equi-joins whose hot keys Spark can split."""
+"""Equi-joins that either stay within a shard or let Spark split their hot keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.shards import SHARD
+
 
 def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """``left.join(right, on, how)``, arranged so that adaptive execution can always split a hot key.
@@ -17,7 +19,11 @@ def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
 
     There is no broadcast hint, because every table grows with the number of schools. Spark still
     broadcasts a side whose size is below its threshold.
+
+    Shards have no hot keys and are of bounded size, so a join on ``SHARD`` is a hash join where they lie.
     """
+    if SHARD in on:
+        return left.join(right.hint("shuffle_hash"), list(on), how)
     # Hashing the text lets an int on one side meet a bigint on the other.
     key_hash = F.expr("xxhash64(" + ", ".join(f"string(`{name}`)" for name in on) + ")")
     return (
@@ -29,11 +35,14 @@ def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
 
 def semi_join(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key ``others`` has. A key may be hot on either side."""
-    return splittable_join(rows, others.select(*on).distinct(), on, "semi")
+    # Spark would move a semi or anti join ahead of the sharding, and shuffle both sides for it.
+    return splittable_join(rows, others.select(*on).distinct(), on, "inner" if SHARD in on else "semi")
 
 
 def anti_join(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key ``others`` lacks, null keys included. A key may be hot on either side."""
+    if SHARD in on:
+        return flag_matches(rows, others, on, "_matched").where(~F.col("_matched")).drop("_matched")
     return splittable_join(rows, others.select(*on).distinct(), on, "anti")
 
 

@@ -5,7 +5,7 @@ stretches of its order. Every block is sorted on its own, and only a one-row sum
 meets the rest of the group. The caller supplies the block as an expression that never decreases along
 the order, such as ``position_block`` of a position or the minute of a timestamp.
 
-Group columns must not be null.
+Group columns must not be null. Groups within a shard are known to be small, and are ranked where they lie.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.shards import SHARD
 from rollbook.storage.scratch import materialize
 
 
@@ -25,6 +26,8 @@ def with_dense_rank(
     rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:
     """Number the distinct values of ``order`` in each group from 1, without gaps. Reads ``rows`` twice."""
+    if SHARD in group:
+        return rows.withColumn(name, _dense_rank(group, order))
     return _continue_ranks(_rank_in_blocks(rows, name, group, order, block), name, group)
 
 
@@ -34,7 +37,10 @@ def stored_dense_rank(
     """``with_dense_rank`` for rows that are costly to compute: reads them once and materializes the result.
 
     If all rows turn out to lie in the same block, their ranks are final and the second pass is skipped.
+    Rows in shards need no second pass, and are not stored.
     """
+    if SHARD in group:
+        return rows.withColumn(name, _dense_rank(group, order))
     ranked = materialize(_rank_in_blocks(rows, name, group, order, block), name)
     first_block, last_block = ranked.agg(F.min("_block"), F.max("_block")).first()
     if first_block == last_block:
@@ -59,8 +65,11 @@ def with_previous(
 def _rank_in_blocks(
     rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:
-    in_block = Window.partitionBy(*group, "_block").orderBy(*order)
-    return rows.withColumn("_block", block).withColumn(name, F.dense_rank().over(in_block).cast("long"))
+    return rows.withColumn("_block", block).withColumn(name, _dense_rank([*group, "_block"], order))
+
+
+def _dense_rank(group: Sequence[str], order: Sequence[str]) -> Column:
+    return F.dense_rank().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
 
 
 def _continue_ranks(ranked: DataFrame, name: str, group: Sequence[str]) -> DataFrame:

@@ -1,9 +1,10 @@
 """Classes: which teacher takes which accredited class during the year, under what class number."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.concurrency import concurrently
 from rollbook.functions.codes import subject_parts
 from rollbook.functions.results_due import class_results_due
 from rollbook.keys import SCHOOL_YEAR, TERM
@@ -12,9 +13,8 @@ from rollbook.operators.joins import splittable_join
 from rollbook.plans.assignments import assignments
 from rollbook.plans.layouts import CLASSES
 from rollbook.plans.offerings import Cohort, numbered_offerings
-from rollbook.plans.teachers import ROSTER_ORDER, with_teacher_code
-from rollbook.sources.tables import Timetable
-from rollbook.storage.scratch import materialize
+from rollbook.plans.teachers import ROSTER_ORDER, teacher_rows, with_teacher_code
+from rollbook.timetable import Timetable, per_school_year
 
 CLASS_DETAILS = ("class_code", "subject_code", "bos_class_code")
 
@@ -22,34 +22,36 @@ CLASS_DETAILS = ("class_code", "subject_code", "bos_class_code")
 CLASS_ORDER = ("semester", "roster_semester", "teacher_pos", "first_slot_pos")
 
 
-def class_details(class_names: DataFrame) -> DataFrame:
+def class_details(class_names: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     """What each class id means in its term. Where an id is listed twice, the first listing counts."""
-    return first_per_key(class_names, [*TERM, "class_name_id"], ["class_pos"], keep=CLASS_DETAILS)
+    return first_per_key(class_names, [*term, "class_name_id"], ["class_pos"], keep=CLASS_DETAILS)
 
 
+@per_school_year
 def staffed_classes(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataFrame:
     """One row per term, teacher id and class id, for a cohort's classes that have a subject code.
 
     A teacher counts in every semester of a year in which any semester lists them, under the code that
     their first listing gives.
     """
-    teacher = [*SCHOOL_YEAR, "teacher_id"]
+    term, teacher = timetable.term, [*timetable.year, "teacher_id"]
     staff = first_per_key(
         with_teacher_code(timetable.teachers), teacher, ROSTER_ORDER, keep=[*ROSTER_ORDER, "teacher_code"]
     ).withColumnRenamed("semester", "roster_semester")
     # Filtering before the first listing is chosen would let a later listing of the same id stand in.
-    classes = class_details(timetable.class_names).where(
+    classes = class_details(timetable.class_names, term).where(
         F.col("subject_code").isNotNull() & cohort.includes(F.col("bos_class_code"))
     )
-    assigned = splittable_join(assignments(timetable.slots), classes, [*TERM, "class_name_id"])
+    assigned = splittable_join(assignments(timetable.slots, term), classes, [*term, "class_name_id"])
     return splittable_join(assigned, staff, teacher)
 
 
+@per_school_year
 def year_classes(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataFrame:
     """The year's first row per teacher code and class code: a class that runs on stays in semester 1."""
     classes = first_per_key(
         staffed_classes(timetable, cohort).withColumnRenamed("class_code", "school_class_code"),
-        [*SCHOOL_YEAR, "teacher_code", "school_class_code"],
+        [*timetable.year, "teacher_code", "school_class_code"],
         CLASS_ORDER,
         keep=[*CLASS_ORDER, "bos_class_code"],
     )
@@ -59,34 +61,38 @@ def year_classes(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> Da
     )
 
 
-def year_numbers(numbered: DataFrame) -> DataFrame:
+def year_numbers(numbered: DataFrame, year: Sequence[str] = SCHOOL_YEAR) -> DataFrame:
     """The distinct numbers that each class code has in a year, and where each of them first occurs."""
     first_use = ["semester", "class_pos"]
-    lookup = first_per_key(numbered, [*SCHOOL_YEAR, "class_code", "class_number"], first_use, keep=first_use)
+    lookup = first_per_key(numbered, [*year, "class_code", "class_number"], first_use, keep=first_use)
     return lookup.withColumnsRenamed({"class_code": "school_class_code", "semester": "first_semester"})
 
 
+@per_school_year
 def class_rows(timetable: Timetable) -> DataFrame:
-    """The mainstream class upload rows, with the class numbers that the enrolments use.
+    """The mainstream class upload rows, with the class numbers that the enrolments use."""
+    return numbered_class_rows(timetable, numbered_offerings(timetable))
+
+
+def numbered_class_rows(timetable: Timetable, numbered: DataFrame) -> DataFrame:
+    """The class rows, for plans that have the ``numbered`` offerings at hand.
 
     Numbers restart each semester but are looked up for the whole year. A class has a row for each number
     its code has had, or one row without a number if nobody takes it.
     """
-    return class_rows_and_offerings(timetable)[0]
-
-
-def class_rows_and_offerings(timetable: Timetable) -> tuple[DataFrame, DataFrame]:
-    """The class rows and the numbered offerings behind them, for jobs that build the enrolments as well."""
-    numbered, classes = concurrently(
-        timetable.teachers.sparkSession,
-        lambda: numbered_offerings(timetable),
-        lambda: materialize(year_classes(timetable), "classes"),
-    )
-    rows = splittable_join(classes, year_numbers(numbered), [*SCHOOL_YEAR, "school_class_code"], "left")
-    return CLASSES.arrange(rows, order=[*CLASS_ORDER, "first_semester", "class_pos"]), numbered
+    numbers = year_numbers(numbered, timetable.year)
+    rows = splittable_join(year_classes(timetable), numbers, [*timetable.year, "school_class_code"], "left")
+    return CLASSES.arrange(rows, order=[*CLASS_ORDER, "first_semester", "class_pos"])
 
 
+@per_school_year
 def swd_class_rows(timetable: Timetable) -> DataFrame:
     """The disability-unit class upload rows. They are uploaded without class numbers."""
     rows = year_classes(timetable, Cohort.SWD).withColumn("class_number", F.lit(None).cast("int"))
     return CLASSES.arrange(rows, order=CLASS_ORDER)
+
+
+@per_school_year
+def class_teacher_rows(timetable: Timetable) -> DataFrame:
+    """The teacher upload rows. They need the teacher codes of the mainstream classes, but no students."""
+    return teacher_rows(timetable.teachers, staffed_classes(timetable), timetable.year)

@@ -12,25 +12,26 @@ from rollbook.functions.codes import (
     stage_number,
 )
 from rollbook.functions.results_due import enrolment_results_due
-from rollbook.keys import LESSON, SCHOOL_YEAR, SUBJECT, TERM
+from rollbook.keys import SUBJECT, TERM
 from rollbook.operators.joins import semi_join, splittable_join
 from rollbook.plans.layouts import ENROLMENTS
 from rollbook.plans.lessons import distinct_lessons, lesson_entries, named_lessons, roll_counts
 from rollbook.plans.offerings import Cohort, numbered_offerings, taught_classes
-from rollbook.sources.tables import Timetable
+from rollbook.timetable import Timetable, per_school_year
 
 
-def join_classes(lessons: DataFrame, classes: DataFrame) -> DataFrame:
+def join_classes(lessons: DataFrame, classes: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     """Join lessons to the classes that have their code in the same term."""
-    return splittable_join(lessons, classes, [*TERM, "class_code"])
+    return splittable_join(lessons, classes, [*term, "class_code"])
 
 
-def enrolment_rows(lessons: DataFrame, numbered: DataFrame) -> DataFrame:
+def enrolment_rows(lessons: DataFrame, numbered: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     """The upload rows of distinct ``lessons`` in ``numbered`` offerings.
 
     A team-taught class gives its students one identical row per teacher.
     """
-    rows = join_classes(lessons, numbered).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    copies = F.explode(F.sequence(F.lit(1), "copies"))
+    rows = join_classes(lessons, numbered, term).withColumn("_copy", copies)
     results_due = enrolment_results_due(F.col("class_code"), F.col("semester"))
     return arrange_enrolments(
         rows.withColumns({"school_class_code": F.col("class_code"), "results_due": results_due})
@@ -54,9 +55,11 @@ def arrange_enrolments(lessons: DataFrame) -> DataFrame:
     return ENROLMENTS.arrange(filled, order=["student_pos", "lesson_no", "class_pos"])
 
 
+@per_school_year
 def enrolments(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataFrame:
     """The enrolment upload rows of one cohort."""
-    return enrolment_rows(distinct_lessons(timetable.students), numbered_offerings(timetable, cohort))
+    lessons = distinct_lessons(timetable.students, timetable.term)
+    return enrolment_rows(lessons, numbered_offerings(timetable, cohort), timetable.term)
 
 
 def enrolment_row_count() -> Column:
@@ -64,15 +67,15 @@ def enrolment_row_count() -> Column:
     return F.sum(F.col("seat_count") * F.col("copies")).alias("enrolment_rows")
 
 
-def class_rolls(offerings: DataFrame, students: DataFrame, *details: str) -> DataFrame:
+def class_rolls(timetable: Timetable, offerings: DataFrame, *details: str) -> DataFrame:
     """The ``student_count`` and ``enrolment_rows`` of each class code and subject that has enrolments.
 
     ``details`` are further columns of the offerings to keep. ``stage`` becomes an integer.
     """
     return (
-        join_classes(roll_counts(students), offerings)
+        join_classes(roll_counts(timetable.students, timetable.term), offerings, timetable.term)
         .withColumns({"stage": stage_number(F.col("stage")), "school_class_code": F.col("class_code")})
-        .groupBy(*TERM, *SUBJECT, "school_class_code", *details)
+        .groupBy(*timetable.term, *SUBJECT, "school_class_code", *details)
         .agg(F.max("student_count").alias("student_count"), enrolment_row_count())
     )
 
@@ -84,25 +87,30 @@ def certificate_classes(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM
     return classes.withColumn("stage", stage_number(stage))
 
 
+@per_school_year
 def certificate_lessons(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataFrame:
     """The lesson entries that give a Stage 1 or 2 enrolment, with their subjects. Repeated entries stay.
 
     Reports that count distinct students start here, since they need neither class numbers nor a row per
     teacher.
     """
-    return join_classes(lesson_entries(timetable.students), certificate_classes(timetable, cohort))
+    classes = certificate_classes(timetable, cohort)
+    return join_classes(lesson_entries(timetable.students), classes, timetable.term)
 
 
+@per_school_year
 def distinct_certificate_lessons(timetable: Timetable) -> DataFrame:
     """The distinct pairs of a student code and a mainstream Stage 1 or 2 class code in each term."""
-    lessons = named_lessons(timetable.students)
-    return semi_join(lessons, certificate_classes(timetable), [*TERM, "class_code"]).select(*LESSON)
+    lessons = named_lessons(timetable.students, timetable.term)
+    enrolled = semi_join(lessons, certificate_classes(timetable), [*timetable.term, "class_code"])
+    return enrolled.select(*lessons.columns)
 
 
+@per_school_year
 def subject_takers(timetable: Timetable, subject: Sequence[str] = ("stage", "sace_code")) -> DataFrame:
     """Each mainstream Stage 1 or 2 ``subject`` of each student with a code, once per school and year."""
     lessons = certificate_lessons(timetable).where(F.col("student_code").isNotNull())
-    return lessons.select(*SCHOOL_YEAR, "student_code", *subject).distinct()
+    return lessons.select(*timetable.year, "student_code", *subject).distinct()
 
 
 def registered_lessons(timetable: Timetable) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.keys import SCHOOL_YEAR
+from rollbook.operators.shards import SHARD
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,7 @@ class Layout:
         """Fill in the fixed fields and keep the layout's columns, the school and year, and ``source_order``.
 
         ``source_order`` packs the integer columns named in ``order``. It sorts the rows of a file.
+        Rows that are in shards stay there.
         """
         filled = rows.withColumns(
             {
@@ -44,7 +46,8 @@ class Layout:
                 **{name: F.lit(value) for name, value in self._fixed.items()},
             }
         )
-        return filled.select(*dict.fromkeys([*self.columns, *SCHOOL_YEAR, "source_order"]))
+        scope = (name for name in rows.columns if name in (SHARD, *SCHOOL_YEAR))
+        return filled.select(*dict.fromkeys([*self.columns, *scope, "source_order"]))
 
 
 # The headings and fixed values below are those of the certificate system's import files.

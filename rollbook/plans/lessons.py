@@ -1,12 +1,12 @@
 """Students' lesson lists as rows. ``(student_pos, lesson_no)`` is a lesson's place in the source."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import registration_number
-from rollbook.keys import LESSON, TERM
-from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import anti_join, semi_join
+from rollbook.keys import TERM
 
 
 def lesson_entries(students: DataFrame) -> DataFrame:
@@ -26,56 +26,51 @@ def student_lesson_rows(students: DataFrame) -> DataFrame:
     )
 
 
-def distinct_lessons(students: DataFrame) -> DataFrame:
+def listed_lessons(students: DataFrame) -> DataFrame:
+    """One row per distinct, non-null class code of each lesson list, in the order of the list."""
+    entries = _unnest(students, F.posexplode(F.array_distinct("lessons.class_code")))
+    return entries.where(F.col("class_code").isNotNull())
+
+
+def first_place() -> tuple[Column, Column]:
+    """Aggregates the earliest place among ``listed_lessons`` of one class code.
+
+    Two numbers can be aggregated by hashing, whereas the minimum of a struct would sort every lesson.
+    """
+    return F.min("student_pos").alias("student_pos"), F.min_by("lesson_no", "student_pos").alias("lesson_no")
+
+
+def distinct_lessons(students: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     """One row per *seat*, at its first place.
 
     A seat is a distinct student code, registration number and class code in a term. Null student codes and
     null numbers count as values.
     """
-    listed_once, listed_again = _split_by_listings(students)
-    merged = first_per_key(listed_again, [*LESSON, "bos_code"], ["student_pos", "lesson_no"])
-    return listed_once.unionByName(merged)
+    seats = listed_lessons(students).groupBy(*term, "student_code", "bos_code", "class_code")
+    return seats.agg(*first_place())
 
 
-def seat_counts(students: DataFrame) -> DataFrame:
+def seat_counts(students: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     """One row per term, student code and class code, with its ``seat_count``. Null student codes stay."""
-    listed_once, listed_again = _split_by_listings(students)
-    merged = listed_again.groupBy(*LESSON).agg(F.count_distinct(F.struct("bos_code")).alias("seat_count"))
-    return listed_once.select(*LESSON, F.lit(1).alias("seat_count")).unionByName(merged)
+    seats = distinct_lessons(students, term)
+    return seats.groupBy(*term, "student_code", "class_code").agg(F.count("*").alias("seat_count"))
 
 
-def named_lessons(students: DataFrame) -> DataFrame:
+def named_lessons(students: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     """The distinct pairs of a non-null student code and class code in each term."""
-    return seat_counts(students.where(F.col("student_code").isNotNull())).select(*LESSON)
+    is_named = F.col("student_code").isNotNull() & F.col("class_code").isNotNull()
+    return lesson_entries(students).where(is_named).select(*term, "student_code", "class_code").distinct()
 
 
-def roll_counts(students: DataFrame) -> DataFrame:
+def roll_counts(students: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     """Per term and class code, the number of distinct non-null student codes and of seats."""
     return (
-        seat_counts(students)
-        .groupBy(*TERM, "class_code")
+        seat_counts(students, term)
+        .groupBy(*term, "class_code")
         .agg(F.count("student_code").alias("student_count"), F.sum("seat_count").alias("seat_count"))
     )
 
 
-def _split_by_listings(students: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each list's distinct class codes: those of students whom their term lists once, and those of the rest.
-
-    Lessons outnumber students several times over, and nearly every student is listed once. Those lessons are
-    distinct as they stand, which saves shuffling them. Students are compared by a hash, and a collision
-    merely sends one more of them the longer way.
-    """
-    listings = students.withColumn("_student", F.xxhash64(*TERM, "student_code"))
-    repeated = listings.groupBy("_student").count().where(F.col("count") > 1)
-    once, again = anti_join(listings, repeated, ["_student"]), semi_join(listings, repeated, ["_student"])
-    return _distinct_in_list(once.drop("_student")), _distinct_in_list(again.drop("_student"))
-
-
-def _distinct_in_list(students: DataFrame) -> DataFrame:
-    entries = _unnest(students, F.posexplode(F.array_distinct("lessons.class_code")))
-    return entries.where(F.col("class_code").isNotNull())
-
-
 def _unnest(students: DataFrame, generator: Column) -> DataFrame:
     carried = (name for name in students.columns if name != "lessons")
     entries = students.select(*carried, generator.alias("lesson_no", "class_code"))

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import has_swd_marker, stage_number, subject_parts
-from rollbook.keys import SUBJECT
+from rollbook.keys import SUBJECT, TERM
 from rollbook.operators.joins import semi_join, splittable_join
 from rollbook.operators.ordered import position_block, stored_dense_rank
 from rollbook.plans.assignments import assignments, listed_assignments
-from rollbook.plans.lessons import lesson_entries
-from rollbook.sources.tables import Timetable
+from rollbook.plans.lessons import first_place, listed_lessons
+from rollbook.timetable import Timetable, per_school_year
 
 # One task numbers the classes of a subject that are first mentioned by the same million students.
 _NUMBERING_BLOCK_BITS = 20
@@ -36,6 +36,7 @@ class Cohort(Enum):
         return has_swd_marker(packed_code) if self is Cohort.SWD else ~has_swd_marker(packed_code)
 
 
+@per_school_year
 def taught_classes(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataFrame:
     """The distinct class codes and subjects of a cohort that have a slot with a listed teacher."""
     term = timetable.term
@@ -45,6 +46,7 @@ def taught_classes(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) ->
     return subjects.select(*term, "class_code", *SUBJECT).distinct()
 
 
+@per_school_year
 def offerings(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataFrame:
     """One row per distinct class code, class id and packed code that a listed teacher teaches.
 
@@ -73,35 +75,29 @@ def offerings(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataF
     )
 
 
-def numbered_offerings(
-    timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM, lessons: DataFrame | None = None
-) -> DataFrame:
-    """The offerings that have a student, each with its ``class_number``, computed once and stored.
+@per_school_year
+def numbered_offerings(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataFrame:
+    """The offerings that have a student, each with its ``class_number``."""
+    return number_classes(offerings(timetable, cohort), listed_lessons(timetable.students), timetable.term)
 
-    The class codes of one term, cohort and subject are numbered from 1 in the order in which ``lessons``
-    (by default the timetable's own) first mention them. A class whose stage is not a digit has number 0.
+
+def number_classes(offered: DataFrame, lessons: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
+    """Keep the offerings that ``lessons`` mention, and add their ``class_number``.
+
+    The class codes of one term, cohort and subject are numbered from 1 in the order of their first mention.
+    A class whose stage is not a digit has number 0. ``lessons`` has a class code at most once per list.
     """
-    term = timetable.term
-    mentions = _first_mentions(lesson_entries(timetable.students) if lessons is None else lessons, term)
-    attended = splittable_join(offerings(timetable, cohort), mentions, [*term, "class_code"])
+    mentions = lessons.groupBy(*term, "class_code").agg(*first_place())
     ranked = stored_dense_rank(
-        attended,
+        splittable_join(offered, mentions, [*term, "class_code"]),
         "rank",
         group=[*term, "swd", *SUBJECT],
-        order=["first_mention"],
-        block=position_block("first_student_pos", bits=_NUMBERING_BLOCK_BITS),
+        order=["student_pos", "lesson_no"],
+        block=position_block("student_pos", bits=_NUMBERING_BLOCK_BITS),
     )
     number = F.when(stage_number(F.col("stage")).isNotNull(), F.col("rank").cast("int")).otherwise(0)
-    return ranked.withColumn("class_number", number).drop("rank", "first_mention", "first_student_pos")
+    return ranked.withColumn("class_number", number).drop("rank", "student_pos", "lesson_no")
 
 
 def _accredited(timetable: Timetable, cohort: Cohort) -> DataFrame:
     return timetable.class_names.where(cohort.includes(F.col("bos_class_code")))
-
-
-def _first_mentions(lessons: DataFrame, term: Sequence[str]) -> DataFrame:
-    # The minimum of a number is a hash aggregate, whereas that of a struct would sort every lesson.
-    place = F.col("student_pos").cast("decimal(19, 0)") * 2**31 + F.col("lesson_no")
-    return lessons.groupBy(*term, "class_code").agg(
-        F.min(place).alias("first_mention"), F.min("student_pos").alias("first_student_pos")
-    )

@@ -3,6 +3,8 @@
 The roster's order is that of first appearance: by semester, then by place in that semester's list.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,13 +47,13 @@ def roster(teachers: DataFrame) -> DataFrame:
     )
 
 
-def teacher_rows(teachers: DataFrame, classes: DataFrame) -> DataFrame:
+def teacher_rows(teachers: DataFrame, classes: DataFrame, year: Sequence[str] = SCHOOL_YEAR) -> DataFrame:
     """The upload rows of everyone whose code appears in ``classes``, one per name and title.
 
     The match is on the code and not on the person, so a namesake who teaches nothing is uploaded too.
     """
-    names = first_per_key(teachers, [*SCHOOL_YEAR, *NAME], ROSTER_ORDER, keep=ROSTER_ORDER)
-    return arrange_teachers(semi_join(with_teacher_code(names), classes, [*SCHOOL_YEAR, "teacher_code"]))
+    names = first_per_key(teachers, [*year, *NAME], ROSTER_ORDER, keep=ROSTER_ORDER)
+    return arrange_teachers(semi_join(with_teacher_code(names), classes, [*year, "teacher_code"]))
 
 
 def arrange_teachers(teachers: DataFrame) -> DataFrame:

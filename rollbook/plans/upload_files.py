@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.csv_text import csv_record
 from rollbook.keys import SCHOOL_YEAR, TERM
 from rollbook.operators.ordered import position_block
+from rollbook.operators.shards import SHARD
 from rollbook.plans.layouts import CLASSES, ENROLMENTS, TEACHERS, Layout
 from rollbook.storage.upload_folder import CsvFiles
 
@@ -82,4 +83,5 @@ def _routed_files(rows: DataFrame, layout: Layout, routes: Routes, prefix: str)
 
 def _records(rows: DataFrame, layout: Layout, file_name: Column) -> DataFrame:
     line = csv_record(rows.schema[name] for name in layout.csv_columns)
-    return rows.select(*SCHOOL_YEAR, file_name.alias("file_name"), "source_order", line.alias("line"))
+    scope = (name for name in rows.columns if name in (SHARD, *SCHOOL_YEAR))
+    return rows.select(*scope, file_name.alias("file_name"), "source_order", line.alias("line"))

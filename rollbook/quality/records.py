@@ -17,8 +17,8 @@ from rollbook.operators.joins import flag_matches, semi_join, splittable_join
 from rollbook.plans.assignments import assignments
 from rollbook.plans.lessons import lesson_entries
 from rollbook.plans.upload_files import ENROLMENT_FILES, routed_file
-from rollbook.sources.tables import Timetable
 from rollbook.storage.scratch import materialize
+from rollbook.timetable import Timetable, per_school_year
 
 _CLASS_LISTING = ("class_pos", *TERM, "class_code", "bos_class_code")
 
@@ -99,14 +99,16 @@ def repeated_keys(timetable: Timetable) -> DataFrame:
     )
 
 
+@per_school_year
 def lesson_fates(timetable: Timetable) -> DataFrame:
     """Count each term's lesson entries by how far they get. The counts add up to all entries.
 
     Where several classes have a lesson's code, the one that gets furthest decides.
     """
-    class_id, class_code = [*TERM, "class_name_id"], [*TERM, "class_code"]
+    term = timetable.term
+    class_id, class_code = [*term, "class_name_id"], [*term, "class_code"]
     scheduled = (
-        flag_matches(assignments(timetable.slots), timetable.teachers, [*TERM, "teacher_id"], "listed")
+        flag_matches(assignments(timetable.slots, term), timetable.teachers, [*term, "teacher_id"], "listed")
         .groupBy(*class_id)
         .agg(F.bool_or("listed").alias("staffed"))
     )
@@ -128,8 +130,8 @@ def lesson_fates(timetable: Timetable) -> DataFrame:
     entries = lesson_entries(timetable.students).groupBy(*class_code).count()
     outcome = F.lit(list(LESSON_OUTCOMES))[F.coalesce("progress", F.lit(step("unknown_class")))]
     return (
-        entries.join(furthest, class_code, "left")
-        .groupBy(*TERM, outcome.alias("outcome"))
+        splittable_join(entries, furthest, class_code, "left")
+        .groupBy(*term, outcome.alias("outcome"))
         .agg(F.sum("count").alias("lesson_count"))
     )
 

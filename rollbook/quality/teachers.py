@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from rollbook.keys import SCHOOL_YEAR, TERM
 from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import semi_join
+from rollbook.operators.joins import anti_join, semi_join, splittable_join
 from rollbook.plans.assignments import listed_assignments
 from rollbook.plans.classes import staffed_classes, year_classes
 from rollbook.plans.offerings import Cohort
 from rollbook.plans.teachers import DETAILS, NAME, ROSTER_ORDER, roster, with_teacher_code
-from rollbook.sources.tables import Timetable, in_both_semesters
+from rollbook.sources.tables import in_both_semesters
+from rollbook.timetable import Timetable, per_school_year
 
 _TEACHER_CODE = (*SCHOOL_YEAR, "teacher_code")
 
@@ -69,13 +70,14 @@ def semester_differences(teachers: DataFrame) -> DataFrame:
     return semi_join(differing, in_both_semesters(teachers, SCHOOL_YEAR), SCHOOL_YEAR)
 
 
+@per_school_year
 def left_out_swd_teachers(timetable: Timetable) -> DataFrame:
     """The teacher codes on disability-unit classes that no mainstream class brings into the teacher file."""
-    key = list(_TEACHER_CODE)
+    key = [*timetable.year, "teacher_code"]
     swd = year_classes(timetable, Cohort.SWD).groupBy(*key).agg(F.count("*").alias("swd_class_rows"))
-    uploaded = staffed_classes(timetable).select(*key).distinct()
+    left_out = anti_join(swd, staffed_classes(timetable), key)
     names = first_per_key(with_teacher_code(timetable.teachers), key, ROSTER_ORDER, keep=NAME)
-    return swd.join(uploaded, key, "anti").join(names, key).select(*key, *NAME, "swd_class_rows")
+    return splittable_join(names, left_out, key).select(*key, *NAME, "swd_class_rows")
 
 
 def lead_teachers(teachers: DataFrame, slots: DataFrame) -> DataFrame:

@@ -14,15 +14,16 @@ from rollbook.plans.enrolments import (
 )
 from rollbook.plans.lessons import named_lessons
 from rollbook.plans.offerings import Cohort, numbered_offerings
-from rollbook.sources.tables import Timetable
 from rollbook.storage.scratch import materialize
+from rollbook.timetable import Timetable, per_school_year
 
 SIZE_QUANTILES = {"size_p10": 0.1, "size_p50": 0.5, "size_p90": 0.9}
 
 
+@per_school_year
 def numbered_class_sizes(timetable: Timetable) -> DataFrame:
     """Every class of both cohorts that has enrolments, with its number, students and enrolment rows."""
-    rolls = class_rolls(numbered_offerings(timetable, Cohort.BOTH), timetable.students, "swd", "class_number")
+    rolls = class_rolls(timetable, numbered_offerings(timetable, Cohort.BOTH), "swd", "class_number")
     return rolls.select(
         *TERM, "swd", *SUBJECT, "school_class_code", "class_number", "student_count", "enrolment_rows"
     )
@@ -30,10 +31,9 @@ def numbered_class_sizes(timetable: Timetable) -> DataFrame:
 
 def class_size_quantiles(timetable: Timetable, rank_error: float = 0.001) -> DataFrame:
     """Small, typical and large class sizes per year and subject, from sketches that merge across tasks."""
-    sizes = named_lessons(timetable.students).groupBy(*TERM, "class_code").agg(F.count("*").alias("size"))
     quantiles = F.percentile_approx("size", list(SIZE_QUANTILES.values()), round(1 / rank_error))
     return (
-        join_classes(sizes, certificate_classes(timetable))
+        _certificate_class_sizes(timetable)
         .groupBy("school_year", "stage", "sace_code")
         .agg(
             F.count("*").alias("class_count"),
@@ -44,16 +44,8 @@ def class_size_quantiles(timetable: Timetable, rank_error: float = 0.001) -> Dat
 
 def successors(timetable: Timetable) -> DataFrame:
     """Match each semester 1 class to the semester 2 class of its subject whose roll is most like its own."""
-    subject, stage = [*SCHOOL_YEAR, *SUBJECT], F.col("stage")
-    classes = materialize(
-        numbered_offerings(timetable)
-        .where(is_certificate_stage(stage))
-        .withColumn("stage", stage_number(stage))
-        .select(*TERM, *SUBJECT, "class_number", "class_code")
-        .distinct(),
-        "classes",
-    )
-    rolls = materialize(join_classes(named_lessons(timetable.students), classes), "rolls")
+    subject = [*SCHOOL_YEAR, *SUBJECT]
+    rolls = materialize(_numbered_rolls(timetable), "rolls")
 
     def rolls_of(semester: int) -> DataFrame:
         return rolls.where(F.col("semester") == semester).select(
@@ -86,3 +78,24 @@ def audit_sample(timetable: Timetable, size: int = 20, seed: int = 0) -> DataFra
     sample = population.withColumn("draw", draw).where(F.col("draw") <= size).drop("draw")
     counts = population.groupBy(*SCHOOL_YEAR).agg(F.count("*").alias("population_count"))
     return sample.join(counts, list(SCHOOL_YEAR))
+
+
+@per_school_year
+def _certificate_class_sizes(timetable: Timetable) -> DataFrame:
+    term = timetable.term
+    rolls = named_lessons(timetable.students, term).groupBy(*term, "class_code")
+    return join_classes(rolls.agg(F.count("*").alias("size")), certificate_classes(timetable), term)
+
+
+@per_school_year
+def _numbered_rolls(timetable: Timetable) -> DataFrame:
+    """The distinct student codes of each numbered Stage 1 and 2 class."""
+    term, stage = timetable.term, F.col("stage")
+    classes = (
+        numbered_offerings(timetable)
+        .where(is_certificate_stage(stage))
+        .withColumn("stage", stage_number(stage))
+        .select(*term, *SUBJECT, "class_number", "class_code")
+        .distinct()
+    )
+    return join_classes(named_lessons(timetable.students, term), classes, term)

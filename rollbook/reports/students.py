@@ -1,63 +1,70 @@
 """Students across semesters, years and schools."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import is_registration_number
 from rollbook.functions.results_due import FULL_YEAR_CREDITS, SEMESTER_CREDITS
-from rollbook.keys import SCHOOL_YEAR, SEMESTERS, SUBJECT
+from rollbook.keys import SEMESTERS, SUBJECT
 from rollbook.operators.joins import flag_matches, semi_join, splittable_join
-from rollbook.plans.enrolments import certificate_lessons, registered_lessons
+from rollbook.plans.enrolments import (
+    certificate_classes,
+    certificate_lessons,
+    join_classes,
+    registered_lessons,
+)
+from rollbook.plans.lessons import lesson_entries
 from rollbook.plans.offerings import Cohort
-from rollbook.sources.tables import Timetable, in_both_semesters, latest_year
+from rollbook.sources.tables import in_both_semesters, latest_year
 from rollbook.storage.scratch import materialize
-
-_STUDENT = (*SCHOOL_YEAR, "student_code")
+from rollbook.timetable import Timetable, per_school_year
 
 
 def credit_totals(timetable: Timetable) -> DataFrame:
-    """Each student's credits per year and stage in both cohorts, and their running total at the school.
+    """Each student's ``yearly_credits``, and their running total at the school."""
+    # This window has one row per year of a student.
+    to_date = Window.partitionBy("school_number", "student_code").orderBy("school_year")
+    both_stages = F.col("stage1_credits") + F.col("stage2_credits")
+    return yearly_credits(timetable).withColumn("credits_to_date", F.sum(both_stages).over(to_date))
+
+
+@per_school_year
+def yearly_credits(timetable: Timetable) -> DataFrame:
+    """Each student's credits per year and stage, in both cohorts.
 
     A whole-year subject counts once, and a one-semester subject once for each semester it is taken in.
     """
-    credits = F.col("credits")
+    student, credits = [*timetable.year, "student_code"], F.col("credits")
     subjects = (
         certificate_lessons(timetable, Cohort.BOTH)
         .where(F.col("student_code").isNotNull() & credits.isin(SEMESTER_CREDITS, FULL_YEAR_CREDITS))
-        .select(*_STUDENT, *SUBJECT, F.when(credits == SEMESTER_CREDITS, F.col("semester")).alias("semester"))
+        .select(*student, *SUBJECT, F.when(credits == SEMESTER_CREDITS, F.col("semester")).alias("semester"))
         .distinct()
     )
 
     def credits_at(stage: int) -> Column:
         return F.sum(F.when(F.col("stage") == stage, credits.cast("int")).otherwise(0))
 
-    totals = subjects.groupBy(*_STUDENT).agg(
+    return subjects.groupBy(*student).agg(
         credits_at(1).alias("stage1_credits"), credits_at(2).alias("stage2_credits")
     )
-    # This window has one row per year of a student.
-    to_date = Window.partitionBy("school_number", "student_code").orderBy("school_year")
-    both_stages = F.col("stage1_credits") + F.col("stage2_credits")
-    return totals.withColumn("credits_to_date", F.sum(both_stages).over(to_date))
 
 
+@per_school_year
 def broken_full_year_subjects(timetable: Timetable) -> DataFrame:
     """The whole-year subjects that a student holds in only one semester of a year that has both."""
+    year, student = timetable.year, [*timetable.year, "student_code"]
     lessons = certificate_lessons(timetable).where(
         (F.col("credits") == FULL_YEAR_CREDITS)
         & F.col("semester").isin(*SEMESTERS)
         & F.col("student_code").isNotNull()
     )
     kind = F.when(F.max("semester") == 1, "stopped").when(F.min("semester") == 2, "joined")
-    held = lessons.groupBy(*_STUDENT, "stage", "sace_code").agg(kind.alias("break_kind"))
-    breaks = splittable_join(
-        held.where(F.col("break_kind").isNotNull()),
-        in_both_semesters(timetable.students, SCHOOL_YEAR),
-        SCHOOL_YEAR,
-    )
-    stayers = in_both_semesters(timetable.students, _STUDENT)
-    return flag_matches(breaks, stayers, _STUDENT, "in_both_semesters")
+    held = lessons.groupBy(*student, "stage", "sace_code").agg(kind.alias("break_kind"))
+    whole_years = in_both_semesters(timetable.students, year)
+    breaks = splittable_join(held.where(F.col("break_kind").isNotNull()), whole_years, year)
+    stayers = in_both_semesters(timetable.students, student)
+    return flag_matches(breaks, stayers, student, "in_both_semesters")
 
 
 def students_of_several_schools(timetable: Timetable) -> DataFrame:
@@ -71,7 +78,7 @@ def students_of_several_schools(timetable: Timetable) -> DataFrame:
         .where("at_several")
     )
     candidates = semi_join(timetable.students, listed_twice, student)
-    lessons = certificate_lessons(replace(timetable, students=candidates))
+    lessons = join_classes(lesson_entries(candidates), certificate_classes(timetable))
     taken = materialize(lessons.select(*student, "school_number", *subject).distinct(), "subjects")
 
     schools = (

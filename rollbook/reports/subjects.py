@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from rollbook.keys import SCHOOL_YEAR
 from rollbook.operators.joins import semi_join, splittable_join
 from rollbook.plans.enrolments import distinct_certificate_lessons, registered_lessons, subject_takers
-from rollbook.sources.tables import Timetable
 from rollbook.storage.keyed_table import KeyedTable
 from rollbook.storage.scratch import materialize
+from rollbook.timetable import Timetable
 
 UNKNOWN_DISTRICT = "unknown"
 

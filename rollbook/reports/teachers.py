@@ -5,26 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.keys import SCHOOL_YEAR, TERM
-from rollbook.operators.joins import semi_join, splittable_join
+from rollbook.operators.joins import anti_join, semi_join, splittable_join
 from rollbook.operators.unions import union_sizes
 from rollbook.plans.assignments import assignments
 from rollbook.plans.classes import CLASS_DETAILS, class_details
 from rollbook.plans.lessons import lesson_entries
-from rollbook.sources.tables import Timetable
-from rollbook.storage.scratch import materialize
-
-_CLASS_ID = (*TERM, "class_name_id")
+from rollbook.timetable import Timetable, per_school_year
 
 
+@per_school_year
 def year_assignments(timetable: Timetable) -> DataFrame:
     """Every teacher's classes of a year, with teachers who have none and slots whose class is unknown."""
-    teacher = [*SCHOOL_YEAR, "teacher_id"]
+    term, teacher = timetable.term, [*timetable.year, "teacher_id"]
     staff = _identified(timetable.teachers, teacher)
-    details = class_details(timetable.class_names)
-    taught = splittable_join(assignments(timetable.slots), details, _CLASS_ID, "left")
+    details = class_details(timetable.class_names, term)
+    taught = splittable_join(assignments(timetable.slots, term), details, [*term, "class_name_id"], "left")
     # A semi and an anti join, unlike one outer join, let Spark split a teacher with very many classes.
-    idle = staff.join(_identified(timetable.slots, teacher), teacher, "anti")
+    idle = anti_join(staff, timetable.slots, teacher)
     return (
         semi_join(taught, staff, teacher)
         .unionByName(idle.withColumn("slot_count", F.lit(0)), allowMissingColumns=True)
@@ -32,14 +29,16 @@ def year_assignments(timetable: Timetable) -> DataFrame:
     )
 
 
+@per_school_year
 def semester_loads(timetable: Timetable) -> DataFrame:
     """Each listed teacher's periods, classes, accredited classes and distinct students in a term."""
-    teacher = [*TERM, "teacher_id"]
+    term = timetable.term
+    teacher, class_id = [*term, "teacher_id"], [*term, "class_name_id"]
     slots = timetable.slots.dropna(subset="teacher_id")
-    listings = timetable.class_names.groupBy(*_CLASS_ID, "class_code").agg(
+    listings = timetable.class_names.groupBy(*class_id, "class_code").agg(
         F.bool_or(F.col("bos_class_code").isNotNull()).alias("accredited")
     )
-    classes = materialize(splittable_join(assignments(slots), listings, _CLASS_ID), "classes")
+    classes = splittable_join(assignments(slots, term), listings, class_id)
 
     slot_counts = slots.groupBy(*teacher).agg(F.count("*").alias("slot_count"))
     class_counts = (
@@ -49,16 +48,16 @@ def semester_loads(timetable: Timetable) -> DataFrame:
         .agg(F.count("*").alias("class_count"), F.count_if("accredited").alias("accredited_class_count"))
     )
     loads = _identified(timetable.teachers, teacher)
-    for counts in (slot_counts, class_counts, _student_counts(classes, timetable.students)):
-        loads = loads.join(counts, teacher, "left")
+    for counts in (slot_counts, class_counts, _student_counts(classes, timetable.students, term)):
+        loads = splittable_join(loads, counts, teacher, "left")
     return loads.fillna(0, ["slot_count", "class_count", "accredited_class_count", "student_count"])
 
 
-def _student_counts(classes: DataFrame, students: DataFrame) -> DataFrame:
+def _student_counts(classes: DataFrame, students: DataFrame, term: Sequence[str]) -> DataFrame:
     class_code = F.col("class_code").alias("set")
-    teachers = classes.select(*TERM, class_code, F.col("teacher_id").alias("owner")).dropna().distinct()
-    rolls = lesson_entries(students).select(*TERM, class_code, F.col("student_code").alias("member")).dropna()
-    sizes = union_sizes(teachers, rolls, TERM)
+    teachers = classes.select(*term, class_code, F.col("teacher_id").alias("owner")).dropna().distinct()
+    rolls = lesson_entries(students).select(*term, class_code, F.col("student_code").alias("member")).dropna()
+    sizes = union_sizes(teachers, rolls, term)
     return sizes.withColumnsRenamed({"owner": "teacher_id", "size": "student_count"})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.keys import TERM
-from rollbook.sources.tables import Timetable
+from rollbook.timetable import Timetable
 
 # A saved timetable is named for its year and semester.
 FILE_NAME = r"\ATTD_([0-9]{4})_S([12])\.tfx\z"
@@ -123,6 +123,11 @@ def extract_records(documents: DataFrame, term: Sequence[str] = TERM) -> Timetab
     return Timetable(teachers, class_names, slots, students, tuple(term))
 
 
+def record_count() -> Column:
+    """How many records a parsed document holds."""
+    return sum((F.size(name) for name in ARRAY_NAMES), F.lit(0).cast("bigint"))
+
+
 def lacks_registration_numbers() -> Column:
     """Whether no student of a parsed document has a registration number."""
     return F.forall("Students.BOSCode", lambda number: number.isNull())

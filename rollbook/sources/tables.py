@@ -1,13 +1,12 @@
 """The input tables. Each is a Parquet file or folder named ``<table>.parquet`` in one data folder."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.keys import SCHOOL_YEAR, SEMESTERS, TERM
+from rollbook.keys import SEMESTERS
+from rollbook.timetable import Timetable
 
 _TERM = "school_number bigint, school_year int, semester int"
 
@@ -32,36 +31,9 @@ RECORD_TABLES = ("teachers", "class_names", "timetable_slots", "students")
 _SPREAD_BY = {"students": "student_pos div 1024", "timetable_files": "file_id"}
 
 
-@dataclass(frozen=True)
-class Timetable:
-    """The four record tables of any number of schools, years and semesters.
-
-    Within one timetable, ascending ``*_pos`` values give the order of the source. ``term`` names the
-    columns that tell timetables apart; it includes ``file_id`` where several saves of a term are compared.
-    """
-
-    teachers: DataFrame
-    class_names: DataFrame
-    slots: DataFrame
-    students: DataFrame
-    term: tuple[str, ...] = TERM
-
-    def tables(self) -> tuple[DataFrame, ...]:
-        """The four tables, in the order of ``RECORD_TABLES``."""
-        return self.teachers, self.class_names, self.slots, self.students
-
-    def where(self, condition: Column | str) -> "Timetable":
-        """The records of some schools, years or semesters. The condition reaches the scan of every table."""
-        return Timetable(*(table.where(condition) for table in self.tables()), self.term)
-
-    def school_years(self) -> DataFrame:
-        """Every school and year that has a record of any kind."""
-        return reduce(DataFrame.union, (table.select(*SCHOOL_YEAR) for table in self.tables())).distinct()
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = _scan(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if name in _SPREAD_BY and rows.rdd.getNumPartitions() < cores / 2:
         return rows.repartition(cores, F.expr(_SPREAD_BY[name]))
@@ -70,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_timetable(spark: SparkSession, data_dir: str) -> Timetable:
     """Scan the four record tables."""
-    return Timetable(*(read_table(spark, data_dir, name) for name in RECORD_TABLES))
+    return Timetable(*(_scan(spark, data_dir, name) for name in RECORD_TABLES))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -90,3 +62,7 @@ def in_both_semesters(table: DataFrame, key: Sequence[str]) -> DataFrame:
     regular = table.where(F.col("semester").isin(*SEMESTERS))
     spans = regular.groupBy(*key).agg((F.min("semester") < F.max("semester")).alias("both"))
     return spans.where(F.col("both")).select(*key)
+
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -19,7 +19,7 @@ def running_jobs(request, spark, data_dir):
     A job fails if anything that it writes or returns has a plan that cannot scale.
     """
     tests = (item for item in request.session.items if item.module is request.module)
-    names = [test.callspec.params["job"] for test in tests]
+    names = dict.fromkeys(test.callspec.params["job"] for test in tests)
 
     def run(name):
         return _checked(jobs()[name](spark, data_dir)).toArrow()

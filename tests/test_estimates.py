@@ -8,7 +8,8 @@ import pytest
 
 from rollbook.reports import queries
 from rollbook.reports.classes import audit_sample
-from rollbook.sources.tables import Timetable, read_timetable
+from rollbook.sources.tables import read_timetable
+from rollbook.timetable import Timetable
 from tests.support import expected, tuples
 
 MEMBER = ["school_number", "school_year", "semester", "student_code", "school_class_code"]
