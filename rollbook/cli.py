@@ -1,4 +1,4 @@
-"""The command line: export a folder of saved timetables, or run any job on a data folder."""
+"""The command line: export saved timetables, see what there is to upload, or run any job on a data folder."""
 
 import argparse
 import inspect
@@ -59,14 +59,25 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     _show("Files to upload", bundles.mainstream.current(years).orderBy(*key).select("folder"))
 
 
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    bundles = BundleExport(spark, options.output_dir)
+    verdicts = materialize(bundles.verdicts.read(options.school, options.year), "verdicts")
+    editions = bundles.mainstream.standings(verdicts).unionByName(bundles.swd.standings(verdicts))
+    _show("Verdicts", verdicts.orderBy("ready", *SCHOOL_YEAR))
+    _write_result(editions, "editions", options.output_dir)
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = catalog.jobs()[options.job]
     accepted = inspect.signature(job).parameters
     given = {name: value for name, value in vars(options).items() if name in accepted and value is not None}
-    result = job(spark, **given)
-    path = f"{options.output_dir}/results/{options.job}/{time_stamp()}"
+    _write_result(job(spark, **given), options.job, options.output_dir)
+
+
+def _write_result(result: DataFrame, name: str, output_dir: str) -> None:
+    path = f"{output_dir}/results/{name}/{time_stamp()}"
     result.write.parquet(path)
-    _show(f"Written to {path}", spark.read.parquet(path))
+    _show(f"Written to {path}", result.sparkSession.read.parquet(path))
 
 
 def _list_jobs() -> None:
@@ -108,6 +119,12 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--swd", action="store_true", help="also write the disability-unit files")
     export.add_argument("--encoding", default=DEFAULT_ENCODING, help="of the .tfx files; default: UTF-8")
 
+    status = commands.add_parser("status", help="list the current and the superseded upload folders")
+    status.set_defaults(command=_status)
+    status.add_argument("output_dir", help="where the export command has written")
+    status.add_argument("--school", type=int, help="this school only")
+    status.add_argument("--year", type=int, help="this year only")
+
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
     run.set_defaults(command=_run_job)
     run.add_argument("job", choices=catalog.jobs(), metavar="job", help="a name from the list command")

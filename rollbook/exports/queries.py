@@ -92,6 +92,12 @@ def swd_class_export(spark: SparkSession, data_dir: str, output_dir: str | None
     return _store(swd_class_rows(timetable), "swd_class_export", timetable, output_dir)
 
 
+def swd_teacher_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the teachers that the disability-unit classes name, some of whom no other upload has."""
+    timetable = read_timetable(spark, data_dir)
+    return _store(class_teacher_rows(timetable, Cohort.SWD), "swd_teacher_export", timetable, output_dir)
+
+
 def enrolment_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each school and year's three enrolment files from the record tables, in source order."""
     timetable = read_timetable(spark, data_dir)

@@ -10,6 +10,7 @@ _SCHEMAS = {
     "teacher_export": f"school_number bigint, {TEACHERS.schema}",
     "class_export": f"school_number bigint, {CLASSES.schema}",
     "enrolment_export": f"school_number bigint, {ENROLMENTS.schema}",
+    "swd_teacher_export": f"school_number bigint, {TEACHERS.schema}",
     "swd_class_export": f"school_number bigint, {CLASSES.schema}",
     "swd_enrolment_export": f"school_number bigint, {ENROLMENTS.schema}",
     "overlong_class_codes": """school_number bigint, school_year int, semester int, teacher_code string,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.intake import deliveries
 from rollbook.intake.field_profile import field_profile
 from rollbook.intake.records import RecordStore, stack_records
-from rollbook.intake.revisions import enrolment_differences, renumbered_classes
+from rollbook.intake.revisions import enrolment_differences, lasting_numbers, renumbered_classes
 from rollbook.sources.tables import read_table
 from rollbook.storage.scratch import output_folder
 
@@ -46,3 +46,8 @@ def enrolment_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_number_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find classes that a save renumbered, after which a new upload would name another class."""
     return renumbered_classes(deliveries.good_saves(read_table(spark, data_dir, "timetable_files")))
+
+
+def stable_class_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each class a number that later saves cannot change, so that every upload names the same class."""
+    return lasting_numbers(deliveries.good_saves(read_table(spark, data_dir, "timetable_files")))

@@ -13,13 +13,16 @@ from rollbook.functions.codes import stage_number
 from rollbook.functions.instants import period_number
 from rollbook.intake.deliveries import SAVE_ORDER
 from rollbook.keys import SUBJECT, TERM
-from rollbook.operators.joins import splittable_join
-from rollbook.operators.ordered import with_previous
+from rollbook.operators.groups import last_per_key
+from rollbook.operators.joins import flag_matches, splittable_join
+from rollbook.operators.ordered import with_dense_rank, with_previous
 from rollbook.plans.lessons import lesson_entries
 from rollbook.plans.offerings import numbered_offerings, taught_classes
 from rollbook.sources.documents import extract_records
 from rollbook.storage.scratch import materialize
 
+_CLASS = (*SUBJECT, "school_class_code")
+
 
 def enrolment_differences(saves: DataFrame) -> DataFrame:
     """The mainstream enrolments that only one of a term's last two ``saves`` has."""
@@ -54,25 +57,55 @@ def renumbered_classes(saves: DataFrame) -> DataFrame:
         order=["saved_at", "new_file_id"],
         block=period_number(F.col("saved_at"), timedelta(minutes=1)),
     )
-    numbers = numbered_offerings(extract_records(saves, term=["file_id"])).withColumns(
-        {"stage": stage_number(F.col("stage")), "school_class_code": F.col("class_code")}
-    )
-    class_key = [*SUBJECT, "school_class_code"]
-    numbers = numbers.where(F.col("stage").isNotNull()).select("file_id", *class_key, "class_number")
-    numbers = materialize(numbers, "numbers")
+    numbers = _numbers_per_save(saves)
 
     def numbers_of(save: str) -> DataFrame:
         return numbers.withColumnsRenamed({name: f"{save}_{name}" for name in ("file_id", "class_number")})
 
     later = splittable_join(numbers_of("new"), steps, ["new_file_id"])
     return (
-        splittable_join(later, numbers_of("old"), ["old_file_id", *class_key])
+        splittable_join(later, numbers_of("old"), ["old_file_id", *_CLASS])
         .where(F.col("old_class_number") != F.col("new_class_number"))
-        .select(*TERM, "old_file_id", "new_file_id", *class_key, "old_class_number", "new_class_number")
+        .select(*TERM, "old_file_id", "new_file_id", *_CLASS, "old_class_number", "new_class_number")
         .distinct()
     )
 
 
+def lasting_numbers(saves: DataFrame) -> DataFrame:
+    """Give every class that any save of a term has numbered a ``stable_number``, which no later file alters.
+
+    The classes of a subject are numbered in the order in which they were first received, so the term's first
+    file keeps its own numbers, a new class gets the next one, and none is used again. ``current_number`` is
+    what the current save would upload the class under, or null if that save does not have it.
+    """
+    files = saves.select(*TERM, "file_id", "saved_at", "received_at")
+    files = flag_matches(files, last_per_key(files, TERM, SAVE_ORDER), ["file_id"], "is_current")
+    classes = (
+        splittable_join(_numbers_per_save(saves), files, ["file_id"])
+        .groupBy(*TERM, *_CLASS)
+        .agg(
+            F.min(F.struct("received_at", "file_id", "class_number")).alias("debut"),
+            F.max(F.when(F.col("is_current"), F.col("class_number"))).alias("current_number"),
+        )
+    )
+    minute = period_number(F.col("debut.received_at"), timedelta(minutes=1))
+    return with_dense_rank(classes, "rank", group=[*TERM, *SUBJECT], order=["debut"], block=minute).select(
+        *TERM,
+        *_CLASS,
+        F.col("debut.file_id").alias("first_file_id"),
+        F.col("rank").cast("int").alias("stable_number"),
+        "current_number",
+    )
+
+
+def _numbers_per_save(saves: DataFrame) -> DataFrame:
+    """The number that each save gives each of its mainstream classes that has a stage."""
+    numbers = numbered_offerings(extract_records(saves, term=["file_id"])).withColumns(
+        {"stage": stage_number(F.col("stage")), "school_class_code": F.col("class_code")}
+    )
+    return materialize(numbers.dropna(subset="stage").select("file_id", *_CLASS, "class_number"), "numbers")
+
+
 def _last_two_saves(saves: DataFrame) -> DataFrame:
     """A row for each of the last two saves of a term, naming both. Terms with one save are left out."""
     # Spark applies a limit on a rank in every task before the shuffle, so a hot term sends few rows.

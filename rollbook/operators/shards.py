@@ -42,7 +42,8 @@ class Sharding:
         """
         key = tuple(sizes.drop("size").columns)
         total, largest = (size or 0 for size in sizes.agg(F.sum("size"), F.max("size")).first())
-        cores = sizes.sparkSession.sparkContext.defaultParallelism
+        # One school or a small batch is not worth a task on every core of a cluster.
+        cores = min(sizes.sparkSession.sparkContext.defaultParallelism, 2 + total // ALWAYS_FITS)
         count = cores * max(math.ceil(total / (cores * ROWS_PER_SHARD)), 1)
         limit = size_limit(total, count)
         oversized = ()

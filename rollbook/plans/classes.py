@@ -93,6 +93,6 @@ def swd_class_rows(timetable: Timetable) -> DataFrame:
 
 
 @per_school_year
-def class_teacher_rows(timetable: Timetable) -> DataFrame:
-    """The teacher upload rows. They need the teacher codes of the mainstream classes, but no students."""
-    return teacher_rows(timetable.teachers, staffed_classes(timetable), timetable.year)
+def class_teacher_rows(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataFrame:
+    """The teacher upload rows. They need the teacher codes of a cohort's classes, but no students."""
+    return teacher_rows(timetable.teachers, staffed_classes(timetable, cohort), timetable.year)

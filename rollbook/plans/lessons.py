@@ -1,12 +1,14 @@
 """Students' lesson lists as rows. ``(student_pos, lesson_no)`` is a lesson's place in the source."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import registration_number
 from rollbook.keys import TERM
+from rollbook.operators.joins import anti_join, semi_join
+from rollbook.operators.shards import SHARD
 
 
 def lesson_entries(students: DataFrame) -> DataFrame:
@@ -46,20 +48,25 @@ def distinct_lessons(students: DataFrame, term: Sequence[str] = TERM) -> DataFra
     A seat is a distinct student code, registration number and class code in a term. Null student codes and
     null numbers count as values.
     """
-    seats = listed_lessons(students).groupBy(*term, "student_code", "bos_code", "class_code")
-    return seats.agg(*first_place())
+    seat = [*term, "student_code", "bos_code", "class_code"]
+    return _across_listings(students, term, lambda lessons: lessons.groupBy(*seat).agg(*first_place()))
 
 
 def seat_counts(students: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     """One row per term, student code and class code, with its ``seat_count``. Null student codes stay."""
-    seats = distinct_lessons(students, term)
-    return seats.groupBy(*term, "student_code", "class_code").agg(F.count("*").alias("seat_count"))
+    lesson = [*term, "student_code", "class_code"]
+
+    def count_seats(lessons: DataFrame) -> DataFrame:
+        seats = lessons.select(*lesson, "bos_code").distinct()
+        return seats.groupBy(*lesson).agg(F.count("*").alias("seat_count"))
+
+    return _across_listings(students.withColumn("seat_count", F.lit(1)), term, count_seats)
 
 
 def named_lessons(students: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     """The distinct pairs of a non-null student code and class code in each term."""
-    is_named = F.col("student_code").isNotNull() & F.col("class_code").isNotNull()
-    return lesson_entries(students).where(is_named).select(*term, "student_code", "class_code").distinct()
+    named, lesson = students.where(F.col("student_code").isNotNull()), [*term, "student_code", "class_code"]
+    return _across_listings(named, term, lambda lessons: lessons.select(*lesson).distinct())
 
 
 def roll_counts(students: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
@@ -71,6 +78,24 @@ def roll_counts(students: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     )
 
 
+def _across_listings(
+    students: DataFrame, term: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``listed_lessons``, with those of a student whom a term lists several times put through ``merge``.
+
+    Lessons outnumber students several times over, and nearly every student is listed once. Outside shards,
+    those lessons pass as they stand, which saves shuffling them. Students are compared by a hash, and a
+    collision merely sends one more of them the longer way.
+    """
+    if SHARD in term:
+        return merge(listed_lessons(students))
+    listings = students.withColumn("_student", F.xxhash64(*term, "student_code"))
+    repeated = listings.groupBy("_student").count().where(F.col("count") > 1)
+    merged = merge(listed_lessons(semi_join(listings, repeated, ["_student"])))
+    once = listed_lessons(anti_join(listings, repeated, ["_student"]))
+    return once.select(*merged.columns).unionByName(merged)
+
+
 def _unnest(students: DataFrame, generator: Column) -> DataFrame:
     carried = (name for name in students.columns if name != "lessons")
     entries = students.select(*carried, generator.alias("lesson_no", "class_code"))

@@ -77,8 +77,8 @@ def swd_only_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_teacher_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the main teacher of every class that has several, to settle which duplicate row stays."""
-    timetable = read_timetable(spark, data_dir)
-    return teachers.lead_teachers(timetable.teachers, timetable.slots)
+    slots = read_table(spark, data_dir, "timetable_slots")
+    return teachers.lead_teachers(read_table(spark, data_dir, "teachers"), slots)
 
 
 def missing_registration_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Saved timetables in folders, read as rows of the ``timetable_files`` table.
 
 Spark's file sources pass over empty files, which must be quarantined, and decode few encodings. So tasks list
-and read their own share of the schools' folders.
+the schools' folders, and the files are shared out again for reading, however many of them one school has.
 """
 
 from collections.abc import Iterator
@@ -16,14 +16,9 @@ from rollbook.storage.task_files import map_rows, share_out
 # UTF-8, with or without a byte order mark.
 DEFAULT_ENCODING = "utf-8-sig"
 
-_FILES = pa.schema(
-    {
-        "school_number": pa.int64(),
-        "file_name": pa.string(),
-        "saved_at": pa.timestamp("us", "UTC"),
-        "json_text": pa.string(),
-    }
-)
+_FILE = {"school_number": pa.int64(), "file_name": pa.string(), "saved_at": pa.timestamp("us", "UTC")}
+_LISTED = pa.schema({**_FILE, "path": pa.string()})
+_READ = pa.schema({**_FILE, "json_text": pa.string()})
 
 
 def read_timetable_folder(
@@ -43,20 +38,25 @@ def read_timetable_folder(
     else:
         schools = [(school_number, str(school_number) if (root / school_number).exists() else None)]
 
-    def read_files(rows: Iterator[dict]) -> Iterator[dict]:
+    def list_files(rows: Iterator[dict]) -> Iterator[dict]:
         for school in rows:
-            own_folder = root / school["folder"] if school["folder"] else root
-            for file in own_folder.entries():
-                if not (file.is_file and ".tfx" in file.base_name.lower()):
-                    continue
-                try:
-                    text = (own_folder / file.base_name).read().decode(encoding)
-                except UnicodeDecodeError:
-                    text = None
-                yield {**school, "file_name": file.base_name, "saved_at": file.mtime, "json_text": text}
+            prefix = f"{school['folder']}/" if school["folder"] else ""
+            for file in (root / prefix).entries():
+                name = file.base_name
+                if file.is_file and ".tfx" in name.lower():
+                    yield {**school, "file_name": name, "saved_at": file.mtime, "path": prefix + name}
+
+    def read_files(files: Iterator[dict]) -> Iterator[dict]:
+        for file in files:
+            try:
+                text = (root / file["path"]).read().decode(encoding)
+            except UnicodeError:
+                text = None
+            yield {**file, "json_text": text}
 
     work = share_out(spark.createDataFrame(schools, "school_number bigint, folder string"), ["school_number"])
-    return map_rows(work, read_files, _FILES).select(
+    listed = share_out(map_rows(work, list_files, _LISTED), ["path"])
+    return map_rows(listed, read_files, _READ).select(
         F.xxhash64("school_number", "file_name", "json_text").alias("file_id"),
         "school_number",
         "file_name",

@@ -35,6 +35,7 @@ PIECES = pa.schema({**_BLOCK, **_BYTES, "row_count": pa.int64(), "spool": pa.str
 SECTIONS = pa.schema({**_FILE, **_BYTES, "first_line_no": pa.int64(), "edition": pa.string()})
 SECTION_TEXTS = pa.schema({**_FILE, "first_line_no": pa.int64(), "text": pa.string()})
 RECEIPTS = pa.schema({**_SCHOOL_YEAR, "folder": pa.string(), "sources": _NUMBERS, "row_counts": _NUMBERS})
+STANDINGS = pa.schema({**_SCHOOL_YEAR, "kind": pa.string(), "folder": pa.string(), "standing": pa.string()})
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -59,6 +60,17 @@ class Editions:
                     yield {**school_year, "folder": edition.uri, **json.loads((edition / RECEIPT).read())}
                     break
 
+    def list_standings(self, school_years: Iterator[dict]) -> Iterator[dict]:
+        """Every edition of each school and year, as current, superseded or unfinished."""
+        for school_year in school_years:
+            folder, standing = self.folder_of(school_year), "unfinished"
+            for edition in (folder / name for name in reversed(folder.folder_names())):
+                if standing != "unfinished":
+                    standing = "superseded"
+                elif (edition / RECEIPT).exists():
+                    standing = "current"
+                yield {**school_year, "kind": self.kind, "folder": edition.uri, "standing": standing}
+
     def read_sections(self, sections: Iterator[dict]) -> Iterator[dict]:
         """The text of each section."""
         for section in sections:

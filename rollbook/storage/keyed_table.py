@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 # Schools with neighbouring numbers share a partition, which keeps files large and reads selective.
 SCHOOLS_PER_BLOCK = 100_000
 
-# Tasks that share the writing of one partition. Spark adds more for a partition that is oversized.
+# Tasks that share the keys of one partition. Spark adds more where a share, or one key, is oversized.
 WRITERS_PER_PARTITION = 16
 
 # Every 8th write takes in the 7 before it, every 64th the 63 before it, and so on. Readers thus face few
@@ -132,7 +132,7 @@ class KeyedTable:
 
     def _write(self, update: DataFrame, folder: str) -> None:
         partitions = _partition_values(self.key)
-        writer = F.pmod(F.hash(*self.schema.names), F.lit(WRITERS_PER_PARTITION))
+        writer = F.pmod(F.hash(*self.key), F.lit(WRITERS_PER_PARTITION))
         (
             update.withColumns({**partitions, "_writer": writer})
             .hint("rebalance", *partitions, "_writer")

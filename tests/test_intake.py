@@ -2,8 +2,9 @@
 
 import pytest
 
-from rollbook.intake.deliveries import take_in
+from rollbook.intake.deliveries import good_saves, take_in
 from rollbook.intake.records import RecordStore, stack_records
+from rollbook.intake.revisions import lasting_numbers
 from rollbook.plans.enrolments import enrolments
 from rollbook.sources.documents import parse_documents
 from rollbook.sources.folders import DEFAULT_ENCODING, read_timetable_folder
@@ -102,3 +103,20 @@ def test_loading_a_term_again_replaces_it_and_leaves_the_others(spark, tmp_path)
     )
     exported = enrolments(store.read(school_number=41, school_year=2025))
     assert_rows(exported.select("semester", "student_code", "class_number"), [(2, "S01", 1)])
+
+
+def test_stable_numbers_outlast_reordered_new_and_closed_classes(spark):
+    def timetable(lessons):
+        return document(
+            teachers=[(1, "WRE", "Ada", "Wren", "Ms")],
+            classes=[(code, code, "ENG", "1ENG10") for code in "ABC"],
+            slots=[(code, 1) for code in "ABC"],
+            students=[("S01", None, lessons)],
+        )
+
+    files = [save(day, 41, 1, timetable(held), day=day) for day, held in enumerate(["B A", "A B", "C A"], 1)]
+    numbers = lasting_numbers(good_saves(frame(spark, "timetable_files", files)))
+    assert_rows(
+        numbers.select("school_class_code", "first_file_id", "stable_number", "current_number"),
+        [("B", 1, 1, None), ("A", 1, 2, 2), ("C", 3, 3, 1)],
+    )

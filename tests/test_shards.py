@@ -21,7 +21,7 @@ from tests.support import assert_matches_sql, physical_plan, tuples
 
 @pytest.fixture
 def small_shards(monkeypatch):
-    monkeypatch.setattr(shards, "ALWAYS_FITS", 0)
+    monkeypatch.setattr(shards, "ALWAYS_FITS", 1)
     monkeypatch.setattr(shards, "ROWS_PER_SHARD", 1000)
 
 
