@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rollbook.operators.shards import SHARD
 
@@ -24,13 +25,7 @@ def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
     """
     if SHARD in on:
         return left.join(right.hint("shuffle_hash"), list(on), how)
-    # Hashing the text lets an int on one side meet a bigint on the other.
-    key_hash = F.expr("xxhash64(" + ", ".join(f"string(`{name}`)" for name in on) + ")")
-    return (
-        left.withColumn("_key_hash", key_hash)
-        .join(right.withColumn("_key_hash", key_hash), ["_key_hash", *on], how)
-        .drop("_key_hash")
-    )
+    return _with_key_hash(left, on).join(_with_key_hash(right, on), ["_key_hash", *on], how).drop("_key_hash")
 
 
 def semi_join(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -50,3 +45,12 @@ def flag_matches(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: st
     """Add a never-null column that says whether ``others`` has the row's key. Null keys never match."""
     keys = others.select(*on).distinct().withColumn(flag, F.lit(True))
     return splittable_join(rows, keys, on, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def _with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    # Widening lets an int on one side meet a bigint on the other.
+    values = (
+        f"bigint(`{name}`)" if isinstance(rows.schema[name].dataType, IntegralType) else f"string(`{name}`)"
+        for name in key
+    )
+    return rows.withColumn("_key_hash", F.expr(f"xxhash64({', '.join(values)})"))

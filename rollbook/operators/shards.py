@@ -1,8 +1,11 @@
-"""Bringing the rows of each key together once, so that a whole plan runs without another shuffle.
+"""Bringing the rows of each key together at the start, so that a whole plan runs without another shuffle.
 
 Tables are cut into *shards* of bounded size, each holding all rows of many keys. Spark then needs no shuffle
 for any join, aggregate or window that has ``SHARD`` among its keys. Sizes are measured first: a key that
 would overfill a shard is set aside, for the same plan to spread over the cluster by its finer keys.
+
+Shards are placed by number and not by hash, because Spark reuses a hash partitioning for a join only if it
+covers every join key. Results never depend on the placement: where it is lost, Spark shuffles as usual.
 """
 
 import logging
@@ -19,7 +22,7 @@ log = logging.getLogger(__name__)
 SHARD = "shard"
 
 # The average shard is no larger than this, so a task can hold the hash tables of its joins in memory.
-ROWS_PER_SHARD = 1_000_000
+ROWS_PER_SHARD = 500_000
 
 # A task gets through this many rows sooner than separate stages could be started for them.
 ALWAYS_FITS = 50_000

@@ -1,13 +1,13 @@
 """Students' lesson lists as rows. ``(student_pos, lesson_no)`` is a lesson's place in the source."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import registration_number
 from rollbook.keys import TERM
-from rollbook.operators.joins import anti_join, semi_join
+from rollbook.operators.joins import anti_join, flag_matches, semi_join, splittable_join
 from rollbook.operators.shards import SHARD
 
 
@@ -48,25 +48,17 @@ def distinct_lessons(students: DataFrame, term: Sequence[str] = TERM) -> DataFra
     A seat is a distinct student code, registration number and class code in a term. Null student codes and
     null numbers count as values.
     """
-    seat = [*term, "student_code", "bos_code", "class_code"]
-    return _across_listings(students, term, lambda lessons: lessons.groupBy(*seat).agg(*first_place()))
+    return _across_listings(students, term, ["student_code", "bos_code", "class_code"]).drop("seat_count")
 
 
 def seat_counts(students: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     """One row per term, student code and class code, with its ``seat_count``. Null student codes stay."""
-    lesson = [*term, "student_code", "class_code"]
-
-    def count_seats(lessons: DataFrame) -> DataFrame:
-        seats = lessons.select(*lesson, "bos_code").distinct()
-        return seats.groupBy(*lesson).agg(F.count("*").alias("seat_count"))
-
-    return _across_listings(students.withColumn("seat_count", F.lit(1)), term, count_seats)
+    return _across_listings(students, term, ["student_code", "class_code"]).drop("student_pos", "lesson_no")
 
 
 def named_lessons(students: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     """The distinct pairs of a non-null student code and class code in each term."""
-    named, lesson = students.where(F.col("student_code").isNotNull()), [*term, "student_code", "class_code"]
-    return _across_listings(named, term, lambda lessons: lessons.select(*lesson).distinct())
+    return seat_counts(students.where(F.col("student_code").isNotNull()), term).drop("seat_count")
 
 
 def roll_counts(students: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
@@ -78,22 +70,34 @@ def roll_counts(students: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
     )
 
 
-def _across_listings(
-    students: DataFrame, term: Sequence[str], merge: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The ``listed_lessons``, with those of a student whom a term lists several times put through ``merge``.
+def _across_listings(students: DataFrame, term: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """The first of the ``listed_lessons`` that agree in term and ``key``, with their ``seat_count``.
 
-    Lessons outnumber students several times over, and nearly every student is listed once. Outside shards,
-    those lessons pass as they stand, which saves shuffling them. Students are compared by a hash, and a
+    Lessons outnumber students several times over, and nearly every student is listed once. Those lessons are
+    distinct as they stand, and are neither shuffled nor grouped. Students are compared by a hash, and a
     collision merely sends one more of them the longer way.
     """
-    if SHARD in term:
-        return merge(listed_lessons(students))
+    student = [SHARD, "_student"] if SHARD in term else ["_student"]
     listings = students.withColumn("_student", F.xxhash64(*term, "student_code"))
-    repeated = listings.groupBy("_student").count().where(F.col("count") > 1)
-    merged = merge(listed_lessons(semi_join(listings, repeated, ["_student"])))
-    once = listed_lessons(anti_join(listings, repeated, ["_student"]))
-    return once.select(*merged.columns).unionByName(merged)
+    repeated = listings.groupBy(*student).count().where(F.col("count") > 1)
+    merged = (
+        listed_lessons(semi_join(listings, repeated, student))
+        .groupBy(*term, *key)
+        .agg(*first_place(), F.count_distinct(F.struct("bos_code")).alias("seat_count"))
+    )
+    if SHARD not in term:
+        once = listed_lessons(anti_join(listings, repeated, student)).withColumn("seat_count", F.lit(1))
+        return once.select(*merged.columns).unionByName(merged)
+
+    # Spark loses track of the shards at a union, so here the merged lessons mark those that stay.
+    place = [*term, "student_pos", "lesson_no"]
+    lessons = listed_lessons(flag_matches(listings, repeated, student, "is_repeated"))
+    return (
+        splittable_join(lessons, merged.select(*place, "seat_count"), place, "left")
+        .where(~F.col("is_repeated") | F.col("seat_count").isNotNull())
+        .fillna(1, ["seat_count"])
+        .select(*merged.columns)
+    )
 
 
 def _unnest(students: DataFrame, generator: Column) -> DataFrame:

@@ -82,9 +82,9 @@ def per_school_year(
 ) -> Callable[Concatenate[Timetable, Options], DataFrame]:
     """Run a plan on each of a timetable's ``parts``. The plan must treat every school and year on its own.
 
-    A plan that begins all its keys with ``timetable.term`` or ``timetable.year`` shuffles the records of
-    ordinary schools just once, however many joins it has, and spreads a large school by each key in turn.
-    Given a part, it leaves the result in its shards for the calling plan to carry on with.
+    A plan that begins all its keys with ``timetable.term`` or ``timetable.year`` moves the records of
+    ordinary schools only into their shards, however many joins it has, and spreads a large school by each
+    key in turn. Given a part, it leaves the result in its shards for the calling plan to go on with.
     """
 
     @wraps(plan)

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from rollbook.plans.enrolments import enrolments, subject_takers
 from rollbook.plans.layouts import CLASSES, ENROLMENTS, TEACHERS
 from rollbook.quality.enrolments import repeated_subjects
 from rollbook.quality.records import lesson_fates
+from rollbook.reports import teachers
 from rollbook.reports.classes import numbered_class_sizes
 from rollbook.sources.tables import read_timetable
 from tests.support import assert_matches_sql, physical_plan, tuples
@@ -82,3 +84,9 @@ def enrolment_file_records(timetable):
 def test_rows_move_only_on_their_way_into_the_shards(spark, odd_dir, plan):
     exchanges = re.findall(r"\w*Exchange \w+", physical_plan(plan(read_timetable(spark, odd_dir))))
     assert set(exchanges) == {"Exchange shufflepartitionidpassthrough"}
+
+
+def test_rows_that_leave_their_shards_on_the_way_still_meet(spark, mixed_dir, monkeypatch):
+    # Every shared class now counts as crowded, and crowded classes pass through scratch space.
+    monkeypatch.setattr(teachers, "union_sizes", partial(teachers.union_sizes, crowded_above=1))
+    assert_matches_sql(teachers.semester_loads(read_timetable(spark, mixed_dir)), mixed_dir, "teacher_loads")
