@@ -1,4 +1,4 @@
-"""Groups of members that are connected through shared values, by chains of any length.
+"""Groups of members that are connected through links or shared values, by chains of any length.
 
 This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
 2020). In each pass, every node merges into the neighbour with the lowest hash. The graph shrinks by a
@@ -6,37 +6,36 @@ constant factor per pass whatever its shape, so long chains need only logarithmi
 an aggregate and two joins; no task ever holds a node's neighbours or a component.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import splittable_join
 from rollbook.storage.scratch import materialize
 
-# When contraction has left at most this many links, one task finishes quicker than further passes would.
-FINISH_BELOW = 100_000
 
-
-def linked_groups(
-    rows: DataFrame, member: Sequence[str], shared: Sequence[str], finish_below: int = FINISH_BELOW
-) -> DataFrame:
+def linked_groups(rows: DataFrame, member: Sequence[str], shared: Sequence[str]) -> DataFrame:
     """Link the members whose ``rows`` agree in the ``shared`` columns, and find the connected groups.
 
     Returns one row per member of a group of two or more: its columns, and the struct ``leader``, the least
     member of its group. Null shared values link nothing.
     """
-    links = _links(rows.select(F.struct(*member).alias("node"), *shared), shared)
-    merges = []
-    while True:
+    # Every holder of a value is linked to its least holder: one link each, instead of all pairs.
+    holdings = rows.select(F.struct(*member).alias("node"), *shared)
+    hubs = holdings.groupBy(*shared).agg(F.min("node").alias("other"), F.max("node").alias("greatest"))
+    hubs = hubs.where(F.col("other") != F.col("greatest")).drop("greatest")
+    return connected_components(splittable_join(holdings, hubs, shared)).select("node.*", "leader")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For each ``node`` that has a link to an ``other``, or from one, the least node that it reaches: ``leader``."""
+    links, merges = _distinct_links(links, F.col("node"), F.col("other")), []
+    while not merges or not links.isEmpty():
         merges.append(_merge_targets(links, seed=len(merges)))
         links = _contract(links, merges[-1])
-        remaining = links.count()
-        if remaining <= finish_below:
-            break
-    if remaining:
-        merges.append(_finish(links))
+    if len(merges) == 1:
+        return merges[0].withColumnRenamed("target", "leader")
 
     # Follow the merges backwards, from the smallest graph to the members.
     labels = merges.pop()
@@ -45,14 +44,7 @@ def linked_groups(
         followed = splittable_join(merge, onward, ["target"], "left")
         labels = materialize(followed.select("node", F.coalesce("final", "target").alias("target")), "labels")
     leaders = labels.groupBy("target").agg(F.min("node").alias("leader"))
-    return splittable_join(labels, leaders, ["target"]).select("node.*", "leader")
-
-
-def _links(holdings: DataFrame, shared: Sequence[str]) -> DataFrame:
-    """Link every holder of a value to its least holder: one link each, instead of all pairs."""
-    hubs = holdings.groupBy(*shared).agg(F.min("node").alias("other"), F.max("node").alias("greatest"))
-    hubs = hubs.where(F.col("other") != F.col("greatest")).drop("greatest")
-    return _distinct_links(splittable_join(holdings, hubs, shared), F.col("node"), F.col("other"))
+    return splittable_join(labels, leaders, ["target"]).select("node", "leader")
 
 
 def _distinct_links(rows: DataFrame, one: Column, another: Column) -> DataFrame:
@@ -63,10 +55,14 @@ def _distinct_links(rows: DataFrame, one: Column, another: Column) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked node, the one with the lowest hash among itself and its neighbours."""
+    """For each linked node, the one that ranks lowest among itself and its neighbours.
+
+    The first pass ranks by the nodes themselves. That settles every star around its least node at once.
+    """
 
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     ends = links.select(
         F.least(ranked("node"), ranked("other")).alias("lowest"),
@@ -80,28 +76,3 @@ def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
         targets = merges.select(F.col("node").alias(end), F.col("target").alias(f"{end}_target"))
         links = splittable_join(links, targets, [end])
     return _distinct_links(links, F.col("node_target"), F.col("other_target"))
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    """Merge each component of a graph that is known to be small into one of its nodes."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, node_type = {}, None
-
-        def root(node: tuple) -> tuple:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["node"].type
-            for link in batch.to_pylist():
-                parents[root(tuple(link["node"].values()))] = root(tuple(link["other"].values()))
-        if parents:
-            roots = [root(node) for node in parents]
-            yield pa.record_batch(
-                {"node": pa.array(list(parents), node_type), "target": pa.array(roots, node_type)}
-            )
-
-    return links.coalesce(1).mapInArrow(union_find, links.withColumnRenamed("other", "target").schema)
