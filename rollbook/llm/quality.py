@@ -74,12 +74,6 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     return measured.withColumns({"base_failed": too_short | repeats, "kept": reason.isNull(), "reason": reason})
 
 
-def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, unchanged."""
-    judged = judge_quality(docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text"), rules)
-    return judged.where("kept").select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
-
-
 def _counts(texts: pa.StringArray) -> list[np.ndarray]:
     words, contents = split_words(texts), as_bytes(texts)
     return [

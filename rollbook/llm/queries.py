@@ -3,10 +3,73 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.llm.byte_bpe import TokenEncoder
+from rollbook.llm.columns import in_fold
+from rollbook.llm.jaccard import similarity_classes
+from rollbook.llm.kneser_ney import score_texts, train_language_model
 from rollbook.llm.mixing import mix_sources
+from rollbook.llm.neighbours import build_index, nearest_neighbours
+from rollbook.llm.piece_coding import encode_pieces
+from rollbook.llm.pieces import PieceVocabulary
 from rollbook.llm.quality import judge_quality
 from rollbook.llm.secrets import PATTERNS, RANDOM, find_secrets, label_samples, train_randomness_model
-from rollbook.llm.tables import read_corpus_table
+from rollbook.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, read_corpus_table, tokenizer_file
+from rollbook.llm.token_counts import count_tokens
+from rollbook.llm.token_files import read_token_files, write_token_files
+from rollbook.llm.toxicity import score_toxicity, train_toxicity_model
+from rollbook.storage.scratch import output_folder
+
+END_OF_DOCUMENT_ID = 2
+TOXIC_FROM_SCORE = 0.3
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a trigram model of the corpus, from which a seventh is held out."""
+    docs = _texts(spark, data_dir).withColumn("held_out", in_fold(7, 2))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    scored = score_texts(docs, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest to each one whose id is a multiple of 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document as SentencePiece ids, and say whether they decode to the same text."""
+    encoded = encode_pieces(_texts(spark, data_dir), PieceVocabulary.load(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "round_trip")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of all but a held-out quarter."""
+    docs, held_out = _texts(spark, data_dir), in_fold(4, 2)
+    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def packed_token_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the token ids of all documents as Simple-8b files, and report what those files hold."""
+    folder = output_folder(spark, output_dir)
+    encoder = TokenEncoder(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    write_token_files(_texts(spark, data_dir), encoder, folder, END_OF_DOCUMENT_ID)
+    return read_token_files(spark, folder, with_ids=False)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return similarity_classes(_texts(spark, data_dir))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count the SentencePiece tokens of every document."""
+    vocabulary = PieceVocabulary.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return count_tokens(_texts(spark, data_dir), vocabulary).select("doc_id", "n_tokens")
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
