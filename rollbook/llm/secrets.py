@@ -5,6 +5,7 @@ Markov models, one of random strings and one of ordinary identifiers, and is a s
 it far better than the second.
 """
 
+import codecs
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -131,7 +132,9 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, marker: str = "[SECR
 
     def spliced(spans: Column, text: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.substring(text, 4 * start + 1, 4 * (end - start)), "UTF-32")
+            # Decoding drops a leading byte order mark. This one goes in place of any that the text has.
+            stretch = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(text, 4 * start + 1, 4 * (end - start)))
+            return F.decode(stretch, "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reach, at - 1), F.lit(0))
