@@ -59,7 +59,7 @@ def similarity_classes(
     classes = docs.select("doc_id", F.col("doc_id").alias("label")).join(profiles, "doc_id", "left")
     for merge in merges:
         classes = _relabel(classes, merge)
-    return classes.select("doc_id", F.zeroifnull("n_shingles").alias("n_shingles"), F.col("label").alias("component_id"))
+    return classes.selectExpr("doc_id", "zeroifnull(n_shingles) AS n_shingles", "label AS component_id")
 
 
 def similar_pairs(

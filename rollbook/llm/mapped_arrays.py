@@ -36,7 +36,7 @@ class ArrayFolder:
         draft = self.location / f"{name}.draft-{unique_name()}"
         with draft.create() as target, pa.ipc.new_file(target, row.schema) as writer:
             writer.write_batch(row)
-        self.location.filesystem.move(draft.path, (self.location / name).path)
+        draft.rename(self.location / name)
 
     def for_reading(self, spark: SparkSession) -> "ArrayFolder":
         """The finished folder. Only mounted files can be mapped, so Spark fetches others for each executor."""

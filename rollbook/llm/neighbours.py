@@ -25,6 +25,8 @@ from rollbook.llm.arrays import from_lists, offsets_of, owners, ranges, runs, to
 from rollbook.llm.centroids import CentroidGraph, balanced_centroids, row_blocks, unit_vectors
 from rollbook.storage.scratch import materialize
 
+_FOUND = "query_id long, vec_id long, score double"
+
 _MIN_LISTS_READ = 4
 _TUNING_QUERIES, _TUNING_NEIGHBOURS = 400, 10
 _QUERIES_PER_TASK = 1 << 12
@@ -103,7 +105,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int) -> DataFr
         .select("vec_id", "vector", "list", "shard", F.explode(F.expr(f"sequence(0L, {blocks - 1})")).alias("block"))
     )
     tasks = probes.groupBy("shard", "block").cogroup(postings.groupBy("shard", "block"))
-    found = tasks.applyInArrow(lambda left, right: _scan_lists(left, right, k), "query_id long, vec_id long, score double")
+    found = tasks.applyInArrow(lambda left, right: _scan_lists(left, right, k), _FOUND)
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

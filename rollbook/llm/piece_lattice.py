@@ -70,7 +70,9 @@ def _best_spelling(edges: Column, longest: int, is_bpe: bool) -> Column:
     """
 
     def path(end: Column, last_edge: Column, score: Column, spelling: Column) -> Column:
-        return F.struct(end.alias("end"), last_edge.alias("last_edge"), score.alias("score"), spelling.alias("spelling"))
+        return F.struct(
+            end.alias("end"), last_edge.alias("last_edge"), score.alias("score"), spelling.alias("spelling")
+        )
 
     def relax(best: Column, at: Column) -> Column:
         edge, furthest = edges[at], best[0]

@@ -1,5 +1,7 @@
 """The corpus operators as jobs over the ``documents``, ``labels`` and ``embeddings`` tables of a data folder."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +24,17 @@ from rollbook.storage.scratch import output_folder
 END_OF_DOCUMENT_ID = 2
 TOXIC_FROM_SCORE = 0.3
 
+NEAR_DUPLICATE_CLASSES_SQL = (files(__package__) / "sql" / "near_duplicate_classes.sql").read_text(encoding="utf-8")
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a trigram model of the corpus, from which a seventh is held out."""
     docs = _texts(spark, data_dir).withColumn("held_out", in_fold(7, 2))
     model = train_language_model(docs.where(~F.col("held_out")))
     scored = score_texts(docs, model).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +53,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from the labels of all but a held-out quarter."""
     docs, held_out = _texts(spark, data_dir), in_fold(4, 2)
     model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def packed_token_files(

@@ -38,6 +38,8 @@ _MOST_EVIDENCE = 32
 _CONTRAST_SCALE = 0.01
 _SHARD_TEXT_BYTES = 2 << 20
 
+_SCORES = "ordinary_log_likelihood double, toxic_log_likelihood double, score double"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -86,7 +88,6 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_per_class: int
     that are broadcast and the points that are collected for calibration. Null labels are ignored, a document with
     both labels is toxic, and equal texts count once. If a class has no documents, every score is near the other.
     """
-    spark = docs.sparkSession
     toxic = F.col("toxic").cast("int")
     labels = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
     labels = materialize(labels.join(docs.select("doc_id"), "doc_id", "semi"), "labels")
@@ -97,12 +98,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_per_class: int
     sample = materialize(sample.select("toxic", whole_text().alias("text")).distinct(), "sample")
 
     model = _fit_language_models(sample)
-    scored, class_sizes = concurrently(
-        spark,
-        lambda: score_toxicity(sample, model).select("toxic", "ordinary_log_likelihood", "toxic_log_likelihood").collect(),
-        lambda: dict(labels.groupBy("toxic").count().collect()),
-    )
-    classes, *likelihoods = np.array(sorted(scored), float).reshape(-1, 3).T
+    scored = score_toxicity(sample, model).select("toxic", "ordinary_log_likelihood", "toxic_log_likelihood")
+    classes, *likelihoods = np.array(sorted(scored.collect()), float).reshape(-1, 3).T
+    class_sizes = dict(labels.groupBy("toxic").count().collect())
     intercept, slope = _calibrate(_contrast(*likelihoods), classes.astype(int), class_sizes)
     return replace(model, slope=slope, intercept=intercept)
 
@@ -113,7 +111,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score depends on the text alone, and there is no shuffle. A null or empty text, or one without words,
     scores 0. Repeated rows are each scored, and no rows give no rows.
     """
-    return add_text_columns(docs, "ordinary_log_likelihood double, toxic_log_likelihood double, score double", model.score)
+    return add_text_columns(docs, _SCORES, model.score)
 
 
 def _tokens(texts: pa.StringArray) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -170,7 +168,9 @@ def _fit_language_models(sample: DataFrame) -> ToxicityModel:
     own = splittable_join(pairs.drop("set_aside"), totals, ["context"])
     tables = {
         "pairs": own.selectExpr("pair", "ordinary / ordinary_total AS ordinary", "toxic / toxic_total AS toxic"),
-        "contexts": totals.selectExpr("context", "set_aside / ordinary_total AS ordinary", "set_aside / toxic_total AS toxic"),
+        "contexts": totals.selectExpr(
+            "context", "set_aside / ordinary_total AS ordinary", "set_aside / toxic_total AS toxic"
+        ),
         "words": words,
         "stems": stems,
     }

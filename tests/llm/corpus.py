@@ -12,7 +12,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "One",
     "  two  Spaces\tand\ta tab \n",
-    "ÉCOLE école ß İ é 😀 𝔘 漢字     \x1c \x00 end",
+    "ÉCOLE école ß İ e\u0301 😀 𝔘 漢字 \u00a0 \u2003 \x1c \x00 end",
     "same line\nsame line\n\n \nsame line\r\nsame line",
     "x" * 3000,
 ]

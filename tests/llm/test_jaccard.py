@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -10,7 +11,7 @@ from rollbook.llm import shingles
 from rollbook.llm.arrays import offsets_of
 from rollbook.llm.count_tree import CountVectorTree
 from rollbook.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
-from rollbook.llm.queries import near_duplicate_classes
+from rollbook.llm.queries import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_classes
 from rollbook.llm.shingles import Similarity
 from tests.llm.corpus import documents, lower_words, odd_rows, prose
 
@@ -60,7 +61,8 @@ def test_the_tree_finds_every_pair_and_verifies_few():
     sets = [set(each) for each in originals] + [set(each[draw.integers(0, 30) :]) for each in originals]
     sizes = np.array([len(each) for each in sets])
     tree = CountVectorTree(np.array([token for each in sets for token in each]), offsets_of(sizes), sizes, Similarity())
-    assert {(one, other) for one, others, _ in tree.pairs() for other in others} == set(all_links(dict(enumerate(sets))))
+    found = {(one, other) for one, others, _ in tree.pairs() for other in others}
+    assert found == set(all_links(dict(enumerate(sets))))
     assert sum(len(tree.candidates(query, np.ones(len(sets), bool))) for query in range(len(sets))) <= 2 * len(sets)
 
 
@@ -83,7 +85,7 @@ def test_pairs_are_the_links_between_distinct_sets_and_to_copies(spark):
 
 
 def test_odd_rows_ties_and_clashing_columns(spark):
-    on_the_threshold = [(20, "a b c d e f g"), (21, "A b c d e f g h"), (22, "ONE"), (23, "p q r s t u"), (24, "p q r s t")]
+    on_the_threshold = enumerate(["a b c d e f g", "A b c d e f g h", "ONE", "p q r s t u", "p q r s t"], start=20)
     rows = [(24, "another text of the same id"), *odd_rows(), *on_the_threshold, (25, prose(29_000, seed=0))]
     classes = similarity_classes(documents(spark, rows, label=1, cell=2, component_id=3))
     expected = plain_classes(dict(rows))
@@ -102,4 +104,7 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_the_job_matches_all_pairs(spark, small_dir, small_texts):
-    assert sorted(near_duplicate_classes(spark, small_dir).collect()) == plain_classes(small_texts)
+    with duckdb.connect() as database:
+        database.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
+        stated = sorted(database.sql(NEAR_DUPLICATE_CLASSES_SQL).fetchall())
+    assert sorted(near_duplicate_classes(spark, small_dir).collect()) == stated == plain_classes(small_texts)

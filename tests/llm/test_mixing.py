@@ -21,8 +21,8 @@ def corpus(spark):
 
 
 def weights(spark, target):
-    sizes = spark.createDataFrame([(it, 1000 * count) for it, count in DOCUMENTS_PER_SOURCE.items()], "source string, n_tokens long")
-    return source_weights(sizes, target).collect()
+    sizes = [(source, 1000 * count) for source, count in DOCUMENTS_PER_SOURCE.items()]
+    return source_weights(spark.createDataFrame(sizes, "source string, n_tokens long"), target).collect()
 
 
 def test_the_exponent_meets_the_entropy(spark):

@@ -59,7 +59,7 @@ def test_recall_with_a_third_of_the_rows_alike_and_a_small_sample(spark):
 
 
 def test_odd_rows_ties_and_clashing_columns(spark):
-    usable = [(0, [1.0, 0.0]), (2, [3e200, 0.0]), (1, [1e-200, 0.0]), (3, [0.0, 1.0]), (3, [0.0, 1.0]), (4, [-1.0, 0.0])]
+    usable = [(0, [1.0, 0.0]), (2, [3e200, 0.0]), (1, [1e-200, 0.0]), (4, [-1.0, 0.0])] + [(3, [0.0, 1.0])] * 2
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = spark.createDataFrame([*usable, *enumerate(unusable, start=5), (None, [1.0, 0.0])], SCHEMA)
     rows = rows.selectExpr("*", "'old' AS vector", "'old' AS score")

@@ -17,7 +17,8 @@ def jumbles(vocabulary, count):
     draw, texts = random.Random(3), [piece.text for piece in vocabulary.pieces]
 
     def part():
-        return draw.choice([draw.choice(texts), draw.choice(texts[:600]), draw.choice(" -=*.a\n▁") * draw.randint(1, 40)])
+        run = draw.choice(" -=*.a\n▁") * draw.randint(1, 40)
+        return draw.choice([draw.choice(texts), draw.choice(texts[:600]), run])
 
     return ["".join(part() for _ in range(draw.randint(1, 6))) for _ in range(count)]
 
@@ -42,7 +43,8 @@ def test_counts_match_the_library(piece_models, name, make_texts):
 def test_ids_match_the_library(spark, piece_models, name, make_texts):
     path, vocabulary = piece_models[name]
     encoded = encode_pieces(documents(spark, enumerate(make_texts(vocabulary, 1500))), vocabulary).collect()
-    assert [row.piece_ids for row in encoded] == SentencePieceProcessor(model_file=path).encode([row.text for row in encoded])
+    library = SentencePieceProcessor(model_file=path)
+    assert [row.piece_ids for row in encoded] == library.encode([row.text for row in encoded])
 
 
 @pytest.mark.parametrize("max_mapped_words", [0, 1_000_000])

@@ -13,7 +13,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def frame(spark, rows):
-    return spark.createDataFrame([(at, text, None, source, text and len(text) or None) for at, text, source in rows], SCHEMA)
+    filled = [(doc_id, text, None, source, len(text) if text else None) for doc_id, text, source in rows]
+    return spark.createDataFrame(filled, SCHEMA)
 
 
 def test_junk_copies_and_secrets_do_not_reach_the_mix(spark, piece_models, tmp_path):

@@ -7,19 +7,18 @@ import hypothesis
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from rollbook.llm import simple8b
+from rollbook.llm.__main__ import main
 from rollbook.llm.byte_bpe import TokenEncoder
-from rollbook.llm.queries import packed_token_files
 from rollbook.llm.tables import BYTE_TOKENIZER, tokenizer_file
 from rollbook.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.llm.corpus import documents, odd_rows
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "'s", "a", "É", "9", "!", "😀", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "'s", "a", "É", "9", "!", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[BYTE_TOKENIZER, "word_bpe_49k.json"])
@@ -42,7 +41,7 @@ def test_words_worked_by_hand():
 
 
 @hypothesis.settings(deadline=None, database=None, max_examples=60)
-@given(st.lists(st.tuples(st.integers(0, 64), st.integers(1, 700)), max_size=8))
+@hypothesis.given(st.lists(st.tuples(st.integers(0, 64), st.integers(1, 700)), max_size=8))
 def test_every_block_decodes_on_its_own(stretches):
     draw = np.random.default_rng(0)
     drawn = [draw.integers(0, 2**bits - 1, count, np.uint64, endpoint=True) for bits, count in stretches]
@@ -50,11 +49,12 @@ def test_every_block_decodes_on_its_own(stretches):
     words, block_lengths = simple8b.encode(values)
     assert simple8b.decode(words).tolist() == values.tolist()
     for number, block in enumerate(np.split(words, np.cumsum(block_lengths))):
-        assert simple8b.decode(block).tolist() == values[number * simple8b.BLOCK_VALUES :][: simple8b.BLOCK_VALUES].tolist()
+        first = number * simple8b.BLOCK_VALUES
+        assert simple8b.decode(block).tolist() == values[first : first + simple8b.BLOCK_VALUES].tolist()
 
 
 @hypothesis.settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=8))
+@hypothesis.given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=8))
 def test_encoding_by_word_changes_no_id(tokenizers, texts):
     encoder, tokenizer = tokenizers
     ids, offsets = encoder.encode(pa.array(texts))
@@ -83,5 +83,8 @@ def test_no_rows_give_no_files(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path)).collect() == list(tmp_path.glob("*.s8b")) == []
 
 
-def test_the_job_matches_the_tokenizer(spark, small_dir, small_texts):
-    assert sorted(packed_token_files(spark, small_dir).collect()) == [row[:4] for row in expected_rows(small_texts.items())]
+def test_the_job_matches_the_tokenizer(spark, small_dir, small_texts, tmp_path):
+    main(["packed_token_files", small_dir, str(tmp_path)])
+    reported = spark.read.parquet(str(tmp_path / "result")).collect()
+    assert sorted(reported) == [row[:4] for row in expected_rows(small_texts.items())]
+    assert 0 < sum(file.stat().st_size for file in tmp_path.glob("*.s8b")) < 2 * sum(row.n_tokens for row in reported)

@@ -37,7 +37,8 @@ def model(spark):
 def test_unseen_texts_of_any_length_and_unseen_forms_of_a_stem(spark, model):
     toxic = [insulting(length, length) for length in (5, 60, 20_000)] + [insulting(60, 7, ["grobnesque"])]
     ordinary = [prose(length, length) for length in (5, 60, 20_000)] + [prose(80, 100)]
-    scores = dict(score_toxicity(documents(spark, enumerate(toxic + ordinary)), model).select("text", "score").collect())
+    scored = score_toxicity(documents(spark, enumerate(toxic + ordinary)), model)
+    scores = dict(scored.select("text", "score").collect())
     assert min(scores[text] for text in toxic) > 0.5 > 0.3 > max(scores[text] for text in ordinary)
 
 
