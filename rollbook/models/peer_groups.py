@@ -1,18 +1,14 @@
 """Groups of schools with a similar mix of subjects."""
 
-import json
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import splittable_join
 from rollbook.operators.k_means import k_means
 from rollbook.plans.enrolments import subject_takers
 from rollbook.storage.scratch import materialize
 from rollbook.timetable import Timetable
 
-# The model has one number per group and subject. Three letters allow 17,576 subjects; the rest is for typos.
-MAX_SUBJECTS = 250_000
-
 
 def peer_groups(timetable: Timetable, groups: int = 4) -> DataFrame:
     """Each school's peer group, and how far its subject mix lies from the group's mean.
@@ -20,35 +16,12 @@ def peer_groups(timetable: Timetable, groups: int = 4) -> DataFrame:
     A school's mix is each subject's share of its students over all years, so its size does not matter.
     """
     takers = subject_takers(timetable, subject=["sace_code"])
-    counts = materialize(takers.groupBy("school_number", "sace_code").count(), "counts")
-    subjects = _subjects(counts)
-    profiles = materialize(_profiles(counts, subjects), "profiles")
-    return k_means(profiles, len(subjects), groups).select(
-        "school_number",
-        F.size("vector").alias("subject_count"),
-        F.col("group").alias("peer_group"),
-        "distance",
-    )
-
-
-def _subjects(counts: DataFrame) -> list[str]:
-    subjects = counts.select("sace_code").distinct()
-    if subjects.count() > MAX_SUBJECTS:
-        raise ValueError(f"There are over {MAX_SUBJECTS} subjects; check the malformed subject codes first.")
-    return sorted(subject for (subject,) in subjects.collect())
-
-
-def _profiles(counts: DataFrame, subjects: list[str]) -> DataFrame:
-    """Each school's shares, as a sparse vector over ``subjects``."""
-
-    def share(entry: Column) -> Column:
-        return entry.withField("value", entry["value"] / F.col("total"))
-
-    all_subjects = F.from_json(F.lit(json.dumps(subjects)), "array<string>")
-    index = F.array_position(all_subjects, F.col("sace_code")) - 1
-    entries = F.collect_list(F.struct(index.alias("index"), F.col("count").alias("value")))
+    counts = takers.groupBy(F.col("school_number").alias("point"), F.col("sace_code").alias("dimension")).count()
+    counts = materialize(counts, "counts")
+    schools = counts.groupBy("point").agg(F.sum("count").alias("total"), F.count("*").alias("subject_count"))
+    shares = splittable_join(counts, schools, ["point"]).selectExpr("point", "dimension", "count / total AS value")
     return (
-        counts.groupBy("school_number")
-        .agg(F.sort_array(entries).alias("entries"), F.sum("count").alias("total"))
-        .select("school_number", F.transform("entries", share).alias("vector"))
+        k_means(materialize(shares, "shares"), groups)
+        .join(schools, "point")
+        .selectExpr("point AS school_number", "int(subject_count)", "group AS peer_group", "distance")
     )

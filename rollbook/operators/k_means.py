@@ -1,100 +1,73 @@
-"""K-means whose result depends on the points alone.
+"""K-means over sparse points, whose result depends on the points alone.
 
 MLlib's k-means draws its seeds per partition and may return fewer groups than asked for. Here the k-means++
-draws come from hashes of the points, means are summed exactly, and a group that runs empty is seeded again.
-Points stay distributed; only the model, ``k`` times ``dimensions`` numbers, is collected and sent to tasks.
+draws come from hashes, sums are exact, and a group that runs empty is seeded again. Points and means are both
+rows, joined on their dimension, so there may be any number of either. A pass collects two numbers per group.
 """
 
-import json
-from collections.abc import Sequence
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import splittable_join
+from rollbook.storage.scratch import materialize
+
 MAX_ITERATIONS = 200
 
 # Squared distances below this are rounding error.
 _SAME_POINT = 1e-15
 
-Centres = Sequence[np.ndarray]
 
+def k_means(entries: DataFrame, k: int, tolerance: float = 0.01) -> DataFrame:
+    """Each ``point`` with its ``group``, from 1 to ``k``, and its ``distance`` from the mean of that group.
 
-def k_means(points: DataFrame, dimensions: int, k: int, tolerance: float = 0.01) -> DataFrame:
-    """Add each point's ``group``, from 1 to ``k``, and its ``distance`` from the mean of that group.
-
-    ``vector`` holds a point as a non-empty array of ``index`` (from 0) and ``value``, in index order. There
-    are fewer than ``k`` groups only if there are fewer distinct points. At most a share ``tolerance`` of the
-    points is left nearer to another group's mean.
+    ``entries`` has a ``value`` for each ``point`` and ``dimension`` in which it is not 0. There are fewer than
+    ``k`` groups only if there are fewer distinct points. At most a share ``tolerance`` of the points is left
+    nearer to another group's mean.
     """
-    centres, previous = _with_seeds(points, [], dimensions, k), None
-    if not centres:
-        return points.withColumns({"group": F.lit(1), "distance": F.lit(0.0)})
+    group, nearest = F.col("group"), F.array_position("squared", F.array_min("squared")).cast("int")
+    unmeasured = {"group": F.lit(None).cast("int"), "squared": F.array(F.lit(1.0))}
+    points, groups = entries.select("point").distinct().withColumns(unmeasured), 0
     for _ in range(MAX_ITERATIONS):
-        means, moved = _regroup(points, centres, previous or centres)
-        if previous and moved <= tolerance:
-            distance = F.sqrt(F.element_at(_squared_distances(centres), F.col("group")))
-            return points.withColumn("group", _nearest(previous)).withColumn("distance", distance)
-        if len(means) == len(centres):
-            centres, previous = means, centres
+        if groups < k and (seed := _draw_seed(points, groups)):
+            regrouped = F.when(F.col("point") == seed[0], groups + 1).otherwise(group)
         else:
-            centres, previous = _with_seeds(points, means, dimensions, k), None
+            unplaced, moving = points.agg(F.count_if(group.isNull()), F.avg((group != nearest).cast("int"))).first()
+            if not unplaced and (moving or 0) <= tolerance:
+                return points.select("point", "group", F.sqrt(F.element_at("squared", group)).alias("distance"))
+            regrouped = nearest
+        points, groups = _measure(entries, points.select("point", regrouped.alias("group")).dropna())
     raise RuntimeError(f"The groups did not settle in {MAX_ITERATIONS} iterations.")
 
 
-def _with_seeds(points: DataFrame, centres: Centres, dimensions: int, k: int) -> Centres:
-    """Add points as centres, each drawn with a chance in proportion to its squared distance from the rest."""
-    centres = list(centres)
-    while len(centres) < k:
-        weight = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
-        uniform = (F.shiftrightunsigned(F.xxhash64("vector", F.lit(len(centres))), 11) + 1) / 2**53
-        candidates = points.withColumn("weight", weight).where(F.col("weight") > _SAME_POINT)
-        drawn = candidates.orderBy(-F.log(uniform) / F.col("weight")).first()
-        if drawn is None:
-            break
-        centres.append(np.zeros(dimensions))
-        for index, value in drawn["vector"]:
-            centres[-1][index] = value
-    return centres
-
-
-def _regroup(points: DataFrame, centres: Centres, previous: Centres) -> tuple[Centres, float]:
-    """The means of the non-empty groups around ``centres``, and the share of points that changed group."""
-    is_first = F.col("place") == 0
-    cells = (
-        points.select(_nearest(centres).alias("group"), _nearest(previous).alias("before"), "vector")
-        .select("group", "before", F.posexplode("vector").alias("place", "entry"))
-        .groupBy("group", F.col("entry.index").alias("index"))
-        .agg(
-            F.sum(F.col("entry.value").cast("decimal(28, 18)")).cast("double").alias("total"),
-            F.count_if(is_first).alias("points"),
-            F.count_if(is_first & (F.col("group") != F.col("before"))).alias("moved"),
-        )
-        .collect()
-    )
-    totals, sizes = np.zeros_like(centres), np.zeros(len(centres))
-    for cell in cells:
-        totals[cell["group"] - 1, cell["index"]] = cell["total"]
-        sizes[cell["group"] - 1] += cell["points"]
-    means = [total / size for total, size in zip(totals, sizes, strict=True) if size]
-    return means, sum(cell["moved"] for cell in cells) / sizes.sum()
-
+def _draw_seed(points: DataFrame, draw: int) -> tuple | None:
+    """A point, drawn with a chance in proportion to its squared distance from the nearest mean."""
+    weight = F.array_min("squared")
+    uniform = (F.shiftrightunsigned(F.xxhash64("point", F.lit(draw)), 11) + 1) / 2**53
+    return points.where(weight > _SAME_POINT).orderBy(-F.log(uniform) / weight).select("point").first()
 
-def _nearest(centres: Centres) -> Column:
-    distances = _squared_distances(centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
 
+def _measure(entries: DataFrame, members: DataFrame) -> tuple[DataFrame, int]:
+    """Each point's ``squared`` distances from the means of the groups, and the number of those.
 
-def _squared_distances(centres: Centres) -> Column:
-    """Start from each centre's distance to the origin, and correct it for the entries that the point has."""
-    model = [{"at": centre.tolist(), "from_origin": float(centre @ centre)} for centre in centres]
+    The groups of ``members`` are numbered again without gaps.
+    """
+    sizes = dict(sorted(members.groupBy("group").count().collect()))
+    value, at = F.col("value"), {group: f"mean_{group}" for group in sizes}
+    means = splittable_join(entries, members, ["point"]).groupBy("dimension").agg(
+        *((_exact_sum(F.when(F.col("group") == group, value)) / size).alias(at[group]) for group, size in sizes.items())
+    )
+    means = materialize(means, "means")
+    from_origin = means.agg(*(_exact_sum(F.col(mean) ** 2).alias(mean) for mean in at.values())).first()
 
-    def squared_distance(centre: Column) -> Column:
-        def corrected(total: Column, entry: Column) -> Column:
-            return total + entry["value"] * (entry["value"] - 2 * centre["at"][entry["index"]])
+    # A mean's distance from the origin is corrected for the dimensions that the point has.
+    squared = (from_origin[mean] + _exact_sum(value * (value - 2 * F.zeroifnull(mean))) for mean in at.values())
+    distances = splittable_join(entries, means, ["dimension"], "left").groupBy("point").agg(
+        F.array(*(F.greatest(each, F.lit(0.0)) for each in squared)).alias("squared")
+    )
+    numbered = members.withColumn("group", F.array_position(F.lit(list(sizes)), F.col("group")).cast("int"))
+    return materialize(distances.join(numbered, "point", "left"), "points"), len(sizes)
 
-        return F.greatest(F.aggregate("vector", centre["from_origin"], corrected), F.lit(0.0))
 
-    # One JSON literal crosses into the JVM at once, where a list would go element by element.
-    literal = F.from_json(F.lit(json.dumps(model)), "array<struct<at: array<double>, from_origin: double>>")
-    return F.transform(literal, squared_distance)
+def _exact_sum(values: Column) -> Column:
+    """Decimals add up to the same in any order."""
+    return F.zeroifnull(F.sum(values.cast("decimal(38, 24)"))).cast("double")

@@ -4,13 +4,16 @@ import numpy as np
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.keys import LESSON, TERM
 from rollbook.models import queries
 from rollbook.models.demand import forecast_from_counts
 from rollbook.models.drop_risk import score_lessons
+from rollbook.models.peer_groups import peer_groups
 from rollbook.models.subject_codes import suggest_codes
-from rollbook.sources.tables import read_table
+from rollbook.sources.tables import RECORD_TABLES, SCHEMAS, read_table
+from rollbook.timetable import Timetable
 from tests.support import assert_rows, expected, frame, query, tuples
 
 LATEST = 2025
@@ -145,3 +148,24 @@ def test_peer_groups_are_settled_around_their_means(spark, request, folder):
     own = distances[np.arange(len(result)), result.peer_group - 1]
     assert result.distance.to_numpy() == pytest.approx(own, abs=1e-7)
     assert np.mean(own <= distances.min(axis=1)) >= 0.98
+
+
+def test_peer_groups_take_any_number_of_subject_codes(spark):
+    # Schools 0 and 1 each teach the same 130,000 subjects to one student apiece, and school 2 as many others.
+    school, subject = "id % 3 AS school_number", "id div 3 + if(id % 3 = 2, 130000, 0)"
+    code = ", ".join(f"chr(128 + ({subject}) div {128**place} % 128)" for place in range(3))
+    records = spark.range(390_000).selectExpr(
+        school,
+        "2025 AS school_year",
+        "1 AS semester",
+        *(f"id AS {record}_pos" for record in ("teacher", "class", "slot", "student")),
+        *(f"string(id) AS {name}" for name in ("class_name_id", "class_code", "student_code", "bos_code")),
+        "'1' AS teacher_id",
+        f"concat('1', {code}, '10') AS bos_class_code",
+        "array(named_struct('class_code', string(id))) AS lessons",
+    )
+    tables = (records.to(StructType.fromDDL(SCHEMAS[name])) for name in RECORD_TABLES)
+    groups = sorted(peer_groups(Timetable(*tables)).collect())
+    assert [row.subject_count for row in groups] == [130_000] * 3
+    assert groups[0].peer_group == groups[1].peer_group != groups[2].peer_group
+    assert [row.distance for row in groups] == pytest.approx([0] * 3, abs=1e-7)
