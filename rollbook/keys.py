@@ -5,6 +5,7 @@ Ids and codes repeat between schools and years, so every join and grouping start
 
 SCHOOL_YEAR = ("school_number", "school_year")
 TERM = (*SCHOOL_YEAR, "semester")
+TERM_SCHEMA = "school_number bigint, school_year int, semester int"
 
 # One student's place in one class.
 LESSON = (*TERM, "student_code", "class_code")

@@ -5,24 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.keys import SEMESTERS
+from rollbook.keys import SEMESTERS, TERM_SCHEMA
 from rollbook.timetable import Timetable
 
-_TERM = "school_number bigint, school_year int, semester int"
-
 SCHEMAS = {
     "schools": """school_number bigint, school_name string,
         district string, channel string, swd_export boolean""",
     "timetable_files": """file_id bigint, school_number bigint, file_name string,
         saved_at timestamp, received_at timestamp, json_text string""",
-    "teachers": f"""teacher_pos bigint, {_TERM},
+    "teachers": f"""teacher_pos bigint, {TERM_SCHEMA},
         teacher_id string, staff_code string, first_name string, last_name string, salutation string""",
-    "class_names": f"""class_pos bigint, {_TERM},
+    "class_names": f"""class_pos bigint, {TERM_SCHEMA},
         class_name_id string, class_code string, subject_code string, bos_class_code string""",
-    "timetable_slots": f"slot_pos bigint, {_TERM}, class_name_id string, teacher_id string",
-    "students": f"""student_pos bigint, {_TERM},
+    "timetable_slots": f"slot_pos bigint, {TERM_SCHEMA}, class_name_id string, teacher_id string",
+    "students": f"""student_pos bigint, {TERM_SCHEMA},
         student_code string, bos_code string, lessons array<struct<class_code: string>>""",
-    "lesson_changes": f"""change_id bigint, {_TERM}, student_code string, class_code string,
+    "lesson_changes": f"""change_id bigint, {TERM_SCHEMA}, student_code string, class_code string,
         change_kind string, changed_at timestamp, received_at timestamp""",
 }
 RECORD_TABLES = ("teachers", "class_names", "timetable_slots", "students")

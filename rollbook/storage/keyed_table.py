@@ -1,20 +1,18 @@
 """Parquet tables in which the rows of some keys can be replaced without touching the others.
 
-Overwriting one partition per school and year would leave millions of tiny files, and Spark's overwrite
-is not atomic. So each write adds a folder of Parquet files and then a numbered receipt that lists the
-folders in use. For every key, a reader takes the rows of the newest folder that mentions it::
+Spark's overwrite is not atomic, so each write adds a folder of Parquet files and then a numbered receipt that
+lists the folders in use. For every key, a reader takes the rows of the newest folder that mentions it::
 
     enrolments/_receipts/00000002.json
-    enrolments/00000001-<id>/school_year=2025/school_block=0/part-....parquet
-    enrolments/00000002-<id>/school_year=2025/school_block=0/part-....parquet
+    enrolments/00000002-<id>/school_year=2025/school_group=4/part-....parquet
 
-A table has one writer at a time.
+Schools fall into 4,096 *buckets*, and buckets into ``spark.rollbook.schoolGroups`` partitions. Files are sorted
+by bucket, so a read of some schools skips the other partitions and the other buckets' pages.
 """
 
 import logging
 from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,63 +25,45 @@ from rollbook.storage.task_files import unique_name
 
 log = logging.getLogger(__name__)
 
-# Schools with neighbouring numbers share a partition, which keeps files large and reads selective.
-SCHOOLS_PER_BLOCK = 100_000
+SCHOOL_BUCKETS = 4096
+ROWS_PER_PAGE = 2000
 
 # Tasks that share the keys of one partition. Spark adds more where a share, or one key, is oversized.
-WRITERS_PER_PARTITION = 16
+WRITERS_PER_PARTITION = 2
 
-# Every 8th write takes in the 7 before it, every 64th the 63 before it, and so on. Readers thus face few
-# folders, and a row is rewritten only logarithmically often.
+# Every 8th write takes in the 7 before it, every 64th the 63 before it, and so on.
 MERGE_EVERY = 8
 
 
-@dataclass(frozen=True)
-class _Receipt:
-    version: int = 0
-    folders: list[str] = field(default_factory=list)
-    last_batch_id: int = -1
-
-
 class KeyedTable:
-    """A table with a declared ``schema``, whose rows are replaced in units of ``key``.
-
-    A key may have any number of rows, and its columns are never null. Files are partitioned by the year
-    and by blocks of schools, as far as the key has them, and sorted by the key's first column.
-    """
+    """A table with one writer at a time. A ``key`` may have any number of rows, and is never null."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]):
         self.spark = spark
         self.location = locate(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.key = list(key)
 
     def is_written(self) -> bool:
         """Whether any write has finished."""
-        return self._receipt().version > 0
+        return self._receipt()["version"] > 0
 
     def read(self, school_number: int | None = None, school_year: int | None = None) -> DataFrame:
-        """The current rows. Given a school or a year, only the partitions that hold it are read."""
-        wanted = F.lit(True)
-        if school_number is not None:
-            wanted &= F.col("school_number") == school_number
-            wanted &= F.col("school_block") == _school_block(F.lit(school_number))
-        if school_year is not None:
-            wanted &= F.col("school_year") == school_year
-        return self._current_rows(self._scan(self.folders_in_use(), wanted))
+        """The current rows. Given a school or a year, only the places that hold it are read."""
+        receipt, given = self._receipt(), {"school_number": school_number, "school_year": school_year}
+        given = {name: F.lit(value) for name, value in given.items() if value is not None}
+        wanted = [F.col(name) == value for name, value in (given | _places(given, receipt)).items()]
+        return self._current_rows(self._scan(receipt["folders"], wanted))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``keys``, which has the school, the year or both.
-
-        Only the partitions that hold these keys are read.
-        """
-        folders = self.folders_in_use()
-        if not folders:
+        """The current rows that match a row of ``keys``. Only the years and buckets of those keys are read."""
+        receipt = self._receipt()
+        if not receipt["folders"]:
             return self.read()
-        partitions = _partition_values(keys.columns)
-        touched = keys.agg(*(F.collect_set(value).alias(name) for name, value in partitions.items())).first()
-        wanted = reduce(Column.__and__, (F.col(name).isin(touched[name]) for name in partitions))
-        return self._current_rows(self._scan(folders, wanted), keys)
+        places = _places({name: F.col(name) for name in keys.columns}, receipt)
+        touched = keys.agg(*(F.collect_set(value).alias(name) for name, value in places.items())).first()
+        wanted = [F.expr(f"{name} IN ({', '.join(map(str, touched[name])) or 'NULL'})") for name in places]
+        return self._current_rows(self._scan(receipt["folders"], wanted), keys)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Make ``rows`` the only rows of their keys, in one atomic step.
@@ -92,64 +72,59 @@ class KeyedTable:
         A write whose ``batch_id`` is not above the last one written is a replay, and is skipped.
         """
         receipt = self._receipt()
-        if batch_id is not None and batch_id <= receipt.last_batch_id:
-            log.info("%s already has batch %d", self.location.uri, batch_id)
-            return
-        update = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._columns()))
-        update = update.withColumn("is_row", F.lit(True))
+        if batch_id is not None:
+            if batch_id <= receipt["last_batch_id"]:
+                return
+            receipt["last_batch_id"] = batch_id
+        update = rows.select(*(F.col(it.name).cast(it.dataType) for it in self.schema), F.lit(True).alias("is_row"))
         if keys is not None:
             # A marker mentions its key, and so hides that key's rows in older folders.
             emptied = keys.select(*self.key, F.lit(False).alias("is_row"))
             update = update.unionByName(emptied, allowMissingColumns=True)
 
-        version = receipt.version + 1
-        merged = [name for name in receipt.folders if name >= f"{_first_merged(version):08d}"]
-        kept = [name for name in receipt.folders if name not in merged]
-        update = self._newest_per_key([*self._scan(merged, F.lit(True)), update])
+        version, span = receipt["version"] + 1, 1
+        while version % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        kept = [name for name in receipt["folders"] if int(name[:8]) <= version - span]
+        update = self._newest_per_key([*self._scan(receipt["folders"][len(kept) :]), update])
         folder = f"{version:08d}-{unique_name()}"
-        self._write(update if kept else update.where("is_row"), folder)
-        receipt = _Receipt(version, [*kept, folder], receipt.last_batch_id if batch_id is None else batch_id)
-        self._receipt_file(version).write_json(asdict(receipt))
+        self._write(update if kept else update.where("is_row"), folder, receipt)
+        self._receipt_file(version).write_json(receipt | {"version": version, "folders": [*kept, folder]})
         log.info("Wrote version %d of %s", version, self.location.uri)
 
     def folders_in_use(self) -> list[str]:
         """The names of the folders that hold the current rows. Between writes, others can be cleared away."""
-        return self._receipt().folders
+        return self._receipt()["folders"]
 
-    def _receipt(self) -> _Receipt:
+    def _receipt(self) -> dict:
         """The latest receipt. They are numbered without gaps, so it is found without listing them all."""
         beyond = 1
         while self._receipt_file(beyond).exists():
             beyond *= 2
-        version = bisect_left(range(1, beyond), True, key=lambda n: not self._receipt_file(n).exists())
-        return _Receipt(**self._receipt_file(version).read_json()) if version else _Receipt()
+        if version := bisect_left(range(1, beyond), True, key=lambda n: not self._receipt_file(n).exists()):
+            return self._receipt_file(version).read_json()
+        groups = int(self.spark.conf.get("spark.rollbook.schoolGroups", "8"))
+        return {"version": 0, "folders": [], "last_batch_id": -1, "school_groups": groups}
 
     def _receipt_file(self, version: int) -> Location:
         return self.location / "_receipts" / f"{version:08d}.json"
 
-    def _columns(self) -> StructType:
-        return self.schema.toNullable()
-
-    def _write(self, update: DataFrame, folder: str) -> None:
-        partitions = _partition_values(self.key)
-        writer = F.pmod(F.hash(*self.key), F.lit(WRITERS_PER_PARTITION))
-        (
-            update.withColumns({**partitions, "_writer": writer})
-            .hint("rebalance", *partitions, "_writer")
-            .drop("_writer")
-            .sortWithinPartitions(*partitions, self.key[0])
-            .write.partitionBy(*partitions)
-            .parquet((self.location / folder).uri)
-        )
-
-    def _scan(self, folders: Sequence[str], wanted: Column) -> list[DataFrame]:
-        stored = self._columns().add("is_row", "boolean").add("school_block", "long")
-        scans = (self.spark.read.schema(stored).parquet((self.location / name).uri) for name in folders)
-        return [scan.where(wanted).drop("school_block") for scan in scans]
+    def _write(self, update: DataFrame, folder: str, receipt: dict) -> None:
+        places = _places({name: F.col(name) for name in self.key}, receipt)
+        partitions = [name for name in places if name != "school_bucket"]
+        placed = update.withColumns({**places, "_writer": F.pmod(F.hash(*self.key), F.lit(WRITERS_PER_PARTITION))})
+        ordered = placed.hint("rebalance", *partitions, "_writer").drop("_writer").sortWithinPartitions(*places)
+        writer = ordered.write.partitionBy(*partitions).option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+        writer.parquet((self.location / folder).uri)
+
+    def _scan(self, folders: Sequence[str], wanted: Sequence[Column] = ()) -> list[DataFrame]:
+        reader = self.spark.read.schema(f"{self.schema.toDDL()}, is_row boolean, school_bucket int, school_group int")
+        scans = (reduce(DataFrame.where, wanted, reader.parquet((self.location / name).uri)) for name in folders)
+        return [scan.drop("school_bucket", "school_group") for scan in scans]
 
     def _current_rows(self, writes: Sequence[DataFrame], keys: DataFrame | None = None) -> DataFrame:
         if not writes:
-            return self.spark.createDataFrame([], self._columns()).limit(0)
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self._newest_per_key(writes, keys).where("is_row").select(*self.schema.names)
 
     def _newest_per_key(self, writes: Sequence[DataFrame], keys: DataFrame | None = None) -> DataFrame:
@@ -161,27 +136,14 @@ class KeyedTable:
         if len(writes) > 1:
             later = reduce(DataFrame.unionByName, numbered[1:])
             newest = later.groupBy(*self.key).agg(F.max("_write").alias("_newest"))
-            rows = splittable_join(rows, newest, self.key, "left")
-            rows = rows.where(F.col("_write") == F.coalesce("_newest", F.lit(0)))
+            rows = splittable_join(rows, newest, self.key, "left").where("_write = coalesce(_newest, 0)")
         return rows.drop("_write", "_newest")
 
 
-def _first_merged(version: int) -> int:
-    """The earliest of the writes that a write takes in, counting itself."""
-    span = 1
-    while version % (span * MERGE_EVERY) == 0:
-        span *= MERGE_EVERY
-    return version - span + 1
-
-
-def _partition_values(columns: Sequence[str]) -> dict[str, Column]:
-    values = {}
-    if "school_year" in columns:
-        values["school_year"] = F.col("school_year")
-    if "school_number" in columns:
-        values["school_block"] = _school_block(F.col("school_number"))
-    return values
-
-
-def _school_block(school_number: Column) -> Column:
-    return F.call_function("div", school_number.cast("long"), F.lit(SCHOOLS_PER_BLOCK))
+def _places(values: dict[str, Column], receipt: dict) -> dict[str, Column]:
+    """Where rows with these values lie, as far as they include a year and a school."""
+    places = {"school_year": values["school_year"]} if "school_year" in values else {}
+    if "school_number" in values:
+        bucket = F.pmod(F.hash(values["school_number"].cast("long")), F.lit(SCHOOL_BUCKETS))
+        places |= {"school_group": bucket % receipt["school_groups"], "school_bucket": bucket}
+    return places

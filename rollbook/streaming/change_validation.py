@@ -4,31 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.changes.events import change_log, change_problem
-from rollbook.keys import LESSON, TERM
+from rollbook.keys import LESSON, TERM, TERM_SCHEMA
 from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import flag_matches, semi_join, splittable_join
+from rollbook.operators.joins import flag_matches, splittable_join
+from rollbook.storage.keyed_table import KeyedTable
 from rollbook.storage.scratch import materialize
 from rollbook.streaming.job import StreamJob
-from rollbook.streaming.redeliveries import first_deliveries
 
 ACCEPTED = "accepted"
 
+_STUDENT = (*TERM, "student_code")
+_CLASS = (*TERM, "class_code")
 
-def validate(changes: DataFrame, students: DataFrame, class_names: DataFrame) -> DataFrame:
-    """Add each change's ``status``, and for accepted changes the packed code of their class."""
-    student, class_code = [*TERM, "student_code"], [*TERM, "class_code"]
-    # A batch is far smaller than the timetable, which is cut down to the batch's keys before it is grouped.
-    students = semi_join(students, changes, student)
-    class_names = semi_join(class_names, changes, class_code)
-    classes = first_per_key(class_names, class_code, ["class_pos"], keep=["class_pos", "bos_class_code"])
 
+def validate(changes: DataFrame, students: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add each change's ``status``, and for accepted changes the packed code of their class.
+
+    ``classes`` has one row per term and class code.
+    """
     status = F.coalesce(
         change_problem(),
         F.when(~F.col("is_listed"), "unknown_student").when(F.col("class_pos").isNull(), "unknown_class"),
         F.lit(ACCEPTED),
     )
-    flagged = flag_matches(changes, students, student, "is_listed")
-    return splittable_join(flagged, classes, class_code, "left").select(
+    flagged = flag_matches(changes, students, _STUDENT, "is_listed")
+    return splittable_join(flagged, classes, _CLASS, "left").select(
         *changes.columns,
         status.alias("status"),
         F.when(status == ACCEPTED, F.col("bos_class_code")).alias("bos_class_code"),
@@ -36,23 +36,34 @@ def validate(changes: DataFrame, students: DataFrame, class_names: DataFrame) ->
 
 
 class ChangeValidation(StreamJob):
-    """Adds every change, once, to the table of accepted changes or to the quarantine."""
+    """Adds every change, once, to the table of accepted changes or to the quarantine.
+
+    The timetable's codes are kept in two tables, of which a batch reads only its own schools.
+    """
 
     name = "change_validation"
 
-    def __init__(self, spark: SparkSession, output_dir: str, students: DataFrame, class_names: DataFrame):
+    def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.students = students
-        self.class_names = class_names
+        folder = f"{output_dir}/{self.name}"
+        class_columns = "class_code string, class_pos bigint, bos_class_code string"
+        self._students = KeyedTable(spark, f"{folder}/students", f"{TERM_SCHEMA}, student_code string", key=TERM)
+        self._classes = KeyedTable(spark, f"{folder}/classes", f"{TERM_SCHEMA}, {class_columns}", key=TERM)
         verdict = ("status string", "bos_class_code string")
         self.accepted = change_log(spark, f"{output_dir}/accepted_changes", *verdict)
         self.quarantine = change_log(spark, f"{output_dir}/quarantined_changes", *verdict)
 
+    def open(self, students: DataFrame, class_names: DataFrame) -> None:
+        """Take the codes of these terms as those that changes are checked against from now on."""
+        self._students.replace(students.select(*_STUDENT).distinct())
+        self._classes.replace(first_per_key(class_names, _CLASS, ["class_pos"], ["class_pos", "bos_class_code"]))
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream, "change_id")
+        return stream.dropDuplicates(["change_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(validate(batch, self.students, self.class_names), "checked")
+        students, classes = self._students.lookup(batch.select(*_STUDENT)), self._classes.lookup(batch.select(*_CLASS))
+        checked = materialize(validate(batch, students, classes), "checked")
         self.accepted.replace(checked.where(F.col("status") == ACCEPTED), batch_id=batch_id)
         self.quarantine.replace(checked.where(F.col("status") != ACCEPTED), batch_id=batch_id)
 

@@ -11,7 +11,6 @@ from rollbook.operators.joins import flag_matches
 from rollbook.sources.documents import parse_documents
 from rollbook.storage.keyed_table import KeyedTable
 from rollbook.streaming.job import StreamJob
-from rollbook.streaming.redeliveries import first_deliveries
 
 
 class ClassCodeAlerts(StreamJob):
@@ -34,7 +33,8 @@ class ClassCodeAlerts(StreamJob):
         codes = F.array_append(F.array_distinct(offending["Code"]), F.lit(None).cast("string"))
         good = parse_documents(stream).where(F.col("problem").isNull())
         return (
-            first_deliveries(good.select(*TERM, *SAVE_ORDER, codes.alias("codes")), "file_id")
+            good.select(*TERM, *SAVE_ORDER, codes.alias("codes"))
+            .dropDuplicates(["file_id"])
             .withColumn("class_code", F.explode("codes"))
             .groupBy(*TERM, "class_code")
             .agg(

@@ -9,7 +9,6 @@ from rollbook.changes.events import ADD, DROP
 from rollbook.functions.instants import more_than_apart, utc_date
 from rollbook.storage.keyed_table import KeyedTable
 from rollbook.streaming.job import StreamJob
-from rollbook.streaming.redeliveries import first_deliveries
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -32,7 +31,7 @@ class DailyChanges(StreamJob):
         adds, drops = (F.count_if(F.col("change_kind") == kind) for kind in (ADD, DROP))
         is_late = more_than_apart(F.col("changed_at"), F.col("received_at"), LATE_AFTER)
         return (
-            first_deliveries(changes, "change_id")
+            changes.dropDuplicates(["change_id"])
             .groupBy("school_number", utc_date(F.col("changed_at")).alias("change_date"))
             .agg(
                 adds.alias("add_count"),

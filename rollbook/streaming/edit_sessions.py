@@ -9,7 +9,6 @@ from rollbook.functions.instants import more_than_apart, period_number
 from rollbook.keys import TERM
 from rollbook.storage.keyed_table import KeyedTable
 from rollbook.streaming.job import StreamJob
-from rollbook.streaming.redeliveries import first_deliveries
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -41,7 +40,8 @@ class EditSessions(StreamJob):
         self.sessions = KeyedTable(spark, f"{output_dir}/{self.name}", schema, key=TERM)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream.select("change_id", *TERM, "changed_at"), "change_id").select(
+        changes = stream.select("change_id", *TERM, "changed_at").dropDuplicates(["change_id"])
+        return changes.select(
             *TERM,
             F.col("changed_at").alias("first_changed_at"),
             F.col("changed_at").alias("last_changed_at"),

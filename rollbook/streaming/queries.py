@@ -27,8 +27,8 @@ def stream_class_code_alerts(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_change_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check each arriving lesson change against the timetable; pass good ones on and quarantine the rest."""
-    students, class_names = (read_table(spark, data_dir, name) for name in ("students", "class_names"))
-    job = ChangeValidation(spark, output_folder(spark, output_dir), students, class_names)
+    job = ChangeValidation(spark, output_folder(spark, output_dir))
+    job.open(read_table(spark, data_dir, "students"), read_table(spark, data_dir, "class_names"))
     return job.catch_up(stream_table(spark, data_dir, "lesson_changes"))
 
 

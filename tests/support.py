@@ -73,6 +73,22 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_rows(rows):
+    """How many rows each file scan of a collected DataFrame has read."""
+
+    def below(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        if name.startswith("Scan parquet"):
+            return [node.metrics().apply("numOutputRows").value()]
+        return [count for child in range(node.children().size()) for count in below(node.children().apply(child))]
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def snapshot(folder):
     """Every file under a folder, with its content and the time it was last written."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())
