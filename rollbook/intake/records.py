@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.concurrency import concurrently
+from rollbook.intake.deliveries import file_quarantine, take_in
 from rollbook.keys import TERM
 from rollbook.sources.documents import extract_records
+from rollbook.sources.folders import DEFAULT_ENCODING, read_timetable_folder
 from rollbook.sources.tables import RECORD_TABLES, SCHEMAS
 from rollbook.storage.keyed_table import KeyedTable
 from rollbook.timetable import Timetable
@@ -34,6 +36,24 @@ class RecordStore:
         return Timetable(*(table.read(school_number, school_year) for table in self._tables))
 
 
+def load_timetable_folder(
+    spark: SparkSession,
+    timetable_dir: str,
+    output_dir: str,
+    school_number: int | None = None,
+    encoding: str = DEFAULT_ENCODING,
+) -> DataFrame:
+    """Load a folder of saved timetables into the stored record tables, and quarantine its bad files.
+
+    Returns all stored records, stacked.
+    """
+    intake = take_in(read_timetable_folder(spark, timetable_dir, school_number, encoding))
+    file_quarantine(spark, output_dir).replace(intake.rejected)
+    store = RecordStore(spark, output_dir)
+    store.load(intake.current)
+    return stack_records(store.read())
+
+
 def stack_records(timetable: Timetable) -> DataFrame:
     """All records in one table. Each fills the columns of its ``record_type`` and leaves the others null."""
     typed = (

@@ -1,5 +1,6 @@
 """Timetable documents: one JSON object per school, year and semester, holding four arrays of records."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -91,10 +92,12 @@ def parse_documents(files: DataFrame) -> DataFrame:
 
     A bad file never raises an error, so one school cannot stop the others.
     """
-    # Spark stops reading after the first JSON value. Inside an envelope, whatever follows it is an error.
+    # Spark stops reading after the first JSON value. So the text goes in a list, where it must be followed by a
+    # last element whose name it cannot know.
+    last = f"last_{uuid.uuid4().hex}"
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), "json_text", F.lit('],"closed":true}')),
-        f"values array<struct<{DOCUMENT_SCHEMA}>>, closed boolean, unreadable string",
+        F.concat(F.lit(f'{{"{last}":['), "json_text", F.lit(f',{{"{last}":true}}]}}')),
+        f"{last} array<struct<{DOCUMENT_SCHEMA}, {last} boolean>>, unreadable string",
         {
             "columnNameOfCorruptRecord": "unreadable",
             "allowSingleQuotes": "false",
@@ -106,14 +109,14 @@ def parse_documents(files: DataFrame) -> DataFrame:
         "*",
         named_year(F.col("file_name")).alias("school_year"),
         named_semester(F.col("file_name")).alias("semester"),
-        F.inline(F.array(envelope)),
+        F.inline(F.array(envelope)).alias("values", "unreadable"),
     )
     arrays = {name: F.get("values", 0)[name] for name in ARRAY_NAMES}
-    is_document = F.col("closed") & F.col("unreadable").isNull() & (F.size("values") == 1)
+    is_document = F.col("unreadable").isNull() & (F.size("values") == 2) & F.get("values", 1)[last]
     for array in arrays.values():
         is_document &= F.forall(array, lambda record: record.isNotNull())
     problem = F.when(F.col("semester").isNull(), BAD_NAME).when(is_document, None).otherwise(BAD_CONTENT)
-    return parsed.withColumns({**arrays, "problem": problem}).drop("values", "closed", "unreadable")
+    return parsed.withColumns({**arrays, "problem": problem}).drop("values", "unreadable")
 
 
 def extract_records(documents: DataFrame, term: Sequence[str] = TERM) -> Timetable:

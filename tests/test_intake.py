@@ -36,6 +36,7 @@ def test_only_exact_names_are_timetables(spark):
 def test_a_document_is_one_whole_object_with_four_arrays_of_objects(spark):
     texts = [None, "", "null", "7", "<html>", EMPTY[:-1], f"[{EMPTY}]", EMPTY.replace('"', "'")]
     texts += [EMPTY + ending for ending in (" x", "]", "}", EMPTY, f",{EMPTY}")]
+    texts += [EMPTY + ending for ending in ('],"x":[1', '],"closed":true} junk', ",{}]} junk", "]}")]
     not_arrays_of_objects = ("null", "{}", '""', "[1]", "[null]", "[[]]", "[{},]")
     texts += [EMPTY.replace("[]", value, 1) for value in not_arrays_of_objects]
     texts += [EMPTY.replace("Students", "students"), EMPTY.replace("{", '{"Load": NaN, ')]
@@ -80,8 +81,12 @@ def test_one_school_is_read_alone(spark, tmp_path, folder):
 
 def test_an_empty_file_is_read_so_that_it_can_be_quarantined(spark, tmp_path):
     (tmp_path / "TTD_2025_S1.tfx").touch()
+    (tmp_path / "50% + é.tfx").touch()
     rejected = take_in(read_timetable_folder(spark, tmp_path, school_number=41)).rejected
-    assert_rows(rejected.select("problem", "json_text"), [("bad_content", "")])
+    assert_rows(
+        rejected.select("file_name", "problem", "json_text"),
+        [("TTD_2025_S1.tfx", "bad_content", ""), ("50% + é.tfx", "bad_name", "")],
+    )
 
 
 def test_loading_a_term_again_replaces_it_and_leaves_the_others(spark, tmp_path):
