@@ -16,16 +16,19 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 log = logging.getLogger(__name__)
 
 SHARD = "shard"
 
-# The average shard is no larger than this, so a task can hold the hash tables of its joins in memory.
-ROWS_PER_SHARD = 500_000
+# The average shard takes no more memory than this setting, so a task can hold the hash tables of its joins.
+SHARD_BYTES = "spark.rollbook.shardBytes"
+DEFAULT_SHARD_BYTES = 256 << 20
+BYTES_PER_ROW = 128
 
 # A task gets through this many rows sooner than separate stages could be started for them.
-ALWAYS_FITS = 50_000
+ALWAYS_FITS = 150_000
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ class Sharding:
         total, largest = (size or 0 for size in sizes.agg(F.sum("size"), F.max("size")).first())
         # One school or a small batch is not worth a task on every core of a cluster.
         cores = min(sizes.sparkSession.sparkContext.defaultParallelism, 2 + total // ALWAYS_FITS)
-        count = cores * max(math.ceil(total / (cores * ROWS_PER_SHARD)), 1)
+        shard_bytes = int(sizes.sparkSession.conf.get(SHARD_BYTES, str(DEFAULT_SHARD_BYTES)))
+        count = cores * max(math.ceil(total * BYTES_PER_ROW / (cores * shard_bytes)), 1)
         limit = size_limit(total, count)
         oversized = ()
         if largest > limit:
@@ -75,10 +79,26 @@ def shard_key(key: Sequence[str], shards: int | None) -> tuple[str, ...]:
     return (SHARD, *key) if shards else tuple(key)
 
 
+def shuffled_once(rows: DataFrame) -> DataFrame:
+    """Let all branches of a plan share the one scan and shuffle that bring ``rows`` to their shards.
+
+    Spark reuses a shuffle only if it is the same in each branch, yet pushes every branch's own filters and choice
+    of columns below it. Neither can pass this condition, which is always true, but names every column and does not
+    count as deterministic.
+    """
+    if SHARD not in rows.columns:
+        return rows
+    return rows.where((F.spark_partition_id() >= 0) | (F.hash(*rows.columns) == 0))
+
+
 def key_sizes(tables: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """The number of rows that each key has in all tables together, as ``size``."""
-    rows = reduce(DataFrame.union, (table.select(*key) for table in tables))
-    return rows.groupBy(*key).agg(F.count("*").alias("size"))
+    """The ``size`` of each key in all tables together: its rows, and the elements of the lists in them."""
+
+    def sized(table: DataFrame) -> DataFrame:
+        lists = (field.name for field in table.schema if isinstance(field.dataType, ArrayType))
+        return table.select(*key, sum((F.zeroifnull(F.array_size(name)) for name in lists), F.lit(1)).alias("size"))
+
+    return reduce(DataFrame.union, map(sized, tables)).groupBy(*key).agg(F.sum("size").alias("size"))
 
 
 def size_limit(total: int, count: int) -> float:

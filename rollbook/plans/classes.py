@@ -71,6 +71,7 @@ def year_numbers(numbered: DataFrame, year: Sequence[str] = SCHOOL_YEAR) -> Data
 @per_school_year
 def class_rows(timetable: Timetable) -> DataFrame:
     """The mainstream class upload rows, with the class numbers that the enrolments use."""
+    timetable = timetable.sharing("teachers", "class_names", "slots")
     return numbered_class_rows(timetable, numbered_offerings(timetable))
 
 

@@ -58,6 +58,7 @@ def arrange_enrolments(lessons: DataFrame) -> DataFrame:
 @per_school_year
 def enrolments(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataFrame:
     """The enrolment upload rows of one cohort."""
+    timetable = timetable.sharing("students")
     lessons = distinct_lessons(timetable.students, timetable.term)
     return enrolment_rows(lessons, numbered_offerings(timetable, cohort), timetable.term)
 

@@ -8,7 +8,7 @@ from typing import Concatenate, ParamSpec
 from pyspark.sql import Column, DataFrame
 
 from rollbook.keys import TERM
-from rollbook.operators.shards import SHARD, Sharding, key_sizes, shard_key
+from rollbook.operators.shards import SHARD, Sharding, key_sizes, shard_key, shuffled_once
 
 Options = ParamSpec("Options")
 
@@ -41,6 +41,10 @@ class Timetable:
         teachers, class_names, slots, students = (table.where(condition) for table in self.tables())
         return replace(self, teachers=teachers, class_names=class_names, slots=slots, students=students)
 
+    def sharing(self, *tables: str) -> "Timetable":
+        """For a plan that reads the named tables in several places, and needs all their columns between them."""
+        return replace(self, **{name: shuffled_once(getattr(self, name)) for name in tables})
+
     def school_years(self) -> DataFrame:
         """Every school and year that has a record of any kind."""
         return key_sizes(self.tables(), self.year).drop("size")
