@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.identity.students import student_clusters
-from rollbook.identity.teachers import match_teachers
+from rollbook.identity.teachers import TeacherCodes
 from rollbook.identity.teams import teams
 from rollbook.sources.tables import read_table, read_timetable
+from rollbook.storage.scratch import output_folder
 
 
 def student_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,9 @@ def teaching_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams(read_table(spark, data_dir, "teachers"), read_table(spark, data_dir, "timetable_slots"))
 
 
-def teacher_identity_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recognise each teacher across ids, spellings, name changes and years, and give them one upload code."""
-    return match_teachers(read_timetable(spark, data_dir))
+def teacher_identity_matching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recognise each teacher across ids, spellings, name changes and years, and give them one upload code.
+
+    Codes are stored in the output folder, and later runs into that folder keep them.
+    """
+    return TeacherCodes(spark, output_folder(spark, output_dir)).grant(read_timetable(spark, data_dir))

@@ -6,6 +6,10 @@ The people and their registration numbers are made up for the tests.
 import json
 from datetime import UTC, datetime
 
+from rollbook.keys import TERM
+from rollbook.sources.documents import RECORD_ARRAYS
+from rollbook.sources.tables import RECORD_TABLES
+
 
 def document(teachers=(), classes=(), slots=(), students=()):
     """The text of a timetable. Records are tuples, and a None in one leaves that member out."""
@@ -24,6 +28,17 @@ def document(teachers=(), classes=(), slots=(), students=()):
     return json.dumps(arrays, ensure_ascii=False)
 
 
+def record_tables(documents):
+    """The rows of the four record tables, from the document of each school, year and semester."""
+    tables = {name: [] for name in RECORD_TABLES}
+    for term, text in documents.items():
+        for rows, array in zip(tables.values(), RECORD_ARRAYS, strict=True):
+            for record in json.loads(text.replace('"ClassCode"', '"class_code"'), parse_int=str)[array.name]:
+                fields = {array.fields[member]: value for member, value in record.items()}
+                rows.append({array.position: len(rows) + 1, **dict(zip(TERM, term, strict=True)), **fields})
+    return tables
+
+
 def save(file_id, school, semester, text, year=2025, day=1):
     """A row of the table of delivered files."""
     instant = datetime(2025, 2, day, tzinfo=UTC)
