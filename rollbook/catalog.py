@@ -41,18 +41,24 @@ def defining_sql(name: str) -> str:
     """One DuckDB query over the input tables that gives the same rows as the job of that name.
 
     The SQL spells the rules out step by step with no regard for scale, and the tests hold the jobs to it.
-    A statement names those that it builds on in ``-- Uses:`` lines, and they become its ``WITH`` clause.
-    ``a AS b`` lets statement ``a`` stand in for table ``b`` from there on.
     """
-    steps = (f"{alias} AS (\n{sql_statements()[statement]})" for alias, statement in _steps(name).items())
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    return with_used_statements(sql_statements()[name])
 
 
-def _steps(use: str) -> dict[str, str]:
-    """A statement after everything that it builds on, each under the name by which it is referred to."""
-    statement, _, alias = use.partition(" AS ")
+def with_used_statements(sql: str) -> str:
+    """A whole query from a statement that names those it builds on in ``-- Uses:`` lines.
+
+    They become its ``WITH`` clause. ``a AS b`` lets statement ``a`` stand in for table ``b`` from there on.
+    """
+    steps = (f"{alias} AS (\n{text})" for alias, text in (_used_by(sql) | {"stated_result": sql}).items())
+    return "WITH " + ",\n".join(steps) + "\nSELECT * FROM stated_result"
+
+
+def _used_by(sql: str) -> dict[str, str]:
+    """All that a statement builds on, in order, each under the name by which it is referred to."""
     steps = {}
-    for line in _USES.findall(sql_statements()[statement]):
-        for used in line.split(", "):
-            steps |= _steps(used)
-    return steps | {alias or statement: statement}
+    for line in _USES.findall(sql):
+        for use in line.split(", "):
+            name, _, alias = use.partition(" AS ")
+            steps |= _used_by(sql_statements()[name]) | {alias or name: sql_statements()[name]}
+    return steps

@@ -1,6 +1,6 @@
 """Batch jobs on the lesson changes of a data folder."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,6 @@ from rollbook.changes.census import enrolments_at
 from rollbook.changes.current_lessons import CurrentLessons
 from rollbook.changes.events import arrival_batches
 from rollbook.changes.history import LessonHistory
-from rollbook.reporting_dates import CENSUS
 from rollbook.sources.tables import read_table, read_timetable
 from rollbook.storage.scratch import output_folder
 
@@ -35,7 +34,7 @@ def lesson_history(
     return history.table.read()
 
 
-def census_enrolments(spark: SparkSession, data_dir: str, census: datetime = CENSUS) -> DataFrame:
-    """Rebuild the enrolments as they stood at the census, with the lesson changes up to then applied."""
+def census_enrolments(spark: SparkSession, data_dir: str, census: datetime | None = None) -> DataFrame:
+    """Rebuild the enrolments as they stood at the census (by default now), with the changes up to then."""
     changes = read_table(spark, data_dir, "lesson_changes")
-    return enrolments_at(read_timetable(spark, data_dir), changes, census)
+    return enrolments_at(read_timetable(spark, data_dir), changes, census or datetime.now(UTC))

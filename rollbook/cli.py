@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from rollbook import catalog
 from rollbook.exports.bundle import BundleExport, files_of_year
+from rollbook.intake.records import load_timetable_folder
 from rollbook.keys import SCHOOL_YEAR
 from rollbook.session import build_session
 from rollbook.sources.folders import DEFAULT_ENCODING, read_timetable_folder
 from rollbook.storage.files import time_stamp
 from rollbook.storage.scratch import materialize, scratch_scope
+from rollbook.storage.upload_folder import list_receipts
 
 # The console shows this much of a table. The whole of it is in the output folder.
 PREVIEW_ROWS = 20
@@ -59,12 +61,16 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     _show("Files to upload", bundles.mainstream.current(years).orderBy(*key).select("folder"))
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    records = load_timetable_folder(spark, options.timetable_dir, options.output_dir, options.school, options.encoding)
+    _show("Stored records", records.groupBy("record_type").count())
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
-    bundles = BundleExport(spark, options.output_dir)
-    verdicts = materialize(bundles.verdicts.read(options.school, options.year), "verdicts")
-    editions = bundles.mainstream.standings(verdicts).unionByName(bundles.swd.standings(verdicts))
+    verdicts = BundleExport(spark, options.output_dir).verdicts.read(options.school, options.year)
     _show("Verdicts", verdicts.orderBy("ready", *SCHOOL_YEAR))
-    _write_result(editions, "editions", options.output_dir)
+    file_sets = list_receipts(spark, f"{options.output_dir}/uploads", options.school, options.year)
+    _write_result(file_sets, "file_sets", options.output_dir)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,21 +113,26 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollbook", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    export = commands.add_parser("export", help="turn saved timetables into upload files")
+    saved = argparse.ArgumentParser(add_help=False)
+    saved.add_argument("timetable_dir", help="holds a folder of .tfx files per school, named by its number")
+    saved.add_argument("output_dir")
+    saved.add_argument("--school", type=int, help="this school only")
+    saved.add_argument("--encoding", default=DEFAULT_ENCODING, help="of the .tfx files; default: UTF-8")
+
+    export = commands.add_parser("export", parents=[saved], help="turn saved timetables into upload files")
     export.set_defaults(command=_export)
-    export.add_argument("timetable_dir", help="holds a folder of .tfx files per school, named by its number")
-    export.add_argument("output_dir")
-    export.add_argument("--school", type=int, help="export this school only")
     years = export.add_mutually_exclusive_group()
     years.add_argument("--year", type=int, default=today.year, help="default: this year")
     years.add_argument("--all-years", action="store_true")
     export.add_argument("--only-changed", action="store_true", help="skip years whose files are up to date")
     export.add_argument("--swd", action="store_true", help="also write the disability-unit files")
-    export.add_argument("--encoding", default=DEFAULT_ENCODING, help="of the .tfx files; default: UTF-8")
 
-    status = commands.add_parser("status", help="list the current and the superseded upload folders")
+    load = commands.add_parser("load", parents=[saved], help="turn saved timetables into stored record tables")
+    load.set_defaults(command=_load)
+
+    status = commands.add_parser("status", help="list the upload folders, and whether each is finished")
     status.set_defaults(command=_status)
-    status.add_argument("output_dir", help="where the export command has written")
+    status.add_argument("output_dir", help="where files have been exported to")
     status.add_argument("--school", type=int, help="this school only")
     status.add_argument("--year", type=int, help="this year only")
 
@@ -131,8 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("output_dir")
     run.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
-    run.add_argument("--first-upload", type=_instant, help="what a first refresh starts from; ISO 8601, UTC")
-    run.add_argument("--census", type=_instant, help="when enrolments are counted; ISO 8601, UTC")
+    run.add_argument("--census", type=_instant, help="when enrolments are counted, in ISO 8601; default: now")
     run.add_argument("--batches", type=int, help="how many batches lesson changes are merged in")
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)

@@ -1,6 +1,6 @@
 """The export jobs on a data folder. Jobs that write return what they have written, read back."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.exports.bundle import BundleExport
 from rollbook.exports.corrected import corrected_files
 from rollbook.exports.tables import export_table
+from rollbook.identity.teachers import TeacherCodes
 from rollbook.operators.joins import semi_join
 from rollbook.plans import lessons, upload_files
 from rollbook.plans.classes import class_rows, class_teacher_rows, swd_class_rows, year_numbers
@@ -16,11 +17,10 @@ from rollbook.plans.layouts import CLASSES
 from rollbook.plans.offerings import Cohort, numbered_offerings
 from rollbook.plans.teachers import roster
 from rollbook.quality.class_codes import duplicate_classes, overlong_classes
-from rollbook.reporting_dates import FINAL_EXPORT, FIRST_UPLOAD
 from rollbook.sources.tables import read_table, read_timetable
 from rollbook.storage.scratch import materialize, output_folder
 from rollbook.storage.upload_folder import CsvFiles, UploadFolder
-from rollbook.timetable import Timetable
+from rollbook.timetable import Timetable, united
 
 
 def export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,27 +31,27 @@ def export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def current_year_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = FINAL_EXPORT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
-    """Export the year of the run date (None for today), and tell every school how its export went."""
+    """Export the year of the run date (by default today), and tell every school how its export went."""
     expected = read_table(spark, data_dir, "schools").where(F.col("channel") == "files")
     bundles = BundleExport(spark, output_folder(spark, output_dir))
     return bundles.export_year(read_table(spark, data_dir, "timetable_files"), expected, run_date)
 
 
-def export_bundle_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_upload: datetime = FIRST_UPLOAD
-) -> DataFrame:
+def export_bundle_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the upload files up to date, rewriting only the schools and years whose documents changed.
 
-    A new output folder is first filled from the files received before ``first_upload``, so that the outcomes
-    say what has to be uploaded again since then.
+    Each file's outcome says whether it has to be uploaded again since the last refresh that ran to its end.
     """
-    files = read_table(spark, data_dir, "timetable_files")
     bundles = BundleExport(spark, output_folder(spark, output_dir))
-    if not bundles.seen_files.is_written():
-        bundles.take_new_deliveries(files.where(F.col("received_at") < first_upload))
-    return bundles.take_new_deliveries(files)
+    return bundles.take_new_deliveries(read_table(spark, data_dir, "timetable_files"))
+
+
+def record_export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each school and year's seven files and duplicate report from the record tables, as one set."""
+    bundles = BundleExport(spark, output_folder(spark, output_dir))
+    return bundles.mainstream.read_records(bundles.export_records(read_timetable(spark, data_dir)))
 
 
 def swd_export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,9 +109,9 @@ def class_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write each school and year's three class files from the record tables, and report over-long codes."""
     output_dir = output_folder(spark, output_dir)
     timetable = read_timetable(spark, data_dir)
-    classes = materialize(class_rows(timetable), "classes")
-    _store(overlong_classes(classes), "overlong_class_codes", timetable, output_dir)
-    return _publish([upload_files.class_files(classes)], "classes", timetable, output_dir)
+    classes = [materialize(class_rows(part), "classes") for part in timetable.parts]
+    _store(overlong_classes(united(classes)), "overlong_class_codes", timetable, output_dir)
+    return _publish([upload_files.class_files(rows) for rows in classes], "classes", timetable, output_dir)
 
 
 def teacher_csv_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -124,15 +124,21 @@ def teacher_csv_file(spark: SparkSession, data_dir: str, output_dir: str | None
 def duplicate_class_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the class rows that share a class code, and write them out for review before the upload."""
     timetable = read_timetable(spark, data_dir)
-    duplicates = duplicate_classes(materialize(class_rows(timetable), "classes"))
-    _publish([upload_files.duplicate_report(duplicates)], "duplicates", timetable, output_dir)
-    return duplicates.select(*CLASSES.columns)
+    duplicates = [duplicate_classes(materialize(class_rows(part), "classes")) for part in timetable.parts]
+    _publish([upload_files.duplicate_report(rows) for rows in duplicates], "duplicates", timetable, output_dir)
+    return united(duplicates).select(*CLASSES.columns)
 
 
 def corrected_upload_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write upload files in which duplicate rows, over-long codes and missing numbers are put right."""
+    """Write upload files in which duplicate rows, over-long codes and missing numbers are put right.
+
+    The table ``corrections`` in the output folder lists what was changed, and what could not be mended.
+    """
+    output_dir = output_folder(spark, output_dir)
     timetable = read_timetable(spark, data_dir)
-    return _publish(corrected_files(timetable), "corrected", timetable, output_dir)
+    files, corrections = corrected_files(timetable, TeacherCodes(spark, output_dir).grant(timetable))
+    _store(corrections, "corrections", timetable, output_dir)
+    return _publish(files, "corrected", timetable, output_dir)
 
 
 def route_class_files(spark: SparkSession, data_dir: str) -> DataFrame:

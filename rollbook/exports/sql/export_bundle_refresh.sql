@@ -1,15 +1,3 @@
--- Uses: stream_export_bundle, checked_files
-WITH first_run AS (
-    SELECT school_number, school_year,
-           arg_max(file_id, (saved_at, file_id)) FILTER (semester = 1) AS s1_before,
-           arg_max(file_id, (saved_at, file_id)) FILTER (semester = 2) AS s2_before
-    FROM checked_files
-    WHERE status IN ('current', 'superseded') AND received_at < TIMESTAMPTZ '2025-08-15 00:00:00+00'
-    GROUP BY ALL
-)
-SELECT stream_export_bundle.*,
-       CASE WHEN s1_before IS NULL OR s2_before IS NULL THEN 'created'
-            WHEN s1_before = s1_file_id AND s2_before = s2_file_id THEN 'kept'
-            ELSE 'rewritten' END AS outcome
-FROM stream_export_bundle
-LEFT JOIN first_run USING (school_number, school_year)
+-- The first refresh of a new output folder.
+-- Uses: stream_export_bundle
+SELECT *, 'created' AS outcome FROM stream_export_bundle

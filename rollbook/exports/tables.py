@@ -15,6 +15,8 @@ _SCHEMAS = {
     "swd_enrolment_export": f"school_number bigint, {ENROLMENTS.schema}",
     "overlong_class_codes": """school_number bigint, school_year int, semester int, teacher_code string,
         school_class_code string, class_number int, code_length int""",
+    "corrections": """school_number bigint, school_year int, semester int, finding string, code string,
+        old_value string, new_value string, mended boolean""",
     "verdicts": """school_number bigint, school_year int, class_rows bigint, overlong_rows bigint,
         null_code_rows bigint, ready boolean, files_without_registration_numbers array<string>""",
 }

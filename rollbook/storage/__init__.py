@@ -1,5 +1,5 @@
 """Where results go: scratch space, keyed Parquet tables and the folder of upload files.
 
-Published output is never changed in place or deleted. A write goes to a new folder and takes effect when
-a small receipt is added, so a stopped run or a lost executor cannot leave anything half replaced.
+Output counts only once a small receipt says so, and so a stopped run or a lost executor cannot leave anything
+that passes for finished. Nothing that an earlier run wrote is ever deleted.
 """

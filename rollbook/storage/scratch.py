@@ -7,6 +7,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,5 +66,9 @@ def _shared_folder(spark: SparkSession) -> Location:
         return locate(spark, configured)
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
-    return locate(spark, context.getCheckpointDir())
+    return locate(spark, _single_machine_folder())
+
+
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="rollbook-")).as_uri()

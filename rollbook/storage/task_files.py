@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 # Tasks carry this module with them, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A result can hold a whole document or section of a file, so results go back a few at a time.
+# A result can hold a whole section of a file, so results go back a few at a time.
 _RESULTS_PER_BATCH = 64
 
 RowTask = Callable[[Iterator[dict]], Iterator[dict]]
@@ -43,8 +43,8 @@ class TaskLocation:
         """What lies directly in this folder; nothing if it does not exist."""
         return self.filesystem.get_file_info(FileSelector(self.path, allow_not_found=True))
 
-    def folder_names(self) -> list[str]:
-        return sorted(entry.base_name for entry in self.entries() if not entry.is_file)
+    def size(self) -> int | None:
+        return self.filesystem.get_file_info(self.path).size
 
     def make_folder(self) -> None:
         self.filesystem.create_dir(self.path)
@@ -57,13 +57,19 @@ class TaskLocation:
     def create(self) -> pa.NativeFile:
         return self.filesystem.open_output_stream(self.path, compression=None)
 
-    def write_json(self, content: dict) -> None:
-        """Write a new file that appears whole or not at all."""
-        draft = f"{self.path}.draft"
+    def rename(self, target: "TaskLocation") -> None:
+        self.filesystem.move(self.path, target.path)
+
+    def write_whole(self, content: bytes) -> None:
+        """Write a file so that a reader gets all of its new content or none of it."""
+        draft = f"{self.path}.draft-{unique_name()}"
         with self.filesystem.open_output_stream(draft, compression=None) as target:
-            target.write(json.dumps(content, indent=2).encode())
+            target.write(content)
         self.filesystem.move(draft, self.path)
 
+    def write_json(self, content: dict) -> None:
+        self.write_whole(json.dumps(content, indent=2).encode())
+
 
 def unique_name() -> str:
     """A name that no other run or task attempt uses."""
@@ -79,8 +85,11 @@ def map_rows(work: DataFrame, task: RowTask, schema: pa.Schema) -> DataFrame:
     """Run ``task`` on each partition. It takes and yields rows as dictionaries."""
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = task(row for batch in batches for row in batch.to_pylist())
-        while rows := list(islice(results, _RESULTS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        return in_batches(task(row for batch in batches for row in batch.to_pylist()), schema)
 
     return work.mapInArrow(on_batches, from_arrow_schema(schema))
+
+
+def in_batches(results: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while rows := list(islice(results, _RESULTS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(rows, schema)

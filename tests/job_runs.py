@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,6 +12,12 @@ from tests.support import physical_plan
 
 CANNOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition")
 
+# The dates for which the SQL of these jobs is written.
+DATES = {
+    "current_year_export": {"run_date": date(2025, 10, 1)},
+    "census_enrolments": {"census": datetime(2025, 8, 31, tzinfo=UTC)},
+}
+
 
 @contextmanager
 def running_jobs(request, spark, data_dir):
@@ -22,7 +29,7 @@ def running_jobs(request, spark, data_dir):
     names = dict.fromkeys(test.callspec.params["job"] for test in tests)
 
     def run(name):
-        return _checked(jobs()[name](spark, data_dir)).toArrow()
+        return _checked(jobs()[name](spark, data_dir, **DATES.get(name, {}))).toArrow()
 
     def checked_write(writer, path, write=DataFrameWriter.parquet):
         _checked(writer._df)

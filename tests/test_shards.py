@@ -18,13 +18,13 @@ from rollbook.quality.records import lesson_fates
 from rollbook.reports import teachers
 from rollbook.reports.classes import numbered_class_sizes
 from rollbook.sources.tables import read_timetable
-from tests.support import assert_matches_sql, physical_plan, tuples
+from tests.support import assert_matches_sql, physical_plan, scanned_rows, tuples
 
 
 @pytest.fixture
-def small_shards(monkeypatch):
+def small_shards(monkeypatch, settings):
     monkeypatch.setattr(shards, "ALWAYS_FITS", 1)
-    monkeypatch.setattr(shards, "ROWS_PER_SHARD", 1000)
+    settings({shards.SHARD_BYTES: 1000 * shards.BYTES_PER_ROW})
 
 
 def test_a_key_with_a_third_of_the_rows_is_set_aside(spark, small_shards):
@@ -37,7 +37,12 @@ def test_a_key_with_a_third_of_the_rows_is_set_aside(spark, small_shards):
     assert tuples(fitting.drop(SHARD)) + tuples(aside) == tuples(rows)
     tasks = Counter(task for (task,) in fitting.select(F.spark_partition_id()).collect())
     assert len(tasks) == 10
-    assert max(tasks.values()) <= shards.ROWS_PER_SHARD
+    assert max(tasks.values()) <= 1000
+
+
+def test_lessons_count_towards_the_size_of_a_school(spark):
+    students = spark.createDataFrame([(1, ["a"] * 240), (1, None), (2, [])], "key int, lessons array<string>")
+    assert dict(key_sizes([students], ["key"]).collect()) == {1: 242, 2: 1}
 
 
 def test_equal_keys_of_different_widths_share_a_shard(spark):
@@ -65,7 +70,7 @@ def test_large_and_ordinary_schools_are_exported_together(
 
 def enrolment_file_records(timetable):
     [part] = timetable.parts
-    return upload_files.enrolment_files(enrolments(part)).in_stretches()
+    return upload_files.enrolment_files(enrolments(part)).numbered()
 
 
 @pytest.mark.parametrize(
@@ -86,6 +91,14 @@ def test_rows_move_only_on_their_way_into_the_shards(spark, odd_dir, plan):
     assert set(exchanges) == {"Exchange shufflepartitionidpassthrough"}
 
 
+@pytest.mark.parametrize("plan", [enrolments, class_rows])
+def test_the_core_exports_scan_and_shuffle_each_table_once(spark, odd_dir, plan):
+    rows = plan(read_timetable(spark, odd_dir))
+    assert rows.collect()
+    final_plan = physical_plan(rows).partition("== Initial Plan ==")[0]
+    assert len(scanned_rows(rows)) == len(re.findall("- Exchange ", final_plan)) == 4
+
+
 def test_rows_that_leave_their_shards_on_the_way_still_meet(spark, mixed_dir, monkeypatch):
     # Every shared class now counts as crowded, and crowded classes pass through scratch space.
     monkeypatch.setattr(teachers, "union_sizes", partial(teachers.union_sizes, crowded_above=1))

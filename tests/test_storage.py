@@ -1,7 +1,6 @@
 """Scratch space, keyed tables and the upload folder."""
 
 import random
-from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -9,12 +8,13 @@ from pyspark.sql import functions as F
 
 from rollbook.exports.queries import class_csv_files
 from rollbook.keys import SCHOOL_YEAR
-from rollbook.storage import keyed_table, scratch
+from rollbook.operators.shards import SHARD
+from rollbook.storage import keyed_table, scratch, upload_folder
 from rollbook.storage.files import Location, locate
 from rollbook.storage.keyed_table import KeyedTable
 from rollbook.storage.scratch import materialize, scratch_scope
 from rollbook.storage.upload_folder import CsvFiles, UploadFolder
-from tests.support import assert_matches_sql, assert_rows, snapshot
+from tests.support import assert_matches_sql, assert_rows, scanned_rows, snapshot
 
 SCHEMA = "school_number bigint, school_year int, value string"
 
@@ -32,7 +32,7 @@ def test_jobs_work_on_a_file_system_that_only_hadoop_knows(spark, odd_dir, tmp_p
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
     monkeypatch.setattr(scratch, "_shared_folder", lambda _: locate(spark, "viewfs://cluster/shared/scratch"))
     assert_matches_sql(class_csv_files(spark, odd_dir), odd_dir, "class_csv_files")
-    assert list(tmp_path.glob("scratch/*/output-*/uploads/1/2025/classes/*/Stage2_CLASSIMP.csv"))
+    assert list(tmp_path.glob("scratch/*/output-*/uploads/1/2025/classes/Stage2_CLASSIMP.csv"))
 
 
 class TestKeyedTable:
@@ -58,13 +58,13 @@ class TestKeyedTable:
         assert_rows(table.read(), [(1, 2024, "a"), (1, 2025, "new"), (1, 2025, "new"), (3, 2025, None)])
         assert before.items() <= snapshot(tmp_path).items()
 
-    def test_reads_one_school_and_year_from_its_own_partition(self, table, rows, tmp_path):
-        table.replace(rows((1, 2024, "a"), (1, 2025, "b"), (2, 2025, "c"), (10**9, 2025, "far away")))
-        for file in tmp_path.rglob("*.parquet"):
-            if "school_year=2025/school_block=0/" not in str(file):
-                file.write_text("Spoiled on purpose: reading this file would fail.")
-        assert_rows(table.read(school_number=1, school_year=2025), [(1, 2025, "b")])
-        assert_rows(table.lookup(rows((2, 2025, "")).drop("value")), [(2, 2025, "c")])
+    def test_reads_only_the_pages_of_a_school_and_year(self, spark, table, rows, monkeypatch):
+        monkeypatch.setattr(keyed_table, "ROWS_PER_PAGE", 100)
+        term = ("1000 + id % 1400 AS school_number", "2024 + id div 70000 AS school_year")
+        table.replace(spark.range(140_000).selectExpr(*term, "'a' AS value"))
+        for found in (table.read(1234, 2025), table.lookup(rows((1234, 2025, "")).drop("value"))):
+            assert found.collect() == [(1234, 2025, "a")] * 50
+            assert 50 <= sum(scanned_rows(found)) <= 300
 
     def test_skips_a_replayed_batch(self, table, rows):
         table.replace(rows((1, 2025, "first")), batch_id=0)
@@ -90,6 +90,7 @@ class TestKeyedTable:
         assert [int(folder[:8]) for folder in table.folders_in_use()] == [4, 6]
 
 
+@pytest.mark.parametrize("in_shards", [True, False], ids=["ordinary school", "large school"])
 class TestUploadFolder:
     @pytest.fixture
     def uploads(self, spark, tmp_path):
@@ -100,26 +101,27 @@ class TestUploadFolder:
         return spark.createDataFrame([(1, 2025), (2, 2025)], "school_number bigint, school_year int")
 
     @pytest.fixture
-    def file(self, spark):
+    def file(self, spark, in_shards):
         def of_school_one(name, lines, **options):
             rows = [(1, 2025, name, [number], line) for number, line in enumerate(lines)]
             schema = """school_number bigint, school_year int,
                 file_name string, source_order array<bigint>, line string"""
             records = spark.createDataFrame(random.Random(5).sample(rows, len(rows)), schema)
-            return CsvFiles([name], "H1,H2", records, **options)
+            return CsvFiles([name], "H1,H2", records.withColumn(SHARD, F.lit(0)) if in_shards else records, **options)
 
         return of_school_one
 
-    @staticmethod
-    def contents(uploads, years):
-        return {
-            (row.school_number, path.name): path.read_bytes().decode()
-            for row in uploads.current(years).collect()
-            for path in Path(row.folder.removeprefix("file:")).glob("*.csv")
-        }
+    @pytest.fixture
+    def contents(self, tmp_path):
+        def everything_but_receipts():
+            files = snapshot(tmp_path / "up loads").items()
+            named = {str(path.relative_to(tmp_path / "up loads")): content for path, (content, _) in files}
+            return {name: content.decode() for name, content in named.items() if not name.endswith("/receipt.json")}
+
+        return everything_but_receipts
 
-    @pytest.mark.parametrize("block", [None, "source_order[0] div 64"], ids=["in ranges", "in blocks"])
-    def test_many_tasks_write_a_large_file_in_order(self, uploads, years, file, settings, block):
+    def test_a_long_file_is_written_in_ordered_stretches(self, uploads, years, file, contents, settings, monkeypatch):
+        monkeypatch.setattr(upload_folder, "RECORDS_PER_PART", 40)
         settings(
             {
                 "spark.sql.shuffle.partitions": "12",
@@ -128,28 +130,28 @@ class TestUploadFolder:
             }
         )
         lines = [f'{number},"é𠮷 ""x""\r\ny"' if number % 7 else f"{number}," for number in range(1000)]
-        sections = uploads.publish(years, [file("big.csv", lines, block=block and F.expr(block))])
+        sections = uploads.publish(years, [file("big.csv", lines)])
 
         whole = "".join(f"{line}\r\n" for line in ["H1,H2", *lines])
-        assert self.contents(uploads, years) == {(1, "big.csv"): whole, (2, "big.csv"): "H1,H2\r\n"}
+        assert contents() == {"1/2025/kind/big.csv": whole, "2/2025/kind/big.csv": "H1,H2\r\n"}
         assert sections.agg(F.max("length")).first()[0] < len(whole) / 6
         records = [(1, 2025, "big.csv", number, line) for number, line in enumerate(["H1,H2", *lines])]
         assert_rows(uploads.read_records(sections), [*records, (2, 2025, "big.csv", 0, "H1,H2")])
 
-    def test_an_optional_file_goes_when_it_has_no_records_any_more(self, uploads, years, file):
-        uploads.publish(years, [file("report.csv", ["a,b"], optional=True)])
-        assert self.contents(uploads, years) == {(1, "report.csv"): "H1,H2\r\na,b\r\n"}
-        uploads.publish(years, [file("report.csv", [], optional=True)])
-        assert self.contents(uploads, years) == {}
+    def test_a_rerun_replaces_files_and_empties_a_report_that_no_longer_applies(self, uploads, years, file, contents):
+        uploads.publish(years, [file("a.csv", ["old"], optional=True), file("report.csv", ["a,b"], optional=True)])
+        uploads.publish(years, [file("a.csv", ["new"], optional=True), file("report.csv", [], optional=True)])
+        assert contents() == {"1/2025/kind/a.csv": "H1,H2\r\nnew\r\n", "1/2025/kind/report.csv": "H1,H2\r\n"}
+        assert uploads.current(years).select("school_number", "row_counts").collect() == [(1, {"a.csv": 1})]
 
-    def test_an_edition_without_a_receipt_does_not_count(self, uploads, years, file, tmp_path):
-        uploads.publish(years, [file("a.csv", ["a,b"])])
-        unfinished = tmp_path / "up loads/1/2025/kind/99991231T000000.000000Z-stopped"
-        unfinished.mkdir()
-        (unfinished / "a.csv").write_text("H1,")
-        assert self.contents(uploads, years)[1, "a.csv"] == "H1,H2\r\na,b\r\n"
+    def test_files_do_not_count_while_only_some_are_replaced(self, uploads, years, file, tmp_path):
+        uploads.publish(years.limit(1), [file("a.csv", ["old"])])
+        (tmp_path / "up loads/1/2025/kind/b.csv/in the way").mkdir(parents=True)
+        with pytest.raises(Exception, match="b.csv"):
+            uploads.publish(years.limit(1), [file("a.csv", ["new"]), file("b.csv", ["new"])])
+        assert uploads.current(years).isEmpty()
 
-    def test_tasks_that_are_lost_after_writing_do_no_harm(self, uploads, years, file, monkeypatch):
+    def test_tasks_that_are_lost_after_writing_do_no_harm(self, uploads, years, file, contents, monkeypatch):
         map_in_arrow = type(years).mapInArrow
 
         def losing_first_attempts(rows, task, schema):
@@ -164,4 +166,4 @@ class TestUploadFolder:
         sections = uploads.publish(years.limit(1), [file("a.csv", ["a,b", "c,d"])])
         lines = uploads.read_records(sections).select("line_no", "line")
         assert_rows(lines, [(0, "H1,H2"), (1, "a,b"), (2, "c,d")])
-        assert self.contents(uploads, years) == {(1, "a.csv"): "H1,H2\r\na,b\r\nc,d\r\n"}
+        assert contents() == {"1/2025/kind/a.csv": "H1,H2\r\na,b\r\nc,d\r\n"}
