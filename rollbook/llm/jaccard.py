@@ -28,6 +28,8 @@ TILE_SHINGLES = 1 << 19
 SHARD_TEXT_BYTES = 6 << 20
 # A document weighs this much in a tile besides its shingles, which bounds the number of short ones too.
 _DOCUMENT_WEIGHT = 128
+# Up to 16 MB of ids are sent to the texts. Beyond that, the texts are shuffled to meet them.
+_MOST_BROADCAST_IDS = 2_000_000
 
 
 def similarity_classes(
@@ -90,7 +92,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep one row of each class, unchanged: that of its least ``doc_id``. Rows without an id all stay."""
     unique = _one_row_per_id(docs)
     copies = similarity_classes(unique, similarity).where("doc_id != component_id").select("doc_id")
-    kept = unique.join(materialize(copies, "copies"), "doc_id", "anti")
+    copies = materialize(copies, "copies")
+    kept = unique.join(F.broadcast(copies) if copies.count() <= _MOST_BROADCAST_IDS else copies, "doc_id", "anti")
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
