@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
+        "spark.rollbook.schoolGroups": "2",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",
