@@ -43,15 +43,19 @@ def pooled(tables: Iterable[np.ndarray], rows: int = 1 << 19) -> Iterator[np.nda
 
 
 def to_blocks(table: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
-    """Pack the rows of each shard, in their present order, into one row of ``BLOCKS``."""
+    """Pack the rows of each shard, in their present order, into one row of ``BLOCKS``.
+
+    The first column is stored as differences, so it takes little room if the rows are sorted by it.
+    """
     order = np.argsort(shard.astype(np.uint16), kind="stable")
-    shard = shard[order]
+    table, shard = table.take(order, axis=1), shard[order]
+    table[0, 1:] -= np.where(shard[1:] == shard[:-1], table[0, :-1], 0)
     # The bytes of one significance are alike, so each such plane is compressed on its own.
     widths = [(int(column.view(np.uint64).max(initial=1)).bit_length() + 7) // 8 for column in table]
     planes = [
         plane
         for column, width in zip(table, widths, strict=True)
-        for plane in column[order].view(np.uint8).reshape(-1, 8)[:, :width].T.copy()
+        for plane in column.view(np.uint8).reshape(-1, 8)[:, :width].T.copy()
     ]
     compressor, cuts = zstandard.ZstdCompressor(level=1), runs(shard)
 
@@ -74,7 +78,9 @@ def from_blocks(blocks: Iterable[bytes]) -> np.ndarray:
         planes = np.frombuffer(decompress(block[1 + len(widths) :]), np.uint8).reshape(len(column), -1)
         table = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
         table[column, :, significance] = planes
-        tables.append(table.view(np.int64)[:, :, 0])
+        table = table.view(np.int64)[:, :, 0]
+        np.cumsum(table[0], out=table[0])
+        tables.append(table)
     return np.hstack(tables)
 
 

@@ -142,17 +142,20 @@ class _Tokens:
         index = np.insert(words.index, words.offsets[1:], len(words.distinct))
         return cls(np.append(hash_strings(words.distinct), _END_HASH), index, offsets_of(words.counts + 1))
 
-    def padded(self, ids: np.ndarray, starts: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all tokens with ``starts`` start marks before each text, and the places of the tokens."""
+    def padded(self, starts: int) -> tuple[np.ndarray, np.ndarray]:
+        """``index`` with ``starts`` start marks, as -1, before each text; and the places of the tokens in it."""
         places = np.arange(len(self.index)) + starts * (owners(self.offsets) + 1)
-        stream = np.full(places[-1] + 1, _START_ID, np.int64)
-        stream[places] = ids.astype(np.int64)[self.index]
-        return stream, places
+        return np.insert(self.index, np.repeat(self.offsets[:-1], starts), -1), places
 
+    def look_up(self, vocabulary: HashArrays) -> tuple[np.ndarray, np.ndarray]:
+        """The id of each distinct token and then of the start mark; and each token's occurrences in training."""
+        ids, occurrences = vocabulary.lookup(self.hashes)
+        return np.append(ids.astype(np.int64), _START_ID), occurrences
 
-def _sum_equal(keys: np.ndarray, table: np.ndarray, key_columns: int) -> np.ndarray:
-    """One row per key, in key order: the first columns as they are, and the others summed."""
-    order = np.argsort(keys)
+
+def _sum_equal(keys: np.ndarray, table: np.ndarray, key_columns: int, sort_by: np.ndarray | None = None) -> np.ndarray:
+    """Sort, by default by key, and merge neighbours of one key: the first columns stay, and the others are summed."""
+    order = np.argsort(keys if sort_by is None else sort_by)
     starts = runs(keys[order])[:-1]
     sums = (np.add.reduceat(column[order], starts) for column in table[key_columns:])
     return table_of(*table[:key_columns].take(order[starts], axis=1), *sums)
@@ -176,7 +179,8 @@ def _store_words(vocabulary: HashArrays, shard: int, table: np.ndarray) -> Itera
 
 def _count_longest(counts: NgramCounts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def occurrences(tokens: _Tokens) -> np.ndarray:
-        stream, places = tokens.padded(counts.vocabulary.lookup(tokens.hashes)[0], counts.order - 1)
+        index, places = tokens.padded(counts.order - 1)
+        stream = tokens.look_up(counts.vocabulary)[0][index]
         return table_of(*(stream[places - back] for back in reversed(range(counts.order))), np.ones_like(places))
 
     for table in pooled(occurrences(_Tokens.of(texts)) for _, texts in text_slices(batches)):
@@ -184,9 +188,9 @@ def _count_longest(counts: NgramCounts, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _partial_sums(counts: NgramCounts, length: int, table: np.ndarray) -> pa.RecordBatch:
-    """Blocks of rows that have ``length`` ids and then counts. Sorting by the first id makes it nearly free."""
-    keys = table[0].view(np.uint64) << np.uint64(50) | hash_together(*table[:length]) >> np.uint64(14)
-    summed = _sum_equal(keys, table, length)
+    """Blocks of rows that have ``length`` ids and then counts. They are sorted by the first id, to pack well."""
+    hashes, half = hash_together(*table[:length]), np.uint64(32)
+    summed = _sum_equal(hashes, table, length, sort_by=table[0].view(np.uint64) << half | hashes >> half)
     return to_blocks(summed, counts.of_length(length).shard_of(hash_together(*summed[:length])))
 
 
@@ -223,23 +227,27 @@ def _sum_tallies(spark: SparkSession, counts: NgramCounts) -> list[list[int]]:
 
 def _score(model: KneserNeyModel, texts: pa.StringArray) -> list[np.ndarray]:
     counts, tokens = model.counts, _Tokens.of(texts)
-    ids, occurrences = counts.vocabulary.lookup(tokens.hashes)
-    stream, places = tokens.padded(ids, max(1, counts.order - 1))
+    ids, occurrences = tokens.look_up(counts.vocabulary)
+    index, places = tokens.padded(max(1, counts.order - 1))
+
+    def figures_of(length: int) -> np.ndarray:
+        """The stored figures of the n-gram that ends at each place."""
+        if length == 1:
+            return counts.of_length(1).lookup(hash_together(ids)).take(index, axis=1)
+        words = (np.roll(ids.take(index), back) for back in reversed(range(length)))
+        return counts.of_length(length).lookup(hash_together(*words))
 
     total, once, twice, *oftener = model.tallies[0]
     outcomes = once + twice + sum(oftener) + 1
-    probability = np.full(len(places), 1 / outcomes)
-    figures, context = np.array([[0], [total], [once], [twice], [sum(oftener)]]), np.zeros_like(places)
-    for length in range(1, counts.order + 1):
-        discounts = np.array([0, *estimate_discounts(model.tallies[length - 1][1:5])])
-        totals, set_aside = figures[1][context], sum(discounts[1:, None] * figures[2:])[context]
-        # The n-gram that ends at a token is the context of the next token, one order up.
-        ending_here = hash_together(*(np.roll(stream, back) for back in reversed(range(length))))
-        ngrams = pa.array(ending_here).dictionary_encode()
-        figures, ngram = counts.of_length(length).lookup(ngrams.dictionary.to_numpy()), ngrams.indices.to_numpy()
-        kept = (figures[0] - discounts[np.minimum(figures[0], 3).astype(np.intp)])[ngram[places]]
-        np.divide(kept + set_aside * probability, totals, out=probability, where=totals > 0)
-        context = ngram[places - 1]
+    probability, context = np.full(len(places), 1 / outcomes), np.array([[total], [once], [twice], [sum(oftener)]])
+    for length, tally in enumerate(model.tallies, start=1):
+        discounts, figures = np.array([0, *estimate_discounts(tally[1:5])]), figures_of(length)
+        count = figures[0].take(places)
+        kept = count - discounts.take(count.astype(np.intp), mode="clip")
+        set_aside = np.einsum("k,kn->n", discounts[1:], context[1:])
+        np.divide(kept + set_aside * probability, context[0], out=probability, where=context[0] > 0)
+        # The n-gram that ends before a token is that token's context, one order up.
+        context = figures[1:].take(places - 1, axis=1)
 
     n_tokens, score = np.diff(tokens.offsets), segment_sums(np.log10(probability), tokens.offsets)
     add_one = np.log10((occurrences + 1) / (model.train_tokens + outcomes))

@@ -88,6 +88,8 @@ class HashArrays:
         codes = pa.array(hash_together(*values)).dictionary_encode().indices.to_numpy()
         distinct = np.zeros((self.width, codes.max(initial=0) + 1))
         distinct[:, codes] = values
+        if np.array_equal(narrow := distinct.astype(np.float32), distinct):
+            distinct = narrow
         buckets = self._cell_of(hashes) - (shard << self._bucket_bits)
         self.folder.write(
             f"{self.name}-{shard}",
