@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import from_lists, offsets_of, owners, ranges, runs, to_lists
 from rollbook.llm.centroids import CentroidGraph, balanced_centroids, row_blocks, unit_vectors
+from rollbook.operators.joins import splittable_join
 from rollbook.storage.scratch import materialize
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -91,10 +92,12 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int) -> DataFr
     """
     spark = queries.sparkSession
     queries = _usable(queries).where(F.size("vector") == index.graph.centroids.shape[1])
-    blocks = max(1, math.ceil(queries.count() / _QUERIES_PER_TASK))
     route = partial(_route, replace(index, postings=None), k)
     probes = queries.mapInArrow(route, "vec_id long, vector array<double>, shard long, lists array<int>")
-    probes = probes.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+    probes = materialize(probes, "probes")
+    # A shard that many queries read is scanned by several tasks, each for one block of them.
+    demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("blocks"))
+    probes = splittable_join(probes, demand, ["shard"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
 
     offsets = index.list_offsets
     extents = pa.table({"list": np.arange(len(offsets) - 1), "first": offsets[:-1], "size": np.diff(offsets)})
@@ -102,7 +105,8 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int) -> DataFr
         index.postings.select("vec_id", "vector", F.explode("lists").alias("list"))
         .join(F.broadcast(spark.createDataFrame(extents)), "list")
         .withColumn("shard", F.expr(f"(first + pmod(xxhash64(vec_id), size)) div {index.shard_postings}"))
-        .select("vec_id", "vector", "list", "shard", F.explode(F.expr(f"sequence(0L, {blocks - 1})")).alias("block"))
+        .join(demand, "shard")
+        .selectExpr("vec_id", "vector", "list", "shard", "explode(sequence(0L, blocks - 1)) AS block")
     )
     tasks = probes.groupBy("shard", "block").cogroup(postings.groupBy("shard", "block"))
     found = tasks.applyInArrow(lambda left, right: _scan_lists(left, right, k), _FOUND)

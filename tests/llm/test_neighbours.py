@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from rollbook.llm import neighbours
 from rollbook.llm.centroids import CentroidGraph, balanced_centroids, unit_vectors
 from rollbook.llm.neighbours import IndexSettings, build_index, measure_recall, nearest_neighbours
 from rollbook.llm.queries import embedding_neighbours
@@ -46,7 +47,8 @@ def test_lists_are_balanced_and_the_graph_finds_the_nearest_centroid():
     assert np.isfinite(ratios).mean() < 0.6
 
 
-def test_recall_with_a_third_of_the_rows_alike_and_a_small_sample(spark):
+def test_recall_with_a_third_of_the_rows_alike_and_a_small_sample(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_QUERIES_PER_TASK", 50)
     vectors = clustered(4500)
     vectors[::3] = vectors[0]
     embeddings = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
