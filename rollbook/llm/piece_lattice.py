@@ -77,14 +77,14 @@ def _best_spelling(edges: Column, longest: int, is_bpe: bool) -> Column:
     def relax(best: Column, at: Column) -> Column:
         edge, furthest = edges[at], best[0]
         origin = best[furthest["end"] - edge["start"]]
-        score = origin["score"] + edge["score"]
-        is_first = edge["end"] > furthest["end"]
-        improves = is_first | (score > furthest["score"])
+        score, is_first = origin["score"] + edge["score"], edge["end"] > furthest["end"]
         if is_bpe:
-            improves &= ~_merged_across(edges, origin["last_edge"], at)
+            improves = is_first & ~_merged_across(edges, origin["last_edge"], at)
+        else:
+            improves = is_first | (score > furthest["score"])
         extended = path(edge["end"], at, score, F.concat(origin["spelling"], edge["spelling"]))
-        earlier = F.slice(best, F.when(is_first, 1).otherwise(2), longest)
-        return F.when(improves, F.concat(F.array(extended), earlier)).otherwise(best)
+        earlier = F.when(~is_first, F.slice(best, 2, longest)).when(F.size(best) > longest, F.slice(best, 1, longest))
+        return F.when(improves, F.array_prepend(earlier.otherwise(best), extended)).otherwise(best)
 
     empty = F.array(path(F.lit(0), F.lit(-1), F.lit(0).cast("float"), F.lit(b"")))
     return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), empty, relax, lambda best: best[0]["spelling"])
@@ -92,9 +92,8 @@ def _best_spelling(edges: Column, longest: int, is_bpe: bool) -> Column:
 
 def _merged_across(edges: Column, left_at: Column, right_at: Column) -> Column:
     """Whether BPE would merge across the border of two edges. Any edge that spans it lies between them."""
-    left, right = edges[left_at], edges[right_at]
 
-    def comes_first(other: Column) -> Column:
+    def comes_first(other: Column, left: Column, right: Column) -> Column:
         return (
             (other["start"] < right["start"])
             & (other["end"] > right["start"])
@@ -103,4 +102,9 @@ def _merged_across(edges: Column, left_at: Column, right_at: Column) -> Column:
             & (other["rank"] <= right["closes"][other["end"] - right["start"]])
         )
 
-    return (left_at >= 0) & F.exists(F.slice(edges, left_at + 2, right_at - left_at - 1), comes_first)
+    def any_comes_first(first: Column) -> Column:
+        between = F.sequence(right_at - 1, first + 1, F.lit(-1))
+        spanned = F.exists(between, lambda at: comes_first(edges[at], edges[first], edges[right_at]))
+        return (first >= 0) & (right_at > first + 1) & spanned
+
+    return let(left_at, any_comes_first)

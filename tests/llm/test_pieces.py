@@ -50,7 +50,7 @@ def test_ids_match_the_library(spark, piece_models, name, make_texts):
 @pytest.mark.parametrize("max_mapped_words", [0, 1_000_000])
 def test_odd_rows_encode_alike_by_join_and_by_mapping(spark, piece_models, max_mapped_words):
     path, vocabulary = piece_models["bpe"]
-    rows, library = [*odd_rows(), (20, "a▁b")], SentencePieceProcessor(model_file=path)
+    rows, library = [*odd_rows(), (20, "a▁b"), (21, "an" * 25_000)], SentencePieceProcessor(model_file=path)
     docs = documents(spark, rows, piece_ids="old", digest="kept", n_tokens="old")
     encoded = count_tokens(encode_pieces(docs, vocabulary, max_mapped_words), vocabulary).collect()
     assert len(encoded) == len(rows)
