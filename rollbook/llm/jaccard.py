@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import from_lists
 from rollbook.llm.count_tree import CountVectorTree
-from rollbook.llm.shingles import Similarity, shingle_profiles
+from rollbook.llm.shingles import Similarity, shingle_profiles, unpack_shingles
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import splittable_join
 from rollbook.storage.scratch import materialize
@@ -76,7 +75,7 @@ def similar_pairs(
     link. The result is still quadratic in a group of near copies; ``similarity_classes`` is not.
     """
     profiles = shingle_profiles(_one_row_per_id(docs), similarity, shard_text_bytes).where(F.size("cells") > 0)
-    own_shingles = F.when(F.size("shared") < F.col("n_shingles"), F.col("doc_id"))
+    own_shingles = F.when(F.col("n_shared") < F.col("n_shingles"), F.col("doc_id"))
     profiles = materialize(profiles.withColumn("set", F.xxhash64(_fingerprint(), own_shingles)), "profiles")
     leaders = profiles.groupBy("set").agg(F.min("doc_id").alias("leader"))
     profiles = splittable_join(profiles, leaders, ["set"])
@@ -113,8 +112,8 @@ def _cell_members(profiles: DataFrame, tile_shingles: int) -> DataFrame:
     """
     members = profiles.select(
         "doc_id",
-        (F.size("shared") + _DOCUMENT_WEIGHT).alias("weight"),
-        (1 - F.size("shared") / F.col("n_shingles")).alias("own_share"),
+        (F.col("n_shared") + _DOCUMENT_WEIGHT).alias("weight"),
+        (1 - F.col("n_shared") / F.col("n_shingles")).alias("own_share"),
         _fingerprint().alias("fingerprint"),
         "cells",
     ).withColumn("cell", F.explode("cells"))
@@ -148,7 +147,7 @@ def _unsettled_pairs(members: DataFrame, tile_shingles: int) -> DataFrame:
 
 
 def _fingerprint() -> Column:
-    return F.xxhash64("n_shingles", F.sort_array("shared"))
+    return F.xxhash64("n_shingles", "shared")
 
 
 def _tile(tiles: str) -> Column:
@@ -174,12 +173,12 @@ def _merge_labels(tasks: DataFrame, profiles: DataFrame, similarity: Similarity)
 
 
 def _run_trees(tasks: DataFrame, profiles: DataFrame, search: partial, schema: str) -> DataFrame:
-    sets = profiles.where(F.size("shared") > 0).select("doc_id", "n_shingles", "shared")
+    sets = profiles.dropna(subset="shared").select("doc_id", "n_shingles", "shared")
     return tasks.join(sets, "doc_id").groupBy("cell", "task").applyInArrow(lambda rows: search(rows), schema)
 
 
 def _tree(rows: pa.Table, similarity: Similarity) -> CountVectorTree:
-    return CountVectorTree(*from_lists(rows["shared"]), rows["n_shingles"].to_numpy(), similarity)
+    return CountVectorTree(*unpack_shingles(rows["shared"].to_pylist()), rows["n_shingles"].to_numpy(), similarity)
 
 
 def _link_labels(similarity: Similarity, rows: pa.Table) -> pa.Table:

@@ -17,14 +17,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import hash_together, offsets_of, owners, ranges, runs, to_lists, window_hashes
+from rollbook.llm.arrays import hash_together, offsets_of, owners, ranges, runs, window_hashes
 from rollbook.llm.blocks import BLOCKS, pooled, reduce_shards, shard_count, table_of, to_blocks
 from rollbook.llm.texts import split_words, task_text, text_slices
 
-_PROFILES = "doc_id long, n_shingles long, shared array<long>, cells array<long>"
+_PROFILES = "doc_id long, n_shingles long, n_shared long, shared binary, cells array<long>"
 
 # A shingle is *hot* if a sample of the documents has it this often. That only decides which task handles it.
 _SAMPLE_ONE_IN = 128
@@ -54,7 +55,8 @@ class Similarity:
 def shingle_profiles(docs: DataFrame, similarity: Similarity, shard_text_bytes: int) -> DataFrame:
     """For each document that has words: ``n_shingles``, its ``cells`` and, if it has any, its ``shared`` shingles.
 
-    Every row must have a ``doc_id`` of its own. Shingles are told apart by 64-bit hashes.
+    ``unpack_shingles`` reads those. Every row must have a ``doc_id`` of its own. Shingles are told apart by 64-bit
+    hashes.
     """
     texts = docs.select("doc_id", task_text())
     shuffle = _ShingleShuffle(similarity, shard_count(docs, shard_text_bytes), *_hot_shingles(texts, similarity))
@@ -77,6 +79,20 @@ def shingle_sets(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndar
     return hashes[is_new[:-1]], offsets_of(is_new)[offsets]
 
 
+def unpack_shingles(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some documents' ``shared`` shingles, and their offsets."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    planes = (np.frombuffer(decompress(each), np.uint8).reshape(8, -1) for each in packed)
+    sets = [each.T.copy().view(np.int64).cumsum() for each in planes]
+    return np.concatenate(sets), offsets_of([len(each) for each in sets])
+
+
+def _pack_shingles(ids: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """The gaps between the sorted ids, with the bytes of one significance together. Equal sets pack alike."""
+    gaps = np.diff(np.sort(ids), prepend=0)
+    return compressor.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
 def _hot_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and hubs of the commonest shingles of a sample: 16 MB at most."""
 
@@ -154,12 +170,15 @@ class _ShingleShuffle:
         in_prefix = np.maximum(self.similarity.prefix_length(sizes) - (sizes - shared), 0)
         prefix_hubs, prefix_offsets = hubs[ranges(offsets[:-1], in_prefix)], offsets_of(in_prefix)
         cells = [np.unique(prefix_hubs[first:end]) for first, end in pairwise(prefix_offsets.tolist())]
-        shared[in_prefix == 0] = 0
+        compressor = zstandard.ZstdCompressor(level=1)
+        sets = zip(np.split(ids, offsets[1:-1]), in_prefix > 0, strict=True)
+        packed = [_pack_shingles(each, compressor) if has_cells else None for each, has_cells in sets]
         yield pa.record_batch(
             {
                 "doc_id": doc_ids,
                 "n_shingles": sizes,
-                "shared": to_lists(ids[ranges(offsets[:-1], shared)], offsets_of(shared)),
+                "n_shared": shared,
+                "shared": pa.array(packed, pa.binary()),
                 "cells": pa.array(cells, pa.list_(pa.int64())),
             }
         )
