@@ -127,8 +127,11 @@ def extract_records(documents: DataFrame, term: Sequence[str] = TERM) -> Timetab
 
 
 def record_count() -> Column:
-    """How many records a parsed document holds."""
-    return sum((F.size(name) for name in ARRAY_NAMES), F.lit(0).cast("bigint"))
+    """How many records and lessons a parsed document holds."""
+    lessons = F.aggregate(
+        "Students.StudentLessons", F.lit(0).cast("bigint"), lambda total, held: total + F.zeroifnull(F.array_size(held))
+    )
+    return sum((F.size(name) for name in ARRAY_NAMES), lessons)
 
 
 def lacks_registration_numbers() -> Column:
