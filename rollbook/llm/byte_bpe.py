@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from functools import cached_property
 from pathlib import Path
 
@@ -15,20 +16,25 @@ from rollbook.llm.word_cache import WordCache
 
 # First bytes of characters that are certainly no white space, not even of Unicode's rarer kinds.
 _BEGINS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 class TokenEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A byte-level tokenizer always begins a new token at a space that stands before a visible character, so
-    texts can be cut there and their words remembered. Any other tokenizer gets whole texts. With
-    ``special_tokens_as_text``, the name of a special token in a text is encoded like any other text.
+    A byte-level tokenizer always begins a new token at a space or line feed before a visible character, and at a
+    comma or full stop after a letter. So texts can be cut there and their words remembered. Any other tokenizer
+    gets whole texts. With ``special_tokens_as_text``, the name of a special token is encoded like any other text.
     """
 
     def __init__(self, path: str, special_tokens_as_text: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._special_tokens_as_text = special_tokens_as_text
-        self._by_word = _is_plain_byte_level(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._by_word = _is_plain_byte_level(definition)
+        # White space before a special token is read as if the text ended there.
+        special_starts = [token["content"].encode()[0] for token in definition.get("added_tokens", [])]
+        self._begins_visible = _BEGINS_VISIBLE & ~np.isin(np.arange(256), special_starts)
         self._cache = WordCache()
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,22 +45,35 @@ class TokenEncoder:
             return np.concatenate(ids), offsets_of([len(each) for each in ids])
 
         content, text_offsets = utf8_bytes(texts)
-        visible = np.append(_BEGINS_VISIBLE.take(content), False)
-        visible[text_offsets] = False
-        words = cut_words(texts, (content == ord(" ")) & visible[1:])
+        cuts = self._spaces_before_visible(content, text_offsets)
+        stops = np.flatnonzero((content == ord(",")) | (content == ord(".")))
+        cuts[stops] = _IS_LETTER[content[stops - 1]]
+        words = cut_words(texts, cuts)
         spellings = pa.array(self._cache.results(as_bytes(words.distinct), self._encode_words), pa.binary())
         packed, byte_offsets = utf8_bytes(spellings)
         ids, word_offsets = take_segments(packed.view(np.uint32), byte_offsets // 4, words.index)
         return ids, word_offsets[words.offsets]
 
     def _encode_words(self, words: list[bytes]) -> np.ndarray:
-        """One call encodes all the words. The lengths of the tokens show where each word's ids end."""
-        sequence = [word.decode() for word in words]
+        """One call encodes all the words. The lengths of the tokens show where each word's ids end.
+
+        Each string costs the tokenizer more than a word does, so words are run together where it will part them.
+        """
+        content, offsets = utf8_bytes(pa.array(words, pa.binary()))
+        borders = offsets[1:-1]
+        implied = self._spaces_before_visible(content, offsets)[borders] & _BEGINS_VISIBLE[content[borders - 1]]
+        sequence = strings_of(content, np.r_[0, borders[~implied], len(content)]).to_pylist()
         (encoding,) = self._tokenizer.encode_batch_fast([sequence], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, np.uint32)
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, words))))
+        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return as_bytes(strings_of(ids.view(np.uint8), 4 * cuts))
 
+    def _spaces_before_visible(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Marks each space or line feed that a visible character of the same segment follows."""
+        visible = np.append(self._begins_visible.take(content), False)
+        visible[offsets] = False
+        return ((content == ord(" ")) | (content == ord("\n"))) & visible[1:]
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one worker per core.
@@ -88,4 +107,4 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 def _stays_within_a_word(token: dict) -> bool:
     looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return token["content"].isascii() and " " not in token["content"] and not looks_around
+    return token["content"].isascii() and set(token["content"]).isdisjoint(" \n,.") and not looks_around

@@ -18,7 +18,7 @@ from rollbook.llm.tables import BYTE_TOKENIZER, tokenizer_file
 from rollbook.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.llm.corpus import documents, odd_rows
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "'s", "a", "É", "9", "!", "😀", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "'s", "a", "É", "9", "!", ",", ".", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[BYTE_TOKENIZER, "word_bpe_49k.json"])
@@ -53,8 +53,9 @@ def test_every_block_decodes_on_its_own(stretches):
         assert simple8b.decode(block).tolist() == values[first : first + simple8b.BLOCK_VALUES].tolist()
 
 
-@hypothesis.settings(deadline=None, database=None)
+@hypothesis.settings(deadline=None, database=None, max_examples=300)
 @hypothesis.given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=8))
+@hypothesis.example(["'\n\n<|endoftext|>", "ends in space\u2003", "x new\n", "y\nline"])
 def test_encoding_by_word_changes_no_id(tokenizers, texts):
     encoder, tokenizer = tokenizers
     ids, offsets = encoder.encode(pa.array(texts))
