@@ -14,17 +14,19 @@ from rollbook.llm.piece_coding import encode_pieces
 from rollbook.llm.pieces import PieceVocabulary
 from rollbook.llm.quality import judge_quality
 from rollbook.llm.secrets import label_samples, redact_secrets, train_randomness_model
-from rollbook.llm.tables import DOCUMENT_COLUMNS, PIECE_MODEL, read_corpus_table, tokenizer_file
+from rollbook.llm.tables import DOCUMENT_COLUMNS, PIECE_MODEL, prefer_small_batches, read_corpus_table, tokenizer_file
 from rollbook.storage.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are too short, as null and empty ones are, or repetitive, or incompressible."""
+    prefer_small_batches(spark)
     return judge_quality(docs.select(*DOCUMENT_COLUMNS)).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of copies and near copies, that of the least id. Texts without words all stay."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -43,6 +45,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its SentencePiece ids, none if it is null or empty, and check that they decode."""
+    prefer_small_batches(spark)
     encoded = encode_pieces(docs.select(*DOCUMENT_COLUMNS), PieceVocabulary.load(tokenizer_file(PIECE_MODEL)))
     return encoded.drop("text").withColumn("n_pieces", F.size("piece_ids").cast("long"))
 
