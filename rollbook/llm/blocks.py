@@ -2,6 +2,10 @@
 
 Spark spends some 40 bytes and a microsecond on a row of three numbers. Here a *table* is an int64 matrix with
 one line per column. A task cuts it by shard and sends each part as a single Spark row; Spark does the rest.
+
+With very many shards those parts would shrink to single rows. The shards are then put in *groups* of about the
+square root of their number. A task cuts its table by group, and a second shuffle takes each group's rows on to
+their shards. That keeps blocks large, and shards as small as they were, up to some 16 million shards.
 """
 
 import math
@@ -12,18 +16,19 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import runs
 from rollbook.llm.columns import text_size
 
 BLOCKS = "shard int, block binary"
-# A shard number has 16 bits. Beyond that many shards, each of them grows instead.
-MAX_SHARDS = 1 << 16
+# Cut this many ways, a pooled table still gives blocks of over a hundred rows.
+MAX_DIRECT_SHARDS = 1 << 12
 
 
 def shard_count(docs: DataFrame, shard_text_bytes: int) -> int:
     """One shard for about every ``shard_text_bytes`` of text."""
-    return min(MAX_SHARDS, max(1, math.ceil(text_size(docs) / shard_text_bytes)))
+    return max(1, math.ceil(text_size(docs) / shard_text_bytes))
 
 
 def table_of(*columns: np.ndarray) -> np.ndarray:
@@ -42,11 +47,49 @@ def pooled(tables: Iterable[np.ndarray], rows: int = 1 << 19) -> Iterator[np.nda
         yield np.hstack(pool)
 
 
-def to_blocks(table: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
-    """Pack the rows of each shard, in their present order, into one row of ``BLOCKS``.
+def to_blocks(table: np.ndarray, shard: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Rows of ``BLOCKS`` that take each row of a table to its ``shard``, out of so many ``shards``.
 
     The first column is stored as differences, so it takes little room if the rows are sorted by it.
     """
+    if shards <= MAX_DIRECT_SHARDS:
+        return _pack(table, shard)
+    group, place = np.divmod(shard, _group_size(shards))
+    return _pack(table_of(*table, place), group)
+
+
+def reduce_shards(
+    blocks: DataFrame, shards: int, reduce: Callable[[int, np.ndarray], Iterable[pa.RecordBatch]], schema: str = BLOCKS
+) -> DataFrame:
+    """Shuffle blocks to their shards. ``reduce`` takes a shard's number and table, and yields rows of ``schema``."""
+
+    def on_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from reduce(key[0].as_py(), np.hstack(list(_unpack(batches))))
+
+    if shards > MAX_DIRECT_SHARDS:
+        blocks = _split_groups(blocks, _group_size(shards))
+    return blocks.groupBy("shard").applyInArrow(on_shard, schema)
+
+
+def _group_size(shards: int) -> int:
+    return math.isqrt(shards - 1) + 1
+
+
+def _split_groups(blocks: DataFrame, size: int) -> DataFrame:
+    """Turn blocks of groups into blocks of shards. A group is shared by ``size`` lanes, which stream their rows."""
+
+    def on_lane(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in pooled(_unpack(batches)):
+            ordered = table.take(np.argsort(table[0]), axis=1)
+            yield _pack(ordered[:-1], key[0].as_py() * size + ordered[-1])
+
+    # The lane depends on the sender and not on the block, which a task that is run again may cut differently.
+    in_lanes = blocks.withColumn("lane", F.spark_partition_id() % size)
+    return in_lanes.groupBy("shard", "lane").applyInArrow(on_lane, BLOCKS)
+
+
+def _pack(table: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
+    # The destinations of one table lie close together, so their low bits tell them apart, and those sort fastest.
     order = np.argsort(shard.astype(np.uint16), kind="stable")
     table, shard = table.take(order, axis=1), shard[order]
     table[0, 1:] -= np.where(shard[1:] == shard[:-1], table[0, :-1], 0)
@@ -69,10 +112,10 @@ def to_blocks(table: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": shard[cuts[:-1]].astype(np.int32), "block": pa.array(blocks, pa.binary())})
 
 
-def from_blocks(blocks: Iterable[bytes]) -> np.ndarray:
-    """The table of all rows of one or more blocks."""
-    decompress, tables = zstandard.ZstdDecompressor().decompress, []
-    for block in blocks:
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The table of each block."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    for block in (block for batch in batches for block in batch["block"].to_pylist()):
         widths = np.frombuffer(block, np.uint8, block[0], offset=1)
         column, significance = np.nonzero(np.arange(8) < widths[:, None])
         planes = np.frombuffer(decompress(block[1 + len(widths) :]), np.uint8).reshape(len(column), -1)
@@ -80,17 +123,4 @@ def from_blocks(blocks: Iterable[bytes]) -> np.ndarray:
         table[column, :, significance] = planes
         table = table.view(np.int64)[:, :, 0]
         np.cumsum(table[0], out=table[0])
-        tables.append(table)
-    return np.hstack(tables)
-
-
-def reduce_shards(
-    blocks: DataFrame, reduce: Callable[[int, np.ndarray], Iterable[pa.RecordBatch]], schema: str = BLOCKS
-) -> DataFrame:
-    """Shuffle blocks to their shards. ``reduce`` takes a shard's number and table, and yields rows of ``schema``."""
-
-    def on_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = (block for batch in batches for block in batch["block"].to_pylist())
-        yield from reduce(key[0].as_py(), from_blocks(received))
-
-    return blocks.groupBy("shard").applyInArrow(on_shard, schema)
+        yield table

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.arrays import hash_together, offsets_of, owners, runs, segment_sums
 from rollbook.llm.blocks import BLOCKS, pooled, reduce_shards, shard_count, table_of, to_blocks
-from rollbook.llm.mapped_arrays import ArrayFolder, HashArrays, new_array_folder, run_writes
+from rollbook.llm.mapped_arrays import MAX_MAPPED_SHARDS, ArrayFolder, HashArrays, new_array_folder, run_writes
 from rollbook.llm.texts import add_text_columns, hash_strings, split_words, task_text, text_slices
 from rollbook.storage.files import locate
 
@@ -79,7 +79,7 @@ def train_language_model(
 ) -> KneserNeyModel:
     """Count the n-grams of all whole texts, into new folders in ``model_dir`` or else in scratch space.
 
-    A task needs about 30 times ``shard_text_bytes`` of memory. Blocks shrink as shards multiply, so give a large
+    A task needs about 30 times ``shard_text_bytes`` of memory. Workers map a file per shard, so give a large
     corpus the largest shards that fit. A null text counts as an empty one, which is just an end token. Repeated
     rows count each time. A model of no rows knows no word, and gives every token the probability 1.
     """
@@ -87,16 +87,16 @@ def train_language_model(
         raise ValueError("The order of a language model is at least 1.")
     spark, texts = docs.sparkSession, docs.select(task_text())
     words, ngrams = (new_array_folder(spark, label, model_dir) for label in ("words", "ngrams"))
-    counts = NgramCounts(words, ngrams, order, shard_count(docs, shard_text_bytes))
+    counts = NgramCounts(words, ngrams, order, min(MAX_MAPPED_SHARDS, shard_count(docs, shard_text_bytes)))
 
     word_blocks = texts.mapInArrow(partial(_count_words, counts.vocabulary), BLOCKS)
-    shard_totals = reduce_shards(word_blocks, partial(_store_words, counts.vocabulary), "tokens long")
+    shard_totals = reduce_shards(word_blocks, counts.shards, partial(_store_words, counts.vocabulary), "tokens long")
     train_tokens = shard_totals.groupBy().sum().first()[0] or 0
 
     counts = replace(counts, words=words.for_reading(spark))
     blocks = texts.mapInArrow(partial(_count_longest, counts), BLOCKS)
     for length in range(order, 0, -1):
-        blocks = reduce_shards(blocks, partial(_store_ngrams, counts, length))
+        blocks = reduce_shards(blocks, counts.shards, partial(_store_ngrams, counts, length))
     run_writes(blocks)
 
     counts = replace(counts, ngrams=ngrams.for_reading(spark))
@@ -165,7 +165,7 @@ def _count_words(vocabulary: HashArrays, batches: Iterator[pa.RecordBatch]) -> I
     slices = (_Tokens.of(texts) for _, texts in text_slices(batches))
     for table in pooled((table_of(it.hashes, np.bincount(it.index)) for it in slices), rows=1 << 21):
         summed = _sum_equal(table[0], table, key_columns=1)
-        yield to_blocks(summed, vocabulary.shard_of(summed[0].view(np.uint64)))
+        yield to_blocks(summed, vocabulary.shard_of(summed[0].view(np.uint64)), vocabulary.shards)
 
 
 def _store_words(vocabulary: HashArrays, shard: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -191,7 +191,7 @@ def _partial_sums(counts: NgramCounts, length: int, table: np.ndarray) -> pa.Rec
     """Blocks of rows that have ``length`` ids and then counts. They are sorted by the first id, to pack well."""
     hashes, half = hash_together(*table[:length]), np.uint64(32)
     summed = _sum_equal(hashes, table, length, sort_by=table[0].view(np.uint64) << half | hashes >> half)
-    return to_blocks(summed, counts.of_length(length).shard_of(hash_together(*summed[:length])))
+    return to_blocks(summed, counts.of_length(length).shard_of(hash_together(*summed[:length])), counts.shards)
 
 
 def _store_ngrams(counts: NgramCounts, length: int, shard: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,9 @@ from rollbook.storage.files import locate
 from rollbook.storage.scratch import scratch_space
 from rollbook.storage.task_files import TaskLocation, unique_name
 
+# Half a hash numbers both the shard and the bucket. The shards of a larger map grow instead.
+MAX_MAPPED_SHARDS = 1 << 16
+
 _HALF = np.uint64(32)
 
 

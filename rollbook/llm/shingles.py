@@ -60,8 +60,8 @@ def shingle_profiles(docs: DataFrame, similarity: Similarity, shard_text_bytes:
     """
     texts = docs.select("doc_id", task_text())
     shuffle = _ShingleShuffle(similarity, shard_count(docs, shard_text_bytes), *_hot_shingles(texts, similarity))
-    shared = reduce_shards(texts.mapInArrow(shuffle.send_postings, BLOCKS), shuffle.send_shared)
-    return reduce_shards(shared, shuffle.build_profiles, _PROFILES)
+    shared = reduce_shards(texts.mapInArrow(shuffle.send_postings, BLOCKS), shuffle.shards, shuffle.send_shared)
+    return reduce_shards(shared, shuffle.shards, shuffle.build_profiles, _PROFILES)
 
 
 def shingle_sets(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +139,7 @@ class _ShingleShuffle:
         for table in pooled(_postings(*it, self.similarity.words) for it in text_slices(batches)):
             hashes, doc_ids, _ = table
             salt = np.where(self._place_among_hot(hashes) >= 0, doc_ids, 0)
-            yield to_blocks(table, self._shard_of(hashes + salt))
+            yield to_blocks(table, self._shard_of(hashes + salt), self.shards)
 
     def send_shared(self, shard: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Give each shared shingle a short id, a hub and a rarity: the logarithm of its number of documents."""
@@ -157,7 +157,7 @@ class _ShingleShuffle:
         sent = np.flatnonzero((rarity[shingle] > 0) | (sizes > 0))
         sent = sent[np.argsort(doc_ids[sent])]
         replies = table_of(doc_ids[sent], sizes[sent], *(column[shingle[sent]] for column in (rarity, hubs, ids)))
-        yield to_blocks(replies, self._shard_of(replies[0]))
+        yield to_blocks(replies, self._shard_of(replies[0]), self.shards)
 
     def build_profiles(self, _: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
         # Of equally rare shingles, those with the greatest hub come first. That keeps a prefix to few cells.

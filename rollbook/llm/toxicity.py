@@ -23,7 +23,7 @@ from rollbook.llm.arrays import hash_together, segment_sums
 from rollbook.llm.blocks import shard_count
 from rollbook.llm.columns import whole_text
 from rollbook.llm.kneser_ney import estimate_discounts
-from rollbook.llm.mapped_arrays import HashArrays, new_array_folder
+from rollbook.llm.mapped_arrays import MAX_MAPPED_SHARDS, HashArrays, new_array_folder
 from rollbook.llm.texts import Words, add_text_columns, hash_strings, split_words, task_text, text_slices
 from rollbook.operators.joins import splittable_join
 from rollbook.storage.scratch import materialize
@@ -174,7 +174,7 @@ def _fit_language_models(sample: DataFrame) -> ToxicityModel:
         "words": words,
         "stems": stems,
     }
-    folder, shards = new_array_folder(spark, "toxicity"), shard_count(sample, _SHARD_TEXT_BYTES)
+    folder, shards = new_array_folder(spark, "toxicity"), min(MAX_MAPPED_SHARDS, shard_count(sample, _SHARD_TEXT_BYTES))
     arrays = [HashArrays(folder, name, shards, len(rows.columns) - 1) for name, rows in tables.items()]
     concurrently(spark, *(lambda it=it: it.write(tables[it.name]) for it in arrays))
     folder = folder.for_reading(spark)
