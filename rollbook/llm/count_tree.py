@@ -5,7 +5,7 @@ have at most the sum of their coordinate minima in common. The same sum with the
 rectangle bounds every set below that node, so a search skips whole subtrees. Survivors are verified exactly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,12 +63,14 @@ class CountVectorTree:
         linked = self._similarity.is_reached(overlaps, self._sizes[query], self._sizes[others])
         return others[linked], overlaps[linked]
 
-    def pairs(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each set, with the result of ``similar`` among the sets after it."""
+    def pairs(
+        self, partners: Callable[[int], np.ndarray] | None = None
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each set, with the result of ``similar`` among the sets after it, or those in its mask of ``partners``."""
         later = np.ones(len(self._sizes), bool)
         for query in range(len(later)):
             later[query] = False
-            yield query, *self.similar(query, later)
+            yield query, *self.similar(query, later & partners(query) if partners else later)
 
     def merge_labels(self, labels: np.ndarray) -> np.ndarray:
         """The least label that each set reaches. Sets that are known to be connected are never compared."""

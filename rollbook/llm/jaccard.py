@@ -10,6 +10,7 @@ ignored. Rows that share one are a single document, with the greatest of their t
 and no rows give no rows.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.arrays import from_lists, owners
 from rollbook.llm.count_tree import CountVectorTree
 from rollbook.llm.shingles import Similarity, shingle_profiles, unpack_shingles
 from rollbook.operators.components import connected_components
@@ -74,17 +76,30 @@ def similar_pairs(
     Documents with equal sets are each linked to the least of them, which stands for all of them in every other
     link. The result is still quadratic in a group of near copies; ``similarity_classes`` is not.
     """
-    profiles = shingle_profiles(_one_row_per_id(docs), similarity, shard_text_bytes).where(F.size("cells") > 0)
-    own_shingles = F.when(F.col("n_shared") < F.col("n_shingles"), F.col("doc_id"))
-    profiles = materialize(profiles.withColumn("set", F.xxhash64(_fingerprint(), own_shingles)), "profiles")
-    leaders = profiles.groupBy("set").agg(F.min("doc_id").alias("leader"))
-    profiles = splittable_join(profiles, leaders, ["set"])
+    profiles = _with_leaders(shingle_profiles(_one_row_per_id(docs), similarity, shard_text_bytes))
     copies = profiles.where("doc_id > leader").select("leader", "doc_id", F.lit(1.0))
+    schema = "doc_id long, other_id long, jaccard double"
+    return _join_leaders(profiles, tile_shingles, partial(_list_pairs, similarity), schema).union(copies)
 
-    members = _cell_members(profiles.where("doc_id = leader"), tile_shingles)
-    tasks = members.select("doc_id", "cell", _tile_pairs(_tile("tiles"), F.col("tiles")))
-    pairs = _run_trees(tasks, profiles, partial(_list_pairs, similarity), "doc_id long, other_id long, jaccard double")
-    return pairs.distinct().union(copies)
+
+def link_counts(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    tile_shingles: int = TILE_SHINGLES,
+    shard_text_bytes: int = SHARD_TEXT_BYTES,
+) -> DataFrame:
+    """Each document's ``n_links``: how many other documents it is similar to, its exact copies included.
+
+    Links are counted in the task that finds them, so no pair becomes a row, and equal sets are searched once. Every
+    link between distinct sets is still verified, which takes quadratic time in a group of near copies.
+    """
+    docs = _one_row_per_id(docs)
+    profiles = _with_leaders(shingle_profiles(docs, similarity, shard_text_bytes))
+    found = _join_leaders(profiles, tile_shingles, partial(_count_links, similarity), "leader long, n_links long")
+    totals = found.groupBy("leader").agg(F.sum("n_links").alias("n_links"))
+    counted = splittable_join(profiles.select("doc_id", "leader", "copies"), totals, ["leader"], "left")
+    n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("n_links")
+    return docs.select("doc_id").join(counted, "doc_id", "left").select("doc_id", n_links.alias("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -105,6 +120,22 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
     return docs.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
+def _with_leaders(profiles: DataFrame) -> DataFrame:
+    """The profiles that have a cell, with the number of ``copies`` of each set and the least of them: ``leader``."""
+    own_shingles = F.when(F.col("n_shared") < F.col("n_shingles"), F.col("doc_id"))
+    profiles = profiles.where(F.size("cells") > 0).withColumn("set", F.xxhash64(_fingerprint(), own_shingles))
+    profiles = materialize(profiles, "profiles")
+    leaders = profiles.groupBy("set").agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies"))
+    return materialize(splittable_join(profiles, leaders, ["set"]), "leaders")
+
+
+def _join_leaders(profiles: DataFrame, tile_shingles: int, search: partial, schema: str) -> DataFrame:
+    """Run ``search`` on every tile, and every pair of tiles, of the distinct sets in each cell."""
+    members = _cell_members(profiles.where("doc_id = leader"), tile_shingles).withColumn("tile", _tile("tiles"))
+    tasks = members.select("doc_id", "cell", "tile", _tile_pairs(F.col("tile"), F.col("tiles")))
+    return _run_trees(tasks, profiles, search, schema, "cells", "copies")
+
+
 def _cell_members(profiles: DataFrame, tile_shingles: int) -> DataFrame:
     """The documents of each cell that has several, with its number of ``tiles`` and its ``anchor``.
 
@@ -172,8 +203,8 @@ def _merge_labels(tasks: DataFrame, profiles: DataFrame, similarity: Similarity)
     return connected_components(_run_trees(tasks, profiles, partial(_link_labels, similarity), "node long, other long"))
 
 
-def _run_trees(tasks: DataFrame, profiles: DataFrame, search: partial, schema: str) -> DataFrame:
-    sets = profiles.dropna(subset="shared").select("doc_id", "n_shingles", "shared")
+def _run_trees(tasks: DataFrame, profiles: DataFrame, search: partial, schema: str, *details: str) -> DataFrame:
+    sets = profiles.dropna(subset="shared").select("doc_id", "n_shingles", "shared", *details)
     return tasks.join(sets, "doc_id").groupBy("cell", "task").applyInArrow(lambda rows: search(rows), schema)
 
 
@@ -187,10 +218,33 @@ def _link_labels(similarity: Similarity, rows: pa.Table) -> pa.Table:
     return pa.table({"node": labels, "other": merged}).filter(labels != merged)
 
 
+def _own_links(similarity: Similarity, rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The links that no other task reports: two sets count in their least common cell, and in their own tiles."""
+    cells, offsets = from_lists(rows["cells"])
+    is_earlier = cells < rows["cell"][0].as_py()
+    earlier_cells, members = cells[is_earlier], owners(offsets)[is_earlier]
+    tiles, (first_tile, second_tile) = rows["tile"].to_numpy(), rows["task"][0].as_py()
+
+    def partners(one: int) -> np.ndarray:
+        wanted = tiles == first_tile + second_tile - tiles[one]
+        wanted[members[np.isin(earlier_cells, earlier_cells[members == one])]] = False
+        return wanted
+
+    return _tree(rows, similarity).pairs(partners)
+
+
 def _list_pairs(similarity: Similarity, rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("doc_id")
     doc_ids, sizes = rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy()
-    found = [(np.full(len(others), one), others, common) for one, others, common in _tree(rows, similarity).pairs()]
+    found = [(np.full(len(others), one), others, common) for one, others, common in _own_links(similarity, rows)]
     ones, others, common = np.hstack(found)
     jaccard = common / (sizes[ones] + sizes[others] - common)
     return pa.table({"doc_id": doc_ids[ones], "other_id": doc_ids[others], "jaccard": jaccard})
+
+
+def _count_links(similarity: Similarity, rows: pa.Table) -> pa.Table:
+    copies, n_links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+    for one, others, _ in _own_links(similarity, rows):
+        n_links[one] += copies[others].sum()
+        n_links[others] += copies[one]
+    return pa.table({"leader": rows["doc_id"], "n_links": n_links}).filter(n_links > 0)

@@ -1,6 +1,7 @@
 """The similarity join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import duckdb
@@ -10,7 +11,7 @@ import pytest
 from rollbook.llm import shingles
 from rollbook.llm.arrays import offsets_of
 from rollbook.llm.count_tree import CountVectorTree
-from rollbook.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
+from rollbook.llm.jaccard import drop_near_duplicates, link_counts, similar_pairs, similarity_classes
 from rollbook.llm.queries import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_classes
 from rollbook.llm.shingles import Similarity
 from tests.llm.corpus import documents, lower_words, odd_rows, prose
@@ -84,6 +85,14 @@ def test_pairs_are_the_links_between_distinct_sets_and_to_copies(spark):
     assert sorted(pairs) == sorted((*pair, jaccard) for pair, jaccard in expected.items())
 
 
+def test_every_link_is_counted_once_across_cells_tiles_and_copies(spark):
+    rows = [*odd_rows(), *((doc_id + 1000, text) for doc_id, text in edited_families().items())]
+    sets = {doc_id: shingle_set(text) for doc_id, text in rows if doc_id is not None}
+    ends = Counter(doc_id for pair in all_links(sets) for doc_id in pair)
+    counts = link_counts(documents(spark, rows, n_links=1, copies=2, leader=3), tile_shingles=4000).collect()
+    assert sorted(counts) == sorted((doc_id, ends[doc_id]) for doc_id in sets)
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     on_the_threshold = enumerate(["a b c d e f g", "A b c d e f g h", "ONE", "p q r s t u", "p q r s t"], start=20)
     rows = [(24, "another text of the same id"), *odd_rows(), *on_the_threshold, (25, prose(29_000, seed=0))]
@@ -99,8 +108,9 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(kept, key=str) == [(2, "A B", "kept"), (4, None, "kept"), (5, None, "kept"), (None, "a b", "kept")]
 
 
-def test_no_rows_give_no_rows(spark):
-    assert similarity_classes(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("join", [similarity_classes, similar_pairs, link_counts])
+def test_no_rows_give_no_rows(spark, join):
+    assert join(documents(spark, [])).collect() == []
 
 
 def test_the_job_matches_all_pairs(spark, small_dir, small_texts):
