@@ -6,6 +6,7 @@ from rollbook.intake import deliveries
 from rollbook.intake.field_profile import field_profile
 from rollbook.intake.records import RecordStore, stack_records
 from rollbook.intake.revisions import enrolment_differences, lasting_numbers, renumbered_classes
+from rollbook.intake.suspects import DEFAULT_SHARE, depleted_saves
 from rollbook.sources.tables import read_table
 from rollbook.storage.scratch import output_folder
 
@@ -38,6 +39,11 @@ def file_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_profile(read_table(spark, data_dir, "timetable_files"))
 
 
+def suspect_saves(spark: SparkSession, data_dir: str, share: float = DEFAULT_SHARE) -> DataFrame:
+    """Find current saves that are empty or have lost most of their content, and the save to fall back on."""
+    return depleted_saves(deliveries.good_saves(read_table(spark, data_dir, "timetable_files")), share)
+
+
 def enrolment_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the enrolments added or withdrawn by each term's latest save, so only those need uploading."""
     return enrolment_differences(deliveries.good_saves(read_table(spark, data_dir, "timetable_files")))

@@ -1,4 +1,4 @@
-"""Ranks and predecessors within groups that may be too large for one task.
+"""Ranks, predecessors and running values within groups that may be too large for one task.
 
 A plain window sorts each group in a single task. Here a group is cut into *blocks*, consecutive
 stretches of its order. Every block is sorted on its own, and only a one-row summary of each block
@@ -8,7 +8,7 @@ the order, such as ``position_block`` of a position or the minute of a timestamp
 Group columns must not be null. Groups within a shard are known to be small, and are ranked where they lie.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,6 +62,41 @@ def with_previous(
     )
 
 
+def with_running_totals(
+    rows: DataFrame, values: Mapping[str, Column], group: Sequence[str], order: Sequence[str], block: Column
+) -> DataFrame:
+    """Add the sum of each of the non-null ``values`` over a row and those before it. Reads ``rows`` twice."""
+    return _with_running(F.sum, lambda own, earlier: own + F.zeroifnull(earlier), rows, values, group, order, block)
+
+
+def with_running_maxima(
+    rows: DataFrame, values: Mapping[str, Column], group: Sequence[str], order: Sequence[str], block: Column
+) -> DataFrame:
+    """Add the greatest of each of ``values`` among a row and those before it. Reads ``rows`` twice."""
+    return _with_running(F.max, F.greatest, rows, values, group, order, block)
+
+
+def _with_running(
+    aggregate: Callable[[Column | str], Column],
+    merge: Callable[[Column, Column], Column],
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    group: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+) -> DataFrame:
+    blocked, key = rows.withColumn("_block", block), [*group, "_block"]
+    so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    summaries = blocked.groupBy(*key).agg(*(aggregate(value).alias(name) for name, value in values.items()))
+    earlier = F.struct(*(aggregate(name).over(before).alias(name) for name in values))
+    return (
+        blocked.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
+        .join(summaries.select(*key, earlier.alias("_earlier")), key, "left")
+        .select(*rows.columns, *(merge(F.col(name), F.col("_earlier")[name]).alias(name) for name in values))
+    )
+
+
 def _rank_in_blocks(
     rows: DataFrame, name: str, group: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:

@@ -15,8 +15,8 @@ from rollbook.functions.results_due import enrolment_results_due
 from rollbook.keys import SUBJECT, TERM
 from rollbook.operators.joins import semi_join, splittable_join
 from rollbook.plans.layouts import ENROLMENTS
-from rollbook.plans.lessons import distinct_lessons, lesson_entries, named_lessons, roll_counts
-from rollbook.plans.offerings import Cohort, numbered_offerings, taught_classes
+from rollbook.plans.lessons import distinct_lessons, lesson_entries, named_lessons, roll_counts, seat_counts
+from rollbook.plans.offerings import Cohort, numbered_offerings, offerings, taught_classes
 from rollbook.timetable import Timetable, per_school_year
 
 
@@ -68,6 +68,13 @@ def enrolment_row_count() -> Column:
     return F.sum(F.col("seat_count") * F.col("copies")).alias("enrolment_rows")
 
 
+@per_school_year
+def enrolment_totals(timetable: Timetable) -> DataFrame:
+    """The number of mainstream ``enrolment_rows`` of each term that has any."""
+    seats = join_classes(seat_counts(timetable.students, timetable.term), offerings(timetable), timetable.term)
+    return seats.groupBy(*timetable.term).agg(enrolment_row_count())
+
+
 def class_rolls(timetable: Timetable, offerings: DataFrame, *details: str) -> DataFrame:
     """The ``student_count`` and ``enrolment_rows`` of each class code and subject that has enrolments.
 
