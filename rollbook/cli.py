@@ -1,4 +1,4 @@
-"""The command line: export saved timetables, see what there is to upload, or run any job on a data folder."""
+"""The command line: export timetables, see and check what there is to upload, or run any job on a data folder."""
 
 import argparse
 import inspect
@@ -13,8 +13,11 @@ from rollbook import catalog
 from rollbook.exports.bundle import BundleExport, files_of_year
 from rollbook.intake.records import load_timetable_folder
 from rollbook.keys import SCHOOL_YEAR
+from rollbook.plans.offerings import Cohort
+from rollbook.quality.upload_check import check_upload_folder
 from rollbook.session import build_session
 from rollbook.sources.folders import DEFAULT_ENCODING, read_timetable_folder
+from rollbook.sources.tables import read_timetable
 from rollbook.storage.files import time_stamp
 from rollbook.storage.scratch import materialize, scratch_scope
 from rollbook.storage.upload_folder import list_receipts
@@ -49,18 +52,39 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.swd:
         bundles.export_swd(intake.current)
 
-    key = list(SCHOOL_YEAR)
-    years = materialize(intake.current.select(*key).distinct(), "years")
+    _warn("These files were quarantined", intake.rejected.select("school_number", "file_name", "problem"))
+    print("A year is exported once it has both semesters.")
+    _report_export(bundles, intake.current.select(*SCHOOL_YEAR).distinct())
+
+
+def _export_records(spark: SparkSession, options: argparse.Namespace) -> None:
+    timetable = read_timetable(spark, options.data_dir).only(options.school, options.year)
+    bundles = BundleExport(spark, options.output_dir)
+    bundles.export_records(timetable)
+    _report_export(bundles, timetable.school_years())
+
+
+def _report_export(bundles: BundleExport, school_years: DataFrame) -> None:
+    key, years = list(SCHOOL_YEAR), materialize(school_years, "years")
     unregistered = bundles.verdicts.lookup(years).select(
-        *key, F.explode("files_without_registration_numbers").alias("file_name")
+        *key, F.explode("semesters_without_registration_numbers").alias("semester")
     )
-    _warn("These files were quarantined", intake.rejected.select("school_number", "file_name", "problem"))
-    _warn("No student in these files has a registration number", unregistered)
+    _warn("No student in these terms has a registration number", unregistered)
     _warn("The upload will refuse these class codes", bundles.overlong_codes.lookup(years))
-    _show("Verdicts (a year is exported once it has both semesters)", bundles.summary(years).orderBy(*key))
+    _show("Verdicts", bundles.summary(years).orderBy(*key))
     _show("Files to upload", bundles.mainstream.current(years).orderBy(*key).select("folder"))
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    found = check_upload_folder(
+        spark, options.upload_dir, options.output_dir, options.school, options.year, options.kind
+    )
+    if found.verdicts.isEmpty():
+        raise SystemExit(f"No upload files were found in {options.upload_dir}.")
+    _warn("The upload will refuse these", found.faults.orderBy(*SCHOOL_YEAR, "file_name", "line_no"))
+    _show("Verdicts", found.verdicts.orderBy("ready", *SCHOOL_YEAR))
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     records = load_timetable_folder(spark, options.timetable_dir, options.output_dir, options.school, options.encoding)
     _show("Stored records", records.groupBy("record_type").count())
@@ -127,14 +151,27 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--only-changed", action="store_true", help="skip years whose files are up to date")
     export.add_argument("--swd", action="store_true", help="also write the disability-unit files")
 
+    scope = argparse.ArgumentParser(add_help=False)
+    scope.add_argument("--school", type=int, help="this school only")
+    scope.add_argument("--year", type=int, help="this year only")
+
+    records = commands.add_parser("export-records", parents=[scope], help="turn record tables into upload files")
+    records.set_defaults(command=_export_records)
+    records.add_argument("data_dir", help="holds the four record tables")
+    records.add_argument("output_dir")
+
+    check = commands.add_parser("check", parents=[scope], help="find the faulty records of upload files")
+    check.set_defaults(command=_check)
+    check.add_argument("upload_dir", help="holds a folder per school and year, or the files of one; is only read")
+    check.add_argument("output_dir")
+    check.add_argument("--kind", default=Cohort.MAINSTREAM.value, help="which of a year's sets; default: %(default)s")
+
     load = commands.add_parser("load", parents=[saved], help="turn saved timetables into stored record tables")
     load.set_defaults(command=_load)
 
-    status = commands.add_parser("status", help="list the upload folders, and whether each is finished")
+    status = commands.add_parser("status", parents=[scope], help="list the upload folders, and which are finished")
     status.set_defaults(command=_status)
     status.add_argument("output_dir", help="where files have been exported to")
-    status.add_argument("--school", type=int, help="this school only")
-    status.add_argument("--year", type=int, help="this year only")
 
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
     run.set_defaults(command=_run_job)
@@ -144,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
     run.add_argument("--census", type=_instant, help="when enrolments are counted, in ISO 8601; default: now")
     run.add_argument("--batches", type=int, help="how many batches lesson changes are merged in")
+    run.add_argument("--share", type=float, help="how much of its term's earlier content a save must keep")
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
     return parser

@@ -48,10 +48,21 @@ def export_bundle_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     return bundles.take_new_deliveries(read_table(spark, data_dir, "timetable_files"))
 
 
-def record_export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each school and year's seven files and duplicate report from the record tables, as one set."""
+def record_export_bundle(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    school_number: int | None = None,
+    school_year: int | None = None,
+) -> DataFrame:
+    """Write each school and year's seven files and duplicate report from the record tables, as one set.
+
+    Given a school or a year, it leaves the files and reports of all others as they are. Each record comes back with
+    its ``file_path`` within the output folder, which is the same in every run.
+    """
     bundles = BundleExport(spark, output_folder(spark, output_dir))
-    return bundles.mainstream.read_records(bundles.export_records(read_timetable(spark, data_dir)))
+    written = bundles.export_records(read_timetable(spark, data_dir).only(school_number, school_year))
+    return bundles.mainstream.read_records(written).withColumn("file_path", bundles.file_path())
 
 
 def swd_export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,11 @@ _SCHEMAS = {
     "corrections": """school_number bigint, school_year int, semester int, finding string, code string,
         old_value string, new_value string, mended boolean""",
     "verdicts": """school_number bigint, school_year int, class_rows bigint, overlong_rows bigint,
-        null_code_rows bigint, ready boolean, files_without_registration_numbers array<string>""",
+        null_code_rows bigint, ready boolean, semesters_without_registration_numbers array<int>""",
+    "upload_faults": """school_number bigint, school_year int, file_name string, line_no bigint, problem string,
+        line string""",
+    "upload_verdicts": """school_number bigint, school_year int, records bigint, faulty_records bigint,
+        missing_files bigint, wrong_headers bigint, ready boolean""",
 }
 
 

@@ -73,6 +73,11 @@ def plain_teacher_code(first_name: Column, last_name: Column) -> Column:
     return teacher_code(plain_letters(first_name), plain_letters(last_name))
 
 
+def is_teacher_code(text: Column) -> Column:
+    """Whether the upload accepts text as a teacher's code: nothing but ASCII letters, and not too many."""
+    return text.rlike(rf"\A[A-Za-z]{{1,{MAX_TEACHER_CODE_LENGTH}}}\z")
+
+
 def registration_number(bos_code: Column) -> Column:
     """A student's registration number as it is uploaded: blank where the timetable has none."""
     return F.coalesce(bos_code, F.lit(""))

@@ -6,6 +6,7 @@ from functools import cached_property, reduce, wraps
 from typing import Concatenate, ParamSpec
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.keys import TERM
 from rollbook.operators.shards import SHARD, Sharding, key_sizes, shard_key, shuffled_once
@@ -41,6 +42,12 @@ class Timetable:
         teachers, class_names, slots, students = (table.where(condition) for table in self.tables())
         return replace(self, teachers=teachers, class_names=class_names, slots=slots, students=students)
 
+    def only(self, school_number: int | None = None, school_year: int | None = None) -> "Timetable":
+        """The records of one school, one year or both. What is not given is not narrowed down."""
+        given = {"school_number": school_number, "school_year": school_year}
+        conditions = (F.col(name) == value for name, value in given.items() if value is not None)
+        return reduce(Timetable.where, conditions, self)
+
     def sharing(self, *tables: str) -> "Timetable":
         """For a plan that reads the named tables in several places, and needs all their columns between them."""
         return replace(self, **{name: shuffled_once(getattr(self, name)) for name in tables})
