@@ -33,6 +33,11 @@ class ArrayFolder:
     location: TaskLocation
     _mapped: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "ArrayFolder":
+        """A finished folder that this or an earlier application has written, ready for reading."""
+        return cls(locate(spark, path).for_tasks()).for_reading(spark)
+
     def write(self, name: str, **arrays: np.ndarray) -> None:
         """Write a file that appears whole or not at all, so that a task may be run again."""
         row = pa.record_batch({key: pa.LargeListArray.from_arrays([0, len(it)], it) for key, it in arrays.items()})

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.concurrency import concurrently
@@ -23,9 +23,10 @@ from rollbook.llm.arrays import hash_together, segment_sums
 from rollbook.llm.blocks import shard_count
 from rollbook.llm.columns import whole_text
 from rollbook.llm.kneser_ney import estimate_discounts
-from rollbook.llm.mapped_arrays import MAX_MAPPED_SHARDS, HashArrays, new_array_folder
+from rollbook.llm.mapped_arrays import MAX_MAPPED_SHARDS, ArrayFolder, HashArrays, new_array_folder
 from rollbook.llm.texts import Words, add_text_columns, hash_strings, split_words, task_text, text_slices
 from rollbook.operators.joins import splittable_join
+from rollbook.storage.files import locate
 from rollbook.storage.scratch import materialize
 
 _PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…"
@@ -81,12 +82,15 @@ class ToxicityModel:
         return [ordinary, toxic, np.where(pc.match_substring_regex(texts, r"[^\x20\x09-\x0D]"), score, 0.0)]
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_per_class: int = 3_000) -> ToxicityModel:
+def train_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_per_class: int = 3_000, model_dir: str | None = None
+) -> ToxicityModel:
     """Fit both models, and the scale of the score, to the documents whose ``labels`` row has ``toxic`` 0 or 1.
 
     At most ``max_per_class`` documents of each class are used, chosen by a hash of their ids. That bounds the ids
     that are broadcast and the points that are collected for calibration. Null labels are ignored, a document with
     both labels is toxic, and equal texts count once. If a class has no documents, every score is near the other.
+    The model's arrays go to a new folder in ``model_dir``, or else in scratch space.
     """
     toxic = F.col("toxic").cast("int")
     labels = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
@@ -97,7 +101,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_per_class: int
     sample = docs.select("doc_id", "text").join(F.broadcast(ordinary_ids.union(toxic_ids)), "doc_id")
     sample = materialize(sample.select("toxic", whole_text().alias("text")).distinct(), "sample")
 
-    model = _fit_language_models(sample)
+    model = _fit_language_models(sample, model_dir)
     scored = score_toxicity(sample, model).select("toxic", "ordinary_log_likelihood", "toxic_log_likelihood")
     classes, *likelihoods = np.array(sorted(scored.collect()), float).reshape(-1, 3).T
     class_sizes = dict(labels.groupBy("toxic").count().collect())
@@ -114,6 +118,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return add_text_columns(docs, _SCORES, model.score)
 
 
+def save_toxicity_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Write a small JSON file from which ``load_toxicity_model`` finds the model's arrays again."""
+    arrays = {name: [it.shards, it.width] for name, it in vars(model).items() if isinstance(it, HashArrays)}
+    figures = {name: value for name, value in vars(model).items() if name not in arrays}
+    locate(spark, path).write_json({"folder": model.pairs.folder.location.uri, "arrays": arrays, "figures": figures})
+
+
+def load_toxicity_model(spark: SparkSession, path: str) -> ToxicityModel:
+    saved = locate(spark, path).read_json()
+    folder = ArrayFolder.open(spark, saved["folder"])
+    arrays = {name: HashArrays(folder, name, *shape) for name, shape in saved["arrays"].items()}
+    return ToxicityModel(**arrays, **saved["figures"])
+
+
 def _tokens(texts: pa.StringArray) -> tuple[Words, np.ndarray, np.ndarray]:
     """The words, and for each distinct one the hashes of its plain form and of that form's stem."""
     words = split_words(texts)
@@ -137,7 +155,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["pair", "context", "word", "stem", "before", "toxic"])
 
 
-def _fit_language_models(sample: DataFrame) -> ToxicityModel:
+def _fit_language_models(sample: DataFrame, model_dir: str | None) -> ToxicityModel:
     spark = sample.sparkSession
     pairs, words = _count(sample)
     pair_discount, word_discount = _discount(pairs, "count"), _discount(words, "contexts")
@@ -174,7 +192,8 @@ def _fit_language_models(sample: DataFrame) -> ToxicityModel:
         "words": words,
         "stems": stems,
     }
-    folder, shards = new_array_folder(spark, "toxicity"), min(MAX_MAPPED_SHARDS, shard_count(sample, _SHARD_TEXT_BYTES))
+    folder = new_array_folder(spark, "toxicity", model_dir)
+    shards = min(MAX_MAPPED_SHARDS, shard_count(sample, _SHARD_TEXT_BYTES))
     arrays = [HashArrays(folder, name, shards, len(rows.columns) - 1) for name, rows in tables.items()]
     concurrently(spark, *(lambda it=it: it.write(tables[it.name]) for it in arrays))
     folder = folder.for_reading(spark)

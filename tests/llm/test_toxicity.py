@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollbook.llm.queries import toxicity_scores
-from rollbook.llm.toxicity import score_toxicity, train_toxicity_model
+from rollbook.llm.toxicity import load_toxicity_model, save_toxicity_model, score_toxicity, train_toxicity_model
+from rollbook.storage.scratch import scratch_scope
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
 LABELS = "doc_id long, toxic int"
@@ -54,6 +55,16 @@ def test_odd_rows_get_a_probability(spark, model):
     assert all(0 < row.score < 0.3 if words_of(row.text) else row.score == 0 for row in scored)
 
 
+def test_a_saved_model_outlives_its_scratch_space(spark, tmp_path):
+    docs = documents(spark, TRAINING.items())
+    labels = spark.createDataFrame([(doc_id, int(doc_id % 5 == 0)) for doc_id in TRAINING], LABELS)
+    with scratch_scope(spark):
+        trained = train_toxicity_model(docs, labels, model_dir=tmp_path)
+        save_toxicity_model(spark, trained, tmp_path / "model.json")
+        scores = score_toxicity(docs, trained).collect()
+    assert score_toxicity(docs, load_toxicity_model(spark, tmp_path / "model.json")).collect() == scores
+
+
 def test_a_model_without_labels_flags_nothing(spark):
     model = train_toxicity_model(documents(spark, []), spark.createDataFrame([], LABELS))
     assert score_toxicity(documents(spark, []), model).collect() == []
