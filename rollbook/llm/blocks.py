@@ -3,9 +3,10 @@
 Spark spends some 40 bytes and a microsecond on a row of three numbers. Here a *table* is an int64 matrix with
 one line per column. A task cuts it by shard and sends each part as a single Spark row; Spark does the rest.
 
-With very many shards those parts would shrink to single rows. The shards are then put in *groups* of about the
-square root of their number. A task cuts its table by group, and a second shuffle takes each group's rows on to
-their shards. That keeps blocks large, and shards as small as they were, up to some 16 million shards.
+The more shards there are, the more rows a task pools before it cuts them, up to a bound. Beyond that the parts would
+shrink to single rows, so the shards are put in *groups* of about the square root of their number. A task cuts its
+table by group, and a second shuffle takes each group's rows on to their shards. That keeps blocks large, and shards
+as small as they were, up to some 250 million shards.
 """
 
 import math
@@ -22,8 +23,11 @@ from rollbook.llm.arrays import runs
 from rollbook.llm.columns import text_size
 
 BLOCKS = "shard int, block binary"
-# Cut this many ways, a pooled table still gives blocks of over a hundred rows.
-MAX_DIRECT_SHARDS = 1 << 12
+# A block costs about as many bytes as ten of its rows, and as much time as a hundred.
+_BLOCK_ROWS = 128
+_LEAST_POOL_ROWS = 1 << 19
+# So a task pools about two million rows at most.
+MAX_DIRECT_SHARDS = 1 << 14
 
 
 def shard_count(docs: DataFrame, shard_text_bytes: int) -> int:
@@ -35,7 +39,13 @@ def table_of(*columns: np.ndarray) -> np.ndarray:
     return np.stack(columns, dtype=np.int64, casting="unsafe")
 
 
-def pooled(tables: Iterable[np.ndarray], rows: int = 1 << 19) -> Iterator[np.ndarray]:
+def pool_rows(shards: int) -> int:
+    """How many rows to pool, for the blocks on their way to so many ``shards`` to be worth sending."""
+    ways = shards if shards <= MAX_DIRECT_SHARDS else min(_group_size(shards), MAX_DIRECT_SHARDS)
+    return max(_LEAST_POOL_ROWS, ways * _BLOCK_ROWS)
+
+
+def pooled(tables: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
     """Join consecutive tables until they have ``rows`` rows, which makes fewer and better blocks."""
     pool = []
     for table in tables:
@@ -67,7 +77,7 @@ def reduce_shards(
         yield from reduce(key[0].as_py(), np.hstack(list(_unpack(batches))))
 
     if shards > MAX_DIRECT_SHARDS:
-        blocks = _split_groups(blocks, _group_size(shards))
+        blocks = _split_groups(blocks, _group_size(shards), pool_rows(shards))
     return blocks.groupBy("shard").applyInArrow(on_shard, schema)
 
 
@@ -75,11 +85,11 @@ def _group_size(shards: int) -> int:
     return math.isqrt(shards - 1) + 1
 
 
-def _split_groups(blocks: DataFrame, size: int) -> DataFrame:
+def _split_groups(blocks: DataFrame, size: int, rows: int) -> DataFrame:
     """Turn blocks of groups into blocks of shards. A group is shared by ``size`` lanes, which stream their rows."""
 
     def on_lane(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in pooled(_unpack(batches)):
+        for table in pooled(_unpack(batches), rows):
             ordered = table.take(np.argsort(table[0]), axis=1)
             yield _pack(ordered[:-1], key[0].as_py() * size + ordered[-1])
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.arrays import hash_together, offsets_of, owners, runs, segment_sums
-from rollbook.llm.blocks import BLOCKS, pooled, reduce_shards, shard_count, table_of, to_blocks
+from rollbook.llm.blocks import BLOCKS, pool_rows, pooled, reduce_shards, shard_count, table_of, to_blocks
 from rollbook.llm.mapped_arrays import MAX_MAPPED_SHARDS, ArrayFolder, HashArrays, new_array_folder, run_writes
 from rollbook.llm.texts import add_text_columns, hash_strings, split_words, task_text, text_slices
 from rollbook.storage.files import locate
@@ -123,7 +123,7 @@ def save_language_model(spark: SparkSession, model: KneserNeyModel, path: str) -
 
 def load_language_model(spark: SparkSession, path: str) -> KneserNeyModel:
     saved = locate(spark, path).read_json()
-    words, ngrams = (ArrayFolder(locate(spark, uri).for_tasks()).for_reading(spark) for uri in saved["folders"])
+    words, ngrams = (ArrayFolder.open(spark, uri) for uri in saved["folders"])
     counts = NgramCounts(words, ngrams, len(saved["tallies"]), saved["shards"])
     return KneserNeyModel(counts, saved["train_tokens"], saved["tallies"])
 
@@ -183,7 +183,8 @@ def _count_longest(counts: NgramCounts, batches: Iterator[pa.RecordBatch]) -> It
         stream = tokens.look_up(counts.vocabulary)[0][index]
         return table_of(*(stream[places - back] for back in reversed(range(counts.order))), np.ones_like(places))
 
-    for table in pooled(occurrences(_Tokens.of(texts)) for _, texts in text_slices(batches)):
+    slices = (occurrences(_Tokens.of(texts)) for _, texts in text_slices(batches))
+    for table in pooled(slices, pool_rows(counts.shards)):
         yield _partial_sums(counts, counts.order, table)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import hash_together, offsets_of, owners, ranges, runs, window_hashes
-from rollbook.llm.blocks import BLOCKS, pooled, reduce_shards, shard_count, table_of, to_blocks
+from rollbook.llm.blocks import BLOCKS, pool_rows, pooled, reduce_shards, shard_count, table_of, to_blocks
 from rollbook.llm.texts import split_words, task_text, text_slices
 
 _PROFILES = "doc_id long, n_shingles long, n_shared long, shared binary, cells array<long>"
@@ -136,7 +136,8 @@ class _ShingleShuffle:
     hot_hubs: np.ndarray
 
     def send_postings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in pooled(_postings(*it, self.similarity.words) for it in text_slices(batches)):
+        postings = (_postings(*it, self.similarity.words) for it in text_slices(batches))
+        for table in pooled(postings, pool_rows(self.shards)):
             hashes, doc_ids, _ = table
             salt = np.where(self._place_among_hot(hashes) >= 0, doc_ids, 0)
             yield to_blocks(table, self._shard_of(hashes + salt), self.shards)

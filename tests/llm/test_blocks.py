@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 
 from rollbook.llm import blocks
-from rollbook.llm.blocks import BLOCKS, reduce_shards, table_of, to_blocks
+from rollbook.llm.blocks import BLOCKS, pool_rows, reduce_shards, table_of, to_blocks
 from rollbook.llm.jaccard import similarity_classes
 from rollbook.llm.kneser_ney import score_texts, train_language_model
 from tests.llm.corpus import documents, odd_rows
@@ -42,6 +42,16 @@ def test_blocks_stay_large_among_millions_of_shards():
     assert rows / len(to_blocks(table_of(np.arange(rows)), shard, shards)) > 100
 
 
+@pytest.mark.parametrize("shards", [6000, blocks.MAX_DIRECT_SHARDS, 250_000_000])
+def test_a_bounded_pool_keeps_a_row_near_the_size_of_its_hash(shards):
+    rows, draw = pool_rows(shards), np.random.default_rng(0)
+    assert rows <= pool_rows(1 << 40) == 1 << 21
+    table = table_of(draw.integers(0, 1 << 63, rows), np.arange(rows) // 500)
+    sent = to_blocks(table, draw.integers(0, shards, rows), shards)
+    assert rows / len(sent) > 100
+    assert sent.nbytes / rows < (10.5 if shards <= blocks.MAX_DIRECT_SHARDS else 12.5)
+
+
 def test_near_duplicates_are_found_by_way_of_groups(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_DIRECT_SHARDS", 2)
     texts = edited_families()
