@@ -18,14 +18,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import from_lists, offsets_of, owners, ranges, runs, to_lists
 from rollbook.llm.centroids import CentroidGraph, balanced_centroids, row_blocks, unit_vectors
 from rollbook.operators.joins import splittable_join
+from rollbook.storage.files import locate
 from rollbook.storage.scratch import materialize
 
+_POSTINGS = "vec_id long, vector array<double>, lists array<int>"
 _FOUND = "query_id long, vec_id long, score double"
 
 _MIN_LISTS_READ = 4
@@ -60,7 +62,7 @@ class VectorIndex:
     list_offsets: np.ndarray
     own_members: np.ndarray
     ratio: float
-    shard_postings: int
+    settings: IndexSettings
 
 
 def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
@@ -73,15 +75,46 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     sample = _matrix(sample.toArrow(), dimensions)
     sample = unit_vectors(sample if len(sample) else np.ones((1, dimensions)))
     graph = CentroidGraph.of(balanced_centroids(sample, max(1, min(count // settings.list_size, len(sample) // 8))))
+    return _index_rows(rows, graph, _tune_ratio(graph, sample, settings), settings)
 
-    schema = "vec_id long, vector array<double>, lists array<int>"
-    postings = materialize(rows.mapInArrow(partial(_post, graph, settings), schema), "postings")
-    sizes = postings.select(F.posexplode("lists")).groupBy("col").agg(F.count("*"), F.count_if(F.col("pos") == 0))
-    members = np.zeros((len(graph.centroids), 2), np.int64)
-    for number, *counts in sizes.collect():
-        members[number] = counts
-    ratio = _tune_ratio(graph, sample, settings)
-    return VectorIndex(graph, postings, offsets_of(members[:, 0]), members[:, 1], ratio, settings.shard_postings)
+
+def extend_index(index: VectorIndex, embeddings: DataFrame) -> VectorIndex:
+    """An index that also has these rows. The postings so far are not read, and the centroids and the ratio stay.
+
+    Vectors of another length than the index's take no part. Use ``measure_recall`` to learn when the vectors have
+    drifted so far that the index should be built anew.
+    """
+    rows = _usable(embeddings).where(F.size("vector") == index.graph.centroids.shape[1])
+    added = _index_rows(rows, index.graph, index.ratio, index.settings)
+    return replace(
+        index,
+        postings=index.postings.union(added.postings),
+        list_offsets=index.list_offsets + added.list_offsets,
+        own_members=index.own_members + added.own_members,
+    )
+
+
+def save_index(index: VectorIndex, path: str) -> None:
+    """Copy an index to a new folder. Its ``index.json`` comes last, so a half-written folder cannot be loaded."""
+    folder = locate(index.postings.sparkSession, path)
+    index.postings.write.parquet((folder / "postings").uri)
+    arrays = {"centroids": index.graph.centroids, "list_offsets": index.list_offsets, "own_members": index.own_members}
+    # The ratio may be infinite, for which JSON has no number.
+    described = {"settings": vars(index.settings), "ratio": str(index.ratio)}
+    (folder / "index.json").write_json(described | {name: values.tolist() for name, values in arrays.items()})
+
+
+def load_index(spark: SparkSession, path: str) -> VectorIndex:
+    folder = locate(spark, path)
+    saved = (folder / "index.json").read_json()
+    return VectorIndex(
+        CentroidGraph.of(np.array(saved["centroids"], np.float32)),
+        spark.read.schema(_POSTINGS).parquet((folder / "postings").uri),
+        np.array(saved["list_offsets"]),
+        np.array(saved["own_members"]),
+        float(saved["ratio"]),
+        IndexSettings(**saved["settings"]),
+    )
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -104,7 +137,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int) -> DataFr
     postings = (
         index.postings.select("vec_id", "vector", F.explode("lists").alias("list"))
         .join(F.broadcast(spark.createDataFrame(extents)), "list")
-        .withColumn("shard", F.expr(f"(first + pmod(xxhash64(vec_id), size)) div {index.shard_postings}"))
+        .withColumn("shard", F.expr(f"(first + pmod(xxhash64(vec_id), size)) div {index.settings.shard_postings}"))
         .join(demand, "shard")
         .selectExpr("vec_id", "vector", "list", "shard", "explode(sequence(0L, blocks - 1)) AS block")
     )
@@ -129,6 +162,16 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda number: number != 0))
 
 
+def _index_rows(rows: DataFrame, graph: CentroidGraph, ratio: float, settings: IndexSettings) -> VectorIndex:
+    """Post usable rows to their lists. What is collected is two counts per centroid."""
+    postings = materialize(rows.mapInArrow(partial(_post, graph, settings), _POSTINGS), "postings")
+    sizes = postings.select(F.posexplode("lists")).groupBy("col").agg(F.count("*"), F.count_if(F.col("pos") == 0))
+    members = np.zeros((len(graph.centroids), 2), np.int64)
+    for number, *counts in sizes.collect():
+        members[number] = counts
+    return VectorIndex(graph, postings, offsets_of(members[:, 0]), members[:, 1], ratio, settings)
+
+
 def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
     """The vectors, each scaled by a power of two. That changes no cosine, and keeps squares within range."""
     vectors = from_lists(rows["vector"])[0].reshape(len(rows), dimensions)
@@ -165,8 +208,8 @@ def _tune_ratio(graph: CentroidGraph, sample: np.ndarray, settings: IndexSetting
 
 def _route(index: VectorIndex, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each query once to every shard that holds a part of one of its lists."""
-    first_shard = index.list_offsets[:-1] // index.shard_postings
-    shard_span = (index.list_offsets[1:] - 1) // index.shard_postings - first_shard + 1
+    first_shard = index.list_offsets[:-1] // index.settings.shard_postings
+    shard_span = (index.list_offsets[1:] - 1) // index.settings.shard_postings - first_shard + 1
     for rows, vectors in _in_blocks(index.graph, batches):
         ratios = index.graph.search(vectors, index.ratio)
         reads = ratios <= np.maximum(np.sort(ratios)[:, :_MIN_LISTS_READ][:, -1:], index.ratio)

@@ -8,8 +8,17 @@ import pytest
 
 from rollbook.llm import neighbours
 from rollbook.llm.centroids import CentroidGraph, balanced_centroids, unit_vectors
-from rollbook.llm.neighbours import IndexSettings, build_index, measure_recall, nearest_neighbours
+from rollbook.llm.neighbours import (
+    IndexSettings,
+    build_index,
+    extend_index,
+    load_index,
+    measure_recall,
+    nearest_neighbours,
+    save_index,
+)
 from rollbook.llm.queries import embedding_neighbours
+from rollbook.storage.scratch import scratch_scope
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -60,6 +69,23 @@ def test_recall_with_a_third_of_the_rows_alike_and_a_small_sample(spark, monkeyp
     assert measure_recall(index, queries, 5) == pytest.approx(found)
 
 
+def test_a_saved_index_finds_the_same_and_takes_further_rows(spark, tmp_path):
+    vectors = clustered(2000)
+    embeddings = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    queries = embeddings.where("vec_id % 20 = 0")
+    with scratch_scope(spark):
+        built = build_index(embeddings.where("vec_id < 1200"), IndexSettings(shard_postings=600))
+        save_index(built, tmp_path)
+        found = sorted(nearest_neighbours(built, queries, 5).collect())
+
+    index = load_index(spark, tmp_path)
+    assert sorted(nearest_neighbours(index, queries, 5).collect()) == found
+    unusable = spark.createDataFrame([(5000, None), (5001, [1.0])], SCHEMA)
+    index = extend_index(extend_index(index, embeddings.where("vec_id >= 1200")), unusable)
+    assert index.own_members.sum() == len(vectors)
+    assert recall(nearest_neighbours(index, queries, 5).collect(), true_neighbours(vectors, every=20)) >= 0.9
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     usable = [(0, [1.0, 0.0]), (2, [3e200, 0.0]), (1, [1e-200, 0.0]), (4, [-1.0, 0.0])] + [(3, [0.0, 1.0])] * 2
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
