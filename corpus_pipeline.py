@@ -1,7 +1,7 @@
 """From raw documents to a tokenized training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its result is stored
-as Parquet in the shared scratch space before the next begins, so a lost executor never costs more than one stage.
+as Parquet in a shared folder before the next begins, so a lost executor never costs more than one stage.
 All stages but the last return the columns of ``documents``. Any other column is dropped, and no rows give no rows.
 """
 
@@ -14,8 +14,9 @@ from rollbook.llm.piece_coding import encode_pieces
 from rollbook.llm.pieces import PieceVocabulary
 from rollbook.llm.quality import judge_quality
 from rollbook.llm.secrets import label_samples, redact_secrets, train_randomness_model
+from rollbook.llm.stages import run_stages
 from rollbook.llm.tables import DOCUMENT_COLUMNS, PIECE_MODEL, prefer_small_batches, read_corpus_table, tokenizer_file
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +60,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a data folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a data folder.
+
+    Given the ``output_dir`` of a run that was stopped, this carries on after its last finished stage. Without one,
+    all stages run, into a new folder in scratch space.
+    """
+    return run_stages(spark, STAGES, sf_dir, output_folder(spark, output_dir))

@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from rollbook.llm.stages import run_stages, stage_report
 from rollbook.llm.tables import DOCUMENT_COLUMNS
 from tests.llm.corpus import odd_rows, prose
 
@@ -40,6 +42,34 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
     assert all(result.dtypes == docs.select(*DOCUMENT_COLUMNS).dtypes for result in results[:-1])
 
 
+def test_a_stopped_run_carries_on_unless_its_documents_or_stages_have_changed(spark, tmp_path):
+    ran, table = [], str(tmp_path / "documents.parquet")
+    frame(spark, [(doc_id, "text", None) for doc_id in range(10)]).write.parquet(table)
+
+    def keeping(name, condition):
+        def stage(spark, docs, data_dir):
+            ran.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    def run(*stages):
+        ran.clear()
+        return sorted(row.doc_id for row in run_stages(spark, stages, str(tmp_path), tmp_path / "out").collect())
+
+    even, small = keeping("even", "doc_id % 2 = 0"), keeping("small", "doc_id < 5")
+    with pytest.raises(Exception, match="made up"):
+        run(even, keeping("small", "assert_true(doc_id < 8, 'This failure is made up for the test.') IS NULL"))
+    assert (run(even, small), ran) == ([0, 2, 4], ["small"])
+    assert (run(even, small), ran) == ([0, 2, 4], [])
+    report = stage_report(spark, tmp_path / "out").select("stage", "rows_in", "rows_out")
+    assert report.collect() == [("even", 10, 5), ("small", 5, 3)]
+
+    assert (run(keeping("odd", "doc_id % 2 = 1"), small), ran) == ([1, 3], ["odd", "small"])
+    frame(spark, [(-2, "text", None)]).write.mode("append").parquet(table)
+    assert (run(even, small), ran) == ([-2, 0, 2, 4], ["even", "small"])
+
+
 def test_no_rows_give_no_rows(spark, tmp_path):
     frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
