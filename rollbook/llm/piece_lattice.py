@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from rollbook.llm.columns import let
 from rollbook.llm.pieces import PieceVocabulary
 
+# Any ordinary word is folded in one stretch of edges.
+_LEAST_STRETCH = 256
+
 
 def segment_words(words: DataFrame, key: Sequence[str], vocabulary: PieceVocabulary) -> DataFrame:
     """The ``piece_ids`` of each non-empty normalized ``word``, which the ``key`` columns identify.
@@ -66,13 +69,14 @@ def _fallback_spelling(character: Column, vocabulary: PieceVocabulary) -> Column
 def _best_spelling(edges: Column, longest: int, is_bpe: bool) -> Column:
     """Fold over edges that are sorted by end and start, so that of equal paths the longest last piece wins.
 
-    The state is the best path to each position that an edge can still begin at, the furthest first.
+    The state is the best path to each position that an edge can still begin at, the furthest first. Extending a
+    spelling copies it, which for a very long word would take quadratic time. So edges are folded in *stretches*: a
+    path spells only its own stretch, and names as its ``parent`` the path of the stretch before that it goes on from.
     """
 
-    def path(end: Column, last_edge: Column, score: Column, spelling: Column) -> Column:
-        return F.struct(
-            end.alias("end"), last_edge.alias("last_edge"), score.alias("score"), spelling.alias("spelling")
-        )
+    def path(*fields: Column) -> Column:
+        names = ("end", "last_edge", "score", "parent", "spelling")
+        return F.struct(*(field.alias(name) for field, name in zip(fields, names, strict=True)))
 
     def relax(best: Column, at: Column) -> Column:
         edge, furthest = edges[at], best[0]
@@ -82,12 +86,25 @@ def _best_spelling(edges: Column, longest: int, is_bpe: bool) -> Column:
             improves = is_first & ~_merged_across(edges, origin["last_edge"], at)
         else:
             improves = is_first | (score > furthest["score"])
-        extended = path(edge["end"], at, score, F.concat(origin["spelling"], edge["spelling"]))
+        extended = path(edge["end"], at, score, origin["parent"], F.concat(origin["spelling"], edge["spelling"]))
         earlier = F.when(~is_first, F.slice(best, 2, longest)).when(F.size(best) > longest, F.slice(best, 1, longest))
         return F.when(improves, F.array_prepend(earlier.otherwise(best), extended)).otherwise(best)
 
-    empty = F.array(path(F.lit(0), F.lit(-1), F.lit(0).cast("float"), F.lit(b"")))
-    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), empty, relax, lambda best: best[0]["spelling"])
+    def child(parent: Column, place: Column) -> Column:
+        return path(parent["end"], parent["last_edge"], parent["score"], place, F.lit(b""))
+
+    def fold_stretch(states: Column, first: Column) -> Column:
+        places = F.sequence(first, F.least(first + stretch, F.size(edges)) - 1)
+        return F.array_prepend(states, F.aggregate(places, F.transform(states[0], child), relax))
+
+    def step_back(tail: Column, best: Column) -> Column:
+        parent = best[tail["parent"]]
+        return parent.withField("spelling", F.concat(parent["spelling"], tail["spelling"]))
+
+    stretch = F.greatest(F.lit(_LEAST_STRETCH), F.sqrt(F.size(edges)).cast("int"))
+    empty = path(F.lit(0), F.lit(-1), F.lit(0).cast("float"), F.lit(0), F.lit(b""))
+    states = F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1, stretch), F.array(F.array(empty)), fold_stretch)
+    return F.aggregate(states, empty, step_back, lambda whole: whole["spelling"])
 
 
 def _merged_across(edges: Column, left_at: Column, right_at: Column) -> Column:

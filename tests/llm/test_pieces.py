@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from rollbook.llm import piece_lattice
 from rollbook.llm.piece_coding import decode_pieces, encode_pieces
 from rollbook.llm.queries import piece_encoding, token_counts
 from rollbook.llm.token_counts import TokenCounter, count_tokens
@@ -39,14 +40,24 @@ def test_counts_match_the_library(piece_models, name, make_texts):
     assert TokenCounter(vocabulary).count(pa.array(texts)).tolist() == expected
 
 
+@pytest.mark.parametrize("least_stretch", [piece_lattice._LEAST_STRETCH, 1])
 @pytest.mark.parametrize(("name", "make_texts"), [("bpe", jumbles), ("unigram", single_words)])
-def test_ids_match_the_library(spark, piece_models, name, make_texts):
+def test_ids_match_the_library(spark, piece_models, monkeypatch, name, make_texts, least_stretch):
+    monkeypatch.setattr(piece_lattice, "_LEAST_STRETCH", least_stretch)
     path, vocabulary = piece_models[name]
     encoded = encode_pieces(documents(spark, enumerate(make_texts(vocabulary, 1500))), vocabulary).collect()
     library = SentencePieceProcessor(model_file=path)
     assert [row.piece_ids for row in encoded] == library.encode([row.text for row in encoded])
 
 
+def test_a_very_long_word_that_cannot_be_cut(spark, piece_models):
+    path, vocabulary = piece_models["bpe"]
+    text = "".join(random.Random(0).choices("acgt", k=200_000))
+    assert vocabulary.cutter.words(pa.array([text])).counts.tolist() == [1]
+    encoded = encode_pieces(documents(spark, [(1, text)]), vocabulary).first()
+    assert encoded.piece_ids == SentencePieceProcessor(model_file=path).encode(text)
+
+
 @pytest.mark.parametrize("max_mapped_words", [0, 1_000_000])
 def test_odd_rows_encode_alike_by_join_and_by_mapping(spark, piece_models, max_mapped_words):
     path, vocabulary = piece_models["bpe"]
