@@ -170,7 +170,8 @@ def _spans(pattern: SecretPattern, rank: int, accepts: Callable[[Column], Column
 
     def located(secrets: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(secrets))
-        matches = F.regexp_extract_all(text, regex, 0) if pattern.group else secrets
+        # Matches that were not accepted take up room too.
+        matches = F.regexp_extract_all(text, regex, 0)
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         return F.array_compact(F.zip_with(secrets, _running(strides, F.try_add), span))
 
