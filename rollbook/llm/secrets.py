@@ -53,6 +53,7 @@ class RandomnessModel:
     log_ratios: np.ndarray
     min_length: int = 16
     min_ratio_per_character: float = 0.75
+    min_distinct_characters: int = 6
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence that a token is random and not an identifier."""
@@ -67,9 +68,13 @@ class RandomnessModel:
         return let(F.transform(characters, lambda each: F.position(each, F.lit(_ALPHABET)) - 1), total)
 
     def looks_random(self, token: Column) -> Column:
-        """Numbers never do, since serial and card numbers are random digits but no credentials."""
+        """Numbers never do, since serial and card numbers are random digits but no credentials.
+
+        Nor do rules and placeholders of a few distinct characters, which are unlike identifiers without being random.
+        """
         needed = F.length(token) * self.min_ratio_per_character
-        return token.rlike("[A-Za-z]") & (self.log_likelihood_ratio(token) >= needed)
+        is_varied = F.size(F.array_distinct(F.split(token, ""))) >= self.min_distinct_characters
+        return token.rlike("[A-Za-z]") & (self.log_likelihood_ratio(token) >= needed) & is_varied
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
