@@ -5,7 +5,7 @@ or noise. Short texts compress less well than long ones, so the band depends on
 as well as the whole, because a repetitive half and a random half average out to the ratio of prose.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +74,31 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     return measured.withColumns({"base_failed": too_short | repeats, "kept": reason.isNull(), "reason": reason})
 
 
+def fit_bands(
+    trusted: DataFrame,
+    rules: QualityRules = QualityRules(),
+    tail: float = 0.005,
+    margin: float = 0.05,
+    least_texts: int = 100,
+) -> QualityRules:
+    """``rules`` with the bands of all ``trusted`` texts, for a script or a genre that compresses unlike Latin prose.
+
+    Each doubling of the length gets a band that leaves out ``tail`` of its texts on either side, widened by
+    ``margin``. One with fewer than ``least_texts`` takes the limits of its neighbours, and if none has enough, as in
+    an empty table, the bands stay. Texts that are ``base_failed``, as null and empty ones are, play no part; repeated
+    rows count each time. Ratios are rounded to thousandths, so a length's histogram has at most 1,001 entries.
+    """
+    if not (0 <= tail < 0.5 and margin >= 0):
+        raise ValueError("A band leaves out less than half of the texts on each side, and has no negative margin.")
+    judged = judge_quality(trusted.select("text"), rules).where(~F.col("base_failed"))
+    lengths = judged.groupBy(F.round(F.log2(F.octet_length("text") + 1)).cast("int").alias("power")).agg(
+        F.percentile(F.round("compression_ratio", 3), [tail, 1.0 - tail]).alias("limits"), F.count("*").alias("texts")
+    )
+    fitted = sorted(lengths.where(F.col("texts") >= least_texts).collect())
+    bands = tuple((1 << power, lowest - margin, highest + margin) for power, (lowest, highest), _ in fitted)
+    return replace(rules, bands=bands or rules.bands)
+
+
 def _counts(texts: pa.StringArray) -> list[np.ndarray]:
     words, contents = split_words(texts), as_bytes(texts)
     return [

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
-from rollbook.llm.quality import judge_quality
+from rollbook.llm.quality import QualityRules, fit_bands, judge_quality
 from rollbook.llm.queries import compression_quality
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
@@ -54,8 +54,21 @@ def test_bands_reject_what_repeated_windows_miss(spark):
     assert {row.reason: row.text for row in judged.collect()} == texts
 
 
+def test_fitted_bands_keep_a_script_that_compresses_badly(spark):
+    def ideographs(seed, distinct=20_000):
+        draw = random.Random(seed)
+        words = ("".join(chr(0x4E00 + draw.randrange(distinct)) for _ in range(12)) for _ in range(120 + seed))
+        return " ".join(words)
+
+    rules = fit_bands(documents(spark, [*odd_rows(), *((seed, ideographs(seed)) for seed in range(200))], power=1))
+    unseen = documents(spark, [(1, ideographs(201)), (2, ideographs(201, distinct=20))])
+    assert dict(judge_quality(unseen).select("doc_id", "reason").collect()) == {1: "incompressible", 2: None}
+    assert dict(judge_quality(unseen, rules).select("doc_id", "reason").collect()) == {1: None, 2: "repetitive"}
+
+
 def test_no_rows_give_no_rows(spark):
     assert judge_quality(documents(spark, [])).collect() == []
+    assert fit_bands(documents(spark, [])) == QualityRules()
 
 
 def test_the_bands_keep_every_good_document(spark, medium_dir):
