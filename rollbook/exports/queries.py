@@ -62,7 +62,7 @@ def record_export_bundle(
     """
     bundles = BundleExport(spark, output_folder(spark, output_dir))
     written = bundles.export_records(read_timetable(spark, data_dir).only(school_number, school_year))
-    return bundles.mainstream.read_records(written).withColumn("file_path", bundles.file_path())
+    return bundles.mainstream.read_records(written, school_number).withColumn("file_path", bundles.file_path())
 
 
 def swd_export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -136,7 +136,8 @@ def duplicate_class_report(spark: SparkSession, data_dir: str, output_dir: str |
     """List the class rows that share a class code, and write them out for review before the upload."""
     timetable = read_timetable(spark, data_dir)
     duplicates = [duplicate_classes(materialize(class_rows(part), "classes")) for part in timetable.parts]
-    _publish([upload_files.duplicate_report(rows) for rows in duplicates], "duplicates", timetable, output_dir)
+    reports = [upload_files.duplicate_report(rows) for rows in duplicates]
+    _upload_folder(spark, output_dir, "duplicates").publish(timetable.school_years(), reports)
     return united(duplicates).select(*CLASSES.columns)
 
 
@@ -187,6 +188,9 @@ def _store(rows: DataFrame, name: str, source: Timetable, output_dir: str | None
 
 def _publish(files: list[CsvFiles], kind: str, source: Timetable, output_dir: str | None) -> DataFrame:
     """Write the files of every school and year of ``source``, and read their records back."""
-    spark = source.teachers.sparkSession
-    uploads = UploadFolder(spark, f"{output_folder(spark, output_dir)}/uploads", kind)
+    uploads = _upload_folder(source.teachers.sparkSession, output_dir, kind)
     return uploads.read_records(uploads.publish(source.school_years(), files))
+
+
+def _upload_folder(spark: SparkSession, output_dir: str | None, kind: str) -> UploadFolder:
+    return UploadFolder(spark, f"{output_folder(spark, output_dir)}/uploads", kind)

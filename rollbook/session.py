@@ -1,6 +1,8 @@
 """A Spark session with the settings the jobs are tuned for. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +23,14 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Tasks work on a few megabytes of text at once, while Java and Python each hold several copies of a batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Recording a Python call site for every column expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
@@ -32,3 +38,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Give those settings that the session has left unset a value for one short block. Threads take turns."""
+    with _changing_settings:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, str(settings[name]))
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -1,58 +1,96 @@
 """The numbered records of CSV files, each with its exact text.
 
-Spark's CSV source gives neither, and reads a file with quoted line breaks in a single task. So lines come from the
-text source, which splits a large file, and running totals over those splits say which lines form one record.
+Spark's CSV source gives neither, and reads a file with quoted line breaks in a single task. So Spark reads the files
+as they are, and ``split_records`` cuts their text, all without Python. An ordinary file is read whole and needs no
+shuffle; the binary source opens such files eight times as fast as the text source. A large one is split among many
+tasks by the text source, and put together again in *stretches* that end only where no record can go on.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.csv_text import opens_or_closes_quotes
-from rollbook.operators.joins import splittable_join
-from rollbook.operators.ordered import with_running_totals
+from rollbook.functions.csv_text import closes_quotes, opens_quotes, split_records, stays_in_quotes
+from rollbook.operators.joins import flag_matches
+from rollbook.operators.ordered import with_running_maxima, with_running_totals
+from rollbook.session import default_settings
+from rollbook.storage.files import Location
 from rollbook.storage.scratch import materialize
 
-# Splitting at this alone keeps the carriage returns, which within quotes are part of a field.
-LINE_SEPARATOR = "\n"
+WHOLE_FILE_BYTES = 16 << 20
+LINES_PER_STRETCH = 8192
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def numbered_records(scan: DataFrame) -> DataFrame:
-    """From a text scan with ``LINE_SEPARATOR``: each record's ``path``, ``line_no`` from 0, and ``line``.
+def read_csv_records(
+    folder: Location, names: str, describe: Callable[[Column], Mapping[str, Column]], wanted: Callable[[Column], Column]
+) -> DataFrame:
+    """Each record's ``line_no`` from 0 and its ``line``, for the files below a folder that match the glob ``names``.
 
-    ``line`` lacks the record's line ending, which may be CRLF or LF. It is not checked to be UTF-8. A quote in the
-    middle of a field, or one that is never closed, spoils its own line and not the rest of the file.
+    Both functions take a file's path within the folder. Files that are not ``wanted`` are never opened, and the
+    columns that ``describe`` gives come first in each row. ``line`` is as ``split_records`` gives it.
     """
+    spark, path = folder.spark, folder.path_within(F.col("_metadata.file_path"))
+    file = F.struct(*(value.alias(name) for name, value in describe(path).items())).alias("file")
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+
+    def scan(source: str, **options: str) -> DataFrame:
+        # Left to itself, Spark starts a task for every school's folder, which takes far longer than to list it.
+        with default_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+            rows = spark.read.load(folder.uri, source, pathGlobFilter=names, recursiveFileLookup=True, **options)
+        return rows.where(wanted(path))
+
+    # The text source drops a byte order mark by itself.
+    records = split_records(F.ltrim(F.col("content").cast("string"), F.lit("\ufeff")))
+    files = scan("binaryFile")
+    stretches = files.where(~is_large).select(file, F.expr("0L AS first"), records.alias("records"))
+    if files.where(is_large).select("path").rdd.getNumPartitions():
+        # Splitting at this alone keeps the carriage returns, which within quotes are part of a field.
+        stretches = stretches.union(_numbered_stretches(scan("text", lineSep="\n").where(is_large), file))
+    listed = stretches.select("file", "first", F.posexplode("records").alias("index", "line"))
+    return listed.select("file.*", (F.col("first") + F.col("index")).alias("line_no"), "line")
+
+
+def _numbered_stretches(scan: DataFrame, file: Column) -> DataFrame:
+    """The ``records`` of each stretch, and the number of the ``first``. Only their counts meet in one task."""
     lines = scan.select(
+        file,
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("text"),
-        opens_or_closes_quotes(F.col("value")).cast("int").alias("turn"),
+        opens_quotes(F.col("value")).alias("opens"),
     )
-    lines = _with_record_numbers(materialize(lines, "lines"))
-    whole = lines.where("is_whole").select("path", "line_no", "text")
+    stretch = F.array("split", F.expr(f"place div {LINES_PER_STRETCH}"))
+    lines = materialize(lines, "lines").withColumn("stretch", stretch)
+    if not lines.where("opens").isEmpty():
+        lines = _keep_records_together(lines)
+
     in_order = F.sort_array(F.collect_list(F.struct("split", "place", "text")))["text"]
-    joined = lines.where("NOT is_whole").groupBy("path", "line_no").agg(F.array_join(in_order, LINE_SEPARATOR))
-    return whole.union(joined).select("path", "line_no", _without_carriage_return(F.col("text")).alias("line"))
-
-
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """A line goes on with a record if an odd number of turns come before it, and one is still to come."""
-    along_file = {"group": ["path"], "order": ["place"], "block": F.col("split")}
-    totals = lines.where("turn = 1").groupBy("path").agg(F.count("*").alias("all_turns"))
-    counted = splittable_join(lines, totals, ["path"], "left")
-    counted = with_running_totals(counted, {"turns": F.col("turn")}, **along_file)
-    before = F.col("turns") - F.col("turn")
-    starts = (before % 2 == 0) | (before == F.col("all_turns"))
-    numbered = with_running_totals(counted, {"records": starts.cast("int")}, **along_file).select(
-        *lines.drop("turn").columns,
-        (F.col("records") - 1).alias("line_no"),
-        (starts & (F.col("turn") == 0)).alias("is_whole"),
-    )
-    return materialize(numbered, "numbered")
+    texts = lines.groupBy("path", "stretch", "file").agg(F.array_join(in_order, "\n").alias("text"))
+    records = split_records(F.concat("text", F.lit("\n")))
+    stretches = texts.select("path", "stretch", "file", records.alias("records")).withColumn("size", F.size("records"))
+    stretches = materialize(stretches, "stretches")
+    first = F.sum("size").over(Window.partitionBy("path").orderBy("stretch")) - F.col("size")
+    firsts = stretches.select("path", "stretch", first.alias("first"))
+    return stretches.join(firsts, ["path", "stretch"]).select("file", "first", "records")
+
 
+def _keep_records_together(lines: DataFrame) -> DataFrame:
+    """Move each line that may go on with a record to the ``stretch`` of the line before it.
+
+    Call a line that cannot lie wholly within quotes a *mark*. A record of several lines runs from a mark that opens
+    quotes to the very next mark, which must close them. So a quote that is never closed holds nothing together.
+    """
+    along_file = {"group": ["path"], "order": ["place"], "block": F.col("stretch")}
+    marked = lines.withColumn("mark", (~stays_in_quotes(F.col("text"))).cast("int"))
+    marked = with_running_totals(marked, {"marks": F.col("mark")}, **along_file)
+    marked = materialize(marked.withColumn("marks_before", F.col("marks") - F.col("mark")), "marked")
 
-def _without_carriage_return(text: Column) -> Column:
-    """Bytes are cut and not characters, since the text may be in another encoding."""
-    cut = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
-    return F.when(text.endswith("\r"), cut).otherwise(text)
+    opened = marked.where("opens").select("path", F.col("marks").alias("marks_before"))
+    closed = marked.where(closes_quotes(F.col("text"))).select("path", "marks_before")
+    flagged = flag_matches(marked, opened.intersect(closed), ["path", "marks_before"], "goes_on")
+    moved = with_running_maxima(flagged, {"begun_in": F.when(~F.col("goes_on"), F.col("stretch"))}, **along_file)
+    return moved.withColumn("stretch", F.col("begun_in"))

@@ -1,76 +1,56 @@
-"""Saved timetables in folders, read by Spark's binary file source as rows of the ``timetable_files`` table."""
+"""Saved timetables in folders, as rows of the ``timetable_files`` table. Tasks both list and read them."""
 
 import codecs
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.sources.listing import list_files
 from rollbook.storage.files import locate
+from rollbook.storage.task_files import map_rows, share_out_files
 
 # UTF-8, with or without a byte order mark.
 DEFAULT_ENCODING = "utf-8-sig"
 
+_SAVES = pa.schema(
+    {
+        "school_number": pa.int64(),
+        "file_name": pa.string(),
+        "saved_at": pa.timestamp("us", "UTC"),
+        "received_at": pa.timestamp("us", "UTC"),
+        "json_text": pa.string(),
+    }
+)
+
 
 def read_timetable_folder(
     spark: SparkSession, folder: str, school_number: int | None = None, encoding: str = DEFAULT_ENCODING
 ) -> DataFrame:
     """Read the timetables that lie directly in ``<folder>/<school number>/``, of all schools or of one.
 
-    For one school, ``folder`` may also be that school's own. Copies and backups are read too, so that they
-    are reported and not overlooked, and text that cannot be decoded is null. A file was saved when it was
-    last modified; for an empty file that is not known. Its id follows from its school, name and text: saving
-    it unchanged is no new save.
+    For one school, ``folder`` may also be that school's own. Copies, backups and empty files are read too, so that
+    they are reported and not overlooked, and text that cannot be decoded is null. A file was saved when it was
+    last modified. Its id follows from its school, name and text: saving it unchanged is no new save.
     """
-    root = locate(spark, folder)
-    if school_number is not None and (root / school_number).exists():
-        root /= school_number
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.[tT][fF][xX]*")
-    scan = reader.option("recursiveFileLookup", True).load(root.uri)
-    saved = scan.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
-    saved = saved.unionByName(_empty_files(scan), allowMissingColumns=True)
-
-    names = _path_names(F.col("uri"))
-    depth = F.size(names) - F.size(_path_names(F.lit(root.uri.replace("%", "%25"))))
-    school = F.lit(school_number) if school_number is not None else F.regexp_extract(names[1], "^[0-9]+$", 0)
-    files = saved.where(depth == (2 if school_number is None else 1)).select(
-        school.try_cast("bigint").alias("school_number"),
-        names[0].alias("file_name"),
-        F.col("modificationTime").alias("saved_at"),
-        F.col("modificationTime").alias("received_at"),
-        _decoded(F.col("content"), encoding).alias("json_text"),
-    )
-    file_id = F.xxhash64("school_number", "file_name", "json_text")
-    return files.dropna(subset="school_number").select(file_id.alias("file_id"), "*")
-
-
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """Spark lists empty files but gives no rows for them. They must be quarantined, so they are added back."""
-    listed = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    with_rows = scan.select(F.col("_metadata.file_path").alias("read"))
-    empty = listed.join(with_rows, _path_names(F.col("uri")) == _path_names(F.col("read")), "anti")
-    return empty.withColumn("content", F.lit(b""))
-
-
-def _path_names(uri: Column) -> Column:
-    """The names in the path of a URI, from the file's own upwards."""
-    path = F.regexp_replace(uri, "^[^:]+:(//[^/]*)?", "")
-    return F.reverse(F.array_remove(F.split(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "/"), ""))
-
-
-def _decoded(content: Column, encoding: str) -> Column:
-    if codecs.lookup(encoding).name.startswith("utf-8"):
-        return F.ltrim(F.try_validate_utf8(content.cast("string")), F.lit("\ufeff"))
-
-    # Spark itself decodes only a few encodings, and none of the Windows ones.
-    def decode(saved: bytes) -> str | None:
-        try:
-            return saved.decode(encoding)
-        except UnicodeError:
-            return None
-
-    @F.arrow_udf("string")
-    def decode_all(contents: pa.Array) -> pa.Array:
-        return pa.array(map(decode, contents.to_pylist()), pa.string())
-
-    return decode_all(content)
+    root, encoding = locate(spark, folder), codecs.lookup(encoding).name
+    if school_number is None:
+        listed, school = list_files(root, depth=2, enter="^[0-9]+$"), F.substring_index("path", "/", 1)
+    else:
+        root = root / school_number if (root / school_number).exists() else root
+        listed, school = list_files(root, depth=1), F.lit(school_number)
+    named = {"school_number": school.try_cast("bigint"), "file_name": F.substring_index("path", "/", -1)}
+    timetables = listed.withColumns(named).where(F.isnotnull("school_number") & F.lower("file_name").contains(".tfx"))
+    source = root.for_tasks()
+
+    def read_texts(files: Iterator[dict]) -> Iterator[dict]:
+        for file in files:
+            try:
+                text = (source / file["path"]).read().decode(encoding)
+            except UnicodeError:
+                text = None
+            yield {**file, "saved_at": file["modified_at"], "received_at": file["modified_at"], "json_text": text}
+
+    saves = map_rows(share_out_files(timetables), read_texts, _SAVES)
+    return saves.select(F.xxhash64("school_number", "file_name", "json_text").alias("file_id"), "*")

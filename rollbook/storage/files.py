@@ -1,6 +1,7 @@
 """Files and folders as the application sees them: through Hadoop, on any file system that Spark can use."""
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, replace
@@ -8,10 +9,13 @@ from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook.storage.task_files import TaskLocation, unique_name
 
+_SCHEME_AND_HOST = "^[^:]+:(?://[^/]*)?+"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -30,6 +34,11 @@ class Location:
     def make_folder(self) -> None:
         self.filesystem.mkdirs(self._path)
 
+    def path_within(self, uri: Column) -> Column:
+        """The part of a file's URI that lies below this folder. Names are counted, since a URI may escape them."""
+        depth = len(re.findall("[^/]+", re.sub(_SCHEME_AND_HOST, "", self.uri)))
+        return F.regexp_replace(uri, f"{_SCHEME_AND_HOST}(?:/+[^/]+){{{depth}}}/+", "")
+
     def read_json(self) -> dict:
         with closing(self.filesystem.open(self._path)) as source:
             return json.loads(source.readAllBytes())

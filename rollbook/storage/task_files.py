@@ -4,6 +4,7 @@ Python workers cannot call Hadoop, so they reach the shared file system through
 """
 
 import json
+import math
 import sys
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -14,13 +15,17 @@ import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 # Tasks carry this module with them, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A result can hold a whole section of a file, so results go back a few at a time.
+# A result can hold a whole file, so results go back a few at a time.
 _RESULTS_PER_BATCH = 64
+BYTES_PER_TASK = 128 << 20
+# Opening a file takes about as long as working through this much of it.
+_OPENING_BYTES = 64 << 10
 
 RowTask = Callable[[Iterator[dict]], Iterator[dict]]
 
@@ -49,10 +54,9 @@ class TaskLocation:
     def make_folder(self) -> None:
         self.filesystem.create_dir(self.path)
 
-    def read(self, offset: int = 0, length: int | None = None) -> bytes:
+    def read(self) -> bytes:
         with self.filesystem.open_input_file(self.path) as source:
-            source.seek(offset)
-            return source.read(length)
+            return source.read()
 
     def create(self) -> pa.NativeFile:
         return self.filesystem.open_output_stream(self.path, compression=None)
@@ -78,7 +82,15 @@ def unique_name() -> str:
 
 def share_out(work: DataFrame, by: Sequence[str]) -> DataFrame:
     """Spread rows over all cores. They are small but slow to work off, so their tasks must not be merged."""
-    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, *by)
+    # Spark would drop a shuffle by the very columns that the rows were last grouped by, and then merge the tasks.
+    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*by))
+
+
+def share_out_files(files: DataFrame) -> DataFrame:
+    """Spread stored rows of ``path`` and ``size`` over all cores, or over more tasks if their bytes call for it."""
+    work = files.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, math.ceil(work / BYTES_PER_TASK)), "path")
 
 
 def map_rows(work: DataFrame, task: RowTask, schema: pa.Schema) -> DataFrame:

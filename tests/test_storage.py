@@ -13,7 +13,9 @@ from rollbook.storage import keyed_table, scratch, upload_folder
 from rollbook.storage.files import Location, locate
 from rollbook.storage.keyed_table import KeyedTable
 from rollbook.storage.scratch import materialize, scratch_scope
+from rollbook.storage.task_files import share_out
 from rollbook.storage.upload_folder import CsvFiles, UploadFolder
+from rollbook.storage.upload_tasks import Publication
 from tests.support import assert_matches_sql, assert_rows, scanned_rows, snapshot
 
 SCHEMA = "school_number bigint, school_year int, value string"
@@ -35,6 +37,11 @@ def test_jobs_work_on_a_file_system_that_only_hadoop_knows(spark, odd_dir, tmp_p
     assert list(tmp_path.glob("scratch/*/output-*/uploads/1/2025/classes/Stage2_CLASSIMP.csv"))
 
 
+def test_work_that_is_shared_out_is_not_merged_into_one_task(spark):
+    work = share_out(spark.range(100).groupBy("id").count(), ["id"])
+    assert work.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 1
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -130,19 +137,30 @@ class TestUploadFolder:
             }
         )
         lines = [f'{number},"é𠮷 ""x""\r\ny"' if number % 7 else f"{number}," for number in range(1000)]
-        sections = uploads.publish(years, [file("big.csv", lines)])
+        draft = Publication._draft
+
+        def in_short_stretches(publication, stretches):
+            def checked(stretch):
+                if len(stretch["text"]) > 2000:
+                    raise MemoryError("A task holds too much of a file.")
+                return stretch
+
+            return draft(publication, map(checked, stretches))
+
+        monkeypatch.setattr(Publication, "_draft", in_short_stretches)
+        receipts = uploads.publish(years, [file("big.csv", lines)])
 
         whole = "".join(f"{line}\r\n" for line in ["H1,H2", *lines])
         assert contents() == {"1/2025/kind/big.csv": whole, "2/2025/kind/big.csv": "H1,H2\r\n"}
-        assert sections.agg(F.max("length")).first()[0] < len(whole) / 6
         records = [(1, 2025, "big.csv", number, line) for number, line in enumerate(["H1,H2", *lines])]
-        assert_rows(uploads.read_records(sections), [*records, (2, 2025, "big.csv", 0, "H1,H2")])
+        assert_rows(uploads.read_records(receipts), [*records, (2, 2025, "big.csv", 0, "H1,H2")])
 
     def test_a_rerun_replaces_files_and_empties_a_report_that_no_longer_applies(self, uploads, years, file, contents):
         uploads.publish(years, [file("a.csv", ["old"], optional=True), file("report.csv", ["a,b"], optional=True)])
         uploads.publish(years, [file("a.csv", ["new"], optional=True), file("report.csv", [], optional=True)])
         assert contents() == {"1/2025/kind/a.csv": "H1,H2\r\nnew\r\n", "1/2025/kind/report.csv": "H1,H2\r\n"}
         assert uploads.current(years).select("school_number", "row_counts").collect() == [(1, {"a.csv": 1})]
+        assert_rows(uploads.read_records(uploads.current(years)).select("line"), [("H1,H2",), ("new",)])
 
     def test_files_do_not_count_while_only_some_are_replaced(self, uploads, years, file, tmp_path):
         uploads.publish(years.limit(1), [file("a.csv", ["old"])])
@@ -163,7 +181,7 @@ class TestUploadFolder:
             return map_in_arrow(rows, attempt, schema)
 
         monkeypatch.setattr(type(years), "mapInArrow", losing_first_attempts)
-        sections = uploads.publish(years.limit(1), [file("a.csv", ["a,b", "c,d"])])
-        lines = uploads.read_records(sections).select("line_no", "line")
+        receipts = uploads.publish(years.limit(1), [file("a.csv", ["a,b", "c,d"])])
+        lines = uploads.read_records(receipts).select("line_no", "line")
         assert_rows(lines, [(0, "H1,H2"), (1, "a,b"), (2, "c,d")])
         assert contents() == {"1/2025/kind/a.csv": "H1,H2\r\na,b\r\nc,d\r\n"}

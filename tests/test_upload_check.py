@@ -3,17 +3,20 @@
 import csv
 import io
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.cli import main
 from rollbook.exports.tables import export_table
 from rollbook.functions.csv_text import csv_fields
 from rollbook.quality.upload_check import UPLOAD_ORDER, check_upload_folder
-from rollbook.sources.csv_records import LINE_SEPARATOR, numbered_records
-from rollbook.sources.uploads import read_upload_files
+from rollbook.sources import csv_records
+from rollbook.sources.uploads import UploadFiles
+from rollbook.storage.files import locate
 from tests.sample_school import MAINSTREAM_FILES
-from tests.support import assert_rows, snapshot
+from tests.support import assert_rows, physical_plan, snapshot
 
 TEACHERS, CLASSES, LATER_CLASSES, STAGE_2_CLASSES, ENROLMENTS, LATER_ENROLMENTS, STAGE_2_ENROLMENTS = UPLOAD_ORDER
 
@@ -42,7 +45,59 @@ def write_files(folder, records, line_ending="\r\n"):
 SOUND = {TEACHERS: [teacher("AdaW")], CLASSES: [taught("A")], ENROLMENTS: [enrolled("A")]}
 
 
-def test_records_and_fields_are_exact_wherever_a_file_is_split(spark, settings, tmp_path):
+@pytest.fixture(params=["whole", "split"])
+def either_way(request, settings, monkeypatch):
+    """Runs a test on files that are read whole, and again as if they were large."""
+    if request.param == "split":
+        monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(csv_records, "LINES_PER_STRETCH", 3)
+        settings({"spark.sql.files.maxPartitionBytes": "200"})
+
+
+def all_records(spark, folder):
+    return csv_records.read_csv_records(locate(spark, folder), "*.csv", lambda path: {"path": path}, F.isnotnull)
+
+
+def plain_records(text):
+    """Character by character. A record that turns out to be wrongly quoted ends with its first line."""
+    after_quote = {"start": "quoted", "quoted": "closed", "closed": "quoted"}
+
+    def end_of_record(start):
+        state = "start"
+        for at in range(start, len(text)):
+            if state != "quoted" and text.startswith(("\n", "\r\n"), at):
+                return text.index("\n", at)
+            if text[at] == '"':
+                state = after_quote.get(state)
+            elif state != "quoted":
+                state = "start" if text[at] == "," else None if state == "closed" or text[at] == "\r" else "bare"
+            if state is None:
+                break
+        return text.index("\n", start)
+
+    start = 0
+    while start < len(text):
+        end = end_of_record(start)
+        yield text[start:end].removesuffix("\r")
+        start = end + 1
+
+
+def test_damaged_quoting_is_cut_as_by_a_plain_parser(spark, either_way, tmp_path):
+    draw = random.Random(11)
+    texts = {f"{n}.csv": "".join(draw.choices(['"', ",", "a", "\n", "\r\n", "\r"][:n], k=1500)) + "\n" for n in (4, 6)}
+    texts["plain.csv"] = "a,b\r\n\r\nc\rd\r\r\ne\n\r\n"
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    wanted = [(name, *record) for name, text in texts.items() for record in enumerate(plain_records(text))]
+    assert sum("\n" in line for *_, line in wanted) > 20
+    assert_rows(all_records(spark, tmp_path), wanted)
+
+
+def test_ordinary_files_are_read_without_python_or_a_shuffle(spark, tmp_path):
+    assert not re.search("Python|Arrow|Exchange", physical_plan(all_records(spark, write_files(tmp_path, SOUND))))
+
+
+def test_records_and_fields_are_exact_wherever_a_file_is_split(spark, either_way, tmp_path):
     draw, wanted = random.Random(3), []
     for line_no in range(400):
         fields = tuple("".join(draw.choices('ab é😀\\,""\r\n\n', k=draw.randrange(5))) for _ in range(3))
@@ -50,10 +105,7 @@ def test_records_and_fields_are_exact_wherever_a_file_is_split(spark, settings,
         wanted.append((line_no, text.getvalue().removesuffix("\r\n"), fields))
     (tmp_path / "odd.csv").write_bytes("".join(line + "\r\n" for _, line, _ in wanted).encode())
 
-    settings({"spark.sql.files.maxPartitionBytes": "200"})
-    scan = spark.read.text(str(tmp_path), lineSep=LINE_SEPARATOR)
-    assert scan.rdd.getNumPartitions() > 20
-    records = numbered_records(scan)
+    records = all_records(spark, tmp_path)
     assert_rows(records.select("line_no", "line", csv_fields(records["line"])), wanted)
 
 
@@ -109,7 +161,16 @@ def test_faults_are_followed_from_teachers_to_classes_to_enrolments(spark, tmp_p
     assert snapshot(tmp_path / "in") == before
 
 
-def test_damaged_files_are_reported_without_stopping_other_schools(spark, tmp_path):
+def test_two_unclosed_quotes_are_two_faults_and_spare_the_lines_between(spark, either_way, tmp_path):
+    lines = [teacher("AnaL", '"Lee'), teacher("AdaW"), teacher("Zoë"), teacher("AnaK", '"Kim'), teacher("AdaW")]
+    write_files(tmp_path / "in/41/2025", SOUND | {TEACHERS: lines})
+    found = check_upload_folder(spark, tmp_path / "in", tmp_path / "out")
+    problems = {1: "unreadable", 3: "bad_teacher_code", 4: "unreadable", 5: "repeated"}
+    assert_rows(found.faults, [(41, 2025, TEACHERS, at, problem, lines[at - 1]) for at, problem in problems.items()])
+    assert_rows(found.verdicts, [(41, 2025, 7, 4, 0, 0, False)])
+
+
+def test_damaged_files_are_reported_without_stopping_other_schools(spark, either_way, tmp_path):
     uploads = tmp_path / "edited files"
     lines = [teacher("AnaO", 'O"Brien'), "", "41,AnaK", teacher("AnaL", '"Lee'), teacher("AdaW")]
     damaged = write_files(uploads / "1/2025", SOUND | {TEACHERS: lines, LATER_CLASSES: None})
@@ -118,6 +179,7 @@ def test_damaged_files_are_reported_without_stopping_other_schools(spark, tmp_pa
     resaved = write_files(uploads / "2/2025", SOUND, line_ending="\n") / TEACHERS
     resaved.write_text(resaved.read_text().rstrip(), encoding="utf-8-sig")
     (write_files(uploads / "3/2025", dict.fromkeys(UPLOAD_ORDER)) / "receipt.json").write_text("{}")
+    (write_files(uploads / "4/2025/mainstream", dict.fromkeys(UPLOAD_ORDER)) / TEACHERS).write_bytes(b"")
 
     found = check_upload_folder(spark, uploads, tmp_path / "out")
     assert_rows(
@@ -130,9 +192,8 @@ def test_damaged_files_are_reported_without_stopping_other_schools(spark, tmp_pa
             (LATER_ENROLMENTS, 1, "unreadable", enrolled("A", "Zo�")),
         ],
     )
-    assert_rows(
-        found.verdicts, [(1, 2025, 8, 5, 2, 1, False), (2, 2025, 3, 0, 0, 0, True), (3, 2025, 0, 0, 7, 0, False)]
-    )
+    without_files = [(school, 2025, 0, 0, 7, 0, False) for school in (3, 4)]
+    assert_rows(found.verdicts, [(1, 2025, 8, 5, 2, 1, False), (2, 2025, 3, 0, 0, 0, True), *without_files])
 
 
 def test_only_the_wanted_sets_are_read(spark, tmp_path):
@@ -140,7 +201,7 @@ def test_only_the_wanted_sets_are_read(spark, tmp_path):
         write_files(tmp_path / "uploads" / name, {TEACHERS: [name]})
 
     def read(folder, *scope):
-        records = read_upload_files(spark, tmp_path / folder, [TEACHERS], "mainstream", *scope)
+        records = UploadFiles(spark, tmp_path / folder, [TEACHERS], "mainstream", *scope).records()
         return records.where("line_no = 1").select("school_number", "school_year", "line")
 
     assert_rows(read("", None, 2025), [(1, 2025, "1/2025/mainstream"), (2, 2025, "2/2025")])
