@@ -22,6 +22,12 @@ def text_size(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 0
 
 
+def has_repeated_ids(rows: DataFrame, id_column: str) -> bool:
+    """Ids are nearly always unique, and checking that on them alone saves shuffling whole rows."""
+    ids = rows.select(F.col(id_column).cast("long").alias("id")).dropna()
+    return not ids.groupBy("id").count().where("count > 1").isEmpty()
+
+
 def other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """The columns of ``rows`` that have none of the ``names``, in any letter case."""
     taken = {name.lower() for name in names}

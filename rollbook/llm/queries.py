@@ -6,25 +6,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.byte_bpe import TokenEncoder
-from rollbook.llm.columns import in_fold
+from rollbook.llm.columns import in_fold, whole_text
 from rollbook.llm.jaccard import similarity_classes
 from rollbook.llm.kneser_ney import score_texts, train_language_model
 from rollbook.llm.mixing import mix_sources
+from rollbook.llm.negatives import mine_negatives
 from rollbook.llm.neighbours import build_index, nearest_neighbours
 from rollbook.llm.piece_coding import encode_pieces
 from rollbook.llm.pieces import PieceVocabulary
 from rollbook.llm.quality import judge_quality
+from rollbook.llm.repeats import find_repeats, unrepeated_bytes
 from rollbook.llm.secrets import PATTERNS, RANDOM, find_secrets, label_samples, train_randomness_model
 from rollbook.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, read_corpus_table, tokenizer_file
 from rollbook.llm.token_counts import count_tokens
 from rollbook.llm.token_files import read_token_files, write_token_files
 from rollbook.llm.toxicity import score_toxicity, train_toxicity_model
+from rollbook.llm.whitening import fit_whitening, whiten
 from rollbook.storage.scratch import output_folder
 
 END_OF_DOCUMENT_ID = 2
 TOXIC_FROM_SCORE = 0.3
 
 NEAR_DUPLICATE_CLASSES_SQL = (files(__package__) / "sql" / "near_duplicate_classes.sql").read_text(encoding="utf-8")
+HARD_NEGATIVES_SQL = (files(__package__) / "sql" / "hard_negatives.sql").read_text(encoding="utf-8")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +114,29 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "source", "n_tokens", "epoch", "block", "position", "source_weight", "exponent")
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine training triples from all labelled embeddings, for each one whose id is a multiple of 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return mine_negatives(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce every embedding to the eight leading principal components of all, each scaled to a variance of 1."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return whiten(embeddings, fit_whitening(embeddings, components=8)).select("vec_id", "whitened")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 100 bytes that has occurred before, and report what each document loses and keeps."""
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return find_repeats(_texts(spark, data_dir), min_length=100).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(unrepeated_bytes(), 256).alias("kept_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

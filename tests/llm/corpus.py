@@ -5,6 +5,7 @@ import re
 import string
 
 import pyarrow as pa
+import xxhash
 
 ODD_TEXTS = [
     None,
@@ -28,6 +29,15 @@ def lower_words(text):
     return words_of((text or "").translate(_LOWER_CASE))
 
 
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of strings and 64-bit integers."""
+    state = 42
+    for value in (value for value in values if value is not None):
+        content = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+        state = xxhash.xxh64_intdigest(content, state)
+    return state - (state >> 63 << 64)
+
+
 def prose(length, seed):
     """Words of a few syllables, some much commoner than others."""
     draw = random.Random(seed)
