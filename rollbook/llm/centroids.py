@@ -34,13 +34,17 @@ def balanced_centroids(vectors: np.ndarray, count: int) -> np.ndarray:
 
     centroids = unit_vectors(np.array(split(vectors, min(count, len(vectors)))))
     for _ in range(2):
-        nearest = np.concatenate([(block @ centroids.T).argmax(axis=1) for block in row_blocks(vectors)])
+        nearest = nearest_centroids(vectors, centroids)
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, vectors)
         centroids = unit_vectors(sums[np.unique(nearest)])
     return centroids
 
 
+def nearest_centroids(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return np.concatenate([(block @ centroids.T).argmax(axis=1) for block in row_blocks(vectors)])
+
+
 def row_blocks(rows: np.ndarray) -> list[np.ndarray]:
     """Few enough rows at a time for a matrix of their distances to be small."""
     return np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE))
@@ -60,10 +64,15 @@ class CentroidGraph:
         far = (np.arange(count)[:, None] + 2 ** np.arange(count.bit_length())) % count
         return cls(centroids, np.hstack([np.vstack(near), far]).astype(np.int32))
 
-    def search(self, vectors: np.ndarray, ratio: float) -> np.ndarray:
-        """Each vector's distance to each centroid over that to its nearest; infinite where the search never came.
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's distance to every centroid, for building and tuning an index."""
+        return np.maximum(1 - vectors @ self.centroids.T, _LEAST_DISTANCE)
+
+    def search(self, vectors: np.ndarray, ratio: float = 1.0, radius: np.ndarray | float = 0.0) -> np.ndarray:
+        """The ``distances`` as far as a search of the graph finds them; infinite where it never came.
 
-        The searches run in lockstep. Each goes on from its best few centroids, and from all within ``ratio``.
+        The searches run in lockstep. Each goes on from its best few centroids, from all within its ``radius``, and
+        from all within ``ratio`` times the distance to its nearest.
         """
         count = len(self.centroids)
         distances = np.full((len(vectors), count), np.inf, np.float32)
@@ -75,10 +84,10 @@ class CentroidGraph:
                 cosines = np.einsum("ij,ij->i", vectors.take(rows, axis=0), self.centroids.take(nodes, axis=0))
                 distances[rows, nodes] = np.maximum(1 - cosines, _LEAST_DISTANCE)
             best = np.partition(distances, min(_BEAM, count) - 1)[:, :_BEAM]
-            horizon = np.maximum(best.max(axis=1), ratio * best.min(axis=1))
+            horizon = np.maximum(np.maximum(best.max(axis=1), ratio * best.min(axis=1)), radius)
             rows, nodes = np.nonzero(reached & ~expanded & (distances <= horizon[:, None]))
             expanded[rows, nodes] = reached[rows[:, None], self.links[nodes]] = True
-        return distances / distances.min(axis=1, keepdims=True)
+        return distances
 
     def assign(self, vectors: np.ndarray, ratio: float, replicas: int) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's nearest ``replicas`` centroids in order, and a mask of those whose lists it joins.
@@ -86,9 +95,12 @@ class CentroidGraph:
         It joins the nearest, and any within ``ratio`` unless a list that it has joined is nearer to that centroid
         than it is itself. Queries would mostly read two such lists together.
         """
-        ratios = self.search(vectors, 1.0)
-        nearest = np.argsort(ratios)[:, :replicas]
-        joins = np.take_along_axis(ratios, nearest, axis=1) <= ratio
+        if len(vectors) > _ROWS_AT_ONCE:
+            nearest, joins = zip(*(self.assign(block, ratio, replicas) for block in row_blocks(vectors)), strict=True)
+            return np.vstack(nearest), np.vstack(joins)
+        distances = self.distances(vectors)
+        nearest = np.argsort(distances)[:, :replicas]
+        joins = np.take_along_axis(distances, nearest, axis=1) <= ratio * distances.min(axis=1, keepdims=True)
         centroids = self.centroids[nearest]
         to_vector, to_each_other = np.einsum("id,ijd->ij", vectors, centroids), centroids @ centroids.swapaxes(1, 2)
         for rank in range(1, nearest.shape[1]):

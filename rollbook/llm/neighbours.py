@@ -1,48 +1,62 @@
 """Approximate nearest neighbours by cosine, over balanced posting lists (after Chen et al., "SPANN", 2021).
 
-Every vector is posted to the list of its nearest centroid, and a vector near a boundary to several. A query finds
-its centroids in a graph, and reads the lists of those that are within some ratio of the distance to the nearest.
-That ratio is tuned against brute force. The lists lie end to end and are cut into shards of equal size, so even a
-list of countless copies of one vector is spread over many tasks.
-
-Rows have a ``vec_id`` and an ``embedding``. A row takes no part if its id is null, or if its vector is null, zero,
-holds a null or non-finite number, or is not of the commonest length. Where rows share an id, the best score of any
-of them counts. Other columns are ignored, and no rows give no rows.
+There are two levels of centroids, each searched by a graph. The first is fitted on a sample, and cuts the space into
+*regions*. A region is stored as one or more *shards* of bounded size, so even countless copies of one vector are spread
+over many tasks. The task that builds a shard fits the second level to all its vectors, which keeps lists near their
+size however large the table is. It posts each vector to the list of its nearest centroid, and one near a boundary to
+several; see ``posting_lists``.
+
+A query learns the distance to its nearest centroid in its own region. It then visits the regions within one ratio of
+the nearest region, and there reads the lists within another ratio of that distance. Both ratios are tuned against
+brute force over all rows. A vector lies in one shard only, so no query scores it twice.
+
+Rows have a ``vec_id`` and an ``embedding``. A row takes no part if its id is null, or if its vector is null, zero or
+holds a null or non-finite number. Vectors of each length have regions of their own, and a query finds those of its
+length. Where rows share an id, the best score of any of them counts. Other columns are ignored, and no rows give no
+rows.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from rollbook.llm.arrays import from_lists, offsets_of, owners, ranges, runs, to_lists
-from rollbook.llm.centroids import CentroidGraph, balanced_centroids, row_blocks, unit_vectors
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from rollbook.llm.arrays import offsets_of, ranges, to_lists
+from rollbook.llm.centroids import CentroidGraph, balanced_centroids, nearest_centroids, row_blocks
+from rollbook.llm.posting_lists import (
+    FOUND,
+    GRAPH_COLUMNS,
+    POSTED_COLUMNS,
+    TRIAL_NEIGHBOURS,
+    directions,
+    measure_distances,
+    post_vectors,
+    scan_lists,
+)
+from rollbook.llm.vectors import is_finite, real_vector
 from rollbook.operators.joins import splittable_join
 from rollbook.storage.files import locate
 from rollbook.storage.scratch import materialize
 
-_POSTINGS = "vec_id long, vector array<double>, lists array<int>"
-_FOUND = "query_id long, vec_id long, score double"
-
-_MIN_LISTS_READ = 4
-_TUNING_QUERIES, _TUNING_NEIGHBOURS = 400, 10
-_QUERIES_PER_TASK = 1 << 12
-# A matrix product rounds equal rows differently, so anything this close to the last place is scored again.
-_ROUNDING = 1e-12
+# Vectors of a length that the sample has too few of to tune on are searched in full.
+_MOST_TRIALS, _LEAST_TRIALS = 400, 32
+# This share of the neighbours that may be missed may be lost with their regions, and the rest with their lists.
+_LOST_WITH_REGIONS = 1 / 4
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """Centroids and the ratio are fitted on at most ``sample_size`` rows, of which a centroid needs eight.
+    """Regions are fitted on at most ``sample_size`` rows, of which each needs eight. Every row is indexed.
 
-    So the sample bounds what the application holds and what tasks are sent, and lists grow beyond ``list_size``
-    when the table outgrows it. Every row is indexed.
+    So the sample bounds what the application holds and what tasks are sent. A region gets another shard for every
+    ``shard_size`` rows, and a task takes about as many queries.
     """
 
     list_size: int = 64
@@ -50,71 +64,71 @@ class IndexSettings:
     max_replicas: int = 8
     replica_ratio: float = 1.25
     target_recall: float = 0.97
-    shard_postings: int = 1 << 15
+    shard_size: int = 1 << 14
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """``list_offsets`` counts all postings; ``own_members`` only those for which a list is the nearest."""
+class Regions:
+    """The first level, for vectors of one length. Region ``r`` has the shards from ``shards[r]`` to the next's."""
 
     graph: CentroidGraph
-    postings: DataFrame
-    list_offsets: np.ndarray
-    own_members: np.ndarray
-    ratio: float
+    shards: np.ndarray
+    region_ratio: float = math.inf
+    list_ratio: float = math.inf
+
+    @property
+    def length(self) -> int:
+        return self.graph.centroids.shape[1]
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """``parts`` has the regions of each length, and again for each time that the index was extended."""
+
+    parts: tuple[Regions, ...]
+    shards: DataFrame
     settings: IndexSettings
 
 
 def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
-    """Fit the centroids, and store the postings of all rows in scratch space."""
-    dimensions = _usable(embeddings).agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
-    rows = _usable(embeddings).where(F.size("vector") == dimensions)
-    count = rows.count()
-    draw = F.xxhash64("vec_id")
-    sample = rows.where(draw % max(1, count // settings.sample_size) == 0).orderBy(draw).limit(settings.sample_size)
-    sample = _matrix(sample.toArrow(), dimensions)
-    sample = unit_vectors(sample if len(sample) else np.ones((1, dimensions)))
-    graph = CentroidGraph.of(balanced_centroids(sample, max(1, min(count // settings.list_size, len(sample) // 8))))
-    return _index_rows(rows, graph, _tune_ratio(graph, sample, settings), settings)
+    """Fit the centroids and ratios, and store all rows in scratch space. They are shuffled once."""
+    return _build(_usable(embeddings), settings, first_shard=0)
 
 
 def extend_index(index: VectorIndex, embeddings: DataFrame) -> VectorIndex:
-    """An index that also has these rows. The postings so far are not read, and the centroids and the ratio stay.
+    """An index that also has these rows, under centroids and ratios of their own. The rows so far are not read.
 
-    Vectors of another length than the index's take no part. Use ``measure_recall`` to learn when the vectors have
-    drifted so far that the index should be built anew.
+    A query searches every extension, so build the index anew once it has many small ones.
     """
-    rows = _usable(embeddings).where(F.size("vector") == index.graph.centroids.shape[1])
-    added = _index_rows(rows, index.graph, index.ratio, index.settings)
-    return replace(
-        index,
-        postings=index.postings.union(added.postings),
-        list_offsets=index.list_offsets + added.list_offsets,
-        own_members=index.own_members + added.own_members,
-    )
+    first_shard = max((int(part.shards[-1]) for part in index.parts), default=0)
+    added = _build(_usable(embeddings), index.settings, first_shard)
+    return replace(index, parts=index.parts + added.parts, shards=index.shards.union(added.shards))
 
 
 def save_index(index: VectorIndex, path: str) -> None:
     """Copy an index to a new folder. Its ``index.json`` comes last, so a half-written folder cannot be loaded."""
-    folder = locate(index.postings.sparkSession, path)
-    index.postings.write.parquet((folder / "postings").uri)
-    arrays = {"centroids": index.graph.centroids, "list_offsets": index.list_offsets, "own_members": index.own_members}
-    # The ratio may be infinite, for which JSON has no number.
-    described = {"settings": vars(index.settings), "ratio": str(index.ratio)}
-    (folder / "index.json").write_json(described | {name: values.tolist() for name, values in arrays.items()})
+    folder = locate(index.shards.sparkSession, path)
+    index.shards.write.parquet((folder / "shards").uri)
+    # A ratio may be infinite, for which JSON has no number.
+    parts = [
+        {
+            "centroids": part.graph.centroids.tolist(),
+            "shards": part.shards.tolist(),
+            "ratios": [str(part.region_ratio), str(part.list_ratio)],
+        }
+        for part in index.parts
+    ]
+    (folder / "index.json").write_json({"settings": vars(index.settings), "parts": parts})
 
 
 def load_index(spark: SparkSession, path: str) -> VectorIndex:
+    def regions(centroids: list, shards: list, ratios: list) -> Regions:
+        return Regions(CentroidGraph.of(np.array(centroids, np.float32)), np.array(shards), *map(float, ratios))
+
     folder = locate(spark, path)
     saved = (folder / "index.json").read_json()
-    return VectorIndex(
-        CentroidGraph.of(np.array(saved["centroids"], np.float32)),
-        spark.read.schema(_POSTINGS).parquet((folder / "postings").uri),
-        np.array(saved["list_offsets"]),
-        np.array(saved["own_members"]),
-        float(saved["ratio"]),
-        IndexSettings(**saved["settings"]),
-    )
+    parts = tuple(regions(**part) for part in saved["parts"])
+    return VectorIndex(parts, spark.read.parquet((folder / "shards").uri), IndexSettings(**saved["settings"]))
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -123,147 +137,184 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int) -> DataFr
     The score is the cosine of the original vectors in double precision, and ties go to the smaller id. A query
     gets fewer than ``k`` only if the index has no more.
     """
-    spark = queries.sparkSession
-    queries = _usable(queries).where(F.size("vector") == index.graph.centroids.shape[1])
-    route = partial(_route, replace(index, postings=None), k)
-    probes = queries.mapInArrow(route, "vec_id long, vector array<double>, shard long, lists array<int>")
-    probes = materialize(probes, "probes")
-    # A shard that many queries read is scanned by several tasks, each for one block of them.
-    demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("blocks"))
-    probes = splittable_join(probes, demand, ["shard"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
-
-    offsets = index.list_offsets
-    extents = pa.table({"list": np.arange(len(offsets) - 1), "first": offsets[:-1], "size": np.diff(offsets)})
-    postings = (
-        index.postings.select("vec_id", "vector", F.explode("lists").alias("list"))
-        .join(F.broadcast(spark.createDataFrame(extents)), "list")
-        .withColumn("shard", F.expr(f"(first + pmod(xxhash64(vec_id), size)) div {index.settings.shard_postings}"))
-        .join(demand, "shard")
-        .selectExpr("vec_id", "vector", "list", "shard", "explode(sequence(0L, blocks - 1)) AS block")
-    )
-    tasks = probes.groupBy("shard", "block").cogroup(postings.groupBy("shard", "block"))
-    found = tasks.applyInArrow(lambda left, right: _scan_lists(left, right, k), _FOUND)
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best = _search(index, queries, k).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def search_effort(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
+    """How many vectors the search for each ``query_id`` scores: ``n_scored``."""
+    return _search(index, queries, k).groupBy("query_id").agg(F.sum("n_scored").alias("n_scored"))
+
+
 def measure_recall(index: VectorIndex, queries: DataFrame, k: int) -> float:
     """The fraction of the true neighbours that a search finds. The truth comes from reading every list."""
     pair = ["query_id", "vec_id"]
     found = nearest_neighbours(index, queries, k).select(*pair, F.lit(1).alias("found"))
-    truth = nearest_neighbours(replace(index, ratio=math.inf), queries, k)
+    unpruned = replace(index, parts=tuple(Regions(part.graph, part.shards) for part in index.parts))
+    truth = nearest_neighbours(unpruned, queries, k)
     return truth.join(found, pair, "left").agg(F.coalesce(F.avg(F.zeroifnull("found")), F.lit(1.0))).first()[0]
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    finite = F.forall("vector", lambda number: F.abs(number) < math.inf)
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda number: number != 0))
+    rows = embeddings.select(F.col("vec_id").cast("long"), real_vector(embeddings).alias("vector"))
+    return rows.where(F.isnotnull("vec_id") & is_finite(F.col("vector")) & F.exists("vector", lambda it: it != 0))
+
+
+def _of_length(rows: pa.Table | pa.RecordBatch, length: int) -> pa.Table | pa.RecordBatch:
+    return rows.filter(pc.equal(pc.list_value_length(rows["vector"]), length))
+
+
+def _build(rows: DataFrame, settings: IndexSettings, first_shard: int) -> VectorIndex:
+    """What is collected besides the sample is a count for each length and for each region."""
+    counts = dict(sorted(rows.groupBy(F.size("vector")).count().collect()))
+    sample = _sample(rows, sum(counts.values()), settings)
+    samples = {length: _of_length(sample, length) for length in counts}
+    centroids = {length: _region_centroids(samples[length], length, counts[length], settings) for length in counts}
+    placed = rows.mapInArrow(partial(_place, centroids), f"{rows.schema.toDDL()}, region long")
 
+    firsts = offsets_of([len(each) for each in centroids.values()])
+    shards = np.zeros(firsts[-1], np.int64)
+    for region, size in placed.groupBy("region").count().collect():
+        shards[region] = math.ceil(size / settings.shard_size)
+    offsets, parts = first_shard + offsets_of(shards), []
+    for each, first, end in zip(centroids.values(), firsts[:-1], firsts[1:], strict=True):
+        parts.append(Regions(CentroidGraph.of(each[shards[first:end] > 0]), np.unique(offsets[first : end + 1])))
 
-def _index_rows(rows: DataFrame, graph: CentroidGraph, ratio: float, settings: IndexSettings) -> VectorIndex:
-    """Post usable rows to their lists. What is collected is two counts per centroid."""
-    postings = materialize(rows.mapInArrow(partial(_post, graph, settings), _POSTINGS), "postings")
-    sizes = postings.select(F.posexplode("lists")).groupBy("col").agg(F.count("*"), F.count_if(F.col("pos") == 0))
-    members = np.zeros((len(graph.centroids), 2), np.int64)
-    for number, *counts in sizes.collect():
-        members[number] = counts
-    return VectorIndex(graph, postings, offsets_of(members[:, 0]), members[:, 1], ratio, settings)
+    trials = {length: it.take(np.arange(min(len(it), _MOST_TRIALS))) for length, it in samples.items()}
 
+    def post(shard: pa.Table) -> pa.Table:
+        queries = trials[len(shard["vector"][0])]
+        return post_vectors(shard, settings.list_size, settings.replica_ratio, settings.max_replicas, queries)
 
-def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
-    """The vectors, each scaled by a power of two. That changes no cosine, and keeps squares within range."""
-    vectors = from_lists(rows["vector"])[0].reshape(len(rows), dimensions)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    extents = rows.sparkSession.createDataFrame(
+        pa.table({"region": np.arange(len(shards)), "first": offsets[:-1], "shards": shards})
+    )
+    sharded = placed.join(F.broadcast(extents), "region")
+    sharded = sharded.selectExpr("first + pmod(xxhash64(vec_id), shards) AS shard", "vec_id", "vector")
+    schema = f"{sharded.schema.toNullable().toDDL()}, {POSTED_COLUMNS}"
+    posted = materialize(sharded.groupBy("shard").applyInArrow(post, schema), "shards")
+    return _tuned(VectorIndex(tuple(parts), posted, settings), trials)
+
+
+def _sample(rows: DataFrame, count: int, settings: IndexSettings) -> pa.Table:
+    size, draw = min(settings.sample_size, 4 * _MOST_TRIALS + 256 * count // settings.shard_size), F.hash("vec_id")
+    return rows.where(F.xxhash64("vec_id") % max(1, count // size) == 0).orderBy(draw, "vec_id").limit(size).toArrow()
 
 
-def _in_blocks(graph: CentroidGraph, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _region_centroids(sample: pa.Table, length: int, count: int, settings: IndexSettings) -> np.ndarray:
+    """Regions are meant to fill half a shard, so that few need a second."""
+    vectors = directions(sample) if len(sample) else np.eye(1, length, dtype=np.float32)
+    return balanced_centroids(vectors, max(1, min(2 * count // settings.shard_size, len(vectors) // 8)))
+
+
+def _place(centroids: Mapping[int, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each row's region. Those of all lengths are numbered in one sequence."""
+    firsts = dict(zip(centroids, offsets_of([len(each) for each in centroids.values()]), strict=False))
     for batch in batches:
-        for places in row_blocks(np.arange(len(batch))):
-            rows = batch.take(places)
-            yield rows, unit_vectors(_matrix(rows, graph.centroids.shape[1]))
-
-
-def _post(graph: CentroidGraph, settings: IndexSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, vectors in _in_blocks(graph, batches):
-        lists, joins = graph.assign(vectors, settings.replica_ratio, settings.max_replicas)
-        yield rows.append_column("lists", to_lists(lists[joins].astype(np.int32), offsets_of(joins.sum(axis=1))))
-
-
-def _tune_ratio(graph: CentroidGraph, sample: np.ndarray, settings: IndexSettings) -> float:
-    """The least ratio at which queries from the sample reach the target share of their true neighbours in it."""
-    queries, k = sample[:_TUNING_QUERIES], min(_TUNING_NEIGHBOURS, len(sample) - 1)
-    if not k:
-        return math.inf
-    neighbours = [np.argpartition(np.delete(sample @ -query, own), k - 1)[:k] for own, query in enumerate(queries)]
-    neighbours = np.array(neighbours)
-    neighbours += neighbours >= np.arange(len(queries))[:, None]
-    ratios, needed = graph.search(queries, math.inf), []
-    for neighbour in neighbours.T:
-        lists, joins = graph.assign(sample[neighbour], settings.replica_ratio, settings.max_replicas)
-        needed.append(np.where(joins, np.take_along_axis(ratios, lists, axis=1), np.inf).min(axis=1))
-    return float(np.quantile(needed, settings.target_recall, method="higher"))
-
-
-def _route(index: VectorIndex, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each query once to every shard that holds a part of one of its lists."""
-    first_shard = index.list_offsets[:-1] // index.settings.shard_postings
-    shard_span = (index.list_offsets[1:] - 1) // index.settings.shard_postings - first_shard + 1
-    for rows, vectors in _in_blocks(index.graph, batches):
-        ratios = index.graph.search(vectors, index.ratio)
-        reads = ratios <= np.maximum(np.sort(ratios)[:, :_MIN_LISTS_READ][:, -1:], index.ratio)
-        reads[reads @ index.own_members <= k] = True
-        query, lists = np.nonzero(reads)
-        spans = shard_span[lists]
-        query, shard, lists = np.repeat(query, spans), ranges(first_shard[lists], spans), np.repeat(lists, spans)
-        offsets = runs(query << 32 | shard)
-        probes = rows.take(query[offsets[:-1]]).append_column("shard", pa.array(shard[offsets[:-1]]))
-        yield probes.append_column("lists", to_lists(lists.astype(np.int32), offsets))
-
-
-def _scan_lists(probes: pa.Table, postings: pa.Table, k: int) -> pa.Table:
-    """Each query's best ``k`` in one shard. A list is scored against all its queries in one matrix product."""
-    best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    if len(probes) and len(postings):
-        postings, dimensions = postings.sort_by("list"), len(probes["vector"][0])
-        queries, vectors = _matrix(probes, dimensions), _matrix(postings, dimensions)
-        query_norms, norms = (np.sqrt((it * it).sum(axis=1)) for it in (queries, vectors))
-        query_ids, vec_ids = probes["vec_id"].to_numpy(), postings["vec_id"].to_numpy()
-        to_beat, pending, waiting = np.full(len(probes), -2.0), [], 0
-        for asking, members in _list_readers(probes, postings["list"].to_numpy()):
-            cosines = queries[asking] @ vectors[members].T / np.outer(query_norms[asking], norms[members])
-            cosines[query_ids[asking, None] == vec_ids[members]] = -np.inf
-            row, column = np.nonzero(cosines >= to_beat[asking, None] - _ROUNDING)
-            query, posting = asking[row], members[column]
-            scores = (queries[query] * vectors[posting]).sum(axis=1) / (query_norms[query] * norms[posting])
-            pending.append((query, vec_ids[posting], scores))
-            waiting += len(query)
-            if waiting > k * len(probes):
-                best, pending, waiting = _keep_best([best, *pending], k, to_beat), [], 0
-        best = _keep_best([best, *pending], k, to_beat)
-    return pa.table({"query_id": probes["vec_id"].take(best[0]), "vec_id": best[1], "score": best[2]})
-
-
-def _list_readers(probes: pa.Table, posted_lists: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of some queries and of some postings that they read, in portions of bounded size."""
-    lists, offsets = from_lists(probes["lists"])
-    order = np.argsort(lists)
-    lists, readers = lists[order], owners(offsets)[order]
-    for first, end in pairwise(runs(lists)):
-        start, stop = np.searchsorted(posted_lists, [lists[first], lists[first] + 1])
-        for portion in range(start, stop, 128):
-            for asking in row_blocks(readers[first:end]):
-                yield asking, np.arange(portion, min(portion + 128, stop))
-
-
-def _keep_best(found: list[tuple[np.ndarray, ...]], k: int, to_beat: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The best ``k`` distinct ids of each query. Raises ``to_beat`` to the last score of those that have ``k``."""
-    query, vec_id, score = map(np.concatenate, zip(*found, strict=True))
-    order = np.lexsort((-score, vec_id, query))
-    order = order[np.union1d(runs(query[order]), runs(vec_id[order]))[:-1]]
-    order = order[np.lexsort((-score[order], query[order]))]
-    offsets = runs(query[order])
-    rank = np.arange(len(order)) - offsets[owners(offsets)]
-    to_beat[query[order[rank == k - 1]]] = score[order[rank == k - 1]]
-    return tuple(column[order[rank < k]] for column in (query, vec_id, score))
+        for length in pc.list_value_length(batch["vector"]).unique().to_pylist():
+            rows = _of_length(batch, length)
+            regions = firsts[length] + nearest_centroids(directions(rows), centroids[length])
+            yield rows.append_column("region", pa.array(regions))
+
+
+def _tuned(index: VectorIndex, trials: Mapping[int, pa.Table]) -> VectorIndex:
+    """Give each part the least ratios at which its trial queries reach the target share of their true neighbours."""
+    spark, parts, plain = index.shards.sparkSession, list(index.parts), index.shards.drop("trials")
+    trials = {length: queries for length, queries in trials.items() if len(queries) >= _LEAST_TRIALS}
+    if trials:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "shard", "distance"))
+        truth = index.shards.select("shard", F.inline("trials")).withColumn("rank", rank)
+        truth = truth.where(F.col("rank") <= TRIAL_NEIGHBOURS).withColumnRenamed("query_id", "vec_id")
+        measured = _measure(index, spark.createDataFrame(pa.concat_tables(trials.values())), TRIAL_NEIGHBOURS)
+        needed = F.when(F.col("distance") > F.col("radius"), F.col("distance") / F.col("nearest")).otherwise(1.0)
+        outcomes = truth.join(measured, "vec_id").select("part", "vec_id", "shard", needed.alias("ratio")).toArrow()
+        for number, part in enumerate(index.parts):
+            if part.length in trials:
+                own = outcomes.filter(pc.equal(outcomes["part"], number))
+                parts[number] = _with_ratios(part, trials[part.length], own, 1 - index.settings.target_recall)
+    return replace(index, parts=tuple(parts), shards=plain)
+
+
+def _with_ratios(part: Regions, queries: pa.Table, neighbours: pa.Table, missed: float) -> Regions:
+    query = pc.index_in(neighbours["vec_id"], queries["vec_id"].combine_chunks()).to_numpy()
+    region = np.searchsorted(part.shards[1:-1], neighbours["shard"].to_numpy(), "right")
+    distances = part.graph.distances(directions(queries))
+    region_ratios = distances[query, region] / distances.min(axis=1)[query]
+    region_ratio = np.quantile(region_ratios, 1 - missed * _LOST_WITH_REGIONS, method="higher")
+    list_ratios = np.where(region_ratios <= region_ratio, neighbours["ratio"].to_numpy(), np.inf)
+    list_ratio = np.quantile(list_ratios, 1 - missed, method="higher")
+    return replace(part, region_ratio=float(region_ratio), list_ratio=float(list_ratio))
+
+
+def _measure(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
+    """Each query with each ``part`` of its length, its ``nearest`` centroid there, and the least ``radius`` to read.
+
+    Only the graphs of the shards are read for this, and none of their vectors.
+    """
+    parts = index.parts
+
+    def go_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, part in enumerate(parts):
+                for rows, distances in _region_distances(part, _of_length(batch, part.length), 1.0):
+                    rows = rows.append_column("part", pa.array(np.full(len(rows), number)))
+                    yield rows.append_column("shard", pa.array(part.shards[distances.argmin(axis=1)]))
+
+    def measure(rows: pa.Table, shard: pa.Table) -> pa.Table:
+        nearest, radius = measure_distances(rows, shard, k) if len(rows) else np.zeros((2, 0), np.float32)
+        rows = rows.select(["vec_id", "vector", "part"])
+        return rows.append_column("nearest", pa.array(nearest)).append_column("radius", pa.array(radius))
+
+    columns = f"{queries.schema.toNullable().toDDL()}, part long"
+    homes = materialize(queries.mapInArrow(go_home, f"{columns}, shard long"), "homes")
+    graphs = index.shards.where(F.size("links") > 0).select("shard", *GRAPH_COLUMNS)
+    return _visit(homes, graphs, index.settings, measure, f"{columns}, nearest float, radius float")
+
+
+def _search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
+    queries, parts = _usable(queries), index.parts
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, part in enumerate(parts):
+                own = batch.filter(pc.equal(batch["part"], number))
+                for rows, distances in _region_distances(part, own, part.region_ratio):
+                    yield _with_shards(part, rows, distances)
+
+    schema = f"{queries.schema.toNullable().toDDL()}, radius float, shards array<long>"
+    routes = materialize(_measure(index, queries, k).mapInArrow(route, schema), "routes")
+    probes = routes.select("vec_id", "vector", "radius", F.explode("shards").alias("shard"))
+    return _visit(probes, index.shards, index.settings, partial(scan_lists, k=k), from_arrow_schema(FOUND).toDDL())
+
+
+def _region_distances(part: Regions, rows: pa.RecordBatch, ratio: float) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for block in filter(len, map(rows.take, row_blocks(np.arange(len(rows))))):
+        yield block, part.graph.search(directions(block), ratio)
+
+
+def _with_shards(part: Regions, queries: pa.RecordBatch, distances: np.ndarray) -> pa.RecordBatch:
+    """A query whose own region has too few rows for it visits them all."""
+    nearest, least_radius = queries["nearest"].to_numpy(), queries["radius"].to_numpy()
+    visits = (distances <= part.region_ratio * distances.min(axis=1, keepdims=True)) | np.isinf(least_radius)[:, None]
+    region, sizes = np.nonzero(visits)[1], np.diff(part.shards)
+    shards = to_lists(ranges(part.shards[region], sizes[region]), offsets_of(visits @ sizes))
+    radius = pa.array(np.maximum(part.list_ratio * nearest, least_radius))
+    return queries.select(["vec_id", "vector"]).append_column("radius", radius).append_column("shards", shards)
+
+
+def _visit(
+    queries: DataFrame,
+    shards: DataFrame,
+    settings: IndexSettings,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Run ``work`` on the queries of each shard and its rows. A shard with many queries gets several tasks."""
+    demand = queries.groupBy("shard").agg(F.ceil(F.count("*") / settings.shard_size).alias("blocks"))
+    queries = splittable_join(queries, demand, ["shard"]).withColumn("block", F.pmod(F.hash("vec_id"), "blocks"))
+    # The list of busy shards has at most one row for every task's worth of queries, and is mostly empty.
+    busy = materialize(demand.where("blocks > 1"), "busy")
+    copies = shards.join(busy, "shard", "left").withColumn("block", F.expr("explode(sequence(0L, nvl(blocks, 1) - 1))"))
+    tasks = queries.groupBy("shard", "block").cogroup(copies.groupBy("shard", "block"))
+    return tasks.applyInArrow(lambda asking, shard: work(asking, shard), schema)

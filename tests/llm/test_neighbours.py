@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from rollbook.llm import neighbours
 from rollbook.llm.centroids import CentroidGraph, balanced_centroids, unit_vectors
 from rollbook.llm.neighbours import (
     IndexSettings,
@@ -16,6 +17,7 @@ from rollbook.llm.neighbours import (
     measure_recall,
     nearest_neighbours,
     save_index,
+    search_effort,
 )
 from rollbook.llm.queries import embedding_neighbours
 from rollbook.storage.scratch import scratch_scope
@@ -51,38 +53,63 @@ def test_lists_are_balanced_and_the_graph_finds_the_nearest_centroid():
     graph = CentroidGraph.of(balanced_centroids(vectors, 1000))
     nearest = (vectors @ graph.centroids.T).argmax(axis=1)
     assert np.bincount(nearest).max() <= 4 * 16
-    ratios = graph.search(vectors[:500], 1.0)
-    assert (ratios.argmin(axis=1) == nearest[:500]).mean() >= 0.98
-    assert np.isfinite(ratios).mean() < 0.6
+    distances = graph.search(vectors[:500])
+    assert (distances.argmin(axis=1) == nearest[:500]).mean() >= 0.98
+    assert np.isfinite(distances).mean() < 0.6
 
 
-def test_recall_with_a_third_of_the_rows_alike_and_a_small_sample(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_QUERIES_PER_TASK", 50)
+def test_recall_with_a_third_of_the_rows_alike_and_a_small_sample(spark):
     vectors = clustered(4500)
     vectors[::3] = vectors[0]
     embeddings = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
-    index = build_index(embeddings, IndexSettings(sample_size=1500, shard_postings=600))
-    assert index.own_members.sum() == len(vectors) < index.list_offsets[-1]
-    queries = embeddings.where("vec_id % 20 = 0")
-    found = recall(nearest_neighbours(index, queries, 5).collect(), true_neighbours(vectors, every=20))
+    index = build_index(embeddings, IndexSettings(list_size=16, sample_size=1500, shard_size=300))
+    sizes = [size for _, size in index.shards.groupBy("shard").count().collect()]
+    assert sum(sizes) == len(vectors) and max(sizes) < 400
+    queries = embeddings.where("vec_id % 4 = 0")
+    found = recall(nearest_neighbours(index, queries, 5).collect(), true_neighbours(vectors, every=4))
     assert found >= 0.9
     assert measure_recall(index, queries, 5) == pytest.approx(found)
 
 
+@pytest.mark.parametrize("spread, most_scored", [(0, 0.1), (100, 0.5)], ids=["clustered", "uniform"])
+def test_lists_keep_their_size_beyond_the_sample_and_no_vector_is_scored_twice(spark, spread, most_scored):
+    vectors = (clustered(12_000) + spread * np.random.default_rng(1).standard_normal((12_000, 16))).astype(np.float32)
+    embeddings = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    index = build_index(embeddings, IndexSettings(list_size=32, sample_size=100, shard_size=2000))
+    assert dict(index.shards.dtypes)["vector"] == "array<float>"
+    members = [size for *_, size in index.shards.groupBy("shard", F.col("lists")[0]).count().collect()]
+    assert sum(members) == len(vectors) < index.shards.agg(F.sum(F.size("lists"))).first()[0]
+    assert np.mean(members) < 1.2 * 32 and max(members) <= 4 * 32
+
+    queries = embeddings.where("vec_id % 20 = 0")
+    scored = [row.n_scored for row in search_effort(index, queries, 5).collect()]
+    assert max(scored) < len(vectors) and np.mean(scored) < most_scored * len(vectors)
+    truth = true_neighbours(vectors.astype(float), every=20)
+    assert recall(nearest_neighbours(index, queries, 5).collect(), truth) >= 0.9
+
+
+def test_a_query_finds_the_vectors_of_its_own_length(spark):
+    short = [(vec_id, [1.0, float(vec_id)]) for vec_id in range(5)]
+    long = [(50, [1.0, 0.0, 0.0]), (51, [0.0, 1.0, 0.0]), (52, [2.0, 0.0, 0.0]), (100, [1.0] * 4)]
+    rows = spark.createDataFrame(short + long, SCHEMA)
+    found = nearest_neighbours(build_index(rows, IndexSettings(sample_size=1)), rows.where("vec_id % 50 = 0"), 5)
+    assert sorted(row[:3] for row in found.collect()) == [*((0, it, it) for it in range(1, 5)), (50, 1, 52), (50, 2, 51)]
+
+
 def test_a_saved_index_finds_the_same_and_takes_further_rows(spark, tmp_path):
     vectors = clustered(2000)
     embeddings = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
     queries = embeddings.where("vec_id % 20 = 0")
     with scratch_scope(spark):
-        built = build_index(embeddings.where("vec_id < 1200"), IndexSettings(shard_postings=600))
+        built = build_index(embeddings.where("vec_id < 1200"), IndexSettings(shard_size=600))
         save_index(built, tmp_path)
         found = sorted(nearest_neighbours(built, queries, 5).collect())
 
     index = load_index(spark, tmp_path)
     assert sorted(nearest_neighbours(index, queries, 5).collect()) == found
-    unusable = spark.createDataFrame([(5000, None), (5001, [1.0])], SCHEMA)
+    unusable = spark.createDataFrame([(5000, None), (5001, [0.0])], SCHEMA)
     index = extend_index(extend_index(index, embeddings.where("vec_id >= 1200")), unusable)
-    assert index.own_members.sum() == len(vectors)
+    assert index.shards.count() == len(vectors)
     assert recall(nearest_neighbours(index, queries, 5).collect(), true_neighbours(vectors, every=20)) >= 0.9
 
 
