@@ -11,7 +11,8 @@ as small as they were, up to some 250 million shards.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ _LEAST_POOL_ROWS = 1 << 19
 # So a task pools about two million rows at most.
 MAX_DIRECT_SHARDS = 1 << 14
 
+# Shards in order, each as its number and the tables of its blocks. A shard must be used up before the next is taken.
+ShardTables = Iterator[tuple[int, Iterator[np.ndarray]]]
+
 
 def shard_count(docs: DataFrame, shard_text_bytes: int) -> int:
     """One shard for about every ``shard_text_bytes`` of text."""
@@ -81,6 +85,30 @@ def reduce_shards(
     return blocks.groupBy("shard").applyInArrow(on_shard, schema)
 
 
+def reduce_runs(
+    blocks: DataFrame,
+    shards: int,
+    per_run: int,
+    reduce: Callable[[ShardTables], Iterable[pa.RecordBatch]],
+    schema: str = BLOCKS,
+) -> DataFrame:
+    """Like ``reduce_shards``, but one call of ``reduce`` streams through a run of so many neighbouring shards."""
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (
+            (batch["shard"][first].as_py(), batch[first:end])
+            for batch in batches
+            for first, end in pairwise(runs(batch["shard"].to_numpy()).tolist())
+        )
+        for _, run in groupby(slices, lambda each: each[0] // per_run):
+            yield from reduce((shard, _unpack(map(itemgetter(1), own))) for shard, own in groupby(run, itemgetter(0)))
+
+    if shards > MAX_DIRECT_SHARDS:
+        blocks = _split_groups(blocks, _group_size(shards), pool_rows(shards))
+    placed = blocks.repartitionById(math.ceil(shards / per_run), F.expr(f"int(shard div {per_run})"))
+    return placed.sortWithinPartitions("shard").mapInArrow(on_partition, schema)
+
+
 def _group_size(shards: int) -> int:
     return math.isqrt(shards - 1) + 1
 

@@ -2,9 +2,13 @@
 
 Training takes one shuffle for the vocabulary and one for each order, from the highest down. Every shuffle sums
 counts by a hash of the whole n-gram after each task has summed its own, so no word or context is a hot key.
-The task that completes a shard of n-grams stores it as a sorted hash array. It then sends the next order down
-what each n-gram adds there: one continuation of its suffix, and its count to the total of its context.
-Nothing is pruned. Scoring needs no shuffle, because workers memory-map the arrays.
+A task completes a run of neighbouring shards, one at a time, and stores them as one sorted hash array. It sends the
+next order down what each n-gram adds there: one continuation of its suffix, and its count to the total of its context.
+Nothing is pruned.
+
+Scoring needs no shuffle, because workers memory-map the arrays. They map at most 1,024 files of an order, which by
+default hold the counts of some 170 GB of text. A larger model would outgrow a machine, so its lookups are sent to
+the tasks that hold their files, as ``excerpts`` describes. The scores are the same.
 
 Tokens are the words of a text with A-Z in lower case, followed by one end token.
 """
@@ -19,8 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.arrays import hash_together, offsets_of, owners, runs, segment_sums
-from rollbook.llm.blocks import BLOCKS, pool_rows, pooled, reduce_shards, shard_count, table_of, to_blocks
-from rollbook.llm.mapped_arrays import MAX_MAPPED_SHARDS, ArrayFolder, HashArrays, new_array_folder, run_writes
+from rollbook.llm.blocks import BLOCKS, ShardTables, pool_rows, pooled, reduce_runs, shard_count, table_of, to_blocks
+from rollbook.llm.excerpts import Lookup, TextParts
+from rollbook.llm.mapped_arrays import (
+    ArrayFolder,
+    HashArrays,
+    new_array_folder,
+    open_array_folder,
+    run_writes,
+    shards_per_file,
+)
 from rollbook.llm.texts import add_text_columns, hash_strings, split_words, task_text, text_slices
 from rollbook.storage.files import locate
 
@@ -41,11 +53,12 @@ class NgramCounts:
     ngrams: ArrayFolder
     order: int
     shards: int
+    per_file: int
 
     @property
     def vocabulary(self) -> HashArrays:
         """Each word's id and number of occurrences."""
-        return HashArrays(self.words, "words", self.shards, width=2)
+        return HashArrays(self.words, "words", self.shards, width=2, per_file=self.per_file)
 
     def of_length(self, length: int) -> HashArrays:
         """Each n-gram's count, which below the highest order is its number of distinct words before.
@@ -53,7 +66,8 @@ class NgramCounts:
         There follow its figures as a context: the total count of what comes next, and how many words come next
         with a count of 1, of 2, and of more.
         """
-        return HashArrays(self.ngrams, f"{length}-grams", self.shards, 1 if length == self.order else 5, length > 1)
+        width = 1 if length == self.order else 5
+        return HashArrays(self.ngrams, f"{length}-grams", self.shards, width, length > 1, self.per_file)
 
 
 @dataclass(frozen=True)
@@ -79,53 +93,72 @@ def train_language_model(
 ) -> KneserNeyModel:
     """Count the n-grams of all whole texts, into new folders in ``model_dir`` or else in scratch space.
 
-    A task needs about 30 times ``shard_text_bytes`` of memory. Workers map a file per shard, so give a large
-    corpus the largest shards that fit. A null text counts as an empty one, which is just an end token. Repeated
-    rows count each time. A model of no rows knows no word, and gives every token the probability 1.
+    A task needs about 30 times ``shard_text_bytes`` of memory. A null text counts as an empty one, which is just an
+    end token. Repeated rows count each time. A model of no rows knows no word, and gives every token the probability 1.
     """
     if order < 1:
         raise ValueError("The order of a language model is at least 1.")
     spark, texts = docs.sparkSession, docs.select(task_text())
     words, ngrams = (new_array_folder(spark, label, model_dir) for label in ("words", "ngrams"))
-    counts = NgramCounts(words, ngrams, order, min(MAX_MAPPED_SHARDS, shard_count(docs, shard_text_bytes)))
+    shards = shard_count(docs, shard_text_bytes)
+    counts = NgramCounts(words, ngrams, order, shards, shards_per_file(spark, shards))
 
     word_blocks = texts.mapInArrow(partial(_count_words, counts.vocabulary), BLOCKS)
-    shard_totals = reduce_shards(word_blocks, counts.shards, partial(_store_words, counts.vocabulary), "tokens long")
-    train_tokens = shard_totals.groupBy().sum().first()[0] or 0
+    totals = reduce_runs(word_blocks, shards, counts.per_file, partial(_store_words, counts.vocabulary), "tokens long")
+    train_tokens = totals.groupBy().sum().first()[0] or 0
 
-    counts = replace(counts, words=words.for_reading(spark))
-    blocks = texts.mapInArrow(partial(_count_longest, counts), BLOCKS)
+    counts = _finished(spark, counts, "words")
+    blocks = _count_longest(texts, counts)
     for length in range(order, 0, -1):
-        blocks = reduce_shards(blocks, counts.shards, partial(_store_ngrams, counts, length))
+        blocks = reduce_runs(blocks, shards, counts.per_file, partial(_store_ngrams, counts, length))
     run_writes(blocks)
-
-    counts = replace(counts, ngrams=ngrams.for_reading(spark))
-    return KneserNeyModel(counts, train_tokens, _sum_tallies(spark, counts))
+    return KneserNeyModel(_finished(spark, counts, "ngrams"), train_tokens, _sum_tallies(spark, counts))
 
 
 def score_texts(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
-    """Add each whole text's ``score``, its log10 probability, and its ``perplexity`` per token. No shuffle.
+    """Add each whole text's ``score``, its log10 probability, and its ``perplexity`` per token.
 
     Also adds ``n_tokens``, ``n_known`` (those seen in training) and, as a yardstick, the ``base_score`` under
     add-one word frequencies. A null or empty text is one end token. Equal texts get equal scores, repeated rows
     are each scored, and no rows give no rows.
     """
-    return add_text_columns(docs, _SCORES, partial(_score, model))
+    counts = model.counts
+    if counts.vocabulary.can_be_mapped:
+        return add_text_columns(docs, _SCORES, lambda texts: _score(model, texts, HashArrays.lookup))
+
+    def ngram_hashes(length: int, texts: pa.StringArray, lookup: Lookup) -> np.ndarray:
+        tokens = _Tokens.of(texts)
+        ids, index = tokens.look_up(counts.vocabulary, lookup)[0], tokens.padded(max(1, counts.order - 1))[0]
+        return _ngram_hashes(ids, index, length)
+
+    needs = ((counts.of_length(length), partial(ngram_hashes, length)) for length in range(1, counts.order + 1))
+    return _parts_with_words(docs, counts).fetching(*needs).add_columns(_SCORES, partial(_score, model))
 
 
 def save_language_model(spark: SparkSession, model: KneserNeyModel, path: str) -> None:
     """Write a small JSON file from which ``load_language_model`` finds the model's arrays again."""
     counts = model.counts
     folders = [counts.words.location.uri, counts.ngrams.location.uri]
-    figures = {"shards": counts.shards, "train_tokens": model.train_tokens, "tallies": model.tallies}
-    locate(spark, path).write_json({"folders": folders, **figures})
+    layout = {"folders": folders, "shards": counts.shards, "per_file": counts.per_file}
+    locate(spark, path).write_json({**layout, "train_tokens": model.train_tokens, "tallies": model.tallies})
 
 
 def load_language_model(spark: SparkSession, path: str) -> KneserNeyModel:
     saved = locate(spark, path).read_json()
-    words, ngrams = (ArrayFolder.open(spark, uri) for uri in saved["folders"])
-    counts = NgramCounts(words, ngrams, len(saved["tallies"]), saved["shards"])
-    return KneserNeyModel(counts, saved["train_tokens"], saved["tallies"])
+    words, ngrams = (open_array_folder(spark, uri) for uri in saved["folders"])
+    counts = NgramCounts(words, ngrams, len(saved["tallies"]), saved["shards"], saved["per_file"])
+    return KneserNeyModel(_finished(spark, counts, "words", "ngrams"), saved["train_tokens"], saved["tallies"])
+
+
+def _finished(spark: SparkSession, counts: NgramCounts, *folders: str) -> NgramCounts:
+    """Make the named folders ready for every worker to map, unless the model is too large for that."""
+    if not counts.vocabulary.can_be_mapped:
+        return counts
+    return replace(counts, **{name: getattr(counts, name).for_reading(spark) for name in folders})
+
+
+def _parts_with_words(docs: DataFrame, counts: NgramCounts) -> TextParts:
+    return TextParts.of(docs).fetching((counts.vocabulary, lambda texts, _: _Tokens.of(texts).hashes))
 
 
 @dataclass(frozen=True)
@@ -147,9 +180,9 @@ class _Tokens:
         places = np.arange(len(self.index)) + starts * (owners(self.offsets) + 1)
         return np.insert(self.index, np.repeat(self.offsets[:-1], starts), -1), places
 
-    def look_up(self, vocabulary: HashArrays) -> tuple[np.ndarray, np.ndarray]:
+    def look_up(self, vocabulary: HashArrays, lookup: Lookup) -> tuple[np.ndarray, np.ndarray]:
         """The id of each distinct token and then of the start mark; and each token's occurrences in training."""
-        ids, occurrences = vocabulary.lookup(self.hashes)
+        ids, occurrences = lookup(vocabulary, self.hashes)
         return np.append(ids.astype(np.int64), _START_ID), occurrences
 
 
@@ -168,24 +201,34 @@ def _count_words(vocabulary: HashArrays, batches: Iterator[pa.RecordBatch]) -> I
         yield to_blocks(summed, vocabulary.shard_of(summed[0].view(np.uint64)), vocabulary.shards)
 
 
-def _store_words(vocabulary: HashArrays, shard: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _store_words(vocabulary: HashArrays, shards: ShardTables) -> Iterator[pa.RecordBatch]:
     """Each shard numbers its own words by frequency. So common words get small ids, which pack tightly."""
-    hashes, counts = _sum_equal(table[0].view(np.uint64), table, key_columns=1)
-    ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    ids = _FIRST_WORD_ID + ranks * vocabulary.shards + shard
-    vocabulary.write_shard(shard, hashes.view(np.uint64), table_of(ids, counts))
-    yield pa.record_batch({"tokens": [counts.sum()]})
-
-
-def _count_longest(counts: NgramCounts, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def occurrences(tokens: _Tokens) -> np.ndarray:
+    packed = {}
+    for shard, tables in shards:
+        table = np.hstack(list(tables))
+        hashes, counts = _sum_equal(table[0].view(np.uint64), table, key_columns=1)
+        ranks = np.argsort(np.argsort(-counts, kind="stable"))
+        ids = _FIRST_WORD_ID + ranks * vocabulary.shards + shard
+        packed[shard] = vocabulary.packed_shard(hashes.view(np.uint64), table_of(ids, counts))
+        yield pa.record_batch({"tokens": [counts.sum()]})
+    vocabulary.write_file(packed)
+
+
+def _count_longest(texts: DataFrame, counts: NgramCounts) -> DataFrame:
+    def occurrences(some_texts: pa.StringArray, lookup: Lookup) -> np.ndarray:
+        tokens = _Tokens.of(some_texts)
         index, places = tokens.padded(counts.order - 1)
-        stream = tokens.look_up(counts.vocabulary)[0][index]
+        stream = tokens.look_up(counts.vocabulary, lookup)[0][index]
         return table_of(*(stream[places - back] for back in reversed(range(counts.order))), np.ones_like(places))
 
-    slices = (occurrences(_Tokens.of(texts)) for _, texts in text_slices(batches))
-    for table in pooled(slices, pool_rows(counts.shards)):
-        yield _partial_sums(counts, counts.order, table)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (occurrences(some_texts, HashArrays.lookup) for _, some_texts in text_slices(batches))
+        return (_partial_sums(counts, counts.order, table) for table in pooled(slices, pool_rows(counts.shards)))
+
+    if counts.vocabulary.can_be_mapped:
+        return texts.mapInArrow(count, BLOCKS)
+    parts = _parts_with_words(texts, counts)
+    return parts.to_blocks(lambda own, lookup: _partial_sums(counts, counts.order, occurrences(own, lookup)))
 
 
 def _partial_sums(counts: NgramCounts, length: int, table: np.ndarray) -> pa.RecordBatch:
@@ -195,48 +238,60 @@ def _partial_sums(counts: NgramCounts, length: int, table: np.ndarray) -> pa.Rec
     return to_blocks(summed, counts.of_length(length).shard_of(hash_together(*summed[:length])), counts.shards)
 
 
-def _store_ngrams(counts: NgramCounts, length: int, shard: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
-    arrays = counts.of_length(length)
-    table = _sum_equal(arrays.sort_keys(hash_together(*table[:length])), table, length)
-    ids, count = table[:length], table[length]
-    arrays.write_shard(shard, hash_together(*ids), table[length:])
+def _store_ngrams(counts: NgramCounts, length: int, shards: ShardTables) -> Iterator[pa.RecordBatch]:
+    arrays, packed, tally = counts.of_length(length), {}, np.zeros(6, np.int64)
 
-    # Nothing comes before a start mark, so an n-gram with several only hands its count down to its suffix.
-    padding = ids[1] == _START_ID if length > 1 else False
-    own = np.where(padding, 0, count)
-    tally = np.bincount(np.minimum(own, 5), minlength=6)
-    counts.ngrams.write(f"{arrays.name}-tally-{shard}", tally=np.append(own.sum(), tally[1:]))
-    if length > 1:
-        none = np.zeros_like(own)
-        continued = np.where(padding, count, count > 0)
-        yield _partial_sums(counts, length - 1, table_of(*ids[1:], continued, none, none, none, none))
-        yield _partial_sums(counts, length - 1, table_of(*ids[:-1], none, own, own == 1, own == 2, own > 2))
+    def complete(shard: int, tables: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        table = np.hstack(list(tables))
+        table = _sum_equal(arrays.sort_keys(hash_together(*table[:length])), table, length)
+        ids, count = table[:length], table[length]
+        packed[shard] = arrays.packed_shard(hash_together(*ids), table[length:])
+
+        # Nothing comes before a start mark, so an n-gram with several only hands its count down to its suffix.
+        padding = ids[1] == _START_ID if length > 1 else False
+        own = np.where(padding, 0, count)
+        tally[:] += [own.sum(), *np.bincount(np.minimum(own, 5), minlength=6)[1:]]
+        if length > 1:
+            none = np.zeros_like(own)
+            continued = np.where(padding, count, count > 0)
+            yield _partial_sums(counts, length - 1, table_of(*ids[1:], continued, none, none, none, none))
+            yield _partial_sums(counts, length - 1, table_of(*ids[:-1], none, own, own == 1, own == 2, own > 2))
+
+    for shard, tables in shards:
+        yield from complete(shard, tables)
+    counts.ngrams.write(f"{arrays.name}-tally-{min(packed) // counts.per_file}", tally=tally)
+    arrays.write_file(packed)
 
 
 def _sum_tallies(spark: SparkSession, counts: NgramCounts) -> list[list[int]]:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = np.zeros((counts.order, 6), np.int64)
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+        for file in (file for batch in batches for file in batch["id"].to_pylist()):
             for length, tally in enumerate(tallies, start=1):
-                tally += counts.ngrams.read(f"{counts.of_length(length).name}-tally-{shard}").get("tally", 0)
-        yield pa.record_batch({"tallies": [tallies.tolist()]})
+                tally += counts.ngrams.read(f"{counts.of_length(length).name}-tally-{file}").get("tally", 0)
+        yield pa.record_batch({"place": np.arange(tallies.size), "tally": tallies.ravel()})
+
+    files = -(-counts.shards // counts.per_file)
+    by_task = spark.range(files, numPartitions=files // 256 + 1).mapInArrow(read_tallies, "place long, tally long")
+    return np.reshape(sorted(by_task.groupBy("place").sum("tally").collect()), (counts.order, 6, 2))[..., 1].tolist()
+
 
-    shards = spark.range(counts.shards, numPartitions=counts.shards // 256 + 1)
-    by_task = shards.mapInArrow(add_up, "tallies array<array<long>>").collect()
-    return np.sum([row.tallies for row in by_task], axis=0).tolist()
+def _ngram_hashes(ids: np.ndarray, index: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the n-gram that ends at each place of ``index``; for single words, that of each distinct one."""
+    if length == 1:
+        return hash_together(ids)
+    return hash_together(*(np.roll(ids.take(index), back) for back in reversed(range(length))))
 
 
-def _score(model: KneserNeyModel, texts: pa.StringArray) -> list[np.ndarray]:
+def _score(model: KneserNeyModel, texts: pa.StringArray, lookup: Lookup) -> list[np.ndarray]:
     counts, tokens = model.counts, _Tokens.of(texts)
-    ids, occurrences = tokens.look_up(counts.vocabulary)
+    ids, occurrences = tokens.look_up(counts.vocabulary, lookup)
     index, places = tokens.padded(max(1, counts.order - 1))
 
     def figures_of(length: int) -> np.ndarray:
         """The stored figures of the n-gram that ends at each place."""
-        if length == 1:
-            return counts.of_length(1).lookup(hash_together(ids)).take(index, axis=1)
-        words = (np.roll(ids.take(index), back) for back in reversed(range(length)))
-        return counts.of_length(length).lookup(hash_together(*words))
+        figures = lookup(counts.of_length(length), _ngram_hashes(ids, index, length))
+        return figures.take(index, axis=1) if length == 1 else figures
 
     total, once, twice, *oftener = model.tallies[0]
     outcomes = once + twice + sum(oftener) + 1

@@ -1,9 +1,11 @@
-"""Sorted arrays in the shared folder, which tasks write shard by shard and workers memory-map.
+"""Sorted arrays in the shared folder, which tasks write and workers memory-map.
 
-Nothing passes through the application or is broadcast. The workers of a machine share the pages that they
-touch, and the operating system drops them when memory runs short.
+Nothing passes through the application. The workers of a machine share the pages that they touch, and the operating
+system drops them when memory runs short.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 from pathlib import PurePosixPath
@@ -20,8 +22,10 @@ from rollbook.storage.files import locate
 from rollbook.storage.scratch import scratch_space
 from rollbook.storage.task_files import TaskLocation, unique_name
 
-# Half a hash numbers both the shard and the bucket. The shards of a larger map grow instead.
-MAX_MAPPED_SHARDS = 1 << 16
+# A worker maps no more files of one map than this, far below what a process may have. See ``excerpts`` for the rest.
+MOST_MAPPED_FILES = 1 << 10
+# The task that writes a file holds its finished shards, which are far smaller than one that it is working on.
+MOST_SHARDS_PER_FILE = 32
 
 _HALF = np.uint64(32)
 
@@ -31,12 +35,8 @@ class ArrayFolder:
     """A folder of files that each hold some named arrays, in Arrow's uncompressed file format."""
 
     location: TaskLocation
-    _mapped: dict = field(default_factory=dict, init=False, repr=False, compare=False)
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "ArrayFolder":
-        """A finished folder that this or an earlier application has written, ready for reading."""
-        return cls(locate(spark, path).for_tasks()).for_reading(spark)
+    is_fetched: bool = False
+    _opened: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def write(self, name: str, **arrays: np.ndarray) -> None:
         """Write a file that appears whole or not at all, so that a task may be run again."""
@@ -47,18 +47,20 @@ class ArrayFolder:
         draft.rename(self.location / name)
 
     def for_reading(self, spark: SparkSession) -> "ArrayFolder":
-        """The finished folder. Only mounted files can be mapped, so Spark fetches others for each executor."""
+        """The finished folder, for every worker to map. If it is not mounted, Spark fetches it for each executor."""
         if not self._is_mounted:
             spark.sparkContext.addFile(self.location.uri, recursive=True)
-        return replace(self)
+        return replace(self, is_fetched=not self._is_mounted)
 
     def read(self, name: str) -> dict[str, np.ndarray]:
-        """The arrays of a file, as views of its mapping; none if it was never written."""
-        if name not in self._mapped:
-            path = self.location.path
-            folder = path if self._is_mounted else SparkFiles.get(PurePosixPath(path).name)
-            self._mapped[name] = _map_arrays(TaskLocation(folder, LocalFileSystem(), folder), name)
-        return self._mapped[name]
+        """The arrays of a file, which is mapped if it lies on this machine; none if it was never written."""
+        if name not in self._opened:
+            folder = self.location
+            if self.is_fetched:
+                copy = SparkFiles.get(PurePosixPath(folder.path).name)
+                folder = TaskLocation(copy, LocalFileSystem(), copy)
+            self._opened[name] = _open_arrays(folder, name)
+        return self._opened[name]
 
     @property
     def _is_mounted(self) -> bool:
@@ -67,11 +69,11 @@ class ArrayFolder:
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A map from 64-bit hashes to ``width`` numbers, as one sorted array of hashes per shard.
+    """A map from 64-bit hashes to ``width`` numbers. Each run of ``per_file`` shards is one sorted array, in one file.
 
-    The top half of a hash chooses the shard and a bucket in it, and a directory tells where each bucket
-    begins. ``compact`` arrays store only the bottom half, at the price of about one false match in 10 ** 8
-    lookups. Equal rows of values are stored once.
+    The top half of a hash chooses the shard and a bucket in it, and the file's one directory tells where each bucket
+    begins. So a lookup costs the same however many shards a file has. ``compact`` arrays store only the bottom half,
+    at the price of about one false match in 10 ** 8 lookups. Equal rows of values are stored once per shard.
     """
 
     folder: ArrayFolder
@@ -79,72 +81,101 @@ class HashArrays:
     shards: int
     width: int
     compact: bool = False
+    per_file: int = 1
+
+    @property
+    def can_be_mapped(self) -> bool:
+        """Whether every worker can have all the files. That bounds their bytes too, as a shard's are bounded."""
+        return self.shards <= self.per_file * MOST_MAPPED_FILES
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        return self._cell_of(hashes) >> self._bucket_bits
+        return self._bucket_of(hashes) >> self._bucket_bits
 
     def shard_column(self, hashes: Column) -> Column:
         """``shard_of`` for hashes that Spark holds as signed numbers."""
         return F.shiftright(F.shiftrightunsigned(hashes, 32) * self.shards, 32)
 
     def sort_keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The order in which hashes are stored. Those with equal keys cannot be told apart."""
-        return self._cell_of(hashes).view(np.uint64) << _HALF | self._stored(hashes) if self.compact else hashes
+        """The order in which the hashes of a shard are stored. Those with equal keys cannot be told apart."""
+        return self._in_shard(hashes).view(np.uint64) << _HALF | self._stored(hashes) if self.compact else hashes
 
-    def write_shard(self, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:
-        """Store distinct hashes, ordered by ``sort_keys``, and their ``values``: one line per column."""
+    def packed_shard(self, hashes: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray]:
+        """Distinct hashes, ordered by ``sort_keys``, and their ``values``, one line per column, for ``write_file``."""
         codes = pa.array(hash_together(*values)).dictionary_encode().indices.to_numpy()
-        distinct = np.zeros((self.width, codes.max(initial=0) + 1))
-        distinct[:, codes] = values
+        distinct = np.zeros((codes.max(initial=0) + 1, self.width))
+        distinct[codes] = values.T
         if np.array_equal(narrow := distinct.astype(np.float32), distinct):
             distinct = narrow
-        buckets = self._cell_of(hashes) - (shard << self._bucket_bits)
-        self.folder.write(
-            f"{self.name}-{shard}",
-            directory=offsets_of(np.bincount(buckets, minlength=1 << self._bucket_bits)).astype(np.uint32),
-            hashes=self._stored(hashes),
-            codes=codes.astype(np.min_scalar_type(codes.max(initial=0))),
-            values=distinct.ravel(),
-        )
+        return {
+            "directory": np.bincount(self._in_shard(hashes), minlength=1 << self._bucket_bits).astype(np.uint32),
+            "hashes": self._stored(hashes).copy(),
+            "codes": codes.astype(np.min_scalar_type(codes.max(initial=0))),
+            "values": distinct.ravel(),
+        }
+
+    def write_file(self, shards: dict[int, dict[str, np.ndarray]]) -> None:
+        """Store the packed ``shards`` of one file, by their numbers, and use them up. Those left out are empty."""
+        file = min(shards) // self.per_file
+        empty = self.packed_shard(np.zeros(0, np.uint64), np.zeros((self.width, 0)))
+        packed = [shards.pop(file * self.per_file + place, dict(empty)) for place in range(self.per_file)]
+        first_values = offsets_of([len(shard["values"]) // self.width for shard in packed])
+        arrays = {name: np.concatenate([shard.pop(name) for shard in packed]) for name in empty}
+        arrays["directory"] = offsets_of(arrays["directory"]).astype(np.uint32)
+        self.folder.write(f"{self.name}-{file}", first_values=first_values, **arrays)
 
     def write(self, rows: DataFrame) -> None:
         """Store rows of a distinct hash followed by its values."""
 
-        def store(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        def store(table: pa.Table) -> pa.Table:
             hashes, *values = (column.to_numpy() for column in table.columns[1:])
-            hashes = hashes.view(np.uint64)
-            order = np.argsort(self.sort_keys(hashes))
-            self.write_shard(key[0].as_py(), hashes[order], np.stack([it[order] for it in values], dtype=float))
-            return table.select(["shard"]).slice(0, 1)
+            self.write_file(dict(self.packed_shards(hashes.view(np.uint64), np.stack(values, dtype=float))))
+            return table.select(["file"]).slice(0, 1)
 
-        sharded = rows.select(self.shard_column(rows[0]).alias("shard"), "*")
-        run_writes(sharded.groupBy("shard").applyInArrow(store, "shard long"))
+        filed = rows.select(F.floor(self.shard_column(rows[0]) / self.per_file).alias("file"), "*")
+        run_writes(filed.groupBy("file").applyInArrow(store, "file long"))
+
+    def packed_shards(self, hashes: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+        """Each shard's number and ``packed_shard``, for distinct hashes in any order."""
+        shards = self.shard_of(hashes)
+        order = np.lexsort((self.sort_keys(hashes), shards))
+        for own in np.split(order, runs(shards[order])[1:-1]):
+            yield int(shards[own[0]]), self.packed_shard(hashes[own], values.take(own, axis=1))
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The values of each hash, one line per column; zeros for a hash that is not stored."""
-        cells, found = self._cell_of(hashes), np.zeros((self.width, len(hashes)))
-        order = np.argsort((cells >> self._bucket_bits).astype(np.uint16), kind="stable")
-        cells, wanted = cells[order], self._stored(hashes)[order]
-        for first, end in pairwise(runs(cells >> self._bucket_bits).tolist()):
-            shard = cells[first] >> self._bucket_bits
-            if arrays := self.folder.read(f"{self.name}-{shard}"):
-                at = _search_buckets(arrays, cells[first:end] - (shard << self._bucket_bits), wanted[first:end])
+        buckets, found = self._bucket_of(hashes), np.zeros((self.width, len(hashes)))
+        files = buckets // (self.per_file << self._bucket_bits)
+        order = np.argsort(files.astype(np.uint16), kind="stable")
+        files, buckets, wanted = files[order], buckets[order], self._stored(hashes)[order]
+        buckets -= files * (self.per_file << self._bucket_bits)
+        for first, end in pairwise(runs(files).tolist()):
+            if arrays := self.folder.read(f"{self.name}-{files[first]}"):
+                at = _search_buckets(arrays, buckets[first:end], wanted[first:end])
                 hits = np.flatnonzero(at >= 0)
-                values = arrays["values"].reshape(self.width, -1)
-                found[:, order[first + hits]] = values.take(arrays["codes"].take(at[hits]), axis=1)
+                lines = arrays["first_values"][buckets[first + hits] >> self._bucket_bits] + arrays["codes"][at[hits]]
+                found[:, order[first + hits]] = arrays["values"].reshape(-1, self.width).take(lines, axis=0).T
         return found
 
     @property
     def _bucket_bits(self) -> int:
         return 15 if self.compact else 10
 
-    def _cell_of(self, hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> _HALF) * np.uint64(self.shards << self._bucket_bits) >> _HALF).view(np.int64)
+    def _bucket_of(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> _HALF) * np.uint64(self.shards) >> np.uint64(32 - self._bucket_bits)).view(np.int64)
+
+    def _in_shard(self, hashes: np.ndarray) -> np.ndarray:
+        return self._bucket_of(hashes) & (1 << self._bucket_bits) - 1
 
     def _stored(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.astype(np.uint32) if self.compact else hashes
 
 
+def shards_per_file(spark: SparkSession, shards: int) -> int:
+    """As many as a task can hold, as long as every core gets a few files to write."""
+    files = min(4 * spark.sparkContext.defaultParallelism, MOST_MAPPED_FILES)
+    return min(math.ceil(shards / files), MOST_SHARDS_PER_FILE)
+
+
 def new_array_folder(spark: SparkSession, label: str, parent: str | None = None) -> ArrayFolder:
     """Make a new folder in ``parent``, or else in scratch space."""
     folder = (locate(spark, parent) if parent else scratch_space(spark)) / f"{label}-{unique_name()}"
@@ -152,18 +183,24 @@ def new_array_folder(spark: SparkSession, label: str, parent: str | None = None)
     return ArrayFolder(folder.for_tasks())
 
 
+def open_array_folder(spark: SparkSession, path: str) -> ArrayFolder:
+    """A finished folder that this or an earlier application has written."""
+    return ArrayFolder(locate(spark, path).for_tasks())
+
+
 def run_writes(work: DataFrame) -> None:
     """Run a plan whose tasks write files, and discard its rows."""
     work.write.format("noop").mode("append").save()
 
 
-def _map_arrays(folder: TaskLocation, name: str) -> dict[str, np.ndarray]:
-    if not (folder / name).exists():
+def _open_arrays(folder: TaskLocation, name: str) -> dict[str, np.ndarray]:
+    if not (file := folder / name).exists():
         if not folder.exists():
             raise FileNotFoundError(f"This worker cannot reach {folder.path}.")
         return {}
-    with pa.memory_map((folder / name).path) as mapping:
-        row = pa.ipc.open_file(mapping).get_batch(0)
+    is_local = isinstance(folder.filesystem, LocalFileSystem)
+    with pa.memory_map(file.path) if is_local else folder.filesystem.open_input_file(file.path) as source:
+        row = pa.ipc.open_file(source).get_batch(0)
     return {key: row[key].flatten().to_numpy() for key in row.schema.names}
 
 

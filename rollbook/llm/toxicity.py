@@ -23,7 +23,7 @@ from rollbook.llm.arrays import hash_together, segment_sums
 from rollbook.llm.blocks import shard_count
 from rollbook.llm.columns import whole_text
 from rollbook.llm.kneser_ney import estimate_discounts
-from rollbook.llm.mapped_arrays import MAX_MAPPED_SHARDS, ArrayFolder, HashArrays, new_array_folder
+from rollbook.llm.mapped_arrays import MOST_MAPPED_FILES, HashArrays, new_array_folder, open_array_folder
 from rollbook.llm.texts import Words, add_text_columns, hash_strings, split_words, task_text, text_slices
 from rollbook.operators.joins import splittable_join
 from rollbook.storage.files import locate
@@ -127,7 +127,7 @@ def save_toxicity_model(spark: SparkSession, model: ToxicityModel, path: str) ->
 
 def load_toxicity_model(spark: SparkSession, path: str) -> ToxicityModel:
     saved = locate(spark, path).read_json()
-    folder = ArrayFolder.open(spark, saved["folder"])
+    folder = open_array_folder(spark, saved["folder"]).for_reading(spark)
     arrays = {name: HashArrays(folder, name, *shape) for name, shape in saved["arrays"].items()}
     return ToxicityModel(**arrays, **saved["figures"])
 
@@ -193,7 +193,7 @@ def _fit_language_models(sample: DataFrame, model_dir: str | None) -> ToxicityMo
         "stems": stems,
     }
     folder = new_array_folder(spark, "toxicity", model_dir)
-    shards = min(MAX_MAPPED_SHARDS, shard_count(sample, _SHARD_TEXT_BYTES))
+    shards = min(MOST_MAPPED_FILES, shard_count(sample, _SHARD_TEXT_BYTES))
     arrays = [HashArrays(folder, name, shards, len(rows.columns) - 1) for name, rows in tables.items()]
     concurrently(spark, *(lambda it=it: it.write(tables[it.name]) for it in arrays))
     folder = folder.for_reading(spark)

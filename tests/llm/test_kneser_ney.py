@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from rollbook.llm import excerpts, mapped_arrays
 from rollbook.llm.kneser_ney import (
     FALLBACK_DISCOUNTS,
     estimate_discounts,
@@ -64,13 +65,28 @@ def test_the_plain_model_is_a_distribution():
 def test_scores_of_odd_rows_match_the_plain_model(spark, order):
     training = [*odd_rows(), *((seed, prose(seed % 9, seed)) for seed in range(100, 300))]
     unseen = [(900, prose(300, 900)), (901, "words never SEEN ka lo"), (902, None)]
-    model = train_language_model(documents(spark, training), order, shard_text_bytes=30_000)
+    model = train_language_model(documents(spark, training), order, shard_text_bytes=8000)
+    assert model.counts.per_file > 1
     plain = PlainModel([text for _, text in training], order)
     scored = score_texts(documents(spark, training + unseen, score="old"), model).collect()
     assert len(scored) == len(training) + len(unseen)
     assert [row.score for row in scored] == pytest.approx([plain.score(row.text) for row in scored], rel=1e-9)
 
 
+def test_a_model_that_is_too_large_to_map_is_trained_and_asked_by_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(mapped_arrays, "MOST_MAPPED_FILES", 2)
+    monkeypatch.setattr(mapped_arrays, "MOST_SHARDS_PER_FILE", 3)
+    monkeypatch.setattr(excerpts, "SLICE_BYTES", 50_000)
+    monkeypatch.delattr(mapped_arrays.ArrayFolder, "for_reading")
+    unseen = [(900, prose(300, 900)), (901, "words never SEEN ka lo")]
+    model = train_language_model(documents(spark, odd_rows()), shard_text_bytes=20_000)
+    assert not model.counts.vocabulary.can_be_mapped
+    plain = PlainModel([text for _, text in odd_rows()], 3)
+    scored = score_texts(documents(spark, odd_rows() + unseen, Score="old", part=1, row=2), model).collect()
+    assert Counter(row[:4] for row in scored) == Counter((*row, 1, 2) for row in odd_rows() + unseen)
+    assert [row.score for row in scored] == pytest.approx([plain.score(row.text) for row in scored], rel=1e-9)
+
+
 def test_a_saved_model_scores_alike(spark, tmp_path):
     docs = documents(spark, [(1, "a b a b c")])
     model = train_language_model(docs, model_dir=str(tmp_path), shard_text_bytes=1)
