@@ -3,6 +3,8 @@
 Tokens are hashed into groups, and a set is the point whose coordinates count its tokens in each group. Two sets
 have at most the sum of their coordinate minima in common. The same sum with the upper corner of a node's
 rectangle bounds every set below that node, so a search skips whole subtrees. Survivors are verified exactly.
+
+A token that only one set of the task has is in no intersection, so it counts only towards the size of that set.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,44 +12,57 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from rollbook.llm.arrays import hash_together, owners, segment_sums, take_segments
+from rollbook.llm.arrays import hash_together, offsets_of, owners, segment_sums, take_segments
 from rollbook.llm.shingles import Similarity
 
-_FANOUT = 16
-# Unrelated sets have similar counts in groups that hold many tokens, so the groups must grow with the sets.
-_TOKENS_PER_GROUP = 2
+FANOUT = 16
+# Tokens that merely share a group loosen the bound, so the groups must grow with the sets. Empty ones are left out.
+_GROUPS_PER_TOKEN = 4
+
+
+def may_link(
+    similarity: Similarity, bound: np.ndarray, size: np.ndarray, smallest: np.ndarray, least_rest: np.ndarray
+) -> np.ndarray:
+    """Whether a set of some ``size`` could be similar to any below a node, with at most ``bound`` tokens in common.
+
+    Each of those has at least the ``smallest`` size, and at least ``least_rest`` tokens that are not in its point.
+    """
+    return similarity.is_reached(bound, size, np.maximum(smallest, bound + least_rest))
 
 
 class CountVectorTree:
     """Set ``i`` has ``sizes[i]`` tokens. ``tokens[offsets[i]:offsets[i + 1]]`` are those that others may have."""
 
     def __init__(self, tokens: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, similarity: Similarity):
-        self._offsets, self._sizes, self._similarity = offsets, sizes, similarity
-        self._tokens = pa.array(tokens).dictionary_encode().indices.to_numpy()
-        self._in_query = np.zeros(len(tokens), bool)
-
-        groups = max(8, len(tokens) // (_TOKENS_PER_GROUP * len(sizes)))
-        coordinates = owners(offsets) * groups + (hash_together(tokens) % np.uint64(groups)).view(np.int64)
-        self._points = np.bincount(coordinates, minlength=len(sizes) * groups).reshape(-1, groups).astype(np.int32)
-
-        # Each level has its nodes' upper corners and smallest sets. A node's children follow one another.
+        distinct = pa.array(tokens).dictionary_encode().indices.to_numpy()
+        recurs = np.bincount(distinct)[distinct] > 1
+        self._tokens, self._offsets = distinct[recurs], offsets_of(recurs)[offsets]
+        self._sizes, self._similarity, self._in_query = sizes, similarity, np.zeros(len(tokens), bool)
+
+        groups = hash_together(tokens[recurs]) % np.uint64(max(8, _GROUPS_PER_TOKEN * len(self._tokens) // len(sizes)))
+        axes = pa.array(groups).dictionary_encode()
+        shape = len(sizes), len(axes.dictionary)
+        coordinates = owners(self._offsets) * shape[1] + axes.indices.to_numpy()
+        self._points = np.bincount(coordinates, minlength=shape[0] * shape[1]).reshape(shape).astype(np.int32)
+
+        # Each level has its nodes' upper corners, smallest sets and least rests. A node's children follow one another.
         self._leaves = _packed_order(np.column_stack([self._points, sizes]), np.arange(len(sizes)))
-        self._levels = [(self._points[self._leaves], sizes[self._leaves])]
-        while len(self._levels[0][1]) > _FANOUT:
-            corners, smallest = self._levels[0]
-            nodes = np.arange(0, len(smallest), _FANOUT)
-            self._levels.insert(0, (np.maximum.reduceat(corners, nodes), np.minimum.reduceat(smallest, nodes)))
+        self._levels = [[each[self._leaves] for each in (self._points, sizes, sizes - np.diff(self._offsets))]]
+        while len(self._levels[0][0]) > FANOUT:
+            corners, *least = self._levels[0]
+            nodes = np.arange(0, len(corners), FANOUT)
+            self._levels.insert(0, [np.maximum.reduceat(corners, nodes), *np.minimum.reduceat(least, nodes, axis=1)])
 
     def candidates(self, query: int, wanted: np.ndarray) -> np.ndarray:
         """Those of the ``wanted`` sets, given as a mask, that the bound does not rule out for set ``query``."""
         nodes = np.zeros(1, np.int64)
-        for depth, (corners, smallest) in enumerate(self._levels, start=1):
-            nodes = (nodes[:, None] * _FANOUT + np.arange(_FANOUT)).ravel()
+        for depth, (corners, smallest, rests) in enumerate(self._levels, start=1):
+            nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
             nodes = nodes[nodes < len(smallest)]
             if depth == len(self._levels):
                 nodes = nodes[wanted[self._leaves[nodes]]]
             bounds = np.minimum(corners[nodes], self._points[query]).sum(axis=1)
-            nodes = nodes[self._similarity.is_reached(bounds, self._sizes[query], np.maximum(smallest[nodes], bounds))]
+            nodes = nodes[may_link(self._similarity, bounds, self._sizes[query], smallest[nodes], rests[nodes])]
         return self._leaves[nodes]
 
     def similar(self, query: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,11 +103,11 @@ class CountVectorTree:
 
 def _packed_order(points: np.ndarray, members: np.ndarray) -> np.ndarray:
     """Bulk loading from the top: halve the points along their widest axis, between whole subtrees."""
-    if len(members) <= _FANOUT:
+    if len(members) <= FANOUT:
         return members
     members = members[np.argsort(points[members, points[members].var(axis=0).argmax()])]
-    subtree = _FANOUT
-    while subtree * _FANOUT < len(members):
-        subtree *= _FANOUT
+    subtree = FANOUT
+    while subtree * FANOUT < len(members):
+        subtree *= FANOUT
     halves = np.split(members, [subtree * max(1, len(members) // (2 * subtree))])
     return np.concatenate([_packed_order(points, half) for half in halves])

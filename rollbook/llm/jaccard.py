@@ -10,6 +10,7 @@ ignored. Rows that share one are a single document, with the greatest of their t
 and no rows give no rows.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,16 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import from_lists, owners
+from rollbook.llm.cell_roots import members_in_reach
+from rollbook.llm.columns import has_repeated_ids
 from rollbook.llm.count_tree import CountVectorTree
 from rollbook.llm.shingles import Similarity, shingle_profiles, unpack_shingles
 from rollbook.operators.components import connected_components
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import semi_join, splittable_join
 from rollbook.storage.scratch import materialize
 
 TILE_SHINGLES = 1 << 19
 SHARD_TEXT_BYTES = 6 << 20
 # A document weighs this much in a tile besides its shingles, which bounds the number of short ones too.
 _DOCUMENT_WEIGHT = 128
+# A tile that meets no other has about this many documents at most, which bounds its pairs.
+_LONE_TILE_DOCUMENTS = 256
 # Up to 16 MB of ids are sent to the texts. Beyond that, the texts are shuffled to meet them.
 _MOST_BROADCAST_IDS = 2_000_000
 
@@ -42,20 +47,22 @@ def similarity_classes(
     """Each document's ``n_shingles``, and as ``component_id`` the least ``doc_id`` that its links reach.
 
     First each tile is joined with itself and with one *anchor* document of its cell. That connects a group of
-    copies, however large, in linear time. Then tiles are joined in pairs, but only as far as they may still hold
-    documents of different components. So no link is missed that would join two components.
+    copies, however large, in linear time. Then ``cell_roots`` rules out the documents that cannot reach another
+    component, and only the rest are joined in pairs of tiles. So no link is missed that would join two components.
     """
     docs = _one_row_per_id(docs)
     profiles = materialize(shingle_profiles(docs, similarity, shard_text_bytes), "profiles")
-    members = materialize(_cell_members(profiles, tile_shingles), "members")
+    members = materialize(_cell_members(profiles, tile_shingles, _LONE_TILE_DOCUMENTS), "members")
 
     tiles = F.when(F.col("doc_id") == F.col("anchor"), _below(F.col("tiles"))).otherwise(F.array(_tile("tiles")))
-    in_tiles = members.select("doc_id", F.col("doc_id").alias("label"), "cell", F.explode(tiles).alias("task"))
+    members = members.withColumn("label", F.col("doc_id"))
+    in_tiles = members.select("doc_id", "label", "cell", "skip", F.explode(tiles).alias("task"))
     merges = [_merge_labels(in_tiles, profiles, similarity)]
 
-    split = members.where("tiles > 1").withColumn("label", F.col("doc_id"))
-    if not split.isEmpty():
-        in_pairs = materialize(_unsettled_pairs(_relabel(split, merges[0]), tile_shingles), "pairs")
+    split = members.where("tiles > 1")
+    if not split.isEmpty() and not (unsettled := _unsettled(_relabel(split, merges[0]))).isEmpty():
+        reaching = materialize(members_in_reach(unsettled, _sets(profiles), similarity), "reaching")
+        in_pairs = materialize(_node_pairs(reaching, tile_shingles), "pairs")
         if not in_pairs.isEmpty():
             merges.append(_merge_labels(in_pairs, profiles, similarity))
 
@@ -112,9 +119,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Ids are nearly always unique, and checking that saves shuffling the texts."""
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long")).where(F.col("doc_id").isNotNull())
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    if not has_repeated_ids(docs, "doc_id"):
         return docs
     greatest = F.max_by(F.struct(docs["*"]), F.struct("text"))
     return docs.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
@@ -133,10 +139,11 @@ def _join_leaders(profiles: DataFrame, tile_shingles: int, search: partial, sche
     """Run ``search`` on every tile, and every pair of tiles, of the distinct sets in each cell."""
     members = _cell_members(profiles.where("doc_id = leader"), tile_shingles).withColumn("tile", _tile("tiles"))
     tasks = members.select("doc_id", "cell", "tile", _tile_pairs(F.col("tile"), F.col("tiles")))
-    return _run_trees(tasks, profiles, search, schema, "cells", "copies")
+    # A pair is reported in its least common cell, which need not be that of its first common shingle.
+    return _run_trees(tasks.withColumn("skip", F.lit(0)), profiles, search, schema, "cells", "copies")
 
 
-def _cell_members(profiles: DataFrame, tile_shingles: int) -> DataFrame:
+def _cell_members(profiles: DataFrame, tile_shingles: int, tile_documents: float = math.inf) -> DataFrame:
     """The documents of each cell that has several, with its number of ``tiles`` and its ``anchor``.
 
     The anchor is the member with the fewest shingles of its own, since that is likeliest to link with the rest.
@@ -146,35 +153,37 @@ def _cell_members(profiles: DataFrame, tile_shingles: int) -> DataFrame:
         (F.col("n_shared") + _DOCUMENT_WEIGHT).alias("weight"),
         (1 - F.col("n_shared") / F.col("n_shingles")).alias("own_share"),
         _fingerprint().alias("fingerprint"),
-        "cells",
-    ).withColumn("cell", F.explode("cells"))
+        F.arrays_zip("cells", "skips").alias("places"),
+    ).select("*", F.inline("places").alias("cell", "skip"))
     cells = members.groupBy("cell").agg(
         F.count("*").alias("members"),
-        F.ceil(F.sum("weight") / tile_shingles).alias("tiles"),
+        F.ceil(F.greatest(F.sum("weight") / tile_shingles, F.count("*") / tile_documents)).alias("tiles"),
         F.min(F.struct("own_share", "doc_id"))["doc_id"].alias("anchor"),
     )
     placed = splittable_join(members, cells.where("members > 1"), ["cell"])
-    return placed.select("cell", "tiles", "anchor", "doc_id", "weight", "fingerprint")
+    return placed.select("cell", "tiles", "anchor", "doc_id", "skip", "weight", "fingerprint")
 
 
-def _unsettled_pairs(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tasks in which every two members of a cell meet, unless both belong to its largest component.
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the cells that still have several components.
 
     Members of one component that share the same shingles would find the same links, so one stands for all.
     """
-    members = members.groupBy("cell", "label", "fingerprint", "weight").agg(F.min("doc_id").alias("doc_id"))
-    members = materialize(members, "unsettled")
-    components = members.groupBy("cell", "label").agg(F.sum("weight").alias("weight"))
-    cells = components.groupBy("cell").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("main_label"),
-        F.ceil(F.max("weight") / tile_shingles).alias("main_tiles"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("other_tiles"),
-    )
-    is_main = F.col("label") == F.col("main_label")
-    tile = F.when(is_main, F.col("other_tiles") + _tile("main_tiles")).otherwise(_tile("other_tiles"))
-    partners = F.col("other_tiles") + F.when(is_main, 0).otherwise(F.col("main_tiles"))
-    unsettled = splittable_join(members, cells.where("other_tiles > 0"), ["cell"])
-    return unsettled.select("doc_id", "label", "cell", _tile_pairs(tile, partners))
+    alike = ["cell", "tiles", "label", "fingerprint", "skip", "weight"]
+    members = materialize(members.groupBy(*alike).agg(F.min("doc_id").alias("doc_id")), "labelled")
+    divided = members.groupBy("cell").agg((F.min("label") < F.max("label")).alias("is_divided")).where("is_divided")
+    return materialize(semi_join(members, divided, ["cell"]), "unsettled")
+
+
+def _node_pairs(reaching: DataFrame, tile_shingles: int) -> DataFrame:
+    """Tasks in which the members of a node that reach another meet those of the other that reach back."""
+    side = ["cell", "node", "other_node"]
+    sides = reaching.groupBy(*side).agg(F.ceil(F.sum("weight") / tile_shingles).alias("tiles"))
+    facing = sides.join(sides.toDF("cell", "other_node", "node", "other_tiles"), side)
+    own = F.array("node", _tile("tiles"))
+    tasks = F.transform(_below(F.col("other_tiles")), lambda it: F.sort_array(F.array(own, F.array("other_node", it))))
+    placed = splittable_join(reaching, facing, side)
+    return placed.select("doc_id", "label", "cell", "skip", F.explode(tasks).alias("task"))
 
 
 def _fingerprint() -> Column:
@@ -204,12 +213,17 @@ def _merge_labels(tasks: DataFrame, profiles: DataFrame, similarity: Similarity)
 
 
 def _run_trees(tasks: DataFrame, profiles: DataFrame, search: partial, schema: str, *details: str) -> DataFrame:
-    sets = profiles.dropna(subset="shared").select("doc_id", "n_shingles", "shared", *details)
-    return tasks.join(sets, "doc_id").groupBy("cell", "task").applyInArrow(lambda rows: search(rows), schema)
+    with_sets = tasks.join(_sets(profiles, *details), "doc_id")
+    return with_sets.groupBy("cell", "task").applyInArrow(lambda rows: search(rows), schema)
+
+
+def _sets(profiles: DataFrame, *details: str) -> DataFrame:
+    return profiles.dropna(subset="shared").select("doc_id", "n_shingles", "shared", *details)
 
 
 def _tree(rows: pa.Table, similarity: Similarity) -> CountVectorTree:
-    return CountVectorTree(*unpack_shingles(rows["shared"].to_pylist()), rows["n_shingles"].to_numpy(), similarity)
+    tokens, offsets = unpack_shingles(rows["shared"].to_pylist(), rows["skip"].to_pylist())
+    return CountVectorTree(tokens, offsets, rows["n_shingles"].to_numpy(), similarity)
 
 
 def _link_labels(similarity: Similarity, rows: pa.Table) -> pa.Table:

@@ -7,6 +7,10 @@ Put the shingles of every set in one order, the rarest first. Two sets with a si
 common shingle among the first ``n - ceil(t * n) + 1`` of each: their *prefixes*. Call the least document that has
 a shingle its *hub*, and the hubs of a document's prefix its *cells*. Similar documents always have a cell in
 common. Most documents have no cell at all, and a near copy has only a few.
+
+One of those cells is that of their very first common shingle, and there the whole of their intersection lies at or
+after each one's first shingle of that hub. So in every cell, a document can *skip* the shingles that come before. In the
+cell of a template, that leaves nothing but the template.
 """
 
 from collections.abc import Iterator
@@ -25,7 +29,7 @@ from rollbook.llm.arrays import hash_together, offsets_of, owners, ranges, runs,
 from rollbook.llm.blocks import BLOCKS, pool_rows, pooled, reduce_shards, shard_count, table_of, to_blocks
 from rollbook.llm.texts import split_words, task_text, text_slices
 
-_PROFILES = "doc_id long, n_shingles long, n_shared long, shared binary, cells array<long>"
+_PROFILES = "doc_id long, n_shingles long, n_shared long, shared binary, cells array<long>, skips array<long>"
 
 # A shingle is *hot* if a sample of the documents has it this often. That only decides which task handles it.
 _SAMPLE_ONE_IN = 128
@@ -53,10 +57,10 @@ class Similarity:
 
 
 def shingle_profiles(docs: DataFrame, similarity: Similarity, shard_text_bytes: int) -> DataFrame:
-    """For each document that has words: ``n_shingles``, its ``cells`` and, if it has any, its ``shared`` shingles.
+    """For each document that has words: ``n_shingles``, its ``cells`` with their ``skips``, and its ``shared`` shingles.
 
-    ``unpack_shingles`` reads those. Every row must have a ``doc_id`` of its own. Shingles are told apart by 64-bit
-    hashes.
+    ``unpack_shingles`` reads those; a document without cells has none. Every row must have a ``doc_id`` of its own.
+    Shingles are told apart by 64-bit hashes.
     """
     texts = docs.select("doc_id", task_text())
     shuffle = _ShingleShuffle(similarity, shard_count(docs, shard_text_bytes), *_hot_shingles(texts, similarity))
@@ -79,17 +83,17 @@ def shingle_sets(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndar
     return hashes[is_new[:-1]], offsets_of(is_new)[offsets]
 
 
-def unpack_shingles(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of some documents' ``shared`` shingles, and their offsets."""
+def unpack_shingles(packed: list[bytes], skips: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some documents' ``shared`` shingles but for so many at the start of each, and their offsets."""
     decompress = zstandard.ZstdDecompressor().decompress
     planes = (np.frombuffer(decompress(each), np.uint8).reshape(8, -1) for each in packed)
-    sets = [each.T.copy().view(np.int64).cumsum() for each in planes]
+    sets = [each.T.copy().view(np.int64).cumsum()[skip:] for each, skip in zip(planes, skips, strict=True)]
     return np.concatenate(sets), offsets_of([len(each) for each in sets])
 
 
 def _pack_shingles(ids: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """The gaps between the sorted ids, with the bytes of one significance together. Equal sets pack alike."""
-    gaps = np.diff(np.sort(ids), prepend=0)
+    """The gaps between the ids, with the bytes of one significance together. Equal sets pack alike."""
+    gaps = np.diff(ids, prepend=0)
     return compressor.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
@@ -162,7 +166,8 @@ class _ShingleShuffle:
 
     def build_profiles(self, _: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
         # Of equally rare shingles, those with the greatest hub come first. That keeps a prefix to few cells.
-        doc_ids, sizes, rarity, hubs, ids = table.take(np.lexsort((~table[3], table[2], table[0])), axis=1)
+        order = np.lexsort((table[4], ~table[3], table[2], table[0]))
+        doc_ids, sizes, rarity, hubs, ids = table.take(order, axis=1)
         offsets, is_shared = runs(doc_ids), rarity > 0
         doc_ids, sizes = doc_ids[offsets[:-1]], np.maximum.reduceat(sizes, offsets[:-1])
         hubs, ids, offsets = hubs[is_shared], ids[is_shared], offsets_of(is_shared)[offsets]
@@ -170,7 +175,8 @@ class _ShingleShuffle:
         shared = np.diff(offsets)
         in_prefix = np.maximum(self.similarity.prefix_length(sizes) - (sizes - shared), 0)
         prefix_hubs, prefix_offsets = hubs[ranges(offsets[:-1], in_prefix)], offsets_of(in_prefix)
-        cells = [np.unique(prefix_hubs[first:end]) for first, end in pairwise(prefix_offsets.tolist())]
+        prefixes = (prefix_hubs[first:end] for first, end in pairwise(prefix_offsets.tolist()))
+        cells, skips = zip(*(np.unique(each, return_index=True) for each in prefixes), strict=True)
         compressor = zstandard.ZstdCompressor(level=1)
         sets = zip(np.split(ids, offsets[1:-1]), in_prefix > 0, strict=True)
         packed = [_pack_shingles(each, compressor) if has_cells else None for each, has_cells in sets]
@@ -181,6 +187,7 @@ class _ShingleShuffle:
                 "n_shared": shared,
                 "shared": pa.array(packed, pa.binary()),
                 "cells": pa.array(cells, pa.list_(pa.int64())),
+                "skips": pa.array(skips, pa.list_(pa.int64())),
             }
         )
 

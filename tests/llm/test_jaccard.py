@@ -7,6 +7,7 @@ from itertools import combinations
 import duckdb
 import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 from rollbook.llm import shingles
 from rollbook.llm.arrays import offsets_of
@@ -75,6 +76,48 @@ def test_tiled_cells_and_hot_shingles_lose_no_link(spark, monkeypatch, similarit
     assert sorted(classes.collect()) == plain_classes(texts, similarity.words, similarity.percent)
 
 
+def template_pages(per_group, bridged=False):
+    """Two groups of near copies, with a similarity of about 0.7 between them. Their edits recur in both groups."""
+    draw, texts = random.Random(3), []
+    originals = {group: [f"word{place}-{group * (place >= 165)}" for place in range(200)] for group in (1, 2)}
+    for group in (1, 2) * per_group:
+        words = list(originals[group])
+        words[draw.randrange(len(words))] = f"edit{draw.randrange(2)}"
+        texts.append(" ".join(words))
+    if bridged:
+        texts += (" ".join([*originals[group][:190], *(f"bridge{place}" for place in range(20))]) for group in (1, 2))
+    return dict(enumerate(texts))
+
+
+def test_groups_that_cannot_link_take_work_in_proportion_to_their_size(spark, monkeypatch):
+    examined = spark.sparkContext.accumulator(np.zeros(2), AddingAccumulatorParam(0))
+    search = CountVectorTree.candidates
+
+    def counted(tree, query, wanted):
+        candidates = search(tree, query, wanted)
+        examined.add(np.array([wanted.sum(), len(candidates)]))
+        return candidates
+
+    def pairs_met_and_verified(per_group):
+        before = examined.value.copy()
+        classes = similarity_classes(documents(spark, template_pages(per_group).items()), tile_shingles=30_000)
+        assert [size for _, size in classes.groupBy("component_id").count().collect()] == [per_group] * 2
+        return examined.value - before
+
+    monkeypatch.setattr(CountVectorTree, "candidates", counted)
+    monkeypatch.setattr(shingles, "_SAMPLE_ONE_IN", 16)
+    fewer, more = pairs_met_and_verified(1000), pairs_met_and_verified(2000)
+    assert (fewer > 0).all() and (more < 2.5 * fewer).all()
+    assert more[0] < 2000**2 / 4 and more[1] < 10 * 2000
+
+
+def test_a_single_link_between_two_large_groups_is_found(spark):
+    texts = template_pages(60, bridged=True)
+    wanted = plain_classes(texts)
+    assert len({component for *_, component in wanted}) == 1
+    assert sorted(similarity_classes(documents(spark, texts.items()), tile_shingles=400).collect()) == wanted
+
+
 def test_pairs_are_the_links_between_distinct_sets_and_to_copies(spark):
     texts = edited_families()
     sets = {doc_id: frozenset(shingle_set(text)) for doc_id, text in sorted(texts.items(), reverse=True)}
