@@ -4,22 +4,30 @@ A source's weight is its share of the tokens to some power: 1 keeps the corpus a
 source the same weight. The weights become token budgets. A source meets its budget in *epochs*: each goes
 through the source's blocks of documents in a new seeded order, and the last stops where the budget ends.
 
-All planning is done on a table of token counts. The texts meet only the finished plan, one row per source.
+So every source is one long stream of documents. The tokens that come before a document in that stream decide both
+whether it is within the budget and where in the mix it lies. They are summed on a table of token counts, in stripes
+of bounded size, and the texts meet only the finished schedule.
 """
 
 import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.columns import other_columns, unused_name, word_count
+from rollbook.operators.joins import splittable_join
+from rollbook.operators.ordered import with_running_totals
 from rollbook.storage.scratch import materialize
 
+# Sort a mix by these columns to read it.
+MIX_ORDER = ("position", "source")
+BLOCKS_PER_STRIPE = 16
+
 _BISECTIONS = 50
-# An order of blocks is cut into 2 ** 10 stripes, so that no task sorts all the blocks of a large source.
-_STRIPE_SHIFT = 54
+_MOST_STRIPES = 1 << 20
+_SCHEDULED = ("epoch", "exponent", "source_weight", "block", "position")
 
 
 @dataclass(frozen=True)
@@ -54,6 +62,30 @@ def source_weights(sizes: DataFrame, target: MixTarget = MixTarget()) -> DataFra
     return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": F.least(budget, limit)})
 
 
+def schedule_mix(
+    sizes: DataFrame, target: MixTarget = MixTarget(), block_tokens: int = 1 << 16, seed: int = 0
+) -> DataFrame:
+    """``mix_sources`` for rows of ``doc_id``, ``source`` and ``n_tokens``. Those that share the first two are merged."""
+    sizes = sizes.where("n_tokens > 0").groupBy("doc_id", "source").agg(F.sum("n_tokens").alias("n_tokens"))
+    sizes = materialize(sizes, "sizes")
+    # Within an array, the null source equals itself.
+    plans = source_weights(sizes, target).withColumn("stream", F.array("source")).drop("source")
+    planned = splittable_join(sizes.withColumn("stream", F.array("source")), plans, ["stream"])
+
+    blocks = F.ceil(F.col("tokens") / block_tokens)
+    block = F.pmod(F.xxhash64(F.lit(seed).cast("long"), "doc_id"), blocks)
+    uses = planned.withColumn("epoch", F.expr("explode(sequence(0L, greatest(budget - 1, 0) div tokens))"))
+    uses = uses.withColumns({"block": block, "draw": F.xxhash64(F.lit(seed).cast("long"), "source", "epoch", block)})
+    uses = uses.withColumn("in_block", F.xxhash64("doc_id", "draw"))
+    stripes = F.least(F.ceil(blocks / BLOCKS_PER_STRIPE), F.lit(_MOST_STRIPES))
+    stripe = F.col("epoch") * stripes + F.shiftright((F.shiftright("draw", 32) + (1 << 31)) * stripes, 32)
+    uses = with_running_totals(uses, {"spent": F.col("n_tokens")}, ["stream"], ["draw", "in_block", "doc_id"], stripe)
+
+    position = (F.col("spent") - F.col("n_tokens") / 2) / F.col("budget")
+    placed = uses.where("spent <= budget").withColumns({"source_weight": F.col("weight"), "position": position})
+    return placed.select(*sizes.columns, *_SCHEDULED)
+
+
 def mix_sources(
     docs: DataFrame,
     target: MixTarget = MixTarget(),
@@ -63,42 +95,23 @@ def mix_sources(
 ) -> DataFrame:
     """One row for each time that a document is used. ``tokens`` measures a document; by default, in words.
 
-    Adds ``n_tokens``, the ``exponent``, the ``source_weight``, the ``epoch`` from 0, and the ``block`` with its
-    ``position``, from 0 to about 1. Reading by position spreads every source evenly over the mix. No source
-    exceeds its budget, or falls short of it by as much as the first document left out.
+    Adds ``n_tokens``, the ``epoch`` from 0, the ``exponent``, the ``source_weight``, the ``block`` and the
+    ``position``, in place of any columns of those names. The position is the share of its source's budget that is
+    spent at the middle of the document. So in ``MIX_ORDER``, where equal positions go by source, all sources keep
+    pace with each other to within a document. No source exceeds its budget, or falls short of it by as much as the
+    first document left out, however long that is.
 
     The null source is a source like any other. Documents without tokens, as with a null or empty text, are
-    never used. Rows of a source that share a ``doc_id``, or have none, are used or left out together. The result
-    does not depend on partitioning, and an empty table gives an empty one.
+    never used. Rows of a source that share a ``doc_id``, or have none, are used or left out together, at one
+    position. The result does not depend on partitioning, and an empty table gives an empty one.
     """
-    tokens = (word_count() if tokens is None else tokens).cast("long")
-    sizes = materialize(docs.select("doc_id", "source", tokens.alias("n_tokens")), "sizes").where("n_tokens > 0")
-    plans = source_weights(sizes, target).select(
-        F.struct(
-            "*",
-            F.ceil(F.col("tokens") / block_tokens).alias("blocks"),
-            F.expr("budget div tokens").alias("whole_epochs"),
-            (F.col("budget") % F.col("tokens")).alias("unspent"),
-            F.array().cast("array<long>").alias("stop"),
-        ).alias("plan")
-    )
-    for level in range(3):
-        plans = materialize(_refine_stop(sizes, plans, level, seed), "plans")
-
-    plan = F.col(unused_name(docs, "plan"))
-    planned = docs.join(plans.toDF(unused_name(docs, "plan")), F.col("source").eqNullSafe(plan["source"]))
-    uses = plan["whole_epochs"] + (_place_in_last_epoch(plan, seed) < plan["stop"]).cast("long")
-    epochs = F.when((F.col("n_tokens") > 0) & (uses > 0), F.sequence(F.lit(0), uses - 1))
-    used = planned.withColumn("n_tokens", tokens).withColumn("epoch", F.explode(epochs))
-    progress = F.col("epoch") + _block_order(plan, F.col("epoch"), seed) / 2.0**64 + 0.5
-    added = {
-        "exponent": plan["exponent"],
-        "source_weight": plan["weight"],
-        "block": _block(plan, seed),
-        "position": progress * plan["tokens"] / plan["budget"],
-    }
-    own = other_columns(used, [*added, unused_name(docs, "plan")])
-    return used.select(*own, *(value.alias(name) for name, value in added.items()))
+    tokens = (word_count() if tokens is None else tokens).cast("long").alias("n_tokens")
+    schedule = schedule_mix(docs.select("doc_id", "source", tokens), target, block_tokens, seed)
+    name = unused_name(docs, "use")
+    use, uses = F.col(name), materialize(schedule.select(F.struct("*").alias(name)), "schedule")
+    used = docs.join(uses, F.col("doc_id").eqNullSafe(use["doc_id"]) & F.col("source").eqNullSafe(use["source"]))
+    own = other_columns(docs, ["n_tokens", *_SCHEDULED])
+    return used.select(*own, tokens, *(use[column].alias(column) for column in _SCHEDULED))
 
 
 def _bisect_exponent(tokens: np.ndarray, repeats: np.ndarray, target: MixTarget) -> float:
@@ -115,34 +128,3 @@ def _bisect_exponent(tokens: np.ndarray, repeats: np.ndarray, target: MixTarget)
         middle = (low + high) / 2
         low, high = (middle, high) if too_flat(middle) else (low, middle)
     return high
-
-
-def _refine_stop(sizes: DataFrame, plans: DataFrame, level: int, seed: int) -> DataFrame:
-    """Narrow down where each budget ends: first to a stripe, then to a block in it, then to a document."""
-    plan = F.col("plan")
-    place = _place_in_last_epoch(plan, seed)
-    parts = (
-        sizes.join(plans, F.col("source").eqNullSafe(plan["source"]))
-        .where(F.slice(place, 1, level) == plan["stop"])
-        .groupBy("source", place[level].alias("part"), plan["unspent"].alias("unspent"))
-        .agg(F.sum("n_tokens").alias("n_tokens"))
-    )
-    before = F.sum("n_tokens").over(Window.partitionBy("source").orderBy("part")) - F.col("n_tokens")
-    last = parts.withColumn("unspent", F.col("unspent") - before).where("0 <= unspent and unspent < n_tokens")
-    refined = plan.withField("stop", F.array_append(plan["stop"], F.col("part")))
-    return last.join(plans, F.col("source").eqNullSafe(plan["source"])).select(
-        refined.withField("unspent", F.col("unspent")).alias("plan")
-    )
-
-
-def _place_in_last_epoch(plan: Column, seed: int) -> Column:
-    order = _block_order(plan, plan["whole_epochs"], seed)
-    return F.array(F.shiftright(order, _STRIPE_SHIFT), order, F.xxhash64("doc_id", order))
-
-
-def _block(plan: Column, seed: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), plan["blocks"])
-
-
-def _block_order(plan: Column, epoch: Column, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "source", epoch, _block(plan, seed))

@@ -1,13 +1,17 @@
-"""The exponent meets its target, and the mix meets its budgets."""
+"""The exponent meets its target, and the mix equals a schedule that is made one document at a time."""
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.llm.mixing import MixTarget, mix_sources, source_weights
+from rollbook.llm.mixing import MIX_ORDER, MixTarget, mix_sources, source_weights
+from rollbook.llm.queries import temperature_mix
+from tests.llm.corpus import spark_hash, words_of
 
 SCHEMA = "doc_id long, text string, source string"
 DOCUMENTS_PER_SOURCE = {"web": 900, "books": 200, "code": 90, None: 40}
@@ -25,6 +29,69 @@ def weights(spark, target):
     return source_weights(spark.createDataFrame(sizes, "source string, n_tokens long"), target).collect()
 
 
+def plain_schedule(documents, target=MixTarget(), block_tokens=1 << 16, seed=0):
+    """From each document's id, text and source: the position, source, id, epoch and size of each use, in order."""
+    sizes = defaultdict(dict)
+    for doc_id, text, source in documents:
+        if words_of(text):
+            sizes[source][doc_id] = len(words_of(text))
+    tokens = {source: sum(own.values()) for source, own in sizes.items()}
+
+    def shares(exponent):
+        return {source: it**exponent / sum(each**exponent for each in tokens.values()) for source, it in tokens.items()}
+
+    exponent, whole = 1.0, target.size * sum(tokens.values())
+    for halvings in range(1, 51):
+        tried = shares(exponent - 0.5**halvings)
+        entropy = -sum(share * math.log(share, len(tried)) for share in tried.values())
+        if entropy <= target.entropy and all(tried[it] * whole <= target.max_epochs * tokens[it] for it in tokens):
+            exponent -= 0.5**halvings
+
+    uses = []
+    for source, share in shares(exponent).items():
+        budget, spent = min(round(share * whole), math.floor(target.max_epochs * tokens[source])), 0
+        for epoch in range(math.ceil(target.max_epochs)):
+            blocks = defaultdict(list)
+            for doc_id in sizes[source]:
+                block = spark_hash(seed, doc_id) % math.ceil(tokens[source] / block_tokens)
+                blocks[spark_hash(seed, source, epoch, block)].append(doc_id)
+            for draw, members in sorted(blocks.items()):
+                for _, doc_id in sorted((spark_hash(doc_id, draw), doc_id) for doc_id in members):
+                    spent += (size := sizes[source][doc_id])
+                    if spent <= budget:
+                        uses.append(((spent - size / 2) / budget, source, doc_id, epoch, size))
+    return sorted(uses, key=lambda use: (use[0], use[1] is not None, use[1]))
+
+
+def in_mix_order(mixed):
+    return mixed.orderBy(*MIX_ORDER).select("position", "source", "doc_id", "epoch", "n_tokens").collect()
+
+
+def greatest_imbalance(uses):
+    """Over all prefixes of some sources and sizes: the most tokens by which a source is off its share of the whole."""
+    whole, so_far, worst = Counter(), Counter(), 0
+    for source, size in uses:
+        whole[source] += size
+    for source, size in uses:
+        so_far[source] += size
+        worst = max(worst, *(abs(so_far[it] - whole[it] * so_far.total() / whole.total()) for it in whole))
+    return worst
+
+
+def test_skewed_sources_follow_the_plain_schedule_and_keep_pace_in_every_prefix(corpus):
+    target = MixTarget(entropy=0.95, max_epochs=3.5, size=1.2)
+    mixed = in_mix_order(mix_sources(corpus, target, block_tokens=100, seed=7))
+    assert mixed == plain_schedule(corpus.collect(), target, block_tokens=100, seed=7)
+    assert greatest_imbalance([(row.source, row.n_tokens) for row in mixed]) <= 30
+
+
+def test_the_job_follows_the_plain_schedule_without_python(spark, medium_dir):
+    documents = pq.read_table(f"{medium_dir}/documents.parquet", columns=["doc_id", "text", "source"]).to_pylist()
+    job = temperature_mix(spark, medium_dir)
+    assert in_mix_order(job) == plain_schedule(row.values() for row in documents)
+    assert not re.search("Python|Pandas|Arrow", job._jdf.queryExecution().executedPlan().toString())
+
+
 def test_the_exponent_meets_the_entropy(spark):
     rows = weights(spark, MixTarget(entropy=0.9, max_epochs=100))
     assert -sum(row.weight * math.log(row.weight) for row in rows) == pytest.approx(0.9 * math.log(4))
