@@ -16,10 +16,11 @@ from rollbook.llm.piece_coding import encode_pieces
 from rollbook.llm.pieces import PieceVocabulary
 from rollbook.llm.quality import judge_quality
 from rollbook.llm.repeats import find_repeats, unrepeated_bytes
-from rollbook.llm.secrets import PATTERNS, RANDOM, find_secrets, label_samples, train_randomness_model
+from rollbook.llm.secrets import PATTERNS, RANDOM, find_secrets, train_randomness_model
 from rollbook.llm.tables import BYTE_TOKENIZER, PIECE_MODEL, read_corpus_table, tokenizer_file
 from rollbook.llm.token_counts import count_tokens
 from rollbook.llm.token_files import read_token_files, write_token_files
+from rollbook.llm.token_samples import label_samples
 from rollbook.llm.toxicity import score_toxicity, train_toxicity_model
 from rollbook.llm.whitening import fit_whitening, whiten
 from rollbook.storage.scratch import output_folder

@@ -2,19 +2,21 @@
 
 Three patterns find the secrets that announce themselves. Any other long token is put to two character
 Markov models, one of random strings and one of ordinary identifiers, and is a secret if the first explains
-it far better than the second.
+it better than the second by more than a threshold. That is fitted on labelled samples that the models have not seen.
 """
 
 import codecs
+import math
 import string
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.columns import let, whole_text
+from rollbook.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,9 @@ _ALPHABET = " " + string.ascii_uppercase + string.ascii_lowercase + string.digit
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 # Each character's own transitions are blended with this many that follow the overall character frequencies.
 _PRIOR_TRANSITIONS = 20
+_HELD_OUT_ONE_IN = 5
+# Held-out ratios are counted in steps of this many nats per character.
+_RATIO_STEP = 0.01
 
 
 @dataclass(frozen=True)
@@ -52,7 +57,7 @@ class RandomnessModel:
 
     log_ratios: np.ndarray
     min_length: int = 16
-    min_ratio_per_character: float = 0.75
+    min_ratio_per_character: float = math.inf
     min_distinct_characters: int = 6
 
     def log_likelihood_ratio(self, token: Column) -> Column:
@@ -77,41 +82,36 @@ class RandomnessModel:
         return token.rlike("[A-Za-z]") & (self.log_likelihood_ratio(token) >= needed) & is_varied
 
 
-def train_randomness_model(samples: DataFrame) -> RandomnessModel:
-    """Fit both Markov models to the tokens of all ``samples``, which have a ``text`` and a label ``is_random``.
+def train_randomness_model(
+    samples: DataFrame, max_false_alarms: float = 0.001, max_misses: float = 0.005
+) -> RandomnessModel:
+    """Fit both Markov models and the threshold to the tokens of ``samples``, which have ``text`` and ``is_random``.
 
-    Rows with a null in either are ignored. A class without samples has all characters equally likely. What
-    is collected is one count per class and pair of characters.
+    A fifth of the tokens are held out for the threshold. It flags at most the share ``max_false_alarms`` of their long
+    identifiers. If there is room, it lies halfway from there to where it would miss ``max_misses`` of the random ones.
+
+    Rows with a null in either column are ignored. A class without samples has all characters equally likely, and
+    without any long identifier to test on, the model flags nothing. What is collected is one count per class and pair
+    of characters, and a histogram of ratios.
     """
     tokens = samples.where(F.col("is_random").isNotNull()).select(
         F.col("is_random").cast("boolean").cast("int"),
         F.explode(F.regexp_extract_all(whole_text(), F.lit(f"{_TOKEN_CHARACTER}+"), 0)).alias("token"),
     )
-    pairs = F.regexp_extract_all(F.concat(F.lit(" "), "token"), F.lit("(?=(..))."), 1)
-    transitions = tokens.select("is_random", F.explode(pairs).alias("pair")).groupBy("is_random", "pair").count()
-
-    counts = np.zeros((2, len(_ALPHABET), len(_ALPHABET)))
-    for is_random, (before, after), count in transitions.collect():
-        counts[is_random, _ALPHABET.index(before), _ALPHABET.index(after)] = count
-    frequencies = counts.sum(axis=1, keepdims=True) + 1
-    counts += _PRIOR_TRANSITIONS * frequencies / frequencies.sum(axis=2, keepdims=True)
-    ordinary, random = np.log(counts / counts.sum(axis=2, keepdims=True))
-    return RandomnessModel(random - ordinary)
+    tokens, is_held_out = materialize(tokens, "tokens"), F.xxhash64("token") % _HELD_OUT_ONE_IN == 0
+    model = RandomnessModel(_log_ratios(tokens.where(~is_held_out)))
 
+    step = F.floor(model.log_likelihood_ratio(F.col("token")) / F.length("token") / _RATIO_STEP)
+    held_out = tokens.where(is_held_out & (F.length("token") >= model.min_length))
+    is_random, steps, counts = np.reshape(held_out.groupBy("is_random", step).count().collect(), (-1, 3)).T
 
-def label_samples(docs: DataFrame, per_class: int = 50_000, from_documents: int = 2_000) -> DataFrame:
-    """Labelled samples for a corpus that has none, at most ``per_class`` of each class.
+    def quantile(label: int, share: float, otherwise: float) -> float:
+        own = is_random == label
+        return np.quantile(steps[own], share, weights=counts[own], method="inverted_cdf") if own.any() else otherwise
 
-    The identifiers are phrases of about ``from_documents`` documents, joined as programmers join them, so the
-    model knows the corpus's own languages. The random strings are hashes, in the usual encodings of keys.
-    """
-    one_in = max(1, docs.count() // from_documents)
-    phrase = F.explode(F.regexp_extract_all(whole_text(), F.lit("[A-Za-z]+(?: [A-Za-z]+){0,2}"), 0))
-    phrases = docs.where(F.xxhash64(whole_text()) % one_in == 0).select(phrase.alias("phrase")).distinct()
-    phrases = phrases.orderBy(F.xxhash64("phrase")).limit(per_class)
-    serials = docs.sparkSession.range(per_class)
-    ordinary = phrases.select(_as_identifier(F.col("phrase")).alias("text"), F.lit(False).alias("is_random"))
-    return ordinary.union(serials.select(_as_key(F.col("id")), F.lit(True)))
+    lowest = quantile(0, 1 - max_false_alarms, math.inf) + 1
+    highest = max(lowest, quantile(1, max_misses, lowest))
+    return replace(model, min_ratio_per_character=float(lowest + highest) / 2 * _RATIO_STEP)
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
@@ -151,6 +151,19 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, marker: str = "[SECR
     return docs.withColumn("text", F.coalesce(let(_secret_spans(model), redacted), "text"))
 
 
+def _log_ratios(tokens: DataFrame) -> np.ndarray:
+    pairs = F.regexp_extract_all(F.concat(F.lit(" "), "token"), F.lit("(?=(..))."), 1)
+    transitions = tokens.select("is_random", F.explode(pairs).alias("pair")).groupBy("is_random", "pair").count()
+
+    counts = np.zeros((2, len(_ALPHABET), len(_ALPHABET)))
+    for is_random, (before, after), count in transitions.collect():
+        counts[is_random, _ALPHABET.index(before), _ALPHABET.index(after)] = count
+    frequencies = counts.sum(axis=1, keepdims=True) + 1
+    counts += _PRIOR_TRANSITIONS * frequencies / frequencies.sum(axis=2, keepdims=True)
+    ordinary, random = np.log(counts / counts.sum(axis=2, keepdims=True))
+    return random - ordinary
+
+
 def _secret_spans(model: RandomnessModel) -> Column:
     found = [
         _spans(pattern, rank, lambda secret, least=pattern.min_length: F.length(secret) >= least)
@@ -201,28 +214,3 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         return F.transform(totals, lambda total, at: F.coalesce(combine(total, F.get(totals, at - back)), total))
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, stride)
-
-
-def _as_identifier(phrase: Column) -> Column:
-    def joined(words: Column, separator: str) -> Column:
-        return F.replace(words, F.lit(" "), F.lit(separator))
-
-    number = F.abs(F.xxhash64(F.reverse(phrase)) % 10_000).cast("int")
-    date = F.date_add(F.lit("2000-01-01").cast("date"), number)
-    styles = [
-        *(joined(phrase, separator) for separator in (" ", "", "_", "-", "/")),
-        joined(F.initcap(phrase), ""),
-        joined(F.initcap(phrase), "_"),
-        joined(F.upper(phrase), "_"),
-        F.concat(joined(F.initcap(phrase), ""), number),
-        F.concat_ws("_", joined(phrase, "_"), date),
-    ]
-    return F.get(F.array(*styles), F.pmod(F.hash(phrase), F.lit(len(styles))))
-
-
-def _as_key(serial: Column) -> Column:
-    hexadecimal = F.sha2(serial.cast("string"), 256)
-    base64 = F.base64(F.unhex(hexadecimal))
-    base62 = F.translate(base64, "+/", "")
-    styles = [hexadecimal, base64, F.translate(base64, "+/", "-_"), base62, F.upper(base62), F.lower(base62)]
-    return F.get(F.array(*styles), (serial % len(styles)).cast("int"))
