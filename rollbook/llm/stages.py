@@ -12,7 +12,8 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.tables import read_corpus_table
@@ -50,6 +51,23 @@ def stage_report(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.json(f"{output_dir}/receipts/*.json", _RECEIPT, multiLine=True).orderBy("finished_at")
 
 
+def stored_position(docs: DataFrame) -> Column:
+    """A number that rises, with gaps, in the order in which a stage wrote its rows.
+
+    Spark reads the largest files first, so that order is taken from their names and from the rows' places in them.
+    Rows that do not come straight from files that Spark wrote are numbered as they lie in their partitions.
+    """
+    as_they_lie = F.monotonically_increasing_id()
+    try:
+        metadata = docs.metadataColumn("_metadata")
+        docs.select(metadata["row_index"])
+    except AnalysisException:
+        return as_they_lie
+    name = r"^part-([0-9]+)-.*c([0-9]+)\."
+    task, file = (F.regexp_extract(metadata["file_name"], name, group).try_cast("long") for group in (1, 2))
+    return F.coalesce(F.shiftleft(task, 40) + F.shiftleft(file, 30) + metadata["row_index"], as_they_lie)
+
+
 def _files_digest(scan: DataFrame) -> str:
     """Changes with the path, size or time of any file that has rows. No column of the table is read."""
     metadata = scan.metadataColumn("_metadata")

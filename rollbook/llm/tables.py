@@ -11,20 +11,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``documents``, ``labels`` or ``embeddings``."""
-    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Send rows to Python 4 MB at a time from now on, unless the session has chosen a size itself.
-
-    Tasks work on less than that at once, while both Java and Python hold several copies of a whole batch.
-    """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, 4 << 20)
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, or else in ``$TOKENIZER_DIR``. Executors need not see it."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

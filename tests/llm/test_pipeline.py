@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from rollbook.llm.stages import run_stages, stage_report
+from rollbook.llm.stages import run_stages, stage_report, stored_position
 from rollbook.llm.tables import DOCUMENT_COLUMNS
-from tests.llm.corpus import odd_rows, prose
+from tests.llm.corpus import odd_rows, prose, words_of
+from tests.llm.test_mixing import greatest_imbalance, plain_schedule
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -33,14 +34,39 @@ def test_junk_copies_and_secrets_do_not_reach_the_mix(spark, piece_models, tmp_p
     for row in mix:
         assert library.decode(row.piece_ids) == prose(100, row.doc_id) + " password=[SECRET]" * (row.doc_id == 50)
 
+    mix.sort(key=lambda row: row.position)
+    assert [row.doc_id for row in mix] == [doc_id for _, _, doc_id, _, _ in plain_schedule(large + small)]
+    assert greatest_imbalance([(row.source, 100) for row in mix]) <= 100
 
-def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path):
-    docs = frame(spark, [(*row, None) for row in odd_rows()])
-    docs = docs.withColumns({name: F.lit("old") for name in ("kept", "original", "plan", "piece_ids")})
+
+def test_the_order_of_a_stored_stage_survives_reading_it_back(spark, tmp_path):
+    rows = spark.range(300, numPartitions=12).selectExpr("id", "repeat(string(id), int(id)) AS text")
+    rows.write.option("maxRecordsPerFile", 10).parquet(str(tmp_path / "stage"))
+    stored = spark.read.parquet(str(tmp_path / "stage"))
+    assert [row.id for row in stored.collect()] != list(range(300))
+    for docs in (rows, stored):
+        assert [row.id for row in sorted(docs.select(stored_position(docs), "id").collect())] == list(range(300))
+
+
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, piece_models, tmp_path):
+    rows = odd_rows()
+    rows[8] = 8, rows[8][1] + " token=madeup123456"
+    docs = frame(spark, [(*row, None) for row in rows])
+    before = docs.collect()
+    docs = docs.withColumns({name: F.lit("old") for name in ("kept", "original", "use", "position", "piece_ids")})
     results = [stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES]
-    assert [len(result.collect()) for result in results] == [4, 11, 12, 9, 12]
     assert all(result.dtypes == docs.select(*DOCUMENT_COLUMNS).dtypes for result in results[:-1])
 
+    good, distinct, redacted, mixed, encoded = (result.collect() for result in results)
+    assert Counter(good) == Counter(before[8:])
+    assert Counter(distinct) == Counter(set(before))
+    without_secret = rows[8][1].replace("madeup123456", "[SECRET]")
+    assert redacted == [*before[:8], (8, without_secret, None, None, len(without_secret)), *before[9:]]
+    assert Counter(mixed) == Counter(row for row in before if words_of(row.text))
+    library = SentencePieceProcessor(model_file=piece_models["bpe"][0])
+    encoded.sort(key=lambda row: row.position)
+    assert [(row.doc_id, row.piece_ids) for row in encoded] == [(it, library.encode(text or "")) for it, text in rows]
+
 
 def test_a_stopped_run_carries_on_unless_its_documents_or_stages_have_changed(spark, tmp_path):
     ran, table = [], str(tmp_path / "documents.parquet")

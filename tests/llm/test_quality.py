@@ -1,10 +1,13 @@
 """Quality measures against their plain definitions, and compression bands on made-up junk."""
 
 import base64
+import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow.parquet as pq
+import zstandard
 
 from rollbook.llm.quality import QualityRules, fit_bands, judge_quality
 from rollbook.llm.queries import compression_quality
@@ -54,6 +57,44 @@ def test_bands_reject_what_repeated_windows_miss(spark):
     assert {row.reason: row.text for row in judged.collect()} == texts
 
 
+def plain_ratio(content):
+    compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
+    return min(1, (len(compressor.compress(content)) - len(compressor.compress(b""))) / len(content))
+
+
+def plain_verdict(content):
+    """Why the default bands reject some bytes as a whole, if they do."""
+    bands = QualityRules().bands
+    length = min(max(len(content), bands[0][0]), bands[-1][0])
+    shorter, longer = next(pair for pair in pairwise(bands) if length <= pair[1][0])
+    along = math.log(length / shorter[0], longer[0] / shorter[0])
+    lowest, highest = (shorter[side] + along * (longer[side] - shorter[side]) for side in (1, 2))
+    return "repetitive" if plain_ratio(content) < lowest else "incompressible" if plain_ratio(content) > highest else None
+
+
+def test_verdicts_of_blends_of_prose_noise_and_filler_match_a_plain_version(spark):
+    draw, texts = random.Random(4), []
+    for seed in range(300):
+        noise = base64.b85encode(draw.randbytes(draw.choice([0, 300, 3000, 9000]))).decode()
+        texts.append(f"{prose(draw.choice([25, 200, 1500]), seed)} {noise} {'=' * draw.choice([0, 0, 900, 9000])}")
+
+    def reason(content):
+        chunks = [content[max(0, min(start, len(content) - 2048)) :][:2048] for start in range(0, len(content), 2048)]
+        bad = sum(plain_verdict(chunk) is not None for chunk in chunks)
+        return plain_verdict(content) or ("bad_chunks" if 100 * bad > 40 * len(chunks) else None)
+
+    judged = sorted(judge_quality(documents(spark, enumerate(texts))).collect())
+    assert [row.reason for row in judged] == [reason(text.encode()) for text in texts]
+    assert {row.reason for row in judged} == {None, "repetitive", "incompressible", "bad_chunks"}
+
+
+def test_a_ratio_that_equals_a_limit_is_inside_the_band(spark):
+    docs, ratio = documents(spark, [(1, prose(100, 1))]), plain_ratio(prose(100, 1).encode())
+    limits = [(ratio, ratio), (math.nextafter(ratio, 1), 1), (0, math.nextafter(ratio, 0))]
+    reasons = [judge_quality(docs, QualityRules(bands=((1, *band),))).first().reason for band in limits]
+    assert reasons == [None, "repetitive", "incompressible"]
+
+
 def test_fitted_bands_keep_a_script_that_compresses_badly(spark):
     def ideographs(seed, distinct=20_000):
         draw = random.Random(seed)

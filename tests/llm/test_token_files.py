@@ -16,7 +16,7 @@ from rollbook.llm.__main__ import main
 from rollbook.llm.byte_bpe import TokenEncoder
 from rollbook.llm.tables import BYTE_TOKENIZER, tokenizer_file
 from rollbook.llm.token_files import TokenFile, read_token_files, write_token_files
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, spark_hash
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "'s", "a", "É", "9", "!", ",", ".", "😀", "<|endoftext|>"]
 
@@ -79,6 +79,13 @@ def test_odd_rows_come_back_from_several_files(spark, settings, tmp_path):
     assert read_token_files(spark, str(tmp_path)).orderBy("start").collect() == list(expected_rows(odd_rows()))
 
 
+def test_different_texts_of_one_id_are_ordered_by_their_hashes(spark, tmp_path):
+    texts, path = [f"text number {number}" for number in range(30)], tokenizer_file(BYTE_TOKENIZER)
+    write_token_files(documents(spark, [(7, text) for text in texts]), TokenEncoder(path), str(tmp_path), end_id=2)
+    written = [row.ids[:-1] for row in read_token_files(spark, str(tmp_path)).orderBy("start").collect()]
+    assert Tokenizer.from_file(path).decode_batch(written) == sorted(texts, key=spark_hash) != texts
+
+
 def test_no_rows_give_no_files(spark, tmp_path):
     write_token_files(documents(spark, []), TokenEncoder(tokenizer_file(BYTE_TOKENIZER)), str(tmp_path), end_id=2)
     assert read_token_files(spark, str(tmp_path)).collect() == list(tmp_path.glob("*.s8b")) == []

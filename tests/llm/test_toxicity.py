@@ -1,17 +1,24 @@
 """Toxicity on held-out documents. The insults here are made up for the test."""
 
+import math
 import random
+import shutil
+import string
 import zlib
+from collections import Counter, defaultdict
+from itertools import pairwise
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rollbook.llm.kneser_ney import estimate_discounts
 from rollbook.llm.queries import toxicity_scores
 from rollbook.llm.toxicity import load_toxicity_model, save_toxicity_model, score_toxicity, train_toxicity_model
 from rollbook.storage.scratch import scratch_scope
-from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.llm.corpus import documents, odd_rows, prose, spark_hash, words_of
 
 LABELS = "doc_id long, toxic int"
 
@@ -26,6 +33,74 @@ def insulting(length, seed, insults=("grobnak", "Grobnish!", "zwerp")):
 TRAINING = {seed: insulting(80, seed) if seed % 5 == 0 else prose(80, seed) for seed in range(100, 400)}
 
 
+def plain_words(text):
+    return [word.lower().strip(string.punctuation) for word in words_of(text)]
+
+
+def toxic_share(fractions, shared):
+    """The share of an expression whose distinct contexts are toxic by these fractions."""
+    own = (sum(fractions) + 0.1 * shared) / (len(fractions) + 0.1)
+    divergence = own * math.log(own / shared) + (1 - own) * math.log((1 - own) / (1 - shared))
+    evidence = len(fractions) / (1 + len(fractions) / 32)
+    odds_against = math.sqrt(1 + evidence) * math.exp(6 - evidence * divergence)
+    return min(max(shared + (own - shared) / (1 + odds_against), 1e-4), 1 - 1e-4)
+
+
+def discounts_of(counts):
+    tally = Counter(counts.values())
+    discounts = estimate_discounts([tally[count] for count in (1, 2, 3, 4)])
+    return {key: discounts[min(count, 3) - 1] for key, count in counts.items()}
+
+
+class PlainModels:
+    """Both class models, written with dictionaries. None stands for the start of a text."""
+
+    def __init__(self, labelled):
+        triples, pairs, words, stems = (defaultdict(list) for _ in range(4))
+        for text, toxic in set(labelled):
+            tokens = [None, None, *plain_words(text)]
+            for triple in zip(tokens, tokens[1:], tokens[2:], strict=False):
+                triples[triple].append(toxic)
+        counts = Counter()
+        for (_, *pair), labels in triples.items():
+            pairs[*pair].append(fmean(labels))
+            counts[*pair] += len(labels)
+        toxic_counts = Counter((*pair,) for (_, *pair), labels in triples.items() for toxic in labels if toxic)
+        for pair, count in counts.items():
+            words[pair[1]].append(toxic_counts[pair] / count)
+            stems[pair[1][:4]].append(toxic_counts[pair] / count)
+
+        self.overall = (sum(map(sum, words.values())) + 1) / (len(pairs) + 2)
+        self.stem_shares = {stem: toxic_share(it, self.overall) for stem, it in stems.items()}
+        self.word_shares = {word: toxic_share(it, self.stem_shares[word[:4]]) for word, it in words.items()}
+        taken_off = discounts_of({word: len(it) for word, it in words.items()})
+        self.unknown = sum(taken_off.values()) / len(pairs) / (len(words) + 1)
+        self.continuations = {word: (len(it) - taken_off[word]) / len(pairs) for word, it in words.items()}
+        self.vocabulary = [*words, " unknown"]
+        self.backoff_mass = [sum(self.backoff(toxic, word) for word in self.vocabulary) for toxic in (0, 1)]
+
+        self.kept, self.kept_after, self.set_aside = Counter(), Counter(), Counter()
+        for (context, word), discount in discounts_of(counts).items():
+            share = toxic_share(pairs[context, word], self.word_shares[word])
+            self.set_aside[context] += discount
+            for toxic, part in enumerate([1 - share, share]):
+                self.kept[toxic, context, word] = (counts[context, word] - discount) * part
+                self.kept_after[toxic, context] += self.kept[toxic, context, word]
+
+    def backoff(self, toxic, word):
+        share = self.word_shares.get(word, self.stem_shares.get(word[:4], self.overall))
+        return (self.continuations.get(word, 0) + self.unknown) * (share if toxic else 1 - share)
+
+    def probability(self, toxic, context, word):
+        set_aside = self.set_aside.get(context, 1)
+        mass = self.kept[toxic, context, word] + set_aside * self.backoff(toxic, word)
+        return mass / (self.kept_after[toxic, context] + set_aside * self.backoff_mass[toxic])
+
+    def log_likelihoods(self, text):
+        steps = list(pairwise([None, *plain_words(text)]))
+        return [fmean([math.log(self.probability(toxic, *step)) for step in steps] or [0]) for toxic in (0, 1)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     copies = {1000 + copy: f"{TRAINING[100]} copy{copy}" for copy in range(60)}
@@ -43,6 +118,30 @@ def test_unseen_texts_of_any_length_and_unseen_forms_of_a_stem(spark, model):
     assert min(scores[text] for text in toxic) > 0.5 > 0.3 > max(scores[text] for text in ordinary)
 
 
+def test_both_likelihoods_match_plain_models_of_the_bounded_sample(spark):
+    labels = {doc_id: int(doc_id % 5 == 0) for doc_id in sorted(TRAINING, key=spark_hash)}
+    ordinary, toxic = ([doc_id for doc_id in labels if labels[doc_id] == label] for label in (0, 1))
+    assert len(toxic) < 100 < len(ordinary)
+    plain = PlainModels((TRAINING[doc_id], labels[doc_id]) for doc_id in ordinary[:100] + toxic)
+    for label, context in [(0, None), (1, "ka"), (0, "grobnak"), (1, "unseen")]:
+        assert sum(plain.probability(label, context, word) for word in plain.vocabulary) == pytest.approx(1)
+
+    labelled = spark.createDataFrame(list(labels.items()), LABELS)
+    model = train_toxicity_model(documents(spark, TRAINING.items()), labelled, max_per_class=100)
+    texts = [*odd_rows(), *list(TRAINING.items())[:20], (900, insulting(60, 7, ["Grobnesque?"]))]
+    for row in score_toxicity(documents(spark, texts), model).collect():
+        wanted = pytest.approx(plain.log_likelihoods(row.text), rel=1e-9)
+        assert [row.ordinary_log_likelihood, row.toxic_log_likelihood] == wanted
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_class_put_every_score_near_that_class(spark, label):
+    docs = documents(spark, TRAINING.items())
+    model = train_toxicity_model(docs, docs.selectExpr("doc_id", f"{label} AS toxic"))
+    scored = score_toxicity(documents(spark, [(1, prose(50, 1)), (2, insulting(50, 2))]), model)
+    assert [row.score for row in scored.collect()] == pytest.approx([label] * 2, abs=0.05)
+
+
 def test_each_class_model_is_a_distribution(model):
     vocabulary = {word.lower().strip("!") for text in TRAINING.values() for word in text.split()}
     first_words = [*vocabulary, *(f"copy{copy}" for copy in range(60)), "qqqq"]
@@ -79,3 +178,13 @@ def test_the_job_is_accurate_on_the_held_out_fold(spark, medium_dir):
     outcomes = [(labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels]
     caught, wrong = outcomes.count((1, 1)), outcomes.count((0, 1)) + outcomes.count((1, 0))
     assert 2 * caught / (2 * caught + wrong) >= 0.85
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, small_dir, tmp_path):
+    labels = pq.read_table(f"{small_dir}/labels.parquet")
+    rows = [it | {"toxic": it["toxic"] ^ (zlib.crc32(b"%d" % it["doc_id"]) % 4 == 2)} for it in labels.to_pylist()]
+    assert rows != labels.to_pylist()
+    pq.write_table(pa.Table.from_pylist(rows, labels.schema), tmp_path / "labels.parquet")
+    shutil.copyfile(f"{small_dir}/documents.parquet", tmp_path / "documents.parquet")
+    given, flipped = (dict(toxicity_scores(spark, it).select("doc_id", "score").collect()) for it in (small_dir, tmp_path))
+    assert flipped == pytest.approx(given, rel=1e-9)
