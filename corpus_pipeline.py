@@ -3,36 +3,47 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its result is stored
 as Parquet in a shared folder before the next begins, so a lost executor never costs more than one stage.
 All stages but the last return the columns of ``documents``. Any other column is dropped, and no rows give no rows.
+Every stage works on whole texts, however long, and takes a null in any column.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.jaccard import drop_near_duplicates
-from rollbook.llm.mixing import mix_sources
+from rollbook.llm.mixing import MIX_ORDER, mix_sources
 from rollbook.llm.piece_coding import encode_pieces
 from rollbook.llm.pieces import PieceVocabulary
 from rollbook.llm.quality import judge_quality
-from rollbook.llm.secrets import label_samples, redact_secrets, train_randomness_model
-from rollbook.llm.stages import run_stages
-from rollbook.llm.tables import DOCUMENT_COLUMNS, PIECE_MODEL, prefer_small_batches, read_corpus_table, tokenizer_file
+from rollbook.llm.secrets import redact_secrets, train_randomness_model
+from rollbook.llm.stages import run_stages, stored_position
+from rollbook.llm.tables import DOCUMENT_COLUMNS, PIECE_MODEL, tokenizer_file
+from rollbook.llm.token_samples import label_samples
 from rollbook.storage.scratch import output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are too short, as null and empty ones are, or repetitive, or incompressible."""
-    prefer_small_batches(spark)
+    """Drop the texts that are too short, as null and empty ones are, or repetitive, or incompressible.
+
+    A very long text is judged as a whole and chunk by chunk. A measure that equals its limit passes, and repeated rows
+    all stay or all go.
+    """
     return judge_quality(docs.select(*DOCUMENT_COLUMNS)).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies, that of the least id. Texts without words all stay."""
-    prefer_small_batches(spark)
+    """Keep one row of each group of copies and near copies: that of the least id, and of one id the greatest text.
+
+    A very long text is compared by all its shingles, and a similarity of exactly 0.75 is a link. Texts without words
+    and rows without an id all stay.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials, and correct ``n_chars`` where a text changes. Every row stays, and null stays null."""
+    """Redact credentials, and correct ``n_chars`` where a text changes. Every row stays, and null stays null.
+
+    A very long text is scanned to its end. Secrets that overlap or start together become one marker.
+    """
     model = train_randomness_model(label_samples(docs))
     redacted = redact_secrets(docs.select(*DOCUMENT_COLUMNS, F.col("text").alias("original")), model)
     n_chars = F.when(F.col("text") != F.col("original"), F.length("text")).otherwise(F.col("n_chars"))
@@ -40,14 +51,22 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones: one row for each use of a document, none if it has no words."""
-    return mix_sources(docs.select(*DOCUMENT_COLUMNS)).select(*DOCUMENT_COLUMNS)
+    """Thin out large sources and repeat small ones: one row for each use of a document, none if it has no words.
+
+    The rows are sorted into the order of the mix, in which ties go by source. A very long text is used whole or not at
+    all, and rows that share an id stay side by side.
+    """
+    return mix_sources(docs.select(*DOCUMENT_COLUMNS)).orderBy(*MIX_ORDER).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its SentencePiece ids, none if it is null or empty, and check that they decode."""
-    prefer_small_batches(spark)
-    encoded = encode_pieces(docs.select(*DOCUMENT_COLUMNS), PieceVocabulary.load(tokenizer_file(PIECE_MODEL)))
+    """Replace each row's text by its SentencePiece ids, none if it is null or empty, and check that they decode.
+
+    Sorting by ``position`` gives the order in which the stage before stored the mix. A very long text keeps all its
+    ids, ties between pieces go as in SentencePiece itself, and repeated rows are each encoded.
+    """
+    in_order = docs.select(*DOCUMENT_COLUMNS, stored_position(docs).alias("position"))
+    encoded = encode_pieces(in_order, PieceVocabulary.load(tokenizer_file(PIECE_MODEL)))
     return encoded.drop("text").withColumn("n_pieces", F.size("piece_ids").cast("long"))
 
 
