@@ -27,6 +27,7 @@ BLOCKS = "shard int, block binary"
 # A block costs about as many bytes as ten of its rows, and as much time as a hundred.
 _BLOCK_ROWS = 128
 _LEAST_POOL_ROWS = 1 << 19
+_USUAL_COLUMNS = 4
 # So a task pools about two million rows at most.
 MAX_DIRECT_SHARDS = 1 << 14
 
@@ -43,46 +44,56 @@ def table_of(*columns: np.ndarray) -> np.ndarray:
     return np.stack(columns, dtype=np.int64, casting="unsafe")
 
 
-def pool_rows(shards: int) -> int:
+def pool_rows(shards: int, text_columns: int = 0) -> int:
     """How many rows to pool, for the blocks on their way to so many ``shards`` to be worth sending."""
     ways = shards if shards <= MAX_DIRECT_SHARDS else min(_group_size(shards), MAX_DIRECT_SHARDS)
-    return max(_LEAST_POOL_ROWS, ways * _BLOCK_ROWS)
+    return max(_LEAST_POOL_ROWS, ways * _BLOCK_ROWS) * _USUAL_COLUMNS // (_USUAL_COLUMNS + text_columns)
 
 
 def pooled(tables: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
     """Join consecutive tables until they have ``rows`` rows, which makes fewer and better blocks."""
-    pool = []
+    pool, held = [], 0
     for table in tables:
         pool.append(table)
-        if sum(each.shape[1] for each in pool) >= rows:
-            joined, pool = np.hstack(pool), []
+        if (held := held + table.shape[1]) >= rows:
+            joined, pool, held = np.hstack(pool), [], 0
             yield joined
     if pool:
         yield np.hstack(pool)
 
 
-def to_blocks(table: np.ndarray, shard: np.ndarray, shards: int) -> pa.RecordBatch:
+def to_blocks(table: np.ndarray, shard: np.ndarray, shards: int, text_columns: int = 0) -> pa.RecordBatch:
     """Rows of ``BLOCKS`` that take each row of a table to its ``shard``, out of so many ``shards``.
 
-    The first column is stored as differences, so it takes little room if the rows are sorted by it.
+    The first column is stored as differences, so it takes little room if the rows are sorted by it. The last
+    ``text_columns`` hold bytes of text, and are stored row by row.
     """
     if shards <= MAX_DIRECT_SHARDS:
-        return _pack(table, shard)
+        return _pack(table, shard, text_columns)
     group, place = np.divmod(shard, _group_size(shards))
-    return _pack(table_of(*table, place), group)
+    return _pack(table_of(table[0], place, *table[1:]), group, text_columns)
 
 
 def reduce_shards(
     blocks: DataFrame, shards: int, reduce: Callable[[int, np.ndarray], Iterable[pa.RecordBatch]], schema: str = BLOCKS
 ) -> DataFrame:
     """Shuffle blocks to their shards. ``reduce`` takes a shard's number and table, and yields rows of ``schema``."""
+    return stream_shards(blocks, shards, lambda shard, tables: reduce(shard, np.hstack(list(tables))), schema)
+
+
+def stream_shards(
+    blocks: DataFrame,
+    shards: int,
+    reduce: Callable[[int, Iterator[np.ndarray]], Iterable[pa.RecordBatch]],
+    schema: str = BLOCKS,
+    text_columns: int = 0,
+) -> DataFrame:
+    """Like ``reduce_shards``, but ``reduce`` gets the table of one block after another."""
 
     def on_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from reduce(key[0].as_py(), np.hstack(list(_unpack(batches))))
+        yield from reduce(key[0].as_py(), _unpack(batches))
 
-    if shards > MAX_DIRECT_SHARDS:
-        blocks = _split_groups(blocks, _group_size(shards), pool_rows(shards))
-    return blocks.groupBy("shard").applyInArrow(on_shard, schema)
+    return _split_groups(blocks, shards, text_columns).groupBy("shard").applyInArrow(on_shard, schema)
 
 
 def reduce_runs(
@@ -92,7 +103,7 @@ def reduce_runs(
     reduce: Callable[[ShardTables], Iterable[pa.RecordBatch]],
     schema: str = BLOCKS,
 ) -> DataFrame:
-    """Like ``reduce_shards``, but one call of ``reduce`` streams through a run of so many neighbouring shards."""
+    """Like ``stream_shards``, but one call of ``reduce`` goes through a run of so many neighbouring shards."""
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (
@@ -103,9 +114,8 @@ def reduce_runs(
         for _, run in groupby(slices, lambda each: each[0] // per_run):
             yield from reduce((shard, _unpack(map(itemgetter(1), own))) for shard, own in groupby(run, itemgetter(0)))
 
-    if shards > MAX_DIRECT_SHARDS:
-        blocks = _split_groups(blocks, _group_size(shards), pool_rows(shards))
-    placed = blocks.repartitionById(math.ceil(shards / per_run), F.expr(f"int(shard div {per_run})"))
+    run = F.expr(f"int(shard div {per_run})")
+    placed = _split_groups(blocks, shards).repartitionById(math.ceil(shards / per_run), run)
     return placed.sortWithinPartitions("shard").mapInArrow(on_partition, schema)
 
 
@@ -113,23 +123,27 @@ def _group_size(shards: int) -> int:
     return math.isqrt(shards - 1) + 1
 
 
-def _split_groups(blocks: DataFrame, size: int, rows: int) -> DataFrame:
-    """Turn blocks of groups into blocks of shards. A group is shared by ``size`` lanes, which stream their rows."""
+def _split_groups(blocks: DataFrame, shards: int, text_columns: int = 0) -> DataFrame:
+    """Turn any blocks of groups into blocks of shards. A group has a lane for each shard, which streams its rows."""
+    if shards <= MAX_DIRECT_SHARDS:
+        return blocks
+    size, rows = _group_size(shards), pool_rows(shards, text_columns)
 
     def on_lane(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in pooled(_unpack(batches), rows):
             ordered = table.take(np.argsort(table[0]), axis=1)
-            yield _pack(ordered[:-1], key[0].as_py() * size + ordered[-1])
+            yield _pack(np.delete(ordered, 1, axis=0), key[0].as_py() * size + ordered[1], text_columns)
 
     # The lane depends on the sender and not on the block, which a task that is run again may cut differently.
     in_lanes = blocks.withColumn("lane", F.spark_partition_id() % size)
     return in_lanes.groupBy("shard", "lane").applyInArrow(on_lane, BLOCKS)
 
 
-def _pack(table: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
+def _pack(table: np.ndarray, shard: np.ndarray, text_columns: int) -> pa.RecordBatch:
     # The destinations of one table lie close together, so their low bits tell them apart, and those sort fastest.
     order = np.argsort(shard.astype(np.uint16), kind="stable")
-    table, shard = table.take(order, axis=1), shard[order]
+    table, text = np.split(table, [len(table) - text_columns])
+    table, text, shard = table.take(order, axis=1), text.T.take(order, axis=0), shard[order]
     table[0, 1:] -= np.where(shard[1:] == shard[:-1], table[0, :-1], 0)
     # The bytes of one significance are alike, so each such plane is compressed on its own.
     widths = [(int(column.view(np.uint64).max(initial=1)).bit_length() + 7) // 8 for column in table]
@@ -141,10 +155,11 @@ def _pack(table: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
     compressor, cuts = zstandard.ZstdCompressor(level=1), runs(shard)
 
     def pack(first: int, end: int) -> bytes:
-        stream, parts = compressor.compressobj(size=(end - first) * len(planes)), [bytes([len(widths), *widths])]
+        stream = compressor.compressobj(size=(end - first) * (len(planes) + 8 * text_columns))
+        parts = [bytes([len(widths), *widths]), text_columns.to_bytes(2)]
         for plane in planes:
             parts += stream.compress(plane[first:end]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        return b"".join([*parts, stream.flush()])
+        return b"".join([*parts, stream.compress(text[first:end].tobytes()), stream.flush()])
 
     blocks = [pack(first, end) for first, end in pairwise(cuts.tolist())]
     return pa.record_batch({"shard": shard[cuts[:-1]].astype(np.int32), "block": pa.array(blocks, pa.binary())})
@@ -156,9 +171,12 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for block in (block for batch in batches for block in batch["block"].to_pylist()):
         widths = np.frombuffer(block, np.uint8, block[0], offset=1)
         column, significance = np.nonzero(np.arange(8) < widths[:, None])
-        planes = np.frombuffer(decompress(block[1 + len(widths) :]), np.uint8).reshape(len(column), -1)
-        table = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
-        table[column, :, significance] = planes
+        text_columns = int.from_bytes(block[1 + len(widths) : 3 + len(widths)])
+        content = np.frombuffer(decompress(block[3 + len(widths) :]), np.uint8)
+        rows = len(content) // (len(column) + 8 * text_columns)
+        table = np.zeros((len(widths) + text_columns, rows, 8), np.uint8)
+        table[column, :, significance] = content[: len(column) * rows].reshape(-1, rows)
         table = table.view(np.int64)[:, :, 0]
+        table[len(widths) :] = content[len(column) * rows :].view(np.int64).reshape(rows, -1).T
         np.cumsum(table[0], out=table[0])
         yield table

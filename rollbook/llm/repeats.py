@@ -17,40 +17,42 @@ hashes. Rows that agree in id and text are one document, and each gets its resul
 make no other a repeat. Very long texts are worked on in overlapping pieces, and no rows give no rows.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from rollbook.llm.arrays import hash_together, offsets_of, owners, ranges, runs
-from rollbook.llm.blocks import BLOCKS, pool_rows, pooled, reduce_shards, table_of, to_blocks
-from rollbook.llm.columns import has_repeated_ids, let, other_columns, text_size, whole_text
-from rollbook.llm.stretches import StretchCutter, substrings
-from rollbook.llm.suffixes import HashedText
-from rollbook.llm.texts import SLICE_BYTES, hash_strings, utf8_bytes
+
+from rollbook.llm.arrays import hash_together, offsets_of, ranges, runs, to_lists
+from rollbook.llm.blocks import (
+    BLOCKS,
+    pool_rows,
+    pooled,
+    reduce_shards,
+    shard_count,
+    stream_shards,
+    table_of,
+    to_blocks,
+)
+from rollbook.llm.columns import has_repeated_ids, let, other_columns, whole_text
+from rollbook.llm.stretch_tables import ANCHOR, COUNT, KEY, RUN, joined, repeats_among, without_copies
+from rollbook.llm.stretches import StretchCutter
+from rollbook.llm.texts import utf8_bytes
 from rollbook.storage.scratch import materialize
 
 # ``twin`` tells the different texts of one id apart.
 _DOCUMENT = ["doc_id", "twin"]
-# A run of suffixes of one document, from that at ``first`` to that before ``end``.
-_RUN = dict.fromkeys([*_DOCUMENT, "first", "end"], pa.int64())
-_RUNS = pa.schema(_RUN)
-# Without ``content``, a row stands for a run that is already known to be repeats.
-_STRETCHES = pa.schema({**_RUN, "key": pa.int64(), "anchor": pa.int32(), "content": pa.binary()})
+_SPANS = "doc_id long, twin long, spans array<struct<start long, end long>>"
 
 # A key is crowded if a sample of the documents has this many different stretches for it.
 _SAMPLE_ONE_IN = 128
 _CROWDED_IN_SAMPLE = 4
 _MOST_CROWDED_KEYS = 1 << 20
-# A task sorts about this many bytes of stretches at once, at some 60 bytes of memory each.
-_SORTED_BYTES = 1 << 19
+# A task cuts about this much text at once, at some 50 bytes of memory each.
+_LOT_BYTES = 1 << 18
 
 
 def find_repeats(docs: DataFrame, min_length: int = 100, shard_text_bytes: int = 16 << 20) -> DataFrame:
@@ -60,29 +62,24 @@ def find_repeats(docs: DataFrame, min_length: int = 100, shard_text_bytes: int =
     """
     if min_length < 1:
         raise ValueError("A repeated string has at least one byte.")
-    shards = max(1, math.ceil(text_size(docs) / shard_text_bytes))
+    shards = shard_count(docs, shard_text_bytes)
     documents = _documents(docs)
     named = documents.where(F.isnotnull("doc_id"))
     cutter = StretchCutter(min_length)
     cutter = replace(cutter, crowded=_crowded_keys(named, cutter))
 
     postings = _whole_texts(named).mapInArrow(partial(_send_keys, cutter, shards), BLOCKS)
-    shared = reduce_shards(postings, shards, _keep_shared, from_arrow_schema(_RUNS))
-    suspects = materialize(_merged_by_document(shared, 0), "suspects")
+    suspects = materialize(_spans(reduce_shards(postings, shards, partial(_keep_shared, shards)), shards, 0), "suspects")
     suffixes = suspects.select(F.inline("spans")).agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    # A stretch takes up about eight times as many bytes in a task as it has suffixes.
+    buckets = 1 + 8 * suffixes // shard_text_bytes
 
     placed = _placed_once(documents, shards)
-    chosen = placed.join(suspects.hint("shuffle_hash"), _DOCUMENT, "left").drop("row")
-    chosen = _in_order(chosen.where(F.coalesce(F.size("spans") > 0, F.lit(False))))
-    stretches = chosen.mapInArrow(partial(_send_stretches, cutter), from_arrow_schema(_STRETCHES))
-    # A stretch takes up about four times as many bytes as it has suffixes.
-    buckets = stretches.withColumn("shard", F.pmod("key", F.lit(1 + 4 * suffixes // shard_text_bytes)))
-
-    def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _sort_shard(batches, min_length, 4 * shard_text_bytes)
-
-    repeats = buckets.groupBy("shard").applyInArrow(sort_shard, shared.schema)
-    found = placed.join(_merged_by_document(repeats, min_length - 1).hint("shuffle_hash"), _DOCUMENT, "left")
+    chosen = _in_order(placed.join(suspects.hint("shuffle_hash"), _DOCUMENT).drop("row"))
+    stretches = chosen.mapInArrow(partial(_send_stretches, cutter, buckets), BLOCKS)
+    sort = partial(_sort_shard, cutter, shards, 2 * shard_text_bytes)
+    repeats = _spans(stream_shards(stretches, buckets, sort, text_columns=cutter.words), shards, min_length - 1)
+    found = placed.join(repeats.hint("shuffle_hash"), _DOCUMENT, "left")
     return found.select("row.*", F.coalesce("spans", F.array()).alias("repeats"))
 
 
@@ -148,24 +145,24 @@ def _in_order(documents: DataFrame) -> DataFrame:
     return documents.sortWithinPartitions(*_DOCUMENT)
 
 
-def _merged_by_document(suffix_runs: DataFrame, overhang: int) -> DataFrame:
-    """Each document's ``spans``: its runs, made longer by ``overhang`` and joined where they touch."""
-    span = F.struct(F.col("first").alias("start"), (F.col("end") + overhang).alias("end"))
-    listed = suffix_runs.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(span)).alias("runs"))
-    each = F.col("runs")
-    starts = F.filter(each, lambda it, at: F.coalesce(it["start"] > F.get(each, at - 1)["end"], F.lit(True)))["start"]
-    ends = F.filter(each, lambda it, at: F.coalesce(it["end"] < F.get(each, at + 1)["start"], F.lit(True)))["end"]
-    spans = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-    return listed.select(*_DOCUMENT, spans.alias("spans"))
+def _spans(run_blocks: DataFrame, shards: int, overhang: int) -> DataFrame:
+    """Each document's ``spans``: its runs of suffixes, made longer by ``overhang`` and joined where they touch."""
+
+    def by_document(_: int, suffix_runs: np.ndarray) -> Iterator[pa.RecordBatch]:
+        doc_ids, twins, starts, sizes = joined(suffix_runs, overhang)
+        offsets = np.union1d(runs(doc_ids), runs(twins))
+        spans = to_lists(pa.record_batch({"start": starts, "end": starts + sizes}).to_struct_array(), offsets)
+        yield pa.record_batch({"doc_id": doc_ids[offsets[:-1]], "twin": twins[offsets[:-1]], "spans": spans})
+
+    return reduce_shards(run_blocks, shards, by_document, _SPANS)
 
 
 def _crowded_keys(documents: DataFrame, cutter: StretchCutter) -> pa.Int64Array:
     """The keys that have the most different stretches in a sample: 8 MB at most."""
 
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for passages in _Passages.of(batches, cutter.length):
-            stretches = passages.stretches(cutter)
-            yield pa.record_batch([stretches["key"], hash_strings(stretches["content"]).view(np.int64)], ["key", "hash"])
+        for table in _cut(batches, cutter, with_words=True):
+            yield pa.record_batch({"key": table[KEY], "hash": hash_together(*table[COUNT:]).view(np.int64)})
 
     sample = _whole_texts(documents.where(F.xxhash64(*_DOCUMENT) % _SAMPLE_ONE_IN == 0))
     counted = sample.mapInArrow(variants, "key long, hash long").distinct().groupBy("key").count()
@@ -173,157 +170,77 @@ def _crowded_keys(documents: DataFrame, cutter: StretchCutter) -> pa.Int64Array:
     return crowded.limit(_MOST_CROWDED_KEYS).toArrow()["key"].combine_chunks()
 
 
-@dataclass(frozen=True)
-class _Passages:
-    """Parts of texts, end to end. ``places`` is a table of each one's id, twin and start in its text."""
-
-    places: np.ndarray
-    content: np.ndarray
-    offsets: np.ndarray
+def _cut(batches: Iterable[pa.RecordBatch], cutter: StretchCutter, with_words: bool) -> Iterator[np.ndarray]:
+    """Tables of the stretches of the suffixes in each row's ``spans``, or of just their keys and runs."""
+    for batch in batches:
+        content, texts = utf8_bytes(batch["content"].cast(pa.binary()))
+        row = batch["spans"].value_parent_indices().to_numpy()
+        firsts, ends = (column.to_numpy() for column in batch["spans"].flatten().flatten())
+        pieces = -((firsts - ends) // _LOT_BYTES)
+        row, ends = np.repeat(row, pieces), np.repeat(ends, pieces)
+        firsts = np.repeat(firsts, pieces) + _LOT_BYTES * ranges(pieces * 0, pieces)
+        sizes = np.minimum(np.minimum(ends, firsts + _LOT_BYTES) + cutter.length - 1, np.diff(texts)[row]) - firsts
+        places = table_of(*(batch[name].to_numpy()[row] for name in _DOCUMENT), firsts)
+
+        cuts = runs(offsets_of(sizes)[:-1] // _LOT_BYTES)
+        for lot in map(slice, cuts[:-1], cuts[1:]):
+            own, offsets = content[ranges(texts[row[lot]] + firsts[lot], sizes[lot])], offsets_of(sizes[lot])
+            keys, starts, counts, anchors = cutter.cut(own, offsets)
+            piece = np.searchsorted(offsets, starts, "right") - 1
+            doc_ids, twins, piece_starts = places[:, lot.start + piece]
+            rest = (anchors, *cutter.words_of(own, starts, counts)) if with_words else ()
+            yield table_of(keys, doc_ids, twins, piece_starts + starts - offsets[piece], counts, *rest)
 
-    @classmethod
-    def of(cls, batches: Iterable[pa.RecordBatch], length: int) -> Iterator["_Passages"]:
-        """The bytes that the suffixes in each row's ``spans`` need, in lots of about ``SLICE_BYTES``."""
-        for batch in batches:
-            content, texts = utf8_bytes(batch["content"].cast(pa.binary()))
-            row = batch["spans"].value_parent_indices().to_numpy()
-            firsts, ends = (column.to_numpy() for column in batch["spans"].flatten().flatten())
-            pieces = -((firsts - ends) // SLICE_BYTES)
-            row, ends = np.repeat(row, pieces), np.repeat(ends, pieces)
-            firsts = np.repeat(firsts, pieces) + SLICE_BYTES * ranges(pieces * 0, pieces)
-            ends = np.minimum(np.minimum(ends, firsts + SLICE_BYTES) + length - 1, np.diff(texts)[row])
-            places = table_of(*(batch[name].to_numpy()[row] for name in _DOCUMENT), firsts)
-            for lot in _lots(ends - firsts, SLICE_BYTES):
-                parts = substrings(content, texts[row[lot]] + firsts[lot], texts[row[lot]] + ends[lot])
-                yield cls(places[:, lot], *utf8_bytes(parts))
 
-    def postings(self, cutter: StretchCutter) -> np.ndarray:
-        """A table of each stretch's key, id, twin, first suffix and number of suffixes."""
-        keys, starts, counts, _ = cutter.cut(self.content, self.offsets)
-        return table_of(keys, *self._places_of(starts), counts)
+def _send_keys(cutter: StretchCutter, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A last column marks a key that one pool has twice. One of its stretches tells its shard, and the rest need not."""
+    for table in pooled(_cut(batches, cutter, with_words=False), pool_rows(shards)):
+        order = np.argsort(table[KEY], kind="stable")
+        offsets = runs(table[KEY, order])
+        telling = table_of(*table[:, order[offsets[:-1]]], np.diff(offsets) > 1)
+        yield _by_key(telling, joined(table[RUN, np.delete(order, offsets[:-1])]), 1, shards)
 
-    def stretches(self, cutter: StretchCutter) -> pa.RecordBatch:
-        keys, starts, counts, anchors = cutter.cut(self.content, self.offsets)
-        doc_ids, twins, firsts = self._places_of(starts)
-        content = substrings(self.content, starts, starts + counts + cutter.length - 1)
-        return pa.record_batch([doc_ids, twins, firsts, firsts + counts, keys, anchors, content], schema=_STRETCHES)
 
-    def _places_of(self, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-        passage = np.searchsorted(self.offsets, starts, "right") - 1
-        doc_ids, twins, firsts = self.places[:, passage]
-        return doc_ids, twins, firsts + starts - self.offsets[passage]
+def _keep_shared(shards: int, _: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    _, key, counts = np.unique(table[KEY], return_inverse=True, return_counts=True)
+    yield _by_document(table[RUN, (counts[key] > 1) | (table[-1] > 0)], shards)
 
 
-def _lots(sizes: np.ndarray, lot_size: int) -> Iterator[slice]:
-    return (slice(first, end) for first, end in pairwise(runs(offsets_of(sizes)[:-1] // lot_size).tolist()))
+def _send_stretches(cutter: StretchCutter, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs that are already known to be repeats go without bytes, and with an anchor that no stretch can have."""
+    for table in pooled(_cut(batches, cutter, with_words=True), pool_rows(shards, cutter.words)):
+        yield _by_key(*without_copies(table, cutter.length), cutter.length, shards, cutter.words)
 
 
-def _send_keys(cutter: StretchCutter, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A key that one pool has twice is known to be shared. One of its rows tells its shard; the rest go anywhere."""
-    postings = (passages.postings(cutter) for passages in _Passages.of(batches, cutter.length))
-    for table in pooled(postings, pool_rows(shards)):
-        table = table.take(np.argsort(table[0], kind="stable"), axis=1)
-        offsets = runs(table[0])
-        routes = hash_together(*table)
-        routes[offsets[:-1]] = table[0, offsets[:-1]]
-        is_shared = (np.diff(offsets) > 1)[owners(offsets)]
-        yield to_blocks(table_of(*table, is_shared), routes % np.uint64(shards), shards)
-
-
-def _keep_shared(_: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
-    order = np.argsort(table[0])
-    offsets = runs(table[0, order])
-    shared = order[(np.diff(offsets) > 1)[owners(offsets)] | (table[-1, order] > 0)]
-    doc_ids, twins, firsts, counts = table[1:-1, shared]
-    yield pa.record_batch([doc_ids, twins, firsts, firsts + counts], schema=_RUNS)
-
-
-def _send_stretches(cutter: StretchCutter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for passages in _Passages.of(batches, cutter.length):
-        for part in _whole_keys(passages.stretches(cutter)):
-            earliest, copies = _without_copies(part)
-            anywhere = hash_together(*(column.to_numpy() for column in copies.columns)).view(np.int64)
-            yield pa.record_batch([*copies.columns, anywhere, *[[None] * len(copies)] * 2], schema=_STRETCHES)
-            yield earliest
-
-
-def _sort_shard(batches: Iterable[pa.RecordBatch], length: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
+def _sort_shard(
+    cutter: StretchCutter, shards: int, most_bytes: int, _: int, tables: Iterable[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
     """A shard drops its copies whenever it holds ``most_bytes``, so its memory does not grow with their number."""
-    held, room = [], most_bytes
-    for batch in batches:
-        yield batch.filter(batch["content"].is_null()).select(_RUNS.names)
-        held.append(batch.filter(batch["content"].is_valid()))
-        if (room := room - held[-1].nbytes) < 0 and len(held[-1]):
-            held, copies = map(list, zip(*map(_without_copies, _whole_keys(pa.concat_batches(held))), strict=True))
-            room = max(most_bytes, sum(part.nbytes for part in held))
-            yield from copies
-    for part in _whole_keys(pa.concat_batches(held)):
-        earliest, copies = _without_copies(part)
-        yield from (copies, _repeats(earliest, length))
-
-
-def _whole_keys(stretches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a size that sorts well, in order of key. Stretches that could be equal are neighbours."""
-    keys, anchors = stretches["key"].to_numpy(), stretches["anchor"].to_numpy()
-    sizes = np.diff(utf8_bytes(stretches["content"].cast(pa.binary()))[1])
-    order = np.lexsort((sizes, anchors, keys))
-    cuts = runs(keys[order])
-    for lot in _lots(np.diff(offsets_of(sizes[order])[cuts]), _SORTED_BYTES):
-        yield stretches.take(order[cuts[lot.start] : cuts[lot.stop]])
-
-
-def _without_copies(stretches: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The earliest of equal stretches, and the runs of the later ones.
-
-    Only the first suffix of each is sorted, but to the depth of the whole stretch. That settles all its others.
-    """
-    content, offsets = utf8_bytes(stretches["content"].cast(pa.binary()))
-    places, sizes = _places(stretches), np.diff(offsets)
-    buckets = np.union1d(runs(stretches["key"].to_numpy()), runs(sizes))
-    kept, repeats = _earliest_and_later(content, offsets[:-1], buckets, sizes, places)
-    return stretches.take(np.sort(kept)), _joined(stretches.select(_RUNS.names), repeats, places[repeats])
-
-
-def _repeats(stretches: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Sort all suffixes. Those in a bucket have the same key, and their anchors are equally far from their starts."""
-    content, offsets = utf8_bytes(stretches["content"].cast(pa.binary()))
-    keys = runs(stretches["key"].to_numpy())
-    key = owners(keys)
-    counts = np.where(np.diff(keys)[key] > 1, np.diff(offsets) - length + 1, 0)
-    stretch, shift = owners(offsets_of(counts)), ranges(counts * 0, counts)
-    bucket = key[stretch] * length + stretches["anchor"].to_numpy()[stretch] - shift
-    order = np.argsort(bucket, kind="stable")
-    stretch, shift = stretch[order], shift[order]
-
-    places, depth = _places(stretches)[stretch] + shift, np.full(len(order), length)
-    _, repeats = _earliest_and_later(content, offsets[stretch] + shift, runs(bucket[order]), depth, places)
-    firsts = stretches["first"].to_numpy()[stretch] + shift
-    documents = (stretches[name].to_numpy()[stretch] for name in _DOCUMENT)
-    return _joined(pa.record_batch([*documents, firsts, firsts + 1], schema=_RUNS), repeats, places[repeats])
-
-
-def _earliest_and_later(
-    content: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: np.ndarray, places: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Of the suffixes that agree to their full depth: one that has the least of their places, and all that do not."""
-    order, common = HashedText(content).suffix_array(starts, buckets, depth)
-    equals = np.append(np.flatnonzero(common < depth), len(order))
-    group = owners(equals)
-    is_later = places[order] > np.minimum.reduceat(places[order], equals[:-1])[group]
-    return order[~is_later][runs(group[~is_later])[:-1]], order[is_later]
-
-
-def _places(stretches: pa.RecordBatch) -> np.ndarray:
-    """A number for each stretch's first suffix that puts it in the order of the corpus, and leaves room for the rest."""
-    doc_ids, twins = (stretches[name].to_numpy() for name in _DOCUMENT)
-    order, document = np.lexsort((twins, doc_ids)), np.zeros(len(stretches), np.int64)
-    document[order] = owners(np.union1d(runs(doc_ids[order]), runs(twins[order])))
-    return document << 32 | stretches["first"].to_numpy()
-
-
-def _joined(suffix_runs: pa.RecordBatch, chosen: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """The ``chosen`` runs, which start at ``places``. Those that follow each other in a text become one."""
-    order = np.argsort(places)
-    doc_ids, twins, firsts, ends = (column.to_numpy()[chosen[order]] for column in suffix_runs.columns)
-    cuts = runs(places[order] - offsets_of(ends - firsts)[:-1])
-    return pa.record_batch([*(it[cuts[:-1]] for it in (doc_ids, twins, firsts)), ends[cuts[1:] - 1]], schema=_RUNS)
+
+    def repeats() -> Iterator[np.ndarray]:
+        held, room = [], most_bytes
+        for table in tables:
+            is_known = table[ANCHOR] == cutter.length
+            held.append(table[:, ~is_known])
+            yield table[RUN, is_known]
+            if (room := room - held[-1].nbytes) < 0:
+                *held, copies = without_copies(np.hstack(held), cutter.length)
+                room = max(most_bytes, held[0].nbytes)
+                yield copies
+        *held, copies = without_copies(np.hstack(held), cutter.length)
+        yield from (copies, *repeats_among(held[0], cutter.length))
+
+    return (_by_document(found, shards) for found in pooled(repeats(), pool_rows(shards)))
+
+
+def _by_key(table: np.ndarray, settled: np.ndarray, mark: int, shards: int, words: int = 0) -> pa.RecordBatch:
+    """Blocks of a table, and of ``settled`` runs that may go to any shard. Those have the ``mark`` after their run."""
+    marked = np.zeros((len(table), settled.shape[1]), np.int64)
+    marked[RUN], marked[RUN.stop] = settled, mark
+    routes = np.append(hash_together(*settled), table[KEY].view(np.uint64))
+    return to_blocks(np.hstack([marked, table]), routes % np.uint64(shards), shards, words)
+
+
+def _by_document(suffix_runs: np.ndarray, shards: int) -> pa.RecordBatch:
+    ordered = suffix_runs.take(np.argsort(suffix_runs[0]), axis=1)
+    return to_blocks(ordered, hash_together(*ordered[:2]) % np.uint64(shards), shards)

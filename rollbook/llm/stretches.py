@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from rollbook.llm.arrays import hash_together, ranges, runs
 from rollbook.llm.blocks import table_of
@@ -52,6 +53,18 @@ class StretchCutter:
         stretches = np.hstack([stretches[:, ~is_crowded], singles])
         return stretches.take(np.argsort(stretches[1], kind="stable"), axis=1)
 
+    def words_of(self, content: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The bytes of some stretches, with zeros after them, as a table of ``words`` columns."""
+        padded = np.concatenate([content, np.zeros(_WORD * self.words, np.uint8)])
+        lines = sliding_window_view(padded, _WORD * self.words)[starts]
+        lines *= np.arange(lines.shape[1]) < (counts + self.length - 1)[:, None]
+        return lines.view(np.int64).T
+
+    @property
+    def words(self) -> int:
+        """How many words the longest stretch takes."""
+        return -(-(self.length + self._choices - 1) // _WORD)
+
     @property
     def _choices(self) -> int:
         """At how many places of a suffix its anchor can begin."""
@@ -68,12 +81,6 @@ class StretchCutter:
         return np.where(places - starts < self._choices, places, places - self._choices)
 
 
-def substrings(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
-    """Copies of some parts of ``content``, which may overlap."""
-    whole = memoryview(content)
-    return pa.array([whole[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary())
-
-
 def _hash_substrings(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     *whole, last = (words[starts + offset] for offset in range(0, length, _WORD))
     return hash_together(*whole, last << np.uint64(8 * (-length % _WORD)))

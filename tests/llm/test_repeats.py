@@ -12,8 +12,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from rollbook.llm import repeats
+from rollbook.llm import blocks, repeats, stretch_tables
 from rollbook.llm.arrays import offsets_of
 from rollbook.llm.queries import repeated_passages
 from rollbook.llm.repeats import drop_repeats, find_repeats, unrepeated_bytes
@@ -92,10 +93,12 @@ def test_stretches_are_few_and_a_crowded_key_is_spread():
     assert max(by_key.values()) <= 3
 
 
-@pytest.mark.parametrize("length", [1, 7, 30, 100])
-def test_edited_copies_and_common_passages_in_many_small_shards(spark, monkeypatch, length):
-    for name, value in {"_SAMPLE_ONE_IN": 2, "SLICE_BYTES": 3000, "_SORTED_BYTES": 5000}.items():
-        monkeypatch.setattr(repeats, name, value)
+@pytest.mark.parametrize("length, direct_shards", [(1, 1000), (7, 1000), (30, 2), (100, 1000)])
+def test_edited_copies_and_common_passages_in_many_small_shards(spark, monkeypatch, length, direct_shards):
+    monkeypatch.setattr(repeats, "_SAMPLE_ONE_IN", 2)
+    monkeypatch.setattr(repeats, "_LOT_BYTES", 3000)
+    monkeypatch.setattr(stretch_tables, "_SORTED_BYTES", 5000)
+    monkeypatch.setattr(blocks, "MAX_DIRECT_SHARDS", direct_shards)
     draw, texts = random.Random(length), [prose(1500, 1), "ab" * 400 + "abc" * 300, prose(60, 2)]
     for seed in range(10, 70):
         words = draw.choice(texts).split()[-draw.randint(1, 120) :]
@@ -107,15 +110,28 @@ def test_edited_copies_and_common_passages_in_many_small_shards(spark, monkeypat
     assert sorted(found) == [(*row, result) for row, result in zip(rows, wanted, strict=True)]
 
 
-def test_a_shard_drops_copies_as_they_arrive():
-    text, cutter = np.frombuffer(prose(60, 0).encode(), np.uint8), StretchCutter(100)
-    places = (np.array([[doc_id], [0], [0]]) for doc_id in reversed(range(50)))
-    arriving = (repeats._Passages(it, text, np.array([0, len(text)])).stretches(cutter) for it in places)
-    found = pa.Table.from_batches(repeats._sort_shard(arriving, 100, most_bytes=5000)).to_pylist()
-    suffixes = Counter()
-    for run in found:
-        suffixes[run["doc_id"]] += run["end"] - run["first"]
-    assert suffixes == dict.fromkeys(range(1, 50), len(text) - 99)
+def test_a_third_of_the_rows_are_copies_and_every_sorting_task_is_lost_once(spark, monkeypatch):
+    sort, drop = repeats._sort_shard, repeats.without_copies
+
+    def losing_first_attempts(*given):
+        yield from sort(*given)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("This failure is made up for the test.")
+
+    def within_bounds(stretches, length):
+        if stretches.nbytes > 20_000:
+            raise MemoryError("The copies have piled up in one task.")
+        return drop(stretches, length)
+
+    monkeypatch.setattr(repeats, "_sort_shard", losing_first_attempts)
+    monkeypatch.setattr(repeats, "without_copies", within_bounds)
+    # With pools this small, hardly a copy is dropped before the shuffle.
+    monkeypatch.setattr(repeats, "pool_rows", lambda *_: 1)
+    monkeypatch.setattr(repeats, "_LOT_BYTES", 150)
+    rows = [(doc_id, prose(20, doc_id if doc_id % 3 else 0)) for doc_id in range(600)]
+    wanted = plain_repeats([text for _, text in rows], 100)
+    found = found_repeats(documents(spark, rows), 100, 4000)
+    assert sorted(found) == [(*row, result) for row, result in zip(rows, wanted, strict=True)]
 
 
 def test_odd_rows_shared_ids_and_clashing_columns(spark):
