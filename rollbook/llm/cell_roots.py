@@ -24,7 +24,7 @@ from rollbook.storage.scratch import materialize
 
 _SMALL_COMPONENTS = 0
 _GROUPS = 1 << 16
-# Two further coordinates hold a set's size and its tokens that play no part, both negated so that maxima find the least.
+# Two further coordinates hold a set's size and its skipped tokens, both negated so that maxima find the least.
 _SIZE, _REST = _GROUPS, _GROUPS + 1
 _MEMBER = ["cell", "doc_id", "label", "skip", "weight", "node"]
 

@@ -65,7 +65,7 @@ def source_weights(sizes: DataFrame, target: MixTarget = MixTarget()) -> DataFra
 def schedule_mix(
     sizes: DataFrame, target: MixTarget = MixTarget(), block_tokens: int = 1 << 16, seed: int = 0
 ) -> DataFrame:
-    """``mix_sources`` for rows of ``doc_id``, ``source`` and ``n_tokens``. Those that share the first two are merged."""
+    """``mix_sources`` for rows of ``doc_id``, ``source`` and ``n_tokens``. Those of one id and source are merged."""
     sizes = sizes.where("n_tokens > 0").groupBy("doc_id", "source").agg(F.sum("n_tokens").alias("n_tokens"))
     sizes = materialize(sizes, "sizes")
     # Within an array, the null source equals itself.

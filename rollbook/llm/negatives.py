@@ -123,9 +123,8 @@ def _search(
     grids = materialize(across.join(down, group), "grids")
 
     def in_tasks(side: DataFrame, own: str, other: str) -> GroupedData:
-        blocks = {own: f"pmod(xxhash64(vec_id), {own}s)", other: f"explode(sequence(0L, {other}s - 1))"}
-        placed = splittable_join(side, grids, group).selectExpr("*", *(f"{it} AS {name}" for name, it in blocks.items()))
-        return placed.drop("xs", "ys").groupBy(*group, "x", "y")
+        blocks = f"pmod(xxhash64(vec_id), {own}s) AS {own}", f"explode(sequence(0L, {other}s - 1)) AS {other}"
+        return splittable_join(side, grids, group).selectExpr("*", *blocks).drop("xs", "ys").groupBy(*group, "x", "y")
 
     def on_task(some_anchors: pa.Table, candidates: pa.Table) -> pa.Table:
         chosen = choose(some_anchors, candidates.sort_by("vec_id")) if len(some_anchors) and len(candidates) else ()

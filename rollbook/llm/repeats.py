@@ -69,7 +69,8 @@ def find_repeats(docs: DataFrame, min_length: int = 100, shard_text_bytes: int =
     cutter = replace(cutter, crowded=_crowded_keys(named, cutter))
 
     postings = _whole_texts(named).mapInArrow(partial(_send_keys, cutter, shards), BLOCKS)
-    suspects = materialize(_spans(reduce_shards(postings, shards, partial(_keep_shared, shards)), shards, 0), "suspects")
+    shared = reduce_shards(postings, shards, partial(_keep_shared, shards))
+    suspects = materialize(_spans(shared, shards, 0), "suspects")
     suffixes = suspects.select(F.inline("spans")).agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     # A stretch takes up about eight times as many bytes in a task as it has suffixes.
     buckets = 1 + 8 * suffixes // shard_text_bytes
@@ -193,7 +194,7 @@ def _cut(batches: Iterable[pa.RecordBatch], cutter: StretchCutter, with_words: b
 
 
 def _send_keys(cutter: StretchCutter, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A last column marks a key that one pool has twice. One of its stretches tells its shard, and the rest need not."""
+    """A last column marks a key that one pool has twice. Only one of its stretches need go to its shard."""
     for table in pooled(_cut(batches, cutter, with_words=False), pool_rows(shards)):
         order = np.argsort(table[KEY], kind="stable")
         offsets = runs(table[KEY, order])

@@ -9,8 +9,8 @@ a shingle its *hub*, and the hubs of a document's prefix its *cells*. Similar do
 common. Most documents have no cell at all, and a near copy has only a few.
 
 One of those cells is that of their very first common shingle, and there the whole of their intersection lies at or
-after each one's first shingle of that hub. So in every cell, a document can *skip* the shingles that come before. In the
-cell of a template, that leaves nothing but the template.
+after each one's first shingle of that hub. So in every cell, a document can *skip* the shingles that come before. In
+the cell of a template, that leaves nothing but the template.
 """
 
 from collections.abc import Iterator
@@ -57,7 +57,7 @@ class Similarity:
 
 
 def shingle_profiles(docs: DataFrame, similarity: Similarity, shard_text_bytes: int) -> DataFrame:
-    """For each document that has words: ``n_shingles``, its ``cells`` with their ``skips``, and its ``shared`` shingles.
+    """For each document that has words: ``n_shingles``, its ``cells`` and ``skips``, and its ``shared`` shingles.
 
     ``unpack_shingles`` reads those; a document without cells has none. Every row must have a ``doc_id`` of its own.
     Shingles are told apart by 64-bit hashes.

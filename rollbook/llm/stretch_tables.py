@@ -1,7 +1,7 @@
 """Finding the repeats among the stretches that one task holds, by sorting their suffixes.
 
 A table of *runs* has the ``doc_id`` and ``twin`` of a document, the start of a first suffix in it, and a number of
-suffixes. A table of *stretches* has the columns named below, and then the bytes of each as words, with zeros after them.
+suffixes. A table of *stretches* has the columns named below, and then each one's bytes as words.
 """
 
 from collections.abc import Iterator

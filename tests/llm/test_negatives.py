@@ -24,7 +24,7 @@ def plain_triples(rows, anchor_ids, rules=MiningRules()):
         others.sort(key=lambda other: (-score[other], other))
         for positive in [other for other in others if labels[other] == labels[anchor]][: rules.positives]:
             least, most = rules.least_percent * score[positive], rules.most_percent * score[positive]
-            band = [other for other in others if labels[other] != labels[anchor] and least <= 100 * score[other] <= most]
+            band = [it for it in others if labels[it] != labels[anchor] and least <= 100 * score[it] <= most]
             for rank, negative in enumerate(band[: rules.negatives], start=1):
                 triples.append((anchor, positive, rank, negative, score[positive], score[negative]))
     return sorted(triples)

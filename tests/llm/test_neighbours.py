@@ -93,7 +93,8 @@ def test_a_query_finds_the_vectors_of_its_own_length(spark):
     long = [(50, [1.0, 0.0, 0.0]), (51, [0.0, 1.0, 0.0]), (52, [2.0, 0.0, 0.0]), (100, [1.0] * 4)]
     rows = spark.createDataFrame(short + long, SCHEMA)
     found = nearest_neighbours(build_index(rows, IndexSettings(sample_size=1)), rows.where("vec_id % 50 = 0"), 5)
-    assert sorted(row[:3] for row in found.collect()) == [*((0, it, it) for it in range(1, 5)), (50, 1, 52), (50, 2, 51)]
+    wanted = [*((0, rank, rank) for rank in range(1, 5)), (50, 1, 52), (50, 2, 51)]
+    assert sorted(row[:3] for row in found.collect()) == wanted
 
 
 def test_a_saved_index_finds_the_same_and_takes_further_rows(spark, tmp_path):

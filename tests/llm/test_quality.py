@@ -69,7 +69,8 @@ def plain_verdict(content):
     shorter, longer = next(pair for pair in pairwise(bands) if length <= pair[1][0])
     along = math.log(length / shorter[0], longer[0] / shorter[0])
     lowest, highest = (shorter[side] + along * (longer[side] - shorter[side]) for side in (1, 2))
-    return "repetitive" if plain_ratio(content) < lowest else "incompressible" if plain_ratio(content) > highest else None
+    ratio = plain_ratio(content)
+    return "repetitive" if ratio < lowest else "incompressible" if ratio > highest else None
 
 
 def test_verdicts_of_blends_of_prose_noise_and_filler_match_a_plain_version(spark):

@@ -186,5 +186,5 @@ def test_flipping_the_held_out_labels_changes_no_score(spark, small_dir, tmp_pat
     assert rows != labels.to_pylist()
     pq.write_table(pa.Table.from_pylist(rows, labels.schema), tmp_path / "labels.parquet")
     shutil.copyfile(f"{small_dir}/documents.parquet", tmp_path / "documents.parquet")
-    given, flipped = (dict(toxicity_scores(spark, it).select("doc_id", "score").collect()) for it in (small_dir, tmp_path))
-    assert flipped == pytest.approx(given, rel=1e-9)
+    given, flipped = (toxicity_scores(spark, it).select("doc_id", "score").collect() for it in (small_dir, tmp_path))
+    assert dict(flipped) == pytest.approx(dict(given), rel=1e-9)
