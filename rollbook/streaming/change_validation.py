@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from rollbook.changes.events import change_log, change_problem
 from rollbook.keys import LESSON, TERM, TERM_SCHEMA
 from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import flag_matches, splittable_join
+from rollbook.operators.joins import flag_matches, semi_join, splittable_join
 from rollbook.storage.keyed_table import KeyedTable
-from rollbook.storage.scratch import materialize
+from rollbook.storage.scratch import materialize, scratch_scope
 from rollbook.streaming.job import StreamJob
 
 ACCEPTED = "accepted"
@@ -38,7 +38,8 @@ def validate(changes: DataFrame, students: DataFrame, classes: DataFrame) -> Dat
 class ChangeValidation(StreamJob):
     """Adds every change, once, to the table of accepted changes or to the quarantine.
 
-    The timetable's codes are kept in two tables, of which a batch reads only its own schools.
+    The timetable's codes are kept in two tables, of which a batch reads only its own schools. A third has a digest of
+    each term's codes, so that only the terms that have changed are ever written again.
     """
 
     name = "change_validation"
@@ -49,14 +50,25 @@ class ChangeValidation(StreamJob):
         class_columns = "class_code string, class_pos bigint, bos_class_code string"
         self._students = KeyedTable(spark, f"{folder}/students", f"{TERM_SCHEMA}, student_code string", key=TERM)
         self._classes = KeyedTable(spark, f"{folder}/classes", f"{TERM_SCHEMA}, {class_columns}", key=TERM)
+        self._digests = KeyedTable(spark, f"{folder}/digests", f"{TERM_SCHEMA}, digest decimal(38, 0)", key=TERM)
         verdict = ("status string", "bos_class_code string")
         self.accepted = change_log(spark, f"{output_dir}/accepted_changes", *verdict)
         self.quarantine = change_log(spark, f"{output_dir}/quarantined_changes", *verdict)
 
     def open(self, students: DataFrame, class_names: DataFrame) -> None:
         """Take the codes of these terms as those that changes are checked against from now on."""
-        self._students.replace(students.select(*_STUDENT).distinct())
-        self._classes.replace(first_per_key(class_names, _CLASS, ["class_pos"], ["class_pos", "bos_class_code"]))
+        students, classes = students.select(*_STUDENT), class_names.select(*_CLASS, "class_pos", "bos_class_code")
+        with scratch_scope(self.spark):
+            digests = _term_digests(students, classes)
+            changed = materialize(digests.join(self._digests.read(), digests.columns, "anti"), "changed")
+            if changed.isEmpty():
+                return
+            # While a term's codes are being replaced it has no digest, so a run that stops here is made good.
+            if self._digests.is_written():
+                self._digests.replace(changed.limit(0), keys=changed)
+            self._students.replace(semi_join(students, changed, TERM).distinct(), keys=changed)
+            self._classes.replace(first_per_key(semi_join(classes, changed, TERM), _CLASS, ["class_pos"]), keys=changed)
+            self._digests.replace(changed)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["change_id"])
@@ -70,3 +82,9 @@ class ChangeValidation(StreamJob):
     def result(self) -> DataFrame:
         checked = self.accepted.read().unionByName(self.quarantine.read())
         return checked.select("change_id", *LESSON, "status", "bos_class_code")
+
+
+def _term_digests(students: DataFrame, classes: DataFrame) -> DataFrame:
+    """The sum of the hashes of each term's rows. Every task sums its own, so no row is shuffled."""
+    one, other = (rows.select(*TERM, F.xxhash64(*rows.columns).alias("hash")) for rows in (students, classes))
+    return one.union(other).groupBy(*TERM).agg(F.sum(F.col("hash").cast("decimal(28, 0)")).alias("digest"))

@@ -1,12 +1,13 @@
 """Each stream gives its batch result when rows arrive in any order and it is stopped in mid-batch."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.catalog import jobs
 from rollbook.storage.keyed_table import KeyedTable
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, deliver, write_tables
+from tests.support import assert_matches_sql, deliver, snapshot, write_tables
 
 # Each stream's input, and the table after whose write it is stopped.
 STREAMS = [
@@ -42,3 +43,24 @@ def test_stream_survives_a_stop(spark, tmp_path, monkeypatch, name, source, stop
         run()
     deliver(data_dir, source, rows[2::3])
     assert_matches_sql(run(), data_dir, name)
+
+
+def test_validation_writes_the_codes_of_changed_terms_only(spark, tmp_path):
+    tables = odd_tables()
+    data_dir, codes = write_tables(tmp_path / "in", tables), tmp_path / "out/change_validation"
+
+    def run():
+        return jobs()["stream_change_validation"](spark, data_dir, str(tmp_path / "out"))
+
+    run()
+    before = snapshot(codes)
+    run()
+    assert snapshot(codes) == before
+
+    change = tables["lesson_changes"][0] | {"change_id": -1, "student_code": "newcomer", "change_kind": "add"}
+    deliver(data_dir, "students", [change | {"student_pos": -1}])
+    deliver(data_dir, "lesson_changes", [change])
+    assert_matches_sql(run(), data_dir, "stream_change_validation")
+    written = (pq.ParquetFile(path) for path in snapshot(codes).keys() - before if path.suffix == ".parquet")
+    terms = {(row["school_number"], row["semester"]) for file in written for row in file.read().to_pylist()}
+    assert terms == {(change["school_number"], change["semester"])}
