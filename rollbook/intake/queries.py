@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.changes.events import arrival_batches
 from rollbook.intake import deliveries
 from rollbook.intake.field_profile import field_profile
+from rollbook.intake.history import RecordHistory
 from rollbook.intake.records import RecordStore, stack_records
 from rollbook.intake.revisions import enrolment_differences, lasting_numbers, renumbered_classes
 from rollbook.intake.suspects import DEFAULT_SHARE, depleted_saves
@@ -28,6 +30,16 @@ def timetable_record_load(spark: SparkSession, data_dir: str, output_dir: str |
     return stack_records(store.read())
 
 
+def timetable_record_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Keep the history of every teacher, class, slot and student record, to show which save changed what."""
+    history = RecordHistory(spark, output_folder(spark, output_dir))
+    for batch in arrival_batches(read_table(spark, data_dir, "timetable_files"), batches):
+        history.apply(batch)
+    return history.read()
+
+
 def missing_timetable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the semester documents that schools still owe; an export needs both of a year."""
     inspected = deliveries.inspect_files(read_table(spark, data_dir, "timetable_files"))
