@@ -132,6 +132,12 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _secret(path: str) -> str:
+    """A secret is read from a file, since other users of the machine can see a command's arguments."""
+    with open(path, encoding="utf-8") as file:
+        return file.read().strip()
+
+
 def _parser() -> argparse.ArgumentParser:
     today = date.today()
     parser = argparse.ArgumentParser(prog="rollbook", description=__doc__)
@@ -180,7 +186,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("output_dir")
     run.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
     run.add_argument("--census", type=_instant, help="when enrolments are counted, in ISO 8601; default: now")
-    run.add_argument("--batches", type=int, help="how many batches lesson changes are merged in")
+    run.add_argument("--batches", type=int, help="how many batches lesson changes or saves are taken in")
+    run.add_argument("--secret-file", dest="secret", type=_secret, help="holds the secret that pseudonyms depend on")
     run.add_argument("--share", type=float, help="how much of its term's earlier content a save must keep")
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)

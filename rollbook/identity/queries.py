@@ -1,7 +1,10 @@
 """The identity jobs, run on the record tables of a data folder."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.identity.pseudonyms import COPIED_TABLES, personal_values, write_pseudonymised
 from rollbook.identity.students import student_clusters
 from rollbook.identity.teachers import TeacherCodes
 from rollbook.identity.teams import teams
@@ -25,3 +28,16 @@ def teacher_identity_matching(spark: SparkSession, data_dir: str, output_dir: st
     Codes are stored in the output folder, and later runs into that folder keep them.
     """
     return TeacherCodes(spark, output_folder(spark, output_dir)).grant(read_timetable(spark, data_dir))
+
+
+def pseudonymised_timetables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, secret: str | None = None
+) -> DataFrame:
+    """Copy the records and lesson changes with people's names, codes and numbers replaced, for testers and analysts.
+
+    Without a ``secret`` one is drawn and then forgotten, so that nobody can match these copies with any others.
+    """
+    output_dir = output_folder(spark, output_dir)
+    originals = {name: read_table(spark, data_dir, name) for name in COPIED_TABLES}
+    write_pseudonymised(originals, secrets.token_hex() if secret is None else secret, output_dir)
+    return personal_values({name: read_table(spark, output_dir, name) for name in COPIED_TABLES})
