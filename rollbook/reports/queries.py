@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.reports import classes, students, subjects, teachers
+from rollbook.reports import classes, exams, students, subjects, teachers
 from rollbook.sources.tables import read_table, read_timetable
 from rollbook.storage.scratch import output_folder
 
@@ -77,6 +77,11 @@ def frequent_subject_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return subjects.subjects_taken_together(read_timetable(spark, data_dir))
 
 
+def exam_sitting_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each semester's exams into few sittings, so that no student has two at once."""
+    return exams.exam_sittings(read_timetable(spark, data_dir))
+
+
 def approx_students_per_subject(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
