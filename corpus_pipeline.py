@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 as Parquet in a shared folder before the next begins, so a lost executor never costs more than one stage.
 All stages but the last return the columns of ``documents``. Any other column is dropped, and no rows give no rows.
 Every stage works on whole texts, however long, and takes a null in any column.
+
+Small Arrow batches save each executor some 400 MB. ``run`` uses them for its own length, unless the session has chosen
+a size. A stage that is called on its own must leave them set, because its result is computed later.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from rollbook.llm.secrets import redact_secrets, train_randomness_model
 from rollbook.llm.stages import run_stages, stored_position
 from rollbook.llm.tables import DOCUMENT_COLUMNS, PIECE_MODEL, tokenizer_file
 from rollbook.llm.token_samples import label_samples
+from rollbook.session import SMALL_BATCHES, default_settings, set_defaults
 from rollbook.storage.scratch import output_folder
 
 
@@ -27,6 +31,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A very long text is judged as a whole and chunk by chunk. A measure that equals its limit passes, and repeated rows
     all stay or all go.
     """
+    set_defaults(spark, SMALL_BATCHES)
     return judge_quality(docs.select(*DOCUMENT_COLUMNS)).where("kept").select(*DOCUMENT_COLUMNS)
 
 
@@ -36,6 +41,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A very long text is compared by all its shingles, and a similarity of exactly 0.75 is a link. Texts without words
     and rows without an id all stay.
     """
+    set_defaults(spark, SMALL_BATCHES)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -65,6 +71,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Sorting by ``position`` gives the order in which the stage before stored the mix. A very long text keeps all its
     ids, ties between pieces go as in SentencePiece itself, and repeated rows are each encoded.
     """
+    set_defaults(spark, SMALL_BATCHES)
     in_order = docs.select(*DOCUMENT_COLUMNS, stored_position(docs).alias("position"))
     encoded = encode_pieces(in_order, PieceVocabulary.load(tokenizer_file(PIECE_MODEL)))
     return encoded.drop("text").withColumn("n_pieces", F.size("piece_ids").cast("long"))
@@ -85,4 +92,5 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Given the ``output_dir`` of a run that was stopped, this carries on after its last finished stage. Without one,
     all stages run, into a new folder in scratch space.
     """
-    return run_stages(spark, STAGES, sf_dir, output_folder(spark, output_dir))
+    with default_settings(spark, SMALL_BATCHES):
+        return run_stages(spark, STAGES, sf_dir, output_folder(spark, output_dir))

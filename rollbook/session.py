@@ -2,10 +2,12 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from threading import RLock
 
 from pyspark.sql import SparkSession
 
+# Tasks work on a few megabytes of text at once, while Java and Python each hold several copies of a batch.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,14 +25,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Tasks work on a few megabytes of text at once, while Java and Python each hold several copies of a batch.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    **SMALL_BATCHES,
     # Recording a Python call site for every column expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_changing_settings = RLock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
@@ -40,15 +39,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, object]) -> list[str]:
+    """Give a value to those settings that the session has left unset, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, str(settings[name]))
+    return unset
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Give those settings that the session has left unset a value for one short block. Threads take turns."""
-    with _changing_settings:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, str(settings[name]))
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    """``set_defaults`` for one block. Other threads see them too, so they must be settings that change no result."""
+    changed = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
