@@ -33,7 +33,7 @@ SHARD_TEXT_BYTES = 6 << 20
 # A document weighs this much in a tile besides its shingles, which bounds the number of short ones too.
 _DOCUMENT_WEIGHT = 128
 # A tile that meets no other has about this many documents at most, which bounds its pairs.
-_LONE_TILE_DOCUMENTS = 256
+_LONE_TILE_DOCUMENTS = 64
 # Up to 16 MB of ids are sent to the texts. Beyond that, the texts are shuffled to meet them.
 _MOST_BROADCAST_IDS = 2_000_000
 
