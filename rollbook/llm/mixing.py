@@ -102,16 +102,17 @@ def mix_sources(
     first document left out, however long that is.
 
     The null source is a source like any other. Documents without tokens, as with a null or empty text, are
-    never used. Rows of a source that share a ``doc_id``, or have none, are used or left out together, at one
-    position. The result does not depend on partitioning, and an empty table gives an empty one.
+    never used. Rows of a source that share a ``doc_id``, or have none, count as one document, and are used or left out
+    together. The result does not depend on partitioning, and an empty table gives an empty one.
     """
     tokens = (word_count() if tokens is None else tokens).cast("long").alias("n_tokens")
     schedule = schedule_mix(docs.select("doc_id", "source", tokens), target, block_tokens, seed)
     name = unused_name(docs, "use")
     use, uses = F.col(name), materialize(schedule.select(F.struct("*").alias(name)), "schedule")
-    used = docs.join(uses, F.col("doc_id").eqNullSafe(use["doc_id"]) & F.col("source").eqNullSafe(use["source"]))
-    own = other_columns(docs, ["n_tokens", *_SCHEDULED])
-    return used.select(*own, tokens, *(use[column].alias(column) for column in _SCHEDULED))
+    # Rows are measured before the join, so that texts are shuffled only for a caller who wants them.
+    rows = docs.select(*other_columns(docs, ["n_tokens", *_SCHEDULED]), tokens)
+    used = rows.join(uses, F.col("doc_id").eqNullSafe(use["doc_id"]) & F.col("source").eqNullSafe(use["source"]))
+    return used.withColumns({column: use[column] for column in _SCHEDULED}).drop(name)
 
 
 def _bisect_exponent(tokens: np.ndarray, repeats: np.ndarray, target: MixTarget) -> float:
