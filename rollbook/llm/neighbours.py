@@ -30,6 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.arrays import offsets_of, ranges, to_lists
 from rollbook.llm.centroids import CentroidGraph, balanced_centroids, nearest_centroids, row_blocks
+from rollbook.llm.columns import has_repeated_ids
 from rollbook.llm.posting_lists import (
     FOUND,
     GRAPH_COLUMNS,
@@ -92,7 +93,7 @@ class VectorIndex:
 
 def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
     """Fit the centroids and ratios, and store all rows in scratch space. They are shuffled once."""
-    return _build(_usable(embeddings), settings, first_shard=0)
+    return _build(embeddings, settings, first_shard=0)
 
 
 def extend_index(index: VectorIndex, embeddings: DataFrame) -> VectorIndex:
@@ -101,7 +102,7 @@ def extend_index(index: VectorIndex, embeddings: DataFrame) -> VectorIndex:
     A query searches every extension, so build the index anew once it has many small ones.
     """
     first_shard = max((int(part.shards[-1]) for part in index.parts), default=0)
-    added = _build(_usable(embeddings), index.settings, first_shard)
+    added = _build(embeddings, index.settings, first_shard)
     return replace(index, parts=index.parts + added.parts, shards=index.shards.union(added.shards))
 
 
@@ -165,8 +166,9 @@ def _of_length(rows: pa.Table | pa.RecordBatch, length: int) -> pa.Table | pa.Re
     return rows.filter(pc.equal(pc.list_value_length(rows["vector"]), length))
 
 
-def _build(rows: DataFrame, settings: IndexSettings, first_shard: int) -> VectorIndex:
+def _build(embeddings: DataFrame, settings: IndexSettings, first_shard: int) -> VectorIndex:
     """What is collected besides the sample is a count for each length and for each region."""
+    rows = _usable(embeddings).distinct() if has_repeated_ids(embeddings, "vec_id") else _usable(embeddings)
     counts = dict(sorted(rows.groupBy(F.size("vector")).count().collect()))
     sample = _sample(rows, sum(counts.values()), settings)
     samples = {length: _of_length(sample, length) for length in counts}
@@ -191,7 +193,7 @@ def _build(rows: DataFrame, settings: IndexSettings, first_shard: int) -> Vector
         pa.table({"region": np.arange(len(shards)), "first": offsets[:-1], "shards": shards})
     )
     sharded = placed.join(F.broadcast(extents), "region")
-    sharded = sharded.selectExpr("first + pmod(xxhash64(vec_id), shards) AS shard", "vec_id", "vector")
+    sharded = sharded.selectExpr("first + pmod(xxhash64(vec_id, vector), shards) AS shard", "vec_id", "vector")
     schema = f"{sharded.schema.toNullable().toDDL()}, {POSTED_COLUMNS}"
     posted = materialize(sharded.groupBy("shard").applyInArrow(post, schema), "shards")
     return _tuned(VectorIndex(tuple(parts), posted, settings), trials)
@@ -230,8 +232,7 @@ def _tuned(index: VectorIndex, trials: Mapping[int, pa.Table]) -> VectorIndex:
         needed = F.when(F.col("distance") > F.col("radius"), F.col("distance") / F.col("nearest")).otherwise(1.0)
         outcomes = truth.join(measured, "vec_id").select("part", "vec_id", "shard", needed.alias("ratio")).toArrow()
         for number, part in enumerate(index.parts):
-            if part.length in trials:
-                own = outcomes.filter(pc.equal(outcomes["part"], number))
+            if len(own := outcomes.filter(pc.equal(outcomes["part"], number))):
                 parts[number] = _with_ratios(part, trials[part.length], own, 1 - index.settings.target_recall)
     return replace(index, parts=tuple(parts), shards=plain)
 
@@ -262,7 +263,7 @@ def _measure(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
                     yield rows.append_column("shard", pa.array(part.shards[distances.argmin(axis=1)]))
 
     def measure(rows: pa.Table, shard: pa.Table) -> pa.Table:
-        nearest, radius = measure_distances(rows, shard, k) if len(rows) else np.zeros((2, 0), np.float32)
+        nearest, radius = measure_distances(rows, shard, k)
         rows = rows.select(["vec_id", "vector", "part"])
         return rows.append_column("nearest", pa.array(nearest)).append_column("radius", pa.array(radius))
 

@@ -55,6 +55,8 @@ def measure_distances(queries: pa.Table, shard: pa.Table, k: int) -> tuple[np.nd
 
     That radius takes in a few lists in any case, and is infinite if the whole shard has too few rows.
     """
+    if not len(queries) or not len(shard):
+        return tuple(np.full((2, len(queries)), np.inf, np.float32))
     graph, own_members = _graph_of(shard), pc.list_flatten(shard["own_members"]).to_numpy()
     nearest, least_radius = [], []
     for block in row_blocks(directions(queries)):

@@ -132,7 +132,7 @@ def _placed_once(documents: DataFrame, shards: int) -> DataFrame:
     This condition stops them: it is always true, but names every column and does not count as deterministic.
     """
     placed = documents.drop("content").repartition(shards, *_DOCUMENT)
-    needs_all = F.struct(*placed.columns).eqNullSafe(F.when(F.spark_partition_id() < 0, F.struct(*placed.columns)))
+    needs_all = F.struct(*placed.columns).cast("string") == ""
     return placed.where((F.spark_partition_id() >= 0) | needs_all).withColumn("content", _content())
 
 

@@ -123,7 +123,7 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     assert sorted(found.collect()) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, 0.0), (0, 4, 4, -1.0)]
 
 
-@pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
+@pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])], [(0, [1.0, float(at % 40)]) for at in range(200)]])
 def test_nothing_to_find(spark, rows):
     embeddings = spark.createDataFrame(rows, SCHEMA)
     assert nearest_neighbours(build_index(embeddings), embeddings, 5).collect() == []

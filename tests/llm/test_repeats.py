@@ -141,7 +141,8 @@ def test_odd_rows_shared_ids_and_clashing_columns(spark):
     rows = [*odd_rows(), *exactly, *twins, (None, passage)]
     named = sorted({row for row in rows if row[0] is not None}, key=lambda row: (row[0], spark_hash(row[1] or "")))
     wanted = dict(zip(named, plain_repeats([text for _, text in named], 100), strict=True))
-    found = found_repeats(documents(spark, rows, repeats=1, row=2, twin=3, content=4, spans=5))
+    docs = documents(spark, rows, repeats=1, row=2, twin=3, content=4).selectExpr("*", "map(1, 2) AS spans")
+    found = found_repeats(docs)
     assert Counter(row[:2] for row in found) == Counter(rows)
     assert all(result == wanted.get((doc_id, text), ([], (text or "").encode())) for doc_id, text, result in found)
     assert [wanted[row][0] for row in [*exactly, (7, "x" * 3000)]] == [[], [], [], [], [(1, 101)], [(1, 3000)]]
