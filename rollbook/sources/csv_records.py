@@ -35,20 +35,20 @@ def read_csv_records(
     spark, path = folder.spark, folder.path_within(F.col("_metadata.file_path"))
     file = F.struct(*(value.alias(name) for name, value in describe(path).items())).alias("file")
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    ordinary, large = ~is_large & wanted(path), is_large & wanted(path)
 
     def scan(source: str, **options: str) -> DataFrame:
         # Left to itself, Spark starts a task for every school's folder, which takes far longer than to list it.
         with default_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
-            rows = spark.read.load(folder.uri, source, pathGlobFilter=names, recursiveFileLookup=True, **options)
-        return rows.where(wanted(path))
+            return spark.read.load(folder.uri, source, pathGlobFilter=names, recursiveFileLookup=True, **options)
 
     # The text source drops a byte order mark by itself.
     records = split_records(F.ltrim(F.col("content").cast("string"), F.lit("\ufeff")))
     files = scan("binaryFile")
-    stretches = files.where(~is_large).select(file, F.expr("0L AS first"), records.alias("records"))
-    if files.where(is_large).select("path").rdd.getNumPartitions():
+    stretches = files.where(ordinary).select(file, F.expr("0L AS first"), records.alias("records"))
+    if files.where(large).select("path").rdd.getNumPartitions():
         # Splitting at this alone keeps the carriage returns, which within quotes are part of a field.
-        stretches = stretches.union(_numbered_stretches(scan("text", lineSep="\n").where(is_large), file))
+        stretches = stretches.union(_numbered_stretches(scan("text", lineSep="\n").where(large), file))
     listed = stretches.select("file", "first", F.posexplode("records").alias("index", "line"))
     return listed.select("file.*", (F.col("first") + F.col("index")).alias("line_no"), "line")
 
