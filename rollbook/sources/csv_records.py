@@ -18,9 +18,14 @@ from rollbook.session import default_settings
 from rollbook.storage.files import Location
 from rollbook.storage.scratch import materialize
 
+SMALL_FILE_BYTES = 256 << 10
 WHOLE_FILE_BYTES = 16 << 20
 LINES_PER_STRETCH = 8192
 
+# Spark counts 4 MB for opening a file, so it takes this many splits of small files to hold the bytes of a full one.
+_SMALL_SPLITS_PER_TASK = (4 << 20) // SMALL_FILE_BYTES
+# The first tasks get the largest files, so with a few each the cores finish together.
+_TASKS_PER_CORE = 3
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -34,23 +39,33 @@ def read_csv_records(
     """
     spark, path = folder.spark, folder.path_within(F.col("_metadata.file_path"))
     file = F.struct(*(value.alias(name) for name, value in describe(path).items())).alias("file")
-    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    ordinary, large = ~is_large & wanted(path), is_large & wanted(path)
+    size, cores = F.col("_metadata.file_size"), spark.sparkContext.defaultParallelism
+    is_small, is_large = size <= min(SMALL_FILE_BYTES, WHOLE_FILE_BYTES), size > WHOLE_FILE_BYTES
+    small, medium, large = (of_size & wanted(path) for of_size in (is_small, ~is_small & ~is_large, is_large))
 
     def scan(source: str, **options: str) -> DataFrame:
         # Left to itself, Spark starts a task for every school's folder, which takes far longer than to list it.
-        with default_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        with default_settings(spark, {_LISTING_TASKS: cores}):
             return spark.read.load(folder.uri, source, pathGlobFilter=names, recursiveFileLookup=True, **options)
 
+    files = scan("binaryFile")
+    tasks = max(_splits(files.where(is_small)) // _SMALL_SPLITS_PER_TASK, _TASKS_PER_CORE * cores)
+    whole = files.where(small).select(file, "content").coalesce(tasks)
+    whole = files.where(medium).select(file, "content").union(whole)
     # The text source drops a byte order mark by itself.
     records = split_records(F.ltrim(F.col("content").cast("string"), F.lit("\ufeff")))
-    files = scan("binaryFile")
-    stretches = files.where(ordinary).select(file, F.expr("0L AS first"), records.alias("records"))
-    if files.where(large).select("path").rdd.getNumPartitions():
+    stretches = whole.select("file", F.expr("0L AS first"), records.alias("records"))
+    if _splits(files.where(large)):
         # Splitting at this alone keeps the carriage returns, which within quotes are part of a field.
         stretches = stretches.union(_numbered_stretches(scan("text", lineSep="\n").where(large), file))
-    listed = stretches.select("file", "first", F.posexplode("records").alias("index", "line"))
-    return listed.select("file.*", (F.col("first") + F.col("index")).alias("line_no"), "line")
+    # Ahead of an inner explode Spark would test for empty lists, and cut every text twice more to do so.
+    listed = stretches.select("file", "first", F.posexplode_outer("records").alias("index", "line"))
+    return listed.where(F.isnotnull("index")).select("file.*", F.expr("first + index AS line_no"), "line")
+
+
+def _splits(files: DataFrame) -> int:
+    """Into how many tasks Spark would cut a scan. That is known from the listing, so no job runs."""
+    return files.select("path").rdd.getNumPartitions()
 
 
 def _numbered_stretches(scan: DataFrame, file: Column) -> DataFrame:

@@ -162,6 +162,12 @@ class TestUploadFolder:
         assert uploads.current(years).select("school_number", "row_counts").collect() == [(1, {"a.csv": 1})]
         assert_rows(uploads.read_records(uploads.current(years)).select("line"), [("H1,H2",), ("new",)])
 
+    def test_only_the_years_that_are_asked_for_get_files(self, uploads, years, file, contents):
+        asked = years.where("school_number = 2").withColumn("sources", F.expr("map('file_id', 7L)"))
+        receipts = uploads.publish(asked, [file("a.csv", ["of school 1"])])
+        assert receipts.select("school_number", "sources").collect() == [(2, {"file_id": 7})]
+        assert contents() == {"2/2025/kind/a.csv": "H1,H2\r\n"}
+
     def test_files_do_not_count_while_only_some_are_replaced(self, uploads, years, file, tmp_path):
         uploads.publish(years.limit(1), [file("a.csv", ["old"])])
         (tmp_path / "up loads/1/2025/kind/b.csv/in the way").mkdir(parents=True)

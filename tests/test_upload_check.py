@@ -97,6 +97,29 @@ def test_ordinary_files_are_read_without_python_or_a_shuffle(spark, tmp_path):
     assert not re.search("Python|Arrow|Exchange", physical_plan(all_records(spark, write_files(tmp_path, SOUND))))
 
 
+def test_a_file_is_cut_into_records_only_once(spark, tmp_path):
+    plan = physical_plan(all_records(spark, write_files(tmp_path, SOUND)))
+    assert "regexp_extract_all" in plan
+    assert not re.search("Filter .*regexp_extract_all", plan)
+
+
+def test_small_files_share_tasks_and_files_of_every_size_are_read_once(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 10)
+    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 20)
+    settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    lengths = {f"small{number}.csv": 1 for number in range(160)}
+
+    def records():
+        for name, length in lengths.items():
+            (tmp_path / name).write_bytes(b"a,b\r\n" * length)
+        return all_records(spark, tmp_path)
+
+    # Left to itself, Spark would start a task for each. One more task stands for the absent medium files.
+    assert records().rdd.getNumPartitions() in (10, 11)
+    lengths |= {f"{length}.csv": length for length in range(7)}
+    assert_rows(records(), [(name, line_no, "a,b") for name, length in lengths.items() for line_no in range(length)])
+
+
 def test_records_and_fields_are_exact_wherever_a_file_is_split(spark, either_way, tmp_path):
     draw, wanted = random.Random(3), []
     for line_no in range(400):
