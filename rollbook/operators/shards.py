@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from rollbook.storage.scratch import materialize
+
 log = logging.getLogger(__name__)
 
 SHARD = "shard"
@@ -30,6 +32,9 @@ BYTES_PER_ROW = 128
 # A task gets through this many rows sooner than separate stages could be started for them.
 ALWAYS_FITS = 150_000
 
+# So many oversized keys are named in a filter, which reaches the scans. More are stored as a table, and joined.
+MOST_NAMED = 1000
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -37,14 +42,13 @@ class Sharding:
 
     key: tuple[str, ...]
     count: int
-    oversized: tuple[int, ...]
+    oversized: tuple[int, ...] | DataFrame
 
     @classmethod
     def measure(cls, sizes: DataFrame) -> "Sharding":
         """Fit shards to ``sizes``: one row per key, with its non-null integers and its ``size`` in rows.
 
-        A key may fill half an average shard. So fewer than two keys per shard are oversized, which bounds
-        what is collected here.
+        A key may fill half an average shard, so fewer than two keys per shard are oversized.
         """
         key = tuple(sizes.drop("size").columns)
         total, largest = (size or 0 for size in sizes.agg(F.sum("size"), F.max("size")).first())
@@ -55,9 +59,10 @@ class Sharding:
         limit = size_limit(total, count)
         oversized = ()
         if largest > limit:
-            found = sizes.where(F.col("size") > limit).select(key[0]).distinct().collect()
-            oversized = tuple(sorted(value for (value,) in found))
-        log.info("%d rows go to %d shards; set aside by %s: %d", total, count, key[0], len(oversized))
+            found = sizes.where(F.col("size") > limit).select(key[0]).distinct()
+            named = tuple(sorted(value for (value,) in found.take(MOST_NAMED + 1)))
+            oversized = named if len(named) <= MOST_NAMED else materialize(found, "oversized")
+        log.info("%d rows go to %d shards, but for those of a %s with more than %d", total, count, key[0], limit)
         return cls(key, count, oversized)
 
     def split(self, *tables: DataFrame) -> Iterator[tuple[int | None, list[DataFrame]]]:
@@ -65,13 +70,21 @@ class Sharding:
 
         Each lot comes after its number of shards, which is None for the second.
         """
-        is_oversized = F.col(self.key[0]).isin(*self.oversized)
         # The cast puts an int of one table and a bigint of another in the same shard.
         shard = F.pmod(F.hash(*(F.col(name).cast("bigint") for name in self.key)), F.lit(self.count))
-        fitting = (table.where(~is_oversized).withColumn(SHARD, shard) for table in tables)
-        yield self.count, [rows.repartitionById(self.count, SHARD) for rows in fitting]
-        if self.oversized:
-            yield None, [table.where(is_oversized) for table in tables]
+        fitting, aside = zip(*map(self._set_aside, tables), strict=True)
+        yield self.count, [rows.withColumn(SHARD, shard).repartitionById(self.count, SHARD) for rows in fitting]
+        if self.oversized != ():
+            yield None, list(aside)
+
+    def _set_aside(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that fit the shards, and those of oversized keys."""
+        if isinstance(self.oversized, DataFrame):
+            # Spark knows the size of a stored table, and broadcasts it only if that is below its threshold.
+            fitting, aside = (table.join(self.oversized, self.key[0], how) for how in ("anti", "semi"))
+            return fitting.select(*table.columns), aside.select(*table.columns)
+        is_oversized = F.col(self.key[0]).isin(*self.oversized)
+        return table.where(~is_oversized), table.where(is_oversized)
 
 
 def shard_key(key: Sequence[str], shards: int | None) -> tuple[str, ...]:

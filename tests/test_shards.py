@@ -40,6 +40,26 @@ def test_a_key_with_a_third_of_the_rows_is_set_aside(spark, small_shards):
     assert max(tasks.values()) <= 1000
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_many_oversized_keys_are_joined_and_not_collected(spark, small_shards, settings, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(shards, "MOST_NAMED", 3)
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    rows = spark.range(9000).select("id", F.expr("if(id < 6000, -1 - id % 6, id % 500)").alias("key"))
+    sharding = Sharding.measure(key_sizes([rows], ["key"]))
+    assert tuples(sharding.oversized) == tuples(spark.range(-6, 0))
+
+    (_, [fitting]), (_, [aside]) = sharding.split(rows)
+    assert tuples(fitting.drop(SHARD)) == tuples(rows.where("key >= 0"))
+    assert tuples(aside) == tuples(rows.where("key < 0"))
+
+
+def test_large_schools_that_are_too_many_to_name_are_exported_alike(spark, mixed_dir, small_shards, monkeypatch):
+    monkeypatch.setattr(shards, "MOST_NAMED", 0)
+    timetable = read_timetable(spark, mixed_dir)
+    assert len(timetable.parts) == 2
+    assert_matches_sql(enrolments(timetable).select(*ENROLMENTS.columns), mixed_dir, "enrolment_export")
+
+
 def test_lessons_count_towards_the_size_of_a_school(spark):
     students = spark.createDataFrame([(1, ["a"] * 240), (1, None), (2, [])], "key int, lessons array<string>")
     assert dict(key_sizes([students], ["key"]).collect()) == {1: 242, 2: 1}
