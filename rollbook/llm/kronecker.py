@@ -43,6 +43,10 @@ class PackedCandidates:
         """The inner product of each anchor, one to a line, with each candidate."""
         anchors = anchors.astype(np.int64)
         offset = (self._bound - self._bias * anchors.sum(axis=1, keepdims=True)).view(np.uint64)
-        sums = anchors.view(np.uint64) @ self._words.T + offset * (np.uint64(1) << self._shifts).sum()
-        fields = sums[:, None, :] >> self._shifts[:, None] & np.uint64((1 << self._field_bits) - 1)
-        return fields.reshape(len(anchors), -1)[:, : self._count].view(np.int64) - self._bound
+        # On integers this is faster than a matrix product.
+        sums = np.einsum("ac,wc->aw", anchors.view(np.uint64), self._words)
+        sums += offset * (np.uint64(1) << self._shifts).sum()
+        fields = (sums[:, None, :] >> self._shifts[:, None]).reshape(len(anchors), -1)
+        fields &= np.uint64((1 << self._field_bits) - 1)
+        fields -= np.uint64(self._bound)
+        return fields.view(np.int64)[:, : self._count]

@@ -149,13 +149,28 @@ def _negatives(rules: MiningRules, anchors: pa.Table, candidates: pa.Table) -> I
     known = anchors["label"].unique()
     anchor_labels, labels = (pc.index_in(it["label"], known).fill_null(-1).to_numpy() for it in (anchors, candidates))
     least, most = as_matrix(anchors["least"]), as_matrix(anchors["most"])
-    most = np.where(np.arange(most.shape[1]) < pc.list_value_length(anchors["most"]).to_numpy()[:, None], most, -1)
+    has_band = np.arange(most.shape[1]) < pc.list_value_length(anchors["most"]).to_numpy()[:, None]
+    most, lowest_most = np.where(has_band, most, -1), most.min(axis=1, where=has_band, initial=most.max())
     for lines, scores in _scores(anchors, candidates):
         scores[anchor_labels[lines, None] == labels] = _RULED_OUT
+        contenders = _contenders(scores, lowest_most[lines], rules.negatives)
+        scores, contender_ids = scores[:, contenders], vec_ids[contenders]
         for band in range(most.shape[1]):
             low_enough = np.where(scores <= most[lines, band, None], scores, _RULED_OUT)
             for line, column, score in _take_best(low_enough, least[lines, band], rules.negatives):
-                yield np.stack([anchor_ids[lines][line], np.full_like(line, band), vec_ids[column], score])
+                yield np.stack([anchor_ids[lines][line], np.full_like(line, band), contender_ids[column], score])
+
+
+def _contenders(scores: np.ndarray, ceiling: np.ndarray, count: int) -> np.ndarray:
+    """The columns that can be among a line's ``count`` best under its ``ceiling``, or under any higher one.
+
+    They are few, so all scores are searched once and not once for each band.
+    """
+    above = scores > ceiling[:, None]
+    contends = above.any(axis=0)
+    for _, columns, _ in _take_best(np.where(above, _RULED_OUT, scores), _RULED_OUT, count):
+        contends[columns] = True
+    return np.flatnonzero(contends)
 
 
 def _scores(anchors: pa.Table, candidates: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:

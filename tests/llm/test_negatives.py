@@ -69,6 +69,17 @@ def test_a_hot_label_and_a_third_of_the_vectors_alike_in_many_blocks(spark, rule
     assert sorted(mine_negatives(embeddings, embeddings.where("vec_id % 10 = 0"), rules).collect()) == wanted
 
 
+def test_bands_that_lie_far_apart_each_get_their_own_best_among_many_ties(spark):
+    rules = MiningRules(scale=1)
+    positives = [(0, "a", [1.0]), *((at, "a", [x]) for at, x in enumerate([1000.0, 300.0, 290.0, 20.0, -5.0], start=1))]
+    sizes = np.random.default_rng(3).choice([2000, 950, 949, 500, 285, 280, 275, 150, 19, 10, 9, -4], 40)
+    rows = [*positives, *((at, "b", [float(x)]) for at, x in enumerate(sizes, start=10))]
+    embeddings = spark.createDataFrame(rows, SCHEMA)
+    wanted = plain_triples(rows, [0, 4, 5], rules)
+    assert {positive for anchor, positive, *_ in wanted if anchor == 0} == {1, 2, 3, 4}
+    assert sorted(mine_negatives(embeddings, embeddings.where("vec_id IN (0, 4, 5)"), rules).collect()) == wanted
+
+
 def test_odd_rows_the_edges_of_the_band_and_clashing_columns(spark):
     rules = MiningRules(scale=1, negatives=9)
     edges = [(0, "a", [1.0]), (1, "a", [100.5]), *((int(x), "b", [x]) for x in (49.0, 50.0, 95.0, 96.0))]
