@@ -25,6 +25,8 @@ from rollbook.storage.scratch import materialize
 
 # Rows are stored as raw bytes, this many to a value, which Spark hands to tasks without looking at each number.
 _BLOCK_BYTES = 1 << 14
+# Every step starts its tasks anew, so each should have this much to do.
+_TASK_BYTES = 32 << 20
 # A smaller share of the total variance cannot be told from rounding.
 _LEAST_EXPLAINED = 1e-14
 
@@ -56,12 +58,15 @@ def fit_whitening(embeddings: DataFrame, components: int = 8) -> Whitening:
     """
     if components < 1:
         raise ValueError("Whitening needs at least one component.")
-    vectors = embeddings.select(real_vector(embeddings).alias("vector")).where(is_finite(F.col("vector")))
-    count, width = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
+    vector = F.col("vector")
+    vectors = embeddings.select(real_vector(embeddings).alias("vector")).where(is_finite(vector))
+    # Single precision halves every scan. It is used only if it holds all entries exactly, as it does small integers.
+    count, width, is_single = vectors.agg(
+        F.count("*"), F.zeroifnull(F.max(F.size(vector))), F.bool_and(vector == vector.cast("array<float>"))
+    ).first()
     if not width:
         return Whitening(count, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
-    number = np.float32 if vectors.dtypes[0][1] == "array<float>" else np.float64
-    rows = _StoredRows.of(vectors, number, width)
+    rows = _StoredRows.of(vectors, np.float32 if is_single else np.float64, count, width)
 
     # A second pass takes the rounding of the first out of the mean.
     mean = rows.sum(np.zeros(width), lambda block: block.sum(axis=0), width) / count
@@ -139,14 +144,15 @@ class _StoredRows:
     width: int
 
     @classmethod
-    def of(cls, vectors: DataFrame, number: type, width: int) -> "_StoredRows":
+    def of(cls, vectors: DataFrame, number: type, count: int, width: int) -> "_StoredRows":
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                lines = as_matrix(batch["vector"], width).view(np.uint8)
+                lines = as_matrix(batch["vector"], width).astype(number, copy=False).view(np.uint8)
                 cuts = np.append(np.arange(0, len(lines), max(1, _BLOCK_BYTES // lines.shape[1])), len(lines))
                 yield pa.record_batch({"block": strings_of(lines.ravel(), cuts * lines.shape[1]).view(pa.binary())})
 
-        return cls(materialize(vectors.mapInArrow(pack, "block binary"), "rows"), number, width)
+        blocks = materialize(vectors.mapInArrow(pack, "block binary"), "rows")
+        return cls(blocks.coalesce(1 + count * width * np.dtype(number).itemsize // _TASK_BYTES), number, width)
 
     def sum(self, centre: np.ndarray, term: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
         """The sum of ``term``, which gives ``size`` numbers, over blocks of the rows less their ``centre``."""

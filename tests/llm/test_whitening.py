@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from rollbook.llm import whitening
 from rollbook.llm.lanczos import leading_singular_pairs
 from rollbook.llm.queries import whitened_embeddings
 from rollbook.llm.whitening import fit_whitening, identity_error, load_whitening, save_whitening, whiten
@@ -74,6 +75,22 @@ def test_rows_far_from_zero_of_which_a_third_are_alike(spark, tmp_path):
     assert identity_error(whiten(embeddings.where("vec_id % 3 = 0"), fit), fit) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("last_entry, number", [(2**24, np.float32), (2**24 + 1, np.float64)])
+def test_integers_in_several_tasks_are_stored_as_narrowly_as_is_exact(spark, monkeypatch, last_entry, number):
+    monkeypatch.setattr(whitening, "_TASK_BYTES", 1000)
+    scans, summed = [], whitening.summed
+    monkeypatch.setattr(whitening, "summed", lambda blocks, *rest: scans.append(blocks) or summed(blocks, *rest))
+    offsets = np.random.default_rng(4).integers(-100, 0, (200, 3)) * [3, 2, 1]
+    offsets[-1, -1] = last_entry - 2**24
+    rows = spark.createDataFrame(list(enumerate((offsets + 2**24).tolist())), "vec_id long, embedding array<long>")
+
+    fit, (wanted, explained) = fit_whitening(rows.repartition(3), components=3), plain_whitening(offsets, 3)
+    assert fit.explained == pytest.approx(explained, rel=1e-12)
+    assert whitened_matrix(whiten(rows, fit)) == pytest.approx(wanted, abs=1e-9)
+    assert scans[0].rdd.getNumPartitions() > 1
+    assert sum(len(block) for (block,) in scans[0].collect()) == offsets.astype(number).nbytes
+
+
 def test_odd_rows_tied_variances_and_clashing_columns(spark):
     usable = [[1.0], [-1.0, 0.0, 0.0], [0.0, 1.0], [0.0, -1.0], [], []]
     unusable = [None, [1.0, None], [math.nan], [1.0, 1.0, 1.0, math.inf]]
