@@ -30,12 +30,17 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_csv_records(
-    folder: Location, names: str, describe: Callable[[Column], Mapping[str, Column]], wanted: Callable[[Column], Column]
+    folder: Location,
+    names: str,
+    describe: Callable[[Column], Mapping[str, Column]],
+    wanted: Callable[[Column], Column],
+    branch: Location | None = None,
 ) -> DataFrame:
     """Each record's ``line_no`` from 0 and its ``line``, for the files below a folder that match the glob ``names``.
 
     Both functions take a file's path within the folder. Files that are not ``wanted`` are never opened, and the
-    columns that ``describe`` gives come first in each row. ``line`` is as ``split_records`` gives it.
+    columns that ``describe`` gives come first in each row. ``line`` is as ``split_records`` gives it. If all wanted
+    files lie below one ``branch`` of the folder, nothing else is listed.
     """
     spark, path = folder.spark, folder.path_within(F.col("_metadata.file_path"))
     file = F.struct(*(value.alias(name) for name, value in describe(path).items())).alias("file")
@@ -44,9 +49,10 @@ def read_csv_records(
     small, medium, large = (of_size & wanted(path) for of_size in (is_small, ~is_small & ~is_large, is_large))
 
     def scan(source: str, **options: str) -> DataFrame:
+        listed = (branch or folder).uri
         # Left to itself, Spark starts a task for every school's folder, which takes far longer than to list it.
         with default_settings(spark, {_LISTING_TASKS: cores}):
-            return spark.read.load(folder.uri, source, pathGlobFilter=names, recursiveFileLookup=True, **options)
+            return spark.read.load(listed, source, pathGlobFilter=names, recursiveFileLookup=True, **options)
 
     files = scan("binaryFile")
     tasks = max(_splits(files.where(is_small)) // _SMALL_SPLITS_PER_TASK, _TASKS_PER_CORE * cores)

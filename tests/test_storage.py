@@ -42,6 +42,20 @@ def test_work_that_is_shared_out_is_not_merged_into_one_task(spark):
     assert work.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 1
 
 
+def test_reading_one_school_back_lists_no_other_school(spark, tmp_path):
+    for school in (4, 41):
+        (folder := tmp_path / f"{school}/2025/trial").mkdir(parents=True)
+        (folder / "a.csv").write_bytes(f"School\r\n{school}\r\n".encode())
+
+    def read(school):
+        receipt = f"SELECT {school}L AS school_number, 2025 AS school_year, map('a.csv', 1) AS row_counts"
+        return UploadFolder(spark, tmp_path, "trial").read_records(spark.sql(receipt), school)
+
+    assert_rows(read(4), [(4, 2025, "a.csv", 0, "School"), (4, 2025, "a.csv", 1, "4")])
+    assert read(4).inputFiles() == [(tmp_path / "4/2025/trial/a.csv").as_uri()]
+    assert read(5).isEmpty()
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
