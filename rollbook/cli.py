@@ -170,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     check.set_defaults(command=_check)
     check.add_argument("upload_dir", help="holds a folder per school and year, or the files of one; is only read")
     check.add_argument("output_dir")
-    check.add_argument("--kind", default=Cohort.MAINSTREAM.value, help="which of a year's sets; default: %(default)s")
+    check.add_argument("--kind", default=Cohort.MAINSTREAM.value, help="or swd, or corrected; default: %(default)s")
 
     load = commands.add_parser("load", parents=[saved], help="turn saved timetables into stored record tables")
     load.set_defaults(command=_load)

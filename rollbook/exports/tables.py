@@ -6,6 +6,10 @@ from rollbook.keys import SCHOOL_YEAR
 from rollbook.plans.layouts import CLASSES, ENROLMENTS, TEACHERS
 from rollbook.storage.keyed_table import KeyedTable
 
+_FAULTS = "school_number bigint, school_year int, file_name string, line_no bigint, problem string, line string"
+_UPLOAD_VERDICTS = """school_number bigint, school_year int, records bigint, faulty_records bigint,
+    missing_files bigint, wrong_headers bigint, ready boolean"""
+
 _SCHEMAS = {
     "teacher_export": f"school_number bigint, {TEACHERS.schema}",
     "class_export": f"school_number bigint, {CLASSES.schema}",
@@ -19,10 +23,10 @@ _SCHEMAS = {
         old_value string, new_value string, mended boolean""",
     "verdicts": """school_number bigint, school_year int, class_rows bigint, overlong_rows bigint,
         null_code_rows bigint, ready boolean, semesters_without_registration_numbers array<int>""",
-    "upload_faults": """school_number bigint, school_year int, file_name string, line_no bigint, problem string,
-        line string""",
-    "upload_verdicts": """school_number bigint, school_year int, records bigint, faulty_records bigint,
-        missing_files bigint, wrong_headers bigint, ready boolean""",
+    "upload_faults": _FAULTS,
+    "upload_verdicts": _UPLOAD_VERDICTS,
+    "swd_upload_faults": _FAULTS,
+    "swd_upload_verdicts": _UPLOAD_VERDICTS,
 }
 
 

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from rollbook.cli import main
 from rollbook.exports.tables import export_table
 from rollbook.functions.csv_text import csv_fields
-from rollbook.quality.upload_check import UPLOAD_ORDER, check_upload_folder
+from rollbook.quality.upload_check import MAINSTREAM_RULES, check_upload_folder
 from rollbook.sources import csv_records
 from rollbook.sources.uploads import UploadFiles
 from rollbook.storage.files import locate
-from tests.sample_school import MAINSTREAM_FILES
+from tests.sample_school import MAINSTREAM_FILES, SWD_FILES
 from tests.support import assert_rows, physical_plan, snapshot
 
+UPLOAD_ORDER = MAINSTREAM_RULES.files
 TEACHERS, CLASSES, LATER_CLASSES, STAGE_2_CLASSES, ENROLMENTS, LATER_ENROLMENTS, STAGE_2_ENROLMENTS = UPLOAD_ORDER
+SWD_CLASSES, SWD_LATER_CLASSES, SWD_ENROLMENTS = (f"SWD_{name}" for name in (CLASSES, LATER_CLASSES, ENROLMENTS))
 
 
 def teacher(code, family_name="Wren"):
@@ -42,7 +44,16 @@ def write_files(folder, records, line_ending="\r\n"):
     return folder
 
 
+def write_swd_files(folder, records):
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, (header, *_) in SWD_FILES.items():
+        if (lines := records.get(name, [])) is not None:
+            (folder / name).write_bytes("".join(f"{line}\r\n" for line in [header, *lines]).encode())
+    return folder
+
+
 SOUND = {TEACHERS: [teacher("AdaW")], CLASSES: [taught("A")], ENROLMENTS: [enrolled("A")]}
+SOUND_SWD = {SWD_CLASSES: [taught("U", number="")], SWD_ENROLMENTS: [enrolled("U")]}
 
 
 @pytest.fixture(params=["whole", "split"])
@@ -243,3 +254,59 @@ def test_check_command_takes_one_school_and_clears_the_faults_once_they_are_mend
     main([*command, "--school", "41", "--year", "2025"])
     assert export_table(spark, tmp_path / "out", "upload_faults").read().isEmpty()
     assert_rows(export_table(spark, tmp_path / "out", "upload_verdicts").read(), [(41, 2025, 3, 0, 0, 0, True)])
+
+
+def test_disability_unit_files_are_held_to_the_mainstream_teachers(spark, tmp_path):
+    judged = {
+        SWD_CLASSES: [
+            (taught("U", number=""), None),
+            (taught("U", number="2"), "repeated"),
+            (taught("V", "UnitO", number=""), "no_teacher"),
+            (taught("W", "ZoëN", number=""), "no_teacher"),
+            (taught("11ENGLISHSWD", number=""), "bad_class_code"),
+            (taught('"X', number=""), "unreadable"),
+        ],
+        SWD_ENROLMENTS: [
+            (enrolled("U"), None),
+            (enrolled("U", "S02", number="7"), None),
+            (enrolled("U", number="2"), "repeated"),
+            (enrolled("V"), "no_class"),
+            (enrolled("A"), "no_class"),
+        ],
+    }
+    uploads, findings = tmp_path / "in", tmp_path / "out"
+    write_swd_files(uploads / "1/2025/swd", {name: [line for line, _ in it] for name, it in judged.items()})
+    write_files(uploads / "1/2025/mainstream", SOUND | {TEACHERS: [teacher("AdaW"), teacher("ZoëN")]})
+    write_files(uploads / "1/2024/mainstream", {TEACHERS: [teacher("UnitO")]})
+    write_swd_files(write_files(uploads / "2/2025", SOUND), SOUND_SWD)
+    write_swd_files(uploads / "3/2025/swd", {SWD_LATER_CLASSES: None})
+    check_upload_folder(spark, uploads, findings)
+
+    found = check_upload_folder(spark, uploads, findings, kind="swd")
+    faults = [
+        (1, 2025, name, line_no, problem, line)
+        for name, records in judged.items()
+        for line_no, (line, problem) in enumerate(records, start=1)
+        if problem
+    ]
+    faults += [(3, 2025, name, 0, "missing_file", None) for name in (TEACHERS, SWD_LATER_CLASSES)]
+    assert_rows(export_table(spark, findings, "swd_upload_faults").read(), faults)
+    verdicts = [(1, 2025, 11, 8, 0, 0, False), (2, 2025, 2, 0, 0, 0, True), (3, 2025, 0, 0, 2, 0, False)]
+    assert_rows(found.verdicts, verdicts)
+    of_mainstream = [(1, 2025, TEACHERS, 2, "bad_teacher_code", teacher("ZoëN"))]
+    assert_rows(export_table(spark, findings, "upload_faults").read(), of_mainstream)
+
+
+@pytest.mark.parametrize(
+    "checked, teachers_in, is_found",
+    [
+        ("41/2025/swd", "41/2025/mainstream", True),
+        ("my files", "my files", True),
+        ("41/2025/swd", "41/2024/mainstream", False),
+    ],
+)
+def test_one_disability_unit_folder_finds_its_teacher_file(spark, tmp_path, checked, teachers_in, is_found):
+    write_files(tmp_path / teachers_in, SOUND)
+    files = UploadFiles(spark, write_swd_files(tmp_path / checked, SOUND_SWD), list(SWD_FILES), "swd", 41, 2025)
+    teachers = files.beside([TEACHERS], "mainstream").records().where("line_no > 0")
+    assert_rows(teachers, [(41, 2025, TEACHERS, 1, teacher("AdaW"))] * is_found)
