@@ -101,7 +101,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(secrets, lambda it: it.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return find_secrets(docs, train_randomness_model(label_samples(docs))).select(
+    return find_secrets(docs, train_randomness_model(label_samples(docs)), whole_matches=True).select(
         "doc_id",
         *(count(pattern.kind) for pattern in PATTERNS),
         F.sha2(listed(F.filter(secrets, lambda it: it.kind != RANDOM)), 256).alias("base_sha256"),

@@ -114,14 +114,16 @@ def train_randomness_model(
     return replace(model, min_ratio_per_character=float(lowest + highest) / 2 * _RATIO_STEP)
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomnessModel, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every secret in the whole text. No shuffle.
 
     Positions count code points from 0, and the end is exclusive. Spans are ordered by start, and on a tie as
     in ``PATTERNS``. Those of different patterns may overlap; a random token is reported only if no pattern
     covers it. A null or empty text has none. Repeated rows are each scanned; no rows give no rows.
+
+    The span of an assignment is its value. With ``whole_matches`` it starts at the name that announces the value.
     """
-    return docs.withColumn("secrets", _secret_spans(model))
+    return docs.withColumn("secrets", _secret_spans(model, whole_matches))
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, marker: str = "[SECRET]") -> DataFrame:
@@ -164,9 +166,9 @@ def _log_ratios(tokens: DataFrame) -> np.ndarray:
     return random - ordinary
 
 
-def _secret_spans(model: RandomnessModel) -> Column:
+def _secret_spans(model: RandomnessModel, whole_matches: bool = False) -> Column:
     found = [
-        _spans(pattern, rank, lambda secret, least=pattern.min_length: F.length(secret) >= least)
+        _spans(pattern, rank, lambda secret, least=pattern.min_length: F.length(secret) >= least, whole_matches)
         for rank, pattern in enumerate(PATTERNS)
     ]
     long_token = SecretPattern(RANDOM, f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{model.min_length},}}")
@@ -182,7 +184,7 @@ def _secret_spans(model: RandomnessModel) -> Column:
     return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
 
-def _spans(pattern: SecretPattern, rank: int, accepts: Callable[[Column], Column]) -> Column:
+def _spans(pattern: SecretPattern, rank: int, accepts: Callable[[Column], Column], whole: bool = False) -> Column:
     """Spark tells what matched but not where. The lengths of the matches and of the gaps between them do."""
     text, regex = whole_text(), F.lit(pattern.regex)
 
@@ -191,6 +193,8 @@ def _spans(pattern: SecretPattern, rank: int, accepts: Callable[[Column], Column
         # Matches that were not accepted take up room too.
         matches = F.regexp_extract_all(text, regex, 0)
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        if whole:
+            secrets = F.zip_with(secrets, matches, lambda secret, match: F.when(secret.isNotNull(), match))
         return F.array_compact(F.zip_with(secrets, _running(strides, F.try_add), span))
 
     def span(secret: Column, end: Column) -> Column:
