@@ -1,47 +1,49 @@
 """The history of lessons: the spells during which each student was in each class."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.changes.events import CHANGE_ORDER, LESSON_SCHEMA, change_log, counted, is_add
-from rollbook.concurrency import concurrently
+from rollbook.changes.lesson_table import LessonTable, unpacked
 from rollbook.functions.instants import period_number
 from rollbook.keys import LESSON
-from rollbook.operators.joins import flag_matches
-from rollbook.operators.ordered import with_dense_rank, with_previous
-from rollbook.plans.lessons import named_lessons
-from rollbook.storage.keyed_table import KeyedTable
+from rollbook.operators.joins import flag_matches, semi_join
+from rollbook.operators.ordered import with_previous, with_running_totals
+from rollbook.operators.shards import SHARD, in_shards, shard_key
 from rollbook.storage.scratch import materialize, scratch_scope
+from rollbook.timetable import united
 
 
-def spells(opening: DataFrame, changes: DataFrame) -> DataFrame:
-    """The numbered spells of the ``opening`` lessons and of those that distinct, counted ``changes`` add.
+def spells(changes: DataFrame, lesson: Sequence[str] = LESSON) -> DataFrame:
+    """The numbered spells of the lessons that have distinct, counted ``changes``, which mark the ``opening`` ones.
 
     ``valid_from`` is null for a lesson that was held from the start, and ``valid_to`` for one still held.
     """
     in_order = {
-        "group": LESSON,
+        "group": lesson,
         "order": CHANGE_ORDER,
         "block": period_number(F.col("changed_at"), timedelta(minutes=1)),
     }
-    events = changes.select(*LESSON, *CHANGE_ORDER, is_add().alias("held"))
-    events = flag_matches(with_previous(events, "was_held", "held", **in_order), opening, LESSON, "opening")
-    turns = materialize(events.where(F.col("held") != F.coalesce("was_held", "opening")), "turns")
-
-    # Turns alternate between joining and leaving, and the opening list counts as a first joining.
-    turn = F.col("turn") + F.col("opening").cast("int")
-    ends = with_dense_rank(turns, "turn", **in_order).select(
-        *LESSON,
-        F.ceil(turn / 2).cast("int").alias("spell_no"),
-        F.when(F.col("held"), F.col("changed_at")).alias("valid_from"),
-        F.when(~F.col("held"), F.col("changed_at")).alias("valid_to"),
-    )
+    events = changes.select(*lesson, *CHANGE_ORDER, "opening", is_add().alias("held"))
+    events = with_previous(events, "was_held", "held", **in_order)
+    if SHARD not in lesson:
+        events = materialize(events, "events")
+    held, was_held = F.col("held"), F.coalesce("was_held", "opening")
+    joins, leaves = held & ~was_held, was_held & ~held
+
+    # A change belongs to the spell of the latest joining, and the opening list counts as a first joining.
+    spell_no = (F.col("joinings") + F.col("opening").cast("int")).cast("int")
     return (
-        ends.unionByName(_opening_spells(opening))
-        .groupBy(*LESSON, "spell_no")
-        .agg(F.max("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"))
+        with_running_totals(events, {"joinings": joins.cast("int")}, **in_order)
+        .where(spell_no > 0)
+        .groupBy(*lesson, spell_no.alias("spell_no"))
+        .agg(
+            F.max(F.when(joins, F.col("changed_at"))).alias("valid_from"),
+            F.max(F.when(leaves, F.col("changed_at"))).alias("valid_to"),
+        )
     )
 
 
@@ -54,35 +56,32 @@ class LessonHistory:
 
     def __init__(self, spark: SparkSession, output_dir: str):
         schema = f"{LESSON_SCHEMA}, spell_no int, valid_from timestamp, valid_to timestamp"
+        first_spell = {"spell_no": 1, "valid_from": None, "valid_to": None}
         self.spark = spark
-        self.table = KeyedTable(spark, f"{output_dir}/lesson_history", schema, key=LESSON)
+        self.table = LessonTable(spark, f"{output_dir}/lesson_history", schema, first_spell)
         self._log = change_log(spark, f"{output_dir}/lesson_history_changes")
 
     def open(self, students: DataFrame) -> None:
         """Start the history from the students' lists, unless it has been started before."""
-        if not self.table.is_written():
-            self.table.replace(_opening_spells(named_lessons(students)))
+        self.table.open(students)
 
     def apply(self, changes: DataFrame) -> None:
         """Log a batch of changes and correct the spells of their lessons."""
         with scratch_scope(self.spark):
-            arrived = materialize(counted(changes).distinct(), "changes")
-            opening, logged = concurrently(
-                self.spark, lambda: self._held_at_first(arrived), lambda: self._log_and_recall(arrived)
-            )
-            self.table.replace(spells(opening, logged))
-
-    def _held_at_first(self, changes: DataFrame) -> DataFrame:
-        """Those of the changes' lessons that the opening lists had."""
-        stored = self.table.lookup(changes.select(*LESSON))
-        return materialize(stored.where(F.col("valid_from").isNull()).select(*LESSON), "opening")
-
-    def _log_and_recall(self, changes: DataFrame) -> DataFrame:
-        """Log the changes, and return everything that is logged for their lessons."""
-        self._log.replace(changes)
-        return materialize(self._log.lookup(changes.select(*LESSON)), "logged")
-
-
-def _opening_spells(lessons: DataFrame) -> DataFrame:
-    unset = F.lit(None).cast("timestamp")
-    return lessons.select(*LESSON).withColumns({"spell_no": F.lit(1), "valid_from": unset, "valid_to": unset})
+            arrived = materialize(united(rows.distinct() for _, (rows,) in in_shards(counted(changes))), "changes")
+            self._log.replace(arrived, regroup=False)
+            touched = arrived.select(*LESSON)
+            logged = self._log.around(touched).drop("received_at")
+            first_spells = self.table.changed.around(touched).where(F.isnull("valid_from")).select(*LESSON)
+            lots = in_shards(touched, logged, self.table.opening.around(touched), first_spells)
+            replayed = (_replay(*lot, shard_key(LESSON, shards)) for shards, lot in lots)
+            self.table.changed.replace(united(replayed), regroup=False)
+
+
+def _replay(
+    touched: DataFrame, logged: DataFrame, lists: DataFrame, first_spells: DataFrame, lesson: Sequence[str]
+) -> DataFrame:
+    """The spells of the ``touched`` lessons. One was held at first if a list has it, or a stored spell says so."""
+    changes = flag_matches(semi_join(logged, touched, lesson), first_spells, lesson, "stored")
+    changes = flag_matches(changes, semi_join(unpacked(lists), touched, lesson), lesson, "listed")
+    return spells(changes.withColumn("opening", F.col("stored") | F.col("listed")), lesson)

@@ -52,6 +52,8 @@ def with_previous(
     rows: DataFrame, name: str, value: str, group: Sequence[str], order: Sequence[str], block: Column
 ) -> DataFrame:
     """Add the non-null ``value`` of the row just before each row in its group; null for the first row."""
+    if SHARD in group:
+        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(*group).orderBy(*order)))
     blocked = rows.withColumn("_block", block)
     in_block = Window.partitionBy(*group, "_block").orderBy(*order)
     block_ends = blocked.groupBy(*group, "_block").agg(F.max_by(value, F.struct(*order)).alias("_summary"))
@@ -85,6 +87,9 @@ def _with_running(
     order: Sequence[str],
     block: Column,
 ) -> DataFrame:
+    if SHARD in group:
+        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
     blocked, key = rows.withColumn("_block", block), [*group, "_block"]
     so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from rollbook.keys import SCHOOL_YEAR
 from rollbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ class Sharding:
     oversized: tuple[int, ...] | DataFrame
 
     @classmethod
-    def measure(cls, sizes: DataFrame) -> "Sharding":
+    def measure(cls, sizes: DataFrame, row_bytes: int = BYTES_PER_ROW) -> "Sharding":
         """Fit shards to ``sizes``: one row per key, with its non-null integers and its ``size`` in rows.
 
         A key may fill half an average shard, so fewer than two keys per shard are oversized.
@@ -55,7 +56,7 @@ class Sharding:
         # One school or a small batch is not worth a task on every core of a cluster.
         cores = min(sizes.sparkSession.sparkContext.defaultParallelism, 2 + total // ALWAYS_FITS)
         shard_bytes = int(sizes.sparkSession.conf.get(SHARD_BYTES, str(DEFAULT_SHARD_BYTES)))
-        count = cores * max(math.ceil(total * BYTES_PER_ROW / (cores * shard_bytes)), 1)
+        count = cores * max(math.ceil(total * row_bytes / (cores * shard_bytes)), 1)
         limit = size_limit(total, count)
         oversized = ()
         if largest > limit:
@@ -87,6 +88,15 @@ class Sharding:
         return table.where(~is_oversized), table.where(is_oversized)
 
 
+def in_shards(*tables: DataFrame, row_bytes: int = BYTES_PER_ROW) -> Iterator[tuple[int | None, list[DataFrame]]]:
+    """``Sharding.split`` by school and year, with one shuffle of each table however often a plan reads it.
+
+    The tables are scanned first to measure them. A plan that needs more ``row_bytes`` gets smaller shards.
+    """
+    for shards, lot in Sharding.measure(key_sizes(tables, SCHOOL_YEAR), row_bytes).split(*tables):
+        yield shards, [shuffled_once(rows) for rows in lot]
+
+
 def shard_key(key: Sequence[str], shards: int | None) -> tuple[str, ...]:
     """The columns to join or group a lot by in place of ``key``."""
     return (SHARD, *key) if shards else tuple(key)

@@ -57,19 +57,20 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of ``keys``. Only the years and buckets of those keys are read."""
-        receipt = self._receipt()
-        if not receipt["folders"]:
-            return self.read()
-        places = _places({name: F.col(name) for name in keys.columns}, receipt)
-        touched = keys.agg(*(F.collect_set(value).alias(name) for name, value in places.items())).first()
-        wanted = [F.expr(f"{name} IN ({', '.join(map(str, touched[name])) or 'NULL'})") for name in places]
-        return self._current_rows(self._scan(receipt["folders"], wanted), keys)
+        return self._current_rows(self._scan_around(keys), keys)
+
+    def around(self, keys: DataFrame) -> DataFrame:
+        """All current rows in the years and buckets of ``keys``, for a caller that joins them to those itself."""
+        return self._current_rows(self._scan_around(keys))
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None, batch_id: int | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, keys: DataFrame | None = None, batch_id: int | None = None, regroup: bool = True
+    ) -> None:
         """Make ``rows`` the only rows of their keys, in one atomic step.
 
         ``keys`` names further keys to replace, which end up empty if ``rows`` has nothing for them.
         A write whose ``batch_id`` is not above the last one written is a replay, and is skipped.
+        Rows that come in evenly filled tasks need no shuffle to ``regroup`` them, and then make more files.
         """
         receipt = self._receipt()
         if batch_id is not None:
@@ -88,7 +89,7 @@ class KeyedTable:
         kept = [name for name in receipt["folders"] if int(name[:8]) <= version - span]
         update = self._newest_per_key([*self._scan(receipt["folders"][len(kept) :]), update])
         folder = f"{version:08d}-{unique_name()}"
-        self._write(update if kept else update.where("is_row"), folder, receipt)
+        self._write(update if kept else update.where("is_row"), folder, receipt, regroup)
         self._receipt_file(version).write_json(receipt | {"version": version, "folders": [*kept, folder]})
         log.info("Wrote version %d of %s", version, self.location.uri)
 
@@ -109,14 +110,26 @@ class KeyedTable:
     def _receipt_file(self, version: int) -> Location:
         return self.location / "_receipts" / f"{version:08d}.json"
 
-    def _write(self, update: DataFrame, folder: str, receipt: dict) -> None:
+    def _write(self, update: DataFrame, folder: str, receipt: dict, regroup: bool) -> None:
         places = _places({name: F.col(name) for name in self.key}, receipt)
         partitions = [name for name in places if name != "school_bucket"]
-        placed = update.withColumns({**places, "_writer": F.pmod(F.hash(*self.key), F.lit(WRITERS_PER_PARTITION))})
-        ordered = placed.hint("rebalance", *partitions, "_writer").drop("_writer").sortWithinPartitions(*places)
+        placed = update.withColumns(places)
+        if regroup:
+            placed = placed.withColumn("_writer", F.pmod(F.hash(*self.key), F.lit(WRITERS_PER_PARTITION)))
+            placed = placed.hint("rebalance", *partitions, "_writer").drop("_writer")
+        ordered = placed.sortWithinPartitions(*places)
         writer = ordered.write.partitionBy(*partitions).option("parquet.page.row.count.limit", ROWS_PER_PAGE)
         writer.parquet((self.location / folder).uri)
 
+    def _scan_around(self, keys: DataFrame) -> list[DataFrame]:
+        receipt = self._receipt()
+        if not receipt["folders"]:
+            return []
+        places = _places({name: F.col(name) for name in keys.columns}, receipt)
+        touched = keys.agg(*(F.collect_set(value).alias(name) for name, value in places.items())).first()
+        wanted = [F.expr(f"{name} IN ({', '.join(map(str, touched[name])) or 'NULL'})") for name in places]
+        return self._scan(receipt["folders"], wanted)
+
     def _scan(self, folders: Sequence[str], wanted: Sequence[Column] = ()) -> list[DataFrame]:
         reader = self.spark.read.schema(f"{self.schema.toDDL()}, is_row boolean, school_bucket int, school_group int")
         scans = (reduce(DataFrame.where, wanted, reader.parquet((self.location / name).uri)) for name in folders)
