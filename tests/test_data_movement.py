@@ -125,3 +125,7 @@ def checked_records(spark, tmp_path, no_listing):
 
 def test_the_lesson_history_moves_lists_and_not_lessons(shuffled_rows):
     assert shuffled_rows("lesson_history", batches=1) < 4 * LISTINGS
+
+
+def test_corrected_files_are_read_back_by_tasks(files_read_back):
+    assert files_read_back("corrected_upload_files") == 7
