@@ -129,3 +129,7 @@ def test_the_lesson_history_moves_lists_and_not_lessons(shuffled_rows):
 
 def test_corrected_files_are_read_back_by_tasks(files_read_back):
     assert files_read_back("corrected_upload_files") == 7
+
+
+def test_a_bundle_from_records_is_read_back_by_tasks(files_read_back):
+    assert files_read_back("record_export_bundle") == 7
