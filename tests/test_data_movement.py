@@ -133,3 +133,7 @@ def test_corrected_files_are_read_back_by_tasks(files_read_back):
 
 def test_a_bundle_from_records_is_read_back_by_tasks(files_read_back):
     assert files_read_back("record_export_bundle") == 7
+
+
+def test_files_to_check_are_found_by_tasks(checked_records):
+    assert checked_records("mainstream") == 7
