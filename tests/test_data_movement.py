@@ -137,3 +137,7 @@ def test_a_bundle_from_records_is_read_back_by_tasks(files_read_back):
 
 def test_files_to_check_are_found_by_tasks(checked_records):
     assert checked_records("mainstream") == 7
+
+
+def test_enrolment_files_are_read_back_by_tasks(files_read_back):
+    assert files_read_back("enrolment_csv_files") == 3
