@@ -1,5 +1,7 @@
 """The table of current lessons: the start-of-term lists with batches of changes merged in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +10,17 @@ from rollbook.changes.events import (
     LESSON_SCHEMA,
     change_log,
     change_problem,
+    counted,
     deciding_changes,
     is_add,
 )
+from rollbook.changes.lesson_table import LessonTable, unpacked
 from rollbook.concurrency import concurrently
 from rollbook.keys import LESSON
-from rollbook.plans.lessons import named_lessons
-from rollbook.storage.keyed_table import KeyedTable
-from rollbook.storage.scratch import materialize, scratch_scope
+from rollbook.operators.joins import flag_matches, semi_join, splittable_join
+from rollbook.operators.shards import in_shards, shard_key
+from rollbook.storage.scratch import scratch_scope
+from rollbook.timetable import united
 
 
 class CurrentLessons:
@@ -28,16 +33,14 @@ class CurrentLessons:
     def __init__(self, spark: SparkSession, output_dir: str):
         schema = f"""{LESSON_SCHEMA}, held boolean, in_opening_list boolean,
             last_change_id bigint, last_changed_at timestamp"""
+        unchanged = {"held": True, "in_opening_list": True, "last_change_id": None, "last_changed_at": None}
         self.spark = spark
-        self.table = KeyedTable(spark, f"{output_dir}/current_lessons", schema, key=LESSON)
+        self.table = LessonTable(spark, f"{output_dir}/current_lessons", schema, unchanged)
         self.quarantine = change_log(spark, f"{output_dir}/uncounted_changes", "problem string")
 
     def open(self, students: DataFrame) -> None:
         """Start the table from the students' lists, unless it has been started before."""
-        if not self.table.is_written():
-            yes, unset = F.lit(True), F.lit(None)
-            state = {"held": yes, "in_opening_list": yes, "last_change_id": unset, "last_changed_at": unset}
-            self.table.replace(named_lessons(students).withColumns(state))
+        self.table.open(students)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch, and quarantine those of its changes that do not count."""
@@ -46,28 +49,33 @@ class CurrentLessons:
             concurrently(
                 self.spark,
                 lambda: self.quarantine.replace(uncounted.distinct()),
-                lambda: self.table.replace(self.updates(changes)),
+                lambda: self.table.changed.replace(self.updates(changes), regroup=False),
             )
 
     def updates(self, changes: DataFrame) -> DataFrame:
         """The new rows of the lessons that a batch has a newer change for, and whether each ``was_held``."""
-        decided = materialize(deciding_changes(changes), "decided")
-        stored = self.table.lookup(decided.select(*LESSON))
-        is_newer = F.struct(*CHANGE_ORDER) > F.struct("last_changed_at", "last_change_id")
-        return (
-            decided.join(stored, list(LESSON), "left")
-            .where(F.col("last_change_id").isNull() | is_newer)
-            .select(
-                *LESSON,
-                F.col("held").alias("was_held"),
-                is_add().alias("held"),
-                "in_opening_list",
-                F.col("change_id").alias("last_change_id"),
-                F.col("changed_at").alias("last_changed_at"),
-            )
-            .fillna(False, ["was_held", "in_opening_list"])
-        )
+        changes = counted(changes).select(*LESSON, *CHANGE_ORDER, "change_kind")
+        lots = in_shards(changes, self.table.opening.around(changes), self.table.changed.around(changes))
+        return united(_newer_rows(*lot, shard_key(LESSON, shards)) for shards, lot in lots)
 
     def read(self) -> DataFrame:
         """The lessons that are held now."""
         return self.table.read().where("held").drop("held")
+
+
+def _newer_rows(changes: DataFrame, lists: DataFrame, stored: DataFrame, lesson: Sequence[str]) -> DataFrame:
+    listed = semi_join(unpacked(lists), changes, lesson)
+    decided = flag_matches(deciding_changes(changes, lesson), listed, lesson, "listed")
+    is_newer = F.struct(*CHANGE_ORDER) > F.struct("last_changed_at", "last_change_id")
+    return (
+        splittable_join(decided, stored, lesson, "left")
+        .where(F.col("last_change_id").isNull() | is_newer)
+        .select(
+            *LESSON,
+            F.coalesce("held", "listed").alias("was_held"),
+            is_add().alias("held"),
+            F.coalesce("in_opening_list", "listed").alias("in_opening_list"),
+            F.col("change_id").alias("last_change_id"),
+            F.col("changed_at").alias("last_changed_at"),
+        )
+    )

@@ -3,7 +3,7 @@
 Changes take effect in the order in which they were made, whenever they arrive and however often.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +37,9 @@ def counted(changes: DataFrame) -> DataFrame:
     return changes.where(change_problem().isNull())
 
 
-def deciding_changes(changes: DataFrame) -> DataFrame:
+def deciding_changes(changes: DataFrame, lesson: Sequence[str] = LESSON) -> DataFrame:
     """The last counted change of each lesson."""
-    return last_per_key(counted(changes), LESSON, CHANGE_ORDER, keep=[*CHANGE_ORDER, "change_kind"])
+    return last_per_key(counted(changes), lesson, CHANGE_ORDER, keep=[*CHANGE_ORDER, "change_kind"])
 
 
 def arrival_batches(changes: DataFrame, count: int) -> Iterator[DataFrame]:

@@ -55,7 +55,7 @@ class ClassRolls(StreamJob):
         counts = stored.unionByName(movements).groupBy(*_CLASS).agg(*(F.sum(c).alias(c) for c in _COUNTS))
         # Counts go first. Once the lessons are written, a replay could no longer tell what had moved.
         self.counts.replace(counts, batch_id=batch_id)
-        self.lessons.table.replace(updates, batch_id=batch_id)
+        self.lessons.table.changed.replace(updates, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -141,3 +141,7 @@ def test_files_to_check_are_found_by_tasks(checked_records):
 
 def test_enrolment_files_are_read_back_by_tasks(files_read_back):
     assert files_read_back("enrolment_csv_files") == 3
+
+
+def test_merging_changes_moves_lists_and_not_lessons(shuffled_rows):
+    assert shuffled_rows("lesson_change_merge", batches=1) < 4 * LISTINGS
