@@ -4,6 +4,8 @@ The model is a logistic regression on what is known about the lesson's class. Le
 are counted first and enter the fit as two weighted rows, so it stays small however many lessons there are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -14,10 +16,12 @@ from rollbook.changes.events import DROP
 from rollbook.functions.codes import subject_parts
 from rollbook.keys import LESSON, TERM
 from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import flag_matches, semi_join, splittable_join
-from rollbook.plans.lessons import lesson_entries, named_lessons
+from rollbook.operators.joins import flag_matches, splittable_join
+from rollbook.operators.shards import in_shards, shard_key
+from rollbook.plans.lessons import named_lessons
 from rollbook.sources.tables import latest_year
 from rollbook.storage.scratch import materialize, scratch_folder
+from rollbook.timetable import united
 
 # All are categories. The packed code's parts carry over to schools whose own subject labels are new.
 FEATURES = ("subject_code", "stage", "sace_code", "year_level", "is_listed")
@@ -30,33 +34,35 @@ _CLASS = (*TERM, "class_code")
 def score_lessons(students: DataFrame, class_names: DataFrame, changes: DataFrame) -> DataFrame:
     """Each lesson of the latest year, whether it was ever dropped, and the chance learned for that."""
     is_latest = F.col("school_year") == latest_year(students)
-    dropped = materialize(_dropped_lessons(students, changes), "dropped")
-    classes = materialize(_class_features(students, dropped, class_names), "classes")
+    drops = changes.where(F.col("change_kind") == DROP).select(*LESSON)
+    lots = in_shards(students, drops, class_names.drop("class_name_id"))
+    classes = materialize(united(_class_features(*lot, shard_key(TERM, shards)) for shards, lot in lots), "classes")
     risks = _fit_and_score(classes.where(~is_latest), classes.where(is_latest))
-
-    lessons = flag_matches(named_lessons(students.where(is_latest)), dropped, LESSON, "dropped")
     risks = materialize(risks.select(*_CLASS, "drop_probability"), "risks")
-    return splittable_join(lessons, risks, _CLASS).select(*LESSON, "dropped", "drop_probability")
+
+    scored = (
+        splittable_join(_outcomes(listed, dropped, shard_key(TERM, shards)), rated, shard_key(_CLASS, shards))
+        for shards, (listed, dropped, rated) in in_shards(students.where(is_latest), drops.where(is_latest), risks)
+    )
+    return united(scored).select(*LESSON, "dropped", "drop_probability")
 
 
-def _dropped_lessons(students: DataFrame, changes: DataFrame) -> DataFrame:
-    drops = changes.where(F.col("change_kind") == DROP)
-    dropping = semi_join(students, drops, [*TERM, "student_code"])
-    return semi_join(lesson_entries(dropping), drops, LESSON).select(*LESSON).distinct()
+def _outcomes(students: DataFrame, drops: DataFrame, term: Sequence[str]) -> DataFrame:
+    return flag_matches(named_lessons(students, term), drops, [*term, "student_code", "class_code"], "dropped")
 
 
-def _class_features(students: DataFrame, dropped: DataFrame, class_names: DataFrame) -> DataFrame:
+def _class_features(students: DataFrame, drops: DataFrame, class_names: DataFrame, term: Sequence[str]) -> DataFrame:
     """Each class code that has lessons, with its features and how many of its lessons were dropped."""
-    sizes = named_lessons(students).groupBy(*_CLASS).agg(F.count("*").alias("lessons"))
-    drops = dropped.groupBy(*_CLASS).agg(F.count("*").alias("drops"))
-    outcomes = sizes.join(drops, list(_CLASS), "left").fillna(0, ["drops"])
-    details = first_per_key(class_names, _CLASS, ["class_pos"])
+    class_code = [*term, "class_code"]
+    lessons = _outcomes(students, drops, term).groupBy(*class_code)
+    outcomes = lessons.agg(F.count("*").alias("lessons"), F.count_if("dropped").alias("drops"))
+    details = first_per_key(class_names, class_code, ["class_pos"])
     derived = {
         **subject_parts(F.col("bos_class_code")),
         "year_level": F.regexp_extract("class_code", r"\A[0-9]*", 0),
         "is_listed": F.col("class_pos").isNotNull(),
     }
-    described = outcomes.join(details, list(_CLASS), "left").withColumns(derived)
+    described = splittable_join(outcomes, details, class_code, "left").withColumns(derived)
     return described.select(*_CLASS, *FEATURES, "lessons", "drops")
 
 

@@ -145,3 +145,7 @@ def test_enrolment_files_are_read_back_by_tasks(files_read_back):
 
 def test_merging_changes_moves_lists_and_not_lessons(shuffled_rows):
     assert shuffled_rows("lesson_change_merge", batches=1) < 4 * LISTINGS
+
+
+def test_drop_risks_move_students_once_to_learn_and_once_to_score(shuffled_rows):
+    assert shuffled_rows("lesson_drop_risk") < 3 * LISTINGS
