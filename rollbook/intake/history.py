@@ -6,9 +6,10 @@ every save held. A new save, however late, only takes its own place out of the r
 records there. So a batch explodes no save but its new ones.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.intake.deliveries import SAVE_ORDER, good_saves
@@ -16,9 +17,11 @@ from rollbook.intake.records import stack_records
 from rollbook.keys import TERM, TERM_SCHEMA
 from rollbook.operators.joins import anti_join, semi_join, splittable_join
 from rollbook.operators.ordered import position_block, with_previous, with_running_totals
+from rollbook.operators.shards import SHARD, in_shards, shard_key
 from rollbook.sources.documents import extract_records
 from rollbook.storage.keyed_table import KeyedTable
 from rollbook.storage.scratch import materialize, scratch_scope
+from rollbook.timetable import united
 
 _TEXTS = (
     *("record_type", "teacher_id", "staff_code", "first_name", "last_name", "salutation"),
@@ -30,6 +33,8 @@ _SCHEMA = f"""{TERM_SCHEMA}, {", ".join(f"{name} string" for name in _TEXTS)}, l
 
 # Each save that has been taken in has a row of this type, so that one atomic write stores both it and its effect.
 _SAVE = "save"
+# A record has the fields of all four types, and is grouped once for each edge of its span.
+_BYTES_PER_RECORD = 768
 
 
 class RecordHistory:
@@ -42,21 +47,22 @@ class RecordHistory:
         """Take in a batch of delivered files. Bad ones, and those that were taken in before, change nothing."""
         with scratch_scope(files.sparkSession):
             saves = good_saves(files)
-            stored = self._table.lookup(saves.select(*TERM))
+            stored = self._table.around(saves.select(*TERM))
             is_save = F.col("record_type") == _SAVE
             known = stored.where(is_save).selectExpr(*TERM, "valid_from AS saved_at", "from_file_id AS file_id")
             new = materialize(anti_join(saves.select(*known.columns), known, ["file_id"]), "new")
             if new.isEmpty():
                 return
             numbered = _numbered(semi_join(known, new, TERM), new)
-            spans = [*_stored_spans(stored.where(~is_save), numbered), _new_spans(saves, numbered)]
+            lots = in_shards(_sightings(stored.where(~is_save), saves, new), numbered, row_bytes=_BYTES_PER_RECORD)
             markers = new.selectExpr(*TERM, "saved_at AS valid_from", "file_id AS from_file_id")
             parts = (
-                _runs(reduce(DataFrame.union, spans), numbered),
+                united(_runs(*lot, shard_key(TERM, shards)) for shards, lot in lots),
                 markers.withColumn("record_type", F.lit(_SAVE)),
                 semi_join(stored.where(is_save), new, TERM),
             )
-            self._table.replace(reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts))
+            rows = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+            self._table.replace(rows, regroup=False)
 
     def read(self, school_number: int | None = None, school_year: int | None = None) -> DataFrame:
         """The runs of all schools and years, or of those given."""
@@ -73,44 +79,42 @@ def _numbered(known: DataFrame, new: DataFrame) -> DataFrame:
     return materialize(splittable_join(numbered, totals, TERM), "numbered")
 
 
-def _span(rows: DataFrame, first: Column, end: Column, sign: int) -> DataFrame:
-    """Says that a record is there, or with a ``sign`` of -1 that it is not after all, from one save up to another."""
-    edges = F.stack(F.lit(2), first, F.lit(sign), end, F.lit(-sign)).alias("edge", "change")
-    spans = rows.select(*TERM, F.struct(*_RECORD, "copies").alias("record"), edges)
-    return spans.withColumnRenamed("edge", "save_no")
+def _sightings(runs: DataFrame, documents: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored runs, and each record of the ``new`` saves as a run from that save, with its copies uncounted."""
+    documents = documents.join(new, "file_id", "semi").withColumnRenamed("file_id", "from_file_id")
+    records = stack_records(extract_records(documents, [*TERM, "from_file_id"])).drop("record_pos")
+    return materialize(runs.drop("valid_from", "valid_to").unionByName(records, allowMissingColumns=True), "sightings")
 
 
-def _stored_spans(runs: DataFrame, saves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored runs under the new numbers, and the places of the new saves within them, which they must give up."""
-    first = saves.selectExpr(
-        "file_id AS from_file_id", "save_no AS first_no", "new_saves AS new_before", "all_saves", "all_new_saves"
-    )
-    end = saves.selectExpr("file_id AS to_file_id", "save_no AS end_no", "new_saves AS new_until")
-    runs = splittable_join(splittable_join(runs, first, ["from_file_id"]), end, ["to_file_id"], "left")
-    runs = materialize(runs.withColumn("new_until", F.coalesce("new_until", "all_new_saves")), "runs")
+def _edges(sightings: DataFrame, saves: DataFrame, term: Sequence[str]) -> DataFrame:
+    """Where each record comes, with a ``change`` of 1, and goes. A stored run gives up the new saves within it."""
+    counted = sightings.groupBy(*sightings.columns).count().withColumn("copies", F.coalesce("copies", "count"))
+    first = saves.withColumnsRenamed({"file_id": "from_file_id", "save_no": "first_no", "new_saves": "new_before"})
+    end = saves.selectExpr(*term, "file_id AS to_file_id", "save_no AS end_no", "new_saves AS new_until")
+    spans = splittable_join(counted, first, [*term, "from_file_id"])
+    spans = splittable_join(spans, end, [*term, "to_file_id"], "left")
+    end_no = F.expr("if(is_new = 1, first_no + 1, coalesce(end_no, all_saves + 1))")
+    new_until = F.expr("if(is_new = 1, new_before, coalesce(new_until, all_new_saves))")
 
-    spanned = F.explode(F.sequence(F.col("new_before") + 1, "new_until"))
-    within = runs.where("new_before < new_until").withColumn("new_saves", spanned)
-    place = [*TERM, "new_saves"]
-    within = splittable_join(within, saves.where("is_new = 1").select(*place, "save_no"), place)
-    whole = _span(runs, F.col("first_no"), F.coalesce("end_no", F.col("all_saves") + 1), 1)
-    return whole, _span(within, F.col("save_no"), F.col("save_no") + 1, -1)
+    # The first of a span's rows stands for all of it, and each further one takes out the place of a new save.
+    place, is_whole, save_no = [*term, "new_saves"], F.col("new_saves") == F.col("new_before"), F.col("save_no")
+    spans = spans.withColumn("new_saves", F.explode(F.sequence("new_before", new_until)))
+    spans = splittable_join(spans, saves.where("is_new = 1").select(*place, "save_no"), place, "left")
+    comes = F.when(is_whole, F.col("first_no")).otherwise(save_no + 1)
+    goes = F.when(is_whole, end_no).otherwise(save_no)
+    edges = F.stack(F.lit(2), comes, F.lit(1), goes, F.lit(-1)).alias("edge", "change")
+    return spans.select(*term, F.struct(*_RECORD, "copies").alias("record"), edges).withColumnRenamed("edge", "save_no")
 
 
-def _new_spans(documents: DataFrame, saves: DataFrame) -> DataFrame:
-    new = documents.join(saves.where("is_new = 1").select("file_id", "save_no"), "file_id")
-    records = stack_records(extract_records(new, [*TERM, "save_no"]))
-    counted = records.groupBy(*TERM, "save_no", *_RECORD).agg(F.count("*").alias("copies"))
-    return _span(counted, F.col("save_no"), F.col("save_no") + 1, 1)
-
-
-def _runs(spans: DataFrame, saves: DataFrame) -> DataFrame:
+def _runs(sightings: DataFrame, saves: DataFrame, term: Sequence[str]) -> DataFrame:
     """The edges of spans that touch cancel out. Those that are left begin and end a record's runs in turn."""
-    turns = spans.groupBy(*TERM, "record", "save_no").agg(F.sum("change").alias("change")).where("change != 0")
-    turns = materialize(turns, "turns")
-    runs = with_previous(turns, "first_no", "save_no", [*TERM, "record"], ["save_no"], position_block("save_no"))
-    first = saves.selectExpr(*TERM, "save_no AS first_no", "file_id AS from_file_id", "saved_at AS valid_from")
-    end = saves.selectExpr(*TERM, "save_no", "file_id AS to_file_id", "saved_at AS valid_to")
-    runs = splittable_join(runs.where("change < 0"), first, [*TERM, "first_no"])
-    runs = splittable_join(runs, end, [*TERM, "save_no"], "left")
+    edges = _edges(sightings, saves, term).groupBy(*term, "record", "save_no")
+    turns = edges.agg(F.sum("change").alias("change")).where("change != 0")
+    if SHARD not in term:
+        turns = materialize(turns, "turns")
+    runs = with_previous(turns, "first_no", "save_no", [*term, "record"], ["save_no"], position_block("save_no"))
+    first = saves.selectExpr(*term, "save_no AS first_no", "file_id AS from_file_id", "saved_at AS valid_from")
+    end = saves.selectExpr(*term, "save_no", "file_id AS to_file_id", "saved_at AS valid_to")
+    runs = splittable_join(runs.where("change < 0"), first, [*term, "first_no"])
+    runs = splittable_join(runs, end, [*term, "save_no"], "left")
     return runs.select(*TERM, "record.*", "from_file_id", "to_file_id", "valid_from", "valid_to")

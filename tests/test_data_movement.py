@@ -149,3 +149,7 @@ def test_merging_changes_moves_lists_and_not_lessons(shuffled_rows):
 
 def test_drop_risks_move_students_once_to_learn_and_once_to_score(shuffled_rows):
     assert shuffled_rows("lesson_drop_risk") < 3 * LISTINGS
+
+
+def test_the_record_history_moves_each_record_once(shuffled_rows):
+    assert shuffled_rows("timetable_record_history") < 2 * LISTINGS
