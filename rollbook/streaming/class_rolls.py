@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from rollbook.changes.current_lessons import CurrentLessons
 from rollbook.changes.events import counted
 from rollbook.keys import TERM
+from rollbook.operators.joins import splittable_join
+from rollbook.operators.shards import in_shards, shard_key
 from rollbook.storage.keyed_table import KeyedTable
 from rollbook.storage.scratch import materialize
 from rollbook.streaming.job import StreamJob
+from rollbook.timetable import united
 
 _CLASS = (*TERM, "class_code")
 _COUNTS = ("opening_count", "current_count", "joined_count", "left_count")
@@ -36,7 +39,7 @@ class ClassRolls(StreamJob):
                 F.lit(0).alias("joined_count"),
                 F.lit(0).alias("left_count"),
             )
-            self.counts.replace(self.lessons.read().groupBy(*_CLASS).agg(*opening))
+            self.counts.replace(self.lessons.read().groupBy(*_CLASS).agg(*opening), regroup=False)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return counted(stream)
@@ -51,11 +54,18 @@ class ClassRolls(StreamJob):
             F.when(F.col("in_opening_list"), 0).otherwise(step).alias("joined_count"),
             F.when(F.col("in_opening_list"), -step).otherwise(0).alias("left_count"),
         )
-        stored = self.counts.lookup(updates.select(*_CLASS))
-        counts = stored.unionByName(movements).groupBy(*_CLASS).agg(*(F.sum(c).alias(c) for c in _COUNTS))
+        counts = united(_moved(*lot, shards) for shards, lot in in_shards(self.counts.around(movements), movements))
         # Counts go first. Once the lessons are written, a replay could no longer tell what had moved.
-        self.counts.replace(counts, batch_id=batch_id)
+        self.counts.replace(counts, batch_id=batch_id, regroup=False)
         self.lessons.table.changed.replace(updates, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
+
+
+def _moved(stored: DataFrame, movements: DataFrame, shards: int | None) -> DataFrame:
+    """The new counts of the classes that have ``movements``."""
+    key = shard_key(_CLASS, shards)
+    steps = movements.groupBy(*key).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    joined = splittable_join(steps, stored.select(*key, F.struct(*_COUNTS).alias("stored")), key, "left")
+    return joined.select(*_CLASS, *((F.col(name) + F.zeroifnull(f"stored.{name}")).alias(name) for name in _COUNTS))

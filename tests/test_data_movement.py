@@ -153,3 +153,12 @@ def test_drop_risks_move_students_once_to_learn_and_once_to_score(shuffled_rows)
 
 def test_the_record_history_moves_each_record_once(shuffled_rows):
     assert shuffled_rows("timetable_record_history") < 2 * LISTINGS
+
+
+def test_class_rolls_move_lists_and_not_lessons(spark, school_dir, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rolls = ClassRolls(spark, tmp_path)
+    with each_write(rows_shuffled_by) as counts:
+        rolls.open(read_table(spark, school_dir, "students"))
+        rolls.apply(read_table(spark, school_dir, "lesson_changes"), 0)
+    assert sum(counts) < 3 * LISTINGS
