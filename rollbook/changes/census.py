@@ -1,20 +1,18 @@
 """Enrolments as they stood at an instant."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.changes.events import CHANGE_ORDER, deciding_changes, is_add
-from rollbook.functions.instants import period_number
+from rollbook.changes.events import CHANGE_ORDER, counted, deciding_changes, is_add
 from rollbook.keys import SUBJECT, TERM
-from rollbook.operators.groups import first_per_key
 from rollbook.operators.joins import anti_join, semi_join, splittable_join
-from rollbook.operators.ordered import with_dense_rank
-from rollbook.plans.enrolments import enrolment_rows
-from rollbook.plans.lessons import distinct_lessons, lesson_entries
-from rollbook.plans.offerings import number_classes, offerings
+from rollbook.operators.shards import shuffled_once
+from rollbook.plans.enrolments import enrolments
+from rollbook.plans.lessons import lesson_entries
 from rollbook.storage.scratch import materialize
 from rollbook.timetable import Part, Timetable, united
 
@@ -24,8 +22,8 @@ def enrolments_at(timetable: Timetable, changes: DataFrame, instant: datetime) -
 
     Classes are numbered afresh, because a change can alter which of them is mentioned first.
     """
-    decided = materialize(deciding_changes(changes.where(F.col("changed_at") < instant)), "decided")
-    return united(_amended_enrolments(*part) for part in timetable.parts_with(decided)).select(
+    earlier = counted(changes).where(F.col("changed_at") < instant).drop("received_at")
+    return united(_amended_enrolments(*part) for part in timetable.parts_with(earlier)).select(
         *TERM,
         "student_code",
         "registration_number",
@@ -36,35 +34,30 @@ def enrolments_at(timetable: Timetable, changes: DataFrame, instant: datetime) -
     )
 
 
-def amended_lessons(students: DataFrame, decided: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
-    """The students' distinct lessons once each lesson's deciding change is applied.
+def amended_students(students: DataFrame, decided: DataFrame, term: Sequence[str] = TERM) -> DataFrame:
+    """The students with their lists once each lesson's deciding change is applied.
 
     A drop takes the class off every listing of the student. An add of a class that no listing has goes to
     the end of the first one, in the order of the changes. Changes for unlisted students do nothing.
     """
     student, lesson = [*term, "student_code"], [*term, "student_code", "class_code"]
-    kept = anti_join(distinct_lessons(students, term), decided.where(~is_add()), lesson)
-    queued = with_dense_rank(
-        decided.where(is_add()),
-        "queue_no",
-        group=student,
-        order=CHANGE_ORDER,
-        block=period_number(F.col("changed_at"), timedelta(minutes=1)),
-    )
-    adding = semi_join(students, decided.where(is_add()), student)
-    new = anti_join(queued, lesson_entries(adding), lesson)
-    first_listings = first_per_key(
-        adding.withColumn("listed", F.greatest(F.size("lessons"), F.lit(0))),
-        student,
-        order=["student_pos"],
-        keep=["student_pos", "bos_code", "listed"],
-    )
-    appended = splittable_join(new, first_listings, student).withColumn(
-        "lesson_no", (F.col("listed") + F.col("queue_no")).cast("int")
-    )
-    return kept.unionByName(appended.select(*kept.columns))
-
-
-def _amended_enrolments(part: Part, decided: DataFrame) -> DataFrame:
-    lessons = part.placed(materialize(amended_lessons(part.students, decided, part.term), "lessons"))
-    return enrolment_rows(lessons, number_classes(offerings(part), lessons, part.term), part.term)
+    listing, adds = [*term, "student_pos"], decided.where(is_add())
+    entries = lesson_entries(students)
+    dropped = semi_join(entries, decided.where(~is_add()), lesson).groupBy(*listing)
+    dropped = dropped.agg(F.collect_set("class_code").alias("dropped"))
+
+    queue = F.sort_array(F.collect_list(F.struct(*CHANGE_ORDER, "class_code")))["class_code"]
+    added = anti_join(adds, semi_join(entries, adds, lesson), lesson).groupBy(*student).agg(queue.alias("added"))
+    first_listings = students.groupBy(*student).agg(F.min("student_pos").alias("student_pos"))
+    added = splittable_join(first_listings, added, student).drop("student_code")
+
+    amended = splittable_join(splittable_join(students, dropped, listing, "left"), added, listing, "left")
+    listed, gone, new = (F.coalesce(name, F.array()) for name in ("lessons.class_code", "dropped", "added"))
+    lessons = F.transform(F.concat(F.array_except(listed, gone), new), lambda code: F.struct(code.alias("class_code")))
+    return amended.withColumn("lessons", lessons).select(*students.columns)
+
+
+def _amended_enrolments(part: Part, changes: DataFrame) -> DataFrame:
+    decided = deciding_changes(shuffled_once(changes), [*part.term, "student_code", "class_code"])
+    students = amended_students(shuffled_once(part.students), decided, part.term)
+    return enrolments(replace(part, students=part.placed(materialize(students, "students"))))

@@ -162,3 +162,7 @@ def test_class_rolls_move_lists_and_not_lessons(spark, school_dir, settings, tmp
         rolls.open(read_table(spark, school_dir, "students"))
         rolls.apply(read_table(spark, school_dir, "lesson_changes"), 0)
     assert sum(counts) < 3 * LISTINGS
+
+
+def test_a_census_moves_lists_and_not_lessons(shuffled_rows):
+    assert shuffled_rows("census_enrolments") < 3 * LISTINGS
