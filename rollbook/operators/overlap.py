@@ -9,7 +9,7 @@ which shares the same ones and is no larger. Common members are therefore joined
 and the answer does not change.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,25 +23,29 @@ COMMON_ABOVE = 32
 
 
 def best_overlaps(
-    left: DataFrame, right: DataFrame, scope: Sequence[str], common_above: int = COMMON_ABOVE
+    left: DataFrame,
+    right: DataFrame,
+    scope: Sequence[str],
+    common_above: int = COMMON_ABOVE,
+    placed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """For each left ``set`` that shares a member with a right one in its scope, the best such ``match``.
 
     Both inputs hold distinct rows of the scope, ``set`` and ``member``. The result also has the number of
     ``shared`` members and the ``overlap``, which divides it by the size of the union. Ties go to the least
-    set.
+    set. Inputs that are in shards stay there, if ``placed`` puts stored rows back in them.
     """
     member, a_set = [*scope, "member"], [*scope, "set"]
-    common = materialize(right.groupBy(*member).count().where(F.col("count") > common_above), "common")
+    common = placed(materialize(right.groupBy(*member).count().where(F.col("count") > common_above), "common"))
     left, right = (flag_matches(family, common, member, "is_common") for family in (left, right))
     right_sets = _summarise(right, a_set)
 
     with_common = right_sets.where(F.size("common") > 0)
     representatives = first_per_key(with_common, [*scope, "common"], ["size", "set"])
     reachable = (
-        right.where(~F.col("is_common"))
+        flag_matches(right, representatives, a_set, "represents")
+        .where(~F.col("is_common") | F.col("represents"))
         .select(*a_set, "member")
-        .unionByName(representatives.select(*a_set, F.explode("common").alias("member")))
         .withColumnRenamed("set", "match")
     )
     pairs = (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.codes import is_certificate_stage, stage_number
 from rollbook.keys import SCHOOL_YEAR, SUBJECT, TERM
 from rollbook.operators.overlap import best_overlaps
+from rollbook.operators.shards import shuffled_once
 from rollbook.plans.enrolments import (
     certificate_classes,
     class_rolls,
@@ -15,7 +16,7 @@ from rollbook.plans.enrolments import (
 from rollbook.plans.lessons import named_lessons
 from rollbook.plans.offerings import Cohort, numbered_offerings
 from rollbook.storage.scratch import materialize
-from rollbook.timetable import Timetable, per_school_year
+from rollbook.timetable import Part, Timetable, per_school_year
 
 SIZE_QUANTILES = {"size_p10": 0.1, "size_p50": 0.5, "size_p90": 0.9}
 
@@ -42,19 +43,25 @@ def class_size_quantiles(timetable: Timetable, rank_error: float = 0.001) -> Dat
     )
 
 
-def successors(timetable: Timetable) -> DataFrame:
+@per_school_year
+def successors(timetable: Part) -> DataFrame:
     """Match each semester 1 class to the semester 2 class of its subject whose roll is most like its own."""
-    subject = [*SCHOOL_YEAR, *SUBJECT]
-    rolls = materialize(_numbered_rolls(timetable), "rolls")
+    subject = [*timetable.year, *SUBJECT]
+    rolls = _numbered_rolls(timetable.sharing("students"))
+    if timetable.shards:
+        # A roll within a shard is of bounded size, so it is stored and moved as one row.
+        rolls = rolls.groupBy(*rolls.drop("student_code").columns).agg(F.collect_list("student_code").alias("roll"))
+    rolls = materialize(rolls, "rolls")
+    member = F.explode("roll") if timetable.shards else F.col("student_code")
 
     def rolls_of(semester: int) -> DataFrame:
-        return rolls.where(F.col("semester") == semester).select(
+        return shuffled_once(timetable.placed(rolls.where(F.col("semester") == semester))).select(
             *subject,
             F.struct("class_number", "class_code").alias("set"),
-            F.col("student_code").alias("member"),
+            member.alias("member"),
         )
 
-    return best_overlaps(rolls_of(1), rolls_of(2), subject).select(
+    return best_overlaps(rolls_of(1), rolls_of(2), subject, placed=timetable.placed).select(
         *subject,
         F.col("set.class_code").alias("school_class_code"),
         "set.class_number",

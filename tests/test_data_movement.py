@@ -166,3 +166,7 @@ def test_class_rolls_move_lists_and_not_lessons(spark, school_dir, settings, tmp
 
 def test_a_census_moves_lists_and_not_lessons(shuffled_rows):
     assert shuffled_rows("census_enrolments") < 3 * LISTINGS
+
+
+def test_successors_move_rolls_and_not_lessons(shuffled_rows):
+    assert shuffled_rows("class_successors") < 2 * LISTINGS
