@@ -170,3 +170,7 @@ def test_a_census_moves_lists_and_not_lessons(shuffled_rows):
 
 def test_successors_move_rolls_and_not_lessons(shuffled_rows):
     assert shuffled_rows("class_successors") < 2 * LISTINGS
+
+
+def test_class_files_are_read_back_by_tasks(files_read_back):
+    assert files_read_back("class_csv_files") == 3
