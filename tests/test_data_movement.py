@@ -174,3 +174,9 @@ def test_successors_move_rolls_and_not_lessons(shuffled_rows):
 
 def test_class_files_are_read_back_by_tasks(files_read_back):
     assert files_read_back("class_csv_files") == 3
+
+
+def test_the_clues_about_teachers_are_never_shuffled_by_their_hash(spark, school_dir):
+    with each_write(physical_plan) as plans:
+        jobs()["teacher_identity_matching"](spark, school_dir)
+    assert not [line for plan in plans for line in plan.splitlines() if "Exchange hash" in line and "clue#" in line]
