@@ -1,5 +1,6 @@
 """Checks on the timetable's own records: faults that make the export drop, misfile or multiply rows."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,12 @@ from rollbook.functions.codes import (
 )
 from rollbook.keys import TERM
 from rollbook.operators.joins import flag_matches, semi_join, splittable_join
+from rollbook.operators.shards import in_shards, shard_key
 from rollbook.plans.assignments import assignments
 from rollbook.plans.lessons import lesson_entries
 from rollbook.plans.upload_files import ENROLMENT_FILES, routed_file
 from rollbook.storage.scratch import materialize
-from rollbook.timetable import Timetable, per_school_year
+from rollbook.timetable import Timetable, per_school_year, united
 
 _CLASS_LISTING = ("class_pos", *TERM, "class_code", "bos_class_code")
 
@@ -82,14 +84,8 @@ def broken_links(timetable: Timetable) -> DataFrame:
 
 def repeated_keys(timetable: Timetable) -> DataFrame:
     """Every record that shares an id or code with another of its term, and whether those records differ."""
-    keys = (
-        (timetable.teachers, "teacher_pos", "teacher_id"),
-        (timetable.class_names, "class_pos", "class_name_id"),
-        (timetable.class_names, "class_pos", "class_code"),
-        (timetable.students, "student_pos", "student_code"),
-        (timetable.students, "student_pos", "bos_code"),
-    )
-    repeats = materialize(reduce(DataFrame.unionByName, (_repeats(*key) for key in keys)), "repeats")
+    lots = in_shards(timetable.teachers, timetable.class_names, timetable.students)
+    repeats = materialize(united(_all_repeats(*lot, shard_key(TERM, shards)) for shards, lot in lots), "repeats")
     value = ["key_name", *TERM, "key_value"]
     verdicts = repeats.groupBy(*value).agg(
         F.count("*").alias("record_count"), (F.min("content") != F.max("content")).alias("conflicting")
@@ -144,9 +140,20 @@ def _unmatched(link: str, references: DataFrame, column: str, targets: DataFrame
     )
 
 
-def _repeats(records: DataFrame, position: str, column: str) -> DataFrame:
+def _all_repeats(teachers: DataFrame, class_names: DataFrame, students: DataFrame, term: Sequence[str]) -> DataFrame:
+    keys = (
+        (teachers, "teacher_pos", "teacher_id"),
+        (class_names, "class_pos", "class_name_id"),
+        (class_names, "class_pos", "class_code"),
+        (students, "student_pos", "student_code"),
+        (students, "student_pos", "bos_code"),
+    )
+    return united(_repeats(*key, term) for key in keys)
+
+
+def _repeats(records: DataFrame, position: str, column: str, term: Sequence[str]) -> DataFrame:
     """Repeats are rare, so they are found from the key alone before any whole record is compared."""
-    key = [*TERM, column]
+    key = [*term, column]
     repeated = records.groupBy(*key).count().where(F.col("count") > 1)
     return semi_join(records, repeated, key).select(
         F.lit(column).alias("key_name"),

@@ -180,3 +180,7 @@ def test_the_clues_about_teachers_are_never_shuffled_by_their_hash(spark, school
     with each_write(physical_plan) as plans:
         jobs()["teacher_identity_matching"](spark, school_dir)
     assert not [line for plan in plans for line in plan.splitlines() if "Exchange hash" in line and "clue#" in line]
+
+
+def test_repeated_keys_move_each_table_once(shuffled_rows):
+    assert shuffled_rows("repeated_source_keys") < 2 * LISTINGS
