@@ -184,3 +184,7 @@ def test_the_clues_about_teachers_are_never_shuffled_by_their_hash(spark, school
 
 def test_repeated_keys_move_each_table_once(shuffled_rows):
     assert shuffled_rows("repeated_source_keys") < 2 * LISTINGS
+
+
+def test_a_bundle_from_documents_is_read_back_by_tasks(files_read_back):
+    assert files_read_back("export_bundle") == 7
