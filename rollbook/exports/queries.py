@@ -76,7 +76,7 @@ def swd_export_bundle(spark: SparkSession, data_dir: str, output_dir: str | None
 def enrolment_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the mainstream enrolments: who takes which class, under what number, with results due when."""
     timetable = read_timetable(spark, data_dir)
-    return _store(enrolments(timetable), "enrolment_export", timetable, output_dir)
+    return _store(enrolments(timetable), "enrolment_export", timetable, output_dir, regroup=False)
 
 
 def class_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -178,11 +178,11 @@ def student_lesson_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lessons.student_lesson_rows(read_table(spark, data_dir, "students"))
 
 
-def _store(rows: DataFrame, name: str, source: Timetable, output_dir: str | None) -> DataFrame:
+def _store(rows: DataFrame, name: str, source: Timetable, output_dir: str | None, regroup: bool = True) -> DataFrame:
     """Replace a table's rows for every school and year of ``source``, also those that now have none."""
     spark = rows.sparkSession
     table = export_table(spark, output_folder(spark, output_dir), name)
-    table.replace(rows, keys=source.school_years())
+    table.replace(rows, keys=source.school_years(), regroup=regroup)
     return table.read().drop("school_number")
 
 

@@ -188,3 +188,7 @@ def test_repeated_keys_move_each_table_once(shuffled_rows):
 
 def test_a_bundle_from_documents_is_read_back_by_tasks(files_read_back):
     assert files_read_back("export_bundle") == 7
+
+
+def test_enrolments_are_stored_where_they_are_made(shuffled_rows):
+    assert shuffled_rows("enrolment_export") < 2 * LISTINGS
