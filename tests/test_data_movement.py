@@ -192,3 +192,7 @@ def test_a_bundle_from_documents_is_read_back_by_tasks(files_read_back):
 
 def test_enrolments_are_stored_where_they_are_made(shuffled_rows):
     assert shuffled_rows("enrolment_export") < 2 * LISTINGS
+
+
+def test_reconciliation_moves_each_table_once(shuffled_rows):
+    assert shuffled_rows("export_reconciliation") < 2 * LISTINGS
