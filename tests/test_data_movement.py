@@ -196,3 +196,7 @@ def test_enrolments_are_stored_where_they_are_made(shuffled_rows):
 
 def test_reconciliation_moves_each_table_once(shuffled_rows):
     assert shuffled_rows("export_reconciliation") < 2 * LISTINGS
+
+
+def test_disability_unit_files_to_check_are_found_by_tasks(checked_records):
+    assert checked_records("swd") == 6
