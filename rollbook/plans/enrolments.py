@@ -109,7 +109,7 @@ def certificate_lessons(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM
 @per_school_year
 def distinct_certificate_lessons(timetable: Timetable) -> DataFrame:
     """The distinct pairs of a student code and a mainstream Stage 1 or 2 class code in each term."""
-    lessons = named_lessons(timetable.students, timetable.term)
+    lessons = named_lessons(timetable.sharing("students").students, timetable.term)
     enrolled = semi_join(lessons, certificate_classes(timetable), [*timetable.term, "class_code"])
     return enrolled.select(*lessons.columns)
 

@@ -198,5 +198,9 @@ def test_reconciliation_moves_each_table_once(shuffled_rows):
     assert shuffled_rows("export_reconciliation") < 2 * LISTINGS
 
 
+def test_the_audit_sample_moves_each_table_once(shuffled_rows):
+    assert shuffled_rows("enrolment_audit_sample") < 2 * LISTINGS
+
+
 def test_disability_unit_files_to_check_are_found_by_tasks(checked_records):
     assert checked_records("swd") == 6
