@@ -41,11 +41,13 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
 
 
 def take_in(files: DataFrame) -> Intake:
-    """Parse every file once. Superseded documents are dropped in the tasks that read them."""
+    """Parse every file once. Saves are chosen by their times and ids alone, so no task sorts or holds documents."""
     is_good = F.col("problem").isNull()
     # Good files compete with the others of their term, and a bad file only with its own redeliveries.
     contenders = parse_deliveries(files).withColumn("rejected_id", F.when(~is_good, F.col("file_id")))
-    kept = last_per_key(contenders, [*TERM, "rejected_id"], SAVE_ORDER).drop("rejected_id")
+    contenders = materialize(contenders.withColumn("delivery", F.monotonically_increasing_id()), "deliveries")
+    chosen = last_per_key(contenders, [*TERM, "rejected_id"], SAVE_ORDER, keep=["delivery"]).select("delivery")
+    kept = contenders.join(chosen.hint("shuffle_hash"), "delivery", "semi").drop("delivery", "rejected_id")
     stored = materialize(kept, "documents")
     return Intake(current=stored.where(is_good).drop("json_text", "problem"), rejected=stored.where(~is_good))
 

@@ -204,3 +204,9 @@ def test_the_audit_sample_moves_each_table_once(shuffled_rows):
 
 def test_disability_unit_files_to_check_are_found_by_tasks(checked_records):
     assert checked_records("swd") == 6
+
+
+def test_choosing_current_saves_aggregates_no_documents(spark, school_dir):
+    with each_write(physical_plan) as plans:
+        assert take_in(read_table(spark, school_dir, "timetable_files")).current.count() == 2
+    assert not [line for plan in plans for line in plan.splitlines() if "Aggregate" in line and "Students" in line]
