@@ -12,11 +12,12 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from rollbook.catalog import jobs
 from rollbook.intake.deliveries import take_in
+from rollbook.operators import shards
 from rollbook.quality.upload_check import check_upload_folder
 from rollbook.sources.tables import read_table
 from rollbook.streaming.class_rolls import ClassRolls
 from tests.sample_school import MAINSTREAM_FILES, SWD_FILES
-from tests.support import physical_plan, write_tables
+from tests.support import physical_plan, tuples, write_tables
 
 STUDENTS, CLASSES = 300, 20
 LISTINGS = 2 * STUDENTS
@@ -210,3 +211,15 @@ def test_choosing_current_saves_aggregates_no_documents(spark, school_dir):
     with each_write(physical_plan) as plans:
         assert take_in(read_table(spark, school_dir, "timetable_files")).current.count() == 2
     assert not [line for plan in plans for line in plan.splitlines() if "Aggregate" in line and "Students" in line]
+
+
+@pytest.mark.parametrize("job", ["lesson_drop_risk", "teacher_identity_matching"])
+def test_a_school_that_fits_no_shard_gets_the_same_rows(spark, school_dir, monkeypatch, job):
+    in_a_shard = tuples(jobs()[job](spark, school_dir))
+    monkeypatch.setattr(shards, "size_limit", lambda total, count: 0)
+    assert tuples(jobs()[job](spark, school_dir)) == in_a_shard
+
+
+def test_the_files_of_a_school_that_fits_no_shard_are_checked(checked_records, monkeypatch):
+    monkeypatch.setattr(shards, "size_limit", lambda total, count: 0)
+    assert checked_records("mainstream") == 7
