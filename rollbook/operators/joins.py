@@ -28,6 +28,15 @@ def splittable_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: s
     return _with_key_hash(left, on).join(_with_key_hash(right, on), ["_key_hash", *on], how).drop("_key_hash")
 
 
+def record_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``splittable_join`` of two tables that both grow with the size of a school. Neither is ever broadcast.
+
+    Outside shards lie the schools that are too large for a task, and so for the application. Yet Spark would collect
+    their tables there, since it goes by estimates and compressed sizes that are many times too low.
+    """
+    return splittable_join(left, right if SHARD in on else right.hint("merge"), on, how)
+
+
 def semi_join(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key ``others`` has. A key may be hot on either side."""
     # Spark would move a semi or anti join ahead of the sharding, and shuffle both sides for it.

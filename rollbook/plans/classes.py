@@ -9,7 +9,7 @@ from rollbook.functions.codes import subject_parts
 from rollbook.functions.results_due import class_results_due
 from rollbook.keys import SCHOOL_YEAR, TERM
 from rollbook.operators.groups import first_per_key
-from rollbook.operators.joins import splittable_join
+from rollbook.operators.joins import record_join
 from rollbook.plans.assignments import assignments
 from rollbook.plans.layouts import CLASSES
 from rollbook.plans.offerings import Cohort, numbered_offerings
@@ -42,8 +42,8 @@ def staffed_classes(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) ->
     classes = class_details(timetable.class_names, term).where(
         F.col("subject_code").isNotNull() & cohort.includes(F.col("bos_class_code"))
     )
-    assigned = splittable_join(assignments(timetable.slots, term), classes, [*term, "class_name_id"])
-    return splittable_join(assigned, staff, teacher)
+    assigned = record_join(assignments(timetable.slots, term), classes, [*term, "class_name_id"])
+    return record_join(assigned, staff, teacher)
 
 
 @per_school_year
@@ -82,7 +82,7 @@ def numbered_class_rows(timetable: Timetable, numbered: DataFrame) -> DataFrame:
     its code has had, or one row without a number if nobody takes it.
     """
     numbers = year_numbers(numbered, timetable.year)
-    rows = splittable_join(year_classes(timetable), numbers, [*timetable.year, "school_class_code"], "left")
+    rows = record_join(year_classes(timetable), numbers, [*timetable.year, "school_class_code"], "left")
     return CLASSES.arrange(rows, order=[*CLASS_ORDER, "first_semester", "class_pos"])
 
 

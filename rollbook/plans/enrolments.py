@@ -13,7 +13,7 @@ from rollbook.functions.codes import (
 )
 from rollbook.functions.results_due import enrolment_results_due
 from rollbook.keys import SUBJECT, TERM
-from rollbook.operators.joins import semi_join, splittable_join
+from rollbook.operators.joins import record_join, semi_join, splittable_join
 from rollbook.plans.layouts import ENROLMENTS
 from rollbook.plans.lessons import distinct_lessons, lesson_entries, named_lessons, roll_counts, seat_counts
 from rollbook.plans.offerings import Cohort, numbered_offerings, offerings, taught_classes
@@ -31,7 +31,7 @@ def enrolment_rows(lessons: DataFrame, numbered: DataFrame, term: Sequence[str]
     A team-taught class gives its students one identical row per teacher.
     """
     copies = F.explode(F.sequence(F.lit(1), "copies"))
-    rows = join_classes(lessons, numbered, term).withColumn("_copy", copies)
+    rows = record_join(lessons, numbered, [*term, "class_code"]).withColumn("_copy", copies)
     results_due = enrolment_results_due(F.col("class_code"), F.col("semester"))
     return arrange_enrolments(
         rows.withColumns({"school_class_code": F.col("class_code"), "results_due": results_due})

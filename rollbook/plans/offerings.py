@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.codes import has_swd_marker, stage_number, subject_parts
 from rollbook.keys import SUBJECT, TERM
-from rollbook.operators.joins import semi_join, splittable_join
+from rollbook.operators.joins import record_join, semi_join
 from rollbook.operators.ordered import position_block, stored_dense_rank
 from rollbook.plans.assignments import assignments, listed_assignments
 from rollbook.plans.lessons import first_place, listed_lessons
@@ -58,7 +58,7 @@ def offerings(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataF
         F.count_distinct(F.struct("staff_code")).alias("copies")
     )
     staffing = (
-        splittable_join(assignments(timetable.slots, term), staff, [*term, "teacher_id"])
+        record_join(assignments(timetable.slots, term), staff, [*term, "teacher_id"])
         .groupBy(*term, "class_name_id")
         .agg(F.sum("copies").alias("copies"))
     )
@@ -69,7 +69,7 @@ def offerings(timetable: Timetable, cohort: Cohort = Cohort.MAINSTREAM) -> DataF
     )
     packed_code = F.col("bos_class_code")
     return (
-        splittable_join(classes, staffing, [*term, "class_name_id"])
+        record_join(classes, staffing, [*term, "class_name_id"])
         .withColumns({"swd": has_swd_marker(packed_code), **subject_parts(packed_code)})
         .select(*term, "class_code", "class_pos", "swd", *SUBJECT, "copies")
     )
@@ -89,7 +89,7 @@ def number_classes(offered: DataFrame, lessons: DataFrame, term: Sequence[str] =
     """
     mentions = lessons.groupBy(*term, "class_code").agg(*first_place())
     ranked = stored_dense_rank(
-        splittable_join(offered, mentions, [*term, "class_code"]),
+        record_join(offered, mentions, [*term, "class_code"]),
         "rank",
         group=[*term, "swd", *SUBJECT],
         order=["student_pos", "lesson_no"],

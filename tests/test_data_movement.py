@@ -4,6 +4,7 @@ The school and its people are made up for the tests.
 """
 
 import json
+import re
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -223,3 +224,11 @@ def test_a_school_that_fits_no_shard_gets_the_same_rows(spark, school_dir, monke
 def test_the_files_of_a_school_that_fits_no_shard_are_checked(checked_records, monkeypatch):
     monkeypatch.setattr(shards, "size_limit", lambda total, count: 0)
     assert checked_records("mainstream") == 7
+
+
+@pytest.mark.parametrize("job", ["class_csv_files", "enrolment_csv_files"])
+def test_the_classes_of_a_school_that_fits_no_shard_stay_out_of_the_application(files_read_back, monkeypatch, job):
+    monkeypatch.setattr(shards, "size_limit", lambda total, count: 0)
+    with each_write(physical_plan) as plans:
+        assert files_read_back(job) == 3
+    assert not re.findall(r"BroadcastHashJoin .*(?:class_code|class_name_id|teacher_id)#", "".join(plans))
