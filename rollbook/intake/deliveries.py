@@ -18,6 +18,9 @@ from rollbook.storage.scratch import materialize
 
 SAVE_ORDER = ("saved_at", "file_id")
 
+# Up to so many words of 64 marks, which take a few megabytes, are sent to every task. More are joined by a shuffle.
+MOST_BROADCAST_WORDS = 250_000
+
 _COUNTED_ARRAYS = {
     "teacher_count": "Teachers",
     "class_count": "ClassNames",
@@ -47,8 +50,7 @@ def take_in(files: DataFrame) -> Intake:
     contenders = parse_deliveries(files).withColumn("rejected_id", F.when(~is_good, F.col("file_id")))
     contenders = materialize(contenders.withColumn("delivery", F.monotonically_increasing_id()), "deliveries")
     chosen = last_per_key(contenders, [*TERM, "rejected_id"], SAVE_ORDER, keep=["delivery"]).select("delivery")
-    kept = contenders.join(chosen.hint("shuffle_hash"), "delivery", "semi").drop("delivery", "rejected_id")
-    stored = materialize(kept, "documents")
+    stored = materialize(_only_chosen(contenders, chosen).drop("delivery", "rejected_id"), "documents")
     return Intake(current=stored.where(is_good).drop("json_text", "problem"), rejected=stored.where(~is_good))
 
 
@@ -117,3 +119,11 @@ def file_quarantine(spark: SparkSession, output_dir: str) -> KeyedTable:
     schema = """file_id bigint, school_number bigint, file_name string, saved_at timestamp,
         received_at timestamp, problem string, json_text string"""
     return KeyedTable(spark, f"{output_dir}/quarantined_files", schema, key=["school_number", "file_id"])
+
+
+def _only_chosen(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose ``delivery`` is ``chosen``. The choice travels as one bit for each, so documents need not move."""
+    word, bit = F.expr("delivery div 64"), F.expr("shiftleft(1L, int(delivery % 64))")
+    marks = materialize(chosen.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")), "chosen")
+    marks = marks.hint("broadcast" if marks.count() <= MOST_BROADCAST_WORDS else "shuffle_hash")
+    return deliveries.join(marks, (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
