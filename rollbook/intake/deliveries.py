@@ -55,9 +55,11 @@ def take_in(files: DataFrame) -> Intake:
 
 
 def good_saves(files: DataFrame) -> DataFrame:
-    """The parsed document of every good file, current or superseded."""
+    """The parsed document of every good file, current or superseded. Redeliveries are found by their ids alone."""
     good = parse_documents(files).where(F.col("problem").isNull()).drop("json_text", "problem")
-    return materialize(good.dropDuplicates(["file_id"]), "saves")
+    good = materialize(good.withColumn("delivery", F.monotonically_increasing_id()), "saves")
+    chosen = good.groupBy("file_id").agg(F.min("delivery").alias("delivery"))
+    return _only_chosen(good, chosen).drop("delivery")
 
 
 def inspect_files(files: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 A record is its type and all its values, wherever it stands in its document. A *run* is a record with its number of
 copies, from one save up to the next that does not have just that many. No document is kept, since the runs say what
 every save held. A new save, however late, only takes its own place out of the runs that span it and puts its own
-records there. So a batch explodes no save but its new ones.
+records there. So a batch explodes no save but its own.
 """
 
 from collections.abc import Sequence
@@ -41,7 +41,7 @@ class RecordHistory:
     """The stored runs. Those that include their term's current save have no ``to_file_id`` and no ``valid_to``."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._table = KeyedTable(spark, f"{output_dir}/record_history", _SCHEMA, key=TERM)
+        self._table = KeyedTable(spark, f"{output_dir}/record_history", _SCHEMA, key=TERM, few_keys=True)
 
     def apply(self, files: DataFrame) -> None:
         """Take in a batch of delivered files. Bad ones, and those that were taken in before, change nothing."""
@@ -54,7 +54,7 @@ class RecordHistory:
             if new.isEmpty():
                 return
             numbered = _numbered(semi_join(known, new, TERM), new)
-            lots = in_shards(_sightings(stored.where(~is_save), saves, new), numbered, row_bytes=_BYTES_PER_RECORD)
+            lots = in_shards(_sightings(stored.where(~is_save), saves), numbered, row_bytes=_BYTES_PER_RECORD)
             markers = new.selectExpr(*TERM, "saved_at AS valid_from", "file_id AS from_file_id")
             parts = (
                 united(_runs(*lot, shard_key(TERM, shards)) for shards, lot in lots),
@@ -79,19 +79,19 @@ def _numbered(known: DataFrame, new: DataFrame) -> DataFrame:
     return materialize(splittable_join(numbered, totals, TERM), "numbered")
 
 
-def _sightings(runs: DataFrame, documents: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored runs, and each record of the ``new`` saves as a run from that save, with its copies uncounted."""
-    documents = documents.join(new, "file_id", "semi").withColumnRenamed("file_id", "from_file_id")
+def _sightings(runs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The stored runs, and each record of the ``documents`` as a run from that save, with its copies uncounted."""
+    documents = documents.withColumnRenamed("file_id", "from_file_id")
     records = stack_records(extract_records(documents, [*TERM, "from_file_id"])).drop("record_pos")
     return materialize(runs.drop("valid_from", "valid_to").unionByName(records, allowMissingColumns=True), "sightings")
 
 
 def _edges(sightings: DataFrame, saves: DataFrame, term: Sequence[str]) -> DataFrame:
-    """Where each record comes, with a ``change`` of 1, and goes. A stored run gives up the new saves within it."""
-    counted = sightings.groupBy(*sightings.columns).count().withColumn("copies", F.coalesce("copies", "count"))
+    """Where copies of a record come and go, as a ``change`` in their number. A stored run gives up its new saves."""
     first = saves.withColumnsRenamed({"file_id": "from_file_id", "save_no": "first_no", "new_saves": "new_before"})
     end = saves.selectExpr(*term, "file_id AS to_file_id", "save_no AS end_no", "new_saves AS new_until")
-    spans = splittable_join(counted, first, [*term, "from_file_id"])
+    # The records of a save that was taken in before are in the stored runs already.
+    spans = splittable_join(sightings, first, [*term, "from_file_id"]).where("is_new = 1 OR copies IS NOT NULL")
     spans = splittable_join(spans, end, [*term, "to_file_id"], "left")
     end_no = F.expr("if(is_new = 1, first_no + 1, coalesce(end_no, all_saves + 1))")
     new_until = F.expr("if(is_new = 1, new_before, coalesce(new_until, all_new_saves))")
@@ -102,19 +102,22 @@ def _edges(sightings: DataFrame, saves: DataFrame, term: Sequence[str]) -> DataF
     spans = splittable_join(spans, saves.where("is_new = 1").select(*place, "save_no"), place, "left")
     comes = F.when(is_whole, F.col("first_no")).otherwise(save_no + 1)
     goes = F.when(is_whole, end_no).otherwise(save_no)
-    edges = F.stack(F.lit(2), comes, F.lit(1), goes, F.lit(-1)).alias("edge", "change")
-    return spans.select(*term, F.struct(*_RECORD, "copies").alias("record"), edges).withColumnRenamed("edge", "save_no")
+    copies = F.coalesce("copies", F.lit(1))
+    edges = F.stack(F.lit(2), comes, copies, goes, -copies).alias("edge", "change")
+    return spans.select(*term, F.struct(*_RECORD).alias("record"), edges).withColumnRenamed("edge", "save_no")
 
 
 def _runs(sightings: DataFrame, saves: DataFrame, term: Sequence[str]) -> DataFrame:
-    """The edges of spans that touch cancel out. Those that are left begin and end a record's runs in turn."""
+    """The edges of spans that touch cancel out. Each one that is left ends a run, if the record had copies before."""
     edges = _edges(sightings, saves, term).groupBy(*term, "record", "save_no")
     turns = edges.agg(F.sum("change").alias("change")).where("change != 0")
     if SHARD not in term:
         turns = materialize(turns, "turns")
-    runs = with_previous(turns, "first_no", "save_no", [*term, "record"], ["save_no"], position_block("save_no"))
+    in_order = {"group": [*term, "record"], "order": ["save_no"], "block": position_block("save_no")}
+    turns = with_running_totals(turns, {"copies_after": F.col("change")}, **in_order)
+    runs = with_previous(turns, "first_no", "save_no", **in_order).withColumn("copies", F.expr("copies_after - change"))
     first = saves.selectExpr(*term, "save_no AS first_no", "file_id AS from_file_id", "saved_at AS valid_from")
     end = saves.selectExpr(*term, "save_no", "file_id AS to_file_id", "saved_at AS valid_to")
-    runs = splittable_join(runs.where("change < 0"), first, [*term, "first_no"])
+    runs = splittable_join(runs.where("copies > 0"), first, [*term, "first_no"])
     runs = splittable_join(runs, end, [*term, "save_no"], "left")
-    return runs.select(*TERM, "record.*", "from_file_id", "to_file_id", "valid_from", "valid_to")
+    return runs.select(*TERM, "record.*", "copies", "from_file_id", "to_file_id", "valid_from", "valid_to")

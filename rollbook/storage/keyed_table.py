@@ -36,13 +36,19 @@ MERGE_EVERY = 8
 
 
 class KeyedTable:
-    """A table with one writer at a time. A ``key`` may have any number of rows, and is never null."""
+    """A table with one writer at a time. A ``key`` may have any number of rows, and is never null.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]):
+    Where there are ``few_keys`` with many rows each, a reading task holds its share of the keys and sorts no rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], few_keys: bool = False
+    ):
         self.spark = spark
         self.location = locate(spark, path)
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self.key = list(key)
+        self.few_keys = few_keys
 
     def is_written(self) -> bool:
         """Whether any write has finished."""
@@ -149,6 +155,8 @@ class KeyedTable:
         if len(writes) > 1:
             later = reduce(DataFrame.unionByName, numbered[1:])
             newest = later.groupBy(*self.key).agg(F.max("_write").alias("_newest"))
+            if self.few_keys:
+                newest = newest.hint("shuffle_hash")
             rows = splittable_join(rows, newest, self.key, "left").where("_write = coalesce(_newest, 0)")
         return rows.drop("_write", "_newest")
 

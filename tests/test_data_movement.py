@@ -157,6 +157,15 @@ def test_the_record_history_moves_each_record_once(shuffled_rows):
     assert shuffled_rows("timetable_record_history") < 2 * LISTINGS
 
 
+def test_the_record_history_sorts_no_documents_and_groups_records_once(spark, school_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxToStringFields": "100"})
+    with each_write(physical_plan) as plans:
+        jobs()["timetable_record_history"](spark, school_dir)
+    steps = "".join(plans)
+    assert not re.findall(r"SortAggregate.*Students|SortMergeJoin \[file_id#.*LeftSemi", steps)
+    assert len(re.findall(r"Aggregate\(keys?=.*(?:record|lesson_codes)#.*partial_", steps)) == 1
+
+
 def test_class_rolls_move_lists_and_not_lessons(spark, school_dir, settings, tmp_path):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rolls = ClassRolls(spark, tmp_path)

@@ -3,9 +3,12 @@
 import random
 from collections import Counter
 
+import pytest
+
 from rollbook.intake.history import RecordHistory
+from rollbook.operators import shards
 from tests.sample_school import document, save
-from tests.support import assert_matches_sql, assert_rows, frame, snapshot, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, snapshot, write_tables
 
 
 def test_a_late_save_splits_and_lengthens_runs_and_a_replay_writes_nothing(spark, tmp_path):
@@ -27,6 +30,24 @@ def test_a_late_save_splits_and_lengthens_runs_and_a_replay_writes_nothing(spark
     assert snapshot(tmp_path) == before
 
 
+@pytest.mark.parametrize("set_aside", [False, True], ids=["ordinary school", "large school"])
+def test_copies_of_a_record_without_values_rise_and_fall_and_redeliveries_add_none(
+    spark, tmp_path, monkeypatch, settings, set_aside
+):
+    if set_aside:
+        monkeypatch.setattr(shards, "size_limit", lambda total, count: 0)
+    copies = {1: 2, 2: 3, 3: 3, 4: 1, 5: 0, 6: 1}
+    saves = {n: save(n, 41, 1, document(slots=[(None, None)] * count), day=n) for n, count in copies.items()}
+    history = RecordHistory(spark, tmp_path)
+    for batch in ([1, 1, 3, 6], [2, 3, 4, 4, 5]):
+        history.apply(frame(spark, "timetable_files", [saves[n] for n in batch]))
+    runs = history.read().select("copies", "from_file_id", "to_file_id")
+    assert_rows(runs, [(2, 1, 2), (3, 2, 4), (1, 4, 5), (1, 6, None)])
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "Sort" not in physical_plan(history.read())
+
+
 def test_many_saves_in_shuffled_batches_match_the_sql(spark, tmp_path):
     draw, saves = random.Random(8), []
     students = ['{"StudentLessons": %s}' % it for it in ("null", "[]", "[null]", '[{"ClassCode": "A"}, {}]')]
