census_enrolments: scan the input less often

Symptom: With one very large school the job scanned the students seven times and the other tables four or five times, and it always wrote all amended students to Parquet just to read them back.
Evidence: For 14.6 million input rows it read 75.6 million: 14.6 million went to measuring the tables a second time, 14.8 million to filtering one school's students four times, and 3.3 million to the read-back.
Fix: Compute each shared result once: keep the schools' sizes and the large schools' students for the run, let the joins share one scan of the changes, and pass the other students on through the shuffle they already had.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3548 -> 3696 s, shuffle 9.72 -> 9.66 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.30 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 777 -> 777 MB; at 6 GB of input CPU 18442 -> 15926 s, shuffle 58.44 -> 58.09 GB, spill 22.14 -> 12.15 GB, read 33.14 -> 19.83 GB, longest task 64 -> 64 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 4337 -> 3798 s, shuffle 15.95 -> 15.89 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 4.27 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 775 -> 775 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.changes.events import CHANGE_ORDER, counted, deciding_changes, is_add
 from rollbook.keys import SUBJECT, TERM
 from rollbook.operators.joins import anti_join, semi_join, splittable_join
-from rollbook.operators.shards import shuffled_once
+from rollbook.operators.shards import key_sizes, shuffled_once
 from rollbook.plans.enrolments import enrolments
 from rollbook.plans.lessons import lesson_entries
 from rollbook.storage.scratch import materialize
@@ -23,7 +23,9 @@ def enrolments_at(timetable: Timetable, changes: DataFrame, instant: datetime) -
     Classes are numbered afresh, because a change can alter which of them is mentioned first.
     """
     earlier = counted(changes).where(F.col("changed_at") < instant).drop("received_at")
-    return united(_amended_enrolments(*part) for part in timetable.parts_with(earlier)).select(
+    # The sizes are read twice: for their total, and then for the schools that exceed their share of it.
+    sizes = materialize(key_sizes([*timetable.tables(), earlier], timetable.year), "sizes")
+    return united(_amended_enrolments(*part) for part in timetable.parts_with(earlier, sizes=sizes)).select(
         *TERM,
         "student_code",
         "registration_number",
@@ -58,6 +60,13 @@ def amended_students(students: DataFrame, decided: DataFrame, term: Sequence[str
 
 
 def _amended_enrolments(part: Part, changes: DataFrame) -> DataFrame:
+    """Several steps read the students, before and after the changes: from one shuffle in shards, or else stored."""
+    # Spark adds this condition for only some of the joins, which then could not share one scan and shuffle.
+    changes = changes.where(F.isnotnull("class_code"))
     decided = deciding_changes(shuffled_once(changes), [*part.term, "student_code", "class_code"])
-    students = amended_students(shuffled_once(part.students), decided, part.term)
-    return enrolments(replace(part, students=part.placed(materialize(students, "students"))))
+    if part.shards:
+        students = part.placed(amended_students(shuffled_once(part.students), decided, part.term))
+    else:
+        listed = materialize(part.students, "listed")
+        students = materialize(amended_students(listed, decided, part.term), "students")
+    return enrolments(replace(part, students=students))

@@ -61,10 +61,14 @@ class Timetable:
         """The ordinary schools in shards, and then the schools that are too large for one, if any are."""
         return [part for part, *_ in self.parts_with()]
 
-    def parts_with(self, *others: DataFrame) -> Iterator[tuple]:
-        """Yield each part followed by its rows of ``others``, further tables that have a school and year."""
+    def parts_with(self, *others: DataFrame, sizes: DataFrame | None = None) -> Iterator[tuple]:
+        """Yield each part followed by its rows of ``others``, further tables that have a school and year.
+
+        The tables are scanned to measure them, unless the caller has their ``key_sizes`` at hand.
+        """
         tables = [*self.tables(), *others]
-        for shards, lot in Sharding.measure(key_sizes(tables, self.year)).split(*tables):
+        sizes = key_sizes(tables, self.year) if sizes is None else sizes
+        for shards, lot in Sharding.measure(sizes).split(*tables):
             yield Part.of(lot[:4], self.term, shards), *lot[4:]
 
 
