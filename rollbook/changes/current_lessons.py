lesson_change_merge: stop rereading tables to plan each batch

Symptom: Every batch reread the stored opening lists and redid the join that finds the newest stored rows just to size its tasks, twice if one school was very large, and scanned its changes once per table to locate them.
Evidence: For 4.9 million input rows the job read 59.3 million, in 64 scans and 108 stages.
Fix: Work out these things once and reuse them within the run: the sizes of the opening lists, a large school's listings, and each batch's years and buckets, sizes and newest stored rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4658 -> 3684 s, shuffle 9.50 -> 8.82 GB, spill 0.00 -> 0.00 GB, read 9.84 -> 6.22 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 19404 -> 16767 s, shuffle 57.71 -> 53.75 GB, spill 0.00 -> 0.00 GB, read 62.48 -> 39.20 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 3746 -> 3882 s, shuffle 10.06 -> 9.43 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 6.89 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 378 -> 361 MB.

@@ -18,7 +18,7 @@ from rollbook.changes.lesson_table import LessonTable, unpacked
 from rollbook.concurrency import concurrently
 from rollbook.keys import LESSON
 from rollbook.operators.joins import flag_matches, semi_join, splittable_join
-from rollbook.operators.shards import in_shards, shard_key
+from rollbook.operators.shards import shard_key
 from rollbook.storage.scratch import scratch_scope
 from rollbook.timetable import united
 
@@ -55,7 +55,7 @@ class CurrentLessons:
     def updates(self, changes: DataFrame) -> DataFrame:
         """The new rows of the lessons that a batch has a newer change for, and whether each ``was_held``."""
         changes = counted(changes).select(*LESSON, *CHANGE_ORDER, "change_kind")
-        lots = in_shards(changes, self.table.opening.around(changes), self.table.changed.around(changes))
+        lots = self.table.in_shards_with(changes)
         return united(_newer_rows(*lot, shard_key(LESSON, shards)) for shards, lot in lots)
 
     def read(self) -> DataFrame:

@@ -5,15 +5,15 @@ list to a student, and are unpacked only where they need not move again. A lesso
 which hide its entry in the list.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.keys import LESSON, TERM, TERM_SCHEMA
+from rollbook.keys import LESSON, SCHOOL_YEAR, TERM, TERM_SCHEMA
 from rollbook.operators.joins import anti_join, semi_join
-from rollbook.operators.shards import in_shards, shard_key
-from rollbook.storage.keyed_table import KeyedTable
+from rollbook.operators.shards import in_shards, key_sizes, shard_key
+from rollbook.storage.keyed_table import KeyedTable, Vicinity
 from rollbook.storage.scratch import materialize
 from rollbook.timetable import united
 
@@ -28,6 +28,8 @@ class LessonTable:
         self.opening = KeyedTable(spark, f"{path}_opening", lists, key=_STUDENT)
         self.changed = KeyedTable(spark, path, schema, key=LESSON)
         self._opening_values = opening_values
+        # The lists never change, so the run that stores them measures them only once.
+        self._list_sizes: DataFrame | None = None
 
     def open(self, students: DataFrame) -> None:
         """Store the distinct lessons of the students' lists, unless the table has been started before."""
@@ -35,22 +37,38 @@ class LessonTable:
             return
         codes = F.array_distinct(F.array_compact("lessons.class_code")).alias("class_codes")
         listings = students.where(F.isnotnull("student_code")).select(*_STUDENT, codes)
-        lists = (_one_list_each(*lot, shards) for shards, lot in in_shards(listings))
+        self._list_sizes = materialize(key_sizes([listings], SCHOOL_YEAR), "sizes")
+        lists = (_one_list_each(*lot, shards) for shards, lot in in_shards(listings, sizes=self._list_sizes))
         self.opening.replace(united(lists), regroup=False)
 
+    def in_shards_with(self, changes: DataFrame) -> Iterator[tuple[int | None, list[DataFrame]]]:
+        """``in_shards`` of a batch of ``changes``, the lists around them, and the changed lessons around them."""
+        vicinity = Vicinity.of(changes)
+        lists, changed = self.opening.around(vicinity), self.changed.around(vicinity)
+        if len(self.changed.folders_in_use()) > 1:
+            # Finding the newest rows of several writes takes a join, which every reader would repeat.
+            changed = materialize(changed, "changed")
+        sizes = materialize(vicinity.rows_of(self._sizes(lists, changes, changed)), "sizes")
+        return in_shards(changes, lists, changed, sizes=sizes)
+
     def read(self) -> DataFrame:
         """The current rows of all lessons."""
         lists, changed = self.opening.read(), self.changed.read()
         untouched = unpacked(lists)
         if self.changed.is_written():
             changed = materialize(changed, "changed")
+            lots = in_shards(lists, changed.select(*LESSON), sizes=self._sizes(lists, changed))
             untouched = united(
-                anti_join(unpacked(listed), hidden, shard_key(LESSON, shards))
-                for shards, (listed, hidden) in in_shards(lists, changed.select(*LESSON))
+                anti_join(unpacked(listed), hidden, shard_key(LESSON, shards)) for shards, (listed, hidden) in lots
             )
         values = {name: F.lit(value) for name, value in self._opening_values.items()}
         return changed.unionByName(untouched.withColumns(values))
 
+    def _sizes(self, lists: DataFrame, *others: DataFrame) -> DataFrame:
+        if self._list_sizes is None:
+            return key_sizes([lists, *others], SCHOOL_YEAR)
+        return key_sizes(others, SCHOOL_YEAR, measured=[self._list_sizes])
+
 
 def unpacked(lists: DataFrame) -> DataFrame:
     """One row per lesson of the opening ``lists``."""
@@ -58,6 +76,9 @@ def unpacked(lists: DataFrame) -> DataFrame:
 
 
 def _one_list_each(listings: DataFrame, shards: int | None) -> DataFrame:
+    if not shards:
+        # Each branch below would scan all schools again for these few.
+        listings = materialize(listings, "listings")
     student = shard_key(_STUDENT, shards)
     repeated = listings.groupBy(*student).count().where("count > 1")
     merged = unpacked(semi_join(listings, repeated, student)).groupBy(*student)

@@ -88,12 +88,16 @@ class Sharding:
         return table.where(~is_oversized), table.where(is_oversized)
 
 
-def in_shards(*tables: DataFrame, row_bytes: int = BYTES_PER_ROW) -> Iterator[tuple[int | None, list[DataFrame]]]:
+def in_shards(
+    *tables: DataFrame, row_bytes: int = BYTES_PER_ROW, sizes: DataFrame | None = None
+) -> Iterator[tuple[int | None, list[DataFrame]]]:
     """``Sharding.split`` by school and year, with one shuffle of each table however often a plan reads it.
 
-    The tables are scanned first to measure them. A plan that needs more ``row_bytes`` gets smaller shards.
+    The tables are scanned first to measure them, unless the caller has their ``key_sizes`` at hand.
+    A plan that needs more ``row_bytes`` gets smaller shards.
     """
-    for shards, lot in Sharding.measure(key_sizes(tables, SCHOOL_YEAR), row_bytes).split(*tables):
+    sizes = key_sizes(tables, SCHOOL_YEAR) if sizes is None else sizes
+    for shards, lot in Sharding.measure(sizes, row_bytes).split(*tables):
         yield shards, [shuffled_once(rows) for rows in lot]
 
 
@@ -114,14 +118,17 @@ def shuffled_once(rows: DataFrame) -> DataFrame:
     return rows.where((F.spark_partition_id() >= 0) | (F.hash(*rows.columns) == 0))
 
 
-def key_sizes(tables: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """The ``size`` of each key in all tables together: its rows, and the elements of the lists in them."""
+def key_sizes(tables: Sequence[DataFrame], key: Sequence[str], measured: Sequence[DataFrame] = ()) -> DataFrame:
+    """The ``size`` of each key in all tables together: its rows, and the elements of the lists in them.
+
+    The sizes of further tables that were ``measured`` earlier are added in.
+    """
 
     def sized(table: DataFrame) -> DataFrame:
         lists = (field.name for field in table.schema if isinstance(field.dataType, ArrayType))
         return table.select(*key, sum((F.zeroifnull(F.array_size(name)) for name in lists), F.lit(1)).alias("size"))
 
-    return reduce(DataFrame.union, map(sized, tables)).groupBy(*key).agg(F.sum("size").alias("size"))
+    return reduce(DataFrame.union, [*map(sized, tables), *measured]).groupBy(*key).agg(F.sum("size").alias("size"))
 
 
 def size_limit(total: int, count: int) -> float:

@@ -12,7 +12,8 @@ by bucket, so a read of some schools skips the other partitions and the other bu
 
 import logging
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,29 @@ WRITERS_PER_PARTITION = 2
 MERGE_EVERY = 8
 
 
+@dataclass(frozen=True)
+class Vicinity:
+    """The years and buckets of some keys, found once for reading several tables ``around`` them."""
+
+    years: Sequence[int]
+    buckets: Sequence[int]
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> "Vicinity":
+        """Scan ``keys``, which have a school and a year."""
+        return cls(*keys.agg(F.collect_set("school_year"), F.collect_set(_bucket(F.col("school_number")))).first())
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """The rows of any table with a school and a year that belong in these years and buckets."""
+        placed = table.withColumn("_bucket", _bucket(F.col("school_number")))
+        return placed.where(_among("school_year", self.years) & _among("_bucket", self.buckets)).drop("_bucket")
+
+    def places(self, school_groups: int) -> dict[str, Iterable[int]]:
+        """Where to look in a stored table that has so many ``school_groups``."""
+        groups = {bucket % school_groups for bucket in self.buckets}
+        return {"school_year": self.years, "school_group": groups, "school_bucket": self.buckets}
+
+
 class KeyedTable:
     """A table with one writer at a time. A ``key`` may have any number of rows, and is never null.
 
@@ -65,7 +89,7 @@ class KeyedTable:
         """The current rows that match a row of ``keys``. Only the years and buckets of those keys are read."""
         return self._current_rows(self._scan_around(keys), keys)
 
-    def around(self, keys: DataFrame) -> DataFrame:
+    def around(self, keys: DataFrame | Vicinity) -> DataFrame:
         """All current rows in the years and buckets of ``keys``, for a caller that joins them to those itself."""
         return self._current_rows(self._scan_around(keys))
 
@@ -127,14 +151,16 @@ class KeyedTable:
         writer = ordered.write.partitionBy(*partitions).option("parquet.page.row.count.limit", ROWS_PER_PAGE)
         writer.parquet((self.location / folder).uri)
 
-    def _scan_around(self, keys: DataFrame) -> list[DataFrame]:
+    def _scan_around(self, keys: DataFrame | Vicinity) -> list[DataFrame]:
         receipt = self._receipt()
         if not receipt["folders"]:
             return []
-        places = _places({name: F.col(name) for name in keys.columns}, receipt)
-        touched = keys.agg(*(F.collect_set(value).alias(name) for name, value in places.items())).first()
-        wanted = [F.expr(f"{name} IN ({', '.join(map(str, touched[name])) or 'NULL'})") for name in places]
-        return self._scan(receipt["folders"], wanted)
+        if isinstance(keys, Vicinity):
+            touched = keys.places(receipt["school_groups"])
+        else:
+            places = _places({name: F.col(name) for name in keys.columns}, receipt)
+            touched = keys.agg(*(F.collect_set(value).alias(name) for name, value in places.items())).first().asDict()
+        return self._scan(receipt["folders"], [_among(name, values) for name, values in touched.items()])
 
     def _scan(self, folders: Sequence[str], wanted: Sequence[Column] = ()) -> list[DataFrame]:
         reader = self.spark.read.schema(f"{self.schema.toDDL()}, is_row boolean, school_bucket int, school_group int")
@@ -165,6 +191,14 @@ def _places(values: dict[str, Column], receipt: dict) -> dict[str, Column]:
     """Where rows with these values lie, as far as they include a year and a school."""
     places = {"school_year": values["school_year"]} if "school_year" in values else {}
     if "school_number" in values:
-        bucket = F.pmod(F.hash(values["school_number"].cast("long")), F.lit(SCHOOL_BUCKETS))
+        bucket = _bucket(values["school_number"])
         places |= {"school_group": bucket % receipt["school_groups"], "school_bucket": bucket}
     return places
+
+
+def _bucket(school_number: Column) -> Column:
+    return F.pmod(F.hash(school_number.cast("long")), F.lit(SCHOOL_BUCKETS))
+
+
+def _among(name: str, values: Iterable[int]) -> Column:
+    return F.expr(f"{name} IN ({', '.join(map(str, values)) or 'NULL'})")

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from rollbook.catalog import jobs
+from rollbook.keys import SCHOOL_YEAR
 from rollbook.operators import shards
+from rollbook.storage.keyed_table import KeyedTable, Vicinity
 from tests.job_runs import DATES
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, assert_rows, write_tables
 
 TERM = {"school_number": 1, "school_year": 2025, "semester": 1}
 LISTINGS = [("S1", ["A", None, "A"]), ("S1", ["B"]), ("S2", None), ("S3", []), (None, ["A"])]
@@ -108,3 +110,24 @@ def test_a_census_scans_its_input_to_measure_it_and_once_for_each_part(scans, mo
     monkeypatch.setattr(shards, "size_limit", lambda total, count: 0)
     counts = scans("census_enrolments")
     assert max(count for table, count in counts.items() if table.endswith(".parquet")) <= 3
+
+
+def test_a_merge_scans_the_opening_lists_once_per_batch_and_once_for_the_result(scans):
+    assert scans("lesson_change_merge")["current_lessons_opening"] <= 3 + 1
+
+
+def test_a_merge_scans_the_students_to_measure_them_and_once_for_each_part(scans, monkeypatch):
+    monkeypatch.setattr(shards, "size_limit", lambda total, count: 0)
+    assert scans("lesson_change_merge")["students.parquet"] <= 3
+
+
+def test_a_vicinity_finds_the_same_rows_as_its_keys(spark, tmp_path):
+    schema = "school_number bigint, school_year int"
+    rows = spark.createDataFrame([(school, year) for school in range(6) for year in (2024, 2025)], schema)
+    table = KeyedTable(spark, tmp_path, schema, key=SCHOOL_YEAR)
+    table.replace(rows)
+    keys = spark.createDataFrame([(1, 2025), (1, 2025), (4, 2025), (4, None)], schema)
+    for some, wanted in ((keys, [(1, 2025), (4, 2025)]), (keys.limit(0), [])):
+        vicinity = Vicinity.of(some)
+        for found in (table.around(some), table.around(vicinity), vicinity.rows_of(rows)):
+            assert_rows(found, wanted)
